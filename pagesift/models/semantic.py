@@ -1,0 +1,114 @@
+"""Searching and comparing in learned vector spaces."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pagesift.functions.ordering import highest
+from pagesift.functions.text import is_meaningful, words
+from pagesift.models.latent import LatentSpace, fit_latent_space
+from pagesift.operators.blocks import BlockMatrix, block_count
+from pagesift.operators.indexing import Index, tokens
+from pagesift.operators.joins import balanced_join
+from pagesift.operators.neighbours import nearest_vectors
+from pagesift.operators.partitioning import spread
+from pagesift.operators.queries import query_vectors
+from pagesift.operators.ranks import top_rows
+from pagesift.operators.scoring import score_pairs
+from pagesift.sources.scratch import materialize
+
+# Context words are hashed into this many features, which bounds the row of even the commonest term.
+CONTEXT_FEATURES = 1 << 14
+
+
+def search_latent(index: Index, space: LatentSpace, dimensions: int, queries: DataFrame, limit: int = 10) -> DataFrame:
+    """The pages nearest to each query in a latent space: `(query_id, doc_id, similarity, rank, shares_word)`.
+
+    A query is placed by the same directions as a page. `shares_word` is false for the results that
+    a keyword search could not have found. Queries without a known word give no rows.
+    """
+    vectors = query_vectors(queries)
+    known = index.vocabulary.attach(vectors).selectExpr("query_id", "term", "times_asked * idf AS weight")
+    projection = F.expr("array(" + ", ".join(f"sum(weight * vector[{place}])" for place in range(dimensions)) + ")")
+    placed = balanced_join(space.directions, known, "term").groupBy("query_id").agg(projection.alias("vector"))
+    points = _numbered_points(
+        placed.selectExpr("query_id AS key", "vector", "true AS asks", "false AS offers").union(
+            space.pages.selectExpr("doc_id", "vector", "false", "true")
+        )
+    )
+    near = _with_keys(nearest_vectors(points, dimensions, limit), points)
+    near = near.selectExpr("key AS query_id", "partner_key AS doc_id", "similarity")
+    results = materialize(top_rows(near, ["query_id"], highest("similarity", then="doc_id"), limit))
+    keyword_hits = score_pairs(results, index.weights, vectors)
+    flagged = results.join(keyword_hits, ["query_id", "doc_id"], "left")
+    return flagged.select(*results.columns, F.isnotnull("score").alias("shares_word"))
+
+
+def embed_terms(pages: DataFrame, dimensions: int = 24, reach: int = 2) -> DataFrame:
+    """A stored `(term, occurrences, vector)` for every term, from the words within `reach` of it.
+
+    The vectors factorize the matrix of positive pointwise mutual information between terms and their
+    contexts (Levy and Goldberg, 2014). A term that never has a neighbour gets zeros.
+    """
+    terms = materialize(tokens(pages).groupBy("term").agg(F.count("*").alias("occurrences")))
+    contexts = materialize(_context_counts(pages, reach))
+    cell_count, total = contexts.agg(F.count("*"), F.sum("together")).fillna(0).first()
+    for side in ("doc_id", "term"):
+        masses = contexts.groupBy(side).agg(F.sum("together").cast("double").alias(f"{side}_mass"))
+        contexts = balanced_join(contexts, masses, side)
+    information = F.ln(F.col("together") * float(total) / (F.col("doc_id_mass") * F.col("term_mass")))
+    cells = contexts.select("doc_id", F.col("term").cast("string"), information.alias("weight")).where("weight > 0")
+    space = fit_latent_space(BlockMatrix.pack(cells, block_count(pages.sparkSession, cell_count)), dimensions)
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions)).alias("vector")
+    embedded = terms.withColumn("doc_id", F.xxhash64("term")).join(space.pages, "doc_id", "left")
+    return materialize(embedded.select("term", "occurrences", vector))
+
+
+def near_synonyms(embeddings: DataFrame, dimensions: int, limit: int = 5, min_occurrences: int = 5) -> DataFrame:
+    """Add to each embedded term its nearest `synonyms` and their `similarities`, best first.
+
+    Only meaningful terms that occur `min_occurrences` times are worth adding to a query.
+    """
+    worth_offering = is_meaningful("term") & (F.col("occurrences") >= min_occurrences)
+    points = _numbered_points(
+        embeddings.select(F.col("term").alias("key"), "vector", F.lit(True).alias("asks"), worth_offering.alias("offers"))
+    )
+    near = _with_keys(nearest_vectors(points, dimensions, limit, probes=3), points)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "partner_key", "similarity")))
+    lists = near.groupBy(F.col("key").alias("term")).agg(in_order.alias("near"))
+    return embeddings.join(lists, "term", "left").selectExpr(
+        *embeddings.columns,
+        "coalesce(near.partner_key, array()) AS synonyms",
+        "coalesce(near.similarity, array()) AS similarities",
+    )
+
+
+def _numbered_points(points: DataFrame) -> DataFrame:
+    """The points that have a direction, scaled to length 1 and stored with an `id` each."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    measured = points.withColumn("length", length).where("length > 1e-9")
+    unit = F.transform("vector", lambda value: value / F.col("length"))
+    return materialize(measured.withColumns({"vector": unit, "id": F.monotonically_increasing_id()}).drop("length"))
+
+
+def _with_keys(partners: DataFrame, points: DataFrame) -> DataFrame:
+    own = balanced_join(materialize(partners), points.where("asks").select("id", "key"), "id")
+    return balanced_join(own, points.where("offers").selectExpr("id AS partner_id", "key AS partner_key"), "partner_id")
+
+
+def _context_counts(pages: DataFrame, reach: int) -> DataFrame:
+    """Co-occurrence as a matrix to factorize: `doc_id` is a term's hash, `term` a context feature."""
+
+    def shifted(gap: int) -> Column:
+        return F.slice("own", gap + 1, F.size("own")).alias(f"after_{gap}")
+
+    gaps = range(1, reach + 1)
+    both_ways = ", ".join(f"own, after_{gap}, after_{gap}, own" for gap in gaps)
+    return (
+        spread(pages)
+        .select(F.transform(words("body"), lambda word: F.xxhash64(word)).alias("own"))
+        .select(F.inline(F.arrays_zip("own", *map(shifted, gaps))))
+        .selectExpr(f"stack({2 * reach}, {both_ways}) AS (doc_id, context)")
+        .where("doc_id != context")
+        .groupBy("doc_id", F.pmod("context", F.lit(CONTEXT_FEATURES)).alias("term"))
+        .agg(F.count("*").alias("together"))
+    )

@@ -6,8 +6,8 @@ page is shuffled once per block instead of once per page.
 """
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -57,6 +57,10 @@ class SparseRows:
         """Sum one number per cell over each term."""
         return np.bincount(self.columns, per_cell, len(self.terms))
 
+    def at_unit_length(self) -> "SparseRows":
+        """Each row, which must have a value other than zero, scaled to Euclidean length 1."""
+        return replace(self, values=self.values / np.sqrt(self.row_sums(np.square(self.values)))[self.cell_rows])
+
     def times(self, by_term: np.ndarray) -> np.ndarray:
         """This matrix times a dense one that has a row per term."""
         return np.column_stack([self.row_sums(self.values * line[self.columns]) for line in by_term.T.copy()])
@@ -94,6 +98,16 @@ class BlockMatrix:
         dealt = cells.select(*groups, block, "doc_id", "term", "weight").groupBy(*keys)
         return cls(materialize(dealt.applyInArrow(pack_block, ", ".join(fields))), groups)
 
+    def each(self, task: Callable[[SparseRows], Columns], schema: str) -> DataFrame:
+        """Run `task` on each block. It returns the columns of `schema`."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place in range(batch.num_rows):
+                    yield pa.record_batch(task(_unpack(batch.slice(place, 1))))
+
+        return self.blocks.mapInArrow(run, schema)
+
     def apply(self, by_term: DataFrame, task: Callable[[SparseRows, pa.Table], Columns], schema: str) -> DataFrame:
         """Run `task` on each block and the rows of `by_term` for its terms, in which `column` replaces `term`.
 
@@ -103,8 +117,7 @@ class BlockMatrix:
         keys = (*groups, "block")
 
         def run(block: pa.Table, entries: pa.Table) -> pa.Table:
-            arrays = {name: np.frombuffer(block[name][0].as_py(), kind) for name, kind in _PACKED.items()}
-            result = pa.table(task(SparseRows(**arrays, terms=block["terms"][0].values), entries))
+            result = pa.table(task(_unpack(block), entries))
             for place, group in enumerate(groups):
                 result = result.add_column(place, group, pa.repeat(block[group][0], result.num_rows))
             return result
@@ -115,3 +128,14 @@ class BlockMatrix:
         entries = needs.join(by_term, [*groups, "term"]).drop("term")
         paired = self.blocks.groupBy(*keys).cogroup(entries.groupBy(*keys))
         return paired.applyInArrow(run, ", ".join([*(f"{group} bigint" for group in groups), schema]))
+
+
+def pack_weights(weights: DataFrame) -> BlockMatrix:
+    """The positive weights of a corpus as one matrix."""
+    positive = weights.where("weight > 0")
+    return BlockMatrix.pack(positive, block_count(weights.sparkSession, positive.count()))
+
+
+def _unpack(block: pa.Table | pa.RecordBatch) -> SparseRows:
+    arrays = {name: np.frombuffer(block[name][0].as_py(), kind) for name, kind in _PACKED.items()}
+    return SparseRows(**arrays, terms=block["terms"][0].values)

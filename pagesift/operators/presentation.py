@@ -19,12 +19,16 @@ def fetch_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
     return balanced_join(pages, hits, "doc_id")
 
 
+def with_keywords(hits: DataFrame, queries: DataFrame) -> DataFrame:
+    """Add the distinct words of each hit's query as `keywords`."""
+    return balanced_join(hits, queries.select("query_id", distinct_words("query_text").alias("keywords")), "query_id")
+
+
 def present_hits(
     hits: DataFrame, pages: DataFrame, queries: DataFrame, style: SnippetStyle = DEFAULT_STYLE
 ) -> DataFrame:
     """Add the page's columns, its `year`, `month` and `day`, a `snippet` and the `positions` that it shows."""
-    keywords = queries.select("query_id", distinct_words("query_text").alias("keywords"))
-    records = fetch_pages(balanced_join(hits, keywords, "query_id"), spread(pages))
+    records = fetch_pages(with_keywords(hits, queries), spread(pages))
     return (
         records.withColumns({"excerpt": excerpt(words("body"), F.col("keywords"), style), **date_parts("pub_date")})
         .withColumns({"snippet": F.col("excerpt.text"), "positions": F.col("excerpt.positions")})

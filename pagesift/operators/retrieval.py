@@ -55,10 +55,15 @@ def best_pages(pages: DataFrame, queries: DataFrame, limit: int = 10, scorer: Sc
     return top_hits(index_pages(pages, only=vectors).weights, vectors, limit, scorer)
 
 
+def bm25_for(pages: DataFrame) -> Scorer:
+    """BM25 with the size and mean length of these pages."""
+    page_count, word_count = spread(pages).agg(F.count("*"), F.sum(F.size(words("body")))).first()
+    return bm25(page_count, word_count / page_count if word_count else 1.0)
+
+
 def best_by_bm25(pages: DataFrame, queries: DataFrame, limit: int = 10) -> DataFrame:
     """The best hits by BM25, which does not favour very short pages as the default score does."""
-    page_count, word_count = spread(pages).agg(F.count("*"), F.sum(F.size(words("body")))).first()
-    return best_pages(pages, queries, limit, bm25(page_count, word_count / page_count if word_count else 1.0))
+    return best_pages(pages, queries, limit, bm25_for(pages))
 
 
 def best_by_true_cosine(pages: DataFrame, queries: DataFrame, limit: int = 10) -> DataFrame:
