@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 from pagesift.functions.ordering import DISTANCE_DECIMALS
-from pagesift.operators.blocks import SparseRows
+from pagesift.operators.sparse import SparseRows
 
 UNASSIGNED = -1
 
@@ -31,7 +31,7 @@ def nearest(rows: SparseRows, centres: Centres) -> tuple[np.ndarray, np.ndarray]
 
 def term_totals(rows: SparseRows, owners: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each cluster in ascending order: its number, and per term the summed weight and the members."""
-    cell_owners = owners[rows.cell_rows]
+    cell_owners = rows.per_cell(owners)
     for number in np.unique(owners[owners != UNASSIGNED]):
         cells = np.flatnonzero(cell_owners == number)
         members = np.bincount(rows.columns[cells], minlength=len(rows.terms))

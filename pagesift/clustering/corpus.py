@@ -1,24 +1,23 @@
 """Cluster the whole page store, resumably, and place new pages in the stored clusters."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.arithmetic import UNASSIGNED, nearest
-from pagesift.clustering.large_lists import ASSIGNMENT_SCHEMA, assign_block, unpack_centres
-from pagesift.clustering.options import KMeansOptions
+from pagesift.clustering.arithmetic import UNASSIGNED, nearest, term_totals
 from pagesift.functions.text import is_meaningful
-from pagesift.operators.blocks import BlockMatrix, Columns, SparseRows, block_count
+from pagesift.operators import dense
+from pagesift.operators.blocks import BlockMatrix, Columns
 from pagesift.operators.indexing import Index, Vocabulary, page_cells
+from pagesift.operators.sparse import SparseRows
 from pagesift.sources.journal import Journal, publish_table
 from pagesift.sources.scratch import materialize
 
-_PARTIAL_TOTALS = "cluster_id bigint, term string, members bigint, total double"
-
 
 def _as_one_list(frame: DataFrame) -> DataFrame:
     """The steps work per query; to them the whole store is the hit list of a single one."""
@@ -53,25 +52,24 @@ def fit_corpus_clusters(index: Index, path: str, k: int = 10, iterations: int =
     spark = index.cells.sparkSession
     checksum = F.bit_xor(F.xxhash64("doc_id", "term", "tf", F.lit([index.page_count, k, seed])))
     cell_count, fingerprint = index.cells.agg(F.count("*"), F.hex(F.coalesce(checksum, F.lit(0)))).first()
-    matrix = BlockMatrix.pack(index.weights, block_count(spark, cell_count))
+    matrix = BlockMatrix.of_cells(index.weights, cell_count)
+    cluster_ids = sorted(row.doc_id for row in index.norms.orderBy(steps.draw_order(seed), "doc_id").take(k))
 
     progress = Journal(spark, f"{path}/iterations")
     saved = [entry for entry in progress.history() if entry.label == fingerprint][:iterations]
-    if saved:
-        centres = spark.read.parquet(saved[-1].path)
-    else:
-        seeds = steps.draw_seeds(_as_one_list(index.norms), KMeansOptions(k=k, seed=seed))
-        centres = steps.first_centres(seeds, index.weights).drop("query_id")
+    centres = spark.read.parquet(saved[-1].path) if saved else _seed_centres(index.weights, cluster_ids)
     for _ in range(len(saved), iterations):
-        centres = publish_table(_next_centres(matrix, centres), progress.path, fingerprint)
+        centres = publish_table(_next_centres(matrix, centres, len(cluster_ids)), progress.path, fingerprint)
 
     centres = centres.where(is_meaningful("term"))
-    assignment = matrix.apply(centres, assign_block, ASSIGNMENT_SCHEMA)
+    cluster_id = F.lit(cluster_ids).cast("array<bigint>")[F.col("cluster")].alias("cluster_id")
+    assignment = _assign(matrix, centres, len(cluster_ids)).select("doc_id", cluster_id)
     labelled = steps.label_members(_as_one_list(index.weights), _as_one_list(assignment))
+    entries = centres.select("term", F.posexplode("vector").alias("cluster", "weight")).where(~F.isnan("weight"))
     model = Journal(spark, f"{path}/model")
     model.commit(
         {
-            "centres": centres,
+            "centres": entries.select(cluster_id, "term", "weight"),
             "vocabulary": index.vocabulary.terms,
             "assignment": labelled.select("doc_id", "cluster_id", "label"),
         }
@@ -79,21 +77,37 @@ def fit_corpus_clusters(index: Index, path: str, k: int = 10, iterations: int =
     return model.read("assignment")
 
 
-def _next_centres(matrix: BlockMatrix, centres: DataFrame) -> DataFrame:
-    """With few centres every block sees them all, so it can assign its pages and sum them in one pass."""
-    totals = matrix.apply(centres, _sum_block, _PARTIAL_TOTALS)
-    return totals.groupBy("cluster_id", "term").agg((F.sum("total") / F.sum("members")).alias("weight"))
-
-
-def _sum_block(rows: SparseRows, entries: pa.Table) -> Columns:
-    cluster_ids, centres = unpack_centres(rows, entries)
-    owners = nearest(rows, centres)[0][rows.cell_rows]
-    assigned = owners != UNASSIGNED
-    width = len(rows.terms)
-    keys, slots = np.unique(owners[assigned] * width + rows.columns[assigned], return_inverse=True)
-    return {
-        "cluster_id": cluster_ids[keys // width],
-        "term": rows.terms.take(keys % width),
-        "members": np.bincount(slots),
-        "total": np.bincount(slots, rows.values[assigned]).astype(float),
-    }
+def _per_cluster(weight: Callable[[int], str], k: int) -> Column:
+    """While iterating, the few centres share one row per term: a `vector` with NaN where one lacks the term."""
+    slots = ", ".join(f"coalesce({weight(cluster)}, double('NaN'))" for cluster in range(k))
+    return F.expr(f"array({slots})").cast("array<double>").alias("vector")
+
+
+def _seed_centres(weights: DataFrame, seeds: list[int]) -> DataFrame:
+    vector = _per_cluster(lambda cluster: f"max(weight) FILTER (WHERE doc_id = {seeds[cluster]})", len(seeds))
+    return weights.where(F.col("doc_id").isin(seeds)).groupBy("term").agg(vector)
+
+
+def _owners(rows: SparseRows, entries: pa.Table, k: int) -> np.ndarray:
+    return nearest(rows, enumerate(dense.term_matrix(rows, entries, k, missing=np.nan).T.copy()))[0]
+
+
+def _assign(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
+    def assign(rows: SparseRows, entries: pa.Table) -> Columns:
+        owners = _owners(rows, entries, k)
+        return {"doc_id": rows.row_ids[owners != UNASSIGNED], "cluster": owners[owners != UNASSIGNED]}
+
+    return matrix.apply(centres, assign, "doc_id bigint, cluster bigint")
+
+
+def _next_centres(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
+    """Every block sees all the centres, so it can assign its pages and sum them in the same pass."""
+
+    def assign_and_sum(rows: SparseRows, entries: pa.Table) -> Columns:
+        sums = np.zeros((2 * k, len(rows.terms)))
+        for cluster, totals, members in term_totals(rows, _owners(rows, entries, k)):
+            sums[cluster], sums[k + cluster] = np.nan_to_num(totals), members
+        return {"term": rows.terms, "vector": dense.to_vectors(sums.T)}
+
+    means = _per_cluster(lambda cluster: f"try_divide(sum(vector[{cluster}]), sum(vector[{k + cluster}]))", k)
+    return matrix.apply(centres, assign_and_sum, dense.TERM_VECTORS).groupBy("term").agg(means)

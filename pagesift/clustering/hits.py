@@ -1,6 +1,6 @@
 """Cluster and label the hits of many queries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
@@ -9,9 +9,10 @@ from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.small_lists import cluster_small_lists
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.operators.indexing import Index
-from pagesift.operators.joins import balanced_join
+from pagesift.operators.joins import balanced_join, narrowed
 from pagesift.operators.queries import once_per_word_bag
 from pagesift.operators.retrieval import hits_in
+from pagesift.operators.sparse import pack_pages
 from pagesift.sources.scratch import materialize
 
 
@@ -22,21 +23,21 @@ def cluster_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions =
     Each list is measured first. Those that fit a task are finished after one shuffle, and the
     others are split over many tasks; both ways give the same clusters.
     """
-    hits = materialize(hits)
-    sizes = materialize(measure_lists(hits, weights, options))
+    hits, pages = _with_packed_pages(hits, weights)
+    sizes = measure_lists(hits, pages, options)
     fits_a_task = F.col("blocks") * F.col("lanes") == 1
     sized_hits = balanced_join(hits.select(*HIT_KEY), sizes, "query_id")
 
-    draw = Window.partitionBy("query_id").orderBy(steps.draw_order(options.seed), "doc_id")
-    seeded = sized_hits.where(fits_a_task).select(*HIT_KEY, (F.row_number().over(draw) <= F.col("k")).alias("is_seed"))
-    clustered = cluster_small_lists(steps.vectors_of_hits(seeded, weights), options)
+    small_hits = sized_hits.where(fits_a_task).select(*HIT_KEY, "k")
+    clustered = cluster_small_lists(balanced_join(pages, small_hits, "doc_id"), options)
     if not options.report_convergence:
         clustered = clustered.drop("iterations_run", "converged")
 
     large = sizes.where(~fits_a_task)
     if not large.isEmpty():
-        large_hits = sized_hits.where(~fits_a_task).select(*HIT_KEY)
-        clustered = clustered.unionByName(cluster_large_lists(large_hits, weights, large, options))
+        large_hits = materialize(sized_hits.where(~fits_a_task).select(*HIT_KEY))
+        tiled = TiledHits(large_hits, pages, large)
+        clustered = clustered.unionByName(cluster_large_lists(large_hits, tiled, weights, options))
     return clustered if options.keep_unassigned else clustered.where("cluster_id IS NOT NULL")
 
 
@@ -47,9 +48,15 @@ def cluster_queries(index: Index, queries: DataFrame, options: KMeansOptions = D
 
 def iterate_once(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> DataFrame:
     """Assign the hits to the given centres and return the new ones, with their `members_with_term`."""
+    hits, pages = _with_packed_pages(hits, weights)
+    tiled = TiledHits(hits, pages, measure_lists(hits, pages, DEFAULT_OPTIONS))
+    return steps.centres_of(steps.vectors_of_hits(hits, weights), tiled.assign(centres))
+
+
+def _with_packed_pages(hits: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored hits and the stored vectors of at least their pages. The cells themselves are never shuffled."""
     hits = materialize(hits)
-    tiled = TiledHits(hits, weights, measure_lists(hits, weights, DEFAULT_OPTIONS))
-    return tiled.centres_of(tiled.assign(centres))
+    return hits, materialize(pack_pages(narrowed(weights, hits, "doc_id")))
 
 
 def summarize_clusters(ranked_members: DataFrame) -> DataFrame:

@@ -10,59 +10,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.arithmetic import UNASSIGNED, Centres, nearest
+from pagesift.clustering.arithmetic import UNASSIGNED, nearest
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.text import is_meaningful
-from pagesift.operators.blocks import BlockMatrix, Columns, SparseRows
+from pagesift.operators.blocks import BlockMatrix, Columns, block_count
 from pagesift.operators.joins import balanced_join, lookup_side
+from pagesift.operators.sparse import SparseRows
 from pagesift.settings import rows_per_task
 from pagesift.sources.scratch import materialize
 
 CENTRES_PER_LANE = 64
 
 
-def measure_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions) -> DataFrame:
-    """Per query, its `k` and the `blocks` of pages and `lanes` of centres that keep each task bounded."""
-    page_sizes = weights.groupBy("doc_id").agg(F.count("*").alias("cells"))
-    sizes = balanced_join(page_sizes, hits, "doc_id").groupBy("query_id")
-    k = options.cluster_count(F.count("*"))
-    return sizes.agg(
-        k.alias("k"),
-        F.ceil(F.sum("cells") / rows_per_task(hits.sparkSession)).alias("blocks"),
-        F.ceil(k / CENTRES_PER_LANE).alias("lanes"),
+def measure_lists(hits: DataFrame, pages: DataFrame, options: KMeansOptions) -> DataFrame:
+    """Per query, its `k`, its `cells`, and the `blocks` of pages and `lanes` of centres that bound each task."""
+    k = options.cluster_count(F.count_distinct("doc_id"))
+    sizes = balanced_join(pages.select("doc_id", "cells"), hits, "doc_id").groupBy("query_id")
+    return materialize(
+        sizes.agg(
+            k.alias("k"),
+            F.sum("cells").alias("cells"),
+            F.ceil(F.sum("cells") / rows_per_task(hits.sparkSession)).alias("blocks"),
+            F.ceil(k / CENTRES_PER_LANE).alias("lanes"),
+        )
     )
 
 
 class TiledHits:
-    """The vectors of many hit lists, packed once so that they can be assigned again and again."""
+    """The packed pages of many hit lists, cut up once so that they can be assigned again and again."""
 
-    def __init__(self, hits: DataFrame, weights: DataFrame, sizes: DataFrame):
+    def __init__(self, hits: DataFrame, pages: DataFrame, sizes: DataFrame):
         self._sizes = materialize(sizes)
+        cell_count = self._sizes.agg(F.sum(F.col("cells") * F.col("lanes"))).first()[0] or 0
+        task_count = block_count(hits.sparkSession, cell_count)
         sized_hits = balanced_join(hits.select(*HIT_KEY), self._sizes, "query_id").select(*HIT_KEY, "blocks")
-        self.vectors = materialize(steps.vectors_of_hits(sized_hits, weights))
-        blocks = BlockMatrix.pack(self.vectors, F.col("blocks"), ("query_id",)).blocks
+        listed = balanced_join(pages, sized_hits, "doc_id")
+        blocks = BlockMatrix.of_pages(listed, F.col("blocks"), task_count, ("query_id",)).blocks
         lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
         tiles = blocks.join(lookup_side(self._sizes), "query_id").select(*blocks.columns, lane)
-        self._tiles = BlockMatrix(tiles, ("query_id", "lane"))
+        self._tiles = BlockMatrix(tiles, task_count, ("query_id", "lane"))
 
     def assign(self, centres: DataFrame) -> DataFrame:
         """The stored assignment of every page that shares a term with a centre of its query."""
         lane = F.pmod(F.xxhash64("cluster_id"), "lanes").alias("lane")
         laned = balanced_join(centres, self._sizes, "query_id").select("query_id", lane, "cluster_id", "term", "weight")
-        best_in_lane = self._tiles.apply(laned, assign_block, ASSIGNMENT_SCHEMA)
+        best_in_lane = self._tiles.apply(laned, _assign_tile, "doc_id bigint, cluster_id bigint, distance double")
         return materialize(steps.pick_nearest(best_in_lane).drop("lane"))
 
-    def centres_of(self, assignment: DataFrame) -> DataFrame:
-        """The mean centres of an assignment."""
-        return steps.mean_centres(steps.sum_terms(steps.vectors_of_members(self.vectors, assignment)))
 
-
-ASSIGNMENT_SCHEMA = "doc_id bigint, cluster_id bigint, distance double"
-
-
-def unpack_centres(rows: SparseRows, entries: pa.Table) -> tuple[np.ndarray, Centres]:
-    """The ascending cluster ids among `(cluster_id, column, weight)` entries, and the centres by number."""
+def _assign_tile(rows: SparseRows, entries: pa.Table) -> Columns:
     cluster_ids, numbers = np.unique(entries["cluster_id"].to_numpy(), return_inverse=True)
     columns, weights = entries["column"].to_numpy(), entries["weight"].to_numpy()
 
@@ -72,34 +69,26 @@ def unpack_centres(rows: SparseRows, entries: pa.Table) -> tuple[np.ndarray, Cen
         centre[columns[own]] = weights[own]
         return centre
 
-    return cluster_ids, ((number, dense(number)) for number in range(len(cluster_ids)))
-
-
-def assign_block(rows: SparseRows, entries: pa.Table) -> Columns:
-    """The nearest of the given centres for each page of one block."""
-    cluster_ids, centres = unpack_centres(rows, entries)
-    owners, distances = nearest(rows, centres)
+    owners, distances = nearest(rows, ((number, dense(number)) for number in range(len(cluster_ids))))
     found = owners != UNASSIGNED
     return {"doc_id": rows.row_ids[found], "cluster_id": cluster_ids[owners[found]], "distance": distances[found]}
 
 
-def cluster_large_lists(hits: DataFrame, weights: DataFrame, sizes: DataFrame, options: KMeansOptions) -> DataFrame:
+def cluster_large_lists(hits: DataFrame, tiled: TiledHits, weights: DataFrame, options: KMeansOptions) -> DataFrame:
     """Cluster hit lists across tasks. Every hit is returned, with a null cluster if it fits none."""
-    hits = materialize(hits)
-    tiled = TiledHits(hits, weights, sizes)
-    seeds = steps.draw_seeds(hits, options).select(*HIT_KEY, F.col("doc_id").alias("cluster_id"))
-    assignment = materialize(seeds)
-    moves = [hits.select("query_id", F.lit(1).alias("iteration"))]
+    vectors = materialize(steps.vectors_of_hits(hits, weights))
+    assignment = steps.draw_seeds(hits, options).select(*HIT_KEY, F.col("doc_id").alias("cluster_id"))
+    moves = hits.select("query_id", F.lit(1).alias("iteration"))
     for iteration in range(1, options.iterations + 1):
-        previous, assignment = assignment, tiled.assign(materialize(tiled.centres_of(assignment)))
+        previous, assignment = assignment, tiled.assign(materialize(steps.centres_of(vectors, assignment)))
         if options.report_convergence and iteration > 1:
             moved = materialize(_moved_queries(previous, assignment))
             if moved.isEmpty():
                 break
-            moves.append(moved.withColumn("iteration", F.lit(iteration)))
+            moves = moves.unionByName(moved.withColumn("iteration", F.lit(iteration)))
 
-    final = tiled.assign(materialize(tiled.centres_of(assignment).where(is_meaningful("term"))))
-    clustered = hits.join(steps.label_members(tiled.vectors, final, options.clean_labels), HIT_KEY, "left")
+    final = tiled.assign(materialize(steps.centres_of(vectors, assignment).where(is_meaningful("term"))))
+    clustered = hits.join(steps.label_members(vectors, final, options.clean_labels), HIT_KEY, "left")
     if not options.report_convergence:
         return clustered
     return balanced_join(clustered, _convergence(moves, options.iterations), "query_id")
@@ -110,12 +99,9 @@ def _moved_queries(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.where("NOT was <=> cluster_id").select("query_id").distinct()
 
 
-def _convergence(moves: list[DataFrame], limit: int) -> DataFrame:
+def _convergence(moves: DataFrame, limit: int) -> DataFrame:
     """A query that has settled never moves again, so its last move tells when it could have stopped."""
-    all_moves = moves[0]
-    for moved in moves[1:]:
-        all_moves = all_moves.unionByName(moved)
     last_move = F.max("iteration")
-    return all_moves.groupBy("query_id").agg(
+    return moves.groupBy("query_id").agg(
         F.least(last_move + 1, F.lit(limit)).alias("iterations_run"), (last_move < limit).alias("converged")
     )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from pagesift.clustering.arithmetic import UNASSIGNED, means, nearest, term_totals
 from pagesift.clustering.options import KMeansOptions
+from pagesift.clustering.steps import draw_order
 from pagesift.functions.ordering import SCORE_DECIMALS
-from pagesift.functions.text import is_meaningful
-from pagesift.operators.blocks import SparseRows
+from pagesift.operators.sparse import SparseRows
 
 _SCHEMA = (
     "query_id bigint, doc_id bigint, cluster_id bigint, label string, label_weight double, "
@@ -17,21 +17,20 @@ _SCHEMA = (
 )
 
 
-def cluster_small_lists(vectors: DataFrame, options: KMeansOptions) -> DataFrame:
-    """Cluster vectors that carry an `is_seed` flag. The caller has checked that each query fits a task."""
+def cluster_small_lists(pages: DataFrame, options: KMeansOptions) -> DataFrame:
+    """Cluster packed pages that carry their `query_id` and `k`. The caller has checked that each query fits a task."""
 
-    def cluster(cells: pa.Table) -> pa.Table:
-        return _cluster_list(cells, options)
+    def cluster(hits: pa.Table) -> pa.Table:
+        return _cluster_list(hits, options)
 
-    cells = vectors.select("query_id", "doc_id", "term", "weight", "is_seed", is_meaningful("term").alias("meaningful"))
-    return cells.groupBy("query_id").applyInArrow(cluster, _SCHEMA)
+    return pages.withColumn("draw", draw_order(options.seed)).groupBy("query_id").applyInArrow(cluster, _SCHEMA)
 
 
-def _cluster_list(cells: pa.Table, options: KMeansOptions) -> pa.Table:
-    rows = SparseRows.from_cells(cells)
-    page_count = len(rows.row_ids)
-    is_seed = np.isin(rows.row_ids, cells["doc_id"].filter(cells["is_seed"]).to_numpy())
-    meaningful = np.asarray(pc.is_in(rows.terms, cells["term"].filter(cells["meaningful"])))
+def _cluster_list(hits: pa.Table, options: KMeansOptions) -> pa.Table:
+    rows = SparseRows.from_pages(hits)
+    page_count, meaningful = len(rows.row_ids), rows.meaningful
+    drawn = pc.unique(hits["doc_id"].take(pc.sort_indices(hits["draw"])))
+    is_seed = np.isin(rows.row_ids, drawn[: hits["k"][0].as_py()])
 
     # A cluster is numbered by its seed's row, and starts with that row as its only member.
     owners = np.where(is_seed, np.arange(page_count), UNASSIGNED)
@@ -52,7 +51,7 @@ def _cluster_list(cells: pa.Table, options: KMeansOptions) -> pa.Table:
     seed_rows = pa.array(owners, mask=owners == UNASSIGNED)
     return pa.table(
         {
-            "query_id": pa.repeat(cells["query_id"][0], page_count),
+            "query_id": pa.repeat(hits["query_id"][0], page_count),
             "doc_id": rows.row_ids,
             "cluster_id": pc.take(rows.row_ids, seed_rows),
             "label": rows.terms.take(pc.take(labels, seed_rows)),

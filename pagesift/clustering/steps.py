@@ -92,8 +92,9 @@ def sum_terms(members: DataFrame) -> DataFrame:
     )
 
 
-def mean_centres(totals: DataFrame) -> DataFrame:
-    """The next centres: each term's mean `weight` over the members that contain it."""
+def centres_of(vectors: DataFrame, assignment: DataFrame) -> DataFrame:
+    """The next centres: each term's mean `weight` over the `members_with_term`."""
+    totals = sum_terms(vectors_of_members(vectors, assignment))
     return totals.withColumn("weight", F.col("total_weight") / F.col("members_with_term")).drop("total_weight")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagesift.functions.ordering import highest
 from pagesift.functions.text import is_meaningful, words
 from pagesift.models.latent import LatentSpace, fit_latent_space
-from pagesift.operators.blocks import BlockMatrix, block_count
+from pagesift.operators.blocks import BlockMatrix
 from pagesift.operators.indexing import Index, tokens
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.neighbours import nearest_vectors
@@ -57,7 +57,7 @@ def embed_terms(pages: DataFrame, dimensions: int = 24, reach: int = 2) -> DataF
         contexts = balanced_join(contexts, masses, side)
     information = F.ln(F.col("together") * float(total) / (F.col("doc_id_mass") * F.col("term_mass")))
     cells = contexts.select("doc_id", F.col("term").cast("string"), information.alias("weight")).where("weight > 0")
-    space = fit_latent_space(BlockMatrix.pack(cells, block_count(pages.sparkSession, cell_count)), dimensions)
+    space = fit_latent_space(BlockMatrix.of_cells(cells, cell_count), dimensions)
     vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions)).alias("vector")
     embedded = terms.withColumn("doc_id", F.xxhash64("term")).join(space.pages, "doc_id", "left")
     return materialize(embedded.select("term", "occurrences", vector))

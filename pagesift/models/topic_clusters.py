@@ -6,6 +6,7 @@ Unlike the shared-terms distance of `pagesift.clustering`, the cosine here cover
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from pagesift.clustering.steps import draw_order
 from pagesift.functions.ordering import TOTAL_DECIMALS, highest
 from pagesift.functions.text import is_meaningful
 from pagesift.operators import dense
-from pagesift.operators.blocks import BlockMatrix, Columns, SparseRows, pack_weights
+from pagesift.operators.blocks import BlockMatrix, Columns
+from pagesift.operators.indexing import Index
 from pagesift.operators.joins import lookup_side
 from pagesift.operators.ranks import first_rows
+from pagesift.operators.sparse import SparseRows
 from pagesift.sources.scratch import materialize
 
 MAX_ITERATIONS = 30
@@ -45,11 +48,16 @@ class CentreSums(NamedTuple):
         return cls(by_term, np.sqrt(dense.column_totals(by_term, k, squared=True)))
 
 
-def seed_sums(matrix: BlockMatrix, weights: DataFrame, k: int, seed: int) -> CentreSums:
+def seed_sums(matrix: BlockMatrix, k: int, seed: int) -> CentreSums:
     """Start from `k` pseudo-random pages. Of pages with the same terms only one is drawn."""
-    contents = weights.where("weight > 0").groupBy("doc_id").agg(F.bit_xor(F.xxhash64("term")).alias("content"))
+
+    def fingerprint(rows: SparseRows) -> Columns:
+        hashes = pd.util.hash_array(rows.terms.to_numpy(zero_copy_only=False)).view(np.int64)
+        return {"doc_id": rows.row_ids, "content": rows.row_sums(hashes[rows.columns])}
+
+    contents = matrix.each(fingerprint, "doc_id bigint, content bigint")
     originals = contents.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    seeds = [row.doc_id for row in originals.orderBy(draw_order(seed)).limit(k).collect()]
+    seeds = [row.doc_id for row in originals.orderBy(draw_order(seed)).take(k)]
 
     def pick(rows: SparseRows) -> Columns:
         membership = np.zeros((len(rows.row_ids), k))
@@ -68,16 +76,16 @@ def improve(matrix: BlockMatrix, sums: CentreSums) -> CentreSums:
     def regroup(rows: SparseRows, entries: pa.Table) -> Columns:
         unit = rows.at_unit_length()
         owners = _cosines(unit, dense.term_matrix(rows, entries, k), lengths).argmax(axis=1)
-        totals = np.bincount(rows.columns * k + owners[rows.cell_rows], unit.values, len(rows.terms) * k)
+        totals = np.bincount(rows.columns * k + rows.per_cell(owners), unit.values, len(rows.terms) * k)
         return {"term": rows.terms, "vector": dense.to_vectors(totals.reshape(-1, k))}
 
     return CentreSums.of(matrix.apply(sums.by_term, regroup, dense.TERM_VECTORS), k)
 
 
-def fit_topic_clusters(weights: DataFrame, k: int = 24, settled_share: float = 0.94, seed: int = 42) -> TopicClusters:
+def fit_topic_clusters(index: Index, k: int = 24, settled_share: float = 0.94, seed: int = 42) -> TopicClusters:
     """Cluster the pages that have a positive weight, until `settled_share` of them would not move."""
-    matrix = pack_weights(weights)
-    sums = seed_sums(matrix, weights, k, seed)
+    matrix = BlockMatrix.of_index(index)
+    sums = seed_sums(matrix, k, seed)
     for iteration in range(1, MAX_ITERATIONS + 1):
         previous, sums = sums, improve(matrix, sums)
         if sums.lengths.sum() <= previous.lengths.sum() * (1 + SLOW_GAIN) or iteration == MAX_ITERATIONS:
@@ -86,7 +94,7 @@ def fit_topic_clusters(weights: DataFrame, k: int = 24, settled_share: float = 0
             if settled >= settled_share * page_count:
                 break
 
-    labels = materialize(_labels(members, weights))
+    labels = materialize(_labels(members, index.weights))
     centres = (
         sums.by_term.select("term", F.posexplode("vector").alias("cluster_id", "total"))
         .where("total > 0")

@@ -15,9 +15,10 @@ from pagesift.functions.ordering import highest
 from pagesift.functions.text import is_meaningful
 from pagesift.models.topic_clusters import improve, seed_sums
 from pagesift.operators import dense
-from pagesift.operators.blocks import BlockMatrix, Columns, SparseRows, pack_weights
+from pagesift.operators.blocks import BlockMatrix, Columns
 from pagesift.operators.indexing import Index
 from pagesift.operators.ranks import top_rows
+from pagesift.operators.sparse import SparseRows
 from pagesift.sources.scratch import materialize
 
 BACKGROUND_SHARE = 0.6
@@ -42,16 +43,16 @@ class TopicModel(NamedTuple):
 
 def fit_topic_model(index: Index, k: int = 24, passes: int = 3, seed: int = 42) -> TopicModel:
     """Learn `k` topics by EM, starting from topic clusters. Terms found in every page are left out."""
-    weights = index.weights.where("weight > 0")
-    matrix = pack_weights(weights)
-    sums = seed_sums(matrix, weights, k, seed)
+    matrix = BlockMatrix.of_index(index)
+    sums = seed_sums(matrix, k, seed)
     for _ in range(SEEDING_ITERATIONS):
         sums = improve(matrix, sums)
 
     vocabulary = index.vocabulary.terms.where("idf > 0")
     word_count = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
     background = vocabulary.select("term", (F.col("occurrences") / word_count).alias("background"))
-    counts = pack_weights(weights.withColumn("weight", F.col("tf").cast("double")))
+    occurrences = index.weights.where("idf > 0").withColumn("weight", F.col("tf").cast("double"))
+    counts = BlockMatrix.of_cells(occurrences, index.vocabulary.cell_count)
     expected = sums.by_term
     for _ in range(passes):
         expected = _expected_counts(counts, expected.join(background, "term"), dense.column_totals(expected, k))
@@ -72,13 +73,12 @@ def _explain(rows: SparseRows, entries: pa.Table, totals: np.ndarray) -> tuple[n
     background = np.zeros(len(rows.terms))
     background[entries["column"].to_numpy()] = BACKGROUND_SHARE * entries["background"].to_numpy()
 
-    cell_topics = topics.T.astype(np.float32)[:, rows.columns]
-    sizes = np.diff(rows.starts, append=len(rows.values))
-    mixtures = np.full((k, len(sizes)), 1 / k, np.float32)
+    cell_topics = np.ascontiguousarray(topics.T, np.float32).take(rows.columns, axis=1)
+    mixtures = np.full((k, len(rows.row_ids)), 1 / k, np.float32)
     for _ in range(MIXTURE_ITERATIONS):
-        explained = np.repeat(mixtures, sizes, axis=1) * cell_topics
+        explained = rows.per_cell(mixtures) * cell_topics
         explained *= (rows.values / (explained.sum(axis=0) + background[rows.columns])).astype(np.float32)
-        mixtures = np.add.reduceat(explained, rows.starts, axis=1) + np.float32(_MIXTURE_PRIOR)
+        mixtures = rows.row_sums(explained) + np.float32(_MIXTURE_PRIOR)
         mixtures /= mixtures.sum(axis=0)
     mixtures = mixtures.T.astype(np.float64)
     return mixtures / mixtures.sum(axis=1, keepdims=True), np.column_stack([rows.column_sums(own) for own in explained])

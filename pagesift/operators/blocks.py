@@ -7,67 +7,21 @@ page is shuffled once per block instead of once per page.
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.operators.indexing import Index
+from pagesift.operators.sparse import SparseRows, pack_pages
 from pagesift.settings import rows_per_task
 from pagesift.sources.scratch import materialize
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
-_PACKED = {"row_ids": np.int64, "starts": np.int64, "columns": np.int32, "values": np.float64}
-
-
-@dataclass(frozen=True)
-class SparseRows:
-    """Compressed sparse rows inside one task. Rows ascend by id and columns by term, and no row is empty."""
-
-    row_ids: np.ndarray
-    starts: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    terms: pa.Array
-
-    @classmethod
-    def from_cells(cls, cells: pa.Table) -> "SparseRows":
-        """Pack `(doc_id, term, weight)` cells. The result does not depend on their order."""
-        terms = pc.unique(cells["term"]).sort()
-        columns = pc.index_in(cells["term"], terms).to_numpy()
-        doc_ids = cells["doc_id"].to_numpy()
-        order = np.lexsort((columns, doc_ids))
-        row_ids, starts = np.unique(doc_ids[order], return_index=True)
-        return cls(row_ids, starts, columns[order], cells["weight"].to_numpy()[order], terms)
-
-    @cached_property
-    def cell_rows(self) -> np.ndarray:
-        """The row number of each cell."""
-        return np.repeat(np.arange(len(self.starts)), np.diff(self.starts, append=len(self.values)))
-
-    def row_sums(self, per_cell: np.ndarray) -> np.ndarray:
-        """Sum one number per cell over each row."""
-        return np.add.reduceat(per_cell, self.starts)
-
-    def column_sums(self, per_cell: np.ndarray) -> np.ndarray:
-        """Sum one number per cell over each term."""
-        return np.bincount(self.columns, per_cell, len(self.terms))
-
-    def at_unit_length(self) -> "SparseRows":
-        """Each row, which must have a value other than zero, scaled to Euclidean length 1."""
-        return replace(self, values=self.values / np.sqrt(self.row_sums(np.square(self.values)))[self.cell_rows])
-
-    def times(self, by_term: np.ndarray) -> np.ndarray:
-        """This matrix times a dense one that has a row per term."""
-        return np.column_stack([self.row_sums(self.values * line[self.columns]) for line in by_term.T.copy()])
-
-    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
-        """The transpose of this matrix times a dense one that has a row per row."""
-        return np.column_stack([self.column_sums(self.values * line[self.cell_rows]) for line in by_row.T.copy()])
+_ARRAYS = {"row_ids": np.int64, "starts": np.int64, "columns": np.int64, "values": np.float64, "meaningful": np.bool_}
 
 
 def block_count(spark: SparkSession, cell_count: int) -> int:
@@ -80,23 +34,34 @@ class BlockMatrix:
     """Stored blocks of rows. With `groups`, which are bigint columns, each group has a matrix of its own."""
 
     blocks: DataFrame
+    task_count: int
     groups: tuple[str, ...] = ()
 
     @classmethod
-    def pack(cls, cells: DataFrame, blocks: Column | int, groups: tuple[str, ...] = ()) -> "BlockMatrix":
-        """Deal the rows of `(*groups, doc_id, term, weight)` out to a number of blocks."""
+    def of_index(cls, index: Index) -> "BlockMatrix":
+        """The positive TF-IDF weights of a corpus."""
+        return cls.of_cells(index.weights.where("idf > 0"), index.vocabulary.cell_count)
+
+    @classmethod
+    def of_cells(cls, cells: DataFrame, cell_count: int) -> "BlockMatrix":
+        """One matrix from about `cell_count` rows of `(doc_id, term, weight)`."""
+        count = block_count(cells.sparkSession, cell_count)
+        return cls.of_pages(pack_pages(cells), F.lit(count), count)
+
+    @classmethod
+    def of_pages(cls, pages: DataFrame, blocks: Column, task_count: int, groups: tuple[str, ...] = ()) -> "BlockMatrix":
+        """Deal each group's packed pages out to its number of `blocks`."""
         keys = (*groups, "block")
 
         def pack_block(table: pa.Table) -> pa.Table:
-            rows = SparseRows.from_cells(table)
-            arrays = {name: [getattr(rows, name).astype(kind).tobytes()] for name, kind in _PACKED.items()}
+            rows = SparseRows.from_pages(table)
+            arrays = {name: [getattr(rows, name).astype(kind).tobytes()] for name, kind in _ARRAYS.items()}
             terms = pa.ListArray.from_arrays([0, len(rows.terms)], rows.terms)
             return pa.table({**{key: table[key][:1] for key in keys}, **arrays, "terms": terms})
 
-        fields = [*(f"{key} bigint" for key in keys), *(f"{name} binary" for name in _PACKED), "terms array<string>"]
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
-        dealt = cells.select(*groups, block, "doc_id", "term", "weight").groupBy(*keys)
-        return cls(materialize(dealt.applyInArrow(pack_block, ", ".join(fields))), groups)
+        fields = [*(f"{key} bigint" for key in keys), *(f"{name} binary" for name in _ARRAYS), "terms array<string>"]
+        dealt = _by_block(pages.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)), groups, task_count)
+        return cls(materialize(dealt.applyInArrow(pack_block, ", ".join(fields))), task_count, groups)
 
     def each(self, task: Callable[[SparseRows], Columns], schema: str) -> DataFrame:
         """Run `task` on each block. It returns the columns of `schema`."""
@@ -114,7 +79,6 @@ class BlockMatrix:
         The task returns the columns of `schema`; the group columns are put in front of them.
         """
         groups = self.groups
-        keys = (*groups, "block")
 
         def run(block: pa.Table, entries: pa.Table) -> pa.Table:
             result = pa.table(task(_unpack(block), entries))
@@ -123,19 +87,20 @@ class BlockMatrix:
             return result
 
         # The aliases make the keys new columns, as a cogroup needs when both sides come from one table.
-        own_keys = (F.col(key).alias(key) for key in keys)
+        own_keys = (F.col(key).alias(key) for key in (*groups, "block"))
         needs = self.blocks.select(*own_keys, F.posexplode("terms").alias("column", "term"))
-        entries = needs.join(by_term, [*groups, "term"]).drop("term")
-        paired = self.blocks.groupBy(*keys).cogroup(entries.groupBy(*keys))
+        entries = needs.join(by_term.hint("merge"), [*groups, "term"]).drop("term")
+        paired = _by_block(self.blocks, groups, self.task_count).cogroup(_by_block(entries, groups, self.task_count))
         return paired.applyInArrow(run, ", ".join([*(f"{group} bigint" for group in groups), schema]))
 
 
-def pack_weights(weights: DataFrame) -> BlockMatrix:
-    """The positive weights of a corpus as one matrix."""
-    positive = weights.where("weight > 0")
-    return BlockMatrix.pack(positive, block_count(weights.sparkSession, positive.count()))
+def _by_block(frame: DataFrame, groups: tuple[str, ...], task_count: int) -> GroupedData:
+    """Group by block, giving a group's blocks to consecutive tasks. Hashing would leave a third of them idle."""
+    first_task = F.hash(*groups).cast("long") if groups else F.lit(0)
+    placed = frame.withColumn("task", F.pmod(first_task + F.col("block"), F.lit(task_count)).cast("int"))
+    return placed.repartitionById(task_count, "task").groupBy("task", *groups, "block")
 
 
 def _unpack(block: pa.Table | pa.RecordBatch) -> SparseRows:
-    arrays = {name: np.frombuffer(block[name][0].as_py(), kind) for name, kind in _PACKED.items()}
+    arrays = {name: np.frombuffer(block[name][0].as_py(), kind) for name, kind in _ARRAYS.items()}
     return SparseRows(**arrays, terms=block["terms"][0].values)

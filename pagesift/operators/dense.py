@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.operators.blocks import SparseRows
+from pagesift.operators.sparse import SparseRows
 
 TERM_VECTORS = "term string, vector array<double>"
 
@@ -24,19 +24,13 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
 
 
-def term_matrix(rows: SparseRows, entries: pa.Table, width: int) -> np.ndarray:
-    """The `vector` of each of a block's terms, in column order. A term without one gets zeros."""
-    matrix = np.zeros((len(rows.terms), width))
+def term_matrix(rows: SparseRows, entries: pa.Table, width: int, missing: float = 0.0) -> np.ndarray:
+    """The `vector` of each of a block's terms, in column order. A term without one is filled with `missing`."""
+    matrix = np.full((len(rows.terms), width), missing)
     matrix[entries["column"].to_numpy()] = to_matrix(entries["vector"], width)
     return matrix
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to length 1. Rows of zeros stay."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1.0)
-
-
 def sum_by_term(partials: DataFrame, width: int) -> DataFrame:
     """Add up the vectors of each term."""
     return partials.groupBy("term").agg(_sums("vector[{0}]", width).alias("vector"))

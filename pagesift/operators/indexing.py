@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import distinct_words, word_counts, words
-from pagesift.operators.joins import lookup_side
+from pagesift.operators.joins import lookup_side, narrowed
 from pagesift.operators.partitioning import spread
 from pagesift.sources.scratch import is_small, materialize
 
@@ -81,10 +81,14 @@ class Vocabulary:
 
     terms: DataFrame
 
+    @cached_property
+    def cell_count(self) -> int:
+        """The number of matrix cells that these terms have."""
+        return self.terms.agg(F.sum("df")).first()[0] or 0
+
     @cached_property
     def _common_terms(self) -> DataFrame:
-        cell_count = self.terms.agg(F.sum("df")).first()[0] or 0
-        return materialize(self.terms.where(F.col("df") > cell_count / MAX_COMMON_TERMS))
+        return materialize(self.terms.where(F.col("df") > self.cell_count / MAX_COMMON_TERMS))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the statistics of each row's `term`, dropping unknown terms.
@@ -142,11 +146,7 @@ def index_pages(pages: DataFrame, *keep: str, only: DataFrame | None = None) ->
     then dropped as the pages are read, provided that the table can be broadcast.
     """
     cells = page_cells(pages, *keep)
-    if only is not None:
-        wanted = only if is_small(only) else materialize(only.select("term").distinct())
-        if is_small(wanted):
-            cells = cells.join(F.broadcast(wanted.select("term")), "term", "left_semi")
-    return Index.of(materialize(cells), pages.count())
+    return Index.of(materialize(cells if only is None else narrowed(cells, only, "term")), pages.count())
 
 
 def corpus_totals(pages: DataFrame) -> DataFrame:

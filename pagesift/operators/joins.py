@@ -14,17 +14,20 @@ MAX_SALTED_KEYS = 10_000
 MAX_LANES = 4_096
 
 
-def balanced_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, costly: bool = False
+) -> DataFrame:
     """Join `rows` to `other`; `how` is inner, left, left_semi or left_anti.
 
     `other` is stored and measured. If it is small it is broadcast, and `rows` does not move.
     Otherwise each hot key is dealt out over several lanes on its larger side and copied to all of
-    them on its smaller side. `rows` is then read twice, so it should be cheap to compute.
+    them on its smaller side. `rows` is then read twice; if it is `costly`, it is stored first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     other = materialize(other)
     if is_small(other):
         return rows.join(F.broadcast(other), keys, how)
+    rows = materialize(rows) if costly else rows
     hot = materialize(_hot_keys(rows, other, keys, how))
     if hot.isEmpty():
         return rows.join(other, keys, how)
@@ -39,6 +42,15 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose `key` is not in `wanted`, but only if that needs no shuffle.
+
+    It spares work ahead of a join that would drop them anyway.
+    """
+    keys = wanted if is_small(wanted) else materialize(wanted.select(key).distinct())
+    return rows.join(F.broadcast(keys.select(key)), key, "left_semi") if is_small(keys) else rows
+
+
 def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     """The hashes of the keys that are too much for one task, with their number of lanes."""
     key_hash = F.xxhash64(*keys).alias("_key_hash")

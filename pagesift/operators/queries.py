@@ -49,6 +49,6 @@ def once_per_word_bag(queries: DataFrame, answer: Callable[[DataFrame], DataFram
     askers = queries.select("query_id", word_bag("query_text").alias("query_text"))
     distinct = materialize(askers.groupBy("query_text").agg(F.min("query_id").alias("query_id")))
     copies = balanced_join(askers.withColumnRenamed("query_id", "asker_id"), distinct, "query_text")
-    answers = materialize(answer(distinct))
-    copied = balanced_join(answers, copies.drop("query_text"), "query_id")
+    answers = answer(distinct)
+    copied = balanced_join(answers, copies.drop("query_text"), "query_id", costly=True)
     return copied.withColumn("query_id", F.col("asker_id")).select(*answers.columns)

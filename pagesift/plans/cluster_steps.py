@@ -95,7 +95,7 @@ def document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def centre_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the first iteration moves each centre: every term's new `weight` beside its `seed_weight`, if any."""
     first = _FirstIteration(spark, data_dir)
-    moved = steps.mean_centres(steps.sum_terms(first.members)).select(*CLUSTER_KEY, "term", "weight")
+    moved = steps.centres_of(first.vectors, first.assignment).select(*CLUSTER_KEY, "term", "weight")
     return moved.join(first.centres.withColumnRenamed("weight", "seed_weight"), [*CLUSTER_KEY, "term"], "left")
 
 

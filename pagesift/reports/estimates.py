@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pagesift.functions.fields import or_empty
 from pagesift.functions.text import distinct_words, words
 from pagesift.operators.indexing import page_terms
-from pagesift.operators.joins import balanced_join
+from pagesift.operators.joins import balanced_join, narrowed
 from pagesift.operators.partitioning import spread
-from pagesift.sources.scratch import is_small, materialize
+from pagesift.sources.scratch import materialize
 
 # Base-2 logarithms of HyperLogLog registers: standard errors of about 0.8% and 1.6%.
 VOCABULARY_SKETCH_BITS = 14
@@ -48,9 +48,7 @@ def estimate_hit_counts(pages: DataFrame, queries: DataFrame) -> DataFrame:
     """
     keyed = queries.select("query_text", F.array_join(F.sort_array(distinct_words("query_text")), " ").alias("word_set"))
     asked = materialize(keyed.select("word_set").distinct().withColumn("term", F.explode(words("word_set"))))
-    postings = page_terms(pages)
-    if is_small(asked):
-        postings = postings.join(F.broadcast(asked.select("term")), "term", "left_semi")
+    postings = narrowed(page_terms(pages), asked, "term")
     sketches = postings.groupBy("term").agg(
         F.count("*").alias("df"), F.hll_sketch_agg("doc_id", PAGE_SET_SKETCH_BITS).alias("sketch")
     )
