@@ -16,15 +16,19 @@ UNASSIGNED = -1
 Centres = Iterable[tuple[int, np.ndarray]]
 
 
+def distances_to(rows: SparseRows, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the number of terms that it shares with a centre and its distance over them."""
+    squares = np.square(rows.values - centre[rows.columns])
+    return rows.sizes - rows.row_sums(np.isnan(squares)), rows.row_sums(np.fmax(squares, 0.0))
+
+
 def nearest(rows: SparseRows, centres: Centres) -> tuple[np.ndarray, np.ndarray]:
     """The number of each row's nearest centre, or `UNASSIGNED`, and the distance. Earlier centres win ties."""
     owners = np.full(len(rows.row_ids), UNASSIGNED)
     least = np.full(len(rows.row_ids), np.inf)
     for number, centre in centres:
-        squares = np.square(rows.values - centre[rows.columns])
-        distances = rows.row_sums(np.fmax(squares, 0.0))
-        shares_a_term = ~np.logical_and.reduceat(np.isnan(squares), rows.starts)
-        closer = shares_a_term & (distances.round(DISTANCE_DECIMALS) < least.round(DISTANCE_DECIMALS))
+        shared, distances = distances_to(rows, centre)
+        closer = (shared > 0) & (distances.round(DISTANCE_DECIMALS) < least.round(DISTANCE_DECIMALS))
         owners[closer], least[closer] = number, distances[closer]
     return owners, least
 

@@ -46,11 +46,10 @@ def cluster_queries(index: Index, queries: DataFrame, options: KMeansOptions = D
     return once_per_word_bag(queries, lambda distinct: cluster_lists(hits_in(index.cells, distinct), index.weights, options))
 
 
-def iterate_once(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> DataFrame:
-    """Assign the hits to the given centres and return the new ones, with their `members_with_term`."""
+def tile_hits(hits: DataFrame, weights: DataFrame) -> TiledHits:
+    """Prepare hit lists for single steps, such as assigning them to centres of one's own choice."""
     hits, pages = _with_packed_pages(hits, weights)
-    tiled = TiledHits(hits, pages, measure_lists(hits, pages, DEFAULT_OPTIONS))
-    return steps.centres_of(steps.vectors_of_hits(hits, weights), tiled.assign(centres))
+    return TiledHits(hits, pages, measure_lists(hits, pages, DEFAULT_OPTIONS))
 
 
 def _with_packed_pages(hits: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,13 +4,15 @@ The number of centres grows with the hits, so both are cut up. A task compares o
 with one lane of centres and returns only each page's best centre; page-centre pairs are never rows.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.arithmetic import UNASSIGNED, nearest
+from pagesift.clustering.arithmetic import UNASSIGNED, Centres, distances_to, nearest
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.text import is_meaningful
@@ -53,13 +55,22 @@ class TiledHits:
 
     def assign(self, centres: DataFrame) -> DataFrame:
         """The stored assignment of every page that shares a term with a centre of its query."""
+        best_in_lane = self._compare(centres, _assign_tile, "doc_id bigint, cluster_id bigint, distance double")
+        return materialize(steps.pick_nearest(best_in_lane))
+
+    def distances(self, centres: DataFrame) -> DataFrame:
+        """`shared_terms` and `distance` of every page and centre that share a term, for inspection."""
+        schema = "doc_id bigint, cluster_id bigint, shared_terms bigint, distance double"
+        return self._compare(centres, _measure_tile, schema)
+
+    def _compare(self, centres: DataFrame, task: Callable[[SparseRows, pa.Table], Columns], schema: str) -> DataFrame:
         lane = F.pmod(F.xxhash64("cluster_id"), "lanes").alias("lane")
         laned = balanced_join(centres, self._sizes, "query_id").select("query_id", lane, "cluster_id", "term", "weight")
-        best_in_lane = self._tiles.apply(laned, _assign_tile, "doc_id bigint, cluster_id bigint, distance double")
-        return materialize(steps.pick_nearest(best_in_lane).drop("lane"))
+        return self._tiles.apply(laned, task, schema).drop("lane")
 
 
-def _assign_tile(rows: SparseRows, entries: pa.Table) -> Columns:
+def _unpack_centres(rows: SparseRows, entries: pa.Table) -> tuple[np.ndarray, Centres]:
+    """The ascending cluster ids among a tile's entries, and the centres numbered in that order."""
     cluster_ids, numbers = np.unique(entries["cluster_id"].to_numpy(), return_inverse=True)
     columns, weights = entries["column"].to_numpy(), entries["weight"].to_numpy()
 
@@ -69,11 +80,31 @@ def _assign_tile(rows: SparseRows, entries: pa.Table) -> Columns:
         centre[columns[own]] = weights[own]
         return centre
 
-    owners, distances = nearest(rows, ((number, dense(number)) for number in range(len(cluster_ids))))
+    return cluster_ids, ((number, dense(number)) for number in range(len(cluster_ids)))
+
+
+def _assign_tile(rows: SparseRows, entries: pa.Table) -> Columns:
+    cluster_ids, centres = _unpack_centres(rows, entries)
+    owners, distances = nearest(rows, centres)
     found = owners != UNASSIGNED
     return {"doc_id": rows.row_ids[found], "cluster_id": cluster_ids[owners[found]], "distance": distances[found]}
 
 
+def _measure_tile(rows: SparseRows, entries: pa.Table) -> Columns:
+    cluster_ids, centres = _unpack_centres(rows, entries)
+    shape = (len(rows.row_ids), len(cluster_ids))
+    shared, distances = np.zeros(shape, np.int64), np.zeros(shape)
+    for number, centre in centres:
+        shared[:, number], distances[:, number] = distances_to(rows, centre)
+    pages, clusters = pairs = np.nonzero(shared)
+    return {
+        "doc_id": rows.row_ids[pages],
+        "cluster_id": cluster_ids[clusters],
+        "shared_terms": shared[pairs],
+        "distance": distances[pairs],
+    }
+
+
 def cluster_large_lists(hits: DataFrame, tiled: TiledHits, weights: DataFrame, options: KMeansOptions) -> DataFrame:
     """Cluster hit lists across tasks. Every hit is returned, with a null cluster if it fits none."""
     vectors = materialize(steps.vectors_of_hits(hits, weights))

@@ -7,6 +7,7 @@ from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.fields import DATE_PARTS
 from pagesift.functions.snippets import DEFAULT_STYLE, SnippetStyle
+from pagesift.operators.joins import look_up
 from pagesift.operators.presentation import present_hits
 from pagesift.operators.queries import query_vectors, single_query
 from pagesift.operators.scoring import rank_hits, score_hits
@@ -15,7 +16,6 @@ from pagesift.sources.crawl import read_crawl_records
 from pagesift.sources.index_files import IndexFiles, read_index_files
 from pagesift.sources.journal import publish_table
 from pagesift.sources.scratch import materialize
-from pagesift.sources.search_index import look_up_terms
 
 RESULT_COLUMNS = (*HIT_KEY, "rank", "score", "title", "url", *DATE_PARTS, "cluster_id", "label", "snippet")
 
@@ -46,18 +46,13 @@ def search_corpus(
     """The full search of an indexed crawl, for a table of queries or one query string."""
     queries = _as_table(spark, queries)
     files = read_index_files(spark, weights_path, norms_path)
-    # Ranking and clustering read the weights three times, and Parquet is far cheaper to scan than text.
-    weights = materialize(files.weights)
-    vectors = query_vectors(queries)
-    hits = _rank(IndexFiles(look_up_terms(weights, vectors), files.norms), vectors)
-    return build_results(hits, weights, read_crawl_records(spark, corpus_path), queries, options, style)
+    pages = read_crawl_records(spark, corpus_path)
+    return build_results(_rank(files, queries), files.weights, pages, queries, options, style)
 
 
 def rank_from_index(spark: SparkSession, weights_path: str, norms_path: str, queries: DataFrame | str) -> DataFrame:
     """Rank every hit from the weights and norms files alone."""
-    files = read_index_files(spark, weights_path, norms_path)
-    vectors = query_vectors(_as_table(spark, queries))
-    return _rank(IndexFiles(look_up_terms(files.weights, vectors), files.norms), vectors)
+    return _rank(read_index_files(spark, weights_path, norms_path), _as_table(spark, queries))
 
 
 def rank_from_archive(
@@ -66,12 +61,13 @@ def rank_from_archive(
     """Rank every hit from old unquoted index files, setting their damaged lines aside."""
     archive = read_archive(spark, weights_path, norms_path)
     publish_table(archive.rejected(), quarantine_path)
-    vectors = query_vectors(_as_table(spark, queries))
-    return _rank(archive._replace(weight_lines=look_up_terms(archive.weight_lines, vectors)).index_files(), vectors)
+    return _rank(archive.index_files(), _as_table(spark, queries))
 
 
-def _rank(files: IndexFiles, vectors: DataFrame) -> DataFrame:
-    return rank_hits(score_hits(files.joined(), vectors))
+def _rank(files: IndexFiles, queries: DataFrame) -> DataFrame:
+    vectors = query_vectors(queries)
+    asked = materialize(look_up(files.weights, vectors, "term"))
+    return rank_hits(score_hits(IndexFiles(asked, files.norms).joined(), vectors))
 
 
 def _as_table(spark: SparkSession, queries: DataFrame | str) -> DataFrame:

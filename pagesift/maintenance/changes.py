@@ -45,11 +45,6 @@ def without_ids(pages: DataFrame, others: DataFrame) -> DataFrame:
     return pages.join(lookup_side(others.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
-def with_ids(pages: DataFrame, others: DataFrame) -> DataFrame:
-    """The pages whose id occurs in `others`."""
-    return pages.join(lookup_side(others.select("doc_id").distinct()), "doc_id", "left_semi")
-
-
 def apply_changes(pages: DataFrame, changes: DataFrame) -> DataFrame:
     """The pages as they are after the whole feed."""
     versions = page_versions(changes)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagesift.maintenance import changes
 from pagesift.maintenance.page_store import PageStore
 from pagesift.operators.indexing import Index, cells_of, count_words, term_frequencies
-from pagesift.operators.partitioning import spread
+from pagesift.operators.joins import look_up
 from pagesift.sources.journal import FULL
 from pagesift.sources.scratch import store
 
@@ -44,13 +44,13 @@ class IndexStore(PageStore):
             if pages is None:
                 pages, terms = arriving, source.journal.read("terms")
                 continue
-            replaced = _negated(_frequencies(changes.with_ids(pages, arriving)))
+            replaced = _negated(_frequencies(look_up(pages, arriving, "doc_id")))
             terms = terms.unionByName(source.journal.read("terms")).unionByName(replaced)
             pages = changes.without_ids(pages, arriving).unionByName(arriving)
         self.journal.commit({"pages": changes.first_versions(pages), "terms": _summed(terms)}, FULL, "merged")
 
     def _write(self, versions: DataFrame, folder: str) -> None:
-        counted = count_words(spread(versions)).select(*self._columns, "counts", "word_count", "norm_sq")
+        counted = count_words(versions).select(*self._columns, "counts", "word_count", "norm_sq")
         written = store(counted, f"{folder}/pages")
         terms = _frequencies(written.where("NOT deleted"))
         if self.journal.history():

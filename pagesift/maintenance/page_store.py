@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagesift.maintenance import changes
 from pagesift.maintenance.changes import VERSION_COLUMNS
+from pagesift.operators.joins import look_up
 from pagesift.sources.journal import DELTA, FULL, Journal
 from pagesift.sources.tables import PAGE_FIELDS
 
@@ -29,7 +30,7 @@ class PageStore:
         """Store the starting pages, unless an earlier run has done so."""
         if not self.journal.history():
             with self.journal.entry(FULL, "start") as folder:
-                self._write(changes.first_versions(pages), folder)
+                self._write(in_id_order(changes.first_versions(pages)), folder)
 
     def merge(self, feed: DataFrame, label: str) -> None:
         """Apply one batch of the change feed, and quarantine its changes of unknown kind."""
@@ -69,7 +70,7 @@ class PageStore:
 
     def versions_of(self, ids: DataFrame) -> DataFrame:
         """The latest stored versions of the pages with the given `doc_id`."""
-        return changes.latest_versions(changes.with_ids(self.journal.read("pages"), ids))
+        return changes.latest_versions(look_up(self.journal.read("pages"), ids, "doc_id"))
 
     def pages(self) -> DataFrame:
         """The pages that exist now."""
@@ -83,4 +84,9 @@ class PageStore:
         versions.select(self._columns).write.parquet(f"{folder}/pages")
 
     def _folded_tables(self) -> dict[str, DataFrame]:
-        return {"pages": self.versions()}
+        return {"pages": in_id_order(self.versions())}
+
+
+def in_id_order(pages: DataFrame) -> DataFrame:
+    """Lay a full copy out by id, so that a small batch reads only the parts that hold its pages."""
+    return pages.repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -2,13 +2,14 @@
 
 Each category's word distribution is blended with that of all training pages (Jelinek-Mercer
 smoothing). Against that common baseline a word is evidence only for the categories that used it, so
-the model is a sparse table of `(term, category, evidence)`, trained and applied by joins.
+the model is a table of each term's few `votes` of `(category, evidence)`, trained and applied by joins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import distinct_words
+from pagesift.operators.indexing import Vocabulary
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.partitioning import spread
 from pagesift.sources.scratch import materialize
@@ -33,20 +34,26 @@ def with_roles(pages: DataFrame) -> DataFrame:
 def train_categories(labelled_pages: DataFrame) -> DataFrame:
     """The model table for pages whose `category` is trusted."""
     counts = materialize(_features(labelled_pages, "category").groupBy("term", "category").agg(F.count("*").alias("uses")))
-    all_uses = counts.agg(F.sum("uses")).first()[0] or 1
-    model = counts
-    for side in ("term", "category"):
-        model = balanced_join(model, counts.groupBy(side).agg(F.sum("uses").alias(f"{side}_uses")), side)
-    lift = (F.col("uses") / F.col("category_uses")) / (F.col("term_uses") / all_uses)
-    odds = CATEGORY_SHARE / (1 - CATEGORY_SHARE)
-    evidence = F.when(F.col("term") == _PRIOR_TERM, F.ln("uses")).otherwise(F.log1p(odds * lift))
-    return model.select("term", "category", (evidence * _UNIT).cast("long").alias("evidence"))
+    sizes = materialize(counts.groupBy("category").agg(F.sum("uses").alias("size")))
+    all_uses = sizes.agg(F.sum("size")).first()[0] or 1
+    terms = balanced_join(counts, sizes, "category").groupBy("term")
+    terms = terms.agg(F.sum("uses").alias("df"), F.collect_list(F.struct("category", "uses", "size")).alias("users"))
+
+    def vote(user: Column) -> Column:
+        lift = (user["uses"] / user["size"]) / (F.col("df") / all_uses)
+        likelihood = F.log1p(lift * CATEGORY_SHARE / (1 - CATEGORY_SHARE))
+        evidence = F.when(F.col("term") == _PRIOR_TERM, F.ln(user["uses"])).otherwise(likelihood)
+        return F.struct(user["category"].alias("category"), (evidence * _UNIT).cast("long").alias("evidence"))
+
+    return terms.select("term", "df", F.transform("users", vote).alias("votes"))
 
 
 def predict_categories(model: DataFrame, pages: DataFrame) -> DataFrame:
     """`(doc_id, predicted_category, confidence)` for every page, unless the model is empty."""
     scores = (
-        balanced_join(_features(pages), model, "term")
+        Vocabulary(materialize(model))
+        .attach(_features(pages))
+        .select("doc_id", F.inline("votes"))
         .groupBy("doc_id", "category")
         .agg((F.sum("evidence") / _UNIT).alias("score"))
     )

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.ordering import highest
 from pagesift.functions.text import distinct_words, words
+from pagesift.operators.indexing import index_pages
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.partitioning import spread
 from pagesift.operators.presentation import fetch_pages, with_keywords
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.ranks import top_rows
-from pagesift.operators.retrieval import bm25_for, weighted_matches
-from pagesift.operators.scoring import COSINE
+from pagesift.operators.retrieval import bm25_for
+from pagesift.operators.scoring import COSINE, match_pairs
 from pagesift.reports.quality import PAGE_SIZE, discounted_gain, ideal_gains
 from pagesift.sources.journal import Journal, published_path
-from pagesift.sources.scratch import materialize
 
 FEATURES = ("default_score", "bm25", "log_occurrences", "body_coverage", "title_coverage", "log_length", "category_share")
 
@@ -27,12 +27,14 @@ def describe_pairs(pairs: DataFrame, pages: DataFrame, queries: DataFrame) -> Da
     """Add the `FEATURES` to `(query_id, doc_id)` pairs, hits or not. No grade informs them.
 
     The coverages are the shares of the query's words in the body and in the title. `category_share`
-    is the share of the query's hits that lie in the page's category, which also speaks for pages on
-    the right subject that lack the words.
+    says how much of the use of those words falls in the page's category, rare words counting most.
+    It also speaks for pages on the right subject that lack the words.
     """
-    hits = materialize(
-        weighted_matches(pages, query_vectors(queries), "category")
-        .groupBy(*HIT_KEY, "category")
+    vectors = query_vectors(queries)
+    index = index_pages(pages, "category", only=vectors)
+    in_body = (
+        match_pairs(pairs, index.weights, vectors)
+        .groupBy(HIT_KEY)
         .agg(
             F.sum(COSINE.contribution()).alias("default_score"),
             F.sum(bm25_for(pages).contribution() / F.col("query_norm_sq")).alias("bm25"),
@@ -40,8 +42,13 @@ def describe_pairs(pairs: DataFrame, pages: DataFrame, queries: DataFrame) -> Da
             F.sum(1 / F.col("distinct_words")).alias("body_coverage"),
         )
     )
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("query_id"))
-    subjects = hits.where("category != ''").groupBy("query_id", "category").count().withColumn("category_share", share)
+    usage = index.weights.groupBy("term", "category").agg(F.sum(F.col("idf") / F.col("df")).alias("usage"))
+    subjects = (
+        balanced_join(vectors, usage, "term")
+        .groupBy("query_id", "category")
+        .agg(F.sum("usage").alias("usage"))
+        .withColumn("category_share", F.try_divide("usage", F.sum("usage").over(Window.partitionBy("query_id"))))
+    )
     in_title = F.size(F.array_intersect("keywords", distinct_words("title")))
     records = fetch_pages(with_keywords(pairs, queries), spread(pages)).select(
         *pairs.columns,
@@ -49,8 +56,8 @@ def describe_pairs(pairs: DataFrame, pages: DataFrame, queries: DataFrame) -> Da
         F.try_divide(in_title, F.size("keywords")).alias("title_coverage"),
         F.log1p(F.size(words("body"))).alias("log_length"),
     )
-    described = balanced_join(records, subjects, ["query_id", "category"], "left").join(hits, HIT_KEY, "left")
-    return described.select(*pairs.columns, *FEATURES).fillna(0.0, list(FEATURES))
+    described = balanced_join(records, subjects, ["query_id", "category"], "left", costly=True)
+    return described.join(in_body, HIT_KEY, "left").select(*pairs.columns, *FEATURES).fillna(0.0, list(FEATURES))
 
 
 def train_ranker(examples: DataFrame, path: str) -> None:

@@ -13,7 +13,7 @@ from pagesift.operators.neighbours import nearest_vectors
 from pagesift.operators.partitioning import spread
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.ranks import top_rows
-from pagesift.operators.scoring import score_pairs
+from pagesift.operators.scoring import match_pairs, sum_scores
 from pagesift.sources.scratch import materialize
 
 # Context words are hashed into this many features, which bounds the row of even the commonest term.
@@ -38,7 +38,7 @@ def search_latent(index: Index, space: LatentSpace, dimensions: int, queries: Da
     near = _with_keys(nearest_vectors(points, dimensions, limit), points)
     near = near.selectExpr("key AS query_id", "partner_key AS doc_id", "similarity")
     results = materialize(top_rows(near, ["query_id"], highest("similarity", then="doc_id"), limit))
-    keyword_hits = score_pairs(results, index.weights, vectors)
+    keyword_hits = sum_scores(match_pairs(results, index.weights, vectors))
     flagged = results.join(keyword_hits, ["query_id", "doc_id"], "left")
     return flagged.select(*results.columns, F.isnotnull("score").alias("shares_word"))
 

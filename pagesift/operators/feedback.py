@@ -7,7 +7,7 @@ from pagesift.functions.fields import or_empty
 from pagesift.functions.ordering import highest
 from pagesift.functions.text import is_meaningful
 from pagesift.operators.indexing import Index
-from pagesift.operators.joins import balanced_join
+from pagesift.operators.joins import balanced_join, look_up, narrowed
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.ranks import top_rows
 from pagesift.operators.scoring import DOT_PRODUCT
@@ -44,10 +44,11 @@ def search_expanded(index: Index, queries: DataFrame, limit: int = 10) -> DataFr
 
 def similar_pages(index: Index, sources: DataFrame, limit: int = 10) -> DataFrame:
     """Exactly the pages nearest by cosine to each `source_doc_id`: `(source_doc_id, doc_id, similarity, rank)`."""
-    vectors = materialize(index.unit_weights.where("weight > 0").select("doc_id", "term", "weight"))
-    wanted = sources.select(F.col("source_doc_id").alias("doc_id")).distinct()
-    probes = balanced_join(vectors, wanted, "doc_id").selectExpr("doc_id AS query_id", "term", "weight AS query_weight")
-    nearest = top_hits(vectors, materialize(probes), limit + 1, DOT_PRODUCT)
+    positive = index.weights.where("idf > 0")
+    own = index.at_unit_length(look_up(positive, sources.selectExpr("source_doc_id AS doc_id"), "doc_id"))
+    probes = materialize(own.selectExpr("doc_id AS query_id", "term", "weight AS query_weight"))
+    postings = materialize(index.at_unit_length(narrowed(positive, probes, "term")))
+    nearest = top_hits(postings, probes, limit + 1, DOT_PRODUCT)
     others = best_of(nearest.where("doc_id != query_id").drop("rank"), limit)
     return others.selectExpr("query_id AS source_doc_id", "doc_id", "score AS similarity", "rank")
 

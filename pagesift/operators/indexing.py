@@ -77,7 +77,7 @@ def with_idf(frequencies: DataFrame, page_count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A stored table of `(term, df, occurrences, idf)` that rows can be looked up in."""
+    """A stored table with one row per `term`, holding its `df` and other statistics such as `idf`."""
 
     terms: DataFrame
 
@@ -132,11 +132,14 @@ class Index:
         return self.cells.select("doc_id", "norm_sq").distinct()
 
     @cached_property
-    def unit_weights(self) -> DataFrame:
-        """`weights` with each page scaled to Euclidean length 1, its former `length` beside it."""
-        lengths = self.weights.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-        scaled = F.coalesce(F.try_divide("weight", "length"), F.lit(0.0))
-        return self.weights.join(lookup_side(lengths), "doc_id").withColumn("weight", scaled)
+    def _lengths(self) -> DataFrame:
+        length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
+        return lookup_side(self.weights.groupBy("doc_id").agg(length))
+
+    def at_unit_length(self, weights: DataFrame) -> DataFrame:
+        """Some of the `weights`, scaled as they are when each whole page has Euclidean length 1."""
+        scaled = F.coalesce(F.try_divide("weight", "length"), F.lit(0.0)).alias("weight")
+        return weights.join(self._lengths, "doc_id").select("doc_id", "term", scaled)
 
 
 def index_pages(pages: DataFrame, *keep: str, only: DataFrame | None = None) -> Index:

@@ -12,6 +12,7 @@ from pagesift.sources.scratch import is_small, materialize
 # The heaviest keys are salted. Any other key makes up less than one part in this many of the join.
 MAX_SALTED_KEYS = 10_000
 MAX_LANES = 4_096
+MAX_PUSHED_KEYS = 2_000
 
 
 def balanced_join(
@@ -51,6 +52,19 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys.select(key)), key, "left_semi") if is_small(keys) else rows
 
 
+def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer or string `key` occurs in `wanted`.
+
+    A few keys become a filter on the scan, which skips the other files and pages of a sorted table.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    few = [row[0] for row in keys.take(MAX_PUSHED_KEYS + 1)]
+    if len(few) > MAX_PUSHED_KEYS:
+        return balanced_join(rows, keys, key, "left_semi")
+    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in few)
+    return rows.where(f"{key} IN ({', '.join(literals)})" if few else "false")
+
+
 def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
     """The hashes of the keys that are too much for one task, with their number of lanes."""
     key_hash = F.xxhash64(*keys).alias("_key_hash")

@@ -52,6 +52,8 @@ def _rank_in_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column]
     )
     slices = placed.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
-    shifts = slices.select(*by, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
+    # Joining on a struct lets null group keys match.
+    piece = F.struct(*by, "_slice").alias("_piece")
+    shifts = slices.select(piece, (rows_so_far - F.col("_last")).alias("_shift"))
     rank = (F.col("_place") + F.col("_shift")).cast("int")
-    return placed.join(shifts, [*by, "_slice"]).select(*frame.columns, rank.alias("rank"))
+    return placed.select("*", piece).join(shifts, "_piece").select(*frame.columns, rank.alias("rank"))

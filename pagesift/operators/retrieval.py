@@ -7,6 +7,7 @@ from pagesift.functions.fields import calendar_date, site
 from pagesift.functions.ordering import best_hit_first
 from pagesift.functions.text import words
 from pagesift.operators.indexing import index_pages, page_terms, tokens
+from pagesift.operators.joins import narrowed
 from pagesift.operators.partitioning import spread
 from pagesift.operators.queries import query_tokens, query_vectors, single_query
 from pagesift.operators.ranks import first_rows, rank_rows
@@ -70,7 +71,7 @@ def best_by_true_cosine(pages: DataFrame, queries: DataFrame, limit: int = 10) -
     """The best hits by the cosine between the TF-IDF vectors of query and page."""
     index = index_pages(pages)
     vectors = unit_query_vectors(index.vocabulary.attach(query_vectors(queries)))
-    return top_hits(index.unit_weights, vectors, limit, DOT_PRODUCT)
+    return top_hits(index.at_unit_length(narrowed(index.weights, vectors, "term")), vectors, limit, DOT_PRODUCT)
 
 
 def unit_query_vectors(known_words: DataFrame) -> DataFrame:

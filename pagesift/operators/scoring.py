@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.ordering import best_hit_first
-from pagesift.operators.joins import balanced_join
+from pagesift.operators.joins import balanced_join, narrowed
 from pagesift.operators.ranks import rank_rows
-from pagesift.sources.scratch import materialize
 
 
 class Scorer(NamedTuple):
@@ -45,6 +44,12 @@ def match_terms(cells: DataFrame, vectors: DataFrame) -> DataFrame:
     return balanced_join(cells, vectors, "term")
 
 
+def match_pairs(pairs: DataFrame, cells: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The matches of just the given, distinct `(query_id, doc_id)` pairs, whatever other hits the queries have."""
+    lookups = balanced_join(pairs.select("query_id", "doc_id"), vectors, "query_id", costly=True)
+    return balanced_join(narrowed(cells, vectors, "term"), lookups, ["term", "doc_id"])
+
+
 def sum_scores(matches: DataFrame, scorer: Scorer = COSINE, *keep: str) -> DataFrame:
     """`(query_id, doc_id, *keep, score)` of every hit among the matches."""
     return matches.groupBy("query_id", "doc_id", *keep).agg(F.sum(scorer.contribution()).alias("score"))
@@ -55,12 +60,6 @@ def score_hits(weights: DataFrame, vectors: DataFrame, scorer: Scorer = COSINE)
     return sum_scores(match_terms(weights, vectors), scorer)
 
 
-def score_pairs(pairs: DataFrame, weights: DataFrame, vectors: DataFrame, scorer: Scorer = COSINE) -> DataFrame:
-    """The full scores of just the given `(query_id, doc_id)` hits, which may be repeated."""
-    lookups = balanced_join(materialize(pairs.select("query_id", "doc_id").distinct()), vectors, "query_id")
-    return sum_scores(lookups.join(weights, ["term", "doc_id"]), scorer)
-
-
 def rank_hits(scores: DataFrame) -> DataFrame:
     """Add each hit's `rank` in its query's list: best score first, then lowest id."""
     return rank_rows(scores, ["query_id"], best_hit_first())

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.ordering import SCORE_DECIMALS, best_hit_first
+from pagesift.operators.hit_counts import count_hits_by_head, count_listed_hits
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.ranks import top_rows
-from pagesift.operators.scoring import COSINE, Scorer, match_terms, score_hits, score_pairs
+from pagesift.operators.scoring import COSINE, Scorer, match_pairs, match_terms, score_hits, sum_scores
 from pagesift.settings import rows_per_task
 from pagesift.sources.scratch import materialize
 
@@ -34,7 +35,18 @@ def top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, scorer: Sc
     return best_of(score_hits(weights, vectors, scorer), limit)
 
 
+def counted_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, scorer: Scorer = COSINE) -> DataFrame:
+    """`top_hits`, each with the exact `hit_count` of its query."""
+    if _matching_multiplies(weights, vectors):
+        best, counts = pruned_top_hits(weights, vectors, limit, scorer), count_hits_by_head(weights, vectors)
+    else:
+        scores = materialize(score_hits(weights, vectors, scorer))
+        best, counts = best_of(scores, limit), count_listed_hits(scores)
+    return best.join(counts, "query_id")
+
+
 def _matching_multiplies(weights: DataFrame, vectors: DataFrame) -> bool:
+    """Whether listing every match would be both a lot of work and many times the postings that it reads."""
     askers = vectors.groupBy("term").agg(F.count("*").alias("askers"))
     if askers.where(F.col("askers") > PRUNING_FANOUT).isEmpty():
         return False
@@ -56,7 +68,7 @@ def champion_top_hits(
 
     A page that is fair for several words but a champion of none is missed.
     """
-    return best_of(score_pairs(match_terms(champions, vectors), weights, vectors, scorer), limit)
+    return _best_candidates(match_terms(champions, vectors), weights, vectors, limit, scorer)
 
 
 def pruned_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, scorer: Scorer = COSINE) -> DataFrame:
@@ -89,7 +101,13 @@ def pruned_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, sco
         .select("query_id", "term", "cut", F.explode(F.sequence(_level("cut"), _level("strongest"))).alias("level"))
     )
     candidates = balanced_join(postings.withColumn("level", _level("impact")), ranges, ["term", "level"])
-    return best_of(score_pairs(candidates.where("impact >= cut"), postings, probes, _PRECOMPUTED), limit)
+    return _best_candidates(candidates.where("impact >= cut"), postings, probes, limit, _PRECOMPUTED)
+
+
+def _best_candidates(found: DataFrame, weights: DataFrame, vectors: DataFrame, limit: int, scorer: Scorer) -> DataFrame:
+    """Score the pages that were found for each query over all its words, and keep the best."""
+    matches = match_pairs(found.select("query_id", "doc_id").distinct(), weights, vectors)
+    return best_of(sum_scores(matches, scorer), limit)
 
 
 def _level(impact: str) -> Column:

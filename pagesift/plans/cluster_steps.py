@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.clustering import steps
-from pagesift.clustering.hits import iterate_once
+from pagesift.clustering.hits import tile_hits
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.operators.indexing import index_pages
 from pagesift.operators.queries import once_per_word_bag
@@ -29,11 +29,11 @@ class _FirstIteration:
 
     @cached_property
     def distances(self) -> DataFrame:
-        return steps.measure_distances(self.vectors, self.centres)
+        return tile_hits(self.hits, self.weights).distances(self.centres)
 
     @cached_property
     def assignment(self) -> DataFrame:
-        return steps.pick_nearest(self.distances)
+        return tile_hits(self.hits, self.weights).assign(self.centres)
 
     @cached_property
     def members(self) -> DataFrame:
@@ -102,4 +102,4 @@ def centre_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of every query after one whole iteration."""
     first = _FirstIteration(spark, data_dir)
-    return iterate_once(first.hits, first.weights, first.centres)
+    return steps.centres_of(first.vectors, first.assignment)

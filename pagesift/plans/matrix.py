@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import noise_reason, words
 from pagesift.operators import indexing
+from pagesift.operators.joins import look_up
 from pagesift.operators.partitioning import spread
 from pagesift.operators.queries import query_tokens
 from pagesift.sources.journal import publish_table
 from pagesift.sources.scratch import scratch_path
-from pagesift.sources.search_index import look_up_terms, read_search_index, write_search_index
+from pagesift.sources.search_index import read_search_index, write_search_index
 from pagesift.sources.tables import read_pages, read_saved_searches
 
 
@@ -66,4 +67,4 @@ def term_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     work_dir = work_dir or scratch_path(spark, "index")
     write_search_index(indexing.index_pages(read_pages(spark, data_dir)).weights, work_dir)
     wanted = query_tokens(read_saved_searches(spark, data_dir))
-    return look_up_terms(read_search_index(spark, work_dir), wanted).select("term", "doc_id", "weight")
+    return look_up(read_search_index(spark, work_dir), wanted, "term").select("term", "doc_id", "weight")

@@ -9,6 +9,7 @@ A `full` entry replaces everything before it, and a `delta` entry adds to it. A
 way leaves no marker, so readers keep seeing the earlier state. Nothing is overwritten or deleted.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ from pagesift.sources.scratch import store
 FULL = "full"
 DELTA = "delta"
 _COMMITS = "_commits"
+_NAME = re.compile(rf"(\d+)\.({FULL}|{DELTA})\.([\w-]+)\.\w+")
 
 
 class Entry(NamedTuple):
@@ -49,8 +51,7 @@ class Journal:
 
     def history(self) -> list[Entry]:
         """Every committed entry, oldest first."""
-        parts = {name: name.split(".") for name in self._commits.names()}
-        return [Entry(int(part[0]), part[1], part[2], f"{self.path}/{name}") for name, part in parts.items()]
+        return [self._entry(name) for name in self._commits.names() if _NAME.fullmatch(name)]
 
     def current(self) -> list[Entry]:
         """The entries that make up the present state: the last full one and the deltas after it."""
@@ -67,8 +68,8 @@ class Journal:
     def obsolete(self) -> list[str]:
         """Replaced and abandoned folders, which the owner of the path may remove."""
         current = self.current()
-        paths = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name[0].isdigit())
-        return sorted({path for path in paths if path < current[-1].path} - {entry.path for entry in current})
+        attempts = (self._entry(name) for name in Folder(self.spark, self.path).names() if _NAME.fullmatch(name))
+        return [old.path for old in attempts if old.sequence <= current[-1].sequence and old not in current]
 
     @contextmanager
     def entry(self, kind: str = FULL, label: str = "data") -> Iterator[str]:
@@ -95,6 +96,10 @@ class Journal:
             self._schemas[table] = self.spark.read.parquet(paths[0]).schema
         return self.spark.read.schema(self._schemas[table]).parquet(*paths)
 
+    def _entry(self, name: str) -> Entry:
+        sequence, kind, label = _NAME.fullmatch(name).groups()
+        return Entry(int(sequence), kind, label, f"{self.path}/{name}")
+
 
 def published_path(spark: SparkSession, path: str) -> str:
     """Where the files of `path` lie: its latest entry, or the path itself if another tool wrote it."""

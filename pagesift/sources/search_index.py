@@ -1,16 +1,11 @@
 """The index as searches read it: Parquet sorted by term, each weight beside its page's norm."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagesift.operators.joins import balanced_join
 from pagesift.sources.journal import publish_table, published_path
 
 SCHEMA = "term string, doc_id bigint, weight double, norm_sq double"
 
-# Up to this many terms are written into the scan's filter, where they skip files and row groups.
-MAX_PUSHED_TERMS = 1_000
-
 
 def write_search_index(weights: DataFrame, path: str) -> None:
     """Replace the index at `path`. Ranges are cut by term and page, so a common term spans several files."""
@@ -21,12 +16,3 @@ def write_search_index(weights: DataFrame, path: str) -> None:
 def read_search_index(spark: SparkSession, path: str) -> DataFrame:
     """The stored `(term, doc_id, weight, norm_sq)`."""
     return spark.read.schema(SCHEMA).parquet(published_path(spark, path))
-
-
-def look_up_terms(cells: DataFrame, terms: DataFrame) -> DataFrame:
-    """The rows of `cells` whose `term` occurs in `terms`."""
-    wanted = terms.select("term").distinct()
-    few = wanted.take(MAX_PUSHED_TERMS + 1)
-    if len(few) <= MAX_PUSHED_TERMS:
-        return cells.where(F.col("term").isin([row.term for row in few]))
-    return balanced_join(cells, wanted, "term", "left_semi")

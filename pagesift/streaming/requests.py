@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import distinct_words, word_bag
-from pagesift.operators.joins import balanced_join, lookup_side
+from pagesift.operators.joins import balanced_join, look_up, lookup_side
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.ranks import top_rows
-from pagesift.operators.scoring import score_hits
-from pagesift.operators.top_hits import best_of
+from pagesift.operators.top_hits import counted_top_hits
 from pagesift.reports.sessions import SESSION_GAP_MICROS, session_requests, sessionize
 from pagesift.sources.scratch import materialize
-from pagesift.sources.search_index import look_up_terms
 from pagesift.streaming.sink import EventSink
 
 HOUR_MICROS = 3_600 * 1_000_000
@@ -44,12 +42,10 @@ class RequestAnswers(EventSink):
 
     def _search(self, queries: DataFrame) -> DataFrame:
         vectors = query_vectors(queries)
-        scores = materialize(score_hits(look_up_terms(self._index, vectors), vectors))
-        counts = scores.groupBy("query_id").agg(F.count("*").alias("hit_count"))
+        hits = counted_top_hits(materialize(look_up(self._index, vectors, "term")), vectors, self._limit)
         in_order = F.sort_array(F.collect_list(F.struct("rank", "doc_id", "score"))).alias("best")
-        best = best_of(scores, self._limit).groupBy("query_id").agg(in_order)
         return materialize(
-            queries.join(counts.join(best, "query_id"), "query_id", "left").selectExpr(
+            queries.join(hits.groupBy("query_id", "hit_count").agg(in_order), "query_id", "left").selectExpr(
                 "query_text",
                 "coalesce(hit_count, 0) AS hit_count",
                 "coalesce(best.doc_id, array()) AS top_doc_ids",

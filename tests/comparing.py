@@ -1,5 +1,7 @@
 """Comparing a DataFrame with the result of a DuckDB statement."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,3 +53,22 @@ def _comparable(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.timestamp("us", "UTC"))
     return column
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables in a folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small DataFrame as tuples, sorted with nulls first."""
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

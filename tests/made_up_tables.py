@@ -11,8 +11,8 @@ from pagesift.sources.tables import SCHEMAS
 
 AWKWARD_TERMS = [
     *("a,b", "1,500", 'q"x', '"', '""', '"quoted"', "b\\", '\\"', "NULL", "null", "#tag", "a|b", ",", "%s", "NaN"),
-    *("电影", "的", "🍃", "🍃🍃", "𠌫鄲", "￮￮", "café", "café", "wide　gap", "no break"),
-    *("2015", "１２", "٣٤", "v1.5", "-7", "Apple", "line break", "next\u0085", "12 ", "form\x0cfeed", "﻿mark"),
+    *("电影", "的", "🍃", "🍃🍃", "𠌫鄲", "\uffee\uffee", "café", "cafe\u0301", "wide\u3000gap", "no\u00a0break"),
+    *("2015", "１２", "٣٤", "v1.5", "-7", "Apple", "line\u2028break", "next\u0085", "12\u2028", "form\x0cfeed", "\ufeffmark"),
 ]
 SUBJECTS = {
     "fruit": ["apple", "banana", "cherry", "plum", "pear", "orchard"],
@@ -25,7 +25,7 @@ URLS = [
 ]
 DATES = [
     *("2024-03-09", "2024-3-9", "2023-12-31", "2024-02-29", "2023-02-29", "2024-14-52", "2024-03", "2024-03-09 08:45"),
-    *("2024/03/09", "+2024-+3-009-7", "-2024-03-09", "0-1-1", "12345-1-1", "99999999999-1-1", " 2024-3-9", "", None),
+    *("2024/03/09", "+2024-+3-009-7", "-2024-03-09", "0-1-1", "24-3-9", "12345-1-1", "99999999999-1-1", " 2024-3-9", "", None),
 ]
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -125,7 +125,7 @@ def _corpus_lines(rng: random.Random) -> list[tuple]:
         *("10|T|c|u|2015-01-01|apple b", "11|T|c|u|2015-01-01||", "12|too|short", "", "|||||||", "abc|T|c|u|d|a b|"),
         *("13|T|c|u|d|apple b|extra|||", "14|||||  a  b |", "16|T|c|u|d| |", "17|T|c|u|d||extra", " 18|T|c|u|d|a|"),
         *("007|T|c|u|d|seven|", "+7|T|c|u|d|again|", "-3|T|c|u|d|news|", "1.0|T|c|u|d|a|", "１|T|c|u|d|a|"),
-        *("9223372036854775808|T|c|u|d|a|", "12|T|c|u|d|not repeated|", "19|T|c|u|d|end| "),
+        *("9223372036854775808|T|c|u|d|a|", "12|T|c|u|d|not repeated|", "19|T|c|u|d|end|\u2028"),
     ]
     lines = good + damaged + ["15|T|c|u|d|hot copy|"] * 30
     return [(f"crawl-{rng.randint(0, 6)}.txt", line) for line in lines]
@@ -137,7 +137,7 @@ def _page_files(rng: random.Random) -> list[tuple]:
         *("_old/11.txt", ".git/12.txt", "13.txt.gz", "a:b/14.c:d", "100%/15.txt", "[x]/16.*", "a/.txt", "-17.txt"),
     ]
     files = [(path, _body(rng) + "\r\nfooter\n") for path in paths]
-    return [*files, ("c/1.txt", ""), ("20.txt", ""), ("21.txt", "﻿mark footer")]
+    return [*files, ("c/1.txt", ""), ("20.txt", ""), ("21.txt", "\ufeffmark footer")]
 
 
 def _changes(rng: random.Random) -> list[tuple]:
