@@ -43,7 +43,11 @@ def cluster_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions =
 
 def cluster_queries(index: Index, queries: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Find and cluster all hits of a table of queries. Queries with the same words are clustered once."""
-    return once_per_word_bag(queries, lambda distinct: cluster_lists(hits_in(index.cells, distinct), index.weights, options))
+
+    def cluster(distinct: DataFrame) -> DataFrame:
+        return cluster_lists(hits_in(index.cells, distinct), index.weights, options)
+
+    return once_per_word_bag(queries, cluster)
 
 
 def tile_hits(hits: DataFrame, weights: DataFrame) -> TiledHits:

@@ -48,7 +48,8 @@ def without_ids(pages: DataFrame, others: DataFrame) -> DataFrame:
 def apply_changes(pages: DataFrame, changes: DataFrame) -> DataFrame:
     """The pages as they are after the whole feed."""
     versions = page_versions(changes)
-    return without_ids(pages, versions).unionByName(latest_versions(versions).where("NOT deleted").select(pages.columns))
+    winning_puts = latest_versions(versions).where("NOT deleted").select(pages.columns)
+    return without_ids(pages, versions).unionByName(winning_puts)
 
 
 def arrival_batches(events: DataFrame, key: str, count: int) -> dict[str, DataFrame]:

@@ -33,7 +33,8 @@ def with_roles(pages: DataFrame) -> DataFrame:
 
 def train_categories(labelled_pages: DataFrame) -> DataFrame:
     """The model table for pages whose `category` is trusted."""
-    counts = materialize(_features(labelled_pages, "category").groupBy("term", "category").agg(F.count("*").alias("uses")))
+    features = _features(labelled_pages, "category")
+    counts = materialize(features.groupBy("term", "category").agg(F.count("*").alias("uses")))
     sizes = materialize(counts.groupBy("category").agg(F.sum("uses").alias("size")))
     all_uses = sizes.agg(F.sum("size")).first()[0] or 1
     terms = balanced_join(counts, sizes, "category").groupBy("term")

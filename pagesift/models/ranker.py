@@ -20,7 +20,15 @@ from pagesift.operators.scoring import COSINE, match_pairs
 from pagesift.reports.quality import PAGE_SIZE, discounted_gain, ideal_gains
 from pagesift.sources.journal import Journal, published_path
 
-FEATURES = ("default_score", "bm25", "log_occurrences", "body_coverage", "title_coverage", "log_length", "category_share")
+FEATURES = (
+    "default_score",
+    "bm25",
+    "log_occurrences",
+    "body_coverage",
+    "title_coverage",
+    "log_length",
+    "category_share",
+)
 
 
 def describe_pairs(pairs: DataFrame, pages: DataFrame, queries: DataFrame) -> DataFrame:

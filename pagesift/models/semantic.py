@@ -69,9 +69,8 @@ def near_synonyms(embeddings: DataFrame, dimensions: int, limit: int = 5, min_oc
     Only meaningful terms that occur `min_occurrences` times are worth adding to a query.
     """
     worth_offering = is_meaningful("term") & (F.col("occurrences") >= min_occurrences)
-    points = _numbered_points(
-        embeddings.select(F.col("term").alias("key"), "vector", F.lit(True).alias("asks"), worth_offering.alias("offers"))
-    )
+    points = embeddings.withColumn("offers", worth_offering)
+    points = _numbered_points(points.selectExpr("term AS key", "vector", "true AS asks", "offers"))
     near = _with_keys(nearest_vectors(points, dimensions, limit, probes=3), points)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "partner_key", "similarity")))
     lists = near.groupBy(F.col("key").alias("term")).agg(in_order.alias("near"))

@@ -36,7 +36,8 @@ class TopicModel(NamedTuple):
 
     def topic_words(self, limit: int = 5) -> DataFrame:
         """`(topic_id, topic_words)`: each topic's likeliest meaningful terms, joined by spaces."""
-        likeliest = top_rows(self.topics.where(is_meaningful("term")), ["topic_id"], highest("probability", "term"), limit)
+        meaningful = self.topics.where(is_meaningful("term"))
+        likeliest = top_rows(meaningful, ["topic_id"], highest("probability", "term"), limit)
         in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
         return likeliest.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("topic_words"))
 

@@ -34,12 +34,13 @@ def related_pages(weights: DataFrame, limit: int = 5, floor: float = 0.3, tile_s
     heavy = vectors.select("id", F.col("heavy.term").alias("profile"), F.inline("heavy"))
     sizes = heavy.groupBy("term").agg(F.count("*").alias("pages")).where("pages > 1")
     members = materialize(balanced_join(heavy, sizes, "term"))
-    crowded = members.where(F.col("pages") > tile_side)
+    too_many = F.col("pages") > tile_side
+    crowded = members.where(too_many)
 
     def compare(seats: DataFrame) -> DataFrame:
         return best_in_tiles(seats, vectors.drop("heavy"), _sparse_products, limit, floor)
 
-    whole = members.where(F.col("pages") <= tile_side).selectExpr("term AS tile", "id", "true AS asks", "true AS offers")
+    whole = members.where(~too_many).selectExpr("term AS tile", "id", "true AS asks", "true AS offers")
     if crowded.isEmpty():
         links = best_partners(compare(whole), limit)
     else:
@@ -61,8 +62,9 @@ def _packed_vectors(weights: DataFrame) -> DataFrame:
             F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
         )
     )
-    heavy = F.filter("cells", lambda own, place: (place < ALWAYS_HEAVY) | (own.weight >= HEAVY_WEIGHT * F.col("length")))
-    scaled = F.transform(heavy, lambda own: own.withField("weight", own.weight / F.col("length")))
+    length = F.col("length")
+    heavy = F.filter("cells", lambda own, place: (place < ALWAYS_HEAVY) | (own.weight >= HEAVY_WEIGHT * length))
+    scaled = F.transform(heavy, lambda own: own.withField("weight", own.weight / length))
     terms, values = F.col("cells.term").alias("terms"), F.col("cells.weight").alias("weights")
     return pages.select("id", terms, values, "length", scaled.alias("heavy"))
 

@@ -38,7 +38,8 @@ CLUSTER_HITS_CONVERGED = statement(
     """stops AS (
         SELECT query_id, coalesce(min(iteration) FILTER (same), 10) AS rounds_run, bool_or(same) AS converged
         FROM repeats GROUP BY query_id)""",
-    select="SELECT query_id, doc_id, cluster_id, label, rounds_run, converged FROM clustered JOIN stops USING (query_id)",
+    select="""
+    SELECT query_id, doc_id, cluster_id, label, rounds_run, converged FROM clustered JOIN stops USING (query_id)""",
 )
 
 CLUSTER_LABELS = statement(

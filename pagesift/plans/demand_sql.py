@@ -4,7 +4,8 @@ from pagesift.plans.shared_sql import LOGGED_RANKING, SNIPPETS, rank, statement
 
 ZERO_HIT_QUERIES = statement(
     LOGGED_RANKING,
-    select="SELECT query_text, request_count, visitor_count, last_asked_at FROM queries ANTI JOIN scores USING (query_id)",
+    select="""
+    SELECT query_text, request_count, visitor_count, last_asked_at FROM queries ANTI JOIN scores USING (query_id)""",
 )
 
 SPELLING_SUGGESTIONS = statement(

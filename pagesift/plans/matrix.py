@@ -59,7 +59,8 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def noise_term_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary, with the terms that clustering treats as noise marked and explained."""
     terms = indexing.page_terms(read_pages(spark, data_dir)).select("term").distinct()
-    return terms.withColumn("reason", noise_reason("term")).selectExpr("term", "reason IS NOT NULL AS is_noise", "reason")
+    reason = noise_reason("term")
+    return terms.withColumns({"is_noise": reason.isNotNull(), "reason": reason})
 
 
 def term_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

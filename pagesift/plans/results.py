@@ -67,7 +67,8 @@ def snippet_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snippet_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword-in-context snippet of every hit."""
-    return _presented_hits(spark, data_dir).select("query_id", "doc_id", F.size("positions").alias("kept_words"), "snippet")
+    kept_words = F.size("positions").alias("kept_words")
+    return _presented_hits(spark, data_dir).select("query_id", "doc_id", kept_words, "snippet")
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ STREAM_CLUSTER_ASSIGNMENT = statement(
         SELECT change_id, cluster_id, sum((arrived_weight - weight) * (arrived_weight - weight)) AS distance
         FROM arrived JOIN filtered_centres USING (term) GROUP BY change_id, cluster_id
         QUALIFY {rank("change_id", "round(distance, 15), cluster_id")} = 1)""",
-    select=f"SELECT change_id, doc_id, cluster_id, {shared.REPORTED_DISTANCE} FROM puts LEFT JOIN placed USING (change_id)",
+    select=f"""
+    SELECT change_id, doc_id, cluster_id, {shared.REPORTED_DISTANCE} FROM puts LEFT JOIN placed USING (change_id)""",
 )
 
 STREAM_SEARCH_REQUESTS = statement(

@@ -46,7 +46,8 @@ def estimate_hit_counts(pages: DataFrame, queries: DataFrame) -> DataFrame:
 
     The estimate is held between the exact page count of the commonest word and the sum over all words.
     """
-    keyed = queries.select("query_text", F.array_join(F.sort_array(distinct_words("query_text")), " ").alias("word_set"))
+    word_set = F.array_join(F.sort_array(distinct_words("query_text")), " ")
+    keyed = queries.select("query_text", word_set.alias("word_set"))
     asked = materialize(keyed.select("word_set").distinct().withColumn("term", F.explode(words("word_set"))))
     postings = narrowed(page_terms(pages), asked, "term")
     sketches = postings.groupBy("term").agg(

@@ -99,7 +99,7 @@ def category_purity(assignment: DataFrame, pages: DataFrame) -> DataFrame:
         counts.groupBy(CLUSTER_KEY)
         .agg(F.sum("hits").alias("hits"), F.max("hits").alias("agreeing"))
         .groupBy("query_id")
-        .agg(F.sum("hits").alias("judged_hits"), F.count("*").alias("cluster_count"), F.sum("agreeing").alias("agreeing"))
+        .agg(F.sum("hits").alias("hits"), F.sum("agreeing").alias("agreeing"), F.count("*").alias("cluster_count"))
     )
     commonest = (
         counts.groupBy("query_id", "category")
@@ -108,5 +108,5 @@ def category_purity(assignment: DataFrame, pages: DataFrame) -> DataFrame:
         .agg(F.max("hits").alias("commonest"))
     )
     return clusters.join(commonest, "query_id").selectExpr(
-        "query_id", "judged_hits", "cluster_count", "agreeing / judged_hits AS purity", "commonest / judged_hits AS baseline"
+        "query_id", "hits AS judged_hits", "cluster_count", "agreeing / hits AS purity", "commonest / hits AS baseline"
     )

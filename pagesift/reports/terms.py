@@ -91,7 +91,8 @@ def associations(counts: DataFrame, min_count: int) -> DataFrame:
     # Pairs are symmetric, so swapping the two names lets the same table supply the second mass.
     swapped = frequent.selectExpr("related_term AS term", "term AS related_term", "pair_count", "mass AS related_mass")
     pmi = F.log10(F.col("pair_count") * total / (F.col("mass") * F.col("related_mass")))
-    return balanced_join(swapped, masses, "term").select("term", "related_term", "pair_count", pmi.alias("pmi")).where("pmi > 0")
+    measured = balanced_join(swapped, masses, "term", costly=True).withColumn("pmi", pmi)
+    return measured.where("pmi > 0").select("term", "related_term", "pair_count", "pmi")
 
 
 def typical_neighbours(pages: DataFrame, limit: int = 5, min_count: int = 5) -> DataFrame:

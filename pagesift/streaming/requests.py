@@ -100,8 +100,8 @@ class SearchSessions(EventSink):
         if not self.journal.history():
             return {"sessions": sessionize(arrived)}
         reach = F.timestamp_micros(F.unix_micros(F.min("asked_at")) - SESSION_GAP_MICROS).alias("since")
-        touched = _per_visitor_since(self.journal.read("sessions"), "ended_at", arrived.groupBy("visitor_id").agg(reach))
-        reopened = materialize(_net_sessions(touched))
+        reaches = arrived.groupBy("visitor_id").agg(reach)
+        reopened = materialize(_net_sessions(_per_visitor_since(self.journal.read("sessions"), "ended_at", reaches)))
         starts = reopened.groupBy("visitor_id").agg(F.min("started_at").alias("since"))
         earlier = _per_visitor_since(session_requests(self.table("events")), "asked_at", starts)
         cancelled = reopened.withColumns({name: -F.col(name) for name in ("request_count", "distinct_queries")})

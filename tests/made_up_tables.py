@@ -12,7 +12,8 @@ from pagesift.sources.tables import SCHEMAS
 AWKWARD_TERMS = [
     *("a,b", "1,500", 'q"x', '"', '""', '"quoted"', "b\\", '\\"', "NULL", "null", "#tag", "a|b", ",", "%s", "NaN"),
     *("电影", "的", "🍃", "🍃🍃", "𠌫鄲", "\uffee\uffee", "café", "cafe\u0301", "wide\u3000gap", "no\u00a0break"),
-    *("2015", "１２", "٣٤", "v1.5", "-7", "Apple", "line\u2028break", "next\u0085", "12\u2028", "form\x0cfeed", "\ufeffmark"),
+    *("2015", "１２", "٣٤", "v1.5", "-7", "Apple"),
+    *("line\u2028break", "next\u0085", "12\u2028", "form\x0cfeed", "\ufeffmark"),
 ]
 SUBJECTS = {
     "fruit": ["apple", "banana", "cherry", "plum", "pear", "orchard"],
@@ -25,7 +26,8 @@ URLS = [
 ]
 DATES = [
     *("2024-03-09", "2024-3-9", "2023-12-31", "2024-02-29", "2023-02-29", "2024-14-52", "2024-03", "2024-03-09 08:45"),
-    *("2024/03/09", "+2024-+3-009-7", "-2024-03-09", "0-1-1", "24-3-9", "12345-1-1", "99999999999-1-1", " 2024-3-9", "", None),
+    *("2024/03/09", "+2024-+3-009-7", "-2024-03-09", "0-1-1", "24-3-9", "12345-1-1"),
+    *("99999999999-1-1", " 2024-3-9", "", None),
 ]
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -99,7 +101,8 @@ def _pages(rng: random.Random) -> list[tuple]:
 
 def _query_texts() -> list[str | None]:
     return [
-        *("news", "apple", "apple apple", "apple banana", " banana\tapple ", "apple zzz", "Apple", "zzz", "", " ", None),
+        *("news", "apple", "apple apple", "apple banana", " banana\tapple ", "apple zzz", "Apple", "zzz"),
+        *("", " ", None),
         *("spark cluster", "cluster cluster", "2015", "loner", 'a,b q"x NULL', "t0 t76", "t0 t77 t399", "news actor"),
         " ".join(f"t{place * 3}" for place in range(80)),
         "apple banana",
@@ -162,7 +165,8 @@ def _archive_weights() -> list[str]:
 
 
 def _archive_norms() -> list[str]:
-    return ["0,1.0", "1,6.0", "2,4", "3,9.0", "3,16.0", "4,0.0", "7,1", "8,1", "8,1.0", "9,2", "10,4", "11,1", "6,1,2", "x", ""]
+    valid = ["0,1.0", "1,6.0", "2,4", "3,9.0", "3,16.0", "7,1", "8,1", "8,1.0", "9,2", "10,4", "11,1"]
+    return [*valid, "4,0.0", "6,1,2", "x", ""]
 
 
 def _query_log(rng: random.Random) -> list[tuple]:

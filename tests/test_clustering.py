@@ -53,7 +53,8 @@ def test_a_mean_covers_the_members_that_have_the_term(example):
 def test_number_of_clusters(spark):
     expected = [(1, 4), (99, 4), (100, 4), (124, 4), (125, 5), (250, 10)]
     hits = [(size, doc_id) for size, _ in expected for doc_id in range(size)]
-    assert rows_of(steps.count_clusters(spark.createDataFrame(hits, "query_id long, doc_id long")), "hit_count", "k") == expected
+    counted = steps.count_clusters(spark.createDataFrame(hits, "query_id long, doc_id long"))
+    assert rows_of(counted, "hit_count", "k") == expected
 
 
 def test_options_are_checked():

@@ -24,7 +24,8 @@ def test_vocabulary_sizes(spark, data_dir):
     select = """
     SELECT if(grouping(name) = 1, 'all', 'category'), coalesce(name, ''), count(DISTINCT doc_id), count(term),
         count(DISTINCT term)
-    FROM (SELECT doc_id, coalesce(category, '') AS name FROM corpus) LEFT JOIN tokens USING (doc_id) GROUP BY ROLLUP (name)"""
+    FROM (SELECT doc_id, coalesce(category, '') AS name FROM corpus) LEFT JOIN tokens USING (doc_id)
+    GROUP BY ROLLUP (name)"""
     exact = sorted(sql_rows(statement(WEB_INDEX, select=select), data_dir))
     for got, wanted in zip(rows_of(estimates.approx_vocabulary(spark, data_dir)), exact, strict=True):
         assert got[:-1] == wanted[:-1]
@@ -35,7 +36,8 @@ def test_hit_counts(spark, data_dir):
     select = """
     SELECT query_text, count(df), coalesce(max(df), 0), coalesce(sum(df), 0),
         (SELECT count(*) FROM scores WHERE scores.query_id = query_text)
-    FROM queries JOIN (SELECT DISTINCT query_id, term FROM query_words) USING (query_id) LEFT JOIN vocabulary USING (term)
+    FROM queries JOIN (SELECT DISTINCT query_id, term FROM query_words) USING (query_id)
+        LEFT JOIN vocabulary USING (term)
     GROUP BY query_text"""
     exact = sorted(sql_rows(statement(LOGGED_RANKING, select=select), data_dir))
     for got, wanted in zip(rows_of(estimates.approx_hit_counts(spark, data_dir)), exact, strict=True):
@@ -81,7 +83,8 @@ def test_top_hits_from_the_pruned_index(spark, data_dir, tmp_path):
     assert good.mean() >= 0.95
     assert good[[len(exact[row.query_text]) > 100 for row in found]].mean() >= 0.8
     report = read_published_table(spark, f"{tmp_path}/size_report").first()
-    assert read_published_table(spark, f"{tmp_path}/pruned_index").count() == report.pruned_postings < report.full_postings
+    pruned = read_published_table(spark, f"{tmp_path}/pruned_index")
+    assert pruned.count() == report.pruned_postings < report.full_postings
 
 
 def check_links(links, data_dir):

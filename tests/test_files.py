@@ -47,7 +47,8 @@ def test_files_with_bad_or_repeated_ids_are_reported(spark, tmp_path):
     index_folder(spark, *(str(tmp_path / name) for name in ("tree", "weights", "norms", "quarantine")))
     assert rows_of(index_files.read_norms(spark, str(tmp_path / "norms"))) == [(1, 1.0), (2, 1.0)]
     reported = rows_of(read_published_table(spark, str(tmp_path / "quarantine")))
-    assert {Path(path).name: why for path, why in reported} == {"3": "duplicate_id", "03.txt": "duplicate_id", "note": "bad_id"}
+    reasons = {Path(path).name: why for path, why in reported}
+    assert reasons == {"3": "duplicate_id", "03.txt": "duplicate_id", "note": "bad_id"}
 
 
 def test_damaged_archive_lines_are_quarantined(spark, tmp_path):

@@ -16,7 +16,8 @@ def evaluate(spark, expression, values):
 
 
 def test_only_ascii_white_space_separates_words(spark):
-    expected = {None: [], "": [], " \t\r\n": [], " a  B\tc\r\nd ": ["a", "B", "c", "d"], "a\u3000b\xa0c": ["a\u3000b\xa0c"]}
+    expected = {None: [], "": [], " \t\r\n": [], " a  B\tc\r\nd ": ["a", "B", "c", "d"]}
+    expected |= {"a\u3000b\xa0c": ["a\u3000b\xa0c"]}
     assert evaluate(spark, text.words("value"), expected) == expected
 
 
@@ -61,7 +62,8 @@ def test_calendar_dates_must_exist(spark):
 
 
 def test_sites(spark):
-    expected = {"HTTP://A.Example:80/x": "a.example", "a.example?q": "a.example", "x://É.y#z": "É.y", None: "", "://": ""}
+    expected = {"HTTP://A.Example:80/x": "a.example", "a.example?q": "a.example", "x://É.y#z": "É.y"}
+    expected |= {None: "", "://": ""}
     assert evaluate(spark, fields.site("value"), expected) == expected
 
 

@@ -38,7 +38,8 @@ def planted_dir(tmp_path_factory):
 
     bodies = [body(number % SUBJECT_COUNT) for number in range(SUBJECT_COUNT * 20)] + [None, " ", "alone"]
     queries = [(subject, f"s{subject}w0") for subject in range(SUBJECT_COUNT)] + [(-1, None), (-2, "unknown")]
-    return write_tables(tmp_path_factory.mktemp("planted"), {"web_pages": page_table(bodies), "search_queries": queries})
+    tables = {"web_pages": page_table(bodies), "search_queries": queries}
+    return write_tables(tmp_path_factory.mktemp("planted"), tables)
 
 
 def test_categories_are_predicted_for_held_out_pages(spark, data_dir, tmp_path):

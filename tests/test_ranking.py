@@ -55,7 +55,8 @@ def test_counting_a_page_needs_no_shuffle(pages):
 
 
 def test_default_scores_for_a_batch(spark, pages):
-    hits = rank_pages(pages, spark.createDataFrame(list(enumerate(RESULTS)), "query_id bigint, query_text string")).collect()
+    queries = spark.createDataFrame(list(enumerate(RESULTS)), "query_id bigint, query_text string")
+    hits = rank_pages(pages, queries).collect()
     assert {text: listed(hit for hit in hits if hit.query_id == key) for key, text in enumerate(RESULTS)} == RESULTS
 
 
