@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     """Run the command given by `argv`, or by the process's arguments."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("pagesift").setLevel(logging.INFO)
     args.job(build_session(), args)
 
 

@@ -12,6 +12,7 @@ from pagesift.operators.indexing import Index
 from pagesift.operators.joins import balanced_join, narrowed
 from pagesift.operators.queries import once_per_word_bag
 from pagesift.operators.retrieval import hits_in
+from pagesift.operators.scoring import rank_hits
 from pagesift.operators.sparse import pack_pages
 from pagesift.sources.scratch import materialize
 
@@ -36,8 +37,17 @@ def cluster_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions =
     large = sizes.where(~fits_a_task)
     if not large.isEmpty():
         large_hits = materialize(sized_hits.where(~fits_a_task).select(*HIT_KEY))
-        tiled = TiledHits(large_hits, pages, large)
-        clustered = clustered.unionByName(cluster_large_lists(large_hits, tiled, weights, options))
+        tiled, seeds = TiledHits(large_hits, pages, large), steps.draw_seeds(large_hits, options)
+        clustered = clustered.unionByName(cluster_large_lists(large_hits, tiled, weights, seeds, options))
+    return clustered if options.keep_unassigned else clustered.where("cluster_id IS NOT NULL")
+
+
+def cluster_from_seeds(
+    hits: DataFrame, weights: DataFrame, seeds: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Like `cluster_lists`, but starting from the hits named in `seeds` instead of drawn ones."""
+    hits = materialize(hits.select(*HIT_KEY))
+    clustered = cluster_large_lists(hits, tile_hits(hits, weights), weights, seeds, options)
     return clustered if options.keep_unassigned else clustered.where("cluster_id IS NOT NULL")
 
 
@@ -50,6 +60,12 @@ def cluster_queries(index: Index, queries: DataFrame, options: KMeansOptions = D
     return once_per_word_bag(queries, cluster)
 
 
+def rank_and_cluster(scores: DataFrame, weights: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Add `rank` and the cluster columns to scored hits. Ranks count all hits, so those left out leave gaps."""
+    scores = materialize(scores)
+    return rank_hits(scores).join(cluster_lists(scores, weights, options), HIT_KEY)
+
+
 def tile_hits(hits: DataFrame, weights: DataFrame) -> TiledHits:
     """Prepare hit lists for single steps, such as assigning them to centres of one's own choice."""
     hits, pages = _with_packed_pages(hits, weights)

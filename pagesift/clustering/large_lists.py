@@ -105,10 +105,12 @@ def _measure_tile(rows: SparseRows, entries: pa.Table) -> Columns:
     }
 
 
-def cluster_large_lists(hits: DataFrame, tiled: TiledHits, weights: DataFrame, options: KMeansOptions) -> DataFrame:
+def cluster_large_lists(
+    hits: DataFrame, tiled: TiledHits, weights: DataFrame, seeds: DataFrame, options: KMeansOptions
+) -> DataFrame:
     """Cluster hit lists across tasks. Every hit is returned, with a null cluster if it fits none."""
     vectors = materialize(steps.vectors_of_hits(hits, weights))
-    assignment = steps.draw_seeds(hits, options).select(*HIT_KEY, F.col("doc_id").alias("cluster_id"))
+    assignment = seeds.select(*HIT_KEY, F.col("doc_id").alias("cluster_id"))
     moves = hits.select("query_id", F.lit(1).alias("iteration"))
     for iteration in range(1, options.iterations + 1):
         previous, assignment = assignment, tiled.assign(materialize(steps.centres_of(vectors, assignment)))

@@ -7,12 +7,13 @@ from pagesift.sources.archive import read_archive
 from pagesift.sources.crawl import Crawl, read_crawl, read_page_tree
 from pagesift.sources.index_files import IndexFiles, write_index_files
 from pagesift.sources.journal import publish_table
+from pagesift.sources.reporting import quarantine
 
 
 def load_corpus(spark: SparkSession, corpus_path: str, pages_path: str, quarantine_path: str) -> DataFrame:
     """Store the valid lines of a crawl as a typed page table, and return it. The rest is quarantined."""
     crawl = read_crawl(spark, corpus_path)
-    publish_table(crawl.rejected, quarantine_path)
+    quarantine(crawl.rejected, quarantine_path)
     return publish_table(crawl.pages, pages_path)
 
 
@@ -33,12 +34,12 @@ def index_folder(
 def import_archive(spark: SparkSession, weights_path: str, norms_path: str, output_path: str) -> IndexFiles:
     """Store an old unquoted index as the tables `weights`, `norms` and `quarantine` under `output_path`."""
     archive = read_archive(spark, weights_path, norms_path)
-    publish_table(archive.rejected(), f"{output_path}/quarantine")
+    quarantine(archive.rejected(), f"{output_path}/quarantine")
     weights, norms = archive.index_files()
     return IndexFiles(publish_table(weights, f"{output_path}/weights"), publish_table(norms, f"{output_path}/norms"))
 
 
 def _index_crawl(crawl: Crawl, weights_path: str, norms_path: str, quarantine_path: str) -> None:
-    publish_table(crawl.rejected, quarantine_path)
+    quarantine(crawl.rejected, quarantine_path)
     index = index_pages(crawl.pages)
     write_index_files(IndexFiles(index.weights, index.norms), weights_path, norms_path)

@@ -2,36 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesift.clustering.hits import cluster_lists
+from pagesift.clustering.hits import rank_and_cluster
 from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.fields import DATE_PARTS
 from pagesift.functions.snippets import DEFAULT_STYLE, SnippetStyle
-from pagesift.operators.joins import look_up
+from pagesift.operators.joins import narrowed
 from pagesift.operators.presentation import present_hits
 from pagesift.operators.queries import query_vectors, single_query
 from pagesift.operators.scoring import rank_hits, score_hits
 from pagesift.sources.archive import read_archive
 from pagesift.sources.crawl import read_crawl_records
 from pagesift.sources.index_files import IndexFiles, read_index_files
-from pagesift.sources.journal import publish_table
+from pagesift.sources.reporting import quarantine
 from pagesift.sources.scratch import materialize
 
 RESULT_COLUMNS = (*HIT_KEY, "rank", "score", "title", "url", *DATE_PARTS, "cluster_id", "label", "snippet")
 
 
 def build_results(
-    ranked_hits: DataFrame,
+    scores: DataFrame,
     weights: DataFrame,
     pages: DataFrame,
     queries: DataFrame,
     options: KMeansOptions = DEFAULT_OPTIONS,
     style: SnippetStyle = DEFAULT_STYLE,
 ) -> DataFrame:
-    """Cluster and label ranked hits, and add their titles, addresses, dates and snippets."""
-    hits = materialize(ranked_hits)
-    labelled = hits.join(cluster_lists(hits, weights, options), HIT_KEY)
-    return present_hits(labelled, pages, queries, style).select(*RESULT_COLUMNS)
+    """Rank, cluster and label scored hits, and add their titles, addresses, dates and snippets."""
+    return present_hits(rank_and_cluster(scores, weights, options), pages, queries, style).select(*RESULT_COLUMNS)
 
 
 def search_corpus(
@@ -47,12 +45,12 @@ def search_corpus(
     queries = _as_table(spark, queries)
     files = read_index_files(spark, weights_path, norms_path)
     pages = read_crawl_records(spark, corpus_path)
-    return build_results(_rank(files, queries), files.weights, pages, queries, options, style)
+    return build_results(_score(files, queries), files.weights, pages, queries, options, style)
 
 
 def rank_from_index(spark: SparkSession, weights_path: str, norms_path: str, queries: DataFrame | str) -> DataFrame:
     """Rank every hit from the weights and norms files alone."""
-    return _rank(read_index_files(spark, weights_path, norms_path), _as_table(spark, queries))
+    return rank_hits(_score(read_index_files(spark, weights_path, norms_path), _as_table(spark, queries)))
 
 
 def rank_from_archive(
@@ -60,14 +58,14 @@ def rank_from_archive(
 ) -> DataFrame:
     """Rank every hit from old unquoted index files, setting their damaged lines aside."""
     archive = read_archive(spark, weights_path, norms_path)
-    publish_table(archive.rejected(), quarantine_path)
-    return _rank(archive.index_files(), _as_table(spark, queries))
+    quarantine(archive.rejected(), quarantine_path)
+    return rank_hits(_score(archive.index_files(), _as_table(spark, queries)))
 
 
-def _rank(files: IndexFiles, queries: DataFrame) -> DataFrame:
+def _score(files: IndexFiles, queries: DataFrame) -> DataFrame:
     vectors = query_vectors(queries)
-    asked = materialize(look_up(files.weights, vectors, "term"))
-    return rank_hits(score_hits(IndexFiles(asked, files.norms).joined(), vectors))
+    asked = materialize(narrowed(files.weights, vectors, "term"))
+    return score_hits(IndexFiles(asked, files.norms).joined(), vectors)
 
 
 def _as_table(spark: SparkSession, queries: DataFrame | str) -> DataFrame:

@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.functions.ordering import highest
 from pagesift.functions.text import is_meaningful, words
 from pagesift.models.latent import LatentSpace, fit_latent_space
 from pagesift.operators.blocks import BlockMatrix
+from pagesift.operators.dense import vector_of
 from pagesift.operators.indexing import Index, tokens
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.neighbours import nearest_vectors
 from pagesift.operators.partitioning import spread
 from pagesift.operators.queries import query_vectors
-from pagesift.operators.ranks import top_rows
 from pagesift.operators.scoring import match_pairs, sum_scores
 from pagesift.sources.scratch import materialize
 
@@ -28,16 +27,12 @@ def search_latent(index: Index, space: LatentSpace, dimensions: int, queries: Da
     """
     vectors = query_vectors(queries)
     known = index.vocabulary.attach(vectors).selectExpr("query_id", "term", "times_asked * idf AS weight")
-    projection = F.expr("array(" + ", ".join(f"sum(weight * vector[{place}])" for place in range(dimensions)) + ")")
+    projection = vector_of("sum(weight * vector[{0}])", range(dimensions))
     placed = balanced_join(space.directions, known, "term").groupBy("query_id").agg(projection.alias("vector"))
-    points = _numbered_points(
-        placed.selectExpr("query_id AS key", "vector", "true AS asks", "false AS offers").union(
-            space.pages.selectExpr("doc_id", "vector", "false", "true")
-        )
-    )
-    near = _with_keys(nearest_vectors(points, dimensions, limit), points)
-    near = near.selectExpr("key AS query_id", "partner_key AS doc_id", "similarity")
-    results = materialize(top_rows(near, ["query_id"], highest("similarity", then="doc_id"), limit))
+    askers = placed.selectExpr("query_id AS key", "vector", "true AS asks", "false AS offers")
+    offers = space.pages.selectExpr("doc_id AS key", "vector", "false AS asks", "true AS offers")
+    near = nearest_vectors(askers.unionByName(offers), dimensions, limit)
+    results = materialize(near.withColumnsRenamed({"key": "query_id", "partner_key": "doc_id"}))
     keyword_hits = sum_scores(match_pairs(results, index.weights, vectors))
     flagged = results.join(keyword_hits, ["query_id", "doc_id"], "left")
     return flagged.select(*results.columns, F.isnotnull("score").alias("shares_word"))
@@ -70,8 +65,8 @@ def near_synonyms(embeddings: DataFrame, dimensions: int, limit: int = 5, min_oc
     """
     worth_offering = is_meaningful("term") & (F.col("occurrences") >= min_occurrences)
     points = embeddings.withColumn("offers", worth_offering)
-    points = _numbered_points(points.selectExpr("term AS key", "vector", "true AS asks", "offers"))
-    near = _with_keys(nearest_vectors(points, dimensions, limit, probes=3), points)
+    points = points.selectExpr("term AS key", "vector", "true AS asks", "offers")
+    near = nearest_vectors(points, dimensions, limit, probes=3)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "partner_key", "similarity")))
     lists = near.groupBy(F.col("key").alias("term")).agg(in_order.alias("near"))
     return embeddings.join(lists, "term", "left").selectExpr(
@@ -81,19 +76,6 @@ def near_synonyms(embeddings: DataFrame, dimensions: int, limit: int = 5, min_oc
     )
 
 
-def _numbered_points(points: DataFrame) -> DataFrame:
-    """The points that have a direction, scaled to length 1 and stored with an `id` each."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    measured = points.withColumn("length", length).where("length > 1e-9")
-    unit = F.transform("vector", lambda value: value / F.col("length"))
-    return materialize(measured.withColumns({"vector": unit, "id": F.monotonically_increasing_id()}).drop("length"))
-
-
-def _with_keys(partners: DataFrame, points: DataFrame) -> DataFrame:
-    own = balanced_join(materialize(partners), points.where("asks").select("id", "key"), "id")
-    return balanced_join(own, points.where("offers").selectExpr("id AS partner_id", "key AS partner_key"), "partner_id")
-
-
 def _context_counts(pages: DataFrame, reach: int) -> DataFrame:
     """Co-occurrence as a matrix to factorize: `doc_id` is a term's hash, `term` a context feature."""
 

@@ -1,6 +1,6 @@
 """Columns of equal-length `array<double>` vectors, as matrices inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +31,25 @@ def term_matrix(rows: SparseRows, entries: pa.Table, width: int, missing: float
     return matrix
 
 
+def squared_length(vector: Column | str) -> Column:
+    """The sum of a vector's squared coordinates."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+
+
+def vector_of(element: str, places: Iterable[int]) -> Column:
+    """An array of one SQL expression for each place, which `{0}` stands for."""
+    return F.expr("array(" + ", ".join(element.format(place) for place in places) + ")")
+
+
 def sum_by_term(partials: DataFrame, width: int) -> DataFrame:
     """Add up the vectors of each term."""
-    return partials.groupBy("term").agg(_sums("vector[{0}]", width).alias("vector"))
+    return partials.groupBy("term").agg(vector_of("sum(vector[{0}])", range(width)).alias("vector"))
 
 
 def column_totals(vectors: DataFrame, width: int, squared: bool = False) -> np.ndarray:
     """The sum of each coordinate, or of its square, over all rows."""
-    totals = vectors.agg(_sums("vector[{0}] * vector[{0}]" if squared else "vector[{0}]", width)).first()[0]
+    element = "sum(vector[{0}] * vector[{0}])" if squared else "sum(vector[{0}])"
+    totals = vectors.agg(vector_of(element, range(width))).first()[0]
     return np.array([total or 0.0 for total in totals])
 
 
@@ -68,7 +79,3 @@ def rotated(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
             yield pa.record_batch({"term": batch["term"], "vector": to_vectors(product)})
 
     return vectors.mapInArrow(multiply, TERM_VECTORS)
-
-
-def _sums(element: str, width: int) -> Column:
-    return F.expr("array(" + ", ".join(f"sum({element.format(place)})" for place in range(width)) + ")")

@@ -21,6 +21,8 @@ HEAVY_WEIGHT = 0.2
 ALWAYS_HEAVY = 3
 CHAMPIONS = 64
 
+_STRIP_TERMS = 4_096
+
 
 def related_pages(weights: DataFrame, limit: int = 5, floor: float = 0.3, tile_side: int = TILE_SIDE) -> DataFrame:
     """Up to `limit` links per page with a similarity of at least `floor`.
@@ -93,15 +95,19 @@ def _sparse_products(table: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.n
     values = table["weights"].combine_chunks().flatten().to_numpy() / np.repeat(table["length"].to_numpy(), sizes)
 
     def multiply(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Lay the tile's pages out densely over the terms that at least two of them have."""
+        """Lay the tile's pages out densely over the terms that two or more have, a strip of terms at a time."""
         pages = np.union1d(rows, columns)
         owners = np.repeat(np.arange(len(pages)), sizes[pages])
-        cells = starts[pages][owners] + np.arange(len(owners)) - (np.cumsum(sizes[pages]) - sizes[pages])[owners]
+        cells = (starts[pages] + sizes[pages] - np.cumsum(sizes[pages]))[owners] + np.arange(len(owners))
         _, places, uses = np.unique(terms[cells], return_inverse=True, return_counts=True)
-        shared = uses > 1
-        kept = shared[places]
-        dense = np.zeros((len(pages), shared.sum()))
-        dense[owners[kept], (np.cumsum(shared) - 1)[places[kept]]] = values[cells[kept]]
-        return dense[np.searchsorted(pages, rows)] @ dense[np.searchsorted(pages, columns)].T
+        shared_count = np.count_nonzero(uses > 1)
+        slots = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[places]
+        products = np.zeros((len(rows), len(columns)))
+        for first in range(0, shared_count, _STRIP_TERMS):
+            strip = np.zeros((len(pages), min(_STRIP_TERMS, shared_count - first)))
+            inside = (slots >= first) & (slots < first + _STRIP_TERMS)
+            strip[owners[inside], slots[inside] - first] = values[cells[inside]]
+            products += strip[np.searchsorted(pages, rows)] @ strip[np.searchsorted(pages, columns)].T
+        return products
 
     return multiply

@@ -46,8 +46,7 @@ def rank_pages(pages: DataFrame, queries: DataFrame, scorer: Scorer = COSINE) ->
 
 def rank_for_text(pages: DataFrame, text: str, scorer: Scorer = COSINE) -> DataFrame:
     """`(doc_id, score, rank)` of every hit of one query string."""
-    scores = score_pages(pages, single_query(pages.sparkSession, text), scorer)
-    return rank_rows(scores.drop("query_id"), [], best_hit_first())
+    return rank_pages(pages, single_query(pages.sparkSession, text), scorer).drop("query_id")
 
 
 def best_pages(pages: DataFrame, queries: DataFrame, limit: int = 10, scorer: Scorer = COSINE) -> DataFrame:

@@ -11,6 +11,7 @@ from pagesift.operators.top_hits import champion_top_hits, strongest_postings
 from pagesift.reports import estimates
 from pagesift.reports.query_log import logged_queries
 from pagesift.sources.journal import publish_table
+from pagesift.sources.reporting import report
 from pagesift.sources.scratch import scratch_path
 from pagesift.sources.tables import per_search, read_pages, read_saved_searches, read_table
 
@@ -52,7 +53,7 @@ def approx_top_k(spark: SparkSession, data_dir: str, work_dir: str | None = None
     sizes = index.vocabulary.terms.agg(
         full.alias("full_postings"), pruned.alias("pruned_postings"), (pruned / full).alias("kept_share")
     )
-    publish_table(sizes, f"{work_dir}/size_report")
+    report(sizes, f"{work_dir}/size_report")
     queries = logged_queries(read_table(spark, data_dir, "query_log"))
     best = champion_top_hits(champions, weights, query_vectors(queries))
     return best.join(queries, "query_id").select("query_text", "doc_id", "score", "rank")

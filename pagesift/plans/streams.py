@@ -1,7 +1,7 @@
 """The streaming jobs, run over stored history.
 
 Each query delivers its table to an inbox in several parts and restarts the job from its checkpoint
-for every part. `work_dir`, if given, must be new.
+for every part. With the same `work_dir`, a stopped run goes on where it left off.
 """
 
 from pyspark.sql import DataFrame, SparkSession

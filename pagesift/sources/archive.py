@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.fields import parse_integer, parse_number
-from pagesift.sources.index_files import IndexFiles
+from pagesift.sources.index_files import IndexFiles, split_weight_line
 from pagesift.sources.lines import read_lines
 
 _VALID = "reject_reason IS NULL"
@@ -17,14 +17,8 @@ _VALID = "reject_reason IS NULL"
 
 def parse_weight_lines(lines: DataFrame) -> DataFrame:
     """Add `term`, `doc_id`, `weight` and, for a damaged line, `reject_reason`."""
-    numbers = F.substring_index("raw_line", ",", -2)
-    parsed = lines.withColumns(
-        {
-            "term": F.left("raw_line", F.length("raw_line") - F.length(numbers) - 1),
-            "doc_id": parse_integer(F.substring_index(numbers, ",", 1)),
-            "weight": parse_number(F.substring_index(numbers, ",", -1)),
-        }
-    )
+    term, doc_id, weight = split_weight_line("raw_line")
+    parsed = lines.withColumns({"term": term, "doc_id": parse_integer(doc_id), "weight": parse_number(weight)})
     reason = (
         F.when(F.col("term") == "", "no_term").when(F.isnull("doc_id"), "bad_id").when(F.isnull("weight"), "bad_weight")
     )

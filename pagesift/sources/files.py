@@ -7,7 +7,8 @@ class Folder:
     """A folder as the session's Hadoop configuration sees it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -39,6 +40,11 @@ class Folder:
         """Make an empty file in the folder."""
         self._fs.create(self._path.suffix(f"/{name}"), False).close()
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a new path on the same file system."""
+        if not self._fs.rename(self._path, self._hadoop_path(path)):
+            raise OSError(f"Could not move {self.uri()} to {path}")
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

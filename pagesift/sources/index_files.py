@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagesift.operators.joins import balanced_join
 from pagesift.sources.journal import Journal, publish_lines, published_path
@@ -41,23 +42,16 @@ def _quote(term: Column) -> Column:
     return F.when(term.rlike(_NEEDS_QUOTES), quoted).otherwise(term)
 
 
-def _read_term_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a term followed by numbers, as `(term, numbers)`.
+def _unquote(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    Numbers hold no quotes, so a quoted term ends at the last quote of its line.
-    """
-    line, after_quotes = F.col("raw_line"), F.col("after_quotes")
-    inside_quotes = line.substr(F.lit(2), F.length(line) - F.length(after_quotes) - 2)
-    unquoted = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
-    return (
-        read_lines(spark, path)
-        .withColumn("after_quotes", F.substring_index(line, '"', -1))
-        .withColumn("fields", F.split(after_quotes, ","))
-        .select(
-            F.when(line.startswith('"'), unquoted).otherwise(F.get("fields", 0)).alias("term"),
-            F.slice("fields", 2, F.size("fields")).alias("numbers"),
-        )
-    )
+
+def split_weight_line(line: Column | str) -> tuple[Column, Column, Column]:
+    """The texts of term, id and weight. Splitting at the last two commas keeps a term with commas whole."""
+    numbers = F.substring_index(line, ",", -2)
+    term = F.left(line, F.length(line) - F.length(numbers) - 1)
+    return term, F.substring_index(numbers, ",", 1), F.substring_index(line, ",", -1)
 
 
 def write_weights(weights: DataFrame, path: str, label: str = "data") -> None:
@@ -66,8 +60,10 @@ def write_weights(weights: DataFrame, path: str, label: str = "data") -> None:
 
 
 def read_weights(spark: SparkSession, path: str) -> DataFrame:
-    """Load a weights file as `(term, doc_id, weight)`. A damaged line is an error."""
-    return spark.read.csv(published_path(spark, path), schema=WEIGHTS_SCHEMA, escape='"', mode="FAILFAST")
+    """Load a weights file with `WEIGHTS_SCHEMA`. Splitting the lines is several times faster than a CSV parser."""
+    term, doc_id, weight = split_weight_line("raw_line")
+    fields = zip((_unquote(term), doc_id, weight), StructType.fromDDL(WEIGHTS_SCHEMA))
+    return read_lines(spark, path).select([text.cast(field.dataType).alias(field.name) for text, field in fields])
 
 
 def write_norms(norms: DataFrame, path: str, label: str = "data") -> None:
@@ -76,7 +72,7 @@ def write_norms(norms: DataFrame, path: str, label: str = "data") -> None:
 
 
 def read_norms(spark: SparkSession, path: str) -> DataFrame:
-    """Load a norms file as `(doc_id, norm_sq)`. A damaged line is an error."""
+    """Load a norms file with `NORMS_SCHEMA`."""
     return spark.read.csv(published_path(spark, path), schema=NORMS_SCHEMA, mode="FAILFAST")
 
 
@@ -104,4 +100,10 @@ def write_postings(postings: DataFrame, path: str) -> None:
 
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
     """Load a postings file as `(term, doc_ids)`."""
-    return _read_term_lines(spark, path).select("term", F.col("numbers").cast("array<bigint>").alias("doc_ids"))
+    line = F.col("raw_line")
+    # Ids hold no quotes, so a quoted term ends at the last quote of its line.
+    after_quotes = F.substring_index(line, '"', -1)
+    quoted = F.left(line, F.length(line) - F.length(after_quotes))
+    term = F.when(line.startswith('"'), _unquote(quoted)).otherwise(F.substring_index(line, ",", 1))
+    doc_ids = F.split(F.split(after_quotes, ",", 2)[1], ",").cast("array<bigint>")
+    return read_lines(spark, path).select(term.alias("term"), doc_ids.alias("doc_ids"))

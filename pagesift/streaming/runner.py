@@ -1,29 +1,32 @@
 """Reading an inbox folder as a stream, and replaying stored history through one."""
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.maintenance.changes import arrival_batches
+from pagesift.sources.files import Folder
 from pagesift.sources.lines import named_lines
-from pagesift.sources.scratch import scratch_path
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 REPLAY_DELIVERIES = 3
 
+_INBOX_OPTIONS = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "recursiveFileLookup": True}
+
 
 def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of text files as they land in a folder."""
-    return named_lines(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(inbox))
+    """The lines of text files as they land anywhere below a folder."""
+    return named_lines(spark.readStream.options(**_INBOX_OPTIONS).text(inbox))
 
 
 def stream_events(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The rows of Parquet files as they land in a folder."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(inbox)
+    """The rows of Parquet files as they land anywhere below a folder."""
+    return spark.readStream.schema(schema).options(**_INBOX_OPTIONS).parquet(inbox)
 
 
 def start(stream: DataFrame, handle: BatchHandler, path: str, every: str | None = None) -> StreamingQuery:
@@ -42,25 +45,32 @@ def start(stream: DataFrame, handle: BatchHandler, path: str, every: str | None
 
 
 def replay_events(events: DataFrame, key: str, handle: BatchHandler, path: str) -> None:
-    """Feed a stored table of events to a new streaming job, in order of arrival."""
-    deliveries = arrival_batches(events, key, REPLAY_DELIVERIES).values()
-    spark, schema = events.sparkSession, events.schema.toDDL()
-    _replay(spark, deliveries, "parquet", lambda inbox: start(stream_events(spark, inbox, schema), handle, path))
+    """Feed a stored table of events to the streaming job at `path`, in order of arrival."""
+    stream = stream_events(events.sparkSession, _inbox(events.sparkSession, path), events.schema.toDDL())
+    _replay(arrival_batches(events, key, REPLAY_DELIVERIES), "parquet", stream, handle, path)
 
 
 def replay_lines(lines: DataFrame, handle: BatchHandler, path: str) -> None:
-    """Feed a table of `(file_name, raw_line)` to a new streaming job, some of its files at a time."""
-    turn = F.pmod(F.crc32(F.col("file_name").cast("binary")), F.lit(REPLAY_DELIVERIES))
-    deliveries = (lines.where(turn == number).select("raw_line") for number in range(REPLAY_DELIVERIES))
-    spark = lines.sparkSession
-    _replay(spark, deliveries, "text", lambda inbox: start(stream_lines(spark, inbox), handle, path))
-
-
-def _replay(
-    spark: SparkSession, deliveries: Iterable[DataFrame], file_format: str, resume: Callable[[str], StreamingQuery]
-) -> None:
-    """Land each delivery in an inbox, and start the job from its checkpoint as a scheduler would."""
-    inbox = scratch_path(spark, "inbox")
-    for delivery in deliveries:
-        delivery.write.save(inbox, file_format, "append")
-        resume(inbox).awaitTermination()
+    """Feed a table of `(file_name, raw_line)` to the streaming job at `path`, as several sets of text files."""
+    turn = F.pmod(F.xxhash64("file_name", "raw_line"), F.lit(REPLAY_DELIVERIES))
+    parts = {f"lines-{number}": lines.where(turn == number).select("raw_line") for number in range(REPLAY_DELIVERIES)}
+    _replay(parts, "text", stream_lines(lines.sparkSession, _inbox(lines.sparkSession, path)), handle, path)
+
+
+def _inbox(spark: SparkSession, path: str) -> str:
+    Folder(spark, f"{path}/inbox").create()
+    return f"{path}/inbox"
+
+
+def _replay(parts: dict[str, DataFrame], file_format: str, stream: DataFrame, handle: BatchHandler, path: str) -> None:
+    """Land each part in the inbox, and start the job from its checkpoint as a scheduler would.
+
+    A part appears in the inbox whole and only once, so a stopped replay can simply be run again.
+    """
+    spark = stream.sparkSession
+    for name, part in parts.items():
+        landing, draft = f"{_inbox(spark, path)}/{name}", f"{path}/drafts/{uuid.uuid4().hex}"
+        if not Folder(spark, landing).exists():
+            part.write.save(draft, file_format)
+            Folder(spark, draft).move_to(landing)
+        start(stream, handle, path).awaitTermination()

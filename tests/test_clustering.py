@@ -3,7 +3,7 @@
 import pytest
 
 from pagesift.clustering import corpus, steps
-from pagesift.clustering.hits import cluster_lists, tile_hits
+from pagesift.clustering.hits import cluster_from_seeds, cluster_lists, tile_hits
 from pagesift.clustering.options import KMeansOptions
 from pagesift.operators.indexing import index_pages
 from pagesift.operators.retrieval import hits_in
@@ -50,6 +50,13 @@ def test_a_mean_covers_the_members_that_have_the_term(example):
     ]
 
 
+def test_noise_assigns_no_page_but_can_be_a_label(example):
+    hits, weights, _ = example
+    clustered = cluster_from_seeds(hits, weights, hits.where("doc_id IN (1, 3)"))
+    expected = [(1, 1, "aa"), (2, 3, "2015"), (3, 3, "2015"), (4, 3, "2015")]
+    assert rows_of(clustered, "doc_id", "cluster_id", "label") == expected
+
+
 def test_number_of_clusters(spark):
     expected = [(1, 4), (99, 4), (100, 4), (124, 4), (125, 5), (250, 10)]
     hits = [(size, doc_id) for size, _ in expected for doc_id in range(size)]

@@ -163,11 +163,11 @@ def test_nearest_vectors_against_all_pairs_with_a_third_of_them_equal(spark):
     points[:600] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(key, point.tolist(), True, True) for key, point in enumerate(points)]
-    frame = spark.createDataFrame(rows, "id long, vector array<double>, asks boolean, offers boolean")
+    frame = spark.createDataFrame(rows, "key long, vector array<double>, asks boolean, offers boolean")
     cosines = points @ points.T
     np.fill_diagonal(cosines, -1)
     third_best = np.sort(cosines, axis=1)[:, -3]
     found = nearest_vectors(frame, 8, 3).collect()
     assert len(found) == 3 * len(points)
-    assert all(row.similarity == pytest.approx(cosines[row.id, row.partner_id]) for row in found)
-    assert np.mean([row.similarity >= third_best[row.id] - 1e-9 for row in found]) >= 0.95
+    assert all(row.similarity == pytest.approx(cosines[row.key, row.partner_key]) for row in found)
+    assert np.mean([row.similarity >= third_best[row.key] - 1e-9 for row in found]) >= 0.95

@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pagesift.plans.crawls_sql import CORPUS_VALIDATE
+from pagesift.plans.crawls_sql import BUILD_INDEX, CORPUS_VALIDATE
+from pagesift.plans.streams import stream_corpus_ingest
 from pagesift.sources.tables import SCHEMAS, read_table
 from pagesift.streaming.crawl_ingest import CrawlIndex
 from pagesift.streaming.requests import HourlyTrends, SearchSessions
@@ -53,9 +54,20 @@ def test_a_late_request_joins_two_sessions_even_after_compaction(spark, tmp_path
     assert rows_of(sink.table("sessions"), "request_count", "distinct_queries") == [(1, 1), (3, 1)]
 
 
-def test_withdrawn_pages_end_in_the_quarantine(spark, awkward_dir, tmp_path):
+def test_a_stopped_ingest_resumes_and_quarantines_withdrawn_pages(spark, awkward_dir, tmp_path):
     index = CrawlIndex(spark, str(tmp_path))
-    replay_lines(read_table(spark, awkward_dir, "corpus_lines"), index.consume, index.path)
+    with pytest.raises(StreamingQueryException), stop_at_commit(index.journal, "batch-1"):
+        replay_lines(read_table(spark, awkward_dir, "corpus_lines"), index.consume, index.path)
+    assert_equals_sql(stream_corpus_ingest(spark, awkward_dir, index.path), BUILD_INDEX, awkward_dir)
     assert len(index.journal.history()) == 3
     expected = f"SELECT raw_line, reject_reason FROM ({CORPUS_VALIDATE})"
     assert_equals_sql(index.rejected().drop("file_name"), expected, awkward_dir)
+
+
+def test_a_repeated_id_withdraws_its_page_for_good(spark, tmp_path):
+    index = CrawlIndex(spark, str(tmp_path))
+    for number, ids in enumerate([("7", "8", "9"), ("007",), ("+7",)]):
+        lines = [("made-up.txt", f"{key}|t|c|u|d|all only{key}") for key in ids]
+        index.consume(spark.createDataFrame(lines, SCHEMAS["corpus_lines"]), f"batch-{number}")
+    assert rows_of(index.frequencies()) == [("all", 2, 2), ("only8", 1, 1), ("only9", 1, 1)]
+    assert rows_of(index.rejected(), "reject_reason") == [("duplicate_id",)] * 3
