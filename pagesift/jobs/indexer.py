@@ -8,6 +8,7 @@ from pagesift.sources.crawl import Crawl, read_crawl, read_page_tree
 from pagesift.sources.index_files import IndexFiles, write_index_files
 from pagesift.sources.journal import publish_table
 from pagesift.sources.reporting import quarantine
+from pagesift.sources.scratch import scratch_scope
 
 
 def load_corpus(spark: SparkSession, corpus_path: str, pages_path: str, quarantine_path: str) -> DataFrame:
@@ -41,5 +42,6 @@ def import_archive(spark: SparkSession, weights_path: str, norms_path: str, outp
 
 def _index_crawl(crawl: Crawl, weights_path: str, norms_path: str, quarantine_path: str) -> None:
     quarantine(crawl.rejected, quarantine_path)
-    index = index_pages(crawl.pages)
-    write_index_files(IndexFiles(index.weights, index.norms), weights_path, norms_path)
+    with scratch_scope(crawl.pages.sparkSession):
+        index = index_pages(crawl.pages)
+        write_index_files(IndexFiles(index.weights, index.norms), weights_path, norms_path)

@@ -1,13 +1,13 @@
 """Searching and comparing in learned vector spaces."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import is_meaningful, words
-from pagesift.models.latent import LatentSpace, fit_latent_space
+from pagesift.models.latent import LatentSpace, fit_directions
 from pagesift.operators.blocks import BlockMatrix
 from pagesift.operators.dense import vector_of
-from pagesift.operators.indexing import Index, tokens
+from pagesift.operators.indexing import Index, index_pages, tokens
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.neighbours import nearest_vectors
 from pagesift.operators.partitioning import spread
@@ -15,9 +15,6 @@ from pagesift.operators.queries import query_vectors
 from pagesift.operators.scoring import match_pairs, sum_scores
 from pagesift.sources.scratch import materialize
 
-# Context words are hashed into this many features, which bounds the row of even the commonest term.
-CONTEXT_FEATURES = 1 << 14
-
 
 def search_latent(index: Index, space: LatentSpace, dimensions: int, queries: DataFrame, limit: int = 10) -> DataFrame:
     """The pages nearest to each query in a latent space: `(query_id, doc_id, similarity, rank, shares_word)`.
@@ -38,24 +35,16 @@ def search_latent(index: Index, space: LatentSpace, dimensions: int, queries: Da
     return flagged.select(*results.columns, F.isnotnull("score").alias("shares_word"))
 
 
-def embed_terms(pages: DataFrame, dimensions: int = 24, reach: int = 2) -> DataFrame:
-    """A stored `(term, occurrences, vector)` for every term, from the words within `reach` of it.
+def embed_terms(pages: DataFrame, dimensions: int = 24, context_words: int = 64) -> DataFrame:
+    """A stored `(term, occurrences, vector)` for every term. Terms used in like contexts get like vectors.
 
-    The vectors factorize the matrix of positive pointwise mutual information between terms and their
-    contexts (Levy and Goldberg, 2014). A term that never has a neighbour gets zeros.
+    The pages are cut into passages of up to `context_words`, and the vectors are the latent directions
+    of the passages' TF-IDF matrix. A term that never has a neighbour gets zeros.
     """
-    terms = materialize(tokens(pages).groupBy("term").agg(F.count("*").alias("occurrences")))
-    contexts = materialize(_context_counts(pages, reach))
-    cell_count, total = contexts.agg(F.count("*"), F.sum("together")).fillna(0).first()
-    for side in ("doc_id", "term"):
-        masses = contexts.groupBy(side).agg(F.sum("together").cast("double").alias(f"{side}_mass"))
-        contexts = balanced_join(contexts, masses, side)
-    information = F.ln(F.col("together") * float(total) / (F.col("doc_id_mass") * F.col("term_mass")))
-    cells = contexts.select("doc_id", F.col("term").cast("string"), information.alias("weight")).where("weight > 0")
-    space = fit_latent_space(BlockMatrix.of_cells(cells, cell_count), dimensions)
-    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions)).alias("vector")
-    embedded = terms.withColumn("doc_id", F.xxhash64("term")).join(space.pages, "doc_id", "left")
-    return materialize(embedded.select("term", "occurrences", vector))
+    terms = tokens(pages).groupBy("term").agg(F.count("*").alias("occurrences"))
+    directions = fit_directions(BlockMatrix.of_index(index_pages(_passages(pages, context_words))), dimensions)
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions))
+    return materialize(terms.join(directions, "term", "left").withColumn("vector", vector))
 
 
 def near_synonyms(embeddings: DataFrame, dimensions: int, limit: int = 5, min_occurrences: int = 5) -> DataFrame:
@@ -76,20 +65,17 @@ def near_synonyms(embeddings: DataFrame, dimensions: int, limit: int = 5, min_oc
     )
 
 
-def _context_counts(pages: DataFrame, reach: int) -> DataFrame:
-    """Co-occurrence as a matrix to factorize: `doc_id` is a term's hash, `term` a context feature."""
-
-    def shifted(gap: int) -> Column:
-        return F.slice("own", gap + 1, F.size("own")).alias(f"after_{gap}")
-
-    gaps = range(1, reach + 1)
-    both_ways = ", ".join(f"own, after_{gap}, after_{gap}, own" for gap in gaps)
+def _passages(pages: DataFrame, longest: int) -> DataFrame:
+    """Each body of two or more words, cut into even passages that are pages of their own."""
+    length = F.size("words")
+    count = F.ceil(length / longest)
+    start, end = (F.floor((F.col("part") + step) * length / count).cast("int") for step in (0, 1))
     return (
         spread(pages)
-        .select(F.transform(words("body"), lambda word: F.xxhash64(word)).alias("own"))
-        .select(F.inline(F.arrays_zip("own", *map(shifted, gaps))))
-        .selectExpr(f"stack({2 * reach}, {both_ways}) AS (doc_id, context)")
-        .where("doc_id != context")
-        .groupBy("doc_id", F.pmod("context", F.lit(CONTEXT_FEATURES)).alias("term"))
-        .agg(F.count("*").alias("together"))
+        .select("doc_id", words("body").alias("words"))
+        .withColumn("part", F.explode(F.when(length > 1, F.sequence(F.lit(0), count - 1))))
+        .select(
+            F.xxhash64("doc_id", "part").alias("doc_id"),
+            F.array_join(F.slice("words", start + 1, end - start), " ").alias("body"),
+        )
     )

@@ -86,10 +86,6 @@ class Vocabulary:
         """The number of matrix cells that these terms have."""
         return self.terms.agg(F.sum("df")).first()[0] or 0
 
-    @cached_property
-    def _common_terms(self) -> DataFrame:
-        return materialize(self.terms.where(F.col("df") > self.cell_count / MAX_COMMON_TERMS))
-
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the statistics of each row's `term`, dropping unknown terms.
 
@@ -98,7 +94,7 @@ class Vocabulary:
         """
         if is_small(self.terms):
             return rows.join(F.broadcast(self.terms), "term")
-        common = F.broadcast(self._common_terms)
+        common = F.broadcast(self.terms.where(F.col("df") > self.cell_count / MAX_COMMON_TERMS))
         rare = rows.join(common, "term", "left_anti").join(self.terms, "term")
         return rows.join(common, "term").unionByName(rare)
 

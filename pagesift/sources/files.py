@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,13 +25,6 @@ class Folder:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Make a new folder that goes away with the JVM. An existing path is never taken over."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self.uri())
-        self.create()
-        self._fs.deleteOnExit(self._path)
-
     def names(self) -> list[str]:
         """The sorted names of the folder's children."""
         if not self.exists():
@@ -48,3 +43,18 @@ class Folder:
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
+
+
+class TemporaryFolder(Folder):
+    """A folder with a new random name, made here and now. It goes away with the JVM, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/pagesift-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

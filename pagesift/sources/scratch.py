@@ -8,13 +8,17 @@ columns, and gives a measured size on which to decide about broadcasting.
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.settings import broadcast_bytes
-from pagesift.sources.files import Folder
+from pagesift.sources.files import Folder, TemporaryFolder
 
-_session_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _stored_bytes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
@@ -30,14 +34,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path inside this application's own scratch folder, which is removed when it exits."""
-    shared = _shared_folder(spark).rstrip("/")
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _session_folders:
-        folder = f"{shared}/pagesift-{uuid.uuid4().hex}"
-        Folder(spark, folder).create_temporary()
-        _session_folders[owner] = folder
-    return f"{_session_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+    """A new path that lasts until the enclosing `scratch_scope` ends, or else until the application exits."""
+    folder = _scope.get()
+    if folder is None:
+        owner = (spark.sparkContext.applicationId, _shared_folder(spark))
+        if owner not in _application_folders:
+            _application_folders[owner] = TemporaryFolder(spark, _shared_folder(spark))
+        folder = _application_folders[owner]
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a block when it ends. Its results must have been written elsewhere."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

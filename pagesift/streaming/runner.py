@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagesift.maintenance.changes import arrival_batches
 from pagesift.sources.files import Folder
 from pagesift.sources.lines import named_lines
+from pagesift.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -35,13 +36,14 @@ def start(stream: DataFrame, handle: BatchHandler, path: str, every: str | None
     The query works off what has arrived and stops, or keeps running if `every` gives an interval such
     as '1 minute'. Its checkpoint lies beside the tables, so a restart resumes where they left off.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"batch-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        .option("checkpointLocation", f"{path}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{path}/checkpoint")
+    return writer.trigger(**trigger).start()
 
 
 def replay_events(events: DataFrame, key: str, handle: BatchHandler, path: str) -> None:

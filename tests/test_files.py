@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,8 +11,9 @@ from pagesift.operators.joins import look_up
 from pagesift.plans import index_files as file_queries
 from pagesift.plans import matrix_sql
 from pagesift.sources import index_files
+from pagesift.sources.files import Folder
 from pagesift.sources.journal import Journal, publish_table, read_published_table
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import materialize, scratch_path, scratch_scope
 from pagesift.sources.search_index import read_search_index, write_search_index
 from tests.comparing import plan_of, rows_of, sql_rows
 from tests.made_up_tables import AWKWARD_TERMS
@@ -117,3 +119,20 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_frees_only_its_own_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()[0].rpartition("/")[0]
+        assert Folder(spark, inside).exists()
+    assert not Folder(spark, inside).exists()
+    assert outside.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(session, "table")
