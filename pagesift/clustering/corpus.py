@@ -1,7 +1,6 @@
 """Cluster the whole page store, resumably, and place new pages in the stored clusters."""
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +9,12 @@ from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
 from pagesift.clustering.arithmetic import UNASSIGNED, nearest, term_totals
+from pagesift.functions.ordering import nearest_centre_first
 from pagesift.functions.text import is_meaningful
 from pagesift.operators import dense
 from pagesift.operators.blocks import BlockMatrix, Columns
 from pagesift.operators.indexing import Index, Vocabulary, page_cells
+from pagesift.operators.ranks import first_rows
 from pagesift.operators.sparse import SparseRows
 from pagesift.sources.journal import Journal, publish_table
 from pagesift.sources.scratch import materialize
@@ -24,23 +25,26 @@ def _as_one_list(frame: DataFrame) -> DataFrame:
     return frame.withColumn("query_id", F.lit(0).cast("long"))
 
 
-class CorpusClusters(NamedTuple):
-    """Final, noise-filtered `(cluster_id, term, weight)` centres and the vocabulary that weighed them."""
+class CorpusClusters:
+    """The model that `fit_corpus_clusters` stored at `path`.
 
-    centres: DataFrame
-    vocabulary: Vocabulary
+    It has one row per meaningful term, with the term's statistics and its weight in each final centre,
+    so a new page is weighed and measured in a single lookup.
+    """
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CorpusClusters":
-        """The model that `fit_corpus_clusters` stored at `path`."""
-        model = Journal(spark, f"{path}/model")
-        return cls(model.read("centres"), Vocabulary(materialize(model.read("vocabulary"))))
+    def __init__(self, spark: SparkSession, path: str):
+        self._terms = Vocabulary(materialize(Journal(spark, f"{path}/model").read("centres")))
 
     def place(self, pages: DataFrame) -> DataFrame:
         """`(doc_id, cluster_id, distance)` of the pages that share a term with a centre. No centre moves."""
-        vectors = self.vocabulary.weigh(page_cells(pages)).select("doc_id", "term", "weight")
-        distances = steps.measure_distances(_as_one_list(vectors), _as_one_list(self.centres))
-        return steps.pick_nearest(distances).select("doc_id", "cluster_id", steps.reported_distance())
+        distances = (
+            self._terms.weigh(page_cells(pages))
+            .select("doc_id", "weight", F.inline("centres"))
+            .groupBy("doc_id", "cluster_id")
+            .agg(steps.summed_distance("weight", "centre_weight"))
+        )
+        nearest_centres = first_rows(distances, ["doc_id"], nearest_centre_first())
+        return nearest_centres.select("doc_id", "cluster_id", steps.reported_distance())
 
 
 def fit_corpus_clusters(index: Index, path: str, k: int = 10, iterations: int = 10, seed: int = 42) -> DataFrame:
@@ -62,15 +66,15 @@ def fit_corpus_clusters(index: Index, path: str, k: int = 10, iterations: int =
         centres = publish_table(_next_centres(matrix, centres, len(cluster_ids)), progress.path, fingerprint)
 
     centres = centres.where(is_meaningful("term"))
-    cluster_id = F.lit(cluster_ids).cast("array<bigint>")[F.col("cluster")].alias("cluster_id")
-    assignment = _assign(matrix, centres, len(cluster_ids)).select("doc_id", cluster_id)
+    ids = F.lit(cluster_ids).cast("array<bigint>")
+    assignment = _assign(matrix, centres, len(cluster_ids)).withColumn("cluster_id", ids[F.col("cluster")])
     labelled = steps.label_members(_as_one_list(index.weights), _as_one_list(assignment))
-    entries = centres.select("term", F.posexplode("vector").alias("cluster", "weight")).where(~F.isnan("weight"))
+    entries = F.arrays_zip(ids.alias("cluster_id"), F.col("vector").alias("centre_weight"))
+    by_term = centres.select("term", F.filter(entries, lambda entry: ~F.isnan(entry.centre_weight)).alias("centres"))
     model = Journal(spark, f"{path}/model")
     model.commit(
         {
-            "centres": entries.select(cluster_id, "term", "weight"),
-            "vocabulary": index.vocabulary.terms,
+            "centres": index.vocabulary.terms.join(by_term, "term"),
             "assignment": labelled.select("doc_id", "cluster_id", "label"),
         }
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.large_lists import TiledHits, cluster_large_lists, measure_lists
+from pagesift.clustering.large_lists import CENTRES_PER_LANE, TiledHits, cluster_large_lists, measure_lists
 from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.small_lists import cluster_small_lists
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
@@ -14,7 +14,7 @@ from pagesift.operators.queries import once_per_word_bag
 from pagesift.operators.retrieval import hits_in
 from pagesift.operators.scoring import rank_hits
 from pagesift.operators.sparse import pack_pages
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import is_small, materialize
 
 
 def cluster_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -66,8 +66,30 @@ def rank_and_cluster(scores: DataFrame, weights: DataFrame, options: KMeansOptio
     return rank_hits(scores).join(cluster_lists(scores, weights, options), HIT_KEY)
 
 
+def distances_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> DataFrame:
+    """`shared_terms` and `distance` of every hit and each centre of its query that it shares a term with."""
+    centres = materialize(centres)
+    if _few_centres(centres):
+        return steps.measure_distances(steps.vectors_of_hits(hits, weights), centres)
+    return tile_hits(hits, weights).distances(centres)
+
+
+def assign_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> DataFrame:
+    """The nearest centre of every hit that shares a term with one, and its `distance`."""
+    centres = materialize(centres)
+    if _few_centres(centres):
+        return steps.pick_nearest(steps.measure_distances(steps.vectors_of_hits(hits, weights), centres))
+    return tile_hits(hits, weights).assign(centres)
+
+
+def _few_centres(centres: DataFrame) -> bool:
+    """Whether a plain join will do: the centres can be broadcast, and they multiply no cell beyond one lane."""
+    per_query = centres.groupBy("query_id").agg(F.count_distinct("cluster_id").alias("k"))
+    return is_small(centres) and per_query.where(F.col("k") > CENTRES_PER_LANE).isEmpty()
+
+
 def tile_hits(hits: DataFrame, weights: DataFrame) -> TiledHits:
-    """Prepare hit lists for single steps, such as assigning them to centres of one's own choice."""
+    """Cut hit lists of any length into tiles, ready to be compared with any number of centres."""
     hits, pages = _with_packed_pages(hits, weights)
     return TiledHits(hits, pages, measure_lists(hits, pages, DEFAULT_OPTIONS))
 

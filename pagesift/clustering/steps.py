@@ -25,8 +25,8 @@ def vectors_of_hits(hits: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def count_clusters(hits: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """`(query_id, hit_count, k)`. A row with a null `doc_id` stands for a query without hits."""
-    counts = hits.groupBy("query_id").agg(F.count("doc_id").alias("hit_count"))
+    """`(query_id, hit_count, k)` of every query that has hits."""
+    counts = hits.groupBy("query_id").agg(F.count("*").alias("hit_count"))
     return counts.withColumn("k", options.cluster_count(F.col("hit_count")))
 
 
@@ -55,15 +55,18 @@ def first_centres(seeds: DataFrame, weights: DataFrame) -> DataFrame:
 
 def measure_distances(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     """`shared_terms` and the sum of squared differences over them, for each page and centre with any."""
-    centres = centres.select(*CLUSTER_KEY, "term", F.col("weight").alias("centre_weight"))
-    gap = F.col("weight") - F.col("centre_weight")
-    return (
-        balanced_join(vectors, centres, ["query_id", "term"])
-        .groupBy(*HIT_KEY, "cluster_id")
-        .agg(F.count("*").alias("shared_terms"), F.sum(gap * gap).alias("distance"))
+    pairs = balanced_join(vectors.withColumnRenamed("weight", "page_weight"), centres, ["query_id", "term"])
+    return pairs.groupBy(*HIT_KEY, "cluster_id").agg(
+        F.count("*").alias("shared_terms"), summed_distance("page_weight", "weight")
     )
 
 
+def summed_distance(page_weight: str, centre_weight: str) -> Column:
+    """The `distance` of a group of rows, each a term that the page and the centre share."""
+    gap = F.col(page_weight) - F.col(centre_weight)
+    return F.sum(gap * gap).alias("distance")
+
+
 def reported_distance() -> Column:
     """The `distance`, with values that are only rounding error shown as 0."""
     return F.when(F.col("distance") < 1e-15, 0.0).otherwise(F.col("distance")).alias("distance")

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.arrays import run_lengths
 
-SEPARATORS = "[ \t\r\n]+"
+SEPARATORS = r" \t\r\n"
 
 
 def words(text: Column | str) -> Column:
     """The words of a text in order. Null and blank texts give an empty array."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SEPARATORS}]+"), "")
+
+
+def has_words(text: Column | str) -> Column:
+    """Whether a text has at least one word, found without splitting it. Null stays null."""
+    return F.rlike(text, F.lit(f"[^{SEPARATORS}]"))
 
 
 def distinct_words(text: Column | str) -> Column:

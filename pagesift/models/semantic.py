@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.functions.arrays import let
 from pagesift.functions.text import is_meaningful, words
 from pagesift.models.latent import LatentSpace, fit_directions
 from pagesift.operators.blocks import BlockMatrix
@@ -67,15 +68,16 @@ def near_synonyms(embeddings: DataFrame, dimensions: int, limit: int = 5, min_oc
 
 def _passages(pages: DataFrame, longest: int) -> DataFrame:
     """Each body of two or more words, cut into even passages that are pages of their own."""
-    length = F.size("words")
-    count = F.ceil(length / longest)
-    start, end = (F.floor((F.col("part") + step) * length / count).cast("int") for step in (0, 1))
-    return (
-        spread(pages)
-        .select("doc_id", words("body").alias("words"))
-        .withColumn("part", F.explode(F.when(length > 1, F.sequence(F.lit(0), count - 1))))
-        .select(
-            F.xxhash64("doc_id", "part").alias("doc_id"),
-            F.array_join(F.slice("words", start + 1, end - start), " ").alias("body"),
-        )
-    )
+
+    def cut(body: Column) -> Column:
+        length = F.size(body)
+        count = F.ceil(length / longest)
+
+        def passage(part: Column) -> Column:
+            start, end = (F.floor(edge * length / count).cast("int") for edge in (part, part + 1))
+            return F.array_join(F.slice(body, start + 1, end - start), " ")
+
+        return F.when(length > 1, F.transform(F.sequence(F.lit(0), count - 1), passage))
+
+    parts = spread(pages).select("doc_id", F.posexplode(let(words("body"), cut)).alias("part", "body"))
+    return parts.select(F.xxhash64("doc_id", "part").alias("doc_id"), "body")

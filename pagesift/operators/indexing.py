@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import distinct_words, word_counts, words
+from pagesift.functions.text import distinct_words, has_words, word_counts, words
 from pagesift.operators.joins import lookup_side, narrowed
 from pagesift.operators.partitioning import spread
 from pagesift.sources.scratch import is_small, materialize
@@ -26,10 +26,10 @@ SEGMENT_BITS = 20
 
 def tokens(pages: DataFrame) -> DataFrame:
     """One row per word occurrence: `(doc_id, word_count, position, term)`."""
-    split = spread(pages).select("doc_id", words("body").alias("words"))
-    occurrences = F.posexplode_outer("words").alias("position", "term")
+    split = spread(pages).select("doc_id", words("body").alias("words")).withColumn("word_count", F.size("words"))
     # The outer form keeps Spark from splitting every body a second time to test it for emptiness.
-    return split.select("doc_id", F.size("words").alias("word_count"), occurrences).where("term IS NOT NULL")
+    occurrences = F.posexplode_outer("words").alias("position", "term")
+    return split.select("doc_id", "word_count", occurrences).where("term IS NOT NULL")
 
 
 def page_terms(pages: DataFrame, *keep: str) -> DataFrame:
@@ -61,7 +61,7 @@ def page_cells(pages: DataFrame, *keep: str) -> DataFrame:
 
 def page_norms(pages: DataFrame) -> DataFrame:
     """`(doc_id, word_count, term_count, norm_sq)` of every page that has words."""
-    counted = count_words(spread(pages.where(F.col("body").rlike("[^ \t\r\n]"))))
+    counted = count_words(spread(pages.where(has_words("body"))))
     return counted.select("doc_id", "word_count", F.size("counts").cast("long").alias("term_count"), "norm_sq")
 
 

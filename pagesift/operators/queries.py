@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import word_bag, word_counts, words
@@ -15,18 +15,16 @@ def single_query(spark: SparkSession, text: str) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.col("id").alias("query_id"), F.lit(text).cast("string").alias("query_text"))
 
 
-def query_tokens(queries: DataFrame) -> DataFrame:
-    """One row per word occurrence: `(query_id, position, term, weight, query_norm_sq)`.
+def query_norm_sq() -> Column:
+    """A query's squared norm. Every occurrence weighs 1 on its own, so this is its number of words."""
+    return F.size(words("query_text")).cast("double").alias("query_norm_sq")
 
-    Every occurrence weighs 1, so the squared norm is the number of words: a repeat adds 1, not 3.
-    """
-    split = queries.select("query_id", words("query_text").alias("words"))
-    return split.select(
-        "query_id",
-        F.posexplode("words").alias("position", "term"),
-        F.lit(1.0).alias("weight"),
-        F.size("words").cast("double").alias("query_norm_sq"),
-    )
+
+def query_tokens(queries: DataFrame) -> DataFrame:
+    """One row per word occurrence: `(query_id, position, term, weight, query_norm_sq)`."""
+    measured = queries.withColumn("query_norm_sq", query_norm_sq())
+    occurrences = F.posexplode(words("query_text")).alias("position", "term")
+    return measured.select("query_id", occurrences, F.lit(1.0).alias("weight"), "query_norm_sq")
 
 
 def query_vectors(queries: DataFrame, *keep: str) -> DataFrame:
@@ -34,13 +32,8 @@ def query_vectors(queries: DataFrame, *keep: str) -> DataFrame:
 
     Its columns are `query_id`, `keep`, `query_norm_sq`, `distinct_words`, `term` and `times_asked`.
     """
-    counted = queries.select(
-        "query_id",
-        *keep,
-        F.size(words("query_text")).cast("double").alias("query_norm_sq"),
-        word_counts("query_text").alias("counts"),
-    )
-    vectors = counted.select("*", F.size("counts").alias("distinct_words"), F.inline("counts"))
+    counted = queries.select("query_id", *keep, query_norm_sq(), word_counts("query_text").alias("counts"))
+    vectors = counted.withColumn("distinct_words", F.size("counts")).select("*", F.inline("counts"))
     return materialize(vectors.withColumn("times_asked", F.col("tf").cast("int")).drop("counts", "tf"))
 
 

@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.ordering import SCORE_DECIMALS, best_hit_first
-from pagesift.operators.hit_counts import count_hits_by_head, count_listed_hits
+from pagesift.operators.hit_counts import count_hits_by_head, count_listed_hits, matching_multiplies
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.ranks import top_rows
 from pagesift.operators.scoring import COSINE, Scorer, match_pairs, match_terms, score_hits, sum_scores
-from pagesift.settings import rows_per_task
 from pagesift.sources.scratch import materialize
 
-# Pruning reads the postings several times, so it pays only if matching would multiply them by more.
-PRUNING_FANOUT = 8
+# A word is common if it has more than this many pages for each place in the list.
+_COMMON_PAGES_PER_PLACE = 8
 _LEVELS_PER_DOUBLING = 2
 _LOWEST_IMPACT = 1e-18
 _TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
@@ -30,14 +29,14 @@ def best_of(scores: DataFrame, limit: int) -> DataFrame:
 
 def top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, scorer: Scorer = COSINE) -> DataFrame:
     """Exactly the `limit` best hits of each query: `(query_id, doc_id, score, rank)`."""
-    if _matching_multiplies(weights, vectors):
+    if matching_multiplies(weights, vectors):
         return pruned_top_hits(weights, vectors, limit, scorer)
     return best_of(score_hits(weights, vectors, scorer), limit)
 
 
 def counted_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, scorer: Scorer = COSINE) -> DataFrame:
     """`top_hits`, each with the exact `hit_count` of its query."""
-    if _matching_multiplies(weights, vectors):
+    if matching_multiplies(weights, vectors):
         best, counts = pruned_top_hits(weights, vectors, limit, scorer), count_hits_by_head(weights, vectors)
     else:
         scores = materialize(score_hits(weights, vectors, scorer))
@@ -45,17 +44,6 @@ def counted_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, sc
     return best.join(counts, "query_id")
 
 
-def _matching_multiplies(weights: DataFrame, vectors: DataFrame) -> bool:
-    """Whether listing every match would be both a lot of work and many times the postings that it reads."""
-    askers = vectors.groupBy("term").agg(F.count("*").alias("askers"))
-    if askers.where(F.col("askers") > PRUNING_FANOUT).isEmpty():
-        return False
-    lists = weights.groupBy("term").agg(F.count("*").cast("double").alias("pages")).join(askers, "term")
-    postings, matches = lists.agg(F.sum("pages"), F.sum(F.col("pages") * F.col("askers"))).fillna(0).first()
-    spark = weights.sparkSession
-    return matches > max(PRUNING_FANOUT * postings, rows_per_task(spark) * spark.sparkContext.defaultParallelism)
-
-
 def strongest_postings(weights: DataFrame, depth: int, scorer: Scorer = COSINE) -> DataFrame:
     """Each term's `depth` cells of greatest impact, also known as its champion list."""
     return top_rows(weights, ["term"], [F.expr(scorer.impact).desc(), F.asc("doc_id")], depth).drop("rank")
@@ -86,7 +74,7 @@ def pruned_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, sco
     partial = score_hits(materialize(strongest_postings(postings, limit, _PRECOMPUTED)), probes, _PRECOMPUTED)
     floors = best_of(partial, limit).where(F.col("rank") == limit).select("query_id", F.col("score").alias("floor"))
     lists = postings.groupBy("term").agg(
-        (F.count("*") > limit * PRUNING_FANOUT).alias("common"),
+        (F.count("*") > limit * _COMMON_PAGES_PER_PLACE).alias("common"),
         F.min("impact").alias("weakest"),
         F.max("impact").alias("strongest"),
     )

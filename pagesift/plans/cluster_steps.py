@@ -3,12 +3,16 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.hits import tile_hits
+from pagesift.clustering.hits import assign_to_centres, distances_to_centres
+from pagesift.clustering.options import DEFAULT_OPTIONS
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
-from pagesift.operators.indexing import index_pages
-from pagesift.operators.queries import once_per_word_bag
+from pagesift.operators.hit_counts import count_hits
+from pagesift.operators.indexing import index_pages, page_terms
+from pagesift.operators.joins import narrowed
+from pagesift.operators.queries import query_vectors
 from pagesift.operators.retrieval import find_hits, hits_in
 from pagesift.sources.scratch import materialize
 from pagesift.sources.tables import read_pages, read_queries
@@ -25,15 +29,11 @@ class _FirstIteration:
 
     @cached_property
     def centres(self) -> DataFrame:
-        return steps.first_centres(steps.draw_seeds(self.hits), self.weights)
-
-    @cached_property
-    def distances(self) -> DataFrame:
-        return tile_hits(self.hits, self.weights).distances(self.centres)
+        return materialize(steps.first_centres(steps.draw_seeds(self.hits), self.weights))
 
     @cached_property
     def assignment(self) -> DataFrame:
-        return tile_hits(self.hits, self.weights).assign(self.centres)
+        return assign_to_centres(self.hits, self.weights, self.centres)
 
     @cached_property
     def members(self) -> DataFrame:
@@ -42,12 +42,11 @@ class _FirstIteration:
 
 def cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every query's number of hits, and the number of clusters chosen for it."""
-
-    def count(queries: DataFrame) -> DataFrame:
-        hits = find_hits(read_pages(spark, data_dir), queries)
-        return steps.count_clusters(hits.unionByName(queries.select("query_id"), allowMissingColumns=True))
-
-    return once_per_word_bag(read_queries(spark, data_dir), count)
+    queries = read_queries(spark, data_dir)
+    vectors = query_vectors(queries)
+    postings = materialize(narrowed(page_terms(read_pages(spark, data_dir)), vectors, "term"))
+    counts = queries.select("query_id").join(count_hits(postings, vectors), "query_id", "left").fillna(0)
+    return counts.withColumn("k", DEFAULT_OPTIONS.cluster_count(F.col("hit_count")))
 
 
 def seed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,8 @@ def seed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from every hit to each first centre that it shares a term with, the nearest marked."""
-    marked = steps.mark_nearest(_FirstIteration(spark, data_dir).distances)
+    first = _FirstIteration(spark, data_dir)
+    marked = steps.mark_nearest(distances_to_centres(first.hits, first.weights, first.centres))
     return marked.select(*HIT_KEY, "cluster_id", "shared_terms", steps.reported_distance(), "is_nearest")
 
 

@@ -1,12 +1,10 @@
 """Scoring and ranking `web_pages` for the batch of `search_queries` and for the `saved_searches`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagesift.functions.text import words
 from pagesift.operators import feedback, retrieval
 from pagesift.operators.indexing import index_pages
-from pagesift.operators.queries import query_tokens, query_vectors
+from pagesift.operators.queries import query_norm_sq, query_tokens, query_vectors
 from pagesift.operators.scoring import ADDITIVE, COSINE
 from pagesift.sources.tables import per_search, read_pages, read_queries, read_saved_searches, read_table
 
@@ -22,8 +20,7 @@ def query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squared norm of every query, which is its number of words and 0 for a blank one."""
-    norm_sq = F.size(words("query_text")).cast("double")
-    return read_queries(spark, data_dir).select("query_id", norm_sq.alias("query_norm_sq"))
+    return read_queries(spark, data_dir).select("query_id", query_norm_sq())
 
 
 def query_matches(spark: SparkSession, data_dir: str) -> DataFrame:

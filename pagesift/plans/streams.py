@@ -44,7 +44,7 @@ def stream_cluster_assignment(spark: SparkSession, data_dir: str, work_dir: str
     """Cluster and store `web_pages`, then put every arriving page into one of those clusters."""
     work_dir = work_dir or scratch_path(spark, "clusters")
     fit_corpus_clusters(index_pages(read_pages(spark, data_dir)), work_dir)
-    sink = ClusterAssignments(spark, f"{work_dir}/arrivals", CorpusClusters.load(spark, work_dir))
+    sink = ClusterAssignments(spark, f"{work_dir}/arrivals", CorpusClusters(spark, work_dir))
     replay_events(read_table(spark, data_dir, "page_changes"), sink.key, sink.consume, sink.path)
     return sink.table("assignments")
 

@@ -28,7 +28,7 @@ def unpack_files(files: DataFrame) -> str:
     path = scratch_path(files.sparkSession, "tree")
     folder = Folder(files.sparkSession, path)
     folder.create()
-    uri = folder.uri()
+    uri = folder.uri().replace("s3a://", "s3://", 1)
 
     def write_files(rows: Iterator[Row]) -> None:
         file_system, root = pyarrow.fs.FileSystem.from_uri(uri)

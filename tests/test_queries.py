@@ -17,6 +17,7 @@ CORE = [
 SPLIT = [
     *("corpus_validate", "build_index", "search_filtered", "search_phrase", "search_by_site", "more_like_this"),
     *("cluster_finalize_keep_all", "related_terms", "spelling_suggestions", "query_groups", "index_update"),
+    *("centre_distances", "kmeans_step"),
 ]
 EMPTY = ["corpus_size", "search", "cluster_corpus", "corpus_upsert", "query_groups", "stream_query_trends"]
 
