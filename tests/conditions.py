@@ -6,17 +6,23 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
+from pagesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from pagesift.sources.journal import Journal
 
+# Every table counts as too large to broadcast, and every group of over 40 rows as too large for a task.
+SPLIT_EVERYTHING = {BROADCAST_BYTES: "-1", ROWS_PER_TASK: "40"}
+
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of a block."""
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in settings:
+            spark.conf.unset(key)
 
 
 @contextmanager

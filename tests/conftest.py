@@ -5,8 +5,7 @@ import os
 import pytest
 
 from pagesift.session import build_session
-from pagesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from tests.conditions import session_setting
+from tests.conditions import SPLIT_EVERYTHING, session_settings
 from tests.made_up_tables import awkward_tables, write_tables
 
 
@@ -20,8 +19,7 @@ def spark():
 
 @pytest.fixture
 def split_everything(spark):
-    """Treat every table as too large to broadcast and every group of over 40 rows as too large for a task."""
-    with session_setting(spark, BROADCAST_BYTES, "-1"), session_setting(spark, ROWS_PER_TASK, "40"):
+    with session_settings(spark, SPLIT_EVERYTHING):
         yield
 
 

@@ -11,7 +11,7 @@ from pagesift.settings import ROWS_PER_TASK
 from pagesift.sources.journal import Journal
 from pagesift.sources.tables import read_pages, read_queries, read_saved_searches
 from tests.comparing import assert_same_rows, rows_of
-from tests.conditions import session_setting
+from tests.conditions import session_settings
 
 PAGES = {
     1: {"aa": 0.5, "bb": 0.25},
@@ -77,7 +77,7 @@ def test_lists_split_over_tasks_converge_like_whole_ones(spark, tiny_dir, monkey
     assert set(whole["converged"].to_pylist()) == {True, False}
 
     monkeypatch.setattr("pagesift.clustering.large_lists.CENTRES_PER_LANE", 2)
-    with session_setting(spark, ROWS_PER_TASK, "2000"):
+    with session_settings(spark, {ROWS_PER_TASK: "2000"}):
         assert_same_rows(cluster_lists(hits, index.weights, options).toArrow(), whole)
 
 

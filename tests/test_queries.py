@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pagesift.plans.catalog import all_queries
 from tests.comparing import assert_equals_sql, plan_of
+from tests.conditions import SPLIT_EVERYTHING
 
 QUERIES = all_queries()
 
@@ -27,28 +29,39 @@ def statement_for(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(name: str, spark, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     plan = plan_of(result)
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
     assert_equals_sql(result, statement_for(name), data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_for(name)])
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", CORE)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", SPLIT)
-def test_with_nothing_broadcast_and_groups_split(spark, awkward_dir, split_everything, name):
-    check(spark, name, awkward_dir)
+CASES = [
+    *(("awkward", name) for name in QUERIES if statement_for(name)),
+    *(("split", name) for name in SPLIT),
+    *(("sample", name) for name in CORE),
+    *(("empty", name) for name in EMPTY),
+]
 
 
-@pytest.mark.parametrize("name", EMPTY)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_dir, small_dir, empty_dir):
+    """The selected cases, run several at a time because each leaves most cores idle."""
+    splitting = spark.newSession()
+    for key, value in SPLIT_EVERYTHING.items():
+        splitting.conf.set(key, value)
+    setups = {
+        "awkward": (spark, awkward_dir),
+        "split": (splitting, awkward_dir),
+        "sample": (spark, small_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(tables, name): pool.submit(check, name, *setups[tables]) for tables, name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_equals_its_statement(outcomes, case):
+    outcomes[case].result()

@@ -14,7 +14,7 @@ from pagesift.operators.scoring import ADDITIVE, COSINE, bm25, score_hits
 from pagesift.operators.top_hits import best_of, counted_top_hits, pruned_top_hits
 from pagesift.settings import ROWS_PER_TASK
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.conditions import session_setting
+from tests.conditions import session_settings
 
 BODIES = [
     "apple banana apple news",
@@ -92,6 +92,6 @@ def test_pruning_loses_no_top_hit(crowded, scorer):
 
 def test_crowded_queries_are_pruned_and_still_counted_exactly(spark, crowded):
     exhaustive = counted_top_hits(*crowded).toArrow()
-    with session_setting(spark, ROWS_PER_TASK, "1000"), patch.object(top_hits, "count_listed_hits") as listing:
+    with session_settings(spark, {ROWS_PER_TASK: "1000"}), patch.object(top_hits, "count_listed_hits") as listing:
         assert_same_rows(counted_top_hits(*crowded).toArrow(), exhaustive)
     listing.assert_not_called()
