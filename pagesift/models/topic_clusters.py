@@ -25,6 +25,7 @@ from pagesift.sources.scratch import materialize
 MAX_ITERATIONS = 30
 # The centres are checked against their members once an iteration raises the mean similarity by less than this.
 SLOW_GAIN = 0.03
+_SLACK = 1e-9
 
 
 class TopicClusters(NamedTuple):
@@ -70,12 +71,12 @@ def seed_sums(matrix: BlockMatrix, k: int, seed: int) -> CentreSums:
 
 
 def improve(matrix: BlockMatrix, sums: CentreSums) -> CentreSums:
-    """One iteration: every page joins the centre of highest cosine, and the centres are summed anew."""
+    """One iteration: every page chooses a centre, and the centres are summed anew."""
     lengths, k = sums.lengths, len(sums.lengths)
 
     def regroup(rows: SparseRows, entries: pa.Table) -> Columns:
         unit = rows.at_unit_length()
-        owners = _cosines(unit, dense.term_matrix(rows, entries, k), lengths).argmax(axis=1)
+        owners = _choose_centres(unit, dense.term_matrix(rows, entries, k), lengths)
         totals = np.bincount(rows.columns * k + rows.per_cell(owners), unit.values, len(rows.terms) * k)
         return {"term": rows.terms, "vector": dense.to_vectors(totals.reshape(-1, k))}
 
@@ -104,18 +105,27 @@ def fit_topic_clusters(index: Index, k: int = 24, settled_share: float = 0.94, s
     return TopicClusters(members.drop("settled"), centres, labels)
 
 
-def _cosines(unit: SparseRows, sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return unit.times(sums) / np.where(lengths > 0, lengths, np.inf)
+def _choose_centres(unit: SparseRows, sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each page's centre of highest cosine, once the page itself is taken out of the centre that holds it.
+
+    Left in, its rare terms would tie a page to whichever cluster it met first. A sum holds a page if
+    it has at least the page's weight for every term. A page that is alone in its cluster stays.
+    """
+    dots = unit.times(sums)
+    holds = np.column_stack([unit.row_sums(own[unit.columns] < unit.values - _SLACK) == 0 for own in sums.T.copy()])
+    others = np.square(lengths) - holds * (2 * dots - 1)
+    return np.where(others > _SLACK, (dots - holds) / np.sqrt(np.maximum(others, _SLACK)), holds).argmax(axis=1)
 
 
 def _members(matrix: BlockMatrix, previous: CentreSums, sums: CentreSums) -> DataFrame:
     """The grouping that `previous` gave and `sums` was made from, with each page's cosine to its own centre."""
     k = len(sums.lengths)
-    lengths = np.concatenate([previous.lengths, sums.lengths])
+    lengths_before, lengths = previous.lengths, np.where(sums.lengths > 0, sums.lengths, np.inf)
 
     def place(rows: SparseRows, entries: pa.Table) -> Columns:
-        before, now = np.hsplit(_cosines(rows.at_unit_length(), dense.term_matrix(rows, entries, 2 * k), lengths), 2)
-        owners = before.argmax(axis=1)
+        unit = rows.at_unit_length()
+        sums_before, sums_now = np.hsplit(dense.term_matrix(rows, entries, 2 * k), 2)
+        owners, now = _choose_centres(unit, sums_before, lengths_before), unit.times(sums_now) / lengths
         own = now[np.arange(len(owners)), owners]
         return {
             "doc_id": rows.row_ids,

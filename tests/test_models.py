@@ -82,6 +82,15 @@ def test_every_judged_pair_gets_a_finite_score(spark, awkward_dir):
 
 
 def test_topic_clusters(spark, data_dir):
+    check_topic_clusters(spark, data_dir)
+
+
+def test_topic_clusters_of_only_500_pages(spark, small_dir, tmp_path):
+    pages = sql_rows("SELECT * FROM web_pages LIMIT 500", small_dir)
+    check_topic_clusters(spark, write_tables(tmp_path, {"web_pages": pages}))
+
+
+def check_topic_clusters(spark, data_dir):
     pages = dense_pages(data_dir)
     doc_ids, owners, similarities, labels = map(np.array, zip(*rows_of(learning.topic_clusters(spark, data_dir))))
     assert list(doc_ids) == list(pages.row)
