@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.operators.joins import balanced_join
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import materialize, release, scratch_step
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -13,16 +13,18 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves have no row. The number of passes grows with the logarithm of a component's
     size, not with the length of its chains, and no node's neighbours are ever gathered in one place.
     """
-    edges = _downhill(links)
+    edges = materialize(_downhill(links))
     while not _is_star_forest(edges):
-        edges = _small_star(_large_star(edges))
+        with scratch_step(edges.sparkSession) as keep:
+            earlier, edges = edges, keep(_small_star(_large_star(edges)))
+        release(earlier)
     return edges.withColumnRenamed("other", "root")
 
 
 def _downhill(links: DataFrame) -> DataFrame:
     """Each link once, pointing from the higher node to the lower."""
     ends = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")]
-    return materialize(links.where("node != other").select(ends).distinct())
+    return links.where("node != other").select(ends).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from pagesift.settings import rows_per_task
-from pagesift.sources.scratch import is_small, materialize
+from pagesift.sources.scratch import is_small, materialize, row_count
 
 # The heaviest keys are salted. Any other key makes up less than one part in this many of the join.
 MAX_SALTED_KEYS = 10_000
@@ -30,7 +30,7 @@ def balanced_join(
         return rows.join(F.broadcast(other), keys, how)
     rows = materialize(rows) if costly else rows
     hot = materialize(_hot_keys(rows, other, keys, how))
-    if hot.isEmpty():
+    if not row_count(hot):
         return rows.join(other, keys, how)
     deal_rows = F.col("_deal_rows")
     left, right = _with_lane(rows, hot, keys, deal_rows), _with_lane(other, hot, keys, ~deal_rows)

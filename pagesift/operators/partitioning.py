@@ -11,5 +11,9 @@ def spread(frame: DataFrame, key: str = "doc_id") -> DataFrame:
     A large input is returned as it is, so text is never shuffled just to be read.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores, key) if estimated_bytes < cores * _SPLIT_BYTES else frame
+    return frame.repartition(cores, key) if estimated_bytes(frame) < cores * _SPLIT_BYTES else frame
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's guess at a DataFrame's size; huge when it knows nothing."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

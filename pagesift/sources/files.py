@@ -58,3 +58,7 @@ class TemporaryFolder(Folder):
         """Remove the folder with all that was written to it."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+    def discard_child(self, name: str) -> None:
+        """Remove one of the folders that were written to it."""
+        self._fs.delete(self._path.suffix(f"/{name}"), True)

@@ -8,18 +8,22 @@ columns, and gives a measured size on which to decide about broadcasting.
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pagesift.settings import broadcast_bytes
 from pagesift.sources.files import Folder, TemporaryFolder
+from pagesift.sources.sizes import TableSize, size_metrics
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
-_stored_bytes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+_sizes: weakref.WeakKeyDictionary[DataFrame, TableSize] = weakref.WeakKeyDictionary()
+_scratch_tables: weakref.WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = weakref.WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,15 +37,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if folder := _scope.get():
+        return folder
+    owner = (spark.sparkContext.applicationId, _shared_folder(spark))
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(spark, _shared_folder(spark))
+    return _application_folders[owner]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that lasts until the enclosing `scratch_scope` ends, or else until the application exits."""
-    folder = _scope.get()
-    if folder is None:
-        owner = (spark.sparkContext.applicationId, _shared_folder(spark))
-        if owner not in _application_folders:
-            _application_folders[owner] = TemporaryFolder(spark, _shared_folder(spark))
-        folder = _application_folders[owner]
-    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -56,22 +63,62 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` with a way out: what is stored by the yielded function outlives the block."""
+    outer = _current_folder(spark)
+    with scratch_scope(spark):
+        yield lambda frame: _store_in(outer, frame)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame now and return the stored copy. A stored copy is returned as it is."""
-    if frame in _stored_bytes:
-        return frame
-    return store(frame, scratch_path(frame.sparkSession, "table"))
+    return frame if frame in _sizes else _store_in(_current_folder(frame.sparkSession), frame)
+
+
+def release(*frames: DataFrame) -> None:
+    """Free intermediate tables that nothing will read again. Any other DataFrame is left alone."""
+    for frame in frames:
+        if frame in _scratch_tables:
+            folder, name = _scratch_tables.pop(frame)
+            folder.discard_child(name)
+
+
+def _store_in(folder: TemporaryFolder, frame: DataFrame) -> DataFrame:
+    name = f"table-{uuid.uuid4().hex}"
+    stored = store(frame, f"{folder.path}/{name}")
+    _scratch_tables[stored] = (folder, name)
+    return stored
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as Parquet to a new path, and return the stored copy with its size noted."""
-    spark = frame.sparkSession
-    frame.write.parquet(path)
+    spark, measured = frame.sparkSession, Observation()
+    with _dropping_shuffle_files(spark):
+        frame.observe(measured, *size_metrics(frame.schema)).write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
-    _stored_bytes[stored] = Folder(spark, path).size()
+    _sizes[stored] = TableSize(file_bytes=Folder(spark, path).size(), **measured.get)
     return stored
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """A stored table never needs the shuffles behind it again. A choice made by the session's owner stands."""
+    unset = spark.conf.get(_DROP_SHUFFLE_FILES, None) is None
+    if unset:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_DROP_SHUFFLE_FILES)
+
+
+def row_count(frame: DataFrame) -> int:
+    """The number of rows. For a stored copy it is known without running a job."""
+    return _sizes[frame].rows if frame in _sizes else frame.count()
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether this is a stored copy whose files fit the session's broadcast threshold."""
-    return frame in _stored_bytes and _stored_bytes[frame] <= broadcast_bytes(frame.sparkSession)
+    """Whether this is a stored copy that may be broadcast, by the size of its files and of its decoded rows."""
+    return frame in _sizes and _sizes[frame].fits(broadcast_bytes(frame.sparkSession))
