@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pagesift.llm.batches import binary_array, offsets_of
 from pagesift.llm.documents import texts_of
-from pagesift.llm.pretokens import Encoder, SharedTokenizer
+from pagesift.llm.pretokens import Encoder, local_encoder, share_tokenizer
 from pagesift.sources.scratch import materialize, scratch_scope
 
 MAX_SHARDS = 1 << 17
@@ -59,7 +59,7 @@ def pack_documents(
     The result does not depend on how the input is partitioned.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    tokenizer = SharedTokenizer(spark, tokenizer_path)
+    tokenizer = share_tokenizer(spark, tokenizer_path)
     shard_starts = spark.sparkContext.broadcast(_shard_starts(texts, options.shard_bytes))
 
     @F.arrow_udf("bigint")
@@ -72,7 +72,7 @@ def pack_documents(
             next_sequence = shard << 32
             for _, run in groupby(slices, itemgetter(1)):
                 rows = pa.concat_batches([rows for _, _, rows in run])
-                pieces = _pack_run(rows, next_sequence, tokenizer.encoder(), options)
+                pieces = _pack_run(rows, next_sequence, local_encoder(tokenizer), options)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 

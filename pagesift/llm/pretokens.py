@@ -2,7 +2,7 @@
 
 A byte-level BPE tokenizer never merges across the boundaries of its split pattern. Only boundaries
 that hold whatever the Unicode tables say are used here, so a piece may span several of the
-tokenizer's own pre-tokens. The tokenizer encodes every piece, so the ids are exactly its own.
+tokenizer's own pre-tokens. The ids are exactly those that the tokenizer gives for the whole text.
 """
 
 import json
@@ -10,21 +10,22 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Sequence
-from functools import cached_property
-from itertools import islice
+from collections.abc import Callable
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from pagesift.llm.batches import binary_array, byte_view
 
-CACHE_ENTRIES = 650_000
-MAX_CACHED_BYTES = 48
-
 # What a byte says about its character. The last two mark bytes that occur in multi-byte white space.
 _SPACE, _ALPHANUMERIC, _PUNCTUATION, _WIDE, _SPACE_LEAD, _SPACE_PENULTIMATE = (1 << bit for bit in range(6))
 _BYTES_OF_CLASS = {
@@ -38,9 +39,9 @@ _BYTES_OF_CLASS = {
 _CLASS_OF_BYTE = bytes(sum(kind for kind, members in _BYTES_OF_CLASS.items() if byte in members) for byte in range(256))
 
 # Byte-level vocabularies write the bytes that Latin-1 cannot print as the code points from 256 on.
-_PRINTABLE_BYTES = {byte: 256 + rank for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
+_UNPRINTABLE_BYTES = {256 + rank: byte for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
 _SENTENCE_ENDS = (".", "!", "?", "。", "\n")
-_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]{1,64}$"
 
 
 def default_tokenizer_path() -> str:
@@ -48,13 +49,52 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class PieceCache:
+    """A direct-mapped cache from pre-tokens, by 128-bit hash, to their encodings. When full, it starts over."""
+
+    def __init__(self, entries: int = 1 << 21, pool_bytes: int = 40 << 20):
+        self._slots = np.zeros(2 * entries, [("check", np.uint64), ("entry", np.int32)])
+        self._offsets, self._pool = np.zeros(entries + 1, np.int32), np.zeros(pool_bytes, np.uint8)
+        self._count = 0
+
+    def fetch(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The encoding of each piece. Those that the cache lacks are passed to `encode`, and remembered."""
+        digests = b"".join(map(xxhash.xxh3_128_digest, pieces.to_numpy(zero_copy_only=False)))
+        places, checks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        places = (places % len(self._slots)).astype(np.intp)
+        held = self._slots.take(places)
+        missed = held["check"] != checks
+        known = binary_array(self._pool, self._offsets[: self._count + 1]).take(held["entry"][~missed])
+        fresh = encode(pieces.filter(missed))
+        self._remember(places[missed], checks[missed], fresh)
+        return _interleaved(missed, fresh, known)
+
+    def _remember(self, places: np.ndarray, checks: np.ndarray, encodings: pa.Array) -> None:
+        data, offsets = byte_view(encodings)
+        first, used = self._count, int(self._offsets[self._count])
+        if first + len(offsets) > len(self._offsets) or used + len(data) > len(self._pool):
+            self._slots["check"], self._count = 0, 0
+            return
+        self._pool[used : used + len(data)] = data
+        self._offsets[first : first + len(offsets)] = used + offsets
+        self._count += len(encodings)
+        self._slots[places] = np.rec.fromarrays([checks, np.arange(first, self._count)], dtype=self._slots.dtype)
+
+
+def _interleaved(chosen: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Undo the splitting of an array by a mask."""
+    places = np.where(chosen, np.cumsum(chosen), len(where_true) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
+
+
 class Encoder:
     """A tokenizer with a bounded cache of encoded pre-tokens.
 
     For a tokenizer that normalizes or splits in another way than plain byte-level BPE, each text is one piece.
+    Given `merge_ranks`, plain words go through tiktoken, which merges them several times faster.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None = None):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -62,8 +102,8 @@ class Encoder:
         self._splittable = _is_plain_byte_level(settings)
         added = b"|".join(re.escape(token["content"].encode()) for token in settings["added_tokens"])
         self._added_tokens = re.compile(added or rb"\Z")
-        self._merge_word = self.tokenizer.model.tokenize
-        self._cache: dict[bytes, bytes] = {}
+        self._words = ranks and tiktoken.Encoding("words", pat_str=r".+|\n", mergeable_ranks=ranks, special_tokens={})
+        self._cache = PieceCache()
 
     @cached_property
     def ends_sentence(self) -> np.ndarray:
@@ -81,30 +121,28 @@ class Encoder:
             bounds = _with_line_starts(bounds, data)
         return binary_array(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
 
-    def encode_pieces(self, pieces: Sequence[bytes]) -> pa.Array:
-        """The ids of each pre-token, as 32-bit integers in a binary value."""
-        if len(self._cache) + len(pieces) > CACHE_ENTRIES:
-            # Frequent pre-tokens are met early, so the older half is the better one.
-            self._cache = dict(islice(self._cache.items(), CACHE_ENTRIES // 2))
-        cached = self._cache.get
-        return pa.array([cached(piece) or self._encode_miss(piece) for piece in pieces], pa.binary())
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each distinct pre-token, as 32-bit integers in a binary value."""
+        return self._cache.fetch(pieces, self._encode_misses)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the bounds of each text among them."""
         pieces, bounds = self.split(texts)
-        distinct = self.encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = byte_view(distinct.take(pieces.indices))
+        data, offsets = byte_view(self.encode_pieces(pieces.dictionary).take(pieces.indices))
         return data.view(np.uint32), offsets[bounds] // 4
 
-    def _encode_miss(self, piece: bytes) -> bytes:
-        if self._splittable and _LATIN_WORD.fullmatch(piece):
-            tokens = self._merge_word(piece.decode("latin-1").translate(_PRINTABLE_BYTES))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        else:
-            ids = array("I", self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids).tobytes()
-        if len(piece) <= MAX_CACHED_BYTES:
-            self._cache[piece] = ids
-        return ids
+    def _encode_misses(self, pieces: pa.Array) -> pa.Array:
+        texts = pieces.cast(pa.string())
+        plain = np.asarray(pc.match_substring_regex(texts, _LATIN_WORD)) & bool(self._words)
+        others = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.filter(~plain).to_pylist())
+        encoded = pa.array((array("I", ids).tobytes() for ids in others), pa.binary())
+        return _interleaved(plain, self._encode_words(texts.filter(plain)), encoded) if plain.any() else encoded
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """All words are merged in one call, each on a line of its own."""
+        ids = self._words.encode_to_numpy("\n".join(["", *words.to_numpy(zero_copy_only=False), ""]))
+        breaks = np.flatnonzero(ids == ids[0])
+        return binary_array(np.delete(ids, breaks), 4 * (breaks - np.arange(len(breaks))))
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """Cut where white space begins, and before punctuation that follows a letter or digit."""
@@ -127,25 +165,44 @@ def _with_line_starts(bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    marked_off = all(
-        re.fullmatch(r"<[^<>\s]+>", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        for token in settings["added_tokens"]
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
+    return (
+        (settings["normalizer"], splitter.get("type"), model.get("type")) == (None, "ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(re.fullmatch(r"<[^<>\s]+>", token["content"]) for token in added)
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
     )
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    return plain and marked_off and settings["normalizer"] is None and not settings["model"].get("dropout")
-
 
-class SharedTokenizer:
-    """A `tokenizers` file, read where the job is submitted and sent to each executor once."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+@lru_cache(maxsize=2)
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The vocabulary as ranks, if merging by rank is the same as following the tokenizer's list of merges.
 
-    def encoder(self) -> Encoder:
-        """This process's encoder. It stays with the broadcast value, so its cache serves later tasks too."""
-        held = self._shared.value
-        if "encoder" not in held:
-            held["encoder"] = Encoder(held["definition"])
-        return held["encoder"]
+    That holds when the ids rise along that list and every token encodes to itself.
+    """
+    settings, model = json.loads(definition), Tokenizer.from_str(definition).model
+    if not _is_plain_byte_level(settings):
+        return None
+    ids = settings["model"]["vocab"]
+    singles = [token for token in ids if len(token) == 1]
+    merged = ["".join(pair).replace(" ", "") for pair in settings["model"]["merges"]]
+    rising = all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
+    if len(singles) != 256 or not rising or any(len(model.tokenize(token)) > 1 for token in merged):
+        return None
+    return {token.translate(_UNPRINTABLE_BYTES).encode("latin-1"): ids[token] for token in singles + merged}
+
+
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Read a `tokenizers` file where the job is submitted, and send it to each executor once."""
+    definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
+    return spark.sparkContext.broadcast({"arguments": (definition, merge_ranks(definition))})
+
+
+def local_encoder(tokenizer: Broadcast) -> Encoder:
+    """This process's encoder. It stays with the broadcast value, so its cache serves later tasks too."""
+    held = tokenizer.value
+    if "encoder" not in held:
+        held["encoder"] = Encoder(*held["arguments"])
+    return held["encoder"]

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pagesift.llm.batches import chunks, hashes_of, offsets_of
 from pagesift.llm.documents import over_all_cores, texts_of
 from pagesift.llm.folding import fold
-from pagesift.llm.pretokens import MAX_CACHED_BYTES, Encoder, SharedTokenizer
+from pagesift.llm.pretokens import Encoder, local_encoder, share_tokenizer
 
 TABLE_ENTRIES = 1 << 16
+_MAX_PIECE_BYTES = 48
 _CHUNK_BYTES = 4 << 20
 
 
@@ -58,11 +59,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, table: Leng
     `table` affects only the speed: pass one from `frequent_lengths` for the same tokenizer to save a scan.
     """
     spark = docs.sparkSession
-    tokenizer = SharedTokenizer(spark, tokenizer_path)
+    tokenizer = share_tokenizer(spark, tokenizer_path)
     shared_table = spark.sparkContext.broadcast(tuple(table or frequent_lengths(docs, tokenizer_path)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, frequent = tokenizer.encoder(), LengthTable(*shared_table.value)
+        encoder, frequent = local_encoder(tokenizer), LengthTable(*shared_table.value)
         for chunk in chunks(batches, _CHUNK_BYTES):
             pieces, bounds = encoder.split(chunk["text"])
             lengths = frequent.find(hashes_of(pieces.dictionary))
@@ -80,7 +81,7 @@ def frequent_lengths(docs: DataFrame, tokenizer_path: str | None = None, entries
 
     Each task keeps a tally of bounded size, and only the tallies travel.
     """
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def merge(*tallies: pa.Table) -> pa.Table:
         summed = pa.concat_tables(tallies).group_by("piece", use_threads=False).aggregate([("count", "sum")])
@@ -90,14 +91,14 @@ def frequent_lengths(docs: DataFrame, tokenizer_path: str | None = None, entries
     def summarize(batches: Iterator[pa.RecordBatch]) -> pa.Table:
         tally = pa.schema({"piece": pa.binary(), "count": pa.int64()}).empty_table()
         for chunk in chunks(batches, _CHUNK_BYTES):
-            pieces, _ = tokenizer.encoder().split(chunk["text"])
+            pieces, _ = local_encoder(tokenizer).split(chunk["text"])
             counted = pa.table({"piece": pieces.dictionary, "count": np.bincount(pieces.indices.to_numpy())})
-            tally = merge(tally, counted.filter(pc.less_equal(pc.binary_length(pieces.dictionary), MAX_CACHED_BYTES)))
+            tally = merge(tally, counted.filter(pc.less_equal(pc.binary_length(pieces.dictionary), _MAX_PIECE_BYTES)))
         return tally
 
     frequent = fold(over_all_cores(texts_of(docs)), summarize, merge)["piece"].combine_chunks()
-    return LengthTable.build(hashes_of(frequent), _encoded_lengths(tokenizer.encoder(), frequent))
+    return LengthTable.build(hashes_of(frequent), _encoded_lengths(local_encoder(tokenizer), frequent))
 
 
 def _encoded_lengths(encoder: Encoder, pieces: pa.Array) -> np.ndarray:
-    return pc.binary_length(encoder.encode_pieces(pieces.to_numpy(zero_copy_only=False).tolist())).to_numpy() // 4
+    return pc.binary_length(encoder.encode_pieces(pieces)).to_numpy() // 4
