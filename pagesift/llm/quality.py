@@ -40,7 +40,7 @@ _KIND_OF_BYTE = np.array(
 )
 _LENGTH_STEPS = (2, 4, 8, 16, 32)
 _ROWS = WORD_ROWS + 256 * (len(_LENGTH_STEPS) + 1)
-_FEATURES = 2 * DIMENSIONS + 4
+_FEATURES = 2 * DIMENSIONS + 5
 
 
 class QualityModel(NamedTuple):
@@ -124,7 +124,7 @@ def _add_contexts(sums: np.ndarray, words: Words) -> None:
 
 
 def _pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text: its mean word and shape vectors, their lengths, how many words it has and how many differ."""
+    """Per text: its mean word and shape vectors, their lengths, its number of words and how much they repeat."""
     words = Words.of(texts)
     word_rows, shape_rows = (rows[words.codes] for rows in _rows(words))
     lengths, owners = np.diff(words.offsets), words.owners()
@@ -138,4 +138,6 @@ def _pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         variety.append(np.diff(bounds))
     agreement = [np.linalg.norm(mean, axis=1) for mean in means]
     repetition = np.log1p(lengths) - np.log1p(variety[0])
-    return np.column_stack([*means, *agreement, np.log1p(lengths), repetition]).astype(np.float32)
+    doubled = (np.diff(words.codes) == 0) & (np.diff(owners) == 0)
+    stutter = np.bincount(owners[1:][doubled], minlength=len(texts)) / np.maximum(lengths, 1)
+    return np.column_stack([*means, *agreement, np.log1p(lengths), repetition, stutter]).astype(np.float32)
