@@ -7,6 +7,7 @@ All of it is built-in DataFrame functions, and no document is shuffled.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ _FULL_NAME = rf"(?=\p{{Lu}})(?!(?i:{'|'.join(OPENERS)}) ){_CAPITALIZED}(?: {_CAP
 _TOKEN = rf"[a-z]++[\p{{L}}\p{{M}}]*+|{_FULL_NAME}|[\p{{L}}\p{{M}}]++|\p{{N}}++(?:[.,]\p{{N}}++){{0,6}}|[%$€£¥°]++"
 
 # The filter in front of the join has at most 2^22 rows of two longs, however large the benchmark is.
-_FILTER_WORD = "shiftrightunsigned(key, 42)"
-_FILTER_BITS = "shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))"
+_FILTER_WORD = "shiftrightunsigned(pattern, 42)"
+_FILTER_BITS = "shiftleft(1L, int(pattern & 63)) | shiftleft(1L, int(shiftright(pattern, 6) & 63))"
 
 
 @dataclass(frozen=True)
@@ -91,14 +92,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     widths = [row[0] for row in item_windows.select(F.size("item_values")).distinct().collect()] or [rules.window]
     bloom = item_windows.groupBy(F.expr(f"{_FILTER_WORD} AS word")).agg(F.expr(f"bit_or({_FILTER_BITS}) AS bits"))
 
-    windows = F.array(*(F.struct(F.lit(width).alias("width"), _key(width, rules).alias("key")) for width in widths))
-    probes = (
+    placed = (
         with_template(over_all_cores(unique_texts(docs)))
-        .select("doc_id", "tokens", "template", F.posexplode_outer("template").alias("position", "symbol"))
-        .select("doc_id", "tokens", "position", F.inline(windows))
-        .join(F.broadcast(bloom), F.expr(f"word = {_FILTER_WORD} AND (({_FILTER_BITS}) & ~bits) = 0"), "left_semi")
-        .selectExpr("doc_id", "position", "key", "slice(tokens, position + 1, width) AS values")
+        .withColumn("width", F.explode(F.lit(widths)))
+        .select("doc_id", "tokens", "template", "width", F.posexplode_outer("template").alias("position", "symbol"))
     )
+    may_match = F.expr(f"word = {_FILTER_WORD} AND (({_FILTER_BITS}) & ~bits) = 0")
+    likely = _with_symbols(placed).join(F.broadcast(bloom), may_match, "left_semi")
+    probes = _with_key(likely, rules).select("doc_id", "position", "key", "values")
     return _leaks(_alignments(balanced_join(probes, item_windows, "key", costly=True)), rules)
 
 
@@ -128,13 +129,17 @@ def with_template(texts: DataFrame) -> DataFrame:
     return tokenized.withColumn("template", F.zip_with("tokens", codes, symbol))
 
 
-def _key(width: int, rules: LeakRules) -> Column:
-    """The hash of the window that starts at `position`."""
-    symbols = [f"get(template, position + {shift})" for shift in range(width)]
-    slots = " + ".join(f"if({symbol} >= {NUMBER} AND {symbol} <= {UNIT}, 1, 0)" for symbol in symbols)
-    verbatim = f"xxhash64(lower(array_join(slice(tokens, position + 1, {width}), '|')))"
-    key = f"if({slots} > {width - rules.min_fixed_tokens}, {verbatim}, xxhash64({', '.join(symbols)}))"
-    return F.expr(f"if(position + {width} <= size(template), {key}, NULL)")
+def _with_symbols(placed: DataFrame) -> DataFrame:
+    """Add the `symbols` of the window of `width` tokens at `position`, and their hash as `pattern`."""
+    symbols = F.slice("template", F.col("position") + 1, F.col("width"))
+    return placed.withColumn("symbols", symbols).withColumn("pattern", F.xxhash64("symbols"))
+
+
+def _with_key(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add each window's `values`, and its `key`: the pattern, or a hash of the values if it is nearly all slots."""
+    fixed = F.size(reduce(F.array_remove, (NUMBER, NAME, UNIT), F.col("symbols")))
+    key = F.when(fixed >= rules.min_fixed_tokens, F.col("pattern")).otherwise(F.xxhash64(F.lower(F.array_join("values", "|"))))
+    return windows.withColumn("values", F.slice("tokens", F.col("position") + 1, F.col("width"))).withColumn("key", key)
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -142,18 +147,22 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     text = whole_text()
     forms = F.array(text, F.lower(text), F.upper(text), F.initcap(text), F.regexp_replace(text, r"[\p{P}\s]+", " "))
     items = benchmark.select("item_id", F.explode(forms).alias("text")).distinct()
-    width = F.least(F.size("tokens"), F.lit(rules.window))
-    placed = with_template(items).withColumn("position", F.explode(F.sequence(F.lit(0), F.size("tokens") - width)))
-    usable = range(min(rules.min_item_tokens, rules.window), rules.window + 1)
-    return placed.select(
+    placed = (
+        with_template(items)
+        .where(F.size("tokens") >= rules.min_item_tokens)
+        .withColumn("width", F.least(F.size("tokens"), F.lit(rules.window)))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("width"))))
+    )
+    return _with_key(_with_symbols(placed), rules).selectExpr(
+        "key",
+        "pattern",
         "item_id",
-        F.xxhash64("text").alias("form"),
-        F.size("tokens").alias("item_tokens"),
-        F.col("position").alias("item_position"),
-        F.coalesce(*(F.when(width == size, _key(size, rules)) for size in usable)).alias("key"),
-        F.slice("tokens", F.col("position") + 1, width).alias("item_values"),
-        F.slice("template", F.col("position") + 1, width).alias("symbols"),
-    ).dropna(subset=["key"])
+        "xxhash64(text) AS form",
+        "size(tokens) AS item_tokens",
+        "position AS item_position",
+        "values AS item_values",
+        "symbols",
+    )
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
