@@ -35,8 +35,8 @@ OPENERS = """after all an and are as at before but by calculate can compute did
     given how if in is it on some suppose that the their then there these they this to was we what when where which
     while who why with you""".split()
 
-_CAPITALIZED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_FULL_NAME = rf"(?=\p{{Lu}})(?!(?i:{'|'.join(OPENERS)}) ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(OPENERS)})(?!\p{{L}}))[\p{{L}}\p{{M}}]++"
+_FULL_NAME = rf"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
 _TOKEN = rf"[a-z]++[\p{{L}}\p{{M}}]*+|{_FULL_NAME}|[\p{{L}}\p{{M}}]++|\p{{N}}++(?:[.,]\p{{N}}++){{0,6}}|[%$€£¥°]++"
 
 # The filter in front of the join has at most 2^22 rows of two longs, however large the benchmark is.
@@ -186,17 +186,25 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 
 def _leaks(alignments: DataFrame, rules: LeakRules) -> DataFrame:
-    def united(places: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_list(places)))).alias(places)
+    """Judge each item in the form that matches furthest, so that a part cannot hide an inconsistency of the whole."""
+
+    def united(places: str, counted: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(F.when(counted, F.col(places))))))
 
     values = F.least(*(F.size(F.array_distinct(f"bindings.{side}")) for side in ("original", "found")))
-    coverage = F.col("covered") / F.col("item_tokens")
+    consistent = values >= rules.min_consistency * F.size("bindings")
+    covered, verbatim = united("covered", consistent), united("verbatim", consistent)
+    evidence = F.struct(
+        (united("covered", F.lit(True)) / F.col("item_tokens")).alias("reach"),
+        (covered / F.col("item_tokens")).alias("coverage"),
+        (verbatim == covered).alias("unchanged"),
+        verbatim.alias("verbatim"),
+    )
     return (
-        alignments.where(values >= rules.min_consistency * F.size("bindings"))
-        .groupBy("doc_id", "item_id", "form", "item_tokens")
-        .agg(united("covered"), united("verbatim"))
-        .where((coverage >= rules.min_coverage) | (F.col("verbatim") >= rules.min_verbatim_tokens))
+        alignments.groupBy("doc_id", "item_id", "form", "item_tokens")
+        .agg(evidence.alias("evidence"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct(coverage.alias("coverage"), F.expr("verbatim = covered AS unchanged"))).alias("best"))
+        .agg(F.max("evidence").alias("best"))
+        .where(f"best.coverage >= {rules.min_coverage} OR best.verbatim >= {rules.min_verbatim_tokens}")
         .selectExpr("doc_id", "item_id", "best.coverage", "NOT best.unchanged AS reparameterised")
     )
