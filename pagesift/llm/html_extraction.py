@@ -21,6 +21,9 @@ from pagesift.llm.documents import over_all_cores, whole_text
 from pagesift.llm.html_blocks import FURNITURE, HEADLINE, IN_ARTICLE, LINKS, PROSE, BlockReader
 from pagesift.operators.joins import lookup_side
 
+# Blocks whose numbers of pages lie within this factor were probably reprinted together.
+_SAME_SPREAD = 1.25
+
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PARSED = (
     "host bigint, page_id bigint, url string, texts binary, kinds array<int>, flags array<tinyint>, depths array<int>"
@@ -196,27 +199,29 @@ class _Page:
         ]
 
     def template_blocks(self, spread: list[int], host_pages: int, rules: TemplateRules) -> list[bool]:
-        """Which blocks occur on clearly more pages than the page's own text does."""
-        rarest = 1.5 * self._own_spread(spread, rules)
+        """Which blocks repeat, and are either widespread or marked up unlike the page's own text."""
+        widespread = max(rules.body_share * host_pages, rules.min_article_pages if self._declared else 2)
+        own = self._own_spread(spread, widespread, rules)
+        fewest, most = 1 if self._declared else own / _SAME_SPREAD, own * _SAME_SPREAD
         own_kinds = {
             kind
             for kind, flag, pages in compress(zip(self._kinds, self._flags, spread), self._possible)
-            if pages <= rarest or flag & HEADLINE
+            if pages == 1 or fewest <= pages <= most or flag & HEADLINE
         }
-        widespread = max(rules.body_share * host_pages, rules.min_article_pages if self._declared else 2)
         return [
-            pages > rarest and (pages >= widespread or kind not in own_kinds) for kind, pages in zip(self._kinds, spread)
+            pages >= widespread and pages > most if kind in own_kinds else pages > 1
+            for kind, pages in zip(self._kinds, spread)
         ]
 
-    def _own_spread(self, spread: list[int], rules: TemplateRules) -> int:
-        """On how many pages the page's rarest substantial text occurs. It is over 1 for a reprint."""
-        tenth = sum(compress(self._sizes, self._possible)) / 10
-        missing = tenth if self._declared else min(tenth, rules.window)
-        for pages, size in sorted(compress(zip(spread, self._sizes), self._possible)):
-            missing -= size
-            if missing <= 0:
-                return pages
-        return 1
+    def _own_spread(self, spread: list[int], widespread: float, rules: TemplateRules) -> int:
+        """On how many pages the page's article occurs. Without enough unique text it is a reprint."""
+        blocks = list(compress(zip(self._sizes, spread), self._possible))
+        tenth = sum(size for size, _ in blocks) / 10
+        if sum(size for size, pages in blocks if pages == 1) >= (tenth if self._declared else min(tenth, rules.window)):
+            return 1
+        repeated = [(size, pages) for size, pages in blocks if pages > 1]
+        rarest = min(pages for _, pages in repeated)
+        return max((size, pages) for size, pages in repeated if pages < widespread or pages == rarest)[1]
 
     def article_blocks(self, repeated: list[bool]) -> list[bool]:
         """Which blocks stay. An undeclared article is the element around the headline and the longest unique block."""
