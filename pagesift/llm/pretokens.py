@@ -52,7 +52,7 @@ def default_tokenizer_path() -> str:
 class PieceCache:
     """A direct-mapped cache from pre-tokens, by 128-bit hash, to their encodings. When full, it starts over."""
 
-    def __init__(self, entries: int = 1 << 21, pool_bytes: int = 40 << 20):
+    def __init__(self, entries: int = 1 << 20, pool_bytes: int = 24 << 20):
         self._slots = np.zeros(2 * entries, [("check", np.uint64), ("entry", np.int32)])
         self._offsets, self._pool = np.zeros(entries + 1, np.int32), np.zeros(pool_bytes, np.uint8)
         self._count = 0
