@@ -12,9 +12,11 @@ from pagesift.functions.text import distinct_words
 from pagesift.operators.indexing import Vocabulary
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.partitioning import spread
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import materialize, row_count
 
 CATEGORY_SHARE = 0.1
+# A term's votes share one row, which this bounds.
+MAX_CATEGORIES = 20_000
 # Logarithms are stored as whole millionths. Their sums are exact, so equal texts get equal predictions.
 _UNIT = 1_000_000
 # Every page has this term, which no text can hold. Its evidence is the category's prior.
@@ -36,6 +38,8 @@ def train_categories(labelled_pages: DataFrame) -> DataFrame:
     features = _features(labelled_pages, "category")
     counts = materialize(features.groupBy("term", "category").agg(F.count("*").alias("uses")))
     sizes = materialize(counts.groupBy("category").agg(F.sum("uses").alias("size")))
+    if row_count(sizes) > MAX_CATEGORIES:
+        raise ValueError(f"{row_count(sizes)} categories are too many to learn; merge them to {MAX_CATEGORIES} or fewer.")
     all_uses = sizes.agg(F.sum("size")).first()[0] or 1
     terms = balanced_join(counts, sizes, "category").groupBy("term")
     terms = terms.agg(F.sum("uses").alias("df"), F.collect_list(F.struct("category", "uses", "size")).alias("users"))

@@ -8,18 +8,21 @@ with each of its cells. Only the document frequencies need an aggregation.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import distinct_words, has_words, word_counts, words
-from pagesift.operators.joins import lookup_side, narrowed
+from pagesift.operators.joins import balanced_join, lookup_side, narrowed
 from pagesift.operators.partitioning import spread
-from pagesift.sources.scratch import is_small, materialize
+from pagesift.settings import broadcast_bytes, rows_per_task
+from pagesift.sources.scratch import is_small, materialize, row_count
+from pagesift.sources.sizes import MAX_EXPANSION, size_metrics
 
-# The most terms of a large vocabulary that are broadcast.
-MAX_COMMON_TERMS = 200_000
+# Up to this many wanted terms are looked for in the raw bodies, before any is split into words.
+MAX_SCANNED_TERMS = 16
 # A posting segment covers this many consecutive ids, which bounds its length.
 SEGMENT_BITS = 20
 
@@ -94,10 +97,25 @@ class Vocabulary:
         """
         if is_small(self.terms):
             return rows.join(F.broadcast(self.terms), "term")
-        common = F.broadcast(self.terms.where(F.col("df") > self.cell_count / MAX_COMMON_TERMS))
-        rare = rows.join(common, "term", "left_anti").join(self.terms, "term")
+        common = F.broadcast(self.terms.where(F.col("df") > self._largest_rare_df))
+        rest = rows.join(common, "term", "left_anti")
+        if self._largest_rare_df > rows_per_task(rows.sparkSession):
+            rare = balanced_join(rest, self.terms, "term")
+        else:
+            rare = rest.join(lookup_side(self.terms), "term")
         return rows.join(common, "term").unionByName(rare)
 
+    @cached_property
+    def _largest_rare_df(self) -> int:
+        """The terms with a greater `df` than this fit a broadcast, by the measured bytes of their rows."""
+        levels = self.terms.groupBy(F.floor(F.log2("df"))).agg(F.max("df").alias("df"), *size_metrics(self.terms.schema))
+        room = MAX_EXPANSION * broadcast_bytes(self.terms.sparkSession)
+        for level in sorted(levels.collect(), key=lambda level: -level.df):
+            room -= level.decoded_bytes
+            if room < 0:
+                return level.df
+        return 0
+
     def weigh(self, cells: DataFrame) -> DataFrame:
         """Add the term statistics and the TF-IDF `weight` to matrix cells."""
         return self.attach(cells).withColumn("weight", F.col("tf") / F.col("word_count") * F.col("idf"))
@@ -144,8 +162,17 @@ def index_pages(pages: DataFrame, *keep: str, only: DataFrame | None = None) ->
     If only some terms will be looked up, pass a table with their `term` as `only`. Other cells are
     then dropped as the pages are read, provided that the table can be broadcast.
     """
-    cells = page_cells(pages, *keep)
-    return Index.of(materialize(cells if only is None else narrowed(cells, only, "term")), pages.count())
+    if only is None:
+        return Index.of(materialize(page_cells(pages, *keep)), pages.count())
+    only = materialize(only)
+    return Index.of(materialize(narrowed(page_cells(_mentioning(pages, only), *keep), only, "term")), pages.count())
+
+
+def _mentioning(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the pages that hold a wanted `term`."""
+    if row_count(wanted) > MAX_SCANNED_TERMS:
+        return pages
+    return pages.where(reduce(or_, (F.col("body").contains(row.term) for row in wanted.collect()), F.lit(False)))
 
 
 def corpus_totals(pages: DataFrame) -> DataFrame:

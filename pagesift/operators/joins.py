@@ -31,16 +31,19 @@ def balanced_join(
     rows = materialize(rows) if costly else rows
     hot = materialize(_hot_keys(rows, other, keys, how))
     if not row_count(hot):
-        return rows.join(other, keys, how)
+        return rows.join(lookup_side(other), keys, how)
     deal_rows = F.col("_deal_rows")
     left, right = _with_lane(rows, hot, keys, deal_rows), _with_lane(other, hot, keys, ~deal_rows)
-    return left.join(right, [*keys, "_lane"], how).drop("_lane")
+    return left.join(right.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:
-    """Store one side of a join that has no hot keys, and mark it for broadcast if it proves small."""
+    """Store one side of a join that has no hot keys, and mark it for broadcast if it proves small.
+
+    Otherwise it is marked for a merge join, or Spark might still broadcast it by the size of its files.
+    """
     frame = materialize(frame)
-    return F.broadcast(frame) if is_small(frame) else frame
+    return F.broadcast(frame) if is_small(frame) else frame.hint("merge")
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -57,12 +60,17 @@ def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     A few keys become a filter on the scan, which skips the other files and pages of a sorted table.
     """
-    keys = wanted.select(key).dropna().distinct()
-    few = [row[0] for row in keys.take(MAX_PUSHED_KEYS + 1)]
+    few = key_filter(wanted, key)
+    return rows.where(few) if few else balanced_join(rows, wanted.select(key).distinct(), key, "left_semi")
+
+
+def key_filter(wanted: DataFrame, key: str) -> str | None:
+    """A condition that Parquet scans can prune by, for the integer or string keys in `wanted`; None for too many."""
+    few = [row[0] for row in wanted.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
     if len(few) > MAX_PUSHED_KEYS:
-        return balanced_join(rows, keys, key, "left_semi")
+        return None
     literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in few)
-    return rows.where(f"{key} IN ({', '.join(literals)})" if few else "false")
+    return f"{key} IN ({', '.join(literals)})" if few else "false"
 
 
 def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parallelism for inputs that are small on disk but costly per row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPLIT_BYTES = 64 * 1024 * 1024
 
@@ -17,3 +17,8 @@ def spread(frame: DataFrame, key: str = "doc_id") -> DataFrame:
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's guess at a DataFrame's size; huge when it knows nothing."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a step gets that must not be coalesced: the session's shuffle partitions, or its cores."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pagesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from pagesift.sources.journal import Journal
@@ -25,6 +25,25 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+def assert_scalable(frame: DataFrame) -> None:
+    """No plan may pair all rows with all others, or call Python row by row."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")), plan
+
+
+@contextmanager
+def checking_written_plans() -> Iterator[None]:
+    """Apply `assert_scalable` to every DataFrame that is written, intermediate tables included."""
+    construct = DataFrameWriter.__init__
+
+    def checked(writer: DataFrameWriter, frame: DataFrame) -> None:
+        assert_scalable(frame)
+        construct(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", checked):
+        yield
+
+
 @contextmanager
 def stop_at_commit(journal: Journal, label: str, committed: bool = False) -> Iterator[None]:
     """Interrupt the write whose label contains `label`, just before its marker is made or just after."""

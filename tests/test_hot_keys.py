@@ -7,9 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagesift.operators.components import component_roots
+from pagesift.operators.indexing import Vocabulary
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.ranks import rank_rows, top_rows
+from pagesift.settings import BROADCAST_BYTES, broadcast_bytes
+from pagesift.sources.files import Folder
+from pagesift.sources.scratch import is_small, materialize
 from tests.comparing import plan_of, rows_of
+from tests.conditions import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +42,24 @@ def test_a_measured_small_side_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(balanced_join(skewed, spark.range(5).toDF("key"), "key"))
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
+    hits = materialize(spark.range(60_000_000).selectExpr("id div 1000 AS key", "id % 1000 * 7919 AS doc_id"))
+    assert Folder(spark, hits.inputFiles()[0].rpartition("/")[0]).size() < broadcast_bytes(spark)
+    joined = balanced_join(spark.range(3).toDF("key"), hits, "key")
+    assert not is_small(hits) and "BroadcastHashJoin" not in plan_of(joined)
+    assert joined.count() == 3_000
+
+
+def test_long_arrays_count_towards_a_broadcast(spark):
+    terms = spark.range(1, 9).selectExpr("string(id) AS term", "shiftleft(1L, int(id)) AS df")
+    wide = terms.withColumn("votes", F.expr("array_repeat(struct(repeat('x', 1000)), if(df > 64, 1, 1000))"))
+    with session_settings(spark, {BROADCAST_BYTES: "64k"}):
+        vocabulary = Vocabulary(materialize(wide.coalesce(1)))
+        attached = vocabulary.attach(terms.select("term"))
+        assert not is_small(vocabulary.terms) and "GreaterThan(df,64)" in plan_of(attached)
+        assert attached.count() == 8
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_ranks_in_slices_equal_a_window(skewed, split_everything, by):
     order = [F.desc("value"), F.asc("id")]
