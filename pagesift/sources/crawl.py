@@ -14,6 +14,7 @@ from pagesift.operators.joins import balanced_join
 from pagesift.sources.lines import read_lines
 from pagesift.sources.scratch import materialize
 from pagesift.sources.tables import PAGE_FIELDS
+from pagesift.sources.tree import read_tree
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_ID = "bad_id"
@@ -31,18 +32,20 @@ class Crawl(NamedTuple):
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `doc_id` and the page fields to each line. A malformed line gets a `reject_reason` and no id."""
-    needed = 1 + len(PAGE_FIELDS)
-    fields = F.col("fields")
-    complete = F.size(fields) >= needed
+    complete = F.size("fields") > len(PAGE_FIELDS)
     return (
-        lines.withColumn("fields", F.split(F.rtrim("raw_line", F.lit("|")), r"\|", needed + 1))
-        .withColumn("doc_id", F.when(complete, parse_integer(F.get(fields, 0))))
-        .withColumns({name: F.get(fields, place) for place, name in enumerate(PAGE_FIELDS, start=1)})
+        _with_fields(lines)
+        .withColumn("doc_id", F.when(complete, parse_integer(F.get("fields", 0))))
         .withColumn("reject_reason", F.when(~complete, TOO_FEW_FIELDS).when(F.isnull("doc_id"), BAD_ID))
         .drop("fields")
     )
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    split = lines.withColumn("fields", F.split(F.rtrim("raw_line", F.lit("|")), r"\|", len(PAGE_FIELDS) + 2))
+    return split.withColumns({name: F.get("fields", place) for place, name in enumerate(PAGE_FIELDS, start=1)})
+
+
 def repeated_ids(records: DataFrame) -> DataFrame:
     """The ids that more than one record has."""
     return records.groupBy("doc_id").agg(F.count("doc_id").alias("copies")).where("copies > 1").select("doc_id")
@@ -62,14 +65,21 @@ def reject_ids(records: DataFrame, repeated: DataFrame) -> Crawl:
 
 def validate_lines(lines: DataFrame) -> Crawl:
     """Sort a table of `(file_name, raw_line)` into pages and rejected lines. No line is lost."""
-    records = parse_lines(lines)
-    accepted, rejected = reject_ids(records, repeated_ids(records))
-    return Crawl(accepted.select("doc_id", *PAGE_FIELDS), rejected.select(*LINE_COLUMNS, "reject_reason"))
+    return _sorted_lines(parse_lines(lines))
 
 
 def read_crawl(spark: SparkSession, path: str) -> Crawl:
-    """Read and validate the bar-delimited files at `path`."""
-    return validate_lines(read_lines(spark, path))
+    """Read and validate the bar-delimited files at `path`.
+
+    The files are read once. Each line is stored beside its id, so that repeats are found from the ids alone.
+    """
+    lines = materialize(parse_lines(read_lines(spark, path)).drop(*PAGE_FIELDS))
+    return _sorted_lines(_with_fields(lines).drop("fields"))
+
+
+def _sorted_lines(records: DataFrame) -> Crawl:
+    accepted, rejected = reject_ids(records, repeated_ids(records))
+    return Crawl(accepted.select("doc_id", *PAGE_FIELDS), rejected.select(*LINE_COLUMNS, "reject_reason"))
 
 
 def read_crawl_records(spark: SparkSession, path: str) -> DataFrame:
@@ -80,14 +90,13 @@ def read_crawl_records(spark: SparkSession, path: str) -> DataFrame:
 def read_page_tree(spark: SparkSession, path: str) -> Crawl:
     """Read one page from every UTF-8 file below `path`. Its id is the file name up to the first dot.
 
-    Empty files are ignored, and so are hidden files and folders, as by all of Spark's readers.
+    Empty files are ignored. Names that begin with `_` or `.` count like any other.
     """
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where("length > 0")
-    doc_id = parse_integer(F.substring_index(F.substring_index("path", "/", -1), ".", 1))
+    doc_id = parse_integer(F.substring_index(F.substring_index("file_path", "/", -1), ".", 1))
     # Opening many small files is the costly part, so it is done once.
     records = materialize(
-        files.select(
-            F.col("path").alias("file_path"),
+        read_tree(spark, path).select(
+            "file_path",
             doc_id.alias("doc_id"),
             F.col("content").cast("string").alias("body"),
             F.when(doc_id.isNull(), BAD_ID).alias("reject_reason"),

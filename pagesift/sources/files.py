@@ -17,6 +17,10 @@ class Folder:
         """The absolute address, with its scheme."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def task_uri(self) -> str:
+        """The address as PyArrow spells it, for tasks that open files themselves."""
+        return self.uri().replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         """Whether there is a folder at this path."""
         return self._fs.isDirectory(self._path)

@@ -1,10 +1,14 @@
 """Text files as tables of `(file_name, raw_line)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.sources.journal import published_path
 
+_BYTE_ORDER_MARK = "\ufeff"
+# `monotonically_increasing_id` gives each partition this many ids.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def named_lines(text: DataFrame) -> DataFrame:
     """The rows of a batch or streaming text source, each with the file that it came from."""
@@ -12,5 +16,19 @@ def named_lines(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a text file, or of all files below a folder."""
+    """Every line of a text file, or of all files below a folder. A file's opening byte order mark is no text."""
     return named_lines(spark.read.text(published_path(spark, path), recursiveFileLookup=True))
+
+
+def write_lines(lines: DataFrame, folder: str, *grouped_by: str) -> None:
+    """Write each `raw_line` to text files in a new folder, so that `read_lines` gives every one back unchanged.
+
+    Lines that begin with U+FEFF go to files of their own, which open with a mark for the reader to drop.
+    """
+    marked, seen = F.col("raw_line").startswith(_BYTE_ORDER_MARK), Observation()
+    plain = lines.observe(seen, F.count_if(marked).alias("marked")).where(~marked)
+    plain.select(*grouped_by, "raw_line").write.partitionBy(*grouped_by).text(folder)
+    if seen.get["marked"]:
+        opening = F.when(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0, _BYTE_ORDER_MARK)
+        protected = lines.where(marked).select(F.concat_ws("", opening, "raw_line"))
+        protected.write.option("maxRecordsPerFile", 0).text(f"{folder}/marked")

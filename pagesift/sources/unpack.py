@@ -3,23 +3,21 @@
 import posixpath
 from collections.abc import Iterator
 
-import pyarrow.fs
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.operators.partitioning import spread
 from pagesift.sources.files import Folder
+from pagesift.sources.lines import write_lines
 from pagesift.sources.scratch import scratch_path
 
-# Names that Hadoop refuses or Spark skips as hidden, with the escapes that keep them readable.
-_ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])_|(?<=\._COPYING)_\z", "%5F"), (r"(?<![^/])\.", "%2E"))
-
 
 def unpack_lines(lines: DataFrame) -> str:
     """Write each `raw_line` to text files, grouped by `file_name` if there is one. Returns their folder."""
     folder = scratch_path(lines.sparkSession, "lines")
-    names = [column for column in lines.columns if column == "file_name"]
-    lines.select(*names, "raw_line").write.partitionBy(*names).text(folder)
+    write_lines(lines, folder, *(column for column in lines.columns if column == "file_name"))
     return folder
 
 
@@ -28,18 +26,20 @@ def unpack_files(files: DataFrame) -> str:
     path = scratch_path(files.sparkSession, "tree")
     folder = Folder(files.sparkSession, path)
     folder.create()
-    uri = folder.uri().replace("s3a://", "s3://", 1)
-
-    def write_files(rows: Iterator[Row]) -> None:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for file_path, content in rows:
-            target = f"{root}/{file_path}"
-            file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(target, compression=None) as stream:
-                stream.write(content)
-
-    readable = F.col("file_path")
-    for pattern, escape in _ESCAPES:
-        readable = F.regexp_replace(readable, pattern, escape)
-    spread(files, "file_path").select(readable, F.col("body").cast("binary")).foreachPartition(write_files)
+    uri = folder.task_uri()
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, root), made = fs.FileSystem.from_uri(uri), set()
+        for batch in batches:
+            targets = [f"{root}/{file_path}" for file_path in batch["file_path"].to_pylist()]
+            for parent in set(map(posixpath.dirname, targets)) - made:
+                file_system.create_dir(parent)
+                made.add(parent)
+            for target, content in zip(targets, batch["body"]):
+                with file_system.open_output_stream(target, compression=None) as stream:
+                    stream.write(content.as_buffer())
+            yield pa.record_batch({"written": [batch.num_rows]})
+
+    contents = spread(files, "file_path").select("file_path", F.col("body").cast("binary"))
+    contents.mapInArrow(write_files, "written bigint").write.format("noop").mode("append").save()
     return path

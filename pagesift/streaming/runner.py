@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.maintenance.changes import arrival_batches
 from pagesift.sources.files import Folder
-from pagesift.sources.lines import named_lines
+from pagesift.sources.lines import named_lines, read_lines, write_lines
 from pagesift.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -48,15 +49,34 @@ def start(stream: DataFrame, handle: BatchHandler, path: str, every: str | None
 
 def replay_events(events: DataFrame, key: str, handle: BatchHandler, path: str) -> None:
     """Feed a stored table of events to the streaming job at `path`, in order of arrival."""
-    stream = stream_events(events.sparkSession, _inbox(events.sparkSession, path), events.schema.toDDL())
-    _replay(arrival_batches(events, key, REPLAY_DELIVERIES), "parquet", stream, handle, path)
+    spark = events.sparkSession
+    stream = stream_events(spark, _inbox(spark, path), events.schema.toDDL())
+    for name, part in arrival_batches(events, key, REPLAY_DELIVERIES).items():
+        if not Folder(spark, f"{_inbox(spark, path)}/{name}").exists():
+            _land(spark, path, name, part.write.parquet)
+        start(stream, handle, path).awaitTermination()
 
 
 def replay_lines(lines: DataFrame, handle: BatchHandler, path: str) -> None:
-    """Feed a table of `(file_name, raw_line)` to the streaming job at `path`, as several sets of text files."""
-    turn = F.pmod(F.xxhash64("file_name", "raw_line"), F.lit(REPLAY_DELIVERIES))
-    parts = {f"lines-{number}": lines.where(turn == number).select("raw_line") for number in range(REPLAY_DELIVERIES)}
-    _replay(parts, "text", stream_lines(lines.sparkSession, _inbox(lines.sparkSession, path)), handle, path)
+    """Feed a table of `(file_name, raw_line)` to the streaming job at `path`, as several sets of text files.
+
+    Run again on a table that has grown, it delivers only the new lines. A line cannot be taken back,
+    so a table that lacks some of those delivered before is refused.
+    """
+    spark = lines.sparkSession
+    inbox = _inbox(spark, path)
+    new = lines.select("raw_line")
+    earlier = len(Folder(spark, inbox).names())
+    if earlier:
+        landed = read_lines(spark, inbox).select("raw_line")
+        if not landed.exceptAll(new).isEmpty():
+            raise ValueError(f"Lines that were delivered to {inbox} are no longer in the input. Use a new path.")
+        new = new.exceptAll(landed)
+    for number in range(REPLAY_DELIVERIES):
+        part = new.where(F.pmod(F.xxhash64("raw_line"), F.lit(REPLAY_DELIVERIES)) == number)
+        if not earlier or not part.isEmpty():
+            _land(spark, path, f"lines-{earlier}-{number}", partial(write_lines, part))
+        start(stream_lines(spark, inbox), handle, path).awaitTermination()
 
 
 def _inbox(spark: SparkSession, path: str) -> str:
@@ -64,15 +84,8 @@ def _inbox(spark: SparkSession, path: str) -> str:
     return f"{path}/inbox"
 
 
-def _replay(parts: dict[str, DataFrame], file_format: str, stream: DataFrame, handle: BatchHandler, path: str) -> None:
-    """Land each part in the inbox, and start the job from its checkpoint as a scheduler would.
-
-    A part appears in the inbox whole and only once, so a stopped replay can simply be run again.
-    """
-    spark = stream.sparkSession
-    for name, part in parts.items():
-        landing, draft = f"{_inbox(spark, path)}/{name}", f"{path}/drafts/{uuid.uuid4().hex}"
-        if not Folder(spark, landing).exists():
-            part.write.save(draft, file_format)
-            Folder(spark, draft).move_to(landing)
-        start(stream, handle, path).awaitTermination()
+def _land(spark: SparkSession, path: str, name: str, write: Callable[[str], None]) -> None:
+    """A delivery appears in the inbox whole or not at all, so a stopped replay can simply be run again."""
+    draft = f"{path}/drafts/{uuid.uuid4().hex}"
+    write(draft)
+    Folder(spark, draft).move_to(f"{_inbox(spark, path)}/{name}")

@@ -11,10 +11,14 @@ from pagesift.operators.joins import look_up
 from pagesift.plans import index_files as file_queries
 from pagesift.plans import matrix_sql
 from pagesift.sources import index_files
+from pagesift.sources.crawl import read_page_tree
 from pagesift.sources.files import Folder
 from pagesift.sources.journal import Journal, publish_table, read_published_table
-from pagesift.sources.scratch import materialize, scratch_path, scratch_scope
+from pagesift.sources.lines import read_lines
+from pagesift.sources.scratch import materialize, release, scratch_path, scratch_scope, scratch_step
 from pagesift.sources.search_index import read_search_index, write_search_index
+from pagesift.sources.tree import read_tree
+from pagesift.sources.unpack import unpack_lines
 from tests.comparing import plan_of, rows_of, sql_rows
 from tests.made_up_tables import AWKWARD_TERMS
 
@@ -53,6 +57,26 @@ def test_files_with_bad_or_repeated_ids_are_reported(spark, tmp_path):
     assert reasons == {"3": "duplicate_id", "03.txt": "duplicate_id", "note": "bad_id"}
 
 
+@pytest.mark.parametrize("files_per_task", [1, 100])
+def test_no_name_hides_a_file(spark, tmp_path, files_per_task):
+    names = ["1.txt", "_old/2.txt", ".x/3.txt", "_4.txt", "a:b/100%/c*/5.txt.gz", "_old/.y/6._COPYING_"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    files = read_tree(spark, str(tmp_path), files_per_task)
+    assert rows_of(files) == sorted((str(tmp_path / name), name.encode()) for name in names)
+    pages, rejected = read_page_tree(spark, str(tmp_path))
+    assert rows_of(pages, "doc_id") == [(1,), (2,), (3,), (5,), (6,)]
+    assert rows_of(rejected) == [(str(tmp_path / "_4.txt"), "bad_id")]
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["marked line first", "marked line last"])
+def test_a_line_keeps_its_byte_order_mark_in_any_position(spark, step):
+    rows = [("crawl", line) for line in ("\ufeff1|a", "\ufeff", "\ufeff\ufeff2|b", "", "3|c")[::step]]
+    folder = unpack_lines(spark.createDataFrame(rows, "file_name string, raw_line string").coalesce(1))
+    assert rows_of(read_lines(spark, folder), "raw_line") == sorted((line,) for _, line in rows)
+
+
 def test_damaged_archive_lines_are_quarantined(spark, tmp_path):
     # Made-up files with deliberately damaged lines.
     (tmp_path / "weights.txt").write_text("1,500,7,0.5\n,7,1\na,x,1\na,7,NaN\n")
@@ -130,6 +154,16 @@ def test_a_scope_frees_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_step_keeps_one_table_until_it_is_released_and_published_ones_stay(spark, tmp_path):
+    with scratch_step(spark) as keep:
+        inner = materialize(spark.range(3))
+        kept = keep(inner.where("id > 0"))
+    published = publish_table(kept, str(tmp_path))
+    release(kept, published)
+    folders = [Folder(spark, table.inputFiles()[0].rpartition("/")[0]) for table in (inner, kept, published)]
+    assert [folder.exists() for folder in folders] == [False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
