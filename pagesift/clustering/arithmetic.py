@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from pagesift.functions.ordering import DISTANCE_DECIMALS
+from pagesift.functions.ordering import DISTANCE_DECIMALS, rounded
 from pagesift.operators.sparse import SparseRows
 
 UNASSIGNED = -1
@@ -28,7 +28,7 @@ def nearest(rows: SparseRows, centres: Centres) -> tuple[np.ndarray, np.ndarray]
     least = np.full(len(rows.row_ids), np.inf)
     for number, centre in centres:
         shared, distances = distances_to(rows, centre)
-        closer = (shared > 0) & (distances.round(DISTANCE_DECIMALS) < least.round(DISTANCE_DECIMALS))
+        closer = (shared > 0) & (rounded(distances, DISTANCE_DECIMALS) < rounded(least, DISTANCE_DECIMALS))
         owners[closer], least[closer] = number, distances[closer]
     return owners, least
 

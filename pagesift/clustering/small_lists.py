@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pagesift.clustering.arithmetic import UNASSIGNED, means, nearest, term_totals
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import draw_order
-from pagesift.functions.ordering import SCORE_DECIMALS
+from pagesift.functions.ordering import SCORE_DECIMALS, rounded
 from pagesift.operators.sparse import SparseRows
 
 _SCHEMA = (
@@ -45,7 +45,7 @@ def _cluster_list(hits: pa.Table, options: KMeansOptions) -> pa.Table:
     labels, label_weights = np.zeros(page_count, int), np.zeros(page_count)
     for number, totals, _ in term_totals(rows, owners):
         candidates = np.where(meaningful, totals, np.nan) if options.clean_labels else totals
-        labels[number] = np.nanargmax(candidates.round(SCORE_DECIMALS))
+        labels[number] = np.nanargmax(rounded(candidates, SCORE_DECIMALS))
         label_weights[number] = totals[labels[number]]
 
     seed_rows = pa.array(owners, mask=owners == UNASSIGNED)

@@ -4,6 +4,7 @@ The order of a distributed sum varies, and with it the last bits of the result.
 therefore rounded before they are compared, and an id or term settles the ties.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +13,12 @@ TOTAL_DECIMALS = 9
 DISTANCE_DECIMALS = 15
 
 
+def rounded(values: np.ndarray, decimals: int) -> np.ndarray:
+    """Round inside a task as Spark does: halves go away from zero, where NumPy would take the even digit."""
+    scale = 10.0**decimals
+    return np.trunc(values * scale + np.copysign(0.5, values)) / scale
+
+
 def highest(value: Column | str, then: Column | str, decimals: int = SCORE_DECIMALS) -> list[Column]:
     """Order by `value` descending, with ties going to the lowest `then`."""
     return [F.round(value, decimals).desc(), F.asc(then)]
