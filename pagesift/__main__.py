@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.jobs.indexer import index_corpus, index_folder
-from pagesift.jobs.searcher import rank_from_archive, rank_from_index, search_corpus
+from pagesift.jobs.searcher import rank_from_archive, rank_from_index, search_archive, search_corpus
+from pagesift.operators.scoring import SCORERS
 from pagesift.plans.catalog import all_queries
 from pagesift.session import build_session
 from pagesift.sources.journal import publish_table, published_path
@@ -20,15 +21,17 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = (spark, args.weights, args.norms, _queries(spark, args))
     if args.archive_quarantine:
-        hits = rank_from_archive(spark, args.weights, args.norms, _queries(spark, args), args.archive_quarantine)
+        hits = rank_from_archive(*inputs, args.archive_quarantine, SCORERS[args.scorer], args.limit)
     else:
-        hits = rank_from_index(spark, args.weights, args.norms, _queries(spark, args))
+        hits = rank_from_index(*inputs, SCORERS[args.scorer], args.limit)
     _deliver(hits, args.output, "query_id", "rank")
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
-    results = search_corpus(spark, args.corpus, args.weights, args.norms, _queries(spark, args))
+    inputs = (spark, args.corpus, args.weights, args.norms, _queries(spark, args))
+    results = search_archive(*inputs, args.archive_quarantine) if args.archive_quarantine else search_corpus(*inputs)
     if args.lines:
         write_result_lines(results, args.lines)
         print(published_path(spark, args.lines))
@@ -73,10 +76,12 @@ def _parser() -> argparse.ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--query", help="one query string")
         source.add_argument("--queries", help="Parquet table of (query_id, query_text)")
+        command.add_argument("--archive-quarantine", help="read old unquoted files, and put their damaged lines here")
 
     index.add_argument("quarantine", help="where rejected records go")
     index.add_argument("--file-per-page", action="store_true", help="the crawl is a tree with one file per page")
-    rank.add_argument("--archive-quarantine", help="read old unquoted files, and put their damaged lines here")
+    rank.add_argument("--scorer", choices=SCORERS, default="cosine", help="how hits are scored (default: cosine)")
+    rank.add_argument("--limit", type=int, help="return only this many hits per query")
     rank.add_argument("--output", help=output_help)
     target = search.add_mutually_exclusive_group()
     target.add_argument("--output", help=output_help)

@@ -10,9 +10,9 @@ from pagesift.clustering.small_lists import cluster_small_lists
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.operators.indexing import Index
 from pagesift.operators.joins import balanced_join, narrowed
-from pagesift.operators.queries import once_per_word_bag
+from pagesift.operators.queries import once_per_word_bag, query_vectors
 from pagesift.operators.retrieval import hits_in
-from pagesift.operators.scoring import rank_hits
+from pagesift.operators.scoring import rank_hits, score_hits
 from pagesift.operators.sparse import pack_pages
 from pagesift.sources.scratch import is_small, materialize
 
@@ -66,6 +66,15 @@ def rank_and_cluster(scores: DataFrame, weights: DataFrame, options: KMeansOptio
     return rank_hits(scores).join(cluster_lists(scores, weights, options), HIT_KEY)
 
 
+def rank_and_cluster_queries(weights: DataFrame, queries: DataFrame) -> DataFrame:
+    """Score, rank and cluster the hits of a table of queries. Queries with the same words are worked out once."""
+
+    def answer(distinct: DataFrame) -> DataFrame:
+        return rank_and_cluster(score_hits(weights, query_vectors(distinct)), weights)
+
+    return once_per_word_bag(queries, answer)
+
+
 def distances_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> DataFrame:
     """`shared_terms` and `distance` of every hit and each centre of its query that it shares a term with."""
     centres = materialize(centres)

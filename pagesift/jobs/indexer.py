@@ -2,34 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesift.operators.indexing import index_pages
+from pagesift.jobs.overlap import alongside
+from pagesift.operators.indexing import Index, cells_of, count_words
+from pagesift.operators.partitioning import spread, task_count
 from pagesift.sources.archive import read_archive
-from pagesift.sources.crawl import Crawl, read_crawl, read_page_tree
-from pagesift.sources.index_files import IndexFiles, write_index_files
+from pagesift.sources.crawl import read_crawl, read_page_tree
+from pagesift.sources.index_files import IndexFiles, new_build, write_index_files
 from pagesift.sources.journal import publish_table
 from pagesift.sources.reporting import quarantine
-from pagesift.sources.scratch import scratch_scope
+from pagesift.sources.scratch import materialize, row_count, scratch_scope, store
+from pagesift.sources.search_index import LookupTables, in_term_order
 
 
 def load_corpus(spark: SparkSession, corpus_path: str, pages_path: str, quarantine_path: str) -> DataFrame:
     """Store the valid lines of a crawl as a typed page table, and return it. The rest is quarantined."""
-    crawl = read_crawl(spark, corpus_path)
-    quarantine(crawl.rejected, quarantine_path)
-    return publish_table(crawl.pages, pages_path)
+    with scratch_scope(spark):
+        crawl = read_crawl(spark, corpus_path)
+        with alongside(spark, lambda: quarantine(crawl.rejected, quarantine_path)):
+            return publish_table(crawl.pages, pages_path)
 
 
 def index_corpus(
-    spark: SparkSession, corpus_path: str, weights_path: str, norms_path: str, quarantine_path: str
+    spark: SparkSession, corpus_path: str, weights_path: str, norms_path: str, quarantine_path: str, lookup: bool = True
 ) -> None:
-    """Write the weights and norms files of a bar-delimited crawl."""
-    _index_crawl(read_crawl(spark, corpus_path), weights_path, norms_path, quarantine_path)
+    """Write the weights and norms files of a bar-delimited crawl.
+
+    With `lookup`, sorted copies are stored beside them, so that searches need not parse either or the crawl.
+    """
+    with scratch_scope(spark):
+        crawl = read_crawl(spark, corpus_path)
+        with alongside(spark, lambda: quarantine(crawl.rejected, quarantine_path)):
+            (_write_files_and_copies if lookup else _write_files)(crawl.pages, weights_path, norms_path)
 
 
 def index_folder(
     spark: SparkSession, folder_path: str, weights_path: str, norms_path: str, quarantine_path: str
 ) -> None:
     """Write the weights and norms files of a folder tree that has one file per page."""
-    _index_crawl(read_page_tree(spark, folder_path), weights_path, norms_path, quarantine_path)
+    with scratch_scope(spark):
+        crawl = read_page_tree(spark, folder_path)
+        with alongside(spark, lambda: quarantine(crawl.rejected, quarantine_path)):
+            _write_files(crawl.pages, weights_path, norms_path)
 
 
 def import_archive(spark: SparkSession, weights_path: str, norms_path: str, output_path: str) -> IndexFiles:
@@ -40,8 +53,22 @@ def import_archive(spark: SparkSession, weights_path: str, norms_path: str, outp
     return IndexFiles(publish_table(weights, f"{output_path}/weights"), publish_table(norms, f"{output_path}/norms"))
 
 
-def _index_crawl(crawl: Crawl, weights_path: str, norms_path: str, quarantine_path: str) -> None:
-    quarantine(crawl.rejected, quarantine_path)
-    with scratch_scope(crawl.pages.sparkSession):
-        index = index_pages(crawl.pages)
-        write_index_files(IndexFiles(index.weights, index.norms), weights_path, norms_path)
+def _write_files(pages: DataFrame, weights_path: str, norms_path: str) -> None:
+    counted = materialize(count_words(spread(pages.select("doc_id", "body"))).drop("body"))
+    write_index_files(_files_of(counted), weights_path, norms_path)
+
+
+def _write_files_and_copies(pages: DataFrame, weights_path: str, norms_path: str) -> None:
+    spark, build = pages.sparkSession, new_build()
+    ordered = pages.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id")
+    with LookupTables.journal(spark, weights_path).entry(label=build) as folder:
+        weights, norms = _files_of(store(count_words(ordered), f"{folder}/pages"))
+        by_page = store(weights.sortWithinPartitions("doc_id"), f"{folder}/by_page")
+        with alongside(spark, lambda: in_term_order(by_page).write.parquet(f"{folder}/by_term")):
+            write_index_files(IndexFiles(by_page, norms), weights_path, norms_path, build)
+
+
+def _files_of(counted: DataFrame) -> IndexFiles:
+    """The page count, the norms and the cells all come from the stored, counted pages."""
+    weights = Index.of(cells_of(counted), row_count(counted)).weights
+    return IndexFiles(weights.select("term", "doc_id", "weight", "norm_sq"), counted.where("word_count > 0"))

@@ -7,65 +7,129 @@ from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.fields import DATE_PARTS
 from pagesift.functions.snippets import DEFAULT_STYLE, SnippetStyle
-from pagesift.operators.joins import narrowed
+from pagesift.jobs.overlap import alongside
+from pagesift.operators.joins import key_filter, narrowed
 from pagesift.operators.presentation import present_hits
-from pagesift.operators.queries import query_vectors, single_query
-from pagesift.operators.scoring import rank_hits, score_hits
+from pagesift.operators.queries import once_per_word_bag, query_vectors, single_query
+from pagesift.operators.scoring import COSINE, Scorer, rank_hits, score_hits
+from pagesift.operators.top_hits import top_hits
 from pagesift.sources.archive import read_archive
-from pagesift.sources.crawl import read_crawl_records
-from pagesift.sources.index_files import IndexFiles, read_index_files
+from pagesift.sources.crawl import read_crawl, read_crawl_records
+from pagesift.sources.index_files import IndexFiles, latest_build, read_index_files
 from pagesift.sources.reporting import quarantine
 from pagesift.sources.scratch import materialize
+from pagesift.sources.search_index import LookupTables
 
 RESULT_COLUMNS = (*HIT_KEY, "rank", "score", "title", "url", *DATE_PARTS, "cluster_id", "label", "snippet")
 
 
-def build_results(
-    scores: DataFrame,
-    weights: DataFrame,
-    pages: DataFrame,
-    queries: DataFrame,
+def search_corpus(
+    spark: SparkSession,
+    corpus_path: str,
+    weights_path: str,
+    norms_path: str,
+    queries: DataFrame | str,
     options: KMeansOptions = DEFAULT_OPTIONS,
     style: SnippetStyle = DEFAULT_STYLE,
 ) -> DataFrame:
-    """Rank, cluster and label scored hits, and add their titles, addresses, dates and snippets."""
-    return present_hits(rank_and_cluster(scores, weights, options), pages, queries, style).select(*RESULT_COLUMNS)
+    """The full search of an indexed crawl, for a table of queries or one query string.
 
+    It looks terms and hits up in the sorted copies of the index and the crawl. Only if the indexer wrote
+    none does it parse the text files.
+    """
+    queries, copies = _as_table(spark, queries), _copies(spark, weights_path, norms_path)
+    if copies is None:
+        clustered = _clustered_from_files(read_index_files(spark, weights_path, norms_path), queries, options)
+        return present_hits(clustered, read_crawl_records(spark, corpus_path), queries, style).select(*RESULT_COLUMNS)
 
-def search_corpus(
+    def answer(distinct: DataFrame) -> DataFrame:
+        vectors = query_vectors(distinct)
+        scores = materialize(score_hits(_cells_in_copies(copies, vectors), vectors))
+        found = key_filter(scores, "doc_id") or "true"
+        clustered = rank_and_cluster(scores, copies.by_page.where(found), options)
+        return present_hits(clustered, copies.pages.where(found), distinct, style).select(*RESULT_COLUMNS)
+
+    return once_per_word_bag(queries, answer)
+
+
+def search_archive(
     spark: SparkSession,
     corpus_path: str,
     weights_path: str,
     norms_path: str,
     queries: DataFrame | str,
+    quarantine_path: str,
     options: KMeansOptions = DEFAULT_OPTIONS,
     style: SnippetStyle = DEFAULT_STYLE,
 ) -> DataFrame:
-    """The full search of an indexed crawl, for a table of queries or one query string."""
-    queries = _as_table(spark, queries)
-    files = read_index_files(spark, weights_path, norms_path)
-    pages = read_crawl_records(spark, corpus_path)
-    return build_results(_score(files, queries), files.weights, pages, queries, options, style)
+    """The full search straight from old unquoted index files, setting their damaged lines aside.
 
+    Such an index may know pages that the crawl lacks. Their title, address, date and snippet are null.
+    """
+    queries, archive = _as_table(spark, queries), read_archive(spark, weights_path, norms_path)
+    with alongside(spark, lambda: quarantine(archive.rejected(), quarantine_path)):
+        weights, norms = archive.index_files()
+        files = IndexFiles(materialize(weights.sortWithinPartitions("doc_id")), norms)
+        clustered = materialize(_clustered_from_files(files, queries, options))
+    records = present_hits(clustered.select(*HIT_KEY), read_crawl(spark, corpus_path).pages, queries, style)
+    return clustered.join(records, HIT_KEY, "left").select(*RESULT_COLUMNS)
 
-def rank_from_index(spark: SparkSession, weights_path: str, norms_path: str, queries: DataFrame | str) -> DataFrame:
-    """Rank every hit from the weights and norms files alone."""
-    return rank_hits(_score(read_index_files(spark, weights_path, norms_path), _as_table(spark, queries)))
+
+def rank_from_index(
+    spark: SparkSession,
+    weights_path: str,
+    norms_path: str,
+    queries: DataFrame | str,
+    scorer: Scorer = COSINE,
+    limit: int | None = None,
+) -> DataFrame:
+    """Rank every hit, or each query's `limit` best, from the stored index alone."""
+    vectors, copies = query_vectors(_as_table(spark, queries)), _copies(spark, weights_path, norms_path)
+    if copies is None:
+        cells = _cells_in_files(read_index_files(spark, weights_path, norms_path), vectors)
+    else:
+        cells = _cells_in_copies(copies, vectors)
+    return _ranked(cells, vectors, scorer, limit)
 
 
 def rank_from_archive(
-    spark: SparkSession, weights_path: str, norms_path: str, queries: DataFrame | str, quarantine_path: str
+    spark: SparkSession,
+    weights_path: str,
+    norms_path: str,
+    queries: DataFrame | str,
+    quarantine_path: str,
+    scorer: Scorer = COSINE,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Rank every hit from old unquoted index files, setting their damaged lines aside."""
+    """Like `rank_from_index`, but from old unquoted index files, setting their damaged lines aside."""
     archive = read_archive(spark, weights_path, norms_path)
-    quarantine(archive.rejected(), quarantine_path)
-    return rank_hits(_score(archive.index_files(), _as_table(spark, queries)))
+    with alongside(spark, lambda: quarantine(archive.rejected(), quarantine_path)):
+        vectors = query_vectors(_as_table(spark, queries))
+        return _ranked(_cells_in_files(archive.index_files(), vectors), vectors, scorer, limit)
+
+
+def _copies(spark: SparkSession, weights_path: str, norms_path: str) -> LookupTables | None:
+    return LookupTables.of_build(spark, weights_path, latest_build(spark, weights_path, norms_path)[0])
+
+
+def _cells_in_copies(copies: LookupTables, vectors: DataFrame) -> DataFrame:
+    return copies.by_term.where(key_filter(vectors, "term") or "true")
+
+
+def _cells_in_files(files: IndexFiles, vectors: DataFrame) -> DataFrame:
+    return IndexFiles(materialize(narrowed(files.weights, vectors, "term")), files.norms).joined()
+
+
+def _ranked(cells: DataFrame, vectors: DataFrame, scorer: Scorer, limit: int | None) -> DataFrame:
+    return rank_hits(score_hits(cells, vectors, scorer)) if limit is None else top_hits(cells, vectors, limit, scorer)
+
 
+def _clustered_from_files(files: IndexFiles, queries: DataFrame, options: KMeansOptions) -> DataFrame:
+    def answer(distinct: DataFrame) -> DataFrame:
+        vectors = query_vectors(distinct)
+        return rank_and_cluster(score_hits(_cells_in_files(files, vectors), vectors), files.weights, options)
 
-def _score(files: IndexFiles, queries: DataFrame) -> DataFrame:
-    vectors = query_vectors(queries)
-    asked = materialize(narrowed(files.weights, vectors, "term"))
-    return score_hits(IndexFiles(asked, files.norms).joined(), vectors)
+    return once_per_word_bag(queries, answer)
 
 
 def _as_table(spark: SparkSession, queries: DataFrame | str) -> DataFrame:

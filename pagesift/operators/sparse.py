@@ -28,7 +28,7 @@ def pack_pages(weights: DataFrame) -> DataFrame:
                 {
                     "doc_id": doc_ids[bounds[:-1]],
                     "cells": np.diff(bounds).astype(np.int64),
-                    "terms": pc.binary_join(pa.ListArray.from_arrays(bounds, batch["term"]), " "),
+                    "terms": pc.binary_join(pa.ListArray.from_arrays(bounds, batch["term"]), "\n"),
                     "weights": _as_bytes(np.asarray(batch["weight"]), bounds),
                     "meaningful": _as_bytes(np.asarray(batch["meaningful"]), bounds),
                 }
@@ -57,7 +57,7 @@ class SparseRows:
     @classmethod
     def from_pages(cls, pages: pa.Table) -> "SparseRows":
         """Unfold rows of `pack_pages`. The result does not depend on their order."""
-        encoded = pc.split_pattern(pages["terms"].combine_chunks(), " ").flatten().dictionary_encode()
+        encoded = pc.split_pattern(pages["terms"].combine_chunks(), "\n").flatten().dictionary_encode()
         columns = (pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1)[encoded.indices.to_numpy()]
         meaningful = np.zeros(len(encoded.dictionary), bool)
         meaningful[columns] = np.frombuffer(b"".join(pages["meaningful"].to_pylist()), bool)

@@ -7,14 +7,13 @@ from pagesift.clustering.hits import (
     cluster_lists,
     cluster_queries,
     describe_clusters,
-    rank_and_cluster,
+    rank_and_cluster_queries,
     summarize_clusters,
 )
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.operators.indexing import index_pages
 from pagesift.operators.queries import query_vectors
-from pagesift.operators.scoring import score_hits
 from pagesift.operators.top_hits import top_hits
 from pagesift.sources.scratch import scratch_path
 from pagesift.sources.tables import per_search, read_pages, read_queries, read_saved_searches
@@ -49,8 +48,7 @@ def cluster_hits_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result cluster's label, size and best hit, for a sidebar."""
     weights = index_pages(read_pages(spark, data_dir)).weights
-    scores = score_hits(weights, query_vectors(read_queries(spark, data_dir)))
-    return summarize_clusters(rank_and_cluster(scores, weights))
+    return summarize_clusters(rank_and_cluster_queries(weights, read_queries(spark, data_dir)))
 
 
 def cluster_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def build_index(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     work_dir = work_dir or scratch_path(spark, "index")
     index_paths = (f"{work_dir}/weights", f"{work_dir}/norms")
     corpus = unpack_lines(read_table(spark, data_dir, "corpus_lines"))
-    index_corpus(spark, corpus, *index_paths, f"{work_dir}/quarantine")
+    index_corpus(spark, corpus, *index_paths, f"{work_dir}/quarantine", lookup=False)
     return read_index_files(spark, *index_paths).joined()
 
 

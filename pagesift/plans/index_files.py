@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagesift.jobs.indexer import import_archive
 from pagesift.jobs.searcher import rank_from_archive
 from pagesift.operators.indexing import index_pages, page_norms, page_terms, posting_lists, posting_segments
+from pagesift.operators.scoring import ADDITIVE
 from pagesift.sources import archive
 from pagesift.sources.index_files import read_postings, write_norms, write_postings, write_weights
 from pagesift.sources.lines import read_lines
@@ -85,5 +86,13 @@ def search_index_files(spark: SparkSession, data_dir: str, work_dir: str | None
     return per_search(hits, "doc_id", "score", "rank")
 
 
+def top_k_from_index_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each saved search's ten best pages by the additive score, from the archived index files alone."""
+    quarantine_path = f"{work_dir or scratch_path(spark, 'archive')}/quarantine"
+    searches = read_saved_searches(spark, data_dir)
+    hits = rank_from_archive(spark, *_archive_files(spark, data_dir), searches, quarantine_path, ADDITIVE, limit=10)
+    return per_search(hits, "doc_id", "score", "rank")
+
+
 def _archive_files(spark: SparkSession, data_dir: str) -> list[str]:
     return [unpack_lines(read_table(spark, data_dir, name)) for name in ("archive_weights", "archive_norms")]

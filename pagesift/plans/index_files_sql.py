@@ -4,7 +4,7 @@ from pagesift.plans.shared_sql import RANKING, SAVED_SEARCHES, WEB_INDEX, statem
 
 _ID_AND_NUMBER = r"([+-]?[0-9]+),([0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)$"
 
-_ARCHIVE = f"""
+ARCHIVE_LINES = f"""
 weight_lines AS (
     SELECT part.term, try_cast(part.id AS BIGINT) AS doc_id, try_cast(part.number AS DOUBLE) AS weight
     FROM (SELECT regexp_extract(raw_line, '^(.+),{_ID_AND_NUMBER}', ['term', 'id', 'number']) AS part
@@ -32,14 +32,14 @@ POSTINGS_EXPORT = statement(
     select="SELECT term, list(doc_id ORDER BY doc_id) AS doc_ids, count(*) AS doc_count FROM counts GROUP BY term",
 )
 
-WEIGHTS_READ = statement(_ARCHIVE, select="SELECT * FROM valid_weights")
+WEIGHTS_READ = statement(ARCHIVE_LINES, select="SELECT * FROM valid_weights")
 
-NORMS_READ = statement(_ARCHIVE, select="SELECT * FROM valid_norms")
+NORMS_READ = statement(ARCHIVE_LINES, select="SELECT * FROM valid_norms")
 
-ARCHIVE_INDEX_IMPORT = statement(_ARCHIVE, select="SELECT * FROM valid_weights LEFT JOIN valid_norms USING (doc_id)")
+ARCHIVE_INDEX_IMPORT = statement(ARCHIVE_LINES, select="SELECT * FROM valid_weights LEFT JOIN valid_norms USING (doc_id)")
 
 ARCHIVE_INDEX_AUDIT = statement(
-    _ARCHIVE,
+    ARCHIVE_LINES,
     """in_weights AS (
         SELECT doc_id, count(*) AS lines, count(DISTINCT term) AS terms, count(DISTINCT (term, weight)) AS values
         FROM weight_lines GROUP BY doc_id)""",
@@ -53,10 +53,15 @@ ARCHIVE_INDEX_AUDIT = statement(
     FROM in_weights AS w FULL JOIN in_norms AS n USING (doc_id)""",
 )
 
-SEARCH_INDEX_FILES = statement(
-    _ARCHIVE,
-    "weights AS (SELECT * FROM valid_weights JOIN valid_norms USING (doc_id))",
-    SAVED_SEARCHES,
-    RANKING,
-    select="SELECT query_id AS search_id, doc_id, score, rank FROM ranked",
+_ARCHIVE_RANKING = ",".join(
+    [ARCHIVE_LINES, "weights AS (SELECT * FROM valid_weights JOIN valid_norms USING (doc_id))", SAVED_SEARCHES, RANKING]
+)
+
+SEARCH_INDEX_FILES = statement(_ARCHIVE_RANKING, select="SELECT query_id AS search_id, doc_id, score, rank FROM ranked")
+
+TOP_K_FROM_INDEX_FILES = statement(
+    _ARCHIVE_RANKING,
+    select="""
+    SELECT query_id AS search_id, doc_id, additive AS score, additive_rank AS rank
+    FROM ranked WHERE additive_rank <= 10""",
 )

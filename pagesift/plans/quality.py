@@ -6,13 +6,11 @@ from pagesift.clustering.hits import cluster_queries
 from pagesift.operators.indexing import index_pages
 from pagesift.operators.queries import once_per_word_bag, query_vectors
 from pagesift.operators.retrieval import weighted_matches
-from pagesift.operators.scoring import ADDITIVE, COSINE
+from pagesift.operators.scoring import ADDITIVE, COSINE, SCORERS
 from pagesift.operators.top_hits import top_hits
 from pagesift.reports.quality import PAGE_SIZE, category_purity, compare_scorers, grade_rankings, judged_gains
 from pagesift.sources.tables import read_pages, read_queries, read_table
 
-SCORERS = {"cosine": COSINE, "additive": ADDITIVE}
-
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query, how far the default and the additive score agree."""

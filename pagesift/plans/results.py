@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.clustering.hits import rank_and_cluster_queries
 from pagesift.functions import fields
 from pagesift.jobs.indexer import index_corpus
-from pagesift.jobs.searcher import build_results, search_corpus
+from pagesift.jobs.searcher import search_corpus
 from pagesift.operators.indexing import index_pages
 from pagesift.operators.presentation import count_facets, fetch_pages, locate_keywords, present_hits
-from pagesift.operators.queries import query_vectors
 from pagesift.operators.retrieval import best_per_site, find_hits
-from pagesift.operators.scoring import score_hits
 from pagesift.sources.result_lines import read_result_lines, write_result_lines
 from pagesift.sources.scratch import scratch_path
 from pagesift.sources.tables import per_search, read_pages, read_queries, read_saved_searches, read_table
@@ -37,9 +36,8 @@ def results_export(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Search `web_pages`, write every labelled hit as a bar-separated line, and read the lines back."""
     work_dir = work_dir or scratch_path(spark, "results")
     pages, queries = read_pages(spark, data_dir), read_queries(spark, data_dir)
-    weights = index_pages(pages).weights
-    scores = score_hits(weights, query_vectors(queries))
-    write_result_lines(build_results(scores, weights, pages, queries), work_dir)
+    clustered = rank_and_cluster_queries(index_pages(pages).weights, queries)
+    write_result_lines(present_hits(clustered, pages, queries), work_dir)
     return read_result_lines(spark, work_dir)
 
 

@@ -5,11 +5,12 @@ from pagesift.plans.shared_sql import BATCH_RANKING, SAVED_RANKING, SITE, SNIPPE
 
 _CRAWL_RANKING = ",".join([shared.CRAWL_PAGES, shared.INDEX, shared.BATCH_QUERIES, shared.RANKING])
 
-_RESULTS = f"""{SNIPPETS}, {shared.ALL_HITS}, {shared.kmeans(3)},
+RESULTS = f"""{SNIPPETS}, {shared.ALL_HITS}, {shared.kmeans(3)},
 results AS (
-    SELECT query_id, doc_id, rank, score, title, url, {shared.DATE_PARTS}, cluster_id, label, snippet
-    FROM clustered JOIN ranked USING (query_id, doc_id) JOIN snippets USING (query_id, doc_id)
-        JOIN corpus USING (doc_id))"""
+    SELECT query_id, doc_id, rank, score, title, url, {shared.DATE_PARTS}, cluster_id, label,
+        CASE WHEN body IS NOT NULL THEN coalesce(snippet, '') END AS snippet
+    FROM clustered JOIN ranked USING (query_id, doc_id) LEFT JOIN snippets USING (query_id, doc_id)
+        LEFT JOIN corpus USING (doc_id))"""
 
 _RESULT_LINES = r"""
 SELECT query_id, doc_id, rank,
@@ -18,11 +19,11 @@ SELECT query_id, doc_id, rank,
         lambda field: regexp_replace(coalesce(field, ''), '[|\r\n]', ' ', 'g')), '|') || '||' AS result_line
 FROM results"""
 
-SEARCH = statement(_CRAWL_RANKING, _RESULTS, select="SELECT * FROM results")
+SEARCH = statement(_CRAWL_RANKING, RESULTS, select="SELECT * FROM results")
 
-RESULTS_WRITE = statement(_CRAWL_RANKING, _RESULTS, select=_RESULT_LINES)
+RESULTS_WRITE = statement(_CRAWL_RANKING, RESULTS, select=_RESULT_LINES)
 
-RESULTS_EXPORT = statement(BATCH_RANKING, _RESULTS, select=_RESULT_LINES)
+RESULTS_EXPORT = statement(BATCH_RANKING, RESULTS, select=_RESULT_LINES)
 
 DATE_PARTS = f"SELECT doc_id, {shared.DATE_PARTS} FROM web_pages"
 

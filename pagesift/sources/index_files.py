@@ -76,25 +76,36 @@ def read_norms(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(published_path(spark, path), schema=NORMS_SCHEMA, mode="FAILFAST")
 
 
-def write_index_files(files: IndexFiles, weights_path: str, norms_path: str) -> None:
+def new_build() -> str:
+    """A label that marks several outputs as parts of the same build."""
+    return f"build-{uuid.uuid4().hex[:12]}"
+
+
+def write_index_files(files: IndexFiles, weights_path: str, norms_path: str, build: str | None = None) -> None:
     """Replace both files, marking them as parts of the same build."""
-    build = f"build-{uuid.uuid4().hex[:12]}"
+    build = build or new_build()
     write_weights(files.weights, weights_path, build)
     write_norms(files.norms, norms_path, build)
 
 
-def read_index_files(spark: SparkSession, weights_path: str, norms_path: str) -> IndexFiles:
-    """Load the latest build that wrote both files, so that new weights never meet old norms."""
+def latest_build(spark: SparkSession, weights_path: str, norms_path: str) -> tuple[str | None, str, str]:
+    """The label and folders of the latest build that wrote both files. Files of another tool have no label."""
     norms_of = {entry.label: entry.path for entry in Journal(spark, norms_path).history()}
-    for entry in Journal(spark, weights_path).history():
+    for entry in reversed(Journal(spark, weights_path).history()):
         if entry.label in norms_of:
-            weights_path, norms_path = entry.path, norms_of[entry.label]
-    return IndexFiles(read_weights(spark, weights_path), read_norms(spark, norms_path))
+            return entry.label, entry.path, norms_of[entry.label]
+    return None, weights_path, norms_path
+
+
+def read_index_files(spark: SparkSession, weights_path: str, norms_path: str) -> IndexFiles:
+    """Load the latest whole build, so that new weights never meet old norms."""
+    _, weights_folder, norms_folder = latest_build(spark, weights_path, norms_path)
+    return IndexFiles(read_weights(spark, weights_folder), read_norms(spark, norms_folder))
 
 
 def write_postings(postings: DataFrame, path: str) -> None:
     """Replace the postings file at `path`, with one line per row of `(term, doc_ids)`."""
-    ids = F.col("doc_ids").cast("array<string>")
+    ids = F.btrim(F.to_json("doc_ids"), F.lit("[]"))
     publish_lines(postings.select(F.concat_ws(",", _quote(F.col("term")), ids)), path)
 
 

@@ -1,9 +1,14 @@
 """The command line, from a crawl file to result lines."""
 
+import re
+
 from pagesift.__main__ import main
+from pagesift.jobs.indexer import index_corpus
+from pagesift.jobs.searcher import search_corpus
+from pagesift.sources import scratch
 from pagesift.sources.journal import read_published_table
 from pagesift.sources.result_lines import read_result_lines
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 # Made-up pages.
 CRAWL = """\
@@ -26,6 +31,41 @@ def test_index_then_rank_and_search(spark, tmp_path):
     assert rows_of(read_result_lines(spark, f"{out}/lines")) == [(0, 5, 1, line)]
 
 
+def test_old_unquoted_files_serve_the_full_search_and_the_additive_top_list(spark, tmp_path):
+    crawl, weights, norms, out = (str(tmp_path / name) for name in ("crawl.txt", "weights.txt", "norms.txt", "out"))
+    (tmp_path / "crawl.txt").write_text(CRAWL)
+    # Made-up index files with one deliberately damaged line, and a page that the crawl lacks.
+    (tmp_path / "weights.txt").write_text('"q,1,0.9\n"q,9,0.2\nbroken\n')
+    (tmp_path / "norms.txt").write_text("1,9.0\n9,1.0\n")
+    old = ["--query", '"q', "--archive-quarantine", f"{out}/quarantine"]
+
+    main(["search", crawl, weights, norms, *old, "--output", f"{out}/found"])
+    found = rows_of(read_published_table(spark, f"{out}/found"), "rank", "doc_id", "title", "label", "snippet")
+    assert found == [(1, 1, "Orchard", '"q', ""), (2, 9, None, '"q', None)]
+    assert rows_of(read_published_table(spark, f"{out}/quarantine"), "raw_line") == [("broken",)]
+
+    main(["rank", weights, norms, *old, "--scorer", "additive", "--limit", "1", "--output", f"{out}/best"])
+    assert rows_of(read_published_table(spark, f"{out}/best"), "doc_id", "score") == [(9, 0.2)]
+
+
+def test_a_one_word_search_prunes_the_sorted_copies_and_equals_that_of_the_text_files(spark, tmp_path, monkeypatch):
+    paths = [str(tmp_path / name) for name in ("crawl.txt", "weights", "norms")]
+    (tmp_path / "crawl.txt").write_text(CRAWL)
+    index_corpus(spark, *paths, str(tmp_path / "quarantine"))
+    plans, store = [], scratch.store
+    with monkeypatch.context() as watching:
+        watching.setattr(scratch, "store", lambda frame, path: plans.append(plan_of(frame)) or store(frame, path))
+        from_copies = search_corpus(spark, *paths, "banana")
+    scans = re.findall(r"/(by_term|by_page|pages)\]\nPushedFilters: \[(.*)", "".join([*plans, plan_of(from_copies)]))
+    assert {table for table, _ in scans} == {"by_term", "by_page", "pages"}
+    assert all(("EqualTo(term,banana)" if table == "by_term" else "In(doc_id") in pushed for table, pushed in scans)
+    assert not any("Scan text" in plan for plan in plans)
+
+    index_corpus(spark, *paths, str(tmp_path / "quarantine"), lookup=False)
+    from_text = search_corpus(spark, *paths, "banana")
+    assert "Scan text" in plan_of(from_text) and rows_of(from_text) == rows_of(from_copies)
+
+
 def test_run_shows_a_ready_made_query(spark, tiny_dir, capsys):
     main(["run", "corpus_size", tiny_dir])
     assert "page_count" in capsys.readouterr().out
