@@ -16,27 +16,27 @@ from pagesift.clustering.arithmetic import UNASSIGNED, Centres, distances_to, ne
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.text import is_meaningful
-from pagesift.operators.blocks import BlockMatrix, Columns, block_count
-from pagesift.operators.joins import balanced_join, lookup_side
+from pagesift.operators.blocks import BlockMatrix, Columns, pack_blocks
+from pagesift.operators.joins import balanced_join
 from pagesift.operators.sparse import SparseRows
 from pagesift.settings import rows_per_task
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import materialize, release, scratch_step
 
+# A lane holds at least this many centres, and at most so many times as much.
 CENTRES_PER_LANE = 64
+_MAX_LANE_STRETCH = 16
 
 
 def measure_lists(hits: DataFrame, pages: DataFrame, options: KMeansOptions) -> DataFrame:
-    """Per query, its `k`, its `cells`, and the `blocks` of pages and `lanes` of centres that bound each task."""
+    """Per query, its `k`, its `cells`, and the `blocks` of pages and `lanes` of centres that bound each task.
+
+    The centres have no more cells than the pages, so as many lanes as blocks make both sides of a tile alike.
+    """
     k = options.cluster_count(F.count_distinct("doc_id"))
+    blocks = F.ceil(F.sum("cells") / rows_per_task(hits.sparkSession))
+    lanes = F.greatest(F.least(blocks, F.ceil(k / CENTRES_PER_LANE)), F.ceil(k / CENTRES_PER_LANE / _MAX_LANE_STRETCH))
     sizes = balanced_join(pages.select("doc_id", "cells"), hits, "doc_id").groupBy("query_id")
-    return materialize(
-        sizes.agg(
-            k.alias("k"),
-            F.sum("cells").alias("cells"),
-            F.ceil(F.sum("cells") / rows_per_task(hits.sparkSession)).alias("blocks"),
-            F.ceil(k / CENTRES_PER_LANE).alias("lanes"),
-        )
-    )
+    return materialize(sizes.agg(k.alias("k"), F.sum("cells").alias("cells"), blocks.alias("blocks"), lanes.alias("lanes")))
 
 
 class TiledHits:
@@ -44,19 +44,18 @@ class TiledHits:
 
     def __init__(self, hits: DataFrame, pages: DataFrame, sizes: DataFrame):
         self._sizes = materialize(sizes)
-        cell_count = self._sizes.agg(F.sum(F.col("cells") * F.col("lanes"))).first()[0] or 0
-        task_count = block_count(hits.sparkSession, cell_count)
-        sized_hits = balanced_join(hits.select(*HIT_KEY), self._sizes, "query_id").select(*HIT_KEY, "blocks")
+        tile_count = self._sizes.agg(F.sum(F.col("blocks") * F.col("lanes"))).first()[0] or 0
+        sized_hits = balanced_join(hits.select(*HIT_KEY), self._sizes, "query_id").drop("k", "cells")
         listed = balanced_join(pages, sized_hits, "doc_id")
-        blocks = BlockMatrix.of_pages(listed, F.col("blocks"), task_count, ("query_id",)).blocks
+        blocks = pack_blocks(listed, F.col("blocks"), ("query_id", "lanes"))
         lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-        tiles = blocks.join(lookup_side(self._sizes), "query_id").select(*blocks.columns, lane)
-        self._tiles = BlockMatrix(tiles, task_count, ("query_id", "lane"))
+        tiles = blocks.select("*", lane).drop("lanes")
+        self._tiles = BlockMatrix.placed(tiles, tile_count, ("query_id", "lane"))
 
     def assign(self, centres: DataFrame) -> DataFrame:
-        """The stored assignment of every page that shares a term with a centre of its query."""
+        """The assignment of every page that shares a term with a centre of its query."""
         best_in_lane = self._compare(centres, _assign_tile, "doc_id bigint, cluster_id bigint, distance double")
-        return materialize(steps.pick_nearest(best_in_lane))
+        return steps.pick_nearest(best_in_lane)
 
     def distances(self, centres: DataFrame) -> DataFrame:
         """`shared_terms` and `distance` of every page and centre that share a term, for inspection."""
@@ -113,14 +112,16 @@ def cluster_large_lists(
     assignment = seeds.select(*HIT_KEY, F.col("doc_id").alias("cluster_id"))
     moves = hits.select("query_id", F.lit(1).alias("iteration"))
     for iteration in range(1, options.iterations + 1):
-        previous, assignment = assignment, tiled.assign(materialize(steps.centres_of(vectors, assignment)))
+        with scratch_step(hits.sparkSession) as keep:
+            previous, assignment = assignment, keep(tiled.assign(steps.centres_of(vectors, assignment)))
         if options.report_convergence and iteration > 1:
             moved = materialize(_moved_queries(previous, assignment))
             if moved.isEmpty():
                 break
             moves = moves.unionByName(moved.withColumn("iteration", F.lit(iteration)))
+        release(previous)
 
-    final = tiled.assign(materialize(steps.centres_of(vectors, assignment).where(is_meaningful("term"))))
+    final = tiled.assign(steps.centres_of(vectors, assignment).where(is_meaningful("term")))
     clustered = hits.join(steps.label_members(vectors, final, options.clean_labels), HIT_KEY, "left")
     if not options.report_convergence:
         return clustered

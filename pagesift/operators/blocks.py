@@ -1,8 +1,8 @@
 """A sparse matrix cut into blocks of whole rows, for loops that multiply it many times.
 
-The cells are packed once. In each pass a block receives only the entries of a per-term table that
-it uses, so neither the matrix nor that table has to fit anywhere whole, and a term found in every
-page is shuffled once per block instead of once per page.
+The cells are packed and placed once, and after that only the model moves. A small model is sent to
+every task. Of a large one, each block receives just the rows of its own terms, so neither the matrix
+nor the model has to fit anywhere whole.
 """
 
 import math
@@ -11,17 +11,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.operators.indexing import Index
+from pagesift.operators.joins import balanced_join, lookup_side
+from pagesift.operators.partitioning import task_count
 from pagesift.operators.sparse import SparseRows, pack_pages
 from pagesift.settings import rows_per_task
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import is_small, materialize, materialize_in_buckets
 
 Columns = Mapping[str, np.ndarray | pa.Array]
+Task = Callable[[SparseRows, pa.Table], Columns]
 
 _ARRAYS = {"row_ids": np.int64, "starts": np.int64, "columns": np.int64, "values": np.float64, "meaningful": np.bool_}
+_SLOT_CHOICES = 64
 
 
 def block_count(spark: SparkSession, cell_count: int) -> int:
@@ -29,12 +34,28 @@ def block_count(spark: SparkSession, cell_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(cell_count / rows_per_task(spark)))
 
 
+def pack_blocks(pages: DataFrame, blocks: Column, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Deal each group's packed pages out to its number of `blocks`, and fold each block into one row."""
+    keys = (*groups, "block")
+
+    def pack_block(table: pa.Table) -> pa.Table:
+        rows = SparseRows.from_pages(table)
+        arrays = {name: [getattr(rows, name).astype(kind).tobytes()] for name, kind in _ARRAYS.items()}
+        terms = pa.ListArray.from_arrays([0, len(rows.terms)], rows.terms)
+        return pa.table({**{key: table[key][:1] for key in keys}, **arrays, "terms": terms})
+
+    fields = [*(f"{key} bigint" for key in keys), *(f"{name} binary" for name in _ARRAYS), "terms array<string>"]
+    dealt = pages.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    dealt = dealt.repartition(task_count(pages.sparkSession), *keys)
+    return dealt.groupBy(*keys).applyInArrow(pack_block, ", ".join(fields))
+
+
 @dataclass(frozen=True)
 class BlockMatrix:
     """Stored blocks of rows. With `groups`, which are bigint columns, each group has a matrix of its own."""
 
     blocks: DataFrame
-    task_count: int
+    count: int
     groups: tuple[str, ...] = ()
 
     @classmethod
@@ -46,22 +67,21 @@ class BlockMatrix:
     def of_cells(cls, cells: DataFrame, cell_count: int) -> "BlockMatrix":
         """One matrix from about `cell_count` rows of `(doc_id, term, weight)`."""
         count = block_count(cells.sparkSession, cell_count)
-        return cls.of_pages(pack_pages(cells), F.lit(count), count)
+        return cls.placed(pack_blocks(pack_pages(cells), F.lit(count)), count)
 
     @classmethod
-    def of_pages(cls, pages: DataFrame, blocks: Column, task_count: int, groups: tuple[str, ...] = ()) -> "BlockMatrix":
-        """Deal each group's packed pages out to its number of `blocks`."""
-        keys = (*groups, "block")
+    def placed(cls, blocks: DataFrame, count: int, groups: tuple[str, ...] = ()) -> "BlockMatrix":
+        """Store about `count` rows of `pack_blocks` in as many buckets as a step has tasks, many to a bucket.
 
-        def pack_block(table: pa.Table) -> pa.Table:
-            rows = SparseRows.from_pages(table)
-            arrays = {name: [getattr(rows, name).astype(kind).tobytes()] for name, kind in _ARRAYS.items()}
-            terms = pa.ListArray.from_arrays([0, len(rows.terms)], rows.terms)
-            return pa.table({**{key: table[key][:1] for key in keys}, **arrays, "terms": terms})
-
-        fields = [*(f"{key} bigint" for key in keys), *(f"{name} binary" for name in _ARRAYS), "terms array<string>"]
-        dealt = _by_block(pages.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)), groups, task_count)
-        return cls(materialize(dealt.applyInArrow(pack_block, ", ".join(fields))), task_count, groups)
+        A block's `slot` is a key of its own, chosen so that consecutive blocks hash to consecutive buckets.
+        With few blocks, plain hashing would leave a third of the tasks idle.
+        """
+        buckets = max(1, min(count, task_count(blocks.sparkSession)))
+        wanted = F.pmod(F.hash(F.lit(0), *groups) + F.col("block"), F.lit(buckets))
+        choices = F.transform(F.sequence(F.lit(1), F.lit(_SLOT_CHOICES)), lambda turn: F.xxhash64(*groups, "block", turn))
+        fitting = F.filter(choices, lambda slot: F.pmod(F.hash(slot), F.lit(buckets)) == wanted)
+        slotted = blocks.withColumn("slot", F.coalesce(F.get(fitting, 0), choices[0]))
+        return cls(materialize_in_buckets(slotted, "slot", buckets), count, groups)
 
     def each(self, task: Callable[[SparseRows], Columns], schema: str) -> DataFrame:
         """Run `task` on each block. It returns the columns of `schema`."""
@@ -73,12 +93,14 @@ class BlockMatrix:
 
         return self.blocks.mapInArrow(run, schema)
 
-    def apply(self, by_term: DataFrame, task: Callable[[SparseRows, pa.Table], Columns], schema: str) -> DataFrame:
+    def apply(self, by_term: DataFrame, task: Task, schema: str) -> DataFrame:
         """Run `task` on each block and the rows of `by_term` for its terms, in which `column` replaces `term`.
 
         The task returns the columns of `schema`; the group columns are put in front of them.
         """
-        groups = self.groups
+        groups, by_term = self.groups, materialize(by_term)
+        if is_small(by_term) and not groups:
+            return self._with_whole_model(by_term, task, schema)
 
         def run(block: pa.Table, entries: pa.Table) -> pa.Table:
             result = pa.table(task(_unpack(block), entries))
@@ -86,19 +108,23 @@ class BlockMatrix:
                 result = result.add_column(place, group, pa.repeat(block[group][0], result.num_rows))
             return result
 
-        # The aliases make the keys new columns, as a cogroup needs when both sides come from one table.
-        own_keys = (F.col(key).alias(key) for key in (*groups, "block"))
-        needs = self.blocks.select(*own_keys, F.posexplode("terms").alias("column", "term"))
-        entries = needs.join(by_term.hint("merge"), [*groups, "term"]).drop("term")
-        paired = _by_block(self.blocks, groups, self.task_count).cogroup(_by_block(entries, groups, self.task_count))
+        # The alias makes the key a new column, as a cogroup needs when both sides come from one table.
+        needs = self.blocks.select(F.col("slot").alias("slot"), *groups, F.posexplode("terms").alias("column", "term"))
+        keys = [*groups, "term"]
+        # A term has one row for each block that uses it, so it takes very many blocks to make it a hot key.
+        may_be_hot = self.count**2 > rows_per_task(by_term.sparkSession)
+        entries = balanced_join(needs, by_term, keys) if may_be_hot else needs.join(lookup_side(by_term), keys)
+        paired = self.blocks.groupBy("slot").cogroup(entries.drop(*keys).groupBy("slot"))
         return paired.applyInArrow(run, ", ".join([*(f"{group} bigint" for group in groups), schema]))
 
+    def _with_whole_model(self, by_term: DataFrame, task: Task, schema: str) -> DataFrame:
+        model = by_term.sparkSession.sparkContext.broadcast(by_term.toArrow().combine_chunks())
+
+        def run(rows: SparseRows) -> Columns:
+            columns = pc.index_in(model.value["term"], rows.terms)
+            return task(rows, model.value.drop("term").append_column("column", columns).filter(columns.is_valid()))
 
-def _by_block(frame: DataFrame, groups: tuple[str, ...], task_count: int) -> GroupedData:
-    """Group by block, giving a group's blocks to consecutive tasks. Hashing would leave a third of them idle."""
-    first_task = F.hash(*groups).cast("long") if groups else F.lit(0)
-    placed = frame.withColumn("task", F.pmod(first_task + F.col("block"), F.lit(task_count)).cast("int"))
-    return placed.repartitionById(task_count, "task").groupBy("task", *groups, "block")
+        return self.each(run, schema)
 
 
 def _unpack(block: pa.Table | pa.RecordBatch) -> SparseRows:

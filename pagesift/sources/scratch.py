@@ -76,6 +76,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame if frame in _sizes else _store_in(_current_folder(frame.sparkSession), frame)
 
 
+def materialize_in_buckets(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """A stored copy that Spark knows to be partitioned by `key`, so that grouping by it needs no shuffle.
+
+    Its rows may be large. The catalog holds the table only until its layout has been read back.
+    """
+    spark, name = frame.sparkSession, f"pagesift_{uuid.uuid4().hex}"
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).option("parquet.page.size.row.check.min", 1)
+    with _dropping_shuffle_files(spark):
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def release(*frames: DataFrame) -> None:
     """Free intermediate tables that nothing will read again. Any other DataFrame is left alone."""
     for frame in frames:
