@@ -3,37 +3,71 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.arrays import let
+from pagesift.functions.ordering import highest
 from pagesift.functions.text import is_meaningful, words
 from pagesift.models.latent import LatentSpace, fit_directions
 from pagesift.operators.blocks import BlockMatrix
-from pagesift.operators.dense import vector_of
+from pagesift.operators.dense import squared_length, vector_of
 from pagesift.operators.indexing import Index, index_pages, tokens
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.neighbours import nearest_vectors
 from pagesift.operators.partitioning import spread
 from pagesift.operators.queries import query_vectors
-from pagesift.operators.scoring import match_pairs, sum_scores
+from pagesift.operators.ranks import top_rows
+from pagesift.operators.retrieval import unit_query_vectors
+from pagesift.operators.scoring import DOT_PRODUCT, match_pairs
+from pagesift.operators.top_hits import top_hits
 from pagesift.sources.scratch import materialize
 
+# A query is learned from so many hits and keeps so many terms. So many of its nearest pages are then judged.
+FEEDBACK_HITS = 10
+FEEDBACK_TERMS = 24
+CANDIDATES = 200
 
-def search_latent(index: Index, space: LatentSpace, dimensions: int, queries: DataFrame, limit: int = 10) -> DataFrame:
-    """The pages nearest to each query in a latent space: `(query_id, doc_id, similarity, rank, shares_word)`.
 
-    A query is placed by the same directions as a page. `shares_word` is false for the results that
-    a keyword search could not have found. Queries without a known word give no rows.
+def search_by_meaning(
+    index: Index, space: LatentSpace, dimensions: int, queries: DataFrame, limit: int = 10
+) -> DataFrame:
+    """Pages on each query's subject: `(query_id, doc_id, similarity, rank, shares_word)`.
+
+    A few words say little, so a query's vector is learned from the corpus: it is the mean of its best
+    keyword hits, which brings in the other names for its subject. The similarity is the cosine over
+    that vector's heaviest terms, lowered by up to half where query and page differ in the latent space.
+    Pages without a query word, which no keyword search finds, get half the places if there are enough.
+    Queries without a word of positive weight give no rows.
     """
+    unit = materialize(index.at_unit_length(index.weights.where("idf > 0")))
     vectors = query_vectors(queries)
-    known = index.vocabulary.attach(vectors).selectExpr("query_id", "term", "times_asked * idf AS weight")
-    projection = vector_of("sum(weight * vector[{0}])", range(dimensions))
-    placed = balanced_join(space.directions, known, "term").groupBy("query_id").agg(projection.alias("vector"))
-    askers = placed.selectExpr("query_id AS key", "vector", "true AS asks", "false AS offers")
-    offers = space.pages.selectExpr("doc_id AS key", "vector", "false AS asks", "true AS offers")
-    near = nearest_vectors(askers.unionByName(offers), dimensions, limit)
-    results = materialize(near.withColumnsRenamed({"key": "query_id", "partner_key": "doc_id"}))
-    keyword_hits = sum_scores(match_pairs(results, index.weights, vectors))
-    flagged = results.join(keyword_hits, ["query_id", "doc_id"], "left")
-    return flagged.select(*results.columns, F.isnotnull("score").alias("shares_word"))
+    asked = unit_query_vectors(index.vocabulary.attach(vectors))
+    examples = materialize(top_hits(unit, asked, FEEDBACK_HITS, DOT_PRODUCT))
+    nearest = materialize(top_hits(unit, _mean_vectors(unit, examples), CANDIDATES, DOT_PRODUCT).drop("rank"))
+
+    centre = vector_of("sum(score * vector[{0}])", range(dimensions)).alias("centre")
+    centres = balanced_join(space.pages, examples, "doc_id").groupBy("query_id").agg(centre)
+    product = F.aggregate(F.zip_with("vector", "centre", lambda own, mean: own * mean), F.lit(0.0), lambda a, b: a + b)
+    latent = F.coalesce(F.try_divide(product, F.sqrt(squared_length("vector") * squared_length("centre"))), F.lit(0.0))
+    keyword_hits = match_pairs(nearest, index.cells, vectors).select(*HIT_KEY, F.lit(True).alias("hit")).distinct()
+    judged = (
+        balanced_join(space.pages, nearest, "doc_id")
+        .join(centres, "query_id")
+        .join(keyword_hits, HIT_KEY, "left")
+        .select(*HIT_KEY, (F.col("score") * (3 + latent) / 4).alias("similarity"), F.isnotnull("hit").alias("shares_word"))
+    )
+    nearest_first = highest("similarity", then="doc_id")
+    by_kind = top_rows(judged, ["query_id", "shares_word"], nearest_first, limit).withColumnRenamed("rank", "turn")
+    chosen = top_rows(by_kind, ["query_id"], [F.asc("turn"), F.desc("shares_word")], limit).drop("rank")
+    return top_rows(chosen, ["query_id"], nearest_first, limit).select(*HIT_KEY, "similarity", "rank", "shares_word")
+
+
+def _mean_vectors(unit: DataFrame, examples: DataFrame) -> DataFrame:
+    """Stored `(query_id, term, query_weight)` at length 1: the heaviest terms of each query's example pages."""
+    totals = balanced_join(unit, examples, "doc_id").groupBy("query_id", "term").agg(F.expr("sum(score * weight) AS total"))
+    heaviest = top_rows(totals, ["query_id"], highest("total", then="term"), FEEDBACK_TERMS)
+    return materialize(
+        heaviest.selectExpr("query_id", "term", "total / sqrt(sum(total * total) OVER (PARTITION BY query_id)) AS query_weight")
+    )
 
 
 def embed_terms(pages: DataFrame, dimensions: int = 24, context_words: int = 64) -> DataFrame:
@@ -56,7 +90,7 @@ def near_synonyms(embeddings: DataFrame, dimensions: int, limit: int = 5, min_oc
     worth_offering = is_meaningful("term") & (F.col("occurrences") >= min_occurrences)
     points = embeddings.withColumn("offers", worth_offering)
     points = points.selectExpr("term AS key", "vector", "true AS asks", "offers")
-    near = nearest_vectors(points, dimensions, limit, probes=3)
+    near = nearest_vectors(points, dimensions, limit, recall=0.9)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "partner_key", "similarity")))
     lists = near.groupBy(F.col("key").alias("term")).agg(in_order.alias("near"))
     return embeddings.join(lists, "term", "left").selectExpr(

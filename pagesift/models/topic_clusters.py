@@ -20,9 +20,11 @@ from pagesift.operators.indexing import Index
 from pagesift.operators.joins import lookup_side
 from pagesift.operators.ranks import first_rows
 from pagesift.operators.sparse import SparseRows
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import materialize, release, scratch_step
 
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 200
+# Leaving a page out of its own centre finds better clusters, but can make pages swap for ever. It ends after this many.
+LEAVE_OUT_ITERATIONS = 12
 # The centres are checked against their members once an iteration raises the mean similarity by less than this.
 SLOW_GAIN = 0.03
 _SLACK = 1e-9
@@ -70,13 +72,13 @@ def seed_sums(matrix: BlockMatrix, k: int, seed: int) -> CentreSums:
     return CentreSums.of(matrix.each(pick, dense.TERM_VECTORS), k)
 
 
-def improve(matrix: BlockMatrix, sums: CentreSums) -> CentreSums:
+def improve(matrix: BlockMatrix, sums: CentreSums, leave_out: bool = True) -> CentreSums:
     """One iteration: every page chooses a centre, and the centres are summed anew."""
     lengths, k = sums.lengths, len(sums.lengths)
 
     def regroup(rows: SparseRows, entries: pa.Table) -> Columns:
         unit = rows.at_unit_length()
-        owners = _choose_centres(unit, dense.term_matrix(rows, entries, k), lengths)
+        owners = _choose_centres(unit, dense.term_matrix(rows, entries, k), lengths, leave_out)
         totals = np.bincount(rows.columns * k + rows.per_cell(owners), unit.values, len(rows.terms) * k)
         return {"term": rows.terms, "vector": dense.to_vectors(totals.reshape(-1, k))}
 
@@ -86,15 +88,7 @@ def improve(matrix: BlockMatrix, sums: CentreSums) -> CentreSums:
 def fit_topic_clusters(index: Index, k: int = 24, settled_share: float = 0.94, seed: int = 42) -> TopicClusters:
     """Cluster the pages that have a positive weight, until `settled_share` of them would not move."""
     matrix = BlockMatrix.of_index(index)
-    sums = seed_sums(matrix, k, seed)
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        previous, sums = sums, improve(matrix, sums)
-        if sums.lengths.sum() <= previous.lengths.sum() * (1 + SLOW_GAIN) or iteration == MAX_ITERATIONS:
-            members = _members(matrix, previous, sums)
-            settled, page_count = members.agg(F.count_if("settled"), F.count("*")).first()
-            if settled >= settled_share * page_count:
-                break
-
+    sums, members = _settle(matrix, seed_sums(matrix, k, seed), settled_share)
     labels = materialize(_labels(members, index.weights))
     centres = (
         sums.by_term.select("term", F.posexplode("vector").alias("cluster_id", "total"))
@@ -105,7 +99,22 @@ def fit_topic_clusters(index: Index, k: int = 24, settled_share: float = 0.94, s
     return TopicClusters(members.drop("settled"), centres, labels)
 
 
-def _choose_centres(unit: SparseRows, sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _settle(matrix: BlockMatrix, sums: CentreSums, settled_share: float) -> tuple[CentreSums, DataFrame]:
+    for iteration in range(MAX_ITERATIONS):
+        leave_out = iteration < LEAVE_OUT_ITERATIONS
+        previous, sums = sums, improve(matrix, sums, leave_out)
+        if sums.lengths.sum() <= previous.lengths.sum() * (1 + SLOW_GAIN):
+            with scratch_step(sums.by_term.sparkSession) as keep:
+                members = keep(_members(matrix, previous, sums, leave_out))
+            settled, page_count = members.agg(F.count_if("settled"), F.count("*")).first()
+            if settled >= settled_share * page_count:
+                return sums, members
+            release(members)
+        release(previous.by_term)
+    raise RuntimeError(f"Under {settled_share:.0%} of the pages had settled after {MAX_ITERATIONS} iterations.")
+
+
+def _choose_centres(unit: SparseRows, sums: np.ndarray, lengths: np.ndarray, leave_out: bool) -> np.ndarray:
     """Each page's centre of highest cosine, once the page itself is taken out of the centre that holds it.
 
     Left in, its rare terms would tie a page to whichever cluster it met first. A sum holds a page if
@@ -113,11 +122,12 @@ def _choose_centres(unit: SparseRows, sums: np.ndarray, lengths: np.ndarray) ->
     """
     dots = unit.times(sums)
     holds = np.column_stack([unit.row_sums(own[unit.columns] < unit.values - _SLACK) == 0 for own in sums.T.copy()])
+    holds &= leave_out
     others = np.square(lengths) - holds * (2 * dots - 1)
     return np.where(others > _SLACK, (dots - holds) / np.sqrt(np.maximum(others, _SLACK)), holds).argmax(axis=1)
 
 
-def _members(matrix: BlockMatrix, previous: CentreSums, sums: CentreSums) -> DataFrame:
+def _members(matrix: BlockMatrix, previous: CentreSums, sums: CentreSums, leave_out: bool) -> DataFrame:
     """The grouping that `previous` gave and `sums` was made from, with each page's cosine to its own centre."""
     k = len(sums.lengths)
     lengths_before, lengths = previous.lengths, np.where(sums.lengths > 0, sums.lengths, np.inf)
@@ -125,7 +135,7 @@ def _members(matrix: BlockMatrix, previous: CentreSums, sums: CentreSums) -> Dat
     def place(rows: SparseRows, entries: pa.Table) -> Columns:
         unit = rows.at_unit_length()
         sums_before, sums_now = np.hsplit(dense.term_matrix(rows, entries, 2 * k), 2)
-        owners, now = _choose_centres(unit, sums_before, lengths_before), unit.times(sums_now) / lengths
+        owners, now = _choose_centres(unit, sums_before, lengths_before, leave_out), unit.times(sums_now) / lengths
         own = now[np.arange(len(owners)), owners]
         return {
             "doc_id": rows.row_ids,
@@ -137,7 +147,7 @@ def _members(matrix: BlockMatrix, previous: CentreSums, sums: CentreSums) -> Dat
     both = sums.by_term.join(previous.by_term.withColumnRenamed("vector", "before"), "term", "left").select(
         "term", F.concat(F.coalesce("before", F.array_repeat(F.lit(0.0), k)), "vector").alias("vector")
     )
-    return materialize(matrix.apply(both, place, "doc_id bigint, cluster_id int, similarity double, settled boolean"))
+    return matrix.apply(both, place, "doc_id bigint, cluster_id int, similarity double, settled boolean")
 
 
 def _labels(members: DataFrame, weights: DataFrame) -> DataFrame:

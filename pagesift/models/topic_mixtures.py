@@ -19,12 +19,13 @@ from pagesift.operators.blocks import BlockMatrix, Columns
 from pagesift.operators.indexing import Index
 from pagesift.operators.ranks import top_rows
 from pagesift.operators.sparse import SparseRows
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import materialize, release, scratch_step
 
 BACKGROUND_SHARE = 0.6
 # Iterations of k-means that give the first topics, and of EM on each page's mixture within one pass.
 SEEDING_ITERATIONS = 3
 MIXTURE_ITERATIONS = 8
+MAX_PASSES = 200
 _MIXTURE_PRIOR = 0.01
 
 
@@ -42,35 +43,55 @@ class TopicModel(NamedTuple):
         return likeliest.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("topic_words"))
 
 
-def fit_topic_model(index: Index, k: int = 24, passes: int = 3, seed: int = 42) -> TopicModel:
-    """Learn `k` topics by EM, starting from topic clusters. Terms found in every page are left out."""
+def fit_topic_model(index: Index, page_ids: DataFrame, k: int = 24, tolerance: float = 1e-3, seed: int = 42) -> TopicModel:
+    """Learn `k` topics by EM from topic clusters, until a pass improves the log-likelihood by under `tolerance` of it.
+
+    Terms found in every page are left out. Each `doc_id` of `page_ids` gets a mixture, which is even
+    if the page has no other terms.
+    """
     matrix = BlockMatrix.of_index(index)
     sums = seed_sums(matrix, k, seed)
     for _ in range(SEEDING_ITERATIONS):
-        sums = improve(matrix, sums)
+        earlier, sums = sums, improve(matrix, sums)
+        release(earlier.by_term)
 
     vocabulary = index.vocabulary.terms.where("idf > 0")
     word_count = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
     background = vocabulary.select("term", (F.col("occurrences") / word_count).alias("background"))
     occurrences = index.weights.where("idf > 0").withColumn("weight", F.col("tf").cast("double"))
     counts = BlockMatrix.of_cells(occurrences, index.vocabulary.cell_count)
-    expected = sums.by_term
-    for _ in range(passes):
-        expected = _expected_counts(counts, expected.join(background, "term"), dense.column_totals(expected, k))
-
-    totals = dense.column_totals(expected, k)
+    expected, totals = _maximize_likelihood(counts, sums.by_term, background, k, tolerance)
     topics = (
-        expected.select("term", F.posexplode("vector").alias("topic_id", "expected"))
+        expected.select("term", F.posexplode(F.slice("vector", 1, k)).alias("topic_id", "expected"))
         .where("expected > 0")
         .select("topic_id", "term", (F.col("expected") / F.lit(totals)[F.col("topic_id")]).alias("probability"))
     )
-    return TopicModel(topics, _mixtures(counts, expected.join(background, "term"), totals))
+    mixtures = page_ids.select("doc_id").join(_mixtures(counts, expected, totals), "doc_id", "left")
+    return TopicModel(topics, mixtures.withColumn("mixture", F.coalesce("mixture", F.array_repeat(F.lit(1 / k), k))))
+
+
+def _maximize_likelihood(
+    counts: BlockMatrix, start: DataFrame, background: DataFrame, k: int, tolerance: float
+) -> tuple[DataFrame, np.ndarray]:
+    """The final model and its topics' totals. A term's `vector` has its expected counts, and then its log-likelihood."""
+    model = materialize(start.withColumn("vector", F.array_append("vector", 0.0)).join(background, "term"))
+    totals, likelihood = dense.column_totals(model, k), -np.inf
+    for _ in range(MAX_PASSES):
+        with scratch_step(model.sparkSession) as keep:
+            earlier, model = model, keep(_expected_counts(counts, model, totals).join(background, "term"))
+        release(earlier)
+        measured = dense.column_totals(model, k + 1)
+        totals, gain, likelihood = measured[:k], measured[k] - likelihood, measured[k]
+        if gain <= tolerance * abs(likelihood):
+            return model, totals
+    raise RuntimeError(f"The likelihood was still rising after {MAX_PASSES} passes.")
 
 
 def _explain(rows: SparseRows, entries: pa.Table, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """With the topics fixed: each page's mixture, and the occurrences of each term that each topic explains."""
+    """With the topics fixed: each page's mixture, and for each term a row of the next model."""
     k = len(totals)
-    topics = (1 - BACKGROUND_SHARE) * dense.term_matrix(rows, entries, k) / np.where(totals > 0, totals, np.inf)
+    expected = dense.term_matrix(rows, entries, k + 1)[:, :k]
+    topics = (1 - BACKGROUND_SHARE) * expected / np.where(totals > 0, totals, np.inf)
     background = np.zeros(len(rows.terms))
     background[entries["column"].to_numpy()] = BACKGROUND_SHARE * entries["background"].to_numpy()
 
@@ -78,18 +99,20 @@ def _explain(rows: SparseRows, entries: pa.Table, totals: np.ndarray) -> tuple[n
     mixtures = np.full((k, len(rows.row_ids)), 1 / k, np.float32)
     for _ in range(MIXTURE_ITERATIONS):
         explained = rows.per_cell(mixtures) * cell_topics
-        explained *= (rows.values / (explained.sum(axis=0) + background[rows.columns])).astype(np.float32)
+        probabilities = explained.sum(axis=0) + background[rows.columns]
+        explained *= (rows.values / probabilities).astype(np.float32)
         mixtures = rows.row_sums(explained) + np.float32(_MIXTURE_PRIOR)
         mixtures /= mixtures.sum(axis=0)
     mixtures = mixtures.T.astype(np.float64)
-    return mixtures / mixtures.sum(axis=1, keepdims=True), np.column_stack([rows.column_sums(own) for own in explained])
+    by_term = [rows.column_sums(own) for own in (*explained, rows.values * np.log(probabilities))]
+    return mixtures / mixtures.sum(axis=1, keepdims=True), np.column_stack(by_term)
 
 
 def _expected_counts(counts: BlockMatrix, model: DataFrame, totals: np.ndarray) -> DataFrame:
     def count(rows: SparseRows, entries: pa.Table) -> Columns:
         return {"term": rows.terms, "vector": dense.to_vectors(_explain(rows, entries, totals)[1])}
 
-    return materialize(dense.sum_by_term(counts.apply(model, count, dense.TERM_VECTORS), len(totals)))
+    return dense.sum_by_term(counts.apply(model, count, dense.TERM_VECTORS), len(totals) + 1)
 
 
 def _mixtures(counts: BlockMatrix, model: DataFrame, totals: np.ndarray) -> DataFrame:

@@ -1,7 +1,9 @@
 """'See also' links: each page's most similar pages by the cosine of their full TF-IDF vectors.
 
-Similar pages nearly always share a term that is heavy in both, so only such pages are compared.
-That rule is the approximation; the similarities themselves are exact.
+Pages are compared in tiles of bounded size, so each pass costs in proportion to their number. Tiles
+seat pages that share a heavy term and, from the second pass on, the neighbours of one page (Dong,
+Charikar and Li, 2011). Passes go on until a sample of pages, searched exhaustively, shows the wanted
+recall. Which links are found is the approximation; their similarities are exact.
 """
 
 from collections.abc import Callable
@@ -11,80 +13,102 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.functions.ordering import highest
 from pagesift.operators.joins import balanced_join
-from pagesift.operators.neighbours import TILE_SIDE, best_in_tiles, best_partners, cover_with_tiles
+from pagesift.operators.neighbours import TILE_SIDE, best_in_tiles, best_partners, exact_for_sample
 from pagesift.operators.ranks import rank_rows, top_rows
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import materialize, release, row_count, scratch_step
 
 # A term is heavy in a page if it has this weight in the page's unit vector, or is one of its very heaviest.
+# Each pass lowers the weight by a factor and admits one more of the heaviest.
 HEAVY_WEIGHT = 0.2
 ALWAYS_HEAVY = 3
-CHAMPIONS = 64
+WIDENING = 0.85
+# Pages keep this many links while searching, which gives their neighbours more to go on.
+WORKING_LINKS = 16
+MAX_PASSES = 30
 
 _STRIP_TERMS = 4_096
 
 
-def related_pages(weights: DataFrame, limit: int = 5, floor: float = 0.3, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Up to `limit` links per page with a similarity of at least `floor`.
+def related_pages(
+    weights: DataFrame, limit: int = 5, floor: float = 0.3, recall: float = 0.96, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """Up to `limit` links per page with a similarity of at least `floor`: `(doc_id, related_doc_id, similarity, rank)`.
 
-    Returns `(doc_id, related_doc_id, similarity, rank)`. The pages of a heavy term form one tile. If
-    they are too many, they are sorted by their heavy terms, so that copies stay together, and cut into
-    tiles that each also hold the term's strongest pages. A page whose list is still not full after
-    that is compared with all the rest, so cutting never costs a page a link.
+    Pages with equal vectors are searched as one. If the measured `recall` cannot be reached, this raises.
     """
-    vectors = materialize(_packed_vectors(weights))
-    heavy = vectors.select("id", F.col("heavy.term").alias("profile"), F.inline("heavy"))
-    sizes = heavy.groupBy("term").agg(F.count("*").alias("pages")).where("pages > 1")
-    members = materialize(balanced_join(heavy, sizes, "term"))
-    too_many = F.col("pages") > tile_side
-    crowded = members.where(too_many)
+    pages = materialize(_packed_vectors(weights))
+    originals = materialize(pages.groupBy("content").agg(F.min("id").alias("id")))
+    members = materialize(balanced_join(pages.selectExpr("content", "id AS doc_id"), originals, "content").drop("content"))
+    vectors = balanced_join(pages, originals, "id", "left_semi").drop("content")
+    kept = max(limit, WORKING_LINKS)
 
     def compare(seats: DataFrame) -> DataFrame:
-        return best_in_tiles(seats, vectors.drop("heavy"), _sparse_products, limit, floor)
+        return best_in_tiles(seats, vectors, _sparse_products, kept, floor)
 
-    whole = members.where(~too_many).selectExpr("term AS tile", "id", "true AS asks", "true AS offers")
-    if crowded.isEmpty():
-        links = best_partners(compare(whole), limit)
-    else:
-        first = materialize(best_partners(compare(whole.unionByName(_cut_lists(crowded, tile_side))), limit))
-        buckets = crowded.withColumnRenamed("term", "bucket")
-        lacking = buckets.join(first.where(F.col("rank") == limit), "id", "left_anti")
-        links = best_partners(first.drop("rank").unionByName(compare(cover_with_tiles(lacking, buckets))), limit)
-    return links.withColumnsRenamed({"id": "doc_id", "partner_id": "related_doc_id"})
+    truth = exact_for_sample(originals, originals, compare, limit)
+    links = truth.limit(0)
+    for turn in range(MAX_PASSES):
+        with scratch_step(weights.sparkSession) as keep:
+            seats = _seats_by_term(vectors, turn, tile_side).unionByName(_seats_by_neighbour(links, kept))
+            earlier, links = links, keep(best_partners(links.drop("rank").unionByName(compare(seats)), kept))
+        release(earlier)
+        if _true_links_found(links, truth) >= recall * row_count(truth):
+            return _links_of_members(links.where(F.col("rank") <= limit), members, limit)
+    raise RuntimeError(f"The links had not reached a recall of {recall} after {MAX_PASSES} passes.")
 
 
 def _packed_vectors(weights: DataFrame) -> DataFrame:
-    """One row per page: its hashed `terms`, their `weights`, its `length` and its `heavy` terms at unit scale."""
+    """One row per page: its hashed `terms`, heaviest first, their `weights`, its `length`, and a hash of all that."""
     cell = F.struct("weight", F.xxhash64("term").alias("term"))
-    pages = (
+    return (
         weights.where("weight > 0")
         .groupBy(F.col("doc_id").alias("id"))
         .agg(
             F.sort_array(F.collect_list(cell), asc=False).alias("cells"),
             F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
         )
+        .selectExpr("id", "cells.term AS terms", "cells.weight AS weights", "length", "xxhash64(cells) AS content")
     )
-    length = F.col("length")
-    heavy = F.filter("cells", lambda own, place: (place < ALWAYS_HEAVY) | (own.weight >= HEAVY_WEIGHT * length))
-    scaled = F.transform(heavy, lambda own: own.withField("weight", own.weight / length))
-    terms, values = F.col("cells.term").alias("terms"), F.col("cells.weight").alias("weights")
-    return pages.select("id", terms, values, "length", scaled.alias("heavy"))
-
-
-def _cut_lists(crowded: DataFrame, tile_side: int) -> DataFrame:
-    """Seats for terms with too many pages: even slices in profile order, and the champions in each slice."""
-    slices = F.ceil(F.col("pages") / tile_side)
-    own_slice = F.floor((F.col("rank") - 1) * slices / F.col("pages"))
-    sliced = rank_rows(crowded, ["term"], [F.asc("profile"), F.asc("id")])
-    champions = top_rows(crowded, ["term"], [F.desc("weight"), F.asc("id")], CHAMPIONS)
-    seats = sliced.select("term", own_slice.alias("slice"), "id", F.lit(True).alias("asks")).union(
-        champions.select("term", F.explode(F.sequence(F.lit(0), slices - 1)), "id", F.lit(False))
-    )
-    return (
-        seats.groupBy(F.xxhash64("term", "slice").alias("tile"), "id")
-        .agg(F.bool_or("asks").alias("asks"))
-        .withColumn("offers", F.lit(True))
+
+
+def _seats_by_term(vectors: DataFrame, turn: int, tile_side: int) -> DataFrame:
+    """Each heavy term's pages in even tiles. Like pages are put together, in another way on every pass."""
+    test = f"place < {ALWAYS_HEAVY + turn} OR weights[place] >= {HEAVY_WEIGHT * WIDENING**turn}D * length"
+    heavy = vectors.selectExpr("id", f"filter(terms, (term, place) -> {test}) AS heavy").selectExpr(
+        "id", f"array_min(transform(heavy, term -> xxhash64(term, {turn}))) AS profile", "explode(heavy) AS term"
     )
+    ordered = rank_rows(heavy, ["term"], [F.asc("profile"), F.xxhash64("id", "term", F.lit(turn)).asc()])
+    sizes = heavy.groupBy("term").agg(F.count("*").alias("pages")).where("pages > 1")
+    tile = f"xxhash64(term, floor((rank - 1) * ceil(pages / {tile_side}) / pages)) AS tile"
+    return balanced_join(ordered, sizes, "term").selectExpr(tile, "id", "true AS asks", "true AS offers")
+
+
+def _seats_by_neighbour(links: DataFrame, kept: int) -> DataFrame:
+    """For each page, a tile of the pages that it links to and of the nearest that link to it."""
+    linking = top_rows(links.drop("rank"), ["partner_id"], highest("similarity", then="id"), kept)
+    around = links.selectExpr("id AS hub", "partner_id AS id").union(linking.select("partner_id", "id"))
+    seats = around.selectExpr("xxhash64(hub) AS tile", "explode(array(hub, id)) AS id").distinct()
+    return seats.withColumns({"asks": F.lit(True), "offers": F.lit(True)})
+
+
+def _true_links_found(links: DataFrame, truth: DataFrame) -> int:
+    """How many of the sample's true links were found. A link that ties with a true one stands in for it."""
+    bars = truth.groupBy("id").agg(F.min("similarity").alias("bar"), F.count("*").alias("wanted"))
+    return links.join(F.broadcast(bars), "id").where("rank <= wanted AND similarity >= bar - 1e-12").count()
+
+
+def _links_of_members(links: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """Give each page the links of its original: first to its reprints, then to those of the linked pages."""
+    firsts = top_rows(members, ["id"], [F.asc("doc_id")], limit + 1)
+    reprints = members.where("doc_id = id").selectExpr("id", "id AS partner_id", "1D AS similarity")
+    targets = firsts.selectExpr("id AS partner_id", "doc_id AS related_doc_id")
+    best_first = highest("similarity", then="related_doc_id")
+    offered = balanced_join(links.drop("rank").unionByName(reprints), targets, "partner_id")
+    shortlists = top_rows(offered, ["id"], best_first, limit + 1).select("id", "related_doc_id", "similarity")
+    others = balanced_join(members, shortlists, "id").where("doc_id != related_doc_id").drop("id")
+    return top_rows(others, ["doc_id"], best_first, limit)
 
 
 def _sparse_products(table: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:

@@ -1,18 +1,21 @@
 """Approximate queries stay within their stated errors of the exact answers."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pagesift.operators import related_pages as related
 from pagesift.operators.indexing import index_pages
-from pagesift.operators.related_pages import related_pages
 from pagesift.plans import estimates
 from pagesift.plans.shared_sql import LOGGED_RANKING, SAVED_RANKING, WEB_INDEX, statement
 from pagesift.sources.journal import read_published_table
 from pagesift.sources.tables import read_pages
 from tests.comparing import rows_of, sql_rows
 from tests.dense_pages import dense_pages
+from tests.made_up_tables import write_tables
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -107,4 +110,24 @@ def test_related_pages(spark, data_dir):
 
 
 def test_related_pages_when_terms_have_too_many_pages_for_a_tile(spark, data_dir):
-    check_links(related_pages(index_pages(read_pages(spark, data_dir)).weights, tile_side=16), data_dir)
+    check_links(related.related_pages(index_pages(read_pages(spark, data_dir)).weights, tile_side=16), data_dir)
+
+
+def test_related_pages_keep_their_recall_as_subjects_grow_and_compare_about_linearly(spark, tmp_path, monkeypatch):
+    """Made-up pages: three subjects, each with 3 key words on every page and 20 of its 40 other words."""
+    compared, best_in_tiles = Counter(), related.best_in_tiles
+
+    def counting(seats, *arguments):
+        tiles = seats.groupBy("tile").agg(F.expr("count_if(asks) * count_if(offers) AS pairs"))
+        compared[size] += tiles.agg(F.sum("pairs")).first()[0]
+        return best_in_tiles(seats, *arguments)
+
+    monkeypatch.setattr(related, "best_in_tiles", counting)
+    rng = random.Random(4)
+    for size in (500, 2_000):
+        subjects = [number % 3 for number in range(3 * size)]
+        bodies = [" ".join(f"s{own}w{word}" for word in [0, 1, 2] * 6 + rng.sample(range(3, 43), 20)) for own in subjects]
+        pages = [(doc_id, None, None, None, None, body) for doc_id, body in enumerate(bodies)]
+        data_dir = write_tables(tmp_path / str(size), {"web_pages": pages})
+        check_links(estimates.approx_related_pages(spark, data_dir), data_dir)
+    assert compared[2_000] < 10 * compared[500], "all pairs would be sixteen times as many"

@@ -7,12 +7,16 @@ import numpy as np
 import pytest
 
 from pagesift.models.latent import LatentSpace
+from pagesift.operators.blocks import BlockMatrix
+from pagesift.operators.indexing import index_pages
 from pagesift.operators.neighbours import nearest_vectors
+from pagesift.operators.partitioning import task_count
 from pagesift.plans import learning
 from pagesift.plans.quality_sql import GAINS
-from pagesift.plans.shared_sql import MEANINGFUL, WEB_INDEX, statement
+from pagesift.plans.shared_sql import BATCH_RANKING, MEANINGFUL, WEB_INDEX, statement
 from pagesift.sources.journal import Journal, read_published_table
-from tests.comparing import assert_equals_sql, rows_of, sql_rows
+from pagesift.sources.tables import read_pages
+from tests.comparing import assert_equals_sql, plan_of, rows_of, sql_rows
 from tests.dense_pages import dense_pages
 from tests.made_up_tables import write_tables
 
@@ -136,7 +140,7 @@ def test_a_matrix_of_low_rank_is_padded_with_zeros(spark, tmp_path):
 
 def test_topics_are_distributions_that_follow_the_planted_subjects(spark, planted_dir, tmp_path):
     pages = learning.topic_model(spark, planted_dir, str(tmp_path)).collect()
-    assert len(pages) == SUBJECT_COUNT * 20 + 1
+    assert len(pages) == SUBJECT_COUNT * 20 + 3
     np.testing.assert_allclose([sum(page.mixture) for page in pages], 1)
     topics = Journal(spark, str(tmp_path)).read("topics").groupBy("topic_id").sum("probability")
     np.testing.assert_allclose([total for _, total in rows_of(topics)], np.ones(24))
@@ -166,10 +170,40 @@ def test_semantic_search_finds_the_subject_beyond_the_query_word(spark, planted_
     assert np.mean(beyond) >= 0.9
 
 
-def test_nearest_vectors_against_all_pairs_with_a_third_of_them_equal(spark):
+def test_semantic_search_finds_graded_pages_that_share_no_word(spark, medium_dir):
+    select = "SELECT query_id, doc_id FROM gains ANTI JOIN scores USING (query_id, doc_id) WHERE gain >= 2"
+    relevant = set(sql_rows(statement(BATCH_RANKING, GAINS, select=select), medium_dir))
+    found = relevant.intersection(rows_of(learning.semantic_search(spark, medium_dir), "query_id", "doc_id"))
+    assert len(found) >= 0.2 * len(relevant)
+
+
+def test_models_raise_instead_of_stopping_short(spark, planted_dir, monkeypatch):
+    monkeypatch.setattr("pagesift.models.latent.MAX_PASSES", 1)
+    monkeypatch.setattr("pagesift.models.topic_clusters.MAX_ITERATIONS", 1)
+    for query in (learning.latent_index, learning.topic_clusters):
+        with pytest.raises(RuntimeError, match="after 1 "):
+            query(spark, planted_dir)
+
+
+def test_a_large_model_moves_to_the_blocks_and_they_stay(spark, planted_dir, split_everything):
+    index = index_pages(read_pages(spark, planted_dir))
+    matrix = BlockMatrix.of_index(index)
+
+    def count(rows, entries):
+        return {"missing": [len(rows.terms) - entries.num_rows]}
+
+    counted = matrix.apply(index.vocabulary.terms, count, "missing bigint")
+    assert rows_of(counted) == [(0,)] * matrix.blocks.count()
+    above_blocks = plan_of(counted).partition("FlatMapCoGroupsInArrow")[2].partition("Scan parquet")[0]
+    assert above_blocks and "Exchange" not in above_blocks
+    assert len(matrix.blocks.inputFiles()) <= task_count(spark) < matrix.count
+
+
+@pytest.mark.parametrize(("size", "noise"), [(1_800, 0.3), (5_000, 3.0)], ids=["clustered", "larger and diffuse"])
+def test_nearest_vectors_against_all_pairs_with_a_third_of_them_equal(spark, size, noise):
     rng = np.random.default_rng(2)
-    points = rng.normal(size=(30, 8))[rng.integers(30, size=1_800)] + 0.3 * rng.normal(size=(1_800, 8))
-    points[:600] = points[0]
+    points = rng.normal(size=(30, 8))[rng.integers(30, size=size)] + noise * rng.normal(size=(size, 8))
+    points[: size // 3] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(key, point.tolist(), True, True) for key, point in enumerate(points)]
     frame = spark.createDataFrame(rows, "key long, vector array<double>, asks boolean, offers boolean")
