@@ -54,9 +54,11 @@ class PageStore:
             self.quarantine.commit({"rejected": rejected}, DELTA, label)
         with self.journal.entry(DELTA, label) as folder:
             self._write(versions, folder)
+        if self.journal.needs_folding():
+            self.compact()
 
     def compact(self) -> None:
-        """Fold all batches into a new full copy, which keeps later reads cheap."""
+        """Fold all batches into a new full copy, which keeps later reads cheap. `append` does so from time to time."""
         self.journal.commit(self._folded_tables(), FULL, "compacted")
 
     def versions(self) -> DataFrame:

@@ -14,8 +14,9 @@ from pagesift.sources.search_index import read_search_index, write_search_index
 from pagesift.sources.tables import PAGE_FIELDS, read_pages, read_saved_searches, read_table
 from pagesift.streaming.arriving_pages import ClusterAssignments, SavedSearchAlerts
 from pagesift.streaming.crawl_ingest import CrawlIndex
-from pagesift.streaming.requests import HourlyTrends, RequestAnswers, SearchSessions
+from pagesift.streaming.requests import HourlyTrends, RequestAnswers
 from pagesift.streaming.runner import replay_events, replay_lines
+from pagesift.streaming.sessions import SearchSessions
 
 
 def stream_corpus_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Visitors' search sessions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import single_spaced
@@ -15,28 +15,26 @@ def session_requests(log: DataFrame) -> DataFrame:
     return log.dropna(subset=["visitor_id", "asked_at"]).select("visitor_id", "asked_at", text)
 
 
-def sessionize(requests: DataFrame) -> DataFrame:
-    """`(visitor_id, started_at, ended_at, request_count, distinct_queries)`; a pause of over 30 minutes ends one.
+def clock_slot(moment: str) -> Column:
+    """The start, in microseconds, of the half hour of the clock that a timestamp falls in."""
+    return F.unix_micros(moment) - F.pmod(F.unix_micros(moment), F.lit(SESSION_GAP_MICROS))
 
-    Requests in the same half hour of the clock always share a session. Only these slots are put in
-    order, so even a robot brings no more than 48 rows a day to the window.
+
+def with_session(spans: DataFrame) -> DataFrame:
+    """Add to `(visitor_id, started_at, ended_at, ...)` the start of its `session`; a pause of over 30 minutes ends one.
+
+    A span is one request or an earlier session. Spans that start in the same half hour of the clock
+    always share a session. Only these slots are put in order, so even a robot brings no more than 48
+    rows a day to the window.
     """
-    moment = F.unix_micros("asked_at")
-    slotted = requests.withColumn("slot", moment - F.pmod(moment, F.lit(SESSION_GAP_MICROS)))
+    slotted = spans.withColumn("slot", clock_slot("started_at"))
     in_time = Window.partitionBy("visitor_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_time) <= SESSION_GAP_MICROS
+    reached = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_micros("first") - F.unix_micros(reached) <= SESSION_GAP_MICROS
     slots = (
         slotted.groupBy("visitor_id", "slot")
-        .agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+        .agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
-        .select("visitor_id", "slot", F.timestamp_micros(F.max("opening").over(in_time)).alias("started_at"))
-    )
-    return (
-        balanced_join(slotted, slots, ["visitor_id", "slot"])
-        .groupBy("visitor_id", "started_at")
-        .agg(
-            F.max("asked_at").alias("ended_at"),
-            F.count("*").alias("request_count"),
-            F.count_distinct("query_text").alias("distinct_queries"),
-        )
+        .select("visitor_id", "slot", F.max("opening").over(in_time).alias("session"))
     )
+    return balanced_join(slotted, slots, ["visitor_id", "slot"]).drop("slot")

@@ -23,6 +23,9 @@ from pagesift.sources.scratch import store
 
 FULL = "full"
 DELTA = "delta"
+# Deltas are folded after this many, provided that they have grown to a share of the full entry before them.
+FOLD_AFTER_DELTAS = 32
+_FOLD_SHARE = 0.1
 _COMMITS = "_commits"
 _NAME = re.compile(rf"(\d+)\.({FULL}|{DELTA})\.([\w-]+)\.\w+")
 
@@ -65,6 +68,16 @@ class Journal:
         """Whether a write with this label was committed, so that a retried batch can be skipped."""
         return any(entry.label == label for entry in self.history())
 
+    def needs_folding(self) -> bool:
+        """Whether a new full entry is worth its cost. All folds together write a bounded multiple of the data."""
+        if len(self.history()) <= FOLD_AFTER_DELTAS:
+            return False
+        base, *deltas = self.current()
+        if not deltas or len(deltas) % FOLD_AFTER_DELTAS:
+            return False
+        base_bytes, *delta_bytes = (Folder(self.spark, entry.path).size() for entry in (base, *deltas))
+        return sum(delta_bytes) >= _FOLD_SHARE * base_bytes
+
     def obsolete(self) -> list[str]:
         """Replaced and abandoned folders, which the owner of the path may remove."""
         current = self.current()

@@ -8,7 +8,6 @@ from pagesift.operators.joins import balanced_join, look_up, lookup_side
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.ranks import top_rows
 from pagesift.operators.top_hits import counted_top_hits
-from pagesift.reports.sessions import SESSION_GAP_MICROS, session_requests, sessionize
 from pagesift.sources.scratch import materialize
 from pagesift.streaming.sink import EventSink
 
@@ -84,44 +83,3 @@ class HourlyTrends(EventSink):
     def top_words(self, limit: int = 10) -> DataFrame:
         """The most searched words of every hour so far, with their `rank`."""
         return top_rows(self.table("counts"), ["window_start"], [F.desc("request_count"), F.asc("term")], limit)
-
-
-class SearchSessions(EventSink):
-    """Keeps the table `sessions` current, open sessions included.
-
-    A batch reopens only the sessions that its requests could extend or join. It writes each of them
-    back with negative counts, which cancels the old row, and adds the sessions as they now are.
-    """
-
-    key = "request_id"
-
-    def derive(self, events: DataFrame) -> dict[str, DataFrame]:
-        arrived = session_requests(events)
-        if not self.journal.history():
-            return {"sessions": sessionize(arrived)}
-        reach = F.timestamp_micros(F.unix_micros(F.min("asked_at")) - SESSION_GAP_MICROS).alias("since")
-        reaches = arrived.groupBy("visitor_id").agg(reach)
-        reopened = materialize(_net_sessions(_per_visitor_since(self.journal.read("sessions"), "ended_at", reaches)))
-        starts = reopened.groupBy("visitor_id").agg(F.min("started_at").alias("since"))
-        earlier = _per_visitor_since(session_requests(self.table("events")), "asked_at", starts)
-        cancelled = reopened.withColumns({name: -F.col(name) for name in ("request_count", "distinct_queries")})
-        return {"sessions": sessionize(arrived.unionByName(earlier)).unionByName(cancelled)}
-
-    def table(self, name: str) -> DataFrame:
-        rows = super().table(name)
-        return _net_sessions(rows) if name == "sessions" else rows
-
-
-def _per_visitor_since(rows: DataFrame, moment: str, bounds: DataFrame) -> DataFrame:
-    """The rows whose `moment` is not before their visitor's `since`. The earliest bound prunes the scan."""
-    bounds = materialize(bounds)
-    earliest = bounds.agg(F.unix_micros(F.min("since"))).first()[0] or 0
-    recent = rows.where(F.col(moment) >= F.timestamp_micros(F.lit(earliest)))
-    return balanced_join(recent, bounds, "visitor_id").where(F.col(moment) >= F.col("since")).drop("since")
-
-
-def _net_sessions(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("visitor_id", "started_at", "ended_at").agg(
-        F.sum("request_count").alias("request_count"), F.sum("distinct_queries").alias("distinct_queries")
-    )
-    return totals.where("request_count > 0")

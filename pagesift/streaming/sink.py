@@ -1,6 +1,7 @@
 """Tables that take each event of a stream exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ class EventSink(ABC):
     """
 
     key: str
+    # The expressions by which a table is sorted when it is compacted, so that later batches can still prune it.
+    layouts: Mapping[str, tuple[str, ...]] = {"events": ("received_at",)}
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -39,11 +42,17 @@ class EventSink(ABC):
             events = store(self._unseen(batch), f"{folder}/events")
             for name, rows in self.derive(events).items():
                 rows.write.parquet(f"{folder}/{name}")
+        if self.journal.needs_folding():
+            self.compact()
 
     def compact(self) -> None:
-        """Fold all batches into one entry, which keeps later reads cheap. Call it between runs."""
+        """Fold all batches into one entry, which keeps later reads cheap. `consume` does so from time to time."""
         names = Folder(self.journal.spark, self.journal.current()[-1].path).names()
-        self.journal.commit({name: self.table(name) for name in names}, FULL, "compacted")
+        self.journal.commit({name: self._laid_out(name) for name in names}, FULL, "compacted")
+
+    def _laid_out(self, name: str) -> DataFrame:
+        rows, order = self.table(name), [F.expr(part) for part in self.layouts.get(name, ())]
+        return rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order) if order else rows
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         events = batch.dropDuplicates([self.key])

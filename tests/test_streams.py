@@ -7,13 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from pagesift.plans.crawls_sql import BUILD_INDEX, CORPUS_VALIDATE
 from pagesift.plans.streams import stream_corpus_ingest
+from pagesift.sources import scratch
 from pagesift.sources.tables import SCHEMAS, read_table
 from pagesift.streaming.crawl_ingest import CrawlIndex
-from pagesift.streaming.requests import HourlyTrends, SearchSessions
+from pagesift.streaming.requests import HourlyTrends
 from pagesift.streaming.runner import replay_lines, start, stream_events
+from pagesift.streaming.sessions import SearchSessions
 from tests.comparing import assert_equals_sql, rows_of
 from tests.conditions import stop_at_commit
-from tests.made_up_tables import START
+from tests.made_up_tables import START, write_tables
 
 
 def requests(spark, *events):
@@ -64,6 +66,36 @@ def test_a_stopped_ingest_resumes_and_quarantines_withdrawn_pages(spark, awkward
     assert_equals_sql(index.rejected().drop("file_name"), expected, awkward_dir)
 
 
+def test_an_ingest_that_is_run_again_takes_only_the_new_lines(spark, tmp_path):
+    def ingest(count):
+        lines = [("made-up.txt", f"{key}|t|c|u|d|word{key}") for key in range(count)]
+        data_dir = write_tables(tmp_path / str(count), {"corpus_lines": lines})
+        return rows_of(stream_corpus_ingest(spark, data_dir, str(tmp_path / "index")), "doc_id")
+
+    assert [len(ingest(count)) for count in (6, 12, 12)] == [6, 12, 12]
+    with pytest.raises(ValueError, match="no longer"):
+        ingest(11)
+
+
+def test_a_robot_that_never_pauses_costs_each_batch_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pagesift.sources.journal.FOLD_AFTER_DELTAS", 3)
+    sink, stored_rows, store = SearchSessions(spark, str(tmp_path)), [], scratch.store
+
+    def counted_store(frame, path):
+        stored = store(frame, path)
+        stored_rows[-1] += scratch.row_count(stored)
+        return stored
+
+    monkeypatch.setattr(scratch, "store", counted_store)
+    for batch in range(5):
+        stored_rows.append(0)
+        minutes = range(100 * batch, 100 * batch + 100)
+        sink.consume(requests(spark, *((minute, f"q{minute % 7}", minute, 0) for minute in minutes)), f"batch-{batch}")
+    assert rows_of(sink.table("sessions"), "request_count", "distinct_queries") == [(500, 7)]
+    assert len(set(stored_rows[1:])) == 1 and sink.table("tried").count() == 7
+    assert [entry.label for entry in sink.journal.current()] == ["compacted", "batch-4"]
+
+
 def test_a_repeated_id_withdraws_its_page_for_good(spark, tmp_path):
     index = CrawlIndex(spark, str(tmp_path))
     for number, ids in enumerate([("7", "8", "9"), ("007",), ("+7",)]):
