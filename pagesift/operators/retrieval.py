@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagesift.functions.arrays import let
 from pagesift.functions.fields import calendar_date, site
 from pagesift.functions.ordering import best_hit_first
 from pagesift.functions.text import words
-from pagesift.operators.indexing import index_pages, page_terms, tokens
-from pagesift.operators.joins import narrowed
+from pagesift.operators.indexing import index_pages, page_terms
+from pagesift.operators.joins import balanced_join, narrowed
 from pagesift.operators.partitioning import spread
-from pagesift.operators.queries import query_tokens, query_vectors, single_query
+from pagesift.operators.queries import query_vectors, single_query
 from pagesift.operators.ranks import first_rows, rank_rows
 from pagesift.operators.scoring import COSINE, DOT_PRODUCT, Scorer, bm25, match_terms, rank_hits, sum_scores
 from pagesift.operators.top_hits import best_of, top_hits
@@ -94,18 +95,28 @@ def rank_with_all_words(pages: DataFrame, queries: DataFrame) -> DataFrame:
 def rank_phrases(pages: DataFrame, queries: DataFrame) -> DataFrame:
     """Pages that hold a query's words in a row: `(query_id, doc_id, match_count, first_position, rank)`.
 
-    Each occurrence of a query word votes for the position where the phrase would have to start. A
-    start with as many votes as the phrase has words is a match.
+    Only the pages that hold all the words are searched for the phrase, each inside its own row.
     """
-    phrases = query_tokens(queries).selectExpr("query_id", "term", "position AS offset", "query_norm_sq AS length")
-    starts = (
-        match_terms(tokens(pages), phrases)
-        .groupBy("query_id", "doc_id", "length", (F.col("position") - F.col("offset")).alias("start"))
-        .agg(F.count("*").alias("votes"))
-        .where("votes = length")
+    candidates = (
+        match_terms(page_terms(pages), query_vectors(queries))
+        .groupBy("query_id", "doc_id", "distinct_words")
+        .agg(F.count("*").alias("found"))
+        .where("found = distinct_words")
     )
-    found = starts.groupBy("query_id", "doc_id").agg(
-        F.count("*").alias("match_count"), F.min("start").alias("first_position")
+    phrases = balanced_join(candidates, queries.select("query_id", words("query_text").alias("phrase")), "query_id")
+    phrase = F.col("phrase")
+
+    def starts(body: Column) -> Column:
+        def matches(start: Column) -> Column:
+            return (F.get(body, start) == phrase[0]) & (F.slice(body, start + 1, F.size(phrase)) == phrase)
+
+        return F.filter(F.sequence(F.lit(0), F.size(body)), matches)
+
+    found = (
+        balanced_join(spread(pages.select("doc_id", "body")), phrases.select("query_id", "doc_id", phrase), "doc_id")
+        .select("query_id", "doc_id", F.explode(let(words("body"), starts)).alias("start"))
+        .groupBy("query_id", "doc_id")
+        .agg(F.count("*").alias("match_count"), F.min("start").alias("first_position"))
     )
     return rank_rows(found, ["query_id"], [F.desc("match_count"), F.asc("doc_id")])
 

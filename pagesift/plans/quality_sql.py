@@ -13,7 +13,7 @@ SCORER_AGREEMENT = statement(
     """compared AS (
         SELECT query_id, count(*) AS hit_count, bool_or(rank = 1 AND additive_rank = 1) AS same_best,
             (count(*) FILTER (rank <= 10 AND additive_rank <= 10))::INTEGER AS top10_overlap,
-            sum((rank - additive_rank)::BIGINT * (rank - additive_rank))::BIGINT AS rank_shift
+            sum((rank - additive_rank)::BIGINT * (rank - additive_rank))::DECIMAL(38, 0) AS rank_shift
         FROM ranked GROUP BY query_id)""",
     select="""
     SELECT *, 1 - 6 * rank_shift / nullif(hit_count * (hit_count * hit_count - 1), 0) AS spearman FROM compared""",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagesift.maintenance.changes import apply_changes
 from pagesift.maintenance.index_store import IndexStore
 from pagesift.maintenance.page_store import PageStore
-from pagesift.operators.retrieval import rank_pages
+from pagesift.operators.retrieval import score_pages
 from pagesift.reports.quality import compare_first_pages
 from pagesift.sources.crawl import validate_lines
 from pagesift.sources.scratch import scratch_path
@@ -52,4 +52,4 @@ def ranking_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each query's first ten results move when the change feed is applied."""
     pages, queries = read_pages(spark, data_dir), read_queries(spark, data_dir)
     changed = apply_changes(pages, read_table(spark, data_dir, "page_changes"))
-    return compare_first_pages(rank_pages(pages, queries), rank_pages(changed, queries))
+    return compare_first_pages(score_pages(pages, queries), score_pages(changed, queries))

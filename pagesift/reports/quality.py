@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
-from pagesift.functions.ordering import highest
+from pagesift.functions.ordering import SCORE_DECIMALS, highest
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.ranks import rank_rows, top_rows
 from pagesift.operators.scoring import Scorer
+from pagesift.operators.top_hits import best_of
 from pagesift.sources.scratch import materialize
 
 PAGE_SIZE = 10
@@ -27,24 +28,30 @@ def compare_scorers(matches: DataFrame, first: Scorer, second: Scorer) -> DataFr
         ranked = ranked.withColumnRenamed("rank", f"{side}_rank")
     worse_rank = F.greatest("first_rank", "second_rank")
     shift = (F.col("first_rank") - F.col("second_rank")).cast("decimal(10, 0)")
-    # The sum outgrows 64 bits at a few million hits; the correlation must survive that.
+    # The sum outgrows 64 bits at a few million hits.
     rank_shift, hits = F.sum(shift * shift), F.count("*").cast("double")
     return ranked.groupBy("query_id").agg(
         F.count("*").alias("hit_count"),
         F.bool_or(worse_rank == 1).alias("same_best"),
         F.count_if(worse_rank <= PAGE_SIZE).cast("int").alias("top10_overlap"),
-        rank_shift.try_cast("long").alias("rank_shift"),
+        rank_shift.cast("decimal(38, 0)").alias("rank_shift"),
         (1 - F.try_divide(6 * rank_shift.cast("double"), hits * (hits * hits - 1))).alias("spearman"),
     )
 
 
 def compare_first_pages(old: DataFrame, new: DataFrame) -> DataFrame:
-    """`old_rank` and `new_rank` of every hit that is on the first result page of either ranking."""
-    sides = old.selectExpr(*HIT_KEY, "rank AS old_rank").unionByName(
-        new.selectExpr(*HIT_KEY, "rank AS new_rank"), allowMissingColumns=True
-    )
-    both = sides.groupBy(HIT_KEY).agg(F.min("old_rank").alias("old_rank"), F.min("new_rank").alias("new_rank"))
-    return both.where(F.least("old_rank", "new_rank") <= PAGE_SIZE)
+    """For two tables of scored hits, `old_rank` and `new_rank` of each hit on the first result page of either.
+
+    A rank is a count of better hits, so no list is sorted beyond its first page.
+    """
+    sides = {"old": materialize(old), "new": materialize(new)}
+    leaders = reduce(DataFrame.union, (best_of(hits, PAGE_SIZE).select(HIT_KEY) for hits in sides.values())).distinct()
+    order = F.struct((-F.round("score", SCORE_DECIMALS)).alias("score"), "doc_id").alias("order")
+    hits = reduce(DataFrame.union, (hits.select(*HIT_KEY, order, F.lit(side).alias("side")) for side, hits in sides.items()))
+    marks = balanced_join(hits, leaders, HIT_KEY).withColumnRenamed("order", "mark")
+    ahead = balanced_join(hits.drop("doc_id"), marks, ["query_id", "side"]).where(F.col("order") <= F.col("mark"))
+    ranks = (F.sum(F.when(F.col("side") == side, 1)).cast("int").alias(f"{side}_rank") for side in sides)
+    return ahead.groupBy(HIT_KEY).agg(*ranks)
 
 
 def judged_gains(grades: DataFrame, queries: DataFrame, pages: DataFrame) -> DataFrame:
