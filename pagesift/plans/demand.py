@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.reports import query_log
+from pagesift.reports.reformulations import next_queries
+from pagesift.reports.segmentation import segment_unknown_words
 from pagesift.reports.spelling import suggest_spellings
 from pagesift.sources.journal import publish_table
 from pagesift.sources.scratch import scratch_path
@@ -19,6 +21,16 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_spellings(*_log_and_pages(spark, data_dir))
 
 
+def query_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best split into indexed terms for every logged word that no page contains."""
+    return segment_unknown_words(*_log_and_pages(spark, data_dir))
+
+
+def query_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five queries with hits that visitors most often try within half an hour after each query."""
+    return next_queries(*_log_and_pages(spark, data_dir))
+
+
 def query_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged queries grouped by the pages that they lead to, with the demand for each group."""
     return query_log.group_by_results(*_log_and_pages(spark, data_dir))

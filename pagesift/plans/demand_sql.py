@@ -8,13 +8,46 @@ ZERO_HIT_QUERIES = statement(
     SELECT query_text, request_count, visitor_count, last_asked_at FROM queries ANTI JOIN scores USING (query_id)""",
 )
 
+_UNKNOWN_WORDS = """
+unknown_words AS (
+    SELECT term AS word, sum(request_count)::BIGINT AS request_count
+    FROM (SELECT DISTINCT query_id, term FROM query_words) JOIN queries USING (query_id)
+        ANTI JOIN vocabulary USING (term)
+    GROUP BY term)"""
+
+QUERY_SEGMENTATION = statement(
+    LOGGED_RANKING,
+    _UNKNOWN_WORDS,
+    """splits AS (
+        SELECT word, word AS rest, []::VARCHAR[] AS terms, 0::BIGINT AS df_sum FROM unknown_words
+        UNION ALL SELECT word, rest[length(term) + 1:], list_append(terms, term), df_sum + df
+        FROM splits JOIN vocabulary ON left(rest, 1) = left(term, 1) AND starts_with(rest, term))""",
+    f"""best AS (
+        SELECT word, terms, df_sum FROM splits WHERE rest = ''
+        QUALIFY {rank("word", "len(terms), df_sum DESC, list_transform(terms, lambda term: length(term)) DESC")} = 1)""",
+    select="SELECT * FROM unknown_words LEFT JOIN best USING (word)",
+)
+
+QUERY_REFORMULATIONS = statement(
+    LOGGED_RANKING,
+    """steps AS (
+        SELECT visitor_id, query_text, lead(query_text) OVER in_order AS next_query,
+            epoch_us(lead(asked_at) OVER in_order) - epoch_us(asked_at) AS pause
+        FROM requests WHERE query_text <> '' AND visitor_id IS NOT NULL AND asked_at IS NOT NULL
+        WINDOW in_order AS (PARTITION BY visitor_id ORDER BY asked_at, request_id))""",
+    """moves AS (
+        SELECT query_text, next_query, count(DISTINCT visitor_id) AS visitor_count FROM steps
+        WHERE pause <= 1800000000 AND next_query <> query_text AND next_query IN (SELECT query_id FROM scores)
+        GROUP BY ALL)""",
+    select=f"""
+    SELECT *, {rank("query_text", "visitor_count DESC, next_query")} AS rank,
+        query_text IN (SELECT query_id FROM scores) AS had_hits
+    FROM moves QUALIFY rank <= 5""",
+)
+
 SPELLING_SUGGESTIONS = statement(
     LOGGED_RANKING,
-    """unknown_words AS (
-        SELECT term AS word, sum(request_count)::BIGINT AS request_count
-        FROM (SELECT DISTINCT query_id, term FROM query_words) JOIN queries USING (query_id)
-            ANTI JOIN vocabulary USING (term)
-        GROUP BY term)""",
+    _UNKNOWN_WORDS,
     """cut_words AS (
         SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
         FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM unknown_words))""",

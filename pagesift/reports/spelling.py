@@ -18,12 +18,16 @@ from pagesift.sources.scratch import materialize
 _LONGEST_PLAIN_PATTERN = 48
 
 
-def suggest_spellings(log: DataFrame, pages: DataFrame) -> DataFrame:
-    """`(word, request_count, suggestion, suggestion_pages)`. The term found in the most pages is suggested."""
+def known_and_unknown_words(log: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored `(word, pages)` of the indexed terms, and `(word, request_count)` of the logged words that are none."""
     terms = materialize(page_terms(pages).groupBy(F.col("term").alias("word")).agg(F.count("*").alias("pages")))
     asked = log.select("request_id", F.explode(distinct_words("query_text")).alias("word"))
-    unknown = materialize(asked.groupBy("word").agg(request_count()).join(terms, "word", "left_anti"))
+    return terms, materialize(asked.groupBy("word").agg(request_count()).join(terms, "word", "left_anti"))
+
 
+def suggest_spellings(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """`(word, request_count, suggestion, suggestion_pages)`. The term found in the most pages is suggested."""
+    terms, unknown = known_and_unknown_words(log, pages)
     blanked, widened, shortened = _edit(" ", drop=1), _edit(" ", drop=0), _edit("", drop=1)
     at_end = F.col("place") == F.length("word")
     probes = _patterns(unknown, terms, F.when(at_end, F.array(widened)).otherwise(F.array(blanked, widened, shortened)))

@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from pagesift.plans.catalog import all_queries
-from tests.comparing import assert_equals_sql, plan_of
-from tests.conditions import SPLIT_EVERYTHING
+from tests.comparing import assert_equals_sql
+from tests.conditions import SPLIT_EVERYTHING, assert_scalable, checking_written_plans
 
 QUERIES = all_queries()
 
@@ -19,7 +19,7 @@ CORE = [
 SPLIT = [
     *("corpus_validate", "build_index", "search_filtered", "search_phrase", "search_by_site", "more_like_this"),
     *("cluster_finalize_keep_all", "related_terms", "spelling_suggestions", "query_groups", "index_update"),
-    *("centre_distances", "kmeans_step"),
+    *("centre_distances", "kmeans_step", "ranking_drift", "query_segmentation", "query_reformulations"),
 ]
 EMPTY = ["corpus_size", "search", "cluster_corpus", "corpus_upsert", "query_groups", "stream_query_trends"]
 
@@ -31,8 +31,7 @@ def statement_for(name: str) -> str | None:
 
 def check(name: str, spark, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert_scalable(result)
     assert_equals_sql(result, statement_for(name), data_dir)
 
 
@@ -57,7 +56,7 @@ def outcomes(request, spark, awkward_dir, small_dir, empty_dir):
         "empty": (spark, empty_dir),
     }
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(5) as pool:
+    with checking_written_plans(), ThreadPoolExecutor(5) as pool:
         yield {(tables, name): pool.submit(check, name, *setups[tables]) for tables, name in selected}
         pool.shutdown(cancel_futures=True)
 
