@@ -85,7 +85,8 @@ def _merged_blocks(source, record: np.dtype, size: int, changes: _Changes, symbo
     opaque = np.dtype(np.uint16) if record.itemsize == 2 else np.dtype((np.void, record.itemsize))
     for first in range(0, size, BLOCK_ROWS):
         block = np.zeros(min(BLOCK_ROWS, size - first), record)
-        new, reset = (slice(*np.searchsorted(rows, [first, first + len(block)])) for rows in (changes.rows, changes.prefix_rows))
+        limits = [first, first + len(block)]
+        new, reset = (slice(*np.searchsorted(rows, limits)) for rows in (changes.rows, changes.prefix_rows))
         inserted = np.zeros(len(block), bool)
         inserted[changes.rows[new] - first] = True
         old_rows = len(block) - (new.stop - new.start)

@@ -138,7 +138,8 @@ def _with_symbols(placed: DataFrame) -> DataFrame:
 def _with_key(windows: DataFrame, rules: LeakRules) -> DataFrame:
     """Add each window's `values`, and its `key`: the pattern, or a hash of the values if it is nearly all slots."""
     fixed = F.size(reduce(F.array_remove, (NUMBER, NAME, UNIT), F.col("symbols")))
-    key = F.when(fixed >= rules.min_fixed_tokens, F.col("pattern")).otherwise(F.xxhash64(F.lower(F.array_join("values", "|"))))
+    verbatim = F.xxhash64(F.lower(F.array_join("values", "|")))
+    key = F.when(fixed >= rules.min_fixed_tokens, F.col("pattern")).otherwise(verbatim)
     return windows.withColumn("values", F.slice("tokens", F.col("position") + 1, F.col("width"))).withColumn("key", key)
 
 

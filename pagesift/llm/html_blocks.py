@@ -31,9 +31,16 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 
 _MARKUP = re.compile(
-    r"<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
-    re.S,
+    r"""<(?:
+        (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')? )*+) >?  # a tag and its attributes
+        | !-- (?: -?> | .*?(?:--!?>|\Z) )                                            # a comment
+        | [!?/] [^>]*+ >?                                                            # a declaration
+    )""",
+    re.S | re.X,
 )
+_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
+# A class such as `x1ad9c` was generated, and its letters mean nothing.
+_GENERATED_NAME = re.compile(r"\d[a-z]")
 _ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I) for name in _RAW_TEXT}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -88,8 +95,8 @@ class BlockReader:
 def _role_and_kind(name: str, attributes: str) -> tuple[str | None, int]:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     kind = zlib.crc32(f"{name}.{re.sub(r'[0-9]+', '', values.get('class', ''))}".encode())
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*", re.sub(r"\S*\d[a-z]\S*", "", names))}
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    words = {word.lower() for own in names if not _GENERATED_NAME.search(own) for word in _NAME_WORD.findall(own)}
     if name in ("html", "body") or attributes.endswith("/") and name in _UNSEEN:
         return None, kind
     if name in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):

@@ -58,7 +58,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     reprints keep their article: only what is more widespread than a page's own text can be template.
     """
     host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))).alias("host")
-    located = pages.select(host, F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html").alias("html"))
+    keys = [F.col("page_id").cast("bigint"), F.col("url").cast("string")]
+    located = pages.select(host, *keys, whole_text("html").alias("html"))
     load = F.greatest(F.count("*") / rules.shard_pages, F.sum(F.octet_length("html")) / rules.shard_bytes)
     hosts = lookup_side(located.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(load).alias("shards")))
     # Both passes read this one shuffle, so the pages are parsed and moved once.
@@ -165,7 +166,8 @@ def _block_spread(stream: _Stream, template: pa.Table, rules: TemplateRules) ->
 def _extract(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Table:
     stream = _Stream(shard)
     spread, sizes = _block_spread(stream, template, rules).tolist(), np.diff(stream.block_tokens).tolist()
-    kinds, flags, depths = (shard[name].combine_chunks().flatten().to_numpy().tolist() for name in ("kinds", "flags", "depths"))
+    lists = shard.select(["kinds", "flags", "depths"]).columns
+    kinds, flags, depths = (column.combine_chunks().flatten().to_numpy().tolist() for column in lists)
     texts, repeated_blocks, furniture_blocks = [], [], []
     for host_pages, bounds in zip(shard["host_pages"].to_pylist(), pairwise(stream.page_blocks.tolist())):
         own = slice(*bounds)
@@ -193,9 +195,9 @@ class _Page:
         self._sizes, self._kinds, self._flags, self._depths = sizes, kinds, flags, shared_depths
         self._declared = any(flag & IN_ARTICLE for flag in flags)
         may_link = PROSE if self._declared else HEADLINE
+        place = IN_ARTICLE if self._declared else 0
         self._possible = [
-            bool(flag & IN_ARTICLE) == self._declared and not flag & FURNITURE and bool(flag & may_link or ~flag & LINKS)
-            for flag in flags
+            flag & (IN_ARTICLE | FURNITURE) == place and flag & (LINKS | may_link) != LINKS for flag in flags
         ]
 
     def template_blocks(self, spread: list[int], host_pages: int, rules: TemplateRules) -> list[bool]:
@@ -235,5 +237,5 @@ class _Page:
         edges = [index for index, shared in enumerate(self._depths) if shared < depth]
         first = max((edge for edge in edges if edge <= headline), default=0)
         last = min((edge for edge in edges if edge > longest), default=len(kept))
-        body_kind = self._kinds[longest]
-        return [stays and (first <= index < last or self._kinds[index] == body_kind) for index, stays in enumerate(kept)]
+        like_body = [kind == self._kinds[longest] for kind in self._kinds]
+        return [stays and (first <= index < last or like_body[index]) for index, stays in enumerate(kept)]

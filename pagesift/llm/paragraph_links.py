@@ -132,7 +132,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, rules: ParagraphRules) -> DataF
     others = sets.selectExpr("node AS other", "shingles AS other_shingles")
     compared = pairs.select("node", "other").distinct().join(sets, "node").join(others, "other")
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
-    return compared.where(shared >= _needed(F.size("shingles"), F.size("other_shingles"), rules)).select("node", "other")
+    needed = _needed(F.size("shingles"), F.size("other_shingles"), rules)
+    return compared.where(shared >= needed).select("node", "other")
 
 
 def _needed(size: Column, other_size: Column, rules: ParagraphRules) -> Column:
@@ -156,10 +157,11 @@ def _pairs_by_rare_shingles(sets: DataFrame, loose: DataFrame, rules: ParagraphR
     cells = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
     counted = cells.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    smallest_partner = F.greatest("smallest", rules.similarity * F.col("size"))
     prefixes = materialize(
         cells.join(materialize(counted.where("holders > 1")), "shingle")
         .withColumn("reach", F.row_number().over(commonest_first))
-        .where(F.col("reach") >= _needed(F.col("size"), F.greatest("smallest", rules.similarity * F.col("size")), rules))
+        .where(F.col("reach") >= _needed(F.col("size"), smallest_partner, rules))
         .select("shingle", "node", "size", "reach")
     )
     others = prefixes.toDF("shingle", "other", "other_size", "other_reach")

@@ -134,8 +134,8 @@ class Encoder:
     def _encode_misses(self, pieces: pa.Array) -> pa.Array:
         texts = pieces.cast(pa.string())
         plain = np.asarray(pc.match_substring_regex(texts, _LATIN_WORD)) & bool(self._words)
-        others = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.filter(~plain).to_pylist())
-        encoded = pa.array((array("I", ids).tobytes() for ids in others), pa.binary())
+        others = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.filter(~plain).to_pylist())
+        encoded = pa.array((array("I", other.ids).tobytes() for other in others), pa.binary())
         return _interleaved(plain, self._encode_words(texts.filter(plain)), encoded) if plain.any() else encoded
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

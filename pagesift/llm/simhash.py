@@ -106,7 +106,7 @@ def _signatures(rows: DataFrame, variants: dict[int, list[tuple[int, int, int]]]
     def listed(options: list[tuple[int, int, int]]) -> str:
         return ", ".join(f"struct({', '.join(map(long, masks))})" for masks in options)
 
-    cases = " ".join(f"WHEN {long(free)} THEN array({listed(options)})" for free, options in variants.items() if options)
+    cases = " ".join(f"WHEN {long(free)} THEN array({listed(own)})" for free, own in variants.items() if own)
     return rows.selectExpr("*", f"inline(CASE free {cases} END) AS (compared, wildcard, rest)").selectExpr(
         "node",
         "fingerprint",

@@ -55,9 +55,8 @@ def duplicate_paragraphs(texts: DataFrame, rules: ParagraphRules = ParagraphRule
     with scratch_step(texts.sparkSession) as keep:
         paragraphs = materialize(paragraphs_of(texts, rules))
         roots = component_roots(similar_paragraphs(paragraphs, texts, rules))
-        members = materialize(
-            paragraphs.join(roots, "node", "left").selectExpr("coalesce(root, node) AS root", "doc_id", "start", "length")
-        )
+        rooted = paragraphs.join(roots, "node", "left")
+        members = materialize(rooted.selectExpr("coalesce(root, node) AS root", "doc_id", "start", "length"))
         place = F.struct("doc_id", "start")
         components = members.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("size"))
         later = members.join(materialize(components.where("size > 1")), "root").where(place > F.col("first"))
@@ -74,10 +73,11 @@ def repeated_passages(texts: DataFrame, window: int = 50) -> DataFrame:
     with scratch_step(texts.sparkSession) as keep:
         shared = shared_segments(texts, word_hashes, window, anchor=(window + 1) // 2)
         alike = shared.where("NOT mixed").selectExpr("anchor", "digest", "doc_id", "start", "length")
+        digest = f"xxhash64(slice(content, shift + 1, {window}))"
         windows = (
             with_words(shared.where("mixed").select("anchor", "doc_id", "start", "length"), texts)
             .selectExpr("*", f"explode(sequence(0, length - {window})) AS shift")
-            .selectExpr("anchor", f"xxhash64(slice(content, shift + 1, {window}))", "doc_id", "start + shift", f"{window}")
+            .selectExpr("anchor", digest, "doc_id", "start + shift", f"{window} AS length")
         )
         runs = materialize(alike.union(windows))
         holders = runs.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -90,12 +90,13 @@ def _cut_texts(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array
     for row in np.flatnonzero(texts.is_valid()).tolist():
         first = starts[row].values.to_numpy()
         begins, ends = merged_spans(first, first + lengths[row].values.to_numpy())
-        kept[row], removed[row] = without_words(texts[row].as_py(), begins.tolist(), ends.tolist()), (ends - begins).sum()
+        kept[row] = without_words(texts[row].as_py(), begins.tolist(), ends.tolist())
+        removed[row] = (ends - begins).sum()
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed)], ["text", "words"])
 
 
 def without_words(text: str, starts: list[int], ends: list[int]) -> str:
-    """The text without some separate runs of its words. Of the gaps around a run, the one with more line feeds stays."""
+    """The text without some separate runs of words. Of the gaps around each, the one with more line feeds stays."""
     parts = _WORD.split(text)
     for start, end in zip(reversed(starts), reversed(ends)):
         inner = start > 0 and 2 * end + 1 < len(parts)

@@ -55,7 +55,8 @@ def repeated_spans(
         shared = shared_segments(texts, byte_view, window, anchor)
         variants = materialize(with_content(_variants(shared), texts, F.col("text").cast("binary"), F.substring))
         unique = variants.where("copies = 1").select("doc_id", "start")
-        copied = shared.join(unique, ["doc_id", "start"], "left_anti").selectExpr("doc_id", "start", "start + length AS end")
+        copied = shared.join(unique, ["doc_id", "start"], "left_anti")
+        copied = copied.selectExpr("doc_id", "start", "start + length AS end")
         crowded = F.col("variants") > anchor_strings
         collections = math.ceil(row_count(variants) / collection_strings)
         indexed = _repeats_by_transform(variants.where(~crowded), collections, window, anchor)
@@ -73,7 +74,7 @@ def _variants(shared: DataFrame) -> DataFrame:
 
 def _repeats_by_transform(variants: DataFrame, collections: int, window: int, anchor: int) -> DataFrame:
     spark = variants.sparkSession
-    folder_uri = Folder(spark, scratch_path(spark, "transforms")).uri()
+    folder_uri = Folder(spark, scratch_path(spark, "transforms")).task_uri()
 
     def search(segments: pa.Table) -> pa.Table:
         data, offsets = _abbreviated(segments["content"].to_pylist(), segments["lead"].to_pylist(), anchor)

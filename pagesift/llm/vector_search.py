@@ -33,12 +33,11 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """
     finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return unique_rows(embeddings.where(finite).select(F.col("vec_id").cast("bigint"), vector.alias("vector")), "vec_id")
+    usable = embeddings.where(finite).select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
+    return unique_rows(usable, "vec_id")
 
 
-def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, bins: int = 1024, block_rows: int = 16_384
-) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, bins: int = 1024, block_rows: int = 16_384) -> DataFrame:
     """`(query_id, rank, vec_id, score)` for each query's k highest inner products; all, if there are fewer.
 
     Both inputs are `(vec_id, vector)` as `quantize` returns them. A query never finds the candidate

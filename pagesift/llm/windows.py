@@ -38,7 +38,8 @@ def shared_segments(texts: DataFrame, symbols_of: Symbolizer, window: int, ancho
     schema = "doc_id bigint, start int, length int, lead int, anchor bigint, digest bigint"
     with scratch_step(texts.sparkSession) as keep:
         segments = materialize(over_all_cores(texts).mapInArrow(find, schema))
-        anchors = segments.groupBy("anchor").agg(F.expr("count(*) AS uses"), F.expr("min(digest) < max(digest) AS mixed"))
+        mixed = F.expr("min(digest) < max(digest) AS mixed")
+        anchors = segments.groupBy("anchor").agg(F.count("*").alias("uses"), mixed)
         # Stored, so that the join has a plain shuffle on both sides and Spark can split its hot anchors.
         repeated = materialize(anchors.where("uses > 1").drop("uses"))
         return keep(segments.join(repeated, "anchor"))

@@ -1,7 +1,5 @@
 """The classifiers on held-out labels, on unseen spellings and on odd rows."""
 
-import os
-
 import numpy as np
 import pytest
 
@@ -22,9 +20,8 @@ def labels_of(spark, rows):
 
 
 @pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
-def test_both_classes_are_recognized_on_held_out_documents(spark, query, label):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    judged = query(spark, data_dir).where("held_out").join(queries.read(spark, data_dir, "labels"), "doc_id")
+def test_both_classes_are_recognized_on_held_out_documents(spark, medium_dir, query, label):
+    judged = query(spark, medium_dir).where("held_out").join(queries.read(spark, medium_dir, "labels"), "doc_id")
     (_, false_alarms), (_, found) = rows_of(judged.groupBy(label).avg("predicted"))
     assert false_alarms < 0.05 and found > 0.9
 
@@ -34,15 +31,16 @@ def test_unseen_misspellings_are_caught_also_in_long_texts(spark):
     rows = [(doc_id, prose(doc_id, 40) + " snarfwizzle" * (doc_id % 5 == 0)) for doc_id in range(300)]
     model = fit_toxicity(documents(spark, rows), labels_of(spark, [(own, int(own % 5 == 0)) for own, _ in rows]))
     endings = [" SNARFWIZZEL!", " snarffwizzle", " sn4rfwizzle", ""]
-    unseen = [*((doc_id, prose(900, 40) + ending) for doc_id, ending in enumerate(endings)), (4, prose(901, 300) + " snarfwizzle")]
-    scores = rows_of(score_toxicity(documents(spark, unseen), model))
+    unseen = [*(prose(900, 40) + ending for ending in endings), prose(901, 300) + " snarfwizzle"]
+    scores = rows_of(score_toxicity(documents(spark, list(enumerate(unseen))), model))
     assert [score >= 0.5 for _, score in scores] == [True, True, True, False, True]
 
 
 @CLASSIFIERS
 def test_every_odd_row_is_scored_by_its_text_alone(spark, fit, score):
     rows = [*((doc_id, prose(doc_id, 30) + " $$$" * 9 * (doc_id % 2)) for doc_id in range(40)), *odd_rows(100)]
-    labels = [*((doc_id, doc_id % 2) for doc_id in range(40)), (1, 0), (100, 1), (101, None), (None, 1), (999, 0), (2, 7)]
+    labels = [(doc_id, doc_id % 2) for doc_id in range(40)]
+    labels += [(1, 0), (100, 1), (101, None), (None, 1), (999, 0), (2, 7)]
     docs = documents(spark, rows)
     scored = rows_of(score(docs, fit(docs, labels_of(spark, labels))))
     assert len(scored) == len(rows) and all(0 <= value <= 1 for _, value in scored)

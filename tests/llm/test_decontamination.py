@@ -16,7 +16,7 @@ CASES = [
     (f"{prose(3, 30)} {ITEM} {prose(4, 30)}", (1, False)),
     (ITEM.lower().replace(" ", " \n").replace(",", ""), (1, False)),
     (ITEM.upper(), (1, False)),
-    (QUESTION.format("Ivan Petrov", "1,250.5", "pounds", "Zoë", "Zoë", "ten", "pounds", "Ivan Petrov", "his"), (1, True)),
+    (QUESTION.format("Ivan Orlov", "1,250.5", "tons", "Zoë", "Zoë", "ten", "tons", "Ivan Orlov", "his"), (1, True)),
     (QUESTION.format("Ivan", 7, "kg", "Zoe", "Omar", 7, "miles", "Lena", "his"), None),
     ("Alice carries 12 kg of sugar to Bob, and they bake a cake together on the next day.", None),
     (" ".join(LONG_ITEM.split()[20:35]), (2, False)),

@@ -42,14 +42,16 @@ def test_every_near_pair_is_found_also_in_crowded_buckets(spark, distance, max_b
     loose_bits = [range(64), range(28, 36), range(5), [0, 17, 33, 47, 63]]
     flips = {sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 4))) for bits in loose_bits * 30}
     rows = [(node, (centre ^ flip) - 2**63) for node, flip in enumerate(flips)]
-    expected = {(b, a) for (a, first), (b, second) in combinations(enumerate(flips), 2) if (first ^ second).bit_count() <= distance}
+    every_pair = combinations(enumerate(flips), 2)
+    expected = {(high, low) for (low, first), (high, second) in every_pair if (first ^ second).bit_count() <= distance}
     pairs = near_pairs(table(spark, rows, "node bigint, fingerprint bigint"), distance, max_bucket)
     assert set(rows_of(pairs)) == expected
 
 
 def test_classes_of_the_sample(spark, tiny_dir):
     expected = classes(dict(rows_of(queries.read(spark, tiny_dir, "documents"), "doc_id", "text")))
-    assert rows_of(queries.simhash_classes(spark, tiny_dir)) == [(own, f"{bits:016x}", root) for own, bits, root in expected]
+    found = rows_of(queries.simhash_classes(spark, tiny_dir))
+    assert found == [(own, f"{bits:016x}", root) for own, bits, root in expected]
 
 
 def test_no_documents(spark):

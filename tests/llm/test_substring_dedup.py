@@ -1,7 +1,5 @@
 """Paragraph and passage removal against comparing every pair of lines and listing every window."""
 
-import pytest
-
 from pagesift.llm import queries
 from pagesift.llm.paragraph_links import ParagraphRules
 from pagesift.llm.substring_dedup import cut_repeats, without_words

@@ -39,7 +39,8 @@ def test_transform_and_prefixes_equal_those_of_the_sorted_suffixes(tmp_path_fact
     data = np.frombuffer(b"".join(strings), np.uint8)
     with patch.object(collection_bwt, "BLOCK_ROWS", block_rows):
         symbols, prefixes = collection_bwt.build_transform(data, offsets, folder.as_uri())
-    suffixes = sorted((own[start:], number, start) for number, own in enumerate(strings) for start in range(len(own) + 1))
+    places = [(number, start) for number, own in enumerate(strings) for start in range(len(own) + 1)]
+    suffixes = sorted((strings[number][start:], number, start) for number, start in places)
     assert symbols.tolist() == [strings[number][start - 1] if start else 0 for _, number, start in suffixes]
     assert prefixes.tolist() == [0, *(len(commonprefix([above[0], own[0]])) for above, own in pairwise(suffixes))]
     assert not list(folder.iterdir())
@@ -53,7 +54,7 @@ def test_transform_and_prefixes_equal_those_of_the_sorted_suffixes(tmp_path_fact
 def test_exactly_the_repeated_windows_go(spark, window, limits):
     passage, exact = prose(1, 130), ("0123456789" + prose(2, 300)).encode("ascii", "ignore").decode()[:window]
     rows = [
-        *((doc_id, f"{prose(doc_id + 10, 60)}{passage[: 700 + doc_id]}{prose(doc_id + 50, 60)}") for doc_id in range(12)),
+        *((own, prose(own + 10, 60) + passage[: 700 + own] + prose(own + 50, 60)) for own in range(12)),
         *((doc_id, prose(3, 150)) for doc_id in range(12, 18)),
         (20, f"<{exact}>"),
         (21, f"({exact})"),
