@@ -3,7 +3,7 @@
 A text is the bag of its words' character n-grams. Their embeddings are averaged and fed to a linear
 softmax, and both are trained together. A misspelling that was never seen still shares most of its
 n-grams with the word. The average is weighted, so that a few insults are not drowned by a long text:
-n-grams that lean toxic get their own vector and a high weight, and all others share one at a low weight.
+n-grams that lean to one label get their own vector and a high weight; all others share one at a low weight.
 """
 
 from collections.abc import Iterator
@@ -19,12 +19,13 @@ from pagesift.llm.batches import Words, byte_view, chunks, offsets_of
 from pagesift.llm.documents import over_all_cores, texts_of
 from pagesift.llm.folding import fold
 from pagesift.llm.training import Adam, labelled_sample, prior_logit
-from pagesift.sources.scratch import materialize, scratch_scope
+from pagesift.sources.scratch import materialize, row_count, scratch_scope
 
 NGRAM_LENGTHS = range(3, 8)
 BUCKET_BITS = 21
 DIMENSIONS = 16
 
+_BUCKETS = 1 << BUCKET_BITS
 _SHARED_ROW = 0
 _WORD_WEIGHT = 0.02
 _CONFIDENCE = 2.5
@@ -145,30 +146,38 @@ def _spread(keys: np.ndarray, values: np.ndarray, owners: np.ndarray, wanted: np
 
 
 def _telling_subwords(sample: DataFrame, limit: int) -> Subwords:
-    """Weigh each n-gram by how far the toxic share of its texts surely exceeds that of all texts (Wilson bound)."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(2 << BUCKET_BITS, np.int32)
-        for chunk in chunks(batches, 1 << 18):
-            words = Words.of(chunk["text"])
-            found = np.sort(np.concatenate([word << BUCKET_BITS | bucket for word, bucket in _ngrams(words.vocabulary)]))
-            uses = np.divmod(_distinct(words.owners() << 32 | words.codes), 1 << 32)
-            owners, buckets = _spread(found >> BUCKET_BITS, found & mask, *uses)
-            cells = _distinct(owners << BUCKET_BITS | buckets)
-            np.add.at(counts, chunk["label"].to_numpy()[cells >> BUCKET_BITS] << BUCKET_BITS | cells & mask, np.int32(1))
-        return counts
-
-    mask = (1 << BUCKET_BITS) - 1
-    clean, toxic = fold(sample, summarize, np.add).reshape(2, -1)
-    usual = sample.agg(F.avg("label")).first()[0] or 0.0
-    seen = np.flatnonzero(toxic > 1)
-    hits, total, z = toxic[seen].astype(np.float64), (clean + toxic)[seen], _CONFIDENCE
-    surely = (hits + z**2 / 2 - z * np.sqrt(hits * (total - hits) / total + z**2 / 4)) / (total + z**2)
-    best = np.argsort(-surely, kind="stable")[: min(limit, np.count_nonzero(surely > usual))]
-    row_of_bucket = np.full(1 << BUCKET_BITS, _SHARED_ROW, np.min_scalar_type(limit))
+    """Give rows to the n-grams that lean most surely to either label, and weigh them by how far."""
+    clean, toxic = fold(sample, _texts_per_bucket, np.add).reshape(2, -1)
+    toxic_texts = sample.where("label = 1").count()
+    usual = (toxic_texts + 1) / (row_count(sample) + 2)
+    seen = np.flatnonzero(clean + toxic > 1)
+    total = (clean + toxic)[seen].astype(np.float64)
+    lean = np.maximum(_lean(toxic[seen], total, usual), _lean(clean[seen], total, 1 - usual))
+    best = np.argsort(-lean, kind="stable")[: min(limit, np.count_nonzero(lean > 0))]
+    row_of_bucket = np.full(_BUCKETS, _SHARED_ROW, np.min_scalar_type(limit))
     row_of_bucket[seen[best]] = 1 + np.arange(len(best))
-    lift = (surely[best] - usual) / (surely[best].max(initial=0) - usual)
-    return Subwords(row_of_bucket, np.append(_WORD_WEIGHT, lift**2))
+    return Subwords(row_of_bucket, np.append(_WORD_WEIGHT, (lean[best] / lean.max(initial=0)) ** 2))
+
+
+def _texts_per_bucket(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """How many clean texts have an n-gram in each bucket, and then how many toxic ones."""
+    counts = np.zeros(2 * _BUCKETS, np.int32)
+    for chunk in chunks(batches, 1 << 18):
+        words = Words.of(chunk["text"])
+        found = np.sort(np.concatenate([word * _BUCKETS + bucket for word, bucket in _ngrams(words.vocabulary)]))
+        uses = np.divmod(_distinct(words.owners() << 32 | words.codes), 1 << 32)
+        owners, buckets = _spread(found >> BUCKET_BITS, found & _BUCKETS - 1, *uses)
+        cells = _distinct(owners * _BUCKETS + buckets)
+        labels = chunk["label"].to_numpy()[cells >> BUCKET_BITS]
+        np.add.at(counts, labels * _BUCKETS + (cells & _BUCKETS - 1), np.int32(1))
+    return counts
+
+
+def _lean(hits: np.ndarray, total: np.ndarray, usual: float) -> np.ndarray:
+    """How much of the way from a label's usual share to 1 its share here surely goes, by the Wilson bound."""
+    z = _CONFIDENCE
+    surely = (hits + z**2 / 2 - z * np.sqrt(hits * (total - hits) / total + z**2 / 4)) / (total + z**2)
+    return (surely - usual) / (1 - usual)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
