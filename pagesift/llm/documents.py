@@ -26,7 +26,13 @@ def unique_rows(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    # Maps and variants have no order of their own, so they are compared as text.
+    order = (
+        F.col("row")[name].cast("string") if "map<" in kind or "variant" in kind else F.col("row")[name]
+        for name, kind in rows.dtypes
+    )
+    packed = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    return packed.groupBy("key").agg(F.max_by("row", F.struct(*order)).alias("row")).select("row.*")
 
 
 def unique_texts(docs: DataFrame) -> DataFrame:
