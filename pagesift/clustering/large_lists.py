@@ -28,7 +28,7 @@ _MAX_LANE_STRETCH = 16
 
 
 def measure_lists(hits: DataFrame, pages: DataFrame, options: KMeansOptions) -> DataFrame:
-    """Per query, its `k`, its `cells`, and the `blocks` of pages and `lanes` of centres that bound each task.
+    """Per query, its `k`, and the `blocks` of pages and `lanes` of centres that bound each task.
 
     The centres have no more cells than the pages, so as many lanes as blocks make both sides of a tile alike.
     """
@@ -36,7 +36,7 @@ def measure_lists(hits: DataFrame, pages: DataFrame, options: KMeansOptions) ->
     blocks = F.ceil(F.sum("cells") / rows_per_task(hits.sparkSession))
     lanes = F.greatest(F.least(blocks, F.ceil(k / CENTRES_PER_LANE)), F.ceil(k / CENTRES_PER_LANE / _MAX_LANE_STRETCH))
     sizes = balanced_join(pages.select("doc_id", "cells"), hits, "doc_id").groupBy("query_id")
-    return materialize(sizes.agg(k.alias("k"), F.sum("cells").alias("cells"), blocks.alias("blocks"), lanes.alias("lanes")))
+    return materialize(sizes.agg(k.alias("k"), blocks.alias("blocks"), lanes.alias("lanes")))
 
 
 class TiledHits:
@@ -45,7 +45,7 @@ class TiledHits:
     def __init__(self, hits: DataFrame, pages: DataFrame, sizes: DataFrame):
         self._sizes = materialize(sizes)
         tile_count = self._sizes.agg(F.sum(F.col("blocks") * F.col("lanes"))).first()[0] or 0
-        sized_hits = balanced_join(hits.select(*HIT_KEY), self._sizes, "query_id").drop("k", "cells")
+        sized_hits = balanced_join(hits.select(*HIT_KEY), self._sizes, "query_id").drop("k")
         listed = balanced_join(pages, sized_hits, "doc_id")
         blocks = pack_blocks(listed, F.col("blocks"), ("query_id", "lanes"))
         lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")

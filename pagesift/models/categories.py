@@ -39,7 +39,7 @@ def train_categories(labelled_pages: DataFrame) -> DataFrame:
     counts = materialize(features.groupBy("term", "category").agg(F.count("*").alias("uses")))
     sizes = materialize(counts.groupBy("category").agg(F.sum("uses").alias("size")))
     if row_count(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"{row_count(sizes)} categories are too many to learn; merge them to {MAX_CATEGORIES} or fewer.")
+        raise ValueError(f"{row_count(sizes)} categories are too many; merge them to {MAX_CATEGORIES} or fewer.")
     all_uses = sizes.agg(F.sum("size")).first()[0] or 1
     terms = balanced_join(counts, sizes, "category").groupBy("term")
     terms = terms.agg(F.sum("uses").alias("df"), F.collect_list(F.struct("category", "uses", "size")).alias("users"))

@@ -49,11 +49,12 @@ def search_by_meaning(
     product = F.aggregate(F.zip_with("vector", "centre", lambda own, mean: own * mean), F.lit(0.0), lambda a, b: a + b)
     latent = F.coalesce(F.try_divide(product, F.sqrt(squared_length("vector") * squared_length("centre"))), F.lit(0.0))
     keyword_hits = match_pairs(nearest, index.cells, vectors).select(*HIT_KEY, F.lit(True).alias("hit")).distinct()
+    similarity = (F.col("score") * (3 + latent) / 4).alias("similarity")
     judged = (
         balanced_join(space.pages, nearest, "doc_id")
         .join(centres, "query_id")
         .join(keyword_hits, HIT_KEY, "left")
-        .select(*HIT_KEY, (F.col("score") * (3 + latent) / 4).alias("similarity"), F.isnotnull("hit").alias("shares_word"))
+        .select(*HIT_KEY, similarity, F.isnotnull("hit").alias("shares_word"))
     )
     nearest_first = highest("similarity", then="doc_id")
     by_kind = top_rows(judged, ["query_id", "shares_word"], nearest_first, limit).withColumnRenamed("rank", "turn")
@@ -63,11 +64,11 @@ def search_by_meaning(
 
 def _mean_vectors(unit: DataFrame, examples: DataFrame) -> DataFrame:
     """Stored `(query_id, term, query_weight)` at length 1: the heaviest terms of each query's example pages."""
-    totals = balanced_join(unit, examples, "doc_id").groupBy("query_id", "term").agg(F.expr("sum(score * weight) AS total"))
+    cells = balanced_join(unit, examples, "doc_id")
+    totals = cells.groupBy("query_id", "term").agg(F.expr("sum(score * weight) AS total")).where("total > 0")
     heaviest = top_rows(totals, ["query_id"], highest("total", then="term"), FEEDBACK_TERMS)
-    return materialize(
-        heaviest.selectExpr("query_id", "term", "total / sqrt(sum(total * total) OVER (PARTITION BY query_id)) AS query_weight")
-    )
+    scaled = "total / sqrt(sum(total * total) OVER (PARTITION BY query_id)) AS query_weight"
+    return materialize(heaviest.selectExpr("query_id", "term", scaled))
 
 
 def embed_terms(pages: DataFrame, dimensions: int = 24, context_words: int = 64) -> DataFrame:

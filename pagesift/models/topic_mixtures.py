@@ -43,7 +43,9 @@ class TopicModel(NamedTuple):
         return likeliest.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("topic_words"))
 
 
-def fit_topic_model(index: Index, page_ids: DataFrame, k: int = 24, tolerance: float = 1e-3, seed: int = 42) -> TopicModel:
+def fit_topic_model(
+    index: Index, page_ids: DataFrame, k: int = 24, tolerance: float = 1e-3, seed: int = 42
+) -> TopicModel:
     """Learn `k` topics by EM from topic clusters, until a pass improves the log-likelihood by under `tolerance` of it.
 
     Terms found in every page are left out. Each `doc_id` of `page_ids` gets a mixture, which is even
@@ -73,7 +75,7 @@ def fit_topic_model(index: Index, page_ids: DataFrame, k: int = 24, tolerance: f
 def _maximize_likelihood(
     counts: BlockMatrix, start: DataFrame, background: DataFrame, k: int, tolerance: float
 ) -> tuple[DataFrame, np.ndarray]:
-    """The final model and its topics' totals. A term's `vector` has its expected counts, and then its log-likelihood."""
+    """The final model and its topics' totals. A term's `vector` has its expected counts, then its log-likelihood."""
     model = materialize(start.withColumn("vector", F.array_append("vector", 0.0)).join(background, "term"))
     totals, likelihood = dense.column_totals(model, k), -np.inf
     for _ in range(MAX_PASSES):

@@ -78,7 +78,8 @@ class BlockMatrix:
         """
         buckets = max(1, min(count, task_count(blocks.sparkSession)))
         wanted = F.pmod(F.hash(F.lit(0), *groups) + F.col("block"), F.lit(buckets))
-        choices = F.transform(F.sequence(F.lit(1), F.lit(_SLOT_CHOICES)), lambda turn: F.xxhash64(*groups, "block", turn))
+        turns = F.sequence(F.lit(1), F.lit(_SLOT_CHOICES))
+        choices = F.transform(turns, lambda turn: F.xxhash64(*groups, "block", turn))
         fitting = F.filter(choices, lambda slot: F.pmod(F.hash(slot), F.lit(buckets)) == wanted)
         slotted = blocks.withColumn("slot", F.coalesce(F.get(fitting, 0), choices[0]))
         return cls(materialize_in_buckets(slotted, "slot", buckets), count, groups)

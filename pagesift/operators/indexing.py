@@ -108,7 +108,8 @@ class Vocabulary:
     @cached_property
     def _largest_rare_df(self) -> int:
         """The terms with a greater `df` than this fit a broadcast, by the measured bytes of their rows."""
-        levels = self.terms.groupBy(F.floor(F.log2("df"))).agg(F.max("df").alias("df"), *size_metrics(self.terms.schema))
+        by_level = self.terms.groupBy(F.floor(F.log2("df")))
+        levels = by_level.agg(F.max("df").alias("df"), *size_metrics(self.terms.schema))
         room = MAX_EXPANSION * broadcast_bytes(self.terms.sparkSession)
         for level in sorted(levels.collect(), key=lambda level: -level.df):
             room -= level.decoded_bytes

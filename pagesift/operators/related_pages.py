@@ -40,7 +40,8 @@ def related_pages(
     """
     pages = materialize(_packed_vectors(weights))
     originals = materialize(pages.groupBy("content").agg(F.min("id").alias("id")))
-    members = materialize(balanced_join(pages.selectExpr("content", "id AS doc_id"), originals, "content").drop("content"))
+    contents = pages.selectExpr("content", "id AS doc_id")
+    members = materialize(balanced_join(contents, originals, "content").drop("content"))
     vectors = balanced_join(pages, originals, "id", "left_semi").drop("content")
     kept = max(limit, WORKING_LINKS)
 

@@ -24,7 +24,7 @@ QUERY_SEGMENTATION = statement(
         FROM splits JOIN vocabulary ON left(rest, 1) = left(term, 1) AND starts_with(rest, term))""",
     f"""best AS (
         SELECT word, terms, df_sum FROM splits WHERE rest = ''
-        QUALIFY {rank("word", "len(terms), df_sum DESC, list_transform(terms, lambda term: length(term)) DESC")} = 1)""",
+        QUALIFY {rank("word", "len(terms), df_sum DESC, list_transform(terms, lambda own: length(own)) DESC")} = 1)""",
     select="SELECT * FROM unknown_words LEFT JOIN best USING (word)",
 )
 

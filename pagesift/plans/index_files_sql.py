@@ -36,7 +36,9 @@ WEIGHTS_READ = statement(ARCHIVE_LINES, select="SELECT * FROM valid_weights")
 
 NORMS_READ = statement(ARCHIVE_LINES, select="SELECT * FROM valid_norms")
 
-ARCHIVE_INDEX_IMPORT = statement(ARCHIVE_LINES, select="SELECT * FROM valid_weights LEFT JOIN valid_norms USING (doc_id)")
+ARCHIVE_INDEX_IMPORT = statement(
+    ARCHIVE_LINES, select="SELECT * FROM valid_weights LEFT JOIN valid_norms USING (doc_id)"
+)
 
 ARCHIVE_INDEX_AUDIT = statement(
     ARCHIVE_LINES,

@@ -47,7 +47,8 @@ def compare_first_pages(old: DataFrame, new: DataFrame) -> DataFrame:
     sides = {"old": materialize(old), "new": materialize(new)}
     leaders = reduce(DataFrame.union, (best_of(hits, PAGE_SIZE).select(HIT_KEY) for hits in sides.values())).distinct()
     order = F.struct((-F.round("score", SCORE_DECIMALS)).alias("score"), "doc_id").alias("order")
-    hits = reduce(DataFrame.union, (hits.select(*HIT_KEY, order, F.lit(side).alias("side")) for side, hits in sides.items()))
+    tagged = (hits.select(*HIT_KEY, order, F.lit(side).alias("side")) for side, hits in sides.items())
+    hits = reduce(DataFrame.union, tagged)
     marks = balanced_join(hits, leaders, HIT_KEY).withColumnRenamed("order", "mark")
     ahead = balanced_join(hits.drop("doc_id"), marks, ["query_id", "side"]).where(F.col("order") <= F.col("mark"))
     ranks = (F.sum(F.when(F.col("side") == side, 1)).cast("int").alias(f"{side}_rank") for side in sides)

@@ -13,7 +13,7 @@ from pagesift.sources.scratch import materialize
 
 
 def next_queries(log: DataFrame, pages: DataFrame, limit: int = 5) -> DataFrame:
-    """`(query_text, next_query, visitor_count, rank, had_hits)`: the queries with hits that most visitors tried next."""
+    """`(query_text, next_query, visitor_count, rank, had_hits)`: what most visitors tried next, if it has hits."""
     moves = materialize(_moves(log).groupBy("query_text", "next_query").agg(visitor_count()))
     texts = moves.select(F.explode(F.array("query_text", "next_query")).alias("query_text")).distinct()
     asked = texts.withColumn("term", F.explode(distinct_words("query_text")))

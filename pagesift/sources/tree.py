@@ -52,7 +52,8 @@ def _list_files(spark: SparkSession, uri: str, files_per_task: int) -> tuple[Dat
                     elif entry.size:
                         found.append(entry.path)
             if found or waiting:
-                yield pa.record_batch({"path": [*found, *waiting], "folder": [False] * len(found) + [True] * len(waiting)})
+                kinds = [False] * len(found) + [True] * len(waiting)
+                yield pa.record_batch({"path": [*found, *waiting], "folder": kinds})
 
     folders = spark.range(0, 1, 1, 1).select(F.lit(fs.FileSystem.from_uri(uri)[1]).alias("path"))
     paths, count = folders.limit(0), 0

@@ -24,7 +24,11 @@ class SearchSessions(EventSink):
     """
 
     key = "request_id"
-    layouts = {**EventSink.layouts, "sessions": ("ended_at",), "tried": ("unix_seconds(asked_at) div 86400", "visitor_id")}
+    layouts = {
+        **EventSink.layouts,
+        "sessions": ("ended_at",),
+        "tried": ("unix_seconds(asked_at) div 86400", "visitor_id"),
+    }
 
     def derive(self, events: DataFrame) -> dict[str, DataFrame]:
         arrived = session_requests(events)

@@ -125,8 +125,8 @@ def test_related_pages_keep_their_recall_as_subjects_grow_and_compare_about_line
     monkeypatch.setattr(related, "best_in_tiles", counting)
     rng = random.Random(4)
     for size in (500, 2_000):
-        subjects = [number % 3 for number in range(3 * size)]
-        bodies = [" ".join(f"s{own}w{word}" for word in [0, 1, 2] * 6 + rng.sample(range(3, 43), 20)) for own in subjects]
+        drawn = [[0, 1, 2] * 6 + rng.sample(range(3, 43), 20) for _ in range(3 * size)]
+        bodies = [" ".join(f"s{number % 3}w{word}" for word in words) for number, words in enumerate(drawn)]
         pages = [(doc_id, None, None, None, None, body) for doc_id, body in enumerate(bodies)]
         data_dir = write_tables(tmp_path / str(size), {"web_pages": pages})
         check_links(estimates.approx_related_pages(spark, data_dir), data_dir)
