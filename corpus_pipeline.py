@@ -39,8 +39,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")))
-    # A filter would be pushed below the cutting and repeat it.
-    return cut.select(F.inline(F.when(~changed | (F.col("text") != ""), F.array(row))))
+    return cut.where(~changed | (F.col("text") != "")).select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

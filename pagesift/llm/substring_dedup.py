@@ -40,7 +40,8 @@ def cut_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules(), passa
     cuts = cuts.agg(F.collect_list(F.struct("start", "length")).alias("spans"), F.sum("paragraphs").alias("paragraphs"))
 
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
-    cut = F.arrow_udf(_cut_texts, "text string, words bigint")
+    # Marked so that a later filter is not pushed below the cutting, which would then run twice.
+    cut = F.arrow_udf(_cut_texts, "text string, words bigint").asNondeterministic()
     affected = F.when(F.col("spans").isNotNull(), whole_text("row.text"))
     edited = joined.withColumn("cut", cut(affected, "spans.start", "spans.length"))
     return edited.select(
