@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesift.jobs.overlap import alongside
 from pagesift.operators.indexing import Index, cells_of, count_words
+from pagesift.operators.overlap import alongside
 from pagesift.operators.partitioning import spread, task_count
 from pagesift.sources.archive import read_archive
 from pagesift.sources.crawl import read_crawl, read_page_tree

@@ -7,8 +7,8 @@ from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.fields import DATE_PARTS
 from pagesift.functions.snippets import DEFAULT_STYLE, SnippetStyle
-from pagesift.jobs.overlap import alongside
 from pagesift.operators.joins import key_filter, narrowed
+from pagesift.operators.overlap import alongside
 from pagesift.operators.presentation import present_hits
 from pagesift.operators.queries import once_per_word_bag, query_vectors, single_query
 from pagesift.operators.scoring import COSINE, Scorer, rank_hits, score_hits

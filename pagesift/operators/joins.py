@@ -66,7 +66,8 @@ def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def key_filter(wanted: DataFrame, key: str) -> str | None:
     """A condition that Parquet scans can prune by, for the integer or string keys in `wanted`; None for too many."""
-    few = [row[0] for row in wanted.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
+    keys = (wanted.coalesce(1) if is_small(wanted) else wanted).select(key).dropna().distinct()
+    few = [row[0] for row in keys.take(MAX_PUSHED_KEYS + 1)]
     if len(few) > MAX_PUSHED_KEYS:
         return None
     literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in few)

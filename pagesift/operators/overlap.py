@@ -1,7 +1,7 @@
-"""Running a job's independent outputs at the same time, so that neither leaves the executors idle."""
+"""Running a job's independent steps at the same time, so that neither leaves the executors idle."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def alongside(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
+def alongside[T](spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
     """Run `action` while the block runs. The block ends once both are done, and fails if either does."""
     with ThreadPoolExecutor(1) as pool:
         outcome = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-        yield
+        yield outcome
         outcome.result()

@@ -12,6 +12,7 @@ from pagesift.operators.partitioning import spread
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.retrieval import find_hits
 from pagesift.operators.scoring import match_terms
+from pagesift.sources.scratch import columns_of
 
 
 def fetch_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def fetch_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
 
 def with_keywords(hits: DataFrame, queries: DataFrame) -> DataFrame:
     """Add the distinct words of each hit's query as `keywords`."""
-    return balanced_join(hits, queries.select("query_id", distinct_words("query_text").alias("keywords")), "query_id")
+    asked = balanced_join(hits, columns_of(queries, "query_id", keywords="query_text"), "query_id")
+    return asked.withColumn("keywords", distinct_words("keywords"))
 
 
 def present_hits(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import word_bag, word_counts, words
 from pagesift.operators.joins import balanced_join
+from pagesift.operators.overlap import alongside
 from pagesift.sources.scratch import materialize
 
 
@@ -42,6 +43,7 @@ def once_per_word_bag(queries: DataFrame, answer: Callable[[DataFrame], DataFram
     askers = queries.select("query_id", word_bag("query_text").alias("query_text"))
     distinct = materialize(askers.groupBy("query_text").agg(F.min("query_id").alias("query_id")))
     copies = balanced_join(askers.withColumnRenamed("query_id", "asker_id"), distinct, "query_text")
-    answers = answer(distinct)
-    copied = balanced_join(answers, copies.drop("query_text"), "query_id", costly=True)
+    with alongside(queries.sparkSession, lambda: materialize(copies.drop("query_text"))) as stored_copies:
+        answers = answer(distinct)
+    copied = balanced_join(answers, stored_copies.result(), "query_id", costly=True)
     return copied.withColumn("query_id", F.col("asker_id")).select(*answers.columns)

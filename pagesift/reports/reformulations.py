@@ -9,7 +9,7 @@ from pagesift.operators.joins import balanced_join
 from pagesift.operators.ranks import first_rows, top_rows
 from pagesift.reports.query_log import visitor_count
 from pagesift.reports.sessions import SESSION_GAP_MICROS, clock_slot
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import columns_of, materialize
 
 
 def next_queries(log: DataFrame, pages: DataFrame, limit: int = 5) -> DataFrame:
@@ -19,7 +19,7 @@ def next_queries(log: DataFrame, pages: DataFrame, limit: int = 5) -> DataFrame:
     asked = texts.withColumn("term", F.explode(distinct_words("query_text")))
     found = balanced_join(asked, page_terms(pages).select("term").distinct(), "term", "left_semi")
     answered = materialize(found.select("query_text", F.lit(True).alias("had_hits")).distinct())
-    useful = balanced_join(moves, answered.selectExpr("query_text AS next_query"), "next_query", "left_semi")
+    useful = balanced_join(moves, columns_of(answered, next_query="query_text"), "next_query", "left_semi")
     best = top_rows(useful, ["query_text"], [F.desc("visitor_count"), F.asc("next_query")], limit)
     return best.join(answered, "query_text", "left").fillna({"had_hits": False})
 

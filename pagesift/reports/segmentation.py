@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagesift.operators.joins import balanced_join
 from pagesift.reports.spelling import known_and_unknown_words
+from pagesift.sources.scratch import columns_of
 
 _SPLIT = pa.struct({"terms": pa.list_(pa.string()), "df_sum": pa.int64()})
 
@@ -26,7 +27,7 @@ def segment_unknown_words(log: DataFrame, pages: DataFrame) -> DataFrame:
         .where("start + length <= length(word)")
         .selectExpr("word", "start", "length", "substring(word, start + 1, length) AS term")
     )
-    known = balanced_join(stretches, terms.withColumnRenamed("word", "term"), "term")
+    known = balanced_join(stretches, columns_of(terms, "pages", term="word"), "term")
     parts = known.groupBy("word").agg(F.collect_list(F.array("start", "length", "pages")).alias("parts"))
     split = F.arrow_udf(_best_splits, "terms array<string>, df_sum bigint")("word", "parts")
     splits = parts.select("word", split.alias("split")).select("word", "split.*")

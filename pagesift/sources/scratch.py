@@ -76,6 +76,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame if frame in _sizes else _store_in(_current_folder(frame.sparkSession), frame)
 
 
+def columns_of(frame: DataFrame, *names: str, **renamed: str) -> DataFrame:
+    """Some columns of a DataFrame, a few under new names. Those of a stored copy count as stored, at its size."""
+    view = frame.select(*names, *(frame[old].alias(new) for new, old in renamed.items()))
+    if frame in _sizes:
+        _sizes[view] = _sizes[frame]
+    return view
+
+
 def materialize_in_buckets(frame: DataFrame, key: str, buckets: int) -> DataFrame:
     """A stored copy that Spark knows to be partitioned by `key`, so that grouping by it needs no shuffle.
 
