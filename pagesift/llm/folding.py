@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -20,13 +21,16 @@ def fold[T](rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], T],
     """
 
     def as_row(summary: T) -> pa.RecordBatch:
-        return pa.record_batch({"summary": [pickle.dumps(summary)]})
+        return pa.record_batch({"summary": [zlib.compress(pickle.dumps(summary), 1)]})
+
+    def unpacked(cell: bytes) -> T:
+        return pickle.loads(zlib.decompress(cell))
 
     def summarized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_row(summarize(batches))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
+        parts = (unpacked(cell.as_py()) for batch in batches for cell in batch["summary"])
         yield as_row(reduce(merge, parts, summarize(iter(()))))
 
     with scratch_scope(rows.sparkSession):
@@ -34,4 +38,4 @@ def fold[T](rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], T],
         while row_count(level) > FAN_IN:
             tasks = math.ceil(row_count(level) / FAN_IN)
             level = materialize(level.repartition(tasks).mapInArrow(merged, "summary binary"))
-        return pickle.loads(level.coalesce(1).mapInArrow(merged, "summary binary").first()[0])
+        return unpacked(level.coalesce(1).mapInArrow(merged, "summary binary").toArrow()["summary"][0].as_py())

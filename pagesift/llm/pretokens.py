@@ -11,7 +11,7 @@ import re
 import string
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,6 +23,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from pagesift.llm.batches import binary_array, byte_view
 
@@ -91,10 +92,10 @@ class Encoder:
     """A tokenizer with a bounded cache of encoded pre-tokens.
 
     For a tokenizer that normalizes or splits in another way than plain byte-level BPE, each text is one piece.
-    Given `merge_ranks`, plain words go through tiktoken, which merges them several times faster.
+    Where that provably gives the same ids, plain words go through tiktoken, which is several times faster.
     """
 
-    def __init__(self, definition: str, ranks: dict[bytes, int] | None = None):
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -102,6 +103,7 @@ class Encoder:
         self._splittable = _is_plain_byte_level(settings)
         added = b"|".join(re.escape(token["content"].encode()) for token in settings["added_tokens"])
         self._added_tokens = re.compile(added or rb"\Z")
+        ranks = _merge_ranks(settings, self.tokenizer.model) if self._splittable else None
         self._words = ranks and tiktoken.Encoding("words", pat_str=r".+|\n", mergeable_ranks=ranks, special_tokens={})
         self._cache = PieceCache()
 
@@ -176,15 +178,11 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
-@lru_cache(maxsize=2)
-def merge_ranks(definition: str) -> dict[bytes, int] | None:
+def _merge_ranks(settings: dict, model: Model) -> dict[bytes, int] | None:
     """The vocabulary as ranks, if merging by rank is the same as following the tokenizer's list of merges.
 
     That holds when the ids rise along that list and every token encodes to itself.
     """
-    settings, model = json.loads(definition), Tokenizer.from_str(definition).model
-    if not _is_plain_byte_level(settings):
-        return None
     ids = settings["model"]["vocab"]
     singles = [token for token in ids if len(token) == 1]
     merged = ["".join(pair).replace(" ", "") for pair in settings["model"]["merges"]]
@@ -197,12 +195,12 @@ def merge_ranks(definition: str) -> dict[bytes, int] | None:
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Read a `tokenizers` file where the job is submitted, and send it to each executor once."""
     definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
-    return spark.sparkContext.broadcast({"arguments": (definition, merge_ranks(definition))})
+    return spark.sparkContext.broadcast({"definition": definition})
 
 
 def local_encoder(tokenizer: Broadcast) -> Encoder:
     """This process's encoder. It stays with the broadcast value, so its cache serves later tasks too."""
     held = tokenizer.value
     if "encoder" not in held:
-        held["encoder"] = Encoder(*held["arguments"])
+        held["encoder"] = Encoder(held["definition"])
     return held["encoder"]

@@ -67,7 +67,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000)
     with scratch_scope(docs.sparkSession):
         sample = labelled_sample(docs, labels, max_examples)
         examples = sample.mapInArrow(describe, "doc_id bigint, label int, features binary").toArrow().sort_by("doc_id")
-    features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float32).reshape(-1, _FEATURES)
+    features = byte_view(examples["features"].combine_chunks())[0].view(np.float32).reshape(-1, _FEATURES)
     return QualityModel(vectors, fit_network(features, examples["label"].to_numpy()))
 
 
