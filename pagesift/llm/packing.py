@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pagesift.llm.batches import binary_array, offsets_of
 from pagesift.llm.documents import texts_of
 from pagesift.llm.pretokens import Encoder, local_encoder, share_tokenizer
+from pagesift.operators.partitioning import task_count
 from pagesift.sources.scratch import materialize, scratch_scope
 
 MAX_SHARDS = 1 << 17
@@ -76,7 +77,8 @@ def pack_documents(
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    sharded = texts.withColumn("shard", shard_of("doc_id")).repartition("shard")
+    sharded = texts.withColumn("shard", shard_of("doc_id"))
+    sharded = sharded.repartitionById(task_count(spark), F.col("shard").cast("int"))
     return sharded.sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack, _PIECES)
 
 
