@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pagesift.llm.batches import chunks
 from pagesift.llm.documents import over_all_cores, unique_texts
 from pagesift.operators.components import component_roots
+from pagesift.operators.partitioning import task_count
 from pagesift.sources.scratch import materialize, scratch_step
 
 SEED = 42
@@ -107,6 +108,8 @@ def _signatures(rows: DataFrame, variants: dict[int, list[tuple[int, int, int]]]
         return ", ".join(f"struct({', '.join(map(long, masks))})" for masks in options)
 
     cases = " ".join(f"WHEN {long(free)} THEN array({listed(own)})" for free, own in variants.items() if own)
+    # The rows are narrow and about to multiply, so a task must take far fewer than a file split holds.
+    rows = rows.repartition(task_count(rows.sparkSession), "node")
     return rows.selectExpr("*", f"inline(CASE free {cases} END) AS (compared, wildcard, rest)").selectExpr(
         "node",
         "fingerprint",
