@@ -1,8 +1,8 @@
 """Links between paragraphs whose word shingles are alike, by MinHash banding and an exact check.
 
 Every pair that shares a band and reaches the similarity ends up connected, but a crowded bucket is
-never joined to itself. Its members are checked against one central member. Those that fail meet the
-others only through their rarest shingles (prefix filtering; Xiao et al., 2008).
+never joined to itself. Its members are checked against one central member, and `crowds` finds the
+links that this leaves out.
 """
 
 import math
@@ -11,16 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.batches import MULTIPLIER, Words, byte_view, chunks, window_hashes
+from pagesift.llm.crowds import is_giant, needed_overlap, remaining_links
 from pagesift.llm.documents import over_all_cores
 from pagesift.llm.windows import with_content
 from pagesift.sources.scratch import materialize, scratch_step
 
-# Keeps a similarity that equals the threshold from failing by a rounding error.
-_SLACK = 1e-9
+_LINK = ("node", "other")
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class ParagraphRules:
         """`(bands, rows)`: the longest bands, and so the fewest false candidates, that reach the recall."""
         for rows in range(self.max_hashes, 0, -1):
             miss = 1 - self.similarity**rows
-            bands = math.ceil(math.log1p(-self.recall) / math.log(min(miss, 1 - _SLACK))) if miss else 1
+            bands = math.ceil(math.log1p(-self.recall) / math.log(min(miss, 1 - 1e-9))) if miss else 1
             if bands * rows <= self.max_hashes:
                 return bands, rows
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}.")
@@ -96,19 +96,18 @@ def with_words(places: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:
-    """Stored, verified `(node, other)` links between the stored `paragraphs_of` the texts."""
+    """Stored `(node, other)` links that connect the verified duplicates among the stored `paragraphs_of` texts."""
     with scratch_step(texts.sparkSession) as keep:
         members = _colliding(paragraphs)
         sets = materialize(_shingle_sets(paragraphs.join(members, "node", "left_semi"), texts, rules))
         small, crowded = (members.where(f"size {test} {rules.max_bucket}") for test in ("<=", ">"))
         pairs = small.join(small.selectExpr("bucket", "node AS other"), "bucket").where("node > other")
+        links = _compared(pairs.select(*_LINK).distinct(), sets, rules).where("similar").select(*_LINK)
         if crowded.isEmpty():
-            return keep(_verified(pairs, sets, rules))
-        spokes = materialize(_spokes(crowded))
-        held = materialize(_verified(spokes, sets, rules))
-        loose = spokes.join(held, ["node", "other"], "left_anti").select("node").distinct()
-        rest = _pairs_by_rare_shingles(sets.join(crowded, "node", "left_semi"), loose, rules)
-        return keep(held.union(_verified(pairs.select("node", "other").union(rest), sets, rules)))
+            return keep(links)
+        spokes = materialize(_compared(_spokes(crowded), sets, rules))
+        to_hubs = spokes.where("similar").select(*_LINK)
+        return keep(links.union(to_hubs).union(remaining_links(spokes, sets, rules.similarity)))
 
 
 def _colliding(paragraphs: DataFrame) -> DataFrame:
@@ -128,43 +127,17 @@ def _shingle_sets(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRules
     return worded.selectExpr("node", f"array_distinct({shingles}) AS shingles")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, rules: ParagraphRules) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """Add the sets of both ends, and whether they are `similar`."""
     others = sets.selectExpr("node AS other", "shingles AS other_shingles")
-    compared = pairs.select("node", "other").distinct().join(sets, "node").join(others, "other")
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
-    needed = _needed(F.size("shingles"), F.size("other_shingles"), rules)
-    return compared.where(shared >= needed).select("node", "other")
-
-
-def _needed(size: Column, other_size: Column, rules: ParagraphRules) -> Column:
-    """How many shingles two sets of these sizes must share to reach the similarity."""
-    return (size + other_size) * (rules.similarity / (1 + rules.similarity)) - _SLACK
+    needed = needed_overlap(F.size("shingles"), F.size("other_shingles"), rules.similarity)
+    return pairs.join(sets, "node").join(others, "other").withColumn("similar", shared >= needed)
 
 
 def _spokes(crowded: DataFrame) -> DataFrame:
     """Each member of a bucket with its hub: the member whose buckets are the fullest, most likely the original."""
     centrality = crowded.groupBy("node").agg(F.sum("size").alias("centrality"))
     hubs = crowded.join(centrality, "node").groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS other"))
-    return crowded.join(materialize(hubs), "bucket").where("node != other").select("node", "other").distinct()
-
-
-def _pairs_by_rare_shingles(sets: DataFrame, loose: DataFrame, rules: ParagraphRules) -> DataFrame:
-    """Candidates that include every similar pair with a loose end.
-
-    With shingles ordered by rarity, the first one that a similar pair shares leaves enough others
-    behind it in both sets. Text that only one paragraph has comes first and uses up that allowance.
-    """
-    cells = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
-    counted = cells.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    smallest_partner = F.greatest("smallest", rules.similarity * F.col("size"))
-    prefixes = materialize(
-        cells.join(materialize(counted.where("holders > 1")), "shingle")
-        .withColumn("reach", F.row_number().over(commonest_first))
-        .where(F.col("reach") >= _needed(F.col("size"), smallest_partner, rules))
-        .select("shingle", "node", "size", "reach")
-    )
-    others = prefixes.toDF("shingle", "other", "other_size", "other_reach")
-    possible = F.least("reach", "other_reach") >= _needed(F.col("size"), F.col("other_size"), rules)
-    met = prefixes.join(loose, "node").join(others, "shingle").where(possible & (F.col("node") != F.col("other")))
-    return met.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    spokes = crowded.join(materialize(hubs), "bucket").where("node != other")
+    return spokes.select(*_LINK, is_giant(F.col("size")).alias("giant")).distinct()

@@ -1,5 +1,7 @@
 """Paragraph and passage removal against comparing every pair of lines and listing every window."""
 
+import pytest
+
 from pagesift.llm import queries
 from pagesift.llm.paragraph_links import ParagraphRules
 from pagesift.llm.substring_dedup import cut_repeats, without_words
@@ -57,8 +59,10 @@ def test_passages_near_copies_and_odd_rows(spark):
     assert (found[6].text, found[7].text, found[100].text, found[7].spans) == ("", texts[7], None, "clash")
 
 
-def test_crowded_buckets_lose_no_link(spark, split_everything):
+@pytest.mark.parametrize("tile_side", [1, 4], ids=["by prefixes", "by prefixes and whole"])
+def test_crowded_buckets_lose_no_link(spark, split_everything, monkeypatch, tile_side):
     """The lines drift, so most are too far from their bucket's hub and connect only through their neighbours."""
+    monkeypatch.setattr("pagesift.llm.crowds.TILE_SIDE", tile_side)
     words = made_up_words(3, 400)
     rows = [(doc_id, " ".join(words[3 * doc_id : 3 * doc_id + 100])) for doc_id in [*range(40), *range(46, 70)]]
     rows += [(doc_id, " ".join([*words[:80], *made_up_words(doc_id, 25)])) for doc_id in range(100, 130)]
