@@ -73,17 +73,23 @@ def repeated_passages(texts: DataFrame, window: int = 50) -> DataFrame:
 
     with scratch_step(texts.sparkSession) as keep:
         shared = shared_segments(texts, word_hashes, window, anchor=(window + 1) // 2)
-        alike = shared.where("NOT mixed").selectExpr("anchor", "digest", "doc_id", "start", "length")
-        digest = f"xxhash64(slice(content, shift + 1, {window}))"
-        windows = (
-            with_words(shared.where("mixed").select("anchor", "doc_id", "start", "length"), texts)
+        copies = materialize(_in_later_documents(shared))
+        # Copies of a segment go whole, so only its first document is searched window by window.
+        undecided = shared.where("mixed").join(copies, ["doc_id", "start"], "left_anti")
+        digest = f"xxhash64(slice(content, shift + 1, {window})) AS digest"
+        windows = materialize(
+            with_words(undecided.select("anchor", "doc_id", "start", "length"), texts)
             .selectExpr("*", f"explode(sequence(0, length - {window})) AS shift")
-            .selectExpr("anchor", digest, "doc_id", "start + shift", f"{window} AS length")
+            .selectExpr("anchor", digest, "doc_id", "start + shift AS start", f"{window} AS length")
         )
-        runs = materialize(alike.union(windows))
-        holders = runs.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        later = runs.join(materialize(holders.where("first < last")), ["anchor", "digest"]).where("doc_id > first")
-        return keep(later.select("doc_id", "start", "length"))
+        return keep(copies.union(_in_later_documents(windows)))
+
+
+def _in_later_documents(runs: DataFrame) -> DataFrame:
+    """`(doc_id, start, length)` of the stored runs whose `anchor` and `digest` a document with a lower id has too."""
+    holders = runs.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = runs.join(materialize(holders.where("first < last")), ["anchor", "digest"]).where("doc_id > first")
+    return later.select("doc_id", "start", "length")
 
 
 def _cut_texts(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
