@@ -20,6 +20,8 @@ from pagesift.llm.batches import Words, hashes_of, offsets_of, window_hashes
 from pagesift.llm.documents import over_all_cores, whole_text
 from pagesift.llm.html_blocks import FURNITURE, HEADLINE, IN_ARTICLE, LINKS, PROSE, BlockReader
 from pagesift.operators.joins import lookup_side
+from pagesift.operators.partitioning import task_count
+from pagesift.sources.scratch import materialize
 
 # Blocks whose numbers of pages lie within this factor were probably reprinted together.
 _SAME_SPREAD = 1.25
@@ -61,13 +63,14 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     keys = [F.col("page_id").cast("bigint"), F.col("url").cast("string")]
     located = pages.select(host, *keys, whole_text("html").alias("html"))
     load = F.greatest(F.count("*") / rules.shard_pages, F.sum(F.octet_length("html")) / rules.shard_bytes)
-    hosts = lookup_side(located.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(load).alias("shards")))
+    hosts = materialize(located.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(load).alias("shards")))
     # Both passes read this one shuffle, so the pages are parsed and moved once.
     sharded = (
         over_all_cores(located)
         .mapInArrow(_parse, _PARSED)
-        .join(hosts, "host")
-        .withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), "shards"))
+        .join(lookup_side(hosts.where("shards > 1").drop("host_pages")), "host", "left")
+        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, texts), coalesce(shards, 1))"))
+        .repartition("host", "shard")
         .groupBy("host", "shard")
     )
     repeats = sharded.applyInArrow(lambda shard: _repeats(shard, rules), "host bigint, substring bigint, pages bigint")
@@ -76,7 +79,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         .agg(F.sum("pages").alias("pages"))
         .join(hosts, "host")
         .where(F.col("pages") >= rules.min_share * F.col("host_pages"))
-        .select("host", F.expr("explode(sequence(0L, shards - 1)) AS shard"), "substring", "pages")
+        .repartition(task_count(pages.sparkSession), "substring")
+        .selectExpr("host", "explode(sequence(0L, shards - 1)) AS shard", "substring", "pages", "host_pages")
     )
     paired = sharded.cogroup(template.groupBy("host", "shard"))
     return paired.applyInArrow(lambda shard, substrings: _extract(shard, substrings, rules), _EXTRACTED)
@@ -169,7 +173,8 @@ def _extract(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Ta
     lists = shard.select(["kinds", "flags", "depths"]).columns
     kinds, flags, depths = (column.combine_chunks().flatten().to_numpy().tolist() for column in lists)
     texts, repeated_blocks, furniture_blocks = [], [], []
-    for host_pages, bounds in zip(shard["host_pages"].to_pylist(), pairwise(stream.page_blocks.tolist())):
+    host_pages = int(template["host_pages"].to_numpy().max(initial=0))
+    for bounds in pairwise(stream.page_blocks.tolist()):
         own = slice(*bounds)
         page = _Page(sizes[own], kinds[own], flags[own], depths[own])
         repeated = page.template_blocks(spread[own], host_pages, rules)
