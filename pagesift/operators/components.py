@@ -1,10 +1,14 @@
 """Connected components by alternating star operations (Kiveris et al., 2014)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.operators.joins import balanced_join
-from pagesift.sources.scratch import materialize, release, scratch_step
+from pagesift.sources.scratch import is_small, materialize, release, scratch_step
+
+type _Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -15,8 +19,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = materialize(_downhill(links))
     while not _is_star_forest(edges):
+        # The lowest neighbours never outnumber the edges, so those of a small graph need no measuring.
+        join = _broadcast_join if is_small(edges) else balanced_join
         with scratch_step(edges.sparkSession) as keep:
-            earlier, edges = edges, keep(_small_star(_large_star(edges)))
+            earlier, edges = edges, keep(_small_star(_large_star(edges, join), join))
         release(earlier)
     return edges.withColumnRenamed("other", "root")
 
@@ -27,20 +33,24 @@ def _downhill(links: DataFrame) -> DataFrame:
     return links.where("node != other").select(ends).distinct()
 
 
+def _broadcast_join(edges: DataFrame, lowest: DataFrame, on: str, how: str) -> DataFrame:
+    return edges.join(F.broadcast(lowest), on, how)
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("other").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: _Join) -> DataFrame:
     """Point each edge at the lowest neighbour of its lower end."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
-    moved = balanced_join(edges, lowest, "other", "left")
+    moved = join(edges, lowest, "other", "left")
     return moved.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: _Join) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    with_lowest = balanced_join(edges, _lowest_neighbours(edges), "node")
+    with_lowest = join(edges, _lowest_neighbours(edges), "node", "inner")
     return _downhill(with_lowest.selectExpr("explode(array(node, other)) AS node", "lowest AS other"))
 
 

@@ -14,7 +14,7 @@ from pagesift.settings import BROADCAST_BYTES, broadcast_bytes
 from pagesift.sources.files import Folder
 from pagesift.sources.scratch import is_small, materialize
 from tests.comparing import plan_of, rows_of
-from tests.conditions import session_settings
+from tests.conditions import SPLIT_EVERYTHING, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -71,9 +71,11 @@ def test_short_top_lists_are_cut_before_the_shuffle(skewed):
     assert "Partial" in plan_of(top_rows(skewed, ["key"], [F.asc("id")], 10))
 
 
-def test_components_follow_long_chains_and_big_stars(spark):
+@pytest.mark.parametrize("limits", [{}, SPLIT_EVERYTHING], ids=["broadcast", "salted"])
+def test_components_follow_long_chains_and_big_stars(spark, limits):
     nodes = random.Random(5).sample(range(10_000), 400)
     chain, star = nodes[:200], nodes[200:]
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), (chain[1], chain[0])]
-    roots = component_roots(spark.createDataFrame(links, "node long, other long"))
+    with session_settings(spark, limits):
+        roots = component_roots(spark.createDataFrame(links, "node long, other long"))
     assert rows_of(roots) == sorted((node, min(part)) for part in (chain, star) for node in part if node != min(part))
