@@ -1,4 +1,4 @@
-"""The k-means arithmetic on one bounded set of pages inside a task.
+"""The k-means arithmetic for a few centres that each have most terms, on one bounded set of pages inside a task.
 
 A centre is a dense array over the set's terms, with NaN for each term that it lacks. Centres are
 made and used one at a time, so memory does not grow with their number.
@@ -41,8 +41,3 @@ def term_totals(rows: SparseRows, owners: np.ndarray) -> Iterator[tuple[int, np.
         members = np.bincount(rows.columns[cells], minlength=len(rows.terms))
         totals = np.bincount(rows.columns[cells], rows.values[cells], len(rows.terms))
         yield number, np.where(members > 0, totals, np.nan), members
-
-
-def means(rows: SparseRows, owners: np.ndarray) -> Centres:
-    """The centres of an assignment."""
-    return ((number, totals / np.maximum(members, 1)) for number, totals, members in term_totals(rows, owners))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.large_lists import CENTRES_PER_LANE, TiledHits, cluster_large_lists, measure_lists
+from pagesift.clustering.large_lists import CENTRES_PER_LANE, HitBlocks, Step, cluster_large_lists, measure_lists
 from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.small_lists import cluster_small_lists
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
@@ -26,7 +26,7 @@ def cluster_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions =
     """
     hits, pages = _with_packed_pages(hits, weights)
     sizes = measure_lists(hits, pages, options)
-    fits_a_task = F.col("blocks") * F.col("lanes") == 1
+    fits_a_task = F.col("blocks") == 1
     sized_hits = balanced_join(hits.select(*HIT_KEY), sizes, "query_id")
 
     small_hits = sized_hits.where(fits_a_task).select(*HIT_KEY, "k")
@@ -37,8 +37,9 @@ def cluster_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions =
     large = sizes.where(~fits_a_task)
     if not large.isEmpty():
         large_hits = materialize(sized_hits.where(~fits_a_task).select(*HIT_KEY))
-        tiled, seeds = TiledHits(large_hits, pages, large), steps.draw_seeds(large_hits, options)
-        clustered = clustered.unionByName(cluster_large_lists(large_hits, tiled, weights, seeds, options))
+        blocks = HitBlocks(large_hits, pages, large)
+        centres = steps.first_centres(steps.draw_seeds(large_hits, options), weights)
+        clustered = clustered.unionByName(cluster_large_lists(large_hits, blocks, centres, options))
     return clustered if options.keep_unassigned else clustered.where("cluster_id IS NOT NULL")
 
 
@@ -46,8 +47,8 @@ def cluster_from_seeds(
     hits: DataFrame, weights: DataFrame, seeds: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Like `cluster_lists`, but starting from the hits named in `seeds` instead of drawn ones."""
-    hits = materialize(hits.select(*HIT_KEY))
-    clustered = cluster_large_lists(hits, tile_hits(hits, weights), weights, seeds, options)
+    hits, centres = materialize(hits.select(*HIT_KEY)), materialize(steps.first_centres(seeds, weights))
+    clustered = cluster_large_lists(hits, block_hits(hits, weights, centres), centres, options)
     return clustered if options.keep_unassigned else clustered.where("cluster_id IS NOT NULL")
 
 
@@ -60,10 +61,12 @@ def cluster_queries(index: Index, queries: DataFrame, options: KMeansOptions = D
     return once_per_word_bag(queries, cluster)
 
 
-def rank_and_cluster(scores: DataFrame, weights: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
+def rank_and_cluster(
+    scores: DataFrame, weights: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS, rank_type: str = "int"
+) -> DataFrame:
     """Add `rank` and the cluster columns to scored hits. Ranks count all hits, so those left out leave gaps."""
     scores = materialize(scores)
-    return rank_hits(scores).join(cluster_lists(scores, weights, options), HIT_KEY)
+    return rank_hits(scores, rank_type).join(cluster_lists(scores, weights, options), HIT_KEY)
 
 
 def rank_and_cluster_queries(weights: DataFrame, queries: DataFrame) -> DataFrame:
@@ -80,15 +83,13 @@ def distances_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame
     centres = materialize(centres)
     if _few_centres(centres):
         return steps.measure_distances(steps.vectors_of_hits(hits, weights), centres)
-    return tile_hits(hits, weights).distances(centres)
+    return block_hits(hits, weights, centres).distances(centres)
 
 
-def assign_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> DataFrame:
-    """The nearest centre of every hit that shares a term with one, and its `distance`."""
+def step_from_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> Step:
+    """One iteration: the nearest centre of every hit that shares a term with one, and the centres that follow."""
     centres = materialize(centres)
-    if _few_centres(centres):
-        return steps.pick_nearest(steps.measure_distances(steps.vectors_of_hits(hits, weights), centres))
-    return tile_hits(hits, weights).assign(centres)
+    return block_hits(hits, weights, centres).step(centres)
 
 
 def _few_centres(centres: DataFrame) -> bool:
@@ -97,10 +98,11 @@ def _few_centres(centres: DataFrame) -> bool:
     return is_small(centres) and per_query.where(F.col("k") > CENTRES_PER_LANE).isEmpty()
 
 
-def tile_hits(hits: DataFrame, weights: DataFrame) -> TiledHits:
-    """Cut hit lists of any length into tiles, ready to be compared with any number of centres."""
+def block_hits(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> HitBlocks:
+    """Cut hit lists of any length into blocks, ready to meet these `centres` and all that follow from them."""
     hits, pages = _with_packed_pages(hits, weights)
-    return TiledHits(hits, pages, measure_lists(hits, pages, DEFAULT_OPTIONS))
+    counts = centres.groupBy("query_id").agg(F.count_distinct("cluster_id").alias("k"))
+    return HitBlocks(hits, pages, measure_lists(hits, pages, DEFAULT_OPTIONS).drop("k").join(counts, "query_id"))
 
 
 def _with_packed_pages(hits: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:

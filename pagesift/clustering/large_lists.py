@@ -1,128 +1,140 @@
-"""Hit lists of any length: every iteration is a distributed assignment and a distributed mean.
+"""Hit lists of any length: every iteration is one pass over blocks of pages that never move.
 
-The number of centres grows with the hits, so both are cut up. A task compares one block of pages
-with one lane of centres and returns only each page's best centre; page-centre pairs are never rows.
+The number of centres grows with the hits, so they are dealt into lanes that stream past each block. A block
+keeps only each page's best centre so far, and then sums its own members. Those partial sums add up to the
+next centres. Neither page-centre pairs nor the cells of the hits are ever rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.arithmetic import UNASSIGNED, Centres, distances_to, nearest
+from pagesift.clustering.inverted import Centres, nearest_centres, shared_distances, sum_members
 from pagesift.clustering.options import KMeansOptions
-from pagesift.clustering.steps import HIT_KEY
+from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.functions.text import is_meaningful
-from pagesift.operators.blocks import BlockMatrix, Columns, pack_blocks
+from pagesift.operators.blocks import BlockMatrix, Columns, LaneTask, pack_blocks
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.sparse import SparseRows
 from pagesift.settings import rows_per_task
-from pagesift.sources.scratch import materialize, release, scratch_step
+from pagesift.sources.scratch import columns_of, materialize, release, scratch_step
 
-# A lane holds at least this many centres, and at most so many times as much.
-CENTRES_PER_LANE = 64
-_MAX_LANE_STRETCH = 16
+CENTRES_PER_LANE = 256
 
 
 def measure_lists(hits: DataFrame, pages: DataFrame, options: KMeansOptions) -> DataFrame:
-    """Per query, its `k`, and the `blocks` of pages and `lanes` of centres that bound each task.
-
-    The centres have no more cells than the pages, so as many lanes as blocks make both sides of a tile alike.
-    """
-    k = options.cluster_count(F.count_distinct("doc_id"))
-    blocks = F.ceil(F.sum("cells") / rows_per_task(hits.sparkSession))
-    lanes = F.greatest(F.least(blocks, F.ceil(k / CENTRES_PER_LANE)), F.ceil(k / CENTRES_PER_LANE / _MAX_LANE_STRETCH))
+    """Per query, its `k`, and enough `blocks` to bound the cells of each and to share out the arithmetic."""
+    hit_count = F.count_distinct("doc_id")
+    k = F.least(options.cluster_count(hit_count), hit_count)
+    blocks = F.ceil(F.greatest(F.sum("cells") / rows_per_task(hits.sparkSession), k / CENTRES_PER_LANE))
     sizes = balanced_join(pages.select("doc_id", "cells"), hits, "doc_id").groupBy("query_id")
-    return materialize(sizes.agg(k.alias("k"), blocks.alias("blocks"), lanes.alias("lanes")))
+    return materialize(sizes.agg(k.alias("k"), blocks.alias("blocks")))
+
+
+class Step(NamedTuple):
+    """The stored output of one pass: a row for each assigned hit, and a partial sum per block, cluster and term."""
+
+    table: DataFrame
+
+    def assignment(self) -> DataFrame:
+        """The `cluster_id` of every hit that shares a term with a centre, and its `distance`."""
+        return self.table.where("doc_id IS NOT NULL").select(*HIT_KEY, "cluster_id", "distance")
 
+    def totals(self) -> DataFrame:
+        """Per cluster and term, the `members_with_term` and their `total_weight`."""
+        sums = (F.sum(name).alias(name) for name in ("members_with_term", "total_weight"))
+        return self.table.where("term IS NOT NULL").groupBy(*CLUSTER_KEY, "term").agg(*sums)
 
-class TiledHits:
-    """The packed pages of many hit lists, cut up once so that they can be assigned again and again."""
+    def centres(self) -> DataFrame:
+        """The next centres."""
+        return steps.means_of(self.totals())
+
+
+class HitBlocks:
+    """The packed pages of many hit lists, each hit stored once. `sizes` has every query's `k` and `blocks`."""
 
     def __init__(self, hits: DataFrame, pages: DataFrame, sizes: DataFrame):
         self._sizes = materialize(sizes)
-        tile_count = self._sizes.agg(F.sum(F.col("blocks") * F.col("lanes"))).first()[0] or 0
-        sized_hits = balanced_join(hits.select(*HIT_KEY), self._sizes, "query_id").drop("k")
-        listed = balanced_join(pages, sized_hits, "doc_id")
-        blocks = pack_blocks(listed, F.col("blocks"), ("query_id", "lanes"))
-        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-        tiles = blocks.select("*", lane).drop("lanes")
-        self._tiles = BlockMatrix.placed(tiles, tile_count, ("query_id", "lane"))
-
-    def assign(self, centres: DataFrame) -> DataFrame:
-        """The assignment of every page that shares a term with a centre of its query."""
-        best_in_lane = self._compare(centres, _assign_tile, "doc_id bigint, cluster_id bigint, distance double")
-        return steps.pick_nearest(best_in_lane)
+        count = self._sizes.agg(F.sum("blocks")).first()[0] or 0
+        sized_hits = balanced_join(hits.select(*HIT_KEY), columns_of(self._sizes, "query_id", "blocks"), "query_id")
+        blocks = pack_blocks(balanced_join(pages, sized_hits, "doc_id"), F.col("blocks"), ("query_id",))
+        self.matrix = BlockMatrix.placed(blocks, count, ("query_id",))
+
+    def step(self, centres: DataFrame) -> Step:
+        """Assign every hit to the nearest centre of its query, and sum the members of each."""
+        with scratch_step(centres.sparkSession) as keep:
+            return Step(keep(self._stream(centres, _assign_and_sum, _STEP_SCHEMA)))
 
     def distances(self, centres: DataFrame) -> DataFrame:
         """`shared_terms` and `distance` of every page and centre that share a term, for inspection."""
-        schema = "doc_id bigint, cluster_id bigint, shared_terms bigint, distance double"
-        return self._compare(centres, _measure_tile, schema)
-
-    def _compare(self, centres: DataFrame, task: Callable[[SparseRows, pa.Table], Columns], schema: str) -> DataFrame:
-        lane = F.pmod(F.xxhash64("cluster_id"), "lanes").alias("lane")
-        laned = balanced_join(centres, self._sizes, "query_id").select("query_id", lane, "cluster_id", "term", "weight")
-        return self._tiles.apply(laned, task, schema).drop("lane")
-
-
-def _unpack_centres(rows: SparseRows, entries: pa.Table) -> tuple[np.ndarray, Centres]:
-    """The ascending cluster ids among a tile's entries, and the centres numbered in that order."""
-    cluster_ids, numbers = np.unique(entries["cluster_id"].to_numpy(), return_inverse=True)
-    columns, weights = entries["column"].to_numpy(), entries["weight"].to_numpy()
-
-    def dense(number: int) -> np.ndarray:
-        centre = np.full(len(rows.terms), np.nan)
-        own = numbers == number
-        centre[columns[own]] = weights[own]
-        return centre
-
-    return cluster_ids, ((number, dense(number)) for number in range(len(cluster_ids)))
-
-
-def _assign_tile(rows: SparseRows, entries: pa.Table) -> Columns:
-    cluster_ids, centres = _unpack_centres(rows, entries)
-    owners, distances = nearest(rows, centres)
-    found = owners != UNASSIGNED
-    return {"doc_id": rows.row_ids[found], "cluster_id": cluster_ids[owners[found]], "distance": distances[found]}
-
-
-def _measure_tile(rows: SparseRows, entries: pa.Table) -> Columns:
-    cluster_ids, centres = _unpack_centres(rows, entries)
-    shape = (len(rows.row_ids), len(cluster_ids))
-    shared, distances = np.zeros(shape, np.int64), np.zeros(shape)
-    for number, centre in centres:
-        shared[:, number], distances[:, number] = distances_to(rows, centre)
-    pages, clusters = pairs = np.nonzero(shared)
-    return {
-        "doc_id": rows.row_ids[pages],
-        "cluster_id": cluster_ids[clusters],
-        "shared_terms": shared[pairs],
-        "distance": distances[pairs],
+        return self._stream(centres, _measure, "doc_id bigint, cluster_id bigint, shared_terms bigint, distance double")
+
+    def _stream(self, centres: DataFrame, task: LaneTask, schema: str) -> DataFrame:
+        lane = F.pmod(F.xxhash64("cluster_id"), F.ceil(F.col("k") / CENTRES_PER_LANE)).alias("lane")
+        by_term = balanced_join(centres, self._sizes, "query_id").groupBy("query_id", "term", lane)
+        postings = by_term.agg(F.collect_list(F.struct("cluster_id", "weight")).alias("centres"))
+        return self.matrix.stream(postings, task, schema)
+
+
+_STEP_SCHEMA = (
+    "doc_id bigint, cluster_id bigint, distance double, term string, members_with_term bigint, total_weight double"
+)
+
+
+def _assign_and_sum(rows: SparseRows, lanes: Iterator[pa.Table]) -> Iterator[Columns]:
+    nearest = nearest_centres(rows, map(_centres_in, lanes))
+    yield {"doc_id": rows.row_ids[nearest.pages], "cluster_id": nearest.cluster_ids, "distance": nearest.distances}
+    totals, members = sum_members(rows, nearest.pages, nearest.cluster_ids)
+    yield {
+        "cluster_id": totals.ids[totals.numbers],
+        "term": rows.terms.take(totals.columns),
+        "members_with_term": members,
+        "total_weight": totals.weights,
     }
 
 
-def cluster_large_lists(
-    hits: DataFrame, tiled: TiledHits, weights: DataFrame, seeds: DataFrame, options: KMeansOptions
-) -> DataFrame:
-    """Cluster hit lists across tasks. Every hit is returned, with a null cluster if it fits none."""
-    vectors = materialize(steps.vectors_of_hits(hits, weights))
-    assignment = seeds.select(*HIT_KEY, F.col("doc_id").alias("cluster_id"))
-    moves = hits.select("query_id", F.lit(1).alias("iteration"))
+def _measure(rows: SparseRows, lanes: Iterator[pa.Table]) -> Iterator[Columns]:
+    for lane in lanes:
+        for pairs in shared_distances(rows, _centres_in(lane)):
+            yield {
+                "doc_id": rows.row_ids[pairs.pages],
+                "cluster_id": pairs.cluster_ids,
+                "shared_terms": pairs.shared_terms,
+                "distance": pairs.distances,
+            }
+
+
+def _centres_in(lane: pa.Table) -> Centres:
+    postings = lane["centres"].combine_chunks()
+    cluster_ids, weights = postings.flatten().flatten()
+    columns = np.repeat(lane["column"].to_numpy(), pc.list_value_length(postings).to_numpy())
+    return Centres.of(columns, cluster_ids.to_numpy(), weights.to_numpy())
+
+
+def cluster_large_lists(hits: DataFrame, blocks: HitBlocks, centres: DataFrame, options: KMeansOptions) -> DataFrame:
+    """Cluster hit lists across tasks from their first `centres`. A hit that fits no cluster gets a null one."""
+    step, moves = None, hits.select("query_id", F.lit(1).alias("iteration"))
     for iteration in range(1, options.iterations + 1):
-        with scratch_step(hits.sparkSession) as keep:
-            previous, assignment = assignment, keep(tiled.assign(steps.centres_of(vectors, assignment)))
-        if options.report_convergence and iteration > 1:
-            moved = materialize(_moved_queries(previous, assignment))
+        previous, step = step, blocks.step(centres)
+        centres = step.centres()
+        if previous is None:
+            continue
+        if options.report_convergence:
+            moved = materialize(_moved_queries(previous.assignment(), step.assignment()))
             if moved.isEmpty():
                 break
             moves = moves.unionByName(moved.withColumn("iteration", F.lit(iteration)))
-        release(previous)
+        release(previous.table)
 
-    final = tiled.assign(steps.centres_of(vectors, assignment).where(is_meaningful("term")))
-    clustered = hits.join(steps.label_members(vectors, final, options.clean_labels), HIT_KEY, "left")
+    final = blocks.step(centres.where(is_meaningful("term")))
+    labelled = steps.label_clusters(final.assignment(), final.totals(), options.clean_labels)
+    clustered = hits.join(labelled, HIT_KEY, "left")
     if not options.report_convergence:
         return clustered
     return balanced_join(clustered, _convergence(moves, options.iterations), "query_id")

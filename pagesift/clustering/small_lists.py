@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pagesift.clustering.arithmetic import UNASSIGNED, means, nearest, term_totals
+from pagesift.clustering.inverted import Centres, first_minima, mean_centres, nearest_centres, sum_members
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import draw_order
 from pagesift.functions.ordering import SCORE_DECIMALS, rounded
@@ -28,35 +28,39 @@ def cluster_small_lists(pages: DataFrame, options: KMeansOptions) -> DataFrame:
 
 def _cluster_list(hits: pa.Table, options: KMeansOptions) -> pa.Table:
     rows = SparseRows.from_pages(hits)
-    page_count, meaningful = len(rows.row_ids), rows.meaningful
     drawn = pc.unique(hits["doc_id"].take(pc.sort_indices(hits["draw"])))
-    is_seed = np.isin(rows.row_ids, drawn[: hits["k"][0].as_py()])
 
-    # A cluster is numbered by its seed's row, and starts with that row as its only member.
-    owners = np.where(is_seed, np.arange(page_count), UNASSIGNED)
-    iteration, converged = 0, False
+    # A cluster starts with its seed as the only member.
+    pages = np.flatnonzero(np.isin(rows.row_ids, drawn[: hits["k"][0].as_py()]))
+    cluster_ids, iteration, converged = rows.row_ids[pages], 0, False
     while iteration < options.iterations and not converged:
-        previous, (owners, _) = owners, nearest(rows, means(rows, owners))
+        previous = (pages, cluster_ids)
+        pages, cluster_ids, _, _ = nearest_centres(rows, [mean_centres(rows, *previous)])
         iteration += 1
-        converged = iteration > 1 and np.array_equal(previous, owners)
-    filtered = ((number, np.where(meaningful, centre, np.nan)) for number, centre in means(rows, owners))
-    owners, _ = nearest(rows, filtered)
+        converged = iteration > 1 and np.array_equal(previous, (pages, cluster_ids))
+    pages, cluster_ids, _, _ = nearest_centres(rows, [mean_centres(rows, pages, cluster_ids).on_terms(rows.meaningful)])
 
-    labels, label_weights = np.zeros(page_count, int), np.zeros(page_count)
-    for number, totals, _ in term_totals(rows, owners):
-        candidates = np.where(meaningful, totals, np.nan) if options.clean_labels else totals
-        labels[number] = np.nanargmax(rounded(candidates, SCORE_DECIMALS))
-        label_weights[number] = totals[labels[number]]
-
-    seed_rows = pa.array(owners, mask=owners == UNASSIGNED)
+    totals, _ = sum_members(rows, pages, cluster_ids)
+    labels = _heaviest(totals.on_terms(rows.meaningful) if options.clean_labels else totals)
+    page_count = len(rows.row_ids)
+    numbers = np.full(page_count, -1)
+    numbers[pages] = np.searchsorted(labels.ids, cluster_ids)
+    clusters = pa.array(numbers, mask=numbers < 0)
     return pa.table(
         {
             "query_id": pa.repeat(hits["query_id"][0], page_count),
             "doc_id": rows.row_ids,
-            "cluster_id": pc.take(rows.row_ids, seed_rows),
-            "label": rows.terms.take(pc.take(labels, seed_rows)),
-            "label_weight": pc.take(label_weights, seed_rows),
+            "cluster_id": pc.take(labels.ids, clusters),
+            "label": rows.terms.take(pc.take(labels.columns, clusters)),
+            "label_weight": pc.take(labels.weights, clusters),
             "iterations_run": np.full(page_count, iteration, np.int32),
             "converged": np.full(page_count, converged),
         }
     )
+
+
+def _heaviest(totals: Centres) -> Centres:
+    """One entry for each cluster, in the order of their ids: its heaviest term, and of equals the lowest."""
+    order = np.argsort(totals.numbers, kind="stable")
+    best = order[first_minima(totals.numbers[order], -rounded(totals.weights[order], SCORE_DECIMALS))]
+    return Centres(totals.ids, totals.columns[best], totals.numbers[best], totals.weights[best])

@@ -12,7 +12,7 @@ from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.functions.ordering import highest, nearest_centre_first
 from pagesift.functions.text import is_meaningful
 from pagesift.operators.joins import balanced_join, lookup_side
-from pagesift.operators.ranks import first_rows, rank_rows, top_rows
+from pagesift.operators.ranks import rank_rows, top_rows
 from pagesift.sources.scratch import materialize
 
 HIT_KEY = ["query_id", "doc_id"]
@@ -72,11 +72,6 @@ def reported_distance() -> Column:
     return F.when(F.col("distance") < 1e-15, 0.0).otherwise(F.col("distance")).alias("distance")
 
 
-def pick_nearest(distances: DataFrame) -> DataFrame:
-    """Each page's row for its nearest centre."""
-    return first_rows(distances, HIT_KEY, nearest_centre_first())
-
-
 def mark_nearest(distances: DataFrame) -> DataFrame:
     """All distances, with `is_nearest` true in one row of each page."""
     ranked = rank_rows(distances, HIT_KEY, nearest_centre_first())
@@ -95,9 +90,8 @@ def sum_terms(members: DataFrame) -> DataFrame:
     )
 
 
-def centres_of(vectors: DataFrame, assignment: DataFrame) -> DataFrame:
-    """The next centres: each term's mean `weight` over the `members_with_term`."""
-    totals = sum_terms(vectors_of_members(vectors, assignment))
+def means_of(totals: DataFrame) -> DataFrame:
+    """The centres of summed clusters: each term's mean `weight` over the `members_with_term`."""
     return totals.withColumn("weight", F.col("total_weight") / F.col("members_with_term")).drop("total_weight")
 
 
@@ -110,6 +104,11 @@ def heaviest_terms(totals: DataFrame, limit: int, meaningful_only: bool) -> Data
 def label_members(vectors: DataFrame, assignment: DataFrame, clean_labels: bool = False) -> DataFrame:
     """Give each assigned page its cluster's heaviest term as `label`, and that term's `label_weight`."""
     assignment = materialize(assignment)
-    heaviest = heaviest_terms(sum_terms(vectors_of_members(vectors, assignment)), 1, clean_labels)
+    return label_clusters(assignment, sum_terms(vectors_of_members(vectors, assignment)), clean_labels)
+
+
+def label_clusters(assignment: DataFrame, totals: DataFrame, clean_labels: bool = False) -> DataFrame:
+    """Like `label_members`, for clusters whose terms have been summed already."""
+    heaviest = heaviest_terms(totals, 1, clean_labels)
     labels = heaviest.selectExpr(*CLUSTER_KEY, "term AS label", "total_weight AS label_weight")
     return balanced_join(assignment, labels, CLUSTER_KEY).select(*HIT_KEY, "cluster_id", "label", "label_weight")

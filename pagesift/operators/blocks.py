@@ -8,12 +8,15 @@ nor the model has to fit anywhere whole.
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pagesift.operators.indexing import Index
 from pagesift.operators.joins import balanced_join, lookup_side
@@ -24,9 +27,11 @@ from pagesift.sources.scratch import is_small, materialize, materialize_in_bucke
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 Task = Callable[[SparseRows, pa.Table], Columns]
+LaneTask = Callable[[SparseRows, Iterator[pa.Table]], Iterator[Columns]]
 
 _ARRAYS = {"row_ids": np.int64, "starts": np.int64, "columns": np.int64, "values": np.float64, "meaningful": np.bool_}
 _SLOT_CHOICES = 64
+_KEEP_BUCKETS = ("spark.sql.sources.bucketing.enabled", "spark.sql.unionOutputPartitioning")
 
 
 def block_count(spark: SparkSession, cell_count: int) -> int:
@@ -56,6 +61,7 @@ class BlockMatrix:
 
     blocks: DataFrame
     count: int
+    buckets: int
     groups: tuple[str, ...] = ()
 
     @classmethod
@@ -82,7 +88,7 @@ class BlockMatrix:
         choices = F.transform(turns, lambda turn: F.xxhash64(*groups, "block", turn))
         fitting = F.filter(choices, lambda slot: F.pmod(F.hash(slot), F.lit(buckets)) == wanted)
         slotted = blocks.withColumn("slot", F.coalesce(F.get(fitting, 0), choices[0]))
-        return cls(materialize_in_buckets(slotted, "slot", buckets), count, groups)
+        return cls(materialize_in_buckets(slotted, "slot", buckets), count, buckets, groups)
 
     def each(self, task: Callable[[SparseRows], Columns], schema: str) -> DataFrame:
         """Run `task` on each block. It returns the columns of `schema`."""
@@ -109,14 +115,47 @@ class BlockMatrix:
                 result = result.add_column(place, group, pa.repeat(block[group][0], result.num_rows))
             return result
 
+        paired = self.blocks.groupBy("slot").cogroup(self._dealt_to_blocks(by_term).groupBy("slot"))
+        return paired.applyInArrow(run, self._with_groups(schema))
+
+    def stream(self, by_term: DataFrame, task: LaneTask, schema: str) -> DataFrame:
+        """Like `apply`, for a model that is too large for a task even on one block's terms.
+
+        Its rows have a `lane` from 0 up. The task gets them one lane at a time, and yields any number of
+        results. Columns of `schema` that a result lacks are null.
+        """
+        groups, schema = self.groups, StructType.fromDDL(self._with_groups(schema))
+        layout = to_arrow_schema(schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lanes = _lanes_of(batches)
+            block = next(lanes)
+            for columns in task(_unpack(block), lanes):
+                count = len(next(iter(columns.values())))
+                filled = {**columns, **{group: pa.repeat(block[group][0], count) for group in groups}}
+                yield pa.record_batch([filled.get(field.name, pa.nulls(count, field.type)) for field in layout], layout)
+
+        # Both sides lie in the same buckets, and their union keeps that, so the blocks stay where they are.
+        # Spark recognizes it only once the alias has taken the table's name off the key.
+        entries = self._dealt_to_blocks(by_term).repartition(self.buckets, "slot")
+        blocks = self.blocks.withColumns({"slot": F.col("slot").alias("slot"), "lane": F.lit(-1)})
+        both = blocks.unionByName(entries, allowMissingColumns=True)
+        if not all(both.sparkSession.conf.get(setting).lower() == "true" for setting in _KEEP_BUCKETS):
+            both = both.repartition(self.buckets, "slot")
+        return both.sortWithinPartitions("slot", "lane").groupBy("slot").applyInArrow(run, schema)
+
+    def _with_groups(self, schema: str) -> str:
+        return ", ".join([*(f"{group} bigint" for group in self.groups), schema])
+
+    def _dealt_to_blocks(self, by_term: DataFrame) -> DataFrame:
+        """The rows of `by_term` under the `slot` of each block that has their term, with its `column` there."""
         # The alias makes the key a new column, as a cogroup needs when both sides come from one table.
-        needs = self.blocks.select(F.col("slot").alias("slot"), *groups, F.posexplode("terms").alias("column", "term"))
-        keys = [*groups, "term"]
+        terms = F.posexplode("terms").alias("column", "term")
+        needs, keys = self.blocks.select(F.col("slot").alias("slot"), *self.groups, terms), [*self.groups, "term"]
         # A term has one row for each block that uses it, so it takes very many blocks to make it a hot key.
         may_be_hot = self.count**2 > rows_per_task(by_term.sparkSession)
         entries = balanced_join(needs, by_term, keys) if may_be_hot else needs.join(lookup_side(by_term), keys)
-        paired = self.blocks.groupBy("slot").cogroup(entries.drop(*keys).groupBy("slot"))
-        return paired.applyInArrow(run, ", ".join([*(f"{group} bigint" for group in groups), schema]))
+        return entries.drop(*keys)
 
     def _with_whole_model(self, by_term: DataFrame, task: Task, schema: str) -> DataFrame:
         model = by_term.sparkSession.sparkContext.broadcast(by_term.toArrow().combine_chunks())
@@ -128,6 +167,22 @@ class BlockMatrix:
         return self.each(run, schema)
 
 
+def _lanes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by `lane` into one table for each lane."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cuts = np.flatnonzero(np.diff(batch["lane"].to_numpy())) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+    previous = -math.inf
+    for lane, run in groupby(slices(), lambda part: part["lane"][0].as_py()):
+        if lane < previous:
+            raise RuntimeError("The lanes reached their block out of order.")
+        previous = lane
+        yield pa.Table.from_batches(run)
+
+
 def _unpack(block: pa.Table | pa.RecordBatch) -> SparseRows:
     arrays = {name: np.frombuffer(block[name][0].as_py(), kind) for name, kind in _ARRAYS.items()}
     return SparseRows(**arrays, terms=block["terms"][0].values)

@@ -24,12 +24,12 @@ def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     return top_rows(frame, by, order, 1).drop("rank")
 
 
-def rank_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def rank_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column], rank_type: str = "int") -> DataFrame:
     """Number all rows of each group from 1 as `rank`, without putting a large group in one task."""
     frame = materialize(frame)
-    if by and (is_small(frame) or _groups_fit_a_task(frame, by)):
-        return _rank_in_window(frame, by, order)
-    return _rank_in_slices(frame, by, order)
+    fits = by and (is_small(frame) or _groups_fit_a_task(frame, by))
+    ranked = _rank_in_window(frame, by, order) if fits else _rank_in_slices(frame, by, order)
+    return ranked.withColumn("rank", F.col("rank").cast(rank_type))
 
 
 def _groups_fit_a_task(frame: DataFrame, by: Sequence[str]) -> bool:
@@ -55,5 +55,5 @@ def _rank_in_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column]
     # Joining on a struct lets null group keys match.
     piece = F.struct(*by, "_slice").alias("_piece")
     shifts = slices.select(piece, (rows_so_far - F.col("_last")).alias("_shift"))
-    rank = (F.col("_place") + F.col("_shift")).cast("int")
+    rank = F.col("_place") + F.col("_shift")
     return placed.select("*", piece).join(shifts, "_piece").select(*frame.columns, rank.alias("rank"))

@@ -61,6 +61,6 @@ def score_hits(weights: DataFrame, vectors: DataFrame, scorer: Scorer = COSINE)
     return sum_scores(match_terms(weights, vectors), scorer)
 
 
-def rank_hits(scores: DataFrame) -> DataFrame:
+def rank_hits(scores: DataFrame, rank_type: str = "int") -> DataFrame:
     """Add each hit's `rank` in its query's list: best score first, then lowest id."""
-    return rank_rows(scores, ["query_id"], best_hit_first())
+    return rank_rows(scores, ["query_id"], best_hit_first(), rank_type)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.hits import assign_to_centres, distances_to_centres
+from pagesift.clustering.hits import distances_to_centres, step_from_centres
+from pagesift.clustering.large_lists import Step
 from pagesift.clustering.options import DEFAULT_OPTIONS
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.operators.hit_counts import count_hits
@@ -32,12 +33,12 @@ class _FirstIteration:
         return materialize(steps.first_centres(steps.draw_seeds(self.hits), self.weights))
 
     @cached_property
-    def assignment(self) -> DataFrame:
-        return assign_to_centres(self.hits, self.weights, self.centres)
+    def step(self) -> Step:
+        return step_from_centres(self.hits, self.weights, self.centres)
 
     @cached_property
     def members(self) -> DataFrame:
-        return steps.vectors_of_members(self.vectors, self.assignment)
+        return steps.vectors_of_members(self.vectors, self.step.assignment())
 
 
 def cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first centre that each hit joins."""
-    return _FirstIteration(spark, data_dir).assignment.select(*HIT_KEY, "cluster_id", steps.reported_distance())
+    assignment = _FirstIteration(spark, data_dir).step.assignment()
+    return assignment.select(*HIT_KEY, "cluster_id", steps.reported_distance())
 
 
 def member_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,23 +85,22 @@ def member_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed weight of every term in each first cluster, from which labels are chosen."""
-    return steps.sum_terms(_FirstIteration(spark, data_dir).members).select(*CLUSTER_KEY, "term", "total_weight")
+    return _FirstIteration(spark, data_dir).step.totals().select(*CLUSTER_KEY, "term", "total_weight")
 
 
 def document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that each hit would get from the first assignment, before any centre has moved."""
-    first = _FirstIteration(spark, data_dir)
-    return steps.label_members(first.vectors, first.assignment)
+    step = _FirstIteration(spark, data_dir).step
+    return steps.label_clusters(step.assignment(), step.totals())
 
 
 def centre_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the first iteration moves each centre: every term's new `weight` beside its `seed_weight`, if any."""
     first = _FirstIteration(spark, data_dir)
-    moved = steps.centres_of(first.vectors, first.assignment).select(*CLUSTER_KEY, "term", "weight")
+    moved = first.step.centres().select(*CLUSTER_KEY, "term", "weight")
     return moved.join(first.centres.withColumnRenamed("weight", "seed_weight"), [*CLUSTER_KEY, "term"], "left")
 
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of every query after one whole iteration."""
-    first = _FirstIteration(spark, data_dir)
-    return steps.centres_of(first.vectors, first.assignment)
+    return _FirstIteration(spark, data_dir).step.centres()

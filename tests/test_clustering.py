@@ -3,7 +3,7 @@
 import pytest
 
 from pagesift.clustering import corpus, steps
-from pagesift.clustering.hits import cluster_from_seeds, cluster_lists, tile_hits
+from pagesift.clustering.hits import block_hits, cluster_from_seeds, cluster_lists, step_from_centres
 from pagesift.clustering.options import KMeansOptions
 from pagesift.operators.indexing import index_pages
 from pagesift.operators.retrieval import hits_in
@@ -38,12 +38,12 @@ def test_distance_covers_shared_terms_only(example):
         *((1, 1, 0.0), (1, 3, 0.140625), (2, 1, 0.0625), (2, 3, 0.015625)),
         *((3, 1, 0.140625), (3, 3, 0.0), (4, 3, 0.0625), (5, 3, 0.25)),
     ]
-    assert rows_of(tile_hits(hits, weights).distances(centres)) == rows_of(distances)
+    assert rows_of(block_hits(hits, weights, centres).distances(centres)) == rows_of(distances)
 
 
 def test_a_mean_covers_the_members_that_have_the_term(example):
     hits, weights, centres = example
-    moved = steps.centres_of(steps.vectors_of_hits(hits, weights), tile_hits(hits, weights).assign(centres))
+    moved = step_from_centres(hits, weights, centres).centres()
     assert rows_of(moved, "cluster_id", "term", "weight") == [
         *((1, "aa", 0.5), (1, "bb", 0.25), (3, "2015", 0.75), (3, "aa", 0.1875)),
         *((3, "bb", 0.25), (3, "cc", 0.5), (3, "dd", 0.375), (3, "ee", 0.25)),
