@@ -1,10 +1,13 @@
 """Size limits, read from the session, that choose between the direct and the split form of a step."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.pagesift.rowsPerTask"
+ROWS_PER_RANGE = "spark.pagesift.rowsPerRange"
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
 _BYTE_PREFIXES = ("", "k", "m", "g", "t", "p")
@@ -15,8 +18,26 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def rows_per_range(spark: SparkSession) -> int:
+    """About how many rows each partition of a table gets that is stored for lookups."""
+    return int(spark.conf.get(ROWS_PER_RANGE, "2000000"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest stored size that may be broadcast; negative when broadcasting is off."""
     setting = spark.conf.get(BROADCAST_BYTES).strip().lower()
     number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** _BYTE_PREFIXES.index(prefix)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block. A choice made by the session's owner stands."""
+    unset = spark.conf.get(key, None) is None
+    if unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(key)

@@ -1,9 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN_PREFIXES = ("_", ".")
+
 
 class Folder:
     """A folder as the session's Hadoop configuration sees it."""
@@ -11,7 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
         """The absolute address, with its scheme."""
@@ -25,6 +32,10 @@ class Folder:
         """Whether there is a folder at this path."""
         return self._fs.isDirectory(self._path)
 
+    def is_missing(self) -> bool:
+        """Whether there is neither a folder nor a file at this path, nor any that matches it as a pattern."""
+        return not (self._fs.exists(self._path) or self._fs.globStatus(self._path))
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._path)
@@ -39,6 +50,48 @@ class Folder:
         """Make an empty file in the folder."""
         self._fs.create(self._path.suffix(f"/{name}"), False).close()
 
+    def write(self, name: str, text: str) -> None:
+        """Make a small UTF-8 file in the folder."""
+        with closing(self._fs.create(self._path.suffix(f"/{name}"), False)) as stream:
+            stream.write(text.encode())
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        if mounted := self._mounted_path():
+            return Path(mounted, name).read_bytes()
+        with closing(self._fs.open(self._path.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def walk(self, hidden: bool = True) -> Iterator[str]:
+        """The full path of every file at any depth, or without `hidden` of those that Spark's readers would find.
+
+        Entries are fetched as they are needed, with one listing open for each level.
+        """
+        mounted = self._mounted_path() if self.exists() else None
+        entries, top = (_mounted_entries, mounted) if mounted else (self._entries, self._path)
+        listings = [entries(top)]
+        while listings:
+            path, subfolder = next(listings[-1], (None, None))
+            if path is None:
+                listings.pop()
+            elif hidden or not path.rpartition("/")[2].startswith(_HIDDEN_PREFIXES):
+                if subfolder is None:
+                    yield path
+                else:
+                    listings.append(entries(subfolder))
+
+    def _entries(self, folder: JavaObject) -> Iterator[tuple[str, JavaObject | None]]:
+        """Each child's full path, with a handle if it is a folder. Remote stores send such a listing in pages."""
+        listing = self._fs.listStatusIterator(folder)
+        while listing.hasNext():
+            status = listing.next()
+            path = status.getPath()
+            yield path.toString(), path if status.isDirectory() else None
+
+    def _mounted_path(self) -> str | None:
+        """The operating system's path, if that is what Hadoop would use. Hadoop lists such a folder all at once."""
+        return self._fs.makeQualified(self._path).toUri().getPath() if self._fs.getUri().getScheme() == "file" else None
+
     def move_to(self, path: str) -> None:
         """Give the folder a new path on the same file system."""
         if not self._fs.rename(self._path, self._hadoop_path(path)):
@@ -49,6 +102,16 @@ class Folder:
         return self._fs.getContentSummary(self._path).getLength()
 
 
+def _mounted_entries(folder: str) -> Iterator[tuple[str, str | None]]:
+    """Like `Folder._entries`, and like Hadoop it leaves out Hadoop's own checksum files."""
+    with os.scandir(folder) as listing:
+        for entry in listing:
+            if entry.is_dir():
+                yield f"file:{entry.path}", entry.path
+            elif entry.is_file() and not (entry.name.startswith(".") and entry.name.endswith(".crc")):
+                yield f"file:{entry.path}", None
+
+
 class TemporaryFolder(Folder):
     """A folder with a new random name, made here and now. It goes away with the JVM, if not before."""
 

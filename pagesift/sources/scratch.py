@@ -9,12 +9,12 @@ import tempfile
 import uuid
 import weakref
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from pagesift.settings import broadcast_bytes
+from pagesift.settings import broadcast_bytes, unless_set
 from pagesift.sources.files import Folder, TemporaryFolder
 from pagesift.sources.sizes import TableSize, size_metrics
 
@@ -124,17 +124,9 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-@contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """A stored table never needs the shuffles behind it again. A choice made by the session's owner stands."""
-    unset = spark.conf.get(_DROP_SHUFFLE_FILES, None) is None
-    if unset:
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(_DROP_SHUFFLE_FILES)
+def _dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A stored table never needs the shuffles behind it again."""
+    return unless_set(spark, _DROP_SHUFFLE_FILES, "true")
 
 
 def row_count(frame: DataFrame) -> int:

@@ -1,65 +1,72 @@
-"""Every file below a folder, listed and read on the executors.
+"""Every file below a folder, on any file system that the session can reach.
 
-Spark's own readers skip names that begin with `_` or `.`, and hold the whole listing in one place.
+Spark's own readers hold the whole listing in memory, and skip names that begin with `_` or `.`. Here the
+listing is taken a page at a time, and the executors read one page's files while the next is being listed.
 """
 
-import math
-from collections import deque
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pagesift.operators.overlap import alongside
+from pagesift.operators.partitioning import task_count
+from pagesift.settings import unless_set
 from pagesift.sources.files import Folder
-from pagesift.sources.scratch import materialize, row_count
+from pagesift.sources.scratch import scratch_path
 
-FILES_PER_TASK = 10_000
-_FILES_PER_BATCH = 256
+FILES_PER_PAGE = 50_000
 
+_SCHEMA = "file_path string, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_AUTHORITY = re.compile(r"\A[^:]+:(//[^/]*)?")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_REFUSED_NAME = re.compile(r"/(?:[_.][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\Z")
+_REFUSED_BYTES_AT_ONCE = 32 << 20
 
-def read_tree(spark: SparkSession, path: str, files_per_task: int = FILES_PER_TASK) -> DataFrame:
-    """`(file_path, content)` of each file at any depth that is not empty, whatever its name."""
-    uri = Folder(spark, path).task_uri()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, _ = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                paths, contents = batch["path"].slice(start, _FILES_PER_BATCH), []
-                for file_path in paths.to_pylist():
-                    with files.open_input_stream(file_path, compression=None) as stream:
-                        contents.append(stream.read())
-                yield pa.record_batch({"file_path": paths, "content": contents})
+def read_tree(spark: SparkSession, path: str, files_per_page: int = FILES_PER_PAGE) -> DataFrame:
+    """A stored table with the `file_path` and `content` of each file at any depth that is not empty.
 
-    paths, count = _list_files(spark, uri, files_per_task)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / files_per_task))
-    return paths.repartition(tasks, "path").mapInArrow(read, "file_path string, content binary")
+    Two pages of paths are held at most, however many files one folder has. Each file is opened once.
+    Raises `FileNotFoundError` if there is nothing at `path`.
+    """
+    root, table = Folder(spark, path), scratch_path(spark, "files")
+    if root.is_missing():
+        raise FileNotFoundError(f"There is no folder at {path}")
+    Folder(spark, table).create()
+    pages = batched(root.walk(), files_per_page)
+    page = next(pages, None)
+    while page:
+        with alongside(spark, partial(_append_page, spark, page, table)):
+            page = next(pages, None)
+    return spark.read.schema(_SCHEMA).parquet(table)
 
 
-def _list_files(spark: SparkSession, uri: str, files_per_task: int) -> tuple[DataFrame, int]:
-    """The paths and an upper bound on their number. A task hands on the folders that it has no time for."""
+def _append_page(spark: SparkSession, paths: Sequence[str], table: str) -> None:
+    if literal := [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths if not _is_refused(path)]:
+        with unless_set(spark, _LISTING_TASKS, str(task_count(spark))):
+            files = spark.read.format("binaryFile").load(literal)
+        files.selectExpr("path AS file_path", "content").coalesce(task_count(spark)).write.parquet(table, "append")
+    for files in _read_directly(spark, list(filter(_is_refused, paths))):
+        spark.createDataFrame(files, _SCHEMA).write.parquet(table, "append")
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, _ = fs.FileSystem.from_uri(uri)
-        for top in (top for batch in batches for top in batch["path"].to_pylist()):
-            waiting, found = deque([top]), []
-            while waiting and len(found) + len(waiting) <= files_per_task:
-                for entry in files.get_file_info(fs.FileSelector(waiting.popleft())):
-                    if entry.type == fs.FileType.Directory:
-                        waiting.append(entry.path)
-                    elif entry.size:
-                        found.append(entry.path)
-            if found or waiting:
-                kinds = [False] * len(found) + [True] * len(waiting)
-                yield pa.record_batch({"path": [*found, *waiting], "folder": kinds})
 
-    folders = spark.range(0, 1, 1, 1).select(F.lit(fs.FileSystem.from_uri(uri)[1]).alias("path"))
-    paths, count = folders.limit(0), 0
-    while True:
-        listed = materialize(folders.mapInArrow(walk, "path string, folder boolean"))
-        paths, count = paths.union(listed.where("NOT folder").select("path")), count + row_count(listed)
-        if listed.where("folder").isEmpty():
-            return paths, count
-        folders = listed.where("folder").repartition(spark.sparkContext.defaultParallelism, "path")
+def _is_refused(path: str) -> bool:
+    """Whether Spark's readers would pass over a file or fail on it. Escapes do not work in a path with a colon."""
+    return bool(_REFUSED_NAME.search(path) or (_GLOB_CHARACTER.search(path) and ":" in _AUTHORITY.sub("", path)))
+
+
+def _read_directly(spark: SparkSession, paths: Sequence[str]) -> Iterator[pa.Table]:
+    """The few files with refused names, opened by the driver, in tables of bounded size."""
+    held, size = {}, 0
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        if content := Folder(spark, folder).read(name):
+            held[path], size = content, size + len(content)
+        if held and (size >= _REFUSED_BYTES_AT_ONCE or path == paths[-1]):
+            yield pa.table({"file_path": list(held), "content": list(held.values())})
+            held, size = {}, 0

@@ -1,6 +1,7 @@
 """Crawl files, index files and the way that outputs are replaced."""
 
 import csv
+import tracemalloc
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,16 +11,16 @@ from pagesift.jobs.indexer import import_archive, index_folder, load_corpus
 from pagesift.operators.joins import look_up
 from pagesift.plans import index_files as file_queries
 from pagesift.plans import matrix_sql
-from pagesift.sources import index_files
+from pagesift.sources import index_files, tree
 from pagesift.sources.crawl import read_page_tree
 from pagesift.sources.files import Folder
 from pagesift.sources.journal import Journal, publish_table, read_published_table
 from pagesift.sources.lines import read_lines
 from pagesift.sources.scratch import materialize, release, scratch_path, scratch_scope, scratch_step
-from pagesift.sources.search_index import read_search_index, write_search_index
 from pagesift.sources.tree import read_tree
 from pagesift.sources.unpack import unpack_lines
 from tests.comparing import plan_of, rows_of, sql_rows
+from tests.conditions import session_settings
 from tests.made_up_tables import AWKWARD_TERMS
 
 # Made-up lines, most of them damaged on purpose.
@@ -57,17 +58,48 @@ def test_files_with_bad_or_repeated_ids_are_reported(spark, tmp_path):
     assert reasons == {"3": "duplicate_id", "03.txt": "duplicate_id", "note": "bad_id"}
 
 
-@pytest.mark.parametrize("files_per_task", [1, 100])
-def test_no_name_hides_a_file(spark, tmp_path, files_per_task):
-    names = ["1.txt", "_old/2.txt", ".x/3.txt", "_4.txt", "a:b/100%/c*/5.txt.gz", "_old/.y/6._COPYING_"]
+@pytest.mark.parametrize("files_per_page", [1, 100])
+def test_no_name_hides_a_file(spark, tmp_path, files_per_page):
+    names = ["1.txt", "_old/2.txt", ".x/3.txt", "_4.txt", "a:b/100%/c*/5.txt.gz", "_old/.y/6._COPYING_", "7.a:b"]
+    names += ["{a,b}/[1]?/8.*", "back\\slash #/9"]
     for name in names:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(name)
-    files = read_tree(spark, str(tmp_path), files_per_task)
-    assert rows_of(files) == sorted((str(tmp_path / name), name.encode()) for name in names)
+    files = read_tree(spark, str(tmp_path), files_per_page)
+    assert rows_of(files) == sorted((f"file:{tmp_path / name}", name.encode()) for name in names)
     pages, rejected = read_page_tree(spark, str(tmp_path))
-    assert rows_of(pages, "doc_id") == [(1,), (2,), (3,), (5,), (6,)]
-    assert rows_of(rejected) == [(str(tmp_path / "_4.txt"), "bad_id")]
+    assert rows_of(pages, "doc_id") == [(1,), (2,), (3,), (5,), (6,), (7,), (8,), (9,)]
+    assert rows_of(rejected) == [(f"file:{tmp_path}/_4.txt", "bad_id")]
+
+
+def test_a_tree_is_read_page_by_page_from_a_store_that_only_hadoop_can_open(spark, tmp_path, monkeypatch):
+    names = [*(f"flat/{number}.txt" for number in range(90)), "_old/deep/90.txt", "_91.txt"]
+    for name in [*names, "flat/empty"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name.removeprefix("flat/empty"))
+    append_page = Mock(side_effect=tree._append_page)
+    monkeypatch.setattr(tree, "_append_page", append_page)
+    with session_settings(spark, {"fs.viewfs.mounttable.crawls.link./pages": tmp_path.as_uri()}):
+        files = rows_of(read_tree(spark, "viewfs://crawls/pages", files_per_page=40))
+    assert files == sorted((f"viewfs://crawls/pages/{name}", name.encode()) for name in names)
+    assert [len(call.args[1]) for call in append_page.call_args_list] == [40, 40, 13]
+
+
+def test_a_flat_folder_is_listed_in_constant_memory(spark, tmp_path):
+    for number in range(20_000):
+        (tmp_path / f"{number}.txt").touch()
+    paths = Folder(spark, str(tmp_path)).walk()
+    tracemalloc.start()
+    count = sum(1 for _ in paths)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 20_000 and peak_bytes < 100_000
+
+
+def test_an_empty_tree_has_no_files_and_a_missing_one_raises(spark, tmp_path):
+    assert read_tree(spark, str(tmp_path)).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_tree(spark, str(tmp_path / "missing"))
 
 
 @pytest.mark.parametrize("step", [1, -1], ids=["marked line first", "marked line last"])
@@ -131,10 +163,9 @@ def test_a_build_that_stopped_between_its_files_is_not_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("wanted", "step"), [(30, "PushedFilters: [In(term"), (2_500, "LeftSemi")])
-def test_term_lookup_filters_the_scan_or_joins(spark, tmp_path, wanted, step):
+def test_a_lookup_in_a_plain_table_filters_the_scan_or_joins(spark, tmp_path, wanted, step):
     cells = spark.range(3_000).selectExpr("concat('t', id) AS term", "id AS doc_id", "1D AS weight", "1D AS norm_sq")
-    write_search_index(cells, str(tmp_path))
-    found = look_up(read_search_index(spark, str(tmp_path)), cells.where(cells.doc_id < wanted), "term")
+    found = look_up(publish_table(cells, str(tmp_path)), cells.where(cells.doc_id < wanted), "term")
     assert step in plan_of(found)
     assert found.count() == wanted
 
