@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesift.jobs.indexer import index_corpus, index_folder
+from pagesift.jobs.indexer import index_corpus, index_folder, refresh_lookup
 from pagesift.jobs.searcher import rank_from_archive, rank_from_index, search_archive, search_corpus
 from pagesift.operators.scoring import SCORERS
 from pagesift.plans.catalog import all_queries
@@ -20,6 +20,10 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.corpus, args.weights, args.norms, args.quarantine)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    refresh_lookup(spark, args.corpus, args.weights, args.norms)
+
+
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = (spark, args.weights, args.norms, _queries(spark, args))
     if args.archive_quarantine:
@@ -31,7 +35,12 @@ def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = (spark, args.corpus, args.weights, args.norms, _queries(spark, args))
-    results = search_archive(*inputs, args.archive_quarantine) if args.archive_quarantine else search_corpus(*inputs)
+    if args.archive_quarantine and args.require_unchanged:
+        raise SystemExit("Old index files have no fingerprint of their corpus, so --require-unchanged cannot be met")
+    if args.archive_quarantine:
+        results = search_archive(*inputs, args.archive_quarantine)
+    else:
+        results = search_corpus(*inputs, require_unchanged=args.require_unchanged)
     if args.lines:
         write_result_lines(results, args.lines)
         print(published_path(spark, args.lines))
@@ -63,12 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     output_help = "store the result here as Parquet, instead of showing its first rows"
 
-    index = commands.add_parser("index", help="write the weights and norms files of a crawl")
+    index = commands.add_parser("index", help="write the weights and norms files of a corpus")
     search = commands.add_parser("search", help="rank, cluster and label hits, with snippets")
     rank = commands.add_parser("rank", help="rank hits from the index files alone")
-    for command in (index, search):
-        command.add_argument("corpus", help="file or folder of the crawl")
-    for command, job in ((index, _index), (search, _search), (rank, _rank)):
+    refresh = commands.add_parser("refresh", help="let searches skip files again after the corpus or index changed")
+    for command in (index, search, refresh):
+        command.add_argument("corpus", help="crawl files, a Parquet page table or a page store")
+    for command, job in ((index, _index), (search, _search), (rank, _rank), (refresh, _refresh)):
         command.add_argument("weights", help="path of the weights file")
         command.add_argument("norms", help="path of the norms file")
         command.set_defaults(job=job)
@@ -83,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--scorer", choices=SCORERS, default="cosine", help="how hits are scored (default: cosine)")
     rank.add_argument("--limit", type=int, help="return only this many hits per query")
     rank.add_argument("--output", help=output_help)
+    search.add_argument("--require-unchanged", action="store_true", help="fail if the corpus has changed")
     target = search.add_mutually_exclusive_group()
     target.add_argument("--output", help=output_help)
     target.add_argument("--lines", help="store the result here as bar-separated lines")

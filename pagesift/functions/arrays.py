@@ -1,6 +1,7 @@
 """Helpers for array expressions."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def constant_array(values: Sequence[int | str], element_type: str) -> Column:
+    """A literal array that reaches Spark as one string, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def run_lengths(ordered: Column) -> Column:
     """The distinct values of a sorted array with their counts, as `array<struct<term, tf>>`."""
 

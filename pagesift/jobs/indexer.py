@@ -1,17 +1,23 @@
-"""Jobs that turn raw crawls and old index files into stored tables and indexes."""
+"""Jobs that turn raw crawls, stored pages and old index files into stored tables and indexes."""
+
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesift.operators.indexing import Index, cells_of, count_words
 from pagesift.operators.overlap import alongside
-from pagesift.operators.partitioning import spread, task_count
+from pagesift.operators.partitioning import spread
+from pagesift.serving.corpus import CrawlCorpus, open_corpus
+from pagesift.serving.directory import write_directory
+from pagesift.serving.index import ScannedIndex, directory_path, open_index, writing_copies
 from pagesift.sources.archive import read_archive
-from pagesift.sources.crawl import read_crawl, read_page_tree
-from pagesift.sources.index_files import IndexFiles, new_build, write_index_files
+from pagesift.sources.crawl import LINE_COLUMNS, read_crawl, read_page_tree, reject_ids, repeated_ids, without_repeats
+from pagesift.sources.index_files import IndexFiles, write_index_files
 from pagesift.sources.journal import publish_table
+from pagesift.sources.ranges import KeyCounts
 from pagesift.sources.reporting import quarantine
-from pagesift.sources.scratch import materialize, row_count, scratch_scope, store
-from pagesift.sources.search_index import LookupTables, in_term_order
+from pagesift.sources.scratch import materialize, scratch_scope
 
 
 def load_corpus(spark: SparkSession, corpus_path: str, pages_path: str, quarantine_path: str) -> DataFrame:
@@ -23,16 +29,34 @@ def load_corpus(spark: SparkSession, corpus_path: str, pages_path: str, quaranti
 
 
 def index_corpus(
-    spark: SparkSession, corpus_path: str, weights_path: str, norms_path: str, quarantine_path: str, lookup: bool = True
+    spark: SparkSession,
+    corpus_path: str,
+    weights_path: str,
+    norms_path: str,
+    quarantine_path: str | None = None,
+    lookup: bool = True,
 ) -> None:
-    """Write the weights and norms files of a bar-delimited crawl.
+    """Write the weights and norms files of a bar-delimited crawl, a page table or a page store.
 
-    With `lookup`, sorted copies are stored beside them, so that searches need not parse either or the crawl.
+    A crawl's rejected lines go to `quarantine_path`. With `lookup`, partitioned copies of the index and a
+    directory of the corpus are stored too, so that searches read only the parts that they need.
     """
-    with scratch_scope(spark):
-        crawl = read_crawl(spark, corpus_path)
-        with alongside(spark, lambda: quarantine(crawl.rejected, quarantine_path)):
-            (_write_files_and_copies if lookup else _write_files)(crawl.pages, weights_path, norms_path)
+    corpus = open_corpus(spark, corpus_path)
+    with scratch_scope(spark), ExitStack() as meanwhile:
+        if isinstance(corpus, CrawlCorpus):
+            # Text has to be parsed whole even for its ids, so the counted records serve all later steps.
+            records = _counted(corpus.records(), "file_id")
+            repeated = materialize(repeated_ids(records))
+            pages = without_repeats(records, repeated)
+            if quarantine_path:
+                rejected = reject_ids(corpus.lines(), repeated).rejected.select(*LINE_COLUMNS, "reject_reason")
+                meanwhile.enter_context(alongside(spark, lambda: quarantine(rejected, quarantine_path)))
+        else:
+            records, pages = None, _counted(corpus.pages())
+        if lookup:
+            listed = directory_path(weights_path)
+            meanwhile.enter_context(alongside(spark, lambda: write_directory(corpus, listed, records)))
+        _write_index(pages, weights_path, norms_path, lookup)
 
 
 def index_folder(
@@ -42,7 +66,22 @@ def index_folder(
     with scratch_scope(spark):
         crawl = read_page_tree(spark, folder_path)
         with alongside(spark, lambda: quarantine(crawl.rejected, quarantine_path)):
-            _write_files(crawl.pages, weights_path, norms_path)
+            _write_index(_counted(crawl.pages), weights_path, norms_path, lookup=False)
+
+
+def refresh_lookup(spark: SparkSession, corpus_path: str, weights_path: str, norms_path: str) -> None:
+    """Let searches skip files again after the corpus or the index files have changed. Nothing is reweighted.
+
+    Only what is out of date is redone, and of the corpus only the new and rewritten files are read.
+    `weights_path` must be a folder, since the copies and the directory are stored inside it.
+    """
+    corpus, index = open_corpus(spark, corpus_path), open_index(spark, weights_path, norms_path)
+    with scratch_scope(spark), ExitStack() as meanwhile:
+        if isinstance(index, ScannedIndex):
+            cells = materialize(index.files.joined())
+            terms, pages = KeyCounts.of_rows(cells, "term"), KeyCounts.of_rows(cells, "doc_id")
+            meanwhile.enter_context(writing_copies(cells, terms, pages, weights_path, norms_path))
+        write_directory(corpus, directory_path(weights_path))
 
 
 def import_archive(spark: SparkSession, weights_path: str, norms_path: str, output_path: str) -> IndexFiles:
@@ -53,22 +92,17 @@ def import_archive(spark: SparkSession, weights_path: str, norms_path: str, outp
     return IndexFiles(publish_table(weights, f"{output_path}/weights"), publish_table(norms, f"{output_path}/norms"))
 
 
-def _write_files(pages: DataFrame, weights_path: str, norms_path: str) -> None:
-    counted = materialize(count_words(spread(pages.select("doc_id", "body"))).drop("body"))
-    write_index_files(_files_of(counted), weights_path, norms_path)
-
-
-def _write_files_and_copies(pages: DataFrame, weights_path: str, norms_path: str) -> None:
-    spark, build = pages.sparkSession, new_build()
-    ordered = pages.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id")
-    with LookupTables.journal(spark, weights_path).entry(label=build) as folder:
-        weights, norms = _files_of(store(count_words(ordered), f"{folder}/pages"))
-        by_page = store(weights.sortWithinPartitions("doc_id"), f"{folder}/by_page")
-        with alongside(spark, lambda: in_term_order(by_page).write.parquet(f"{folder}/by_term")):
-            write_index_files(IndexFiles(by_page, norms), weights_path, norms_path, build)
+def _counted(pages: DataFrame, *keep: str) -> DataFrame:
+    return materialize(count_words(spread(pages.select("doc_id", *keep, "body"))).drop("body"))
 
 
-def _files_of(counted: DataFrame) -> IndexFiles:
+def _write_index(counted: DataFrame, weights_path: str, norms_path: str, lookup: bool) -> None:
     """The page count, the norms and the cells all come from the stored, counted pages."""
-    weights = Index.of(cells_of(counted), row_count(counted)).weights
-    return IndexFiles(weights.select("term", "doc_id", "weight", "norm_sq"), counted.where("word_count > 0"))
+    page_count, cell_count = counted.agg(F.count("*"), F.coalesce(F.sum(F.size("counts.tf")), F.lit(0))).first()
+    index = Index.of(cells_of(counted), page_count)
+    with ExitStack() as meanwhile:
+        if lookup:
+            terms = KeyCounts(index.vocabulary.terms, "term", F.col("df"), cell_count)
+            pages = KeyCounts(counted, "doc_id", F.size("counts.tf"), cell_count)
+            meanwhile.enter_context(writing_copies(index.weights, terms, pages, weights_path, norms_path))
+        write_index_files(IndexFiles(index.weights, counted.where("word_count > 0")), weights_path, norms_path)

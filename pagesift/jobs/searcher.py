@@ -1,26 +1,27 @@
 """Jobs that answer queries from a stored index. They can be rerun at will without indexing again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesift.clustering.hits import rank_and_cluster
 from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.steps import HIT_KEY
 from pagesift.functions.fields import DATE_PARTS
 from pagesift.functions.snippets import DEFAULT_STYLE, SnippetStyle
-from pagesift.operators.joins import key_filter, narrowed
 from pagesift.operators.overlap import alongside
-from pagesift.operators.presentation import present_hits
+from pagesift.operators.presentation import show_hits, with_keywords
 from pagesift.operators.queries import once_per_word_bag, query_vectors, single_query
 from pagesift.operators.scoring import COSINE, Scorer, rank_hits, score_hits
 from pagesift.operators.top_hits import top_hits
+from pagesift.serving.corpus import Corpus, open_corpus
+from pagesift.serving.directory import Directory, check_corpus, fetch_records
+from pagesift.serving.index import ScannedIndex, StoredIndex, directory_path, open_index
 from pagesift.sources.archive import read_archive
-from pagesift.sources.crawl import read_crawl, read_crawl_records
-from pagesift.sources.index_files import IndexFiles, latest_build, read_index_files
+from pagesift.sources.index_files import IndexFiles
 from pagesift.sources.reporting import quarantine
 from pagesift.sources.scratch import materialize
-from pagesift.sources.search_index import LookupTables
 
-RESULT_COLUMNS = (*HIT_KEY, "rank", "score", "title", "url", *DATE_PARTS, "cluster_id", "label", "snippet")
+RESULT_COLUMNS = (*HIT_KEY, "rank", "score", "in_corpus", "title", "url", *DATE_PARTS, "cluster_id", "label", "snippet")
 
 
 def search_corpus(
@@ -31,25 +32,21 @@ def search_corpus(
     queries: DataFrame | str,
     options: KMeansOptions = DEFAULT_OPTIONS,
     style: SnippetStyle = DEFAULT_STYLE,
+    require_unchanged: bool = False,
 ) -> DataFrame:
-    """The full search of an indexed crawl, for a table of queries or one query string.
+    """The full search, for a table of queries or one query string. It returns the `RESULT_COLUMNS`.
 
-    It looks terms and hits up in the sorted copies of the index and the crawl. Only if the indexer wrote
-    none does it parse the text files.
-    """
-    queries, copies = _as_table(spark, queries), _copies(spark, weights_path, norms_path)
-    if copies is None:
-        clustered = _clustered_from_files(read_index_files(spark, weights_path, norms_path), queries, options)
-        return present_hits(clustered, read_crawl_records(spark, corpus_path), queries, style).select(*RESULT_COLUMNS)
-
-    def answer(distinct: DataFrame) -> DataFrame:
-        vectors = query_vectors(distinct)
-        scores = materialize(score_hits(_cells_in_copies(copies, vectors), vectors))
-        found = key_filter(scores, "doc_id") or "true"
-        clustered = rank_and_cluster(scores, copies.by_page.where(found), options)
-        return present_hits(clustered, copies.pages.where(found), distinct, style).select(*RESULT_COLUMNS)
+    Hits, ranks and clusters come from the weights and norms files. Titles, dates and snippets come from
+    the corpus as it is now, so a correction shows without indexing again. A page that has gone keeps its
+    row, with `in_corpus` false and nulls for its record.
 
-    return once_per_word_bag(queries, answer)
+    A missing corpus or index file raises `FileNotFoundError`. A corpus that has changed since it was
+    indexed or last listed is logged, or raises `CorpusChangedError` with `require_unchanged`.
+    """
+    corpus, directory = open_corpus(spark, corpus_path), Directory.latest(spark, directory_path(weights_path))
+    with alongside(spark, lambda: check_corpus(corpus, directory, require_unchanged)):
+        index = open_index(spark, weights_path, norms_path)
+    return _search(index, corpus, directory, _as_table(spark, queries), options, style)
 
 
 def search_archive(
@@ -62,17 +59,12 @@ def search_archive(
     options: KMeansOptions = DEFAULT_OPTIONS,
     style: SnippetStyle = DEFAULT_STYLE,
 ) -> DataFrame:
-    """The full search straight from old unquoted index files, setting their damaged lines aside.
-
-    Such an index may know pages that the crawl lacks. Their title, address, date and snippet are null.
-    """
-    queries, archive = _as_table(spark, queries), read_archive(spark, weights_path, norms_path)
+    """Like `search_corpus`, but straight from old unquoted index files, setting their damaged lines aside."""
+    corpus, archive = open_corpus(spark, corpus_path), read_archive(spark, weights_path, norms_path)
     with alongside(spark, lambda: quarantine(archive.rejected(), quarantine_path)):
         weights, norms = archive.index_files()
-        files = IndexFiles(materialize(weights.sortWithinPartitions("doc_id")), norms)
-        clustered = materialize(_clustered_from_files(files, queries, options))
-    records = present_hits(clustered.select(*HIT_KEY), read_crawl(spark, corpus_path).pages, queries, style)
-    return clustered.join(records, HIT_KEY, "left").select(*RESULT_COLUMNS)
+        index = ScannedIndex(IndexFiles(materialize(weights.sortWithinPartitions("doc_id")), norms))
+        return _search(index, corpus, None, _as_table(spark, queries), options, style)
 
 
 def rank_from_index(
@@ -84,12 +76,7 @@ def rank_from_index(
     limit: int | None = None,
 ) -> DataFrame:
     """Rank every hit, or each query's `limit` best, from the stored index alone."""
-    vectors, copies = query_vectors(_as_table(spark, queries)), _copies(spark, weights_path, norms_path)
-    if copies is None:
-        cells = _cells_in_files(read_index_files(spark, weights_path, norms_path), vectors)
-    else:
-        cells = _cells_in_copies(copies, vectors)
-    return _ranked(cells, vectors, scorer, limit)
+    return _ranked(open_index(spark, weights_path, norms_path), _as_table(spark, queries), scorer, limit)
 
 
 def rank_from_archive(
@@ -104,33 +91,34 @@ def rank_from_archive(
     """Like `rank_from_index`, but from old unquoted index files, setting their damaged lines aside."""
     archive = read_archive(spark, weights_path, norms_path)
     with alongside(spark, lambda: quarantine(archive.rejected(), quarantine_path)):
-        vectors = query_vectors(_as_table(spark, queries))
-        return _ranked(_cells_in_files(archive.index_files(), vectors), vectors, scorer, limit)
-
-
-def _copies(spark: SparkSession, weights_path: str, norms_path: str) -> LookupTables | None:
-    return LookupTables.of_build(spark, weights_path, latest_build(spark, weights_path, norms_path)[0])
-
+        return _ranked(ScannedIndex(archive.index_files()), _as_table(spark, queries), scorer, limit)
 
-def _cells_in_copies(copies: LookupTables, vectors: DataFrame) -> DataFrame:
-    return copies.by_term.where(key_filter(vectors, "term") or "true")
 
-
-def _cells_in_files(files: IndexFiles, vectors: DataFrame) -> DataFrame:
-    return IndexFiles(materialize(narrowed(files.weights, vectors, "term")), files.norms).joined()
-
-
-def _ranked(cells: DataFrame, vectors: DataFrame, scorer: Scorer, limit: int | None) -> DataFrame:
-    return rank_hits(score_hits(cells, vectors, scorer)) if limit is None else top_hits(cells, vectors, limit, scorer)
-
-
-def _clustered_from_files(files: IndexFiles, queries: DataFrame, options: KMeansOptions) -> DataFrame:
+def _search(
+    index: StoredIndex,
+    corpus: Corpus,
+    directory: Directory | None,
+    queries: DataFrame,
+    options: KMeansOptions,
+    style: SnippetStyle,
+) -> DataFrame:
     def answer(distinct: DataFrame) -> DataFrame:
         vectors = query_vectors(distinct)
-        return rank_and_cluster(score_hits(_cells_in_files(files, vectors), vectors), files.weights, options)
+        scores = materialize(score_hits(index.cells_of_terms(vectors), vectors))
+        with alongside(corpus.spark, lambda: materialize(fetch_records(corpus, scores, directory))) as records:
+            clustered = rank_and_cluster(scores, index.cells_of_pages(scores), options, rank_type="bigint")
+            hits = materialize(with_keywords(clustered, distinct))
+        shown = show_hits(hits, records.result(), style)
+        return shown.withColumn("snippet", F.when(F.col("in_corpus"), F.col("snippet"))).select(*RESULT_COLUMNS)
 
     return once_per_word_bag(queries, answer)
 
 
+def _ranked(index: StoredIndex, queries: DataFrame, scorer: Scorer, limit: int | None) -> DataFrame:
+    vectors = query_vectors(queries)
+    cells = index.cells_of_terms(vectors)
+    return rank_hits(score_hits(cells, vectors, scorer)) if limit is None else top_hits(cells, vectors, limit, scorer)
+
+
 def _as_table(spark: SparkSession, queries: DataFrame | str) -> DataFrame:
     return single_query(spark, queries) if isinstance(queries, str) else queries

@@ -1,13 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from pagesift.settings import rows_per_task
-from pagesift.sources.scratch import is_small, materialize, row_count
+from pagesift.sources.scratch import columns_of, is_small, materialize, row_count
 
 # The heaviest keys are salted. Any other key makes up less than one part in this many of the join.
 MAX_SALTED_KEYS = 10_000
@@ -51,8 +51,8 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     It spares work ahead of a join that would drop them anyway.
     """
-    keys = wanted if is_small(wanted) else materialize(wanted.select(key).distinct())
-    return rows.join(F.broadcast(keys.select(key)), key, "left_semi") if is_small(keys) else rows
+    keys = distinct_keys(wanted, key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else rows
 
 
 def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -60,18 +60,28 @@ def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     A few keys become a filter on the scan, which skips the other files and pages of a sorted table.
     """
-    few = key_filter(wanted, key)
-    return rows.where(few) if few else balanced_join(rows, wanted.select(key).distinct(), key, "left_semi")
+    few = few_keys(wanted, key)
+    if few is None:
+        return balanced_join(rows, distinct_keys(wanted, key), key, "left_semi")
+    return rows.where(one_of(key, few))
 
 
-def key_filter(wanted: DataFrame, key: str) -> str | None:
-    """A condition that Parquet scans can prune by, for the integer or string keys in `wanted`; None for too many."""
+def distinct_keys(wanted: DataFrame, key: str) -> DataFrame:
+    """A stored table of the keys in `wanted`, for a semi-join. Repeats stay only if it is small with them."""
+    return columns_of(wanted, key) if is_small(wanted) else materialize(wanted.select(key).distinct())
+
+
+def few_keys(wanted: DataFrame, key: str) -> list | None:
+    """The distinct non-null keys in `wanted`, or None if they are too many to be named in a filter."""
     keys = (wanted.coalesce(1) if is_small(wanted) else wanted).select(key).dropna().distinct()
     few = [row[0] for row in keys.take(MAX_PUSHED_KEYS + 1)]
-    if len(few) > MAX_PUSHED_KEYS:
-        return None
-    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in few)
-    return f"{key} IN ({', '.join(literals)})" if few else "false"
+    return few if len(few) <= MAX_PUSHED_KEYS else None
+
+
+def one_of(key: str, values: Collection[int | str]) -> str:
+    """A condition that scans can prune by: the column `key` has one of these integers or strings."""
+    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in values)
+    return f"{key} IN ({', '.join(literals)})" if values else "false"
 
 
 def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -30,7 +30,12 @@ def present_hits(
     hits: DataFrame, pages: DataFrame, queries: DataFrame, style: SnippetStyle = DEFAULT_STYLE
 ) -> DataFrame:
     """Add the page's columns, its `year`, `month` and `day`, a `snippet` and the `positions` that it shows."""
-    records = fetch_pages(with_keywords(hits, queries), spread(pages))
+    return show_hits(with_keywords(hits, queries), pages, style)
+
+
+def show_hits(hits: DataFrame, pages: DataFrame, style: SnippetStyle = DEFAULT_STYLE) -> DataFrame:
+    """Like `present_hits`, for hits that already carry their `keywords`."""
+    records = fetch_pages(hits, spread(pages))
     return (
         records.withColumns({"excerpt": excerpt(words("body"), F.col("keywords"), style), **date_parts("pub_date")})
         .withColumns({"snippet": F.col("excerpt.text"), "positions": F.col("excerpt.positions")})

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import noise_reason, words
 from pagesift.operators import indexing
-from pagesift.operators.joins import look_up
 from pagesift.operators.partitioning import spread
 from pagesift.operators.queries import query_tokens
 from pagesift.sources.journal import publish_table
@@ -64,8 +63,8 @@ def noise_term_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the whole index sorted by term, and read from it the rows of the saved searches' words."""
+    """Store the whole index by ranges of terms, and read from it the rows of the saved searches' words."""
     work_dir = work_dir or scratch_path(spark, "index")
-    write_search_index(indexing.index_pages(read_pages(spark, data_dir)).weights, work_dir)
+    write_search_index(indexing.index_pages(read_pages(spark, data_dir)), work_dir)
     wanted = query_tokens(read_saved_searches(spark, data_dir))
-    return look_up(read_search_index(spark, work_dir), wanted, "term").select("term", "doc_id", "weight")
+    return read_search_index(spark, work_dir).look_up(wanted).select("term", "doc_id", "weight")

@@ -7,12 +7,17 @@ from pagesift.clustering.hits import rank_and_cluster_queries
 from pagesift.functions import fields
 from pagesift.jobs.indexer import index_corpus
 from pagesift.jobs.searcher import search_corpus
+from pagesift.maintenance.page_store import PageStore
 from pagesift.operators.indexing import index_pages
+from pagesift.operators.overlap import alongside
 from pagesift.operators.presentation import count_facets, fetch_pages, locate_keywords, present_hits
 from pagesift.operators.retrieval import best_per_site, find_hits
+from pagesift.serving.corpus import open_corpus
+from pagesift.serving.directory import Directory, fetch_records, write_directory
+from pagesift.serving.index import directory_path
 from pagesift.sources.result_lines import read_result_lines, write_result_lines
-from pagesift.sources.scratch import scratch_path
-from pagesift.sources.tables import per_search, read_pages, read_queries, read_saved_searches, read_table
+from pagesift.sources.scratch import materialize, scratch_path
+from pagesift.sources.tables import per_search, read_pages, read_queries, read_saved_searches, read_table, table_path
 from pagesift.sources.unpack import unpack_lines
 
 
@@ -22,7 +27,24 @@ def search(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> D
     index_paths = (f"{work_dir}/weights", f"{work_dir}/norms")
     corpus = unpack_lines(read_table(spark, data_dir, "corpus_lines"))
     index_corpus(spark, corpus, *index_paths, f"{work_dir}/quarantine")
-    return search_corpus(spark, corpus, *index_paths, read_queries(spark, data_dir))
+    found = search_corpus(spark, corpus, *index_paths, read_queries(spark, data_dir))
+    return found.withColumn("rank", F.col("rank").cast("int")).drop("in_corpus")
+
+
+def search_changed_corpus(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store and index `web_pages`, apply the change feed to the store alone, and search the old index files.
+
+    Ranks and clusters are those of the indexed pages. Each hit shows its current record, or that it has gone.
+    With the same `work_dir`, a store that has taken the feed is not indexed again.
+    """
+    work_dir = work_dir or scratch_path(spark, "site")
+    store, index_paths = PageStore(spark, f"{work_dir}/pages"), (f"{work_dir}/weights", f"{work_dir}/norms")
+    store.create(read_pages(spark, data_dir))
+    if len(store.journal.history()) == 1:
+        index_corpus(spark, store.path, *index_paths, lookup=False)
+        write_directory(open_corpus(spark, store.path), directory_path(index_paths[0]))
+    store.merge_in_batches(read_table(spark, data_dir, "page_changes"), batches=1)
+    return search_corpus(spark, store.path, *index_paths, read_queries(spark, data_dir))
 
 
 def results_write(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -46,10 +68,16 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pages(spark, data_dir).withColumns(fields.date_parts("pub_date")).select("doc_id", *fields.DATE_PARTS)
 
 
-def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored record of every hit of every query."""
-    pages = read_pages(spark, data_dir)
-    records = fetch_pages(find_hits(pages, read_queries(spark, data_dir)), pages)
+def fetch_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The stored record of every hit of every query, read from just the files of `web_pages` that hold one.
+
+    With the same `work_dir`, later runs list only the files that have changed.
+    """
+    work_dir = work_dir or scratch_path(spark, "directory")
+    corpus = open_corpus(spark, table_path(data_dir, "web_pages"))
+    with alongside(spark, lambda: write_directory(corpus, work_dir)):
+        hits = materialize(find_hits(read_pages(spark, data_dir), read_queries(spark, data_dir)))
+    records = fetch_pages(hits, materialize(fetch_records(corpus, hits, Directory.latest(spark, work_dir))))
     return records.select("query_id", "doc_id", "title", "url", "pub_date", "body")
 
 

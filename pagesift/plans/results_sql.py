@@ -21,6 +21,17 @@ FROM results"""
 
 SEARCH = statement(_CRAWL_RANKING, RESULTS, select="SELECT * FROM results")
 
+_CURRENT_SNIPPETS = statement(
+    shared.CHANGED_PAGES, shared.INDEX, shared.BATCH_QUERIES, shared.QUERY_WORDS, SNIPPETS, select="FROM snippets"
+)
+
+SEARCH_CHANGED_CORPUS = f"""
+SELECT query_id, doc_id, rank::BIGINT AS rank, score, page.doc_id IS NOT NULL AS in_corpus, page.title, page.url,
+    {shared.DATE_PARTS}, cluster_id, label, CASE WHEN in_corpus THEN coalesce(shown.snippet, '') END AS snippet
+FROM ({statement(BATCH_RANKING, RESULTS, select="FROM results")}) AS hit
+    LEFT JOIN ({statement(shared.CHANGED_PAGES, select="FROM corpus")}) AS page USING (doc_id)
+    LEFT JOIN ({_CURRENT_SNIPPETS}) AS shown USING (query_id, doc_id)"""
+
 RESULTS_WRITE = statement(_CRAWL_RANKING, RESULTS, select=_RESULT_LINES)
 
 RESULTS_EXPORT = statement(BATCH_RANKING, RESULTS, select=_RESULT_LINES)

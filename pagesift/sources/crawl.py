@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagesift.functions.fields import parse_integer
 from pagesift.operators.joins import balanced_join
 from pagesift.sources.lines import read_lines
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import columns_of, materialize
 from pagesift.sources.tables import PAGE_FIELDS
 from pagesift.sources.tree import read_tree
 
@@ -22,6 +22,9 @@ DUPLICATE_ID = "duplicate_id"
 
 LINE_COLUMNS = ("file_name", "raw_line")
 
+# Trailing bars open no fields, so something other than a bar has to follow the fifth one.
+_HAS_SIX_FIELDS = r"\A(?:[^|]*+\|){5}\|*+[^|]"
+
 
 class Crawl(NamedTuple):
     """The accepted pages of a crawl, and its rejected records with their `reject_reason`."""
@@ -31,19 +34,16 @@ class Crawl(NamedTuple):
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `doc_id` and the page fields to each line. A malformed line gets a `reject_reason` and no id."""
-    complete = F.size("fields") > len(PAGE_FIELDS)
-    return (
-        _with_fields(lines)
-        .withColumn("doc_id", F.when(complete, parse_integer(F.get("fields", 0))))
-        .withColumn("reject_reason", F.when(~complete, TOO_FEW_FIELDS).when(F.isnull("doc_id"), BAD_ID))
-        .drop("fields")
-    )
+    """Add `doc_id` and the page fields to each line. A malformed line gets a `reject_reason` and no id.
 
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    split = lines.withColumn("fields", F.split(F.rtrim("raw_line", F.lit("|")), r"\|", len(PAGE_FIELDS) + 2))
-    return split.withColumns({name: F.get("fields", place) for place, name in enumerate(PAGE_FIELDS, start=1)})
+    Neither the id nor the reason needs the line to be split, so steps that use only them stay cheap.
+    """
+    complete = F.col("raw_line").rlike(_HAS_SIX_FIELDS)
+    doc_id = F.when(complete, parse_integer(F.substring_index("raw_line", "|", 1)))
+    split = lines.withColumns({"fields": F.split("raw_line", r"\|", len(PAGE_FIELDS) + 2), "doc_id": doc_id})
+    fields = {name: F.get("fields", place) for place, name in enumerate(PAGE_FIELDS, start=1)}
+    reason = F.when(F.isnull("doc_id"), F.when(complete, BAD_ID).otherwise(TOO_FEW_FIELDS))
+    return split.withColumns({**fields, "reject_reason": reason}).drop("fields")
 
 
 def repeated_ids(records: DataFrame) -> DataFrame:
@@ -53,38 +53,28 @@ def repeated_ids(records: DataFrame) -> DataFrame:
 
 def reject_ids(records: DataFrame, repeated: DataFrame) -> Crawl:
     """Split parsed records into those to keep and those that are malformed or have a `repeated` id."""
-    repeated = materialize(repeated.select("doc_id", F.lit(DUPLICATE_ID).alias("repeat_reason")))
-    accepted = balanced_join(records.where("doc_id IS NOT NULL"), repeated, "doc_id", "left_anti")
-    rejected = (
-        balanced_join(records, repeated, "doc_id", "left")
-        .withColumn("reject_reason", F.coalesce("reject_reason", "repeat_reason"))
-        .where("reject_reason IS NOT NULL")
-    )
-    return Crawl(accepted.drop("reject_reason"), rejected.drop("repeat_reason"))
+    repeated = materialize(repeated)
+    marked = balanced_join(records, columns_of(repeated, "doc_id", repeated_id="doc_id"), "doc_id", "left")
+    reason = F.coalesce("reject_reason", F.when(F.isnotnull("repeated_id"), DUPLICATE_ID))
+    rejected = marked.withColumn("reject_reason", reason).where("reject_reason IS NOT NULL").drop("repeated_id")
+    return Crawl(without_repeats(records, repeated).drop("reject_reason"), rejected)
 
 
-def validate_lines(lines: DataFrame) -> Crawl:
-    """Sort a table of `(file_name, raw_line)` into pages and rejected lines. No line is lost."""
-    return _sorted_lines(parse_lines(lines))
+def without_repeats(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The records that have an id, and not a `repeated` one."""
+    return balanced_join(records.where("doc_id IS NOT NULL"), repeated, "doc_id", "left_anti")
 
 
-def read_crawl(spark: SparkSession, path: str) -> Crawl:
-    """Read and validate the bar-delimited files at `path`.
-
-    The files are read once. Each line is stored beside its id, so that repeats are found from the ids alone.
-    """
-    lines = materialize(parse_lines(read_lines(spark, path)).drop(*PAGE_FIELDS))
-    return _sorted_lines(_with_fields(lines).drop("fields"))
-
-
-def _sorted_lines(records: DataFrame) -> Crawl:
+def validate_lines(lines: DataFrame) -> Crawl:
+    """Sort a table of `(file_name, raw_line)` into pages and rejected lines. No line is lost."""
+    records = parse_lines(lines)
     accepted, rejected = reject_ids(records, repeated_ids(records))
     return Crawl(accepted.select("doc_id", *PAGE_FIELDS), rejected.select(*LINE_COLUMNS, "reject_reason"))
 
 
-def read_crawl_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records at `path` without the search for repeated ids, for looking up ids known to be valid."""
-    return parse_lines(read_lines(spark, path)).select("doc_id", *PAGE_FIELDS)
+def read_crawl(spark: SparkSession, path: str) -> Crawl:
+    """Read and validate the bar-delimited files at `path`. Only the repeated ids are stored on the way."""
+    return validate_lines(read_lines(spark, path))
 
 
 def read_page_tree(spark: SparkSession, path: str) -> Crawl:
@@ -93,14 +83,11 @@ def read_page_tree(spark: SparkSession, path: str) -> Crawl:
     Empty files are ignored. Names that begin with `_` or `.` count like any other.
     """
     doc_id = parse_integer(F.substring_index(F.substring_index("file_path", "/", -1), ".", 1))
-    # Opening many small files is the costly part, so it is done once.
-    records = materialize(
-        read_tree(spark, path).select(
-            "file_path",
-            doc_id.alias("doc_id"),
-            F.col("content").cast("string").alias("body"),
-            F.when(doc_id.isNull(), BAD_ID).alias("reject_reason"),
-        )
+    records = read_tree(spark, path).select(
+        "file_path",
+        doc_id.alias("doc_id"),
+        F.col("content").cast("string").alias("body"),
+        F.when(doc_id.isNull(), BAD_ID).alias("reject_reason"),
     )
     accepted, rejected = reject_ids(records, repeated_ids(records))
     return Crawl(accepted.select("doc_id", "body"), rejected.select("file_path", "reject_reason"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagesift.operators.joins import balanced_join
-from pagesift.sources.journal import Journal, publish_lines, published_path
+from pagesift.operators.overlap import alongside
+from pagesift.sources.journal import Journal, existing_path, publish_lines, published_path
 from pagesift.sources.lines import read_lines
 
 WEIGHTS_SCHEMA = "term string, doc_id bigint, weight double"
@@ -76,30 +77,29 @@ def read_norms(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(published_path(spark, path), schema=NORMS_SCHEMA, mode="FAILFAST")
 
 
-def new_build() -> str:
-    """A label that marks several outputs as parts of the same build."""
-    return f"build-{uuid.uuid4().hex[:12]}"
-
-
-def write_index_files(files: IndexFiles, weights_path: str, norms_path: str, build: str | None = None) -> None:
+def write_index_files(files: IndexFiles, weights_path: str, norms_path: str) -> None:
     """Replace both files, marking them as parts of the same build."""
-    build = build or new_build()
-    write_weights(files.weights, weights_path, build)
-    write_norms(files.norms, norms_path, build)
+    build = f"build-{uuid.uuid4().hex[:12]}"
+    with alongside(files.norms.sparkSession, lambda: write_norms(files.norms, norms_path, build)):
+        write_weights(files.weights, weights_path, build)
+
 
+def latest_build(spark: SparkSession, weights_path: str, norms_path: str) -> tuple[str, str]:
+    """The folders of the latest build that wrote both files, or the paths themselves if another tool wrote them.
 
-def latest_build(spark: SparkSession, weights_path: str, norms_path: str) -> tuple[str | None, str, str]:
-    """The label and folders of the latest build that wrote both files. Files of another tool have no label."""
+    Raises `FileNotFoundError` if either is missing.
+    """
     norms_of = {entry.label: entry.path for entry in Journal(spark, norms_path).history()}
     for entry in reversed(Journal(spark, weights_path).history()):
         if entry.label in norms_of:
-            return entry.label, entry.path, norms_of[entry.label]
-    return None, weights_path, norms_path
+            weights_path, norms_path = entry.path, norms_of[entry.label]
+            break
+    return existing_path(spark, weights_path, "weights file"), existing_path(spark, norms_path, "norms file")
 
 
 def read_index_files(spark: SparkSession, weights_path: str, norms_path: str) -> IndexFiles:
     """Load the latest whole build, so that new weights never meet old norms."""
-    _, weights_folder, norms_folder = latest_build(spark, weights_path, norms_path)
+    weights_folder, norms_folder = latest_build(spark, weights_path, norms_path)
     return IndexFiles(read_weights(spark, weights_folder), read_norms(spark, norms_folder))
 
 

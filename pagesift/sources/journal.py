@@ -120,6 +120,14 @@ def published_path(spark: SparkSession, path: str) -> str:
     return journal.current()[-1].path if journal.exists() else path
 
 
+def existing_path(spark: SparkSession, path: str, content: str) -> str:
+    """The `published_path` of an input. Raises `FileNotFoundError`, naming its `content`, if nothing is there."""
+    published = published_path(spark, path)
+    if Folder(spark, published).is_missing():
+        raise FileNotFoundError(f"There is no {content} at {published}")
+    return published
+
+
 def publish_table(frame: DataFrame, path: str, label: str = "data") -> DataFrame:
     """Replace the Parquet table at `path` and return it as read back."""
     with Journal(frame.sparkSession, path).entry(label=label) as folder:

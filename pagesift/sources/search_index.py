@@ -1,48 +1,22 @@
-"""The index as searches read it: Parquet sorted by term, each weight beside its page's norm."""
+"""The index as rankings read it: partitioned by ranges of terms, each weight beside its page's norm."""
 
-from typing import NamedTuple
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
+from pagesift.operators.indexing import Index
+from pagesift.sources.journal import Journal, published_path
+from pagesift.sources.ranges import KeyCounts, RangeTable, write_ranges
 
-from pagesift.sources.journal import Journal, publish_table, published_path
-from pagesift.sources.tables import SCHEMAS
+CELL_COLUMNS = ("term", "doc_id", "weight", "norm_sq")
 
-SCHEMA = "term string, doc_id bigint, weight double, norm_sq double"
 
-
-class LookupTables(NamedTuple):
-    """Sorted copies of one build, of which a search reads only the parts that hold its terms and its hits."""
-
-    by_term: DataFrame
-    by_page: DataFrame
-    pages: DataFrame
-
-    @staticmethod
-    def journal(spark: SparkSession, weights_path: str) -> Journal:
-        """Where the copies lie: beside the weights file."""
-        return Journal(spark, f"{weights_path}/_lookup")
-
-    @classmethod
-    def of_build(cls, spark: SparkSession, weights_path: str, build: str | None) -> "LookupTables | None":
-        """The copies that belong to a build, if it wrote any."""
-        for entry in cls.journal(spark, weights_path).history():
-            if entry.label == build:
-                schemas = zip(cls._fields, (SCHEMA, SCHEMA, SCHEMAS["web_pages"]))
-                return cls(*(spark.read.schema(schema).parquet(f"{entry.path}/{name}") for name, schema in schemas))
-        return None
-
-
-def in_term_order(weights: DataFrame) -> DataFrame:
-    """The cells in ranges that are cut by term and page, so that a common term spans several files."""
-    cells = weights.select("term", "doc_id", "weight", "norm_sq")
-    return cells.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
-
-
-def write_search_index(weights: DataFrame, path: str) -> None:
+def write_search_index(index: Index, path: str) -> None:
     """Replace the index at `path`."""
-    publish_table(in_term_order(weights), path)
+    counts = KeyCounts(index.vocabulary.terms, "term", F.col("df"), index.vocabulary.cell_count)
+    with Journal(index.cells.sparkSession, path).entry() as folder:
+        write_ranges(index.weights.select(*CELL_COLUMNS), folder, counts, "doc_id")
 
 
-def read_search_index(spark: SparkSession, path: str) -> DataFrame:
-    """The stored `(term, doc_id, weight, norm_sq)`."""
-    return spark.read.schema(SCHEMA).parquet(published_path(spark, path))
+def read_search_index(spark: SparkSession, path: str) -> RangeTable:
+    """The stored `(term, doc_id, weight, norm_sq)`, ready for lookups by term."""
+    return RangeTable(spark, published_path(spark, path))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import distinct_words, word_bag
-from pagesift.operators.joins import balanced_join, look_up, lookup_side
+from pagesift.operators.joins import balanced_join, lookup_side
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.ranks import top_rows
 from pagesift.operators.top_hits import counted_top_hits
+from pagesift.sources.ranges import RangeTable
 from pagesift.sources.scratch import materialize
 from pagesift.streaming.sink import EventSink
 
@@ -23,7 +24,7 @@ class RequestAnswers(EventSink):
 
     key = "request_id"
 
-    def __init__(self, spark: SparkSession, path: str, search_index: DataFrame, limit: int = 10):
+    def __init__(self, spark: SparkSession, path: str, search_index: RangeTable, limit: int = 10):
         super().__init__(spark, path)
         self._index = search_index
         self._limit = limit
@@ -41,7 +42,7 @@ class RequestAnswers(EventSink):
 
     def _search(self, queries: DataFrame) -> DataFrame:
         vectors = query_vectors(queries)
-        hits = counted_top_hits(materialize(look_up(self._index, vectors, "term")), vectors, self._limit)
+        hits = counted_top_hits(materialize(self._index.look_up(vectors)), vectors, self._limit)
         in_order = F.sort_array(F.collect_list(F.struct("rank", "doc_id", "score"))).alias("best")
         return materialize(
             queries.join(hits.groupBy("query_id", "hit_count").agg(in_order), "query_id", "left").selectExpr(

@@ -1,14 +1,12 @@
 """The command line, from a crawl file to result lines."""
 
-import re
+import pytest
 
 from pagesift.__main__ import main
-from pagesift.jobs.indexer import index_corpus
-from pagesift.jobs.searcher import search_corpus
-from pagesift.sources import scratch
+from pagesift.serving.directory import CorpusChangedError
 from pagesift.sources.journal import read_published_table
 from pagesift.sources.result_lines import read_result_lines
-from tests.comparing import plan_of, rows_of
+from tests.comparing import rows_of
 
 # Made-up pages.
 CRAWL = """\
@@ -48,22 +46,18 @@ def test_old_unquoted_files_serve_the_full_search_and_the_additive_top_list(spar
     assert rows_of(read_published_table(spark, f"{out}/best"), "doc_id", "score") == [(9, 0.2)]
 
 
-def test_a_one_word_search_prunes_the_sorted_copies_and_equals_that_of_the_text_files(spark, tmp_path, monkeypatch):
-    paths = [str(tmp_path / name) for name in ("crawl.txt", "weights", "norms")]
+def test_a_changed_crawl_is_refused_on_request_until_it_is_listed_again(spark, tmp_path):
+    crawl, weights, norms, out = (str(tmp_path / name) for name in ("crawl.txt", "weights", "norms", "out"))
     (tmp_path / "crawl.txt").write_text(CRAWL)
-    index_corpus(spark, *paths, str(tmp_path / "quarantine"))
-    plans, store = [], scratch.store
-    with monkeypatch.context() as watching:
-        watching.setattr(scratch, "store", lambda frame, path: plans.append(plan_of(frame)) or store(frame, path))
-        from_copies = search_corpus(spark, *paths, "banana")
-    scans = re.findall(r"/(by_term|by_page|pages)\]\nPushedFilters: \[(.*)", "".join([*plans, plan_of(from_copies)]))
-    assert {table for table, _ in scans} == {"by_term", "by_page", "pages"}
-    assert all(("EqualTo(term,banana)" if table == "by_term" else "In(doc_id") in pushed for table, pushed in scans)
-    assert not any("Scan text" in plan for plan in plans)
-
-    index_corpus(spark, *paths, str(tmp_path / "quarantine"), lookup=False)
-    from_text = search_corpus(spark, *paths, "banana")
-    assert "Scan text" in plan_of(from_text) and rows_of(from_text) == rows_of(from_copies)
+    main(["index", crawl, weights, norms, f"{out}/quarantine"])
+    (tmp_path / "crawl.txt").write_text(CRAWL.replace("|Cluster|", "|Corrected|"))
+    search = ["search", crawl, weights, norms, "--query", "cluster", "--require-unchanged", "--output", f"{out}/found"]
+    with pytest.raises(CorpusChangedError):
+        main(search)
+
+    main(["refresh", crawl, weights, norms])
+    main(search)
+    assert rows_of(read_published_table(spark, f"{out}/found"), "doc_id", "title") == [(5, "Corrected")]
 
 
 def test_run_shows_a_ready_made_query(spark, tiny_dir, capsys):
