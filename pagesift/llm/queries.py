@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.llm.decontamination import flag_contaminated
+from pagesift.llm.fill_in_middle import fill_in_middle, restored_text
 from pagesift.llm.html_extraction import extract_main_text
+from pagesift.llm.licenses import NOTICE, labels_in, scan_licenses
 from pagesift.llm.packing import pack_documents
 from pagesift.llm.quality import fit_quality, score_quality
 from pagesift.llm.simhash import near_duplicate_classes
@@ -17,6 +19,8 @@ from pagesift.llm.vector_search import quantize, top_k
 TOKEN_LIMIT = 512
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
+# The commonest licence notices, which the scan's report counts and locates on their own.
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -101,6 +105,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_toxicity(docs, model), TOXICITY_THRESHOLD)
 
 
+def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of the output and of the text restored from it."""
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return fill_in_middle(read(spark, data_dir, "documents")).withColumns(digests).drop("output")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, how much they restrict it, and where the commonest notices stand."""
+    base = F.filter("findings", lambda finding: (finding["kind"] == NOTICE) & finding["wording"].isin(*BASE_PHRASES))
+    scanned = scan_licenses(read(spark, data_dir, "documents")).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(labels_in(F.col("base")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))

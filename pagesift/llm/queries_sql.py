@@ -14,3 +14,46 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+REARRANGED_TEXTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        [('0x' || sha256('1:' || doc_id)[8 * part + 1:8 * part + 8])::BIGINT FOR part IN range(4)] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+        greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+            WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        '<P>' || whole[:low] AS prefix, '<M>' || whole[low + 1:high] AS middle, '<S>' || whole[high + 1:] AS suffix
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form != 'plain' THEN low END AS prefix_chars,
+    CASE WHEN form != 'plain' THEN high - low END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+# The columns of `license_report` that do not depend on licence expressions.
+BASE_NOTICES = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, generate_subscripts(words, 1) - 1 AS place, unnest(words) AS word FROM texts
+), places AS (
+    SELECT doc_id, place, CASE word || ' ' || lead(word) OVER onwards
+        WHEN 'apache license' THEN 'apache' WHEN 'cc by' THEN 'cc-by' WHEN 'mit license' THEN 'mit'
+        WHEN 'gnu general' THEN
+            CASE WHEN lead(word, 2) OVER onwards = 'public' AND lead(word, 3) OVER onwards = 'license' THEN 'gpl' END
+        END AS label
+    FROM words WINDOW onwards AS (PARTITION BY doc_id ORDER BY place) QUALIFY label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY ALL
+"""
