@@ -13,7 +13,7 @@ from pagesift.operators.joins import balanced_join, narrowed
 from pagesift.operators.queries import once_per_word_bag, query_vectors
 from pagesift.operators.retrieval import hits_in
 from pagesift.operators.scoring import rank_hits, score_hits
-from pagesift.operators.sparse import pack_pages
+from pagesift.operators.sparse import pack_pages, unpack_pages
 from pagesift.sources.scratch import is_small, materialize
 
 
@@ -24,7 +24,16 @@ def cluster_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions =
     Each list is measured first. Those that fit a task are finished after one shuffle, and the
     others are split over many tasks; both ways give the same clusters.
     """
-    hits, pages = _with_packed_pages(hits, weights)
+    hits = materialize(hits)
+    return _cluster_packed(hits, pack_hits(hits, weights), options)
+
+
+def pack_hits(hits: DataFrame, weights: DataFrame) -> DataFrame:
+    """The stored, packed vectors of at least the pages of `hits`. The cells themselves are never shuffled."""
+    return materialize(pack_pages(narrowed(weights, hits, "doc_id")))
+
+
+def _cluster_packed(hits: DataFrame, pages: DataFrame, options: KMeansOptions) -> DataFrame:
     sizes = measure_lists(hits, pages, options)
     fits_a_task = F.col("blocks") == 1
     sized_hits = balanced_join(hits.select(*HIT_KEY), sizes, "query_id")
@@ -38,7 +47,8 @@ def cluster_lists(hits: DataFrame, weights: DataFrame, options: KMeansOptions =
     if not large.isEmpty():
         large_hits = materialize(sized_hits.where(~fits_a_task).select(*HIT_KEY))
         blocks = HitBlocks(large_hits, pages, large)
-        centres = steps.first_centres(steps.draw_seeds(large_hits, options), weights)
+        seeds = balanced_join(pages, steps.draw_seeds(large_hits, options), "doc_id")
+        centres = unpack_pages(seeds, "query_id").withColumnRenamed("doc_id", "cluster_id")
         clustered = clustered.unionByName(cluster_large_lists(large_hits, blocks, centres, options))
     return clustered if options.keep_unassigned else clustered.where("cluster_id IS NOT NULL")
 
@@ -62,18 +72,22 @@ def cluster_queries(index: Index, queries: DataFrame, options: KMeansOptions = D
 
 
 def rank_and_cluster(
-    scores: DataFrame, weights: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS, rank_type: str = "int"
+    scores: DataFrame, pages: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS, rank_type: str = "int"
 ) -> DataFrame:
-    """Add `rank` and the cluster columns to scored hits. Ranks count all hits, so those left out leave gaps."""
+    """Add `rank` and the cluster columns to scored hits, given their packed `pages`.
+
+    Ranks count all hits, so those left out leave gaps.
+    """
     scores = materialize(scores)
-    return rank_hits(scores, rank_type).join(cluster_lists(scores, weights, options), HIT_KEY)
+    return rank_hits(scores, rank_type).join(_cluster_packed(scores, pages, options), HIT_KEY)
 
 
 def rank_and_cluster_queries(weights: DataFrame, queries: DataFrame) -> DataFrame:
     """Score, rank and cluster the hits of a table of queries. Queries with the same words are worked out once."""
 
     def answer(distinct: DataFrame) -> DataFrame:
-        return rank_and_cluster(score_hits(weights, query_vectors(distinct)), weights)
+        scores = materialize(score_hits(weights, query_vectors(distinct)))
+        return rank_and_cluster(scores, pack_hits(scores, weights))
 
     return once_per_word_bag(queries, answer)
 
@@ -100,17 +114,12 @@ def _few_centres(centres: DataFrame) -> bool:
 
 def block_hits(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> HitBlocks:
     """Cut hit lists of any length into blocks, ready to meet these `centres` and all that follow from them."""
-    hits, pages = _with_packed_pages(hits, weights)
+    hits = materialize(hits)
+    pages = pack_hits(hits, weights)
     counts = centres.groupBy("query_id").agg(F.count_distinct("cluster_id").alias("k"))
     return HitBlocks(hits, pages, measure_lists(hits, pages, DEFAULT_OPTIONS).drop("k").join(counts, "query_id"))
 
 
-def _with_packed_pages(hits: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored hits and the stored vectors of at least their pages. The cells themselves are never shuffled."""
-    hits = materialize(hits)
-    return hits, materialize(pack_pages(narrowed(weights, hits, "doc_id")))
-
-
 def summarize_clusters(ranked_members: DataFrame) -> DataFrame:
     """One row per cluster of ranked hits: its label, `member_count`, `best_doc_id` and `best_rank`."""
     return ranked_members.groupBy(*CLUSTER_KEY, "label").agg(

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.operators.indexing import Index, cells_of, count_words
+from pagesift.operators.indexing import Index, cells_of, count_words, term_frequencies
 from pagesift.operators.overlap import alongside
 from pagesift.operators.partitioning import spread
 from pagesift.serving.corpus import CrawlCorpus, open_corpus
@@ -98,8 +98,11 @@ def _counted(pages: DataFrame, *keep: str) -> DataFrame:
 
 def _write_index(counted: DataFrame, weights_path: str, norms_path: str, lookup: bool) -> None:
     """The page count, the norms and the cells all come from the stored, counted pages."""
-    page_count, cell_count = counted.agg(F.count("*"), F.coalesce(F.sum(F.size("counts.tf")), F.lit(0))).first()
-    index = Index.of(cells_of(counted), page_count)
+    cells, totals = cells_of(counted), counted.agg(F.count("*"), F.coalesce(F.sum(F.size("counts.tf")), F.lit(0)))
+    with alongside(counted.sparkSession, totals.first) as totalled:
+        frequencies = materialize(term_frequencies(cells).select("term", "df"))
+    page_count, cell_count = totalled.result()
+    index = Index.of(cells, page_count, frequencies)
     with ExitStack() as meanwhile:
         if lookup:
             terms = KeyCounts(index.vocabulary.terms, "term", F.col("df"), cell_count)

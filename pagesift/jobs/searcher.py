@@ -106,7 +106,7 @@ def _search(
         vectors = query_vectors(distinct)
         scores = materialize(score_hits(index.cells_of_terms(vectors), vectors))
         with alongside(corpus.spark, lambda: materialize(fetch_records(corpus, scores, directory))) as records:
-            clustered = rank_and_cluster(scores, index.cells_of_pages(scores), options, rank_type="bigint")
+            clustered = rank_and_cluster(scores, index.packed_pages(scores), options, rank_type="bigint")
             hits = materialize(with_keywords(clustered, distinct))
         shown = show_hits(hits, records.result(), style)
         return shown.withColumn("snippet", F.when(F.col("in_corpus"), F.col("snippet"))).select(*RESULT_COLUMNS)

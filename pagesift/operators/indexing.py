@@ -18,7 +18,7 @@ from pagesift.functions.text import distinct_words, has_words, word_counts, word
 from pagesift.operators.joins import balanced_join, lookup_side, narrowed
 from pagesift.operators.partitioning import spread
 from pagesift.settings import broadcast_bytes, rows_per_task
-from pagesift.sources.scratch import is_small, materialize, row_count
+from pagesift.sources.scratch import is_small, materialize, row_count, view_of
 from pagesift.sources.sizes import MAX_EXPANSION, size_metrics
 
 # Up to this many wanted terms are looked for in the raw bodies, before any is split into words.
@@ -133,8 +133,8 @@ class Index:
     @classmethod
     def of(cls, cells: DataFrame, page_count: int, frequencies: DataFrame | None = None) -> "Index":
         """The index of stored cells. Their term frequencies are counted unless they are given."""
-        frequencies = term_frequencies(cells) if frequencies is None else frequencies
-        return cls(cells, Vocabulary(materialize(with_idf(frequencies, page_count))), page_count)
+        frequencies = materialize(term_frequencies(cells) if frequencies is None else frequencies)
+        return cls(cells, Vocabulary(view_of(frequencies, with_idf(frequencies, page_count))), page_count)
 
     @cached_property
     def weights(self) -> DataFrame:

@@ -38,6 +38,20 @@ def pack_pages(weights: DataFrame) -> DataFrame:
     return cells.mapInArrow(pack, _PACKED_PAGES)
 
 
+def unpack_pages(pages: DataFrame, *keep: str) -> DataFrame:
+    """The `(*keep, doc_id, term, weight)` cells of packed pages."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = pc.split_pattern(batch["terms"], "\n")
+            cells = batch.select([*keep, "doc_id"]).take(pc.list_parent_indices(terms))
+            weights = np.frombuffer(b"".join(batch["weights"].to_pylist()))
+            yield cells.append_column("term", terms.flatten()).append_column("weight", pa.array(weights))
+
+    packed = pages.select(*keep, "doc_id", "terms", "weights")
+    return packed.mapInArrow(unpack, packed.schema[:-2].add("term", "string").add("weight", "double"))
+
+
 def _as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

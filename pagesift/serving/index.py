@@ -1,7 +1,7 @@
 """A pair of weights and norms files as a search reads it.
 
     <weights>/_lookup/<entry>/by_term    cells with their norms, by ranges of terms, to find the hits
-    <weights>/_lookup/<entry>/by_page    cells by ranges of ids, to fetch the vectors of the hits
+    <weights>/_lookup/<entry>/by_page    packed page vectors, by ranges of ids, to cluster the hits
 
 The copies carry the fingerprint of the files that they were made from. Once those differ, by a new build or
 by an edit, the files themselves answer.
@@ -15,8 +15,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagesift.clustering.hits import pack_hits
 from pagesift.operators.joins import narrowed
 from pagesift.operators.overlap import alongside
+from pagesift.operators.sparse import pack_pages
 from pagesift.sources.files import Folder
 from pagesift.sources.fingerprints import Fingerprint, list_files
 from pagesift.sources.index_files import IndexFiles, latest_build, read_index_files
@@ -39,9 +41,9 @@ class ScannedIndex(NamedTuple):
         """`(term, doc_id, weight, norm_sq)` for at least each `term` of `wanted`."""
         return IndexFiles(materialize(narrowed(self.files.weights, wanted, "term")), self.files.norms).joined()
 
-    def cells_of_pages(self, wanted: DataFrame) -> DataFrame:
-        """`(term, doc_id, weight)` for at least each `doc_id` of `wanted`."""
-        return self.files.weights
+    def packed_pages(self, wanted: DataFrame) -> DataFrame:
+        """The packed vectors for at least each `doc_id` of `wanted`."""
+        return pack_hits(wanted, self.files.weights)
 
 
 class PartitionedIndex(NamedTuple):
@@ -54,8 +56,8 @@ class PartitionedIndex(NamedTuple):
         """`(term, doc_id, weight, norm_sq)` for at least each `term` of `wanted`."""
         return self.by_term.covering(wanted)
 
-    def cells_of_pages(self, wanted: DataFrame) -> DataFrame:
-        """`(term, doc_id, weight)` for at least each `doc_id` of `wanted`."""
+    def packed_pages(self, wanted: DataFrame) -> DataFrame:
+        """The packed vectors for at least each `doc_id` of `wanted`."""
         return self.by_page.covering(wanted)
 
 
@@ -80,7 +82,7 @@ def writing_copies(
 ) -> Iterator[None]:
     """Write both copies of `cells` while the block runs, and tie them to the index files that it leaves."""
     spark = cells.sparkSession
-    by_term, by_page = cells.select(*CELL_COLUMNS), cells.select("term", "doc_id", "weight")
+    by_term, by_page = cells.select(*CELL_COLUMNS), pack_pages(cells)
     with _copies(spark, weights_path).entry() as folder:
         with (
             alongside(spark, lambda: write_ranges(by_term, f"{folder}/by_term", terms, "doc_id")),

@@ -78,7 +78,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def columns_of(frame: DataFrame, *names: str, **renamed: str) -> DataFrame:
     """Some columns of a DataFrame, a few under new names. Those of a stored copy count as stored, at its size."""
-    view = frame.select(*names, *(frame[old].alias(new) for new, old in renamed.items()))
+    return view_of(frame, frame.select(*names, *(frame[old].alias(new) for new, old in renamed.items())))
+
+
+def view_of(frame: DataFrame, view: DataFrame) -> DataFrame:
+    """Let a projection that adds a few bytes to a row at most count as stored if `frame` does, at the same size."""
     if frame in _sizes:
         _sizes[view] = _sizes[frame]
     return view
