@@ -8,7 +8,6 @@ nor the model has to fit anywhere whole.
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from pagesift.operators.indexing import Index
 from pagesift.operators.joins import balanced_join, lookup_side
+from pagesift.operators.lanes import stream_past
 from pagesift.operators.partitioning import task_count
 from pagesift.operators.sparse import SparseRows, pack_pages
 from pagesift.settings import rows_per_task
@@ -31,7 +31,6 @@ LaneTask = Callable[[SparseRows, Iterator[pa.Table]], Iterator[Columns]]
 
 _ARRAYS = {"row_ids": np.int64, "starts": np.int64, "columns": np.int64, "values": np.float64, "meaningful": np.bool_}
 _SLOT_CHOICES = 64
-_KEEP_BUCKETS = ("spark.sql.sources.bucketing.enabled", "spark.sql.unionOutputPartitioning")
 
 
 def block_count(spark: SparkSession, cell_count: int) -> int:
@@ -127,22 +126,13 @@ class BlockMatrix:
         groups, schema = self.groups, StructType.fromDDL(self._with_groups(schema))
         layout = to_arrow_schema(schema)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lanes = _lanes_of(batches)
-            block = next(lanes)
+        def run(block: pa.Table, lanes: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
             for columns in task(_unpack(block), lanes):
                 count = len(next(iter(columns.values())))
                 filled = {**columns, **{group: pa.repeat(block[group][0], count) for group in groups}}
                 yield pa.record_batch([filled.get(field.name, pa.nulls(count, field.type)) for field in layout], layout)
 
-        # Both sides lie in the same buckets, and their union keeps that, so the blocks stay where they are.
-        # Spark recognizes it only once the alias has taken the table's name off the key.
-        entries = self._dealt_to_blocks(by_term).repartition(self.buckets, "slot")
-        blocks = self.blocks.withColumns({"slot": F.col("slot").alias("slot"), "lane": F.lit(-1)})
-        both = blocks.unionByName(entries, allowMissingColumns=True)
-        if not all(both.sparkSession.conf.get(setting).lower() == "true" for setting in _KEEP_BUCKETS):
-            both = both.repartition(self.buckets, "slot")
-        return both.sortWithinPartitions("slot", "lane").groupBy("slot").applyInArrow(run, schema)
+        return stream_past(self.blocks, "slot", self.buckets, self._dealt_to_blocks(by_term), run, schema)
 
     def _with_groups(self, schema: str) -> str:
         return ", ".join([*(f"{group} bigint" for group in self.groups), schema])
@@ -167,22 +157,6 @@ class BlockMatrix:
         return self.each(run, schema)
 
 
-def _lanes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by `lane` into one table for each lane."""
-
-    def slices() -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cuts = np.flatnonzero(np.diff(batch["lane"].to_numpy())) + 1
-            yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
-
-    previous = -math.inf
-    for lane, run in groupby(slices(), lambda part: part["lane"][0].as_py()):
-        if lane < previous:
-            raise RuntimeError("The lanes reached their block out of order.")
-        previous = lane
-        yield pa.Table.from_batches(run)
-
-
 def _unpack(block: pa.Table | pa.RecordBatch) -> SparseRows:
     arrays = {name: np.frombuffer(block[name][0].as_py(), kind) for name, kind in _ARRAYS.items()}
     return SparseRows(**arrays, terms=block["terms"][0].values)
