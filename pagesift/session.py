@@ -11,6 +11,11 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Every sort and hash table starts with a whole page, by default of up to 64 MB that must be cleared first.
+        .config("spark.buffer.pageSize", "2m")
+        # One search generates more classes than the default cache holds, and would compile them again and again.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config(map=options or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()
