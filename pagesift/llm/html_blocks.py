@@ -6,27 +6,30 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 
-# What is known about a block, as bits.
-IN_ARTICLE, FURNITURE, HEADLINE, LINKS, PROSE = (1 << bit for bit in range(5))
+# What is known about a block, as bits. Where an article is declared, all that lies outside it is furniture.
+IN_ARTICLE, FURNITURE, HEADLINE, HEADING, LINKS, PROSE = (1 << bit for bit in range(6))
 
 # Elements by how they are read.
 _RAW_TEXT = "script style title textarea noscript iframe noframes noembed".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("template svg select button object canvas audio video datalist".split())
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre td th dd dt figcaption".split())
-_FURNITURE = frozenset("nav footer aside form menu dialog".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("p blockquote pre li td th dd dt figcaption".split())
+_FURNITURE = frozenset("nav footer aside menu dialog".split())
+_ADVERT_HOLDERS = frozenset("a ins small span".split())
 _BLOCK = _PROSE | _FURNITURE | frozenset(
-    "address article body caption center details div dl fieldset figure header hgroup hr li main ol section summary "
-    "table tbody tfoot thead tr ul".split()
+    "address article body caption center details div dl fieldset figure form header hgroup hr main ol section "
+    "summary table tbody tfoot thead tr ul".split()
 )
 _ENDED_BY_SIBLING = frozenset("li dd dt td th tr".split())
 
 # Words in a class, id or role that name something other than the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer gdpr menu modal nav
+    navbar navigation newsletter notice pager pagination popup related share sharing sidebar signup social subscribe
+    toolbar widget""".split()
 )
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 
@@ -39,12 +42,18 @@ _MARKUP = re.compile(
     re.S | re.X,
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
-# A class such as `x1ad9c` was generated, and its letters mean nothing.
-_GENERATED_NAME = re.compile(r"\d[a-z]")
+# Classes that do not say what an element is: generated ones like `x1ad9c`, and traits like `has-sidebar`.
+_IDLE_NAME = re.compile(r"\d[a-z]|^(?:has|with|without|no|tag|category)[-_A-Z]")
 _ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I) for name in _RAW_TEXT}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _MAX_REMEMBERED_TAGS = 20_000
+# Each sign that some text is the article, such as a headline above it, makes it count this many times more.
+_SIGN = 4
+
+# What an element is for. A suspect one is furniture unless it turns out to wrap the article.
+_REGIONS = ("main", "article", "header", "furniture", "suspect")
+Roles = tuple[str, ...]
 
 
 @dataclass
@@ -63,7 +72,7 @@ class BlockReader:
     """Reads pages one after another, remembering what their start tags meant."""
 
     def __init__(self):
-        self._meanings: dict[tuple[str, str], tuple[str | None, int]] = {}
+        self._meanings: dict[tuple[str, str], tuple[Roles, int]] = {}
 
     def read(self, page: str) -> Blocks:
         """The blocks of a page. Character references are decoded and white space is collapsed."""
@@ -79,49 +88,55 @@ class BlockReader:
             elif name in _RAW_TEXT_END:
                 if not attributes.endswith("/"):
                     raw_end = _RAW_TEXT_END[name].search(page, position)
+                    if raw_end and name == "title":
+                        outline.title = outline.title or " ".join(_unescaped(page[position : raw_end.start()]).split())
                     position = raw_end.end() if raw_end else len(page)
             elif name:
                 outline.open(name, *self._meaning(name, attributes))
         outline.add_text(page[position:])
         return outline.finish()
 
-    def _meaning(self, name: str, attributes: str) -> tuple[str | None, int]:
-        meaning = self._meanings.get((name, attributes)) or _role_and_kind(name, attributes)
+    def _meaning(self, name: str, attributes: str) -> tuple[Roles, int]:
+        meaning = self._meanings.get((name, attributes)) or _roles_and_kind(name, attributes)
         if len(self._meanings) < _MAX_REMEMBERED_TAGS and len(attributes) < 200:
             self._meanings[name, attributes] = meaning
         return meaning
 
 
-def _role_and_kind(name: str, attributes: str) -> tuple[str | None, int]:
+def _roles_and_kind(name: str, attributes: str) -> tuple[Roles, int]:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     kind = zlib.crc32(f"{name}.{re.sub(r'[0-9]+', '', values.get('class', ''))}".encode())
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = {word.lower() for own in names if not _GENERATED_NAME.search(own) for word in _NAME_WORD.findall(own)}
+    words = {word.lower() for own in names if not _IDLE_NAME.search(own) for word in _NAME_WORD.findall(own)}
     if name in ("html", "body") or attributes.endswith("/") and name in _UNSEEN:
-        return None, kind
+        return (), kind
     if name in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
-        return "unseen", kind
+        return ("unseen",), kind
+    if name in _ADVERT_HOLDERS and words & _ADVERT_WORDS:
+        return ("unseen",), kind
     if name == "main" or values.get("role") == "main":
-        return "main", kind
-    if name in _FURNITURE or words & _FURNITURE_WORDS and name in _BLOCK:
-        return "furniture", kind
-    if name == "header" or words & _HEADER_WORDS and name in _BLOCK:
-        return "header", kind
-    if name == "article" or values.get("role") == "article":
-        return "article", kind
-    return ("link" if name == "a" and "href" in values else None), kind
+        return ("main",), kind
+    declared = ("article",) if name == "article" or values.get("role") == "article" else ()
+    if name not in _BLOCK:
+        return (("link",) if name == "a" and "href" in values else declared), kind
+    if name in _FURNITURE or words & _COMMENT_WORDS:
+        return (*declared, "furniture"), kind
+    if name == "form" or words & _FURNITURE_WORDS:
+        return (*declared, "suspect"), kind
+    return (declared or (("header",) if name == "header" or words & _HEADER_WORDS else ())), kind
 
 
 class _Outline:
     """Follows the open elements of a page, and notes the range of blocks that each element with a role spans."""
 
     def __init__(self):
+        self.title = ""
         self._blocks = Blocks()
-        self._open: list[tuple[str, str | None, int]] = []
+        self._open: list[tuple[str, Roles, int]] = []
         self._open_blocks = [("", 0), ("", 0)]
         self._open_names: Counter[str] = Counter()
-        self._open_roles = dict.fromkeys([None, "unseen", "link", "main", "article", "header", "furniture"], 0)
-        self._ranges: dict[str, list[range]] = {"main": [], "article": [], "header": [], "furniture": []}
+        self._open_roles = dict.fromkeys(["unseen", "link", *_REGIONS], 0)
+        self._ranges: dict[str, list[range]] = {role: [] for role in _REGIONS}
         self._parts: list[str] = []
         self._link_chars = self._shared_depth = 0
 
@@ -131,7 +146,7 @@ class _Outline:
             if self._open_roles["link"]:
                 self._link_chars += len(self._parts[-1].strip())
 
-    def open(self, name: str, role: str | None, kind: int) -> None:
+    def open(self, name: str, roles: Roles, kind: int) -> None:
         if name in _BLOCK:
             if self._open_names["p"]:
                 self.close("p")
@@ -141,9 +156,10 @@ class _Outline:
         elif name == "br":
             self.add_text(" ")
         if name not in _VOID:
-            self._open.append((name, role, len(self._blocks.texts)))
+            self._open.append((name, roles, len(self._blocks.texts)))
             self._open_names[name] += 1
-            self._open_roles[role] += 1
+            for role in roles:
+                self._open_roles[role] += 1
             if name in _BLOCK:
                 self._open_blocks.append((name, kind))
 
@@ -158,19 +174,22 @@ class _Outline:
         while self._open:
             self._close_innermost()
         self._end_block()
+        if self.title in self._blocks.texts and not any(flag & HEADLINE for flag in self._blocks.flags):
+            self._blocks.flags[self._blocks.texts.index(self.title)] |= HEADLINE
         _mark_regions(self._blocks, self._ranges)
         return self._blocks
 
     def _close_innermost(self) -> str:
-        name, role, first = self._open.pop()
+        name, roles, first = self._open.pop()
         self._open_names[name] -= 1
-        self._open_roles[role] -= 1
         if name in _BLOCK:
             self._end_block()
             self._open_blocks.pop()
             self._shared_depth = min(self._shared_depth, len(self._open_blocks))
-        if role in self._ranges and len(self._blocks.texts) > first:
-            self._ranges[role].append(range(first, len(self._blocks.texts)))
+        for role in roles:
+            self._open_roles[role] -= 1
+            if role in self._ranges and len(self._blocks.texts) > first:
+                self._ranges[role].append(range(first, len(self._blocks.texts)))
         return name
 
     def _end_block(self) -> None:
@@ -181,7 +200,8 @@ class _Outline:
             links = 3 * self._link_chars >= 2 * len(text)
             self._blocks.texts.append(text)
             self._blocks.kinds.append((31 * parent_kind + kind) & 0x7FFFFFFF)
-            self._blocks.flags.append(HEADLINE * (name == "h1") | PROSE * (name in _PROSE) | LINKS * links)
+            heading = HEADLINE * (name == "h1") | HEADING * (name in _HEADINGS)
+            self._blocks.flags.append(heading | PROSE * (name in _PROSE) | LINKS * links)
             self._blocks.shared_depths.append(self._shared_depth)
             self._shared_depth = len(self._open_blocks)
         self._parts, self._link_chars = [], 0
@@ -206,11 +226,8 @@ def _mark_regions(blocks: Blocks, ranges: dict[str, list[range]]) -> None:
         for index in span:
             flags[index] |= flag
 
-    # An element that holds the headline and most of the text wraps the article, whatever it is called.
-    half = sum(sizes) / 2
-    for span in ranges["furniture"]:
-        if not (sum(sizes[span.start : span.stop]) > half and has_headline(span)):
-            mark(span, FURNITURE)
+    for span in _furniture(blocks, ranges):
+        mark(span, FURNITURE)
     articles, mains = ([span for span in ranges[role] if own_size(span)] for role in ("article", "main"))
     whole = max(mains, key=own_size, default=range(len(flags)))
     likely = [span for span in articles if has_headline(span)]
@@ -219,6 +236,47 @@ def _mark_regions(blocks: Blocks, ranges: dict[str, list[range]]) -> None:
     if article.start and flags[article.start - 1] & HEADLINE and not has_headline(article):
         mark(range(article.start - 1, article.start), IN_ARTICLE)
     mark(article, IN_ARTICLE)
+    half = sum(sizes) / 2
     for span in ranges["header"]:
         if span.start not in article and not (own_size(span) > half and has_headline(span)):
             mark(span, FURNITURE)
+    if article:
+        flags[:] = (flag if flag & IN_ARTICLE else flag | FURNITURE for flag in flags)
+
+
+def _furniture(blocks: Blocks, ranges: dict[str, list[range]]) -> list[range]:
+    """The elements that are named like furniture, without the one that holds the article and those around it.
+
+    Each competes with the rest of the page by the text that lies directly in it, outside links.
+    """
+    named = sorted(ranges["furniture"] + ranges["suspect"], key=len, reverse=True)
+    innermost: list[range | None] = [None] * len(blocks.texts)
+    for span in named:
+        innermost[span.start : span.stop] = [span] * len(span)
+    contents: dict[range | None, list[int]] = {None: []}
+    for index, span in enumerate(innermost):
+        if blocks.flags[index] & (LINKS | HEADING) != LINKS:
+            contents.setdefault(span, []).append(index)
+    certain, articles = set(ranges["furniture"]), set(ranges["article"])
+    declaring = {
+        holder
+        for span in ranges["article"] + ranges["main"]
+        for holder in set(innermost[span.start : span.stop])
+        if holder is None or len(holder) >= len(span)
+    }
+    page_has_headline = any(blocks.flags[index] & HEADLINE for index in contents[None][:-1])
+
+    def claim(span: range | None) -> float:
+        flags = [blocks.flags[index] for index in contents[span]]
+        headlined, headed = (any(flag & wanted for flag in flags[:-1]) for wanted in (HEADLINE, HEADLINE | HEADING))
+        weight = sum(len(blocks.texts[index]) for index in contents[span]) * _SIGN ** (headlined + (span in declaring))
+        if span is None:
+            return weight * _SIGN
+        if span in certain:
+            return weight * (headlined or (headed and span in articles))
+        if headlined and not page_has_headline:
+            return weight * _SIGN**3
+        return weight * (headed or span in declaring or sum(bool(flag & PROSE) for flag in flags) > 1)
+
+    holder = max(contents, key=claim)
+    return [span for span in named if holder is None or not (span.start <= holder.start and holder.stop <= span.stop)]

@@ -1,30 +1,33 @@
 """The main text of web pages, by removing what a host repeats across its pages.
 
 The token streams of a host's pages are concatenated, and a suffix array shows which long substrings
-occur on several pages. A large host is dealt into shards, whose page counts are summed, so that all its
-pages meet the same template. Blocks that the template covers go, and the unique runs stay. Markup
-then removes what repetition cannot reveal, such as reader comments or the menu of a host's only page.
+occur on several pages. Blocks that such a template covers go, and the unique runs stay. Markup then
+removes what repetition cannot reveal, such as reader comments or the menu of a host's only page.
+
+A large host is dealt into shards. Each reports its substrings even if it saw them once, so their page
+counts are exact and no result depends on the shards. To keep that cheap only a quarter of the substrings
+count, chosen by their content alone such that they still cover every repeated block from end to end.
 """
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.llm.batches import Words, hashes_of, offsets_of, window_hashes
+from pagesift.llm.batches import MULTIPLIER, Words, hashes_of, offsets_of, window_hashes
 from pagesift.llm.documents import over_all_cores, whole_text
-from pagesift.llm.html_blocks import FURNITURE, HEADLINE, IN_ARTICLE, LINKS, PROSE, BlockReader
+from pagesift.llm.html_articles import Block, TemplateRules, article_blocks, template_blocks
+from pagesift.llm.html_blocks import FURNITURE, LINKS, BlockReader
 from pagesift.operators.joins import lookup_side
-from pagesift.operators.partitioning import task_count
-from pagesift.sources.scratch import materialize
 
-# Blocks whose numbers of pages lie within this factor were probably reprinted together.
-_SAME_SPREAD = 1.25
+_OPENING_TOKENS = 5
+_ANYWHERE = 1 << 62
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PARSED = (
@@ -33,24 +36,6 @@ _PARSED = (
 _EXTRACTED = "page_id bigint, url string, text string, repeated_blocks bigint, furniture_blocks bigint"
 
 
-@dataclass(frozen=True)
-class TemplateRules:
-    """What counts as a host's template."""
-
-    window: int = 8
-    """The fewest tokens of a repeat. Tokens are words and the starts of blocks."""
-    min_share: float = 0.02
-    """The share of a host's pages, two at least, on which a repeat must occur."""
-    body_share: float = 0.5
-    """The share that it takes for a block which is marked up like the page's own text."""
-    min_article_pages: int = 5
-    """The fewest pages for such a block inside a declared article."""
-    block_coverage: float = 0.7
-    """The share of a block's tokens that repeats must cover for it to go."""
-    shard_pages: int = 512
-    shard_bytes: int = 16 << 20
-
-
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """`(page_id, url, text, repeated_blocks, furniture_blocks)` for every `(page_id, url, html)`.
 
@@ -58,31 +43,26 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     template, and how many more by their markup. Null or textless html gives an empty text. Pages with
     a null or hostless url form one host. Rows with null or repeated ids are treated like any other, and
     reprints keep their article: only what is more widespread than a page's own text can be template.
+    Pages of any length are read whole, other columns are ignored, and no pages give no rows.
     """
     host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))).alias("host")
     keys = [F.col("page_id").cast("bigint"), F.col("url").cast("string")]
     located = pages.select(host, *keys, whole_text("html").alias("html"))
     load = F.greatest(F.count("*") / rules.shard_pages, F.sum(F.octet_length("html")) / rules.shard_bytes)
-    hosts = materialize(located.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(load).alias("shards")))
+    split_hosts = located.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
     # Both passes read this one shuffle, so the pages are parsed and moved once.
     sharded = (
         over_all_cores(located)
         .mapInArrow(_parse, _PARSED)
-        .join(lookup_side(hosts.where("shards > 1").drop("host_pages")), "host", "left")
-        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, texts), coalesce(shards, 1))"))
-        .repartition("host", "shard")
-        .groupBy("host", "shard")
+        .join(lookup_side(split_hosts), "host", "left")
+        .withColumn("shard", F.expr("xxhash64(host, pmod(xxhash64(page_id, url, texts), coalesce(shards, 1)))"))
+        .repartition("shard")
+        .groupBy("shard")
     )
-    repeats = sharded.applyInArrow(lambda shard: _repeats(shard, rules), "host bigint, substring bigint, pages bigint")
-    template = (
-        repeats.groupBy("host", "substring")
-        .agg(F.sum("pages").alias("pages"))
-        .join(hosts, "host")
-        .where(F.col("pages") >= rules.min_share * F.col("host_pages"))
-        .repartition(task_count(pages.sparkSession), "substring")
-        .selectExpr("host", "explode(sequence(0L, shards - 1)) AS shard", "substring", "pages", "host_pages")
-    )
-    paired = sharded.cogroup(template.groupBy("host", "shard"))
+    counts = sharded.applyInArrow(lambda shard: _page_counts(shard, rules), "shard bigint, substring bigint, pages int")
+    host_wide = F.sum("pages").over(Window.partitionBy("substring"))
+    template = counts.withColumn("pages", host_wide).where("pages > 1")
+    paired = sharded.cogroup(template.groupBy("shard"))
     return paired.applyInArrow(lambda shard, substrings: _extract(shard, substrings, rules), _EXTRACTED)
 
 
@@ -122,63 +102,90 @@ class _Stream:
     def __init__(self, shard: pa.Table):
         pages = map(zlib.decompress, shard["texts"].to_pylist())
         self.texts = [text for page in pages if page for text in page.split(b"\n")]
-        kinds = shard["kinds"].combine_chunks()
-        distinct_kinds, kind_codes = np.unique(kinds.flatten().to_numpy(), return_inverse=True)
-        self._words, self._kinds = Words.of(pa.array(self.texts, pa.large_binary())), distinct_kinds
-        self.symbols = np.insert(self._words.codes, self._words.offsets[:-1], len(self._words.vocabulary) + kind_codes)
-        self.block_tokens = self._words.offsets + np.arange(len(self.texts) + 1)
-        self.page_blocks = offsets_of(kinds.value_lengths().to_numpy())
+        lists = (shard[name].combine_chunks() for name in ("kinds", "flags", "depths"))
+        self.kinds, self.flags, self.depths = (column.flatten().to_numpy() for column in lists)
+        kinds, kind_codes = np.unique(self.kinds, return_inverse=True)
+        words = Words.of(pa.array(self.texts, pa.large_binary()))
+        self.symbols = np.insert(words.codes, words.offsets[:-1], len(words.vocabulary) + kind_codes)
+        self.block_tokens = words.offsets + np.arange(len(self.texts) + 1)
+        self.page_blocks = offsets_of(pc.list_value_length(shard["kinds"]).to_numpy())
         self.page_of = np.repeat(np.arange(shard.num_rows), np.diff(self.block_tokens[self.page_blocks]))
-
-    def substrings(self, window: int) -> np.ndarray:
-        """The hash of the window at each token; the same in every shard."""
-        hashes = np.concatenate([hashes_of(self._words.vocabulary), self._kinds.astype(np.uint64)])
-        return window_hashes(hashes[self.symbols], window).view(np.int64)
-
-
-def _repeats(shard: pa.Table, rules: TemplateRules) -> pa.Table:
-    """The windows that several pages of a shard have, with the number of those pages."""
+        self._hashes = np.concatenate([hashes_of(words.vocabulary), kinds.astype(np.uint64)])[self.symbols]
+        self._host = shard["host"][0].as_py()
+
+    def substrings(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the window at each token: its hash, the same in all the host's shards, and whether it counts.
+
+        It counts if it opens or closes a block, or if its least token is its first or last. Such windows
+        always overlap the next one (closed syncmers; Edgar, 2021).
+        """
+        hashes = window_hashes(self._hashes, window).view(np.int64) ^ self._host
+        shifted = [self._hashes[shift : shift + len(hashes)] for shift in range(window)]
+        counts = np.minimum(shifted[0], shifted[-1]) == reduce(np.minimum, shifted)
+        at_edges = np.concatenate([self.block_tokens, self.block_tokens - window])
+        counts[at_edges[(at_edges >= 0) & (at_edges < len(hashes))]] = True
+        return hashes, counts & (self.page_of[: len(hashes)] == self.page_of[window - 1 :])
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks that may be text, and hashes of each one's opening: alone, and with its place from either end."""
+        may_be_text = self.flags & (FURNITURE | LINKS) == 0
+        blocks, before = np.flatnonzero(may_be_text), offsets_of(may_be_text)
+        first, last = self.block_tokens[blocks], self.block_tokens[blocks + 1] - 1
+        ends = self.page_blocks[self.page_of[first] + np.array([[0], [1]])]
+        hashes = np.vstack([np.full(len(blocks), _ANYWHERE), before[blocks] - before[ends]]).view(np.uint64)
+        for step in range(_OPENING_TOKENS):
+            hashes = hashes * MULTIPLIER + self._hashes[np.minimum(first + step, last)]
+        return blocks, hashes.view(np.int64) ^ self._host
+
+
+def _page_counts(shard: pa.Table, rules: TemplateRules) -> pa.Table:
+    """On how many of the shard's pages each substring and place occurs. A host's only shard omits single ones."""
     stream = _Stream(shard)
+    substrings, counted = stream.substrings(rules.window)
     suffixes, ranks = suffix_array(stream.symbols, rules.window)
-    pages = stream.page_of[suffixes]
-    within_page = pages == stream.page_of[suffixes + rules.window - 1]
-    suffixes, ranks, pages = suffixes[within_page], ranks[within_page], pages[within_page]
+    suffixes, ranks = suffixes[counted[suffixes]], ranks[counted[suffixes]]
     opens_interval = np.diff(ranks, prepend=-1) != 0
-    another_page = opens_interval | (np.diff(pages, prepend=-1) != 0)
-    counts = np.bincount(np.cumsum(opens_interval)[another_page] - 1)
-    substrings = stream.substrings(rules.window)[suffixes[opens_interval][counts > 1]]
-    host = np.full(len(substrings), shard["host"][0].as_py())
-    return pa.table({"host": host, "substring": substrings, "pages": counts[counts > 1]})
+    another_page = opens_interval | (np.diff(stream.page_of[suffixes], prepend=-1) != 0)
+    places, place_pages = np.unique(stream.places()[1], return_counts=True)
 
+    keys = np.concatenate([substrings[suffixes[opens_interval]], places])
+    pages = np.concatenate([np.bincount(np.cumsum(opens_interval)[another_page] - 1), place_pages]).astype(np.int32)
+    told = (pages > 1) | shard["shards"][0].is_valid
+    return pa.table({"shard": pa.repeat(shard["shard"][0], told.sum()), "substring": keys[told], "pages": pages[told]})
 
-def _block_spread(stream: _Stream, template: pa.Table, rules: TemplateRules) -> np.ndarray:
-    """For each block, on how many pages the repeats occur that cover most of it; 1 if there are none."""
+
+def _block_spread(stream: _Stream, template: pa.Table, rules: TemplateRules) -> tuple[np.ndarray, np.ndarray]:
+    """For each block: on how many pages the repeats occur that cover most of it, and how well it keeps its place."""
     template = template.sort_by("substring")
-    known, pages = (np.append(template[name].to_numpy(), 1) for name in ("substring", "pages"))
-    substrings = stream.substrings(rules.window)
-    slots = np.searchsorted(known[:-1], substrings)
-    starts = np.flatnonzero(known[slots] == substrings)
-    starts = starts[stream.page_of[starts] == stream.page_of[starts + rules.window - 1]]
+    known, known_pages = (np.append(template[name].to_numpy(), 1) for name in ("substring", "pages"))
+
+    def pages_with(keys: np.ndarray) -> np.ndarray:
+        slots = np.searchsorted(known[:-1], keys)
+        return np.where(known[slots] == keys, known_pages[slots], 1)
+
+    substrings, counted = stream.substrings(rules.window)
+    starts, pages = np.flatnonzero(counted), pages_with(substrings[counted])
     spread = np.ones(len(stream.symbols), np.int64)
     for shift in range(rules.window):
-        spread[starts + shift] = np.maximum(spread[starts + shift], pages[slots[starts]])
+        spread[starts + shift] = np.maximum(spread[starts + shift], pages)
     sizes = np.diff(stream.block_tokens)
     ascending = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 40 | spread) & (1 << 40) - 1
-    return ascending[stream.block_tokens[1:] - np.ceil(rules.block_coverage * sizes).astype(np.int64)]
+    block_pages = ascending[stream.block_tokens[1:] - np.ceil(rules.block_coverage * sizes).astype(np.int64)]
+
+    in_place, (blocks, places) = np.zeros(len(sizes)), stream.places()
+    in_place[blocks] = pages_with(places[1:]).max(axis=0) / np.maximum(pages_with(places[0]), block_pages[blocks])
+    return block_pages, in_place
 
 
 def _extract(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Table:
     stream = _Stream(shard)
-    spread, sizes = _block_spread(stream, template, rules).tolist(), np.diff(stream.block_tokens).tolist()
-    lists = shard.select(["kinds", "flags", "depths"]).columns
-    kinds, flags, depths = (column.combine_chunks().flatten().to_numpy().tolist() for column in lists)
+    facts = (np.diff(stream.block_tokens), stream.kinds, stream.flags, stream.depths)
+    blocks = list(map(Block, *(column.tolist() for column in (*facts, *_block_spread(stream, template, rules)))))
     texts, repeated_blocks, furniture_blocks = [], [], []
-    host_pages = int(template["host_pages"].to_numpy().max(initial=0))
     for bounds in pairwise(stream.page_blocks.tolist()):
         own = slice(*bounds)
-        page = _Page(sizes[own], kinds[own], flags[own], depths[own])
-        repeated = page.template_blocks(spread[own], host_pages, rules)
-        kept = page.article_blocks(repeated)
+        repeated = template_blocks(blocks[own], rules)
+        kept = article_blocks(blocks[own], repeated)
         texts.append(b"\n\n".join(compress(stream.texts[own], kept)))
         repeated_blocks.append(sum(repeated))
         furniture_blocks.append(len(kept) - sum(kept) - sum(repeated))
@@ -191,56 +198,3 @@ def _extract(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Ta
             "furniture_blocks": pa.array(furniture_blocks, pa.int64()),
         }
     )
-
-
-class _Page:
-    """The decisions about one page's blocks."""
-
-    def __init__(self, sizes: list[int], kinds: list[int], flags: list[int], shared_depths: list[int]):
-        self._sizes, self._kinds, self._flags, self._depths = sizes, kinds, flags, shared_depths
-        self._declared = any(flag & IN_ARTICLE for flag in flags)
-        may_link = PROSE if self._declared else HEADLINE
-        place = IN_ARTICLE if self._declared else 0
-        self._possible = [
-            flag & (IN_ARTICLE | FURNITURE) == place and flag & (LINKS | may_link) != LINKS for flag in flags
-        ]
-
-    def template_blocks(self, spread: list[int], host_pages: int, rules: TemplateRules) -> list[bool]:
-        """Which blocks repeat, and are either widespread or marked up unlike the page's own text."""
-        widespread = max(rules.body_share * host_pages, rules.min_article_pages if self._declared else 2)
-        own = self._own_spread(spread, widespread, rules)
-        fewest, most = 1 if self._declared else own / _SAME_SPREAD, own * _SAME_SPREAD
-        own_kinds = {
-            kind
-            for kind, flag, pages in compress(zip(self._kinds, self._flags, spread), self._possible)
-            if pages == 1 or fewest <= pages <= most or flag & HEADLINE
-        }
-        return [
-            pages >= widespread and pages > most if kind in own_kinds else pages > 1
-            for kind, pages in zip(self._kinds, spread)
-        ]
-
-    def _own_spread(self, spread: list[int], widespread: float, rules: TemplateRules) -> int:
-        """On how many pages the page's article occurs. Without enough unique text it is a reprint."""
-        blocks = list(compress(zip(self._sizes, spread), self._possible))
-        tenth = sum(size for size, _ in blocks) / 10
-        if sum(size for size, pages in blocks if pages == 1) >= (tenth if self._declared else min(tenth, rules.window)):
-            return 1
-        repeated = [(size, pages) for size, pages in blocks if pages > 1]
-        rarest = min(pages for _, pages in repeated)
-        return max((size, pages) for size, pages in repeated if pages < widespread or pages == rarest)[1]
-
-    def article_blocks(self, repeated: list[bool]) -> list[bool]:
-        """Which blocks stay. An undeclared article is the element around the headline and the longest unique block."""
-        kept = [possible and not gone for possible, gone in zip(self._possible, repeated)]
-        indexes = [] if self._declared else list(compress(range(len(kept)), kept))
-        headline = next((index for index in indexes if self._flags[index] & HEADLINE), None)
-        if headline is None or headline == indexes[-1]:
-            return kept
-        longest = max((index for index in indexes if index > headline), key=self._sizes.__getitem__)
-        depth = min(self._depths[headline + 1 : longest + 1])
-        edges = [index for index, shared in enumerate(self._depths) if shared < depth]
-        first = max((edge for edge in edges if edge <= headline), default=0)
-        last = min((edge for edge in edges if edge > longest), default=len(kept))
-        like_body = [kind == self._kinds[longest] for kind in self._kinds]
-        return [stays and (first <= index < last or like_body[index]) for index, stays in enumerate(kept)]

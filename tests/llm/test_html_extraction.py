@@ -1,12 +1,16 @@
 """Main-text extraction on made-up sites whose articles are known."""
 
 import html
+import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pagesift.llm import queries
 from pagesift.llm.html_blocks import BlockReader
@@ -87,12 +91,104 @@ def test_markup_removes_what_does_not_repeat_and_odd_rows_get_a_result(spark):
     assert rows_of(extracted, "page_id", "text") == [(None, text), (None, text), *enumerate(pages.values())]
 
 
-def test_sample_pages_give_their_articles_and_are_shuffled_once(spark, small_dir):
-    def expected(page):
-        blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", page, re.S)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", own)).split()) for own in blocks)))
+def test_no_name_of_the_article_or_of_an_element_around_it_removes_it(spark):
+    title, *body = blocks = [prose(1, 5), prose(2, 60), prose(3, 60)]
+    text, under_h2, under_h1 = "\n\n".join(blocks), *(f"<h{n}>{title}</h{n}>{paragraphs(body)}" for n in (2, 1))
+    comments = f"<div class=comments><h3>Comments</h3>{paragraphs([prose(4, 300), prose(5, 300)])}</div>"
+    sidebar = f"<div class=sidebar><h2>More</h2>{paragraphs([prose(6, 30), prose(7, 30)])}</div>"
+    link = "<ul><li><a href=/source>The source</a></ul>"
+    pages = {
+        **{
+            page: text
+            for name in ("layout has-sidebar", "post tag-social", "content-sidebar-wrap", "widget")
+            for page in (
+                f'<div class="{name}"><article>{under_h2}</article>{sidebar}</div>',
+                f'<nav>Menu</nav><article class="{name}">{under_h2}</article>{comments}',
+                f'<div class="{name}">{under_h1}</div>{comments}',
+                f'<div class="{name}"><article>{under_h1}</article></div><div>{prose(8, 900)}</div>',
+            )
+        },
+        f"<form id=aspnetForm><nav>Menu</nav><div>{under_h2}</div>{sidebar}{comments}</form>": text,
+        f'<article class="post comments-open">{under_h2}</article>{comments}': text,
+        f'<article>{under_h1[:-4]} <span class="advert">Buy now</span></p></article>': text,
+        f"<article>{under_h1}{link}</article>": f"{text}\n\nThe source",
+        f"<div>{link}</div><div>{under_h1}{link}</div><div>{link}</div>": f"{text}\n\nThe source",
+        f"<div class=cookie>{prose(9, 30)}</div><article></article>{comments}": "",
+    }
+    rows = [(number, f"http://host{number}.example", page) for number, page in enumerate(pages)]
+    assert rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text") == list(enumerate(pages.values()))
+
+
+def test_a_notice_goes_whatever_the_size_of_its_host_and_of_the_pages(spark):
+    # For each host: its pages, those with the notice, the notice's element, and the bytes of a script.
+    hosts = [(600, 15, "div", 0), (600, 15, "div", 8_000), (1_000, 30, "div", 0), (2_000, 30, "div", 0)]
+    hosts += [(100, 40, "p", 0), (2_000, 40, "p", 0)]
+    rows, expected = [], []
+    for host, (size, noticed, element, script_bytes) in enumerate(hosts):
+        for number in range(size):
+            title, *body = article(number * 10_000)
+            notice = f"<{element}>{prose(-1, 20)}</{element}>" * (number < noticed)
+            page = f"<script>{'x' * script_bytes}</script><article><h1>{title}</h1>{paragraphs(body)}{notice}</article>"
+            expected.append((len(rows), "\n\n".join([title, *body])))
+            rows.append((len(rows), f"http://host{host}.example/{number}", page))
+    extracted = extract_main_text(pages_of(spark, rows), TemplateRules(shard_bytes=100_000))
+    assert rows_of(extracted, "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("shard_pages", [1, 7, 1_000])
+def test_removal_equals_counting_windows_over_the_whole_host(spark, shard_pages):
+    chance = random.Random(3)
+
+    def box(number):
+        """Text that a few pages share, and more or less of the page's own."""
+        shared, own = chance.randrange(100), prose(chance.random(), chance.choice([0, 1, 9, 30]))
+        return f"<div class={chance.choice('ab')}{'xy'[number]}>{prose(-shared, 8 + shared // 2)} {own}</div>"
+
+    pages = [f"<article>{box(0)}<p>{prose(chance.random(), 200)}</p>{box(1)}</article>" for _ in range(80)]
+    rows = [(number, "http://a.example/", page) for number, page in enumerate(pages)]
+    extracted = extract_main_text(pages_of(spark, rows), TemplateRules(shard_pages=shard_pages))
+    expected = list(without_repeats(pages))
+    assert rows_of(extracted, "page_id", "text") == list(enumerate(map("\n\n".join, expected)))
+    assert set(map(len, expected)) == {1, 2, 3}
+
+
+def without_repeats(pages, width=8):
+    """Each page's blocks but those that are mostly covered by counted windows which another page has too."""
+    parsed, holders = [], defaultdict(set)
+    for number, blocks in enumerate(map(BlockReader().read, pages)):
+        tokens, edges = [], [0]
+        for kind, text in zip(blocks.kinds, blocks.texts):
+            tokens += [kind, *map(xxhash.xxh3_64_intdigest, text.encode().split())]
+            edges.append(len(tokens))
+        windows = {
+            start: window
+            for start, window in enumerate(zip(*(tokens[step:] for step in range(width))))
+            if start in edges or start + width in edges or min(window) in (window[0], window[-1])
+        }
+        for window in windows.values():
+            holders[window].add(number)
+        parsed.append((zip(blocks.texts, map(range, edges, edges[1:])), windows))
+    for blocks, windows in parsed:
+        repeats = [start for start, window in windows.items() if len(holders[window]) > 1]
+        covered = {start + step for start in repeats for step in range(width)}
+        yield [text for text, span in blocks if len(covered.intersection(span)) < 0.7 * len(span)]
+
+
+def declared_article(page):
+    blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", page, re.S)[1])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", own)).split()) for own in blocks)))
+
+
+def test_sample_pages_give_their_articles_without_telling_tags_and_classes(spark, small_dir):
+    pages = queries.read(spark, small_dir, "pages")
+    plain = F.regexp_replace("html", r'<(/?)(?:nav|article|footer|div class="\w+")>', "<$1div>")
+    extracted = extract_main_text(pages.withColumn("html", plain))
+    wanted = {row.page_id: declared_article(row.html) for row in pages.collect()}
+    assert dict(rows_of(extracted, "page_id", "text")) == wanted
+
 
-    wanted = {row.page_id: expected(row.html) for row in queries.read(spark, small_dir, "pages").collect()}
+def test_sample_pages_give_their_articles_and_are_shuffled_once(spark, small_dir):
+    wanted = {row.page_id: declared_article(row.html) for row in queries.read(spark, small_dir, "pages").collect()}
     extracted = queries.main_texts(spark, small_dir)
     assert {row.page_id: (row.text, row.n_chars) for row in extracted.collect()} == {
         page_id: (text, len(text)) for page_id, text in wanted.items()
