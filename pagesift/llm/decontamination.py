@@ -1,19 +1,21 @@
 """Finding benchmark items in documents, also with other numbers, names and units put in.
 
 Texts become templates, in which such values are typed placeholders. Windows of the templates are
-hashed and joined, and the matches are lined up. An alignment counts if it fills its slots
+hashed and joined, and the matches are lined up. An occurrence counts if it fills its slots
 consistently: equal values of the item become equal values, and different ones stay different.
+Windows that many items share, such as those of an instruction, bring no document to all those items.
 All of it is built-in DataFrame functions, and no document is shuffled.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.llm.documents import over_all_cores, unique_texts, whole_text
 from pagesift.operators.joins import balanced_join
+from pagesift.operators.ranks import first_rows
 from pagesift.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -35,9 +37,14 @@ OPENERS = """after all an and are as at before but by calculate can compute did
     given how if in is it on some suppose that the their then there these they this to was we what when where which
     while who why with you""".split()
 
-_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(OPENERS)})(?!\p{{L}}))[\p{{L}}\p{{M}}]++"
+# Scripts without spaces, in which each character is a token: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(OPENERS)})(?!\p{{L}})){_LETTER}++"
 _FULL_NAME = rf"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
-_TOKEN = rf"[a-z]++[\p{{L}}\p{{M}}]*+|{_FULL_NAME}|[\p{{L}}\p{{M}}]++|\p{{N}}++(?:[.,]\p{{N}}++){{0,6}}|[%$€£¥°]++"
+_TOKEN = rf"[a-z]++{_LETTER}*+|{_FULL_NAME}|{_LETTER}++|\p{{L}}|\p{{N}}++(?:[.,]\p{{N}}++){{0,6}}|[%$€£¥°]++"
+
+_FORM = ["item", "form", "item_tokens"]
 
 # The filter in front of the join has at most 2^22 rows of two longs, however large the benchmark is.
 _FILTER_WORD = "shiftrightunsigned(pattern, 42)"
@@ -50,16 +57,20 @@ class LeakRules:
 
     window: int = 8
     """Tokens in a window. A shorter item is one window."""
-    min_item_tokens: int = 5
-    """Shorter items prove nothing and are ignored."""
+    min_template_tokens: int = 5
+    """A shorter item must match word for word."""
+    min_quoted_tokens: int = 3
+    """A shorter item occurs in any prose by chance, so it must be the document's whole text."""
     min_fixed_tokens: int = 3
     """A window with fewer tokens that are no placeholders must match word for word."""
     min_consistency: float = 0.8
     """Distinct slot values over distinct substitutions; 1 for a one-to-one renaming."""
     min_coverage: float = 0.6
-    """The share of an item's tokens that consistent alignments must cover, unless..."""
+    """The share of an item's tokens that a consistent occurrence must cover, unless..."""
     min_verbatim_tokens: int = 13
     """...they cover this many tokens word for word."""
+    max_sharing_items: int = 8
+    """A passage that more items have is reported for the shortest of them only, unless more of another is found."""
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -86,7 +97,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     Case, punctuation and spacing do not matter. Null and empty texts match nothing, and an empty
     table on either side gives no rows. Documents without an id are left out, and of those that share
-    one the greatest text counts. Repeated items count once.
+    one the greatest text counts. Repeated items count once. Texts of any length are searched whole, and
+    other columns are ignored.
     """
     item_windows = materialize(_item_windows(benchmark, rules))
     widths = [row[0] for row in item_windows.select(F.size("item_values")).distinct().collect()] or [rules.window]
@@ -99,8 +111,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     )
     may_match = F.expr(f"word = {_FILTER_WORD} AND (({_FILTER_BITS}) & ~bits) = 0")
     likely = _with_symbols(placed).join(F.broadcast(bloom), may_match, "left_semi")
-    probes = _with_key(likely, rules).select("doc_id", "position", "key", "values")
-    return _leaks(_alignments(balanced_join(probes, item_windows, "key", costly=True)), rules)
+    telling = likely.where((F.col("width") >= rules.min_quoted_tokens) | (F.col("width") == F.size("tokens")))
+    probes = materialize(_with_key(telling, rules).select("doc_id", "position", "key", "values"))
+
+    suspects = balanced_join(probes.select("doc_id", "key"), _seeds(item_windows, rules), "key")
+    wanted = balanced_join(suspects.select("doc_id", "item").distinct(), item_windows, "item", costly=True)
+    return _leaks(_occurrences(_alignments(probes.hint("merge").join(wanted, ["doc_id", "key"]))), rules)
 
 
 def with_template(texts: DataFrame) -> DataFrame:
@@ -136,10 +152,11 @@ def _with_symbols(placed: DataFrame) -> DataFrame:
 
 
 def _with_key(windows: DataFrame, rules: LeakRules) -> DataFrame:
-    """Add each window's `values`, and its `key`: the pattern, or a hash of the values if it is nearly all slots."""
+    """Add each window's `values`, and its `key`: the pattern, or a hash of the values if it says too little."""
     fixed = F.size(reduce(F.array_remove, (NUMBER, NAME, UNIT), F.col("symbols")))
     verbatim = F.xxhash64(F.lower(F.array_join("values", "|")))
-    key = F.when(fixed >= rules.min_fixed_tokens, F.col("pattern")).otherwise(verbatim)
+    is_template = (fixed >= rules.min_fixed_tokens) & (F.col("width") >= rules.min_template_tokens)
+    key = F.when(is_template, F.col("pattern")).otherwise(verbatim)
     return windows.withColumn("values", F.slice("tokens", F.col("position") + 1, F.col("width"))).withColumn("key", key)
 
 
@@ -150,7 +167,7 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     items = benchmark.select("item_id", F.explode(forms).alias("text")).distinct()
     placed = (
         with_template(items)
-        .where(F.size("tokens") >= rules.min_item_tokens)
+        .where(F.size("tokens") > 0)
         .withColumn("width", F.least(F.size("tokens"), F.lit(rules.window)))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("width"))))
     )
@@ -158,6 +175,7 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         "key",
         "pattern",
         "item_id",
+        "xxhash64(item_id) AS item",
         "xxhash64(text) AS form",
         "size(tokens) AS item_tokens",
         "position AS item_position",
@@ -166,6 +184,32 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
+def _seeds(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """The `(key, item)` through which documents find items.
+
+    An item's crowded windows are left out if they cover too little to be a leak together, for then every leak
+    has another window. If they could be one, the items with just that passage form a class, and one keeps them.
+    """
+    sharers = windows.groupBy("key").agg(F.count_distinct("item").alias("sharers"))
+    crowded = materialize(sharers.where(F.col("sharers") > rules.max_sharing_items).select("key"))
+    content = F.struct("item_position", "key", F.lower(F.array_join("item_values", "|")).alias("words"))
+    places = F.sequence("item_position", F.col("item_position") + F.size("item_values") - 1)
+    passages = (
+        balanced_join(windows, crowded, "key")
+        .groupBy("item_id", *_FORM)
+        .agg(F.sort_array(F.collect_list(content)).alias("shared"), F.size(_united(places)).alias("covered"))
+        .where(f"covered >= {rules.min_verbatim_tokens} OR covered / item_tokens >= {rules.min_coverage}")
+        .withColumn("passage", F.xxhash64("shared.key", "shared.words", "covered"))
+    )
+    leaders = first_rows(passages, ["passage"], [F.asc("item_tokens"), F.asc("item_id"), F.asc("form")])
+    rare = balanced_join(windows, crowded, "key", "left_anti").select("key", "item")
+    return rare.union(leaders.select(F.explode("shared.key"), "item")).distinct()
+
+
+def _united(arrays: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """One row per document, form of an item and shift between the two. No set outgrows the item."""
     aligned = ["doc_id", "item_id", "form", "item_tokens"]
@@ -186,26 +230,31 @@ def _alignments(matches: DataFrame) -> DataFrame:
     )
 
 
-def _leaks(alignments: DataFrame, rules: LeakRules) -> DataFrame:
-    """Judge each item in the form that matches furthest, so that a part cannot hide an inconsistency of the whole."""
+def _occurrences(alignments: DataFrame) -> DataFrame:
+    """What is judged as a whole: alignments that only an edit sets apart, and all of a document's together."""
+    in_order = Window.partitionBy("doc_id", "item_id", "form").orderBy("shift")
+    is_apart = 2 * (F.col("shift") - F.lag("shift").over(in_order)) > F.col("item_tokens")
+    numbered = alignments.withColumn("apart", is_apart).withColumn("own", F.count_if("apart").over(in_order))
+    grouped = numbered.withColumn("occurrence", F.explode(F.array("own", F.lit(-1))))
+    return grouped.groupBy("doc_id", "item_id", "form", "item_tokens", "occurrence").agg(
+        F.size(_united("covered")).alias("covered"),
+        F.size(_united("verbatim")).alias("verbatim"),
+        _united("bindings").alias("bindings"),
+    )
 
-    def united(places: str, counted: Column) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_list(F.when(counted, F.col(places))))))
 
+def _leaks(occurrences: DataFrame, rules: LeakRules) -> DataFrame:
+    """Judge each item in the form that matches furthest, so that a part cannot hide an inconsistency of the whole."""
     values = F.least(*(F.size(F.array_distinct(f"bindings.{side}")) for side in ("original", "found")))
-    consistent = values >= rules.min_consistency * F.size("bindings")
-    covered, verbatim = united("covered", consistent), united("verbatim", consistent)
-    evidence = F.struct(
-        (united("covered", F.lit(True)) / F.col("item_tokens")).alias("reach"),
-        (covered / F.col("item_tokens")).alias("coverage"),
-        (verbatim == covered).alias("unchanged"),
-        verbatim.alias("verbatim"),
-    )
+    coverage = F.col("covered") / F.col("item_tokens")
+    is_enough = (coverage >= rules.min_coverage) | (F.col("verbatim") >= rules.min_verbatim_tokens)
+    evidence = F.struct(coverage.alias("coverage"), (F.col("verbatim") == F.col("covered")).alias("unchanged"))
+    leak = F.max(F.when(is_enough & (values >= rules.min_consistency * F.size("bindings")), evidence))
     return (
-        alignments.groupBy("doc_id", "item_id", "form", "item_tokens")
-        .agg(evidence.alias("evidence"))
+        occurrences.groupBy("doc_id", "item_id", "form")
+        .agg(F.struct(F.max(coverage).alias("reach"), leak.alias("leak")).alias("judged"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("evidence").alias("best"))
-        .where(f"best.coverage >= {rules.min_coverage} OR best.verbatim >= {rules.min_verbatim_tokens}")
-        .selectExpr("doc_id", "item_id", "best.coverage", "NOT best.unchanged AS reparameterised")
+        .agg(F.max("judged")["leak"].alias("leak"))
+        .where("leak IS NOT NULL")
+        .selectExpr("doc_id", "item_id", "leak.coverage", "NOT leak.unchanged AS reparameterised")
     )

@@ -1,9 +1,12 @@
 """Benchmark items are found as they are and with other values. The questions are made up for the test."""
 
+import random
+
 from pagesift.llm import queries
-from pagesift.llm.decontamination import flag_contaminated
-from tests.comparing import rows_of
+from pagesift.llm.decontamination import find_leaks, flag_contaminated
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import documents, odd_rows, one_text_per_id, prose, table, with_clashing_columns
+from tests.scans import executed_steps, stored_frames
 
 QUESTION = "{} carries {} {} of flour to {}. If {} hands back {} {}, how much flour does {} still have in {} cart?"
 ITEM = QUESTION.format("Alice", 12, "kg", "Bob", "Bob", 5, "kg", "Alice", "her")
@@ -40,6 +43,71 @@ def test_leaks_are_flagged_and_clean_documents_are_not(spark, split_everything):
     assert rows_of(flagged, "doc_id", "contaminated", "item_id", "reparameterised") == expected
 
 
+def test_short_and_unspaced_items_and_slots_across_an_edit(spark):
+    chinese = "小明有五个苹果，他给了小红两个苹果，请问小明现在还剩下几个苹果？"
+    story = "{} walked to the old market and bought fresh bread. {}Then {} went back home along the quiet river path."
+    items = [(1, chinese), (2, "Define photosynthesis in plants"), (3, "Yes."), (4, story.format("Tom", "", "Tom"))]
+    cases = {
+        f"练习题：{chinese}答案见下页": 1,
+        "小明有五个苹果。": None,
+        "Task: define photosynthesis in plants, briefly.": 2,
+        "Discuss photosynthesis in plants": None,
+        "yes": 3,
+        "yes it is": None,
+        story.format("Ann", "", "Zed"): None,
+        story.format("Ann", "indeed ", "Zed"): None,
+        story.format("Ann", "indeed ", "Ann"): 4,
+        story.format("Ann", prose(1, 40) + " ", "Ann"): 4,
+        " ".join(story.format(name, "", name) for name in ("Ann", "Zed")): 4,
+    }
+    flagged = flag_contaminated(documents(spark, list(enumerate(cases))), benchmark_of(spark, items))
+    assert rows_of(flagged, "doc_id", "item_id") == list(enumerate(cases.values()))
+
+
+def by_sliding(text, item):
+    """The coverage of an item that occurs at most once in a text, if it leaks. Only numbers are slots here."""
+    found, wanted = text.split(), item.split()
+    pairs = {
+        (place + step, start + step)
+        for place in range(len(wanted) - 7)
+        for start in range(len(found) - 7)
+        if all(a == b or (a + b).isdigit() for a, b in zip(wanted[place : place + 8], found[start : start + 8]))
+        for step in range(8)
+    }
+    coverage = len({place for place, _ in pairs}) / len(wanted)
+    verbatim = {place for place, start in pairs if wanted[place] == found[start]}
+    bindings = {(wanted[place], found[start]) for place, start in pairs if wanted[place].isdigit()}
+    consistent = all(len(set(side)) >= 0.8 * len(bindings) for side in zip(*bindings))
+    return coverage if consistent and (coverage >= 0.6 or len(verbatim) >= 13) else None
+
+
+def test_leaks_equal_sliding_every_item_over_every_text_and_a_shared_instruction_multiplies_nothing(spark):
+    chance, instruction = random.Random(2), prose(0, 11)
+
+    def question(seed, numbers):
+        words = prose(seed, 30).split()
+        words[3::6] = map(str, numbers)
+        return words
+
+    def quoted(seed):
+        words = question(seed, chance.choice([(1, 2, 1, 3, 2), (7, 8, 7, 9, 8), (5, 5, 6, 7, 8)]))
+        words.insert(chance.randrange(30), chance.choice(["", "inserted"]))
+        return " ".join(words[: chance.choice([1, 2, 10, 20, 31])])
+
+    items = [(seed, f"{instruction} {' '.join(question(seed, (1, 2, 1, 3, 2)))}") for seed in range(1, 201)]
+    texts = [(seed, f"{instruction} {quoted(seed) if seed <= 40 else 'unrelated'}") for seed in range(1, 201)]
+    with stored_frames() as frames:
+        leaks = find_leaks(documents(spark, texts), benchmark_of(spark, items))
+    compared = [(doc, number, by_sliding(text, item)) for doc, text in texts[:41] for number, item in items[:41]]
+    expected = [leak for leak in compared if leak[2]]
+    assert rows_of(leaks, "doc_id", "item_id", "coverage") == expected and 10 < len(expected) < 40
+
+    # Joining on all windows would give at least four rows for each item and text.
+    steps = (step for frame in (frames[-1], leaks) for step in executed_steps(frame) if "Join" in step.nodeName())
+    assert max(step.metrics().apply("numOutputRows").value() for step in steps) < len(items) * len(texts) / 2
+    assert not any("Python" in plan_of(frame) or "Arrow" in plan_of(frame) for frame in [*frames, leaks])
+
+
 def test_sample_agrees_with_substring_search(spark, small_dir):
     items = [row.text for row in queries.read(spark, small_dir, "benchmark").collect()]
     docs = queries.read(spark, small_dir, "documents").collect()
