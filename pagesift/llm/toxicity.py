@@ -1,9 +1,9 @@
 """A toxicity classifier on bags of subwords (after Joulin et al., 2017).
 
-A text is the bag of its words' character n-grams. Their embeddings are averaged and fed to a linear
-softmax, and both are trained together. A misspelling that was never seen still shares most of its
-n-grams with the word. The average is weighted, so that a few insults are not drowned by a long text:
-n-grams that lean to one label get their own vector and a high weight; all others share one at a low weight.
+Every character n-gram has a vector, by its hash. A window of a few words is the weighted average of its
+n-grams, and a linear softmax gives its odds of being toxic. Vectors and softmax are trained together. A
+misspelling that was never seen still shares most of its n-grams with the word. A text's odds are the sum
+over all its windows, so no amount of clean text can drown an insult.
 """
 
 from collections.abc import Iterator
@@ -17,118 +17,127 @@ from pyspark.sql import functions as F
 
 from pagesift.llm.batches import Words, byte_view, chunks, offsets_of
 from pagesift.llm.documents import over_all_cores, texts_of
-from pagesift.llm.folding import fold
-from pagesift.llm.training import Adam, labelled_sample, prior_logit
-from pagesift.sources.scratch import materialize, row_count, scratch_scope
+from pagesift.llm.training import Adam, labelled_sample, prior_logit, sigmoid
+from pagesift.sources.scratch import scratch_scope
 
 NGRAM_LENGTHS = range(3, 8)
-BUCKET_BITS = 21
-DIMENSIONS = 16
+BUCKET_BITS = 19
+DIMENSIONS = 4
+WINDOW_WORDS = 4
+# The weight of half the squared parameters in the loss, beside that of one example.
+PENALTY = 0.01
 
 _BUCKETS = 1 << BUCKET_BITS
-_SHARED_ROW = 0
-_WORD_WEIGHT = 0.02
-_CONFIDENCE = 2.5
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Marks that cling to the ends of words without being part of them.
 _EDGE_MARKS = ".,;:!?\"'()[]"
+# The range of an n-gram's weight, and the standard errors by which its lean to toxic texts is discounted.
+_LEAST_WEIGHT, _MOST_WEIGHT = 0.005, 0.25
+_CONFIDENCE = 2.5
+
 
+class Bags:
+    """The windows of some whole texts, as one linear map from a number per bucket to a number per window.
+
+    Short windows count as padded with zero vectors, and a text without words has one empty window.
+    """
 
-class Bags(NamedTuple):
-    """Sparse bags: each cell gives a text, a row of the embeddings and its share of that text's average."""
+    def __init__(self, texts: pa.Array):
+        words = Words.of(texts)
+        bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary.cast(pa.string())), _EDGE_MARKS).dictionary_encode()
+        self._codes = bare.indices.to_numpy()[words.codes]
+        self._ngrams, self._word_count = list(ngram_buckets(bare.dictionary)), len(bare.dictionary)
 
-    texts: np.ndarray
-    rows: np.ndarray
-    shares: np.ndarray
+        lengths = np.diff(words.offsets)
+        self.bounds = offsets_of(np.maximum(-(-lengths // WINDOW_WORDS), 1))
+        places = np.arange(len(self._codes)) - np.repeat(words.offsets[:-1], lengths)
+        self._windows = np.repeat(self.bounds[:-1], lengths) + places // WINDOW_WORDS
 
-    def averages(self, table: np.ndarray, count: int) -> np.ndarray:
-        """The weighted average of the table's rows for each of `count` texts."""
-        return np.column_stack([np.bincount(self.texts, self.shares * column[self.rows], count) for column in table.T])
+    def averages(self, by_bucket: np.ndarray) -> np.ndarray:
+        """The average over each window."""
+        by_word = sum(np.bincount(owners, by_bucket[buckets], self._word_count) for owners, buckets in self._ngrams)
+        return np.bincount(self._windows, by_word[self._codes], self.bounds[-1]) / WINDOW_WORDS
 
+    def spread(self, by_window: np.ndarray) -> np.ndarray:
+        """The transpose of `averages`: each window's number dealt out to its buckets."""
+        return self._by_bucket(self._codes, by_window[self._windows]) / WINDOW_WORDS
 
-class Subwords(NamedTuple):
-    """The row of each hash bucket of n-grams, and each row's weight in the average."""
+    def uses(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each bucket occurs in the chosen texts, where a text has each of its words once."""
+        owners = self.per_window(np.arange(len(chosen)))[self._windows]
+        return self._by_bucket(np.unique((owners << 32 | self._codes)[chosen[owners]]) & 0xFFFFFFFF, None)
 
-    row_of_bucket: np.ndarray
-    weights: np.ndarray
+    def _by_bucket(self, codes: np.ndarray, values: np.ndarray | None) -> np.ndarray:
+        by_word = np.bincount(codes, values, self._word_count)
+        return sum(np.bincount(buckets, by_word[owners], _BUCKETS) for owners, buckets in self._ngrams)
 
-    def bags(self, texts: pa.Array) -> Bags:
-        """The bags of whole texts. Every text has a cell in the shared row, also without any words."""
-        words, size = Words.of(texts), len(self.weights)
-        found = [np.zeros(0, np.int64)]
-        for word, buckets in _ngrams(words.vocabulary):
-            rows = self.row_of_bucket[buckets]
-            found.append(word[rows != _SHARED_ROW] * size + rows[rows != _SHARED_ROW])
-        owners, rows = _spread(*np.divmod(np.sort(np.concatenate(found)), size), words.owners(), words.codes)
-        cells, counts = np.unique(np.append(owners * size + rows, np.arange(len(texts)) * size), return_counts=True)
-        owners, rows = np.divmod(cells, size)
-        counts[rows == _SHARED_ROW] += np.diff(words.offsets)
-        weights = counts * self.weights[rows]
-        return Bags(owners, rows, weights / np.bincount(owners, weights)[owners])
+    def per_window(self, by_text: np.ndarray) -> np.ndarray:
+        """Repeat each text's number for all its windows."""
+        return np.repeat(by_text, np.diff(self.bounds))
 
 
 class ToxicityModel(NamedTuple):
-    """About 5 MB whatever the corpus."""
+    """Each bucket's weight in the average and its vector, and the softmax over clean and toxic: 12 MB in all."""
 
-    subwords: Subwords
+    bucket_weights: np.ndarray
     embeddings: np.ndarray
     output_weights: np.ndarray
     output_bias: np.ndarray
 
-    def probabilities(self, bags: Bags, count: int) -> np.ndarray:
-        """The softmax over clean and toxic. The layer is linear, so it is applied before the averaging."""
-        logits = bags.averages(self.embeddings @ self.output_weights, count) + self.output_bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def log_odds(self, bags: Bags, by_bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of each text and of each window, given `bucket_log_odds`."""
+        windows = bags.averages(by_bucket) + np.diff(self.output_bias)
+        highest = np.maximum.reduceat(windows, bags.bounds[:-1])
+        return highest + np.log(np.add.reduceat(np.exp(windows - bags.per_window(highest)), bags.bounds[:-1])), windows
+
+    def bucket_log_odds(self) -> np.ndarray:
+        """What each vector adds to the log-odds. The layer is linear, so it may be applied before the averaging."""
+        return self.bucket_weights * (self.embeddings @ np.diff(self.output_weights)[:, 0])
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 30_000,
-    max_subwords: int = 8_192,
-    max_cells: int = 2_000_000,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_bytes: int = 12 << 20
 ) -> ToxicityModel:
-    """Learn from at most `max_examples` of `(doc_id, label)`, and from fewer if their bags exceed `max_cells`.
+    """Learn from at most `max_examples` of `(doc_id, label)`, and from fewer if their whole texts exceed `max_bytes`.
 
     Label 1 is toxic. Null labels and those of unknown documents are ignored. Without both labels, the
     model gives every text their smoothed share: 0.5 if there are none.
     """
     with scratch_scope(docs.sparkSession):
-        sample = labelled_sample(docs, labels, max_examples)
-        subwords = _telling_subwords(sample, max_subwords)
-        bags, targets = _training_bags(sample, subwords, max_cells)
-    random = np.random.default_rng(0)
-    embeddings, output_weights = np.zeros((len(subwords.weights), DIMENSIONS)), random.normal(0, 0.25, (DIMENSIONS, 2))
-    model = ToxicityModel(subwords, embeddings, output_weights, np.array([0, prior_logit(targets)]))
-    if len(np.unique(targets)) == 2:
-        _train(model, bags, targets)
-    return model
+        draw, size = F.xxhash64("doc_id", "label"), F.octet_length("text")
+        sample = labelled_sample(docs, labels, max_examples).where(size <= max_bytes)
+        draws, sizes = np.array(sorted(sample.select(draw, size).collect()), np.int64).reshape(-1, 2).T
+        if len(beyond := draws[np.cumsum(sizes) > max_bytes]):
+            sample = sample.where(draw < int(beyond[0]))
+        examples = sample.toArrow().sort_by("doc_id")
+    return train(Bags(examples["text"].combine_chunks()), examples["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`(doc_id, score)` for every row: the probability that its whole text is toxic.
+    """`(doc_id, score)` for every row: the probability that its whole text, of any length, is toxic.
 
-    Only the text counts, in any case. Null, empty and blank texts score like a text without telling
-    n-grams. Rows with a null or repeated id are scored like any other.
+    Only the text counts, in any case; other columns are ignored. Null, empty and blank texts score as one window
+    of zeros. Rows with a null or repeated id are scored like any other, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(model.subwords), *model[1:]))
+    if not model.embeddings.any():
+        return texts_of(docs).select("doc_id", F.lit(float(sigmoid(np.diff(model.output_bias))[0])).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = ToxicityModel(Subwords(*shared.value[0]), *shared.value[1:])
+        local = ToxicityModel(*shared.value)
+        by_bucket = local.bucket_log_odds()
         for chunk in chunks(batches):
-            scores = local.probabilities(local.subwords.bags(chunk["text"]), chunk.num_rows)[:, 1]
+            scores = sigmoid(local.log_odds(Bags(chunk["text"]), by_bucket)[0])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
     return over_all_cores(texts_of(docs)).mapInArrow(score, "doc_id bigint, score double")
 
 
-def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, `(word, bucket)` of all n-grams of the lower-cased words, with a space at both ends."""
-    bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.string())), _EDGE_MARKS)
-    padded = pc.binary_join_element_wise("", bare, "", " ")
+def ngram_buckets(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, `(word, bucket)` of all n-grams of the words, with a space at both ends."""
+    padded = pc.binary_join_element_wise("", vocabulary, "", " ")
     characters = np.frombuffer(byte_view(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-    word = np.repeat(np.arange(len(vocabulary)), pc.utf8_length(padded).to_numpy())
+    word = np.repeat(np.arange(len(vocabulary), dtype=np.int32), pc.utf8_length(padded).to_numpy())
     hashes = characters * _MULTIPLIER
     for length in range(2, NGRAM_LENGTHS.stop):
         hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + characters[length - 1 :]) * _MULTIPLIER
@@ -137,80 +146,40 @@ def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield word[: len(hashes)][inside], hashes[inside] >> 32 - BUCKET_BITS
 
 
-def _spread(keys: np.ndarray, values: np.ndarray, owners: np.ndarray, wanted: np.ndarray) -> tuple:
-    """Pair each owner with all values under its wanted key. The keys ascend."""
-    sizes = np.bincount(keys, minlength=wanted.max(initial=0) + 1)
-    counts = sizes[wanted]
-    cells = np.repeat(offsets_of(sizes)[wanted] - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
-    return np.repeat(owners, counts), values[cells]
-
-
-def _telling_subwords(sample: DataFrame, limit: int) -> Subwords:
-    """Give rows to the n-grams that lean most surely to either label, and weigh them by how far."""
-    clean, toxic = fold(sample, _texts_per_bucket, np.add).reshape(2, -1)
-    toxic_texts = sample.where("label = 1").count()
-    usual = (toxic_texts + 1) / (row_count(sample) + 2)
-    seen = np.flatnonzero(clean + toxic > 1)
-    total = (clean + toxic)[seen].astype(np.float64)
-    lean = np.maximum(_lean(toxic[seen], total, usual), _lean(clean[seen], total, 1 - usual))
-    best = np.argsort(-lean, kind="stable")[: min(limit, np.count_nonzero(lean > 0))]
-    row_of_bucket = np.full(_BUCKETS, _SHARED_ROW, np.min_scalar_type(limit))
-    row_of_bucket[seen[best]] = 1 + np.arange(len(best))
-    return Subwords(row_of_bucket, np.append(_WORD_WEIGHT, (lean[best] / lean.max(initial=0)) ** 2))
-
-
-def _texts_per_bucket(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """How many clean texts have an n-gram in each bucket, and then how many toxic ones."""
-    counts = np.zeros(2 * _BUCKETS, np.int32)
-    for chunk in chunks(batches, 1 << 18):
-        words = Words.of(chunk["text"])
-        found = np.sort(np.concatenate([word * _BUCKETS + bucket for word, bucket in _ngrams(words.vocabulary)]))
-        uses = np.divmod(_distinct(words.owners() << 32 | words.codes), 1 << 32)
-        owners, buckets = _spread(found >> BUCKET_BITS, found & _BUCKETS - 1, *uses)
-        cells = _distinct(owners * _BUCKETS + buckets)
-        labels = chunk["label"].to_numpy()[cells >> BUCKET_BITS]
-        np.add.at(counts, labels * _BUCKETS + (cells & _BUCKETS - 1), np.int32(1))
-    return counts
-
-
-def _lean(hits: np.ndarray, total: np.ndarray, usual: float) -> np.ndarray:
-    """How much of the way from a label's usual share to 1 its share here surely goes, by the Wilson bound."""
-    z = _CONFIDENCE
-    surely = (hits + z**2 / 2 - z * np.sqrt(hits * (total - hits) / total + z**2 / 4)) / (total + z**2)
-    return (surely - usual) / (1 - usual)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.diff(ordered, prepend=-1) != 0]
+def train(bags: Bags, labels: np.ndarray, steps: int = 50, rate: float = 0.3) -> ToxicityModel:
+    """Minimize the penalized cross-entropy of all examples at once."""
+    embeddings = np.zeros((_BUCKETS, DIMENSIONS), np.float32)
+    output_weights = np.random.default_rng(0).normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
+    if len(np.unique(labels)) < 2:
+        return ToxicityModel(np.zeros(_BUCKETS), embeddings, output_weights, np.array([0, prior_logit(labels)]))
+    output_bias = np.array([np.log(bags.bounds[-1] / len(labels)), prior_logit(labels)])
+    model = ToxicityModel(_bucket_weights(bags, labels), embeddings, output_weights, output_bias)
+    optimizer = Adam([embeddings, output_weights, output_bias])
+    for step in range(steps):
+        optimizer.step(gradients(model, bags, labels), rate * (1 - step / steps))
+    return model
 
 
-def _training_bags(sample: DataFrame, subwords: Subwords, max_cells: int) -> tuple[Bags, np.ndarray]:
-    shared = sample.sparkSession.sparkContext.broadcast(tuple(subwords))
+def _bucket_weights(bags: Bags, labels: np.ndarray) -> np.ndarray:
+    """More weight for the buckets that surely lean to toxic texts, by the Wilson bound.
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            bags = Subwords(*shared.value).bags(chunk["text"])
-            bounds = offsets_of(np.bincount(bags.texts)).astype(np.int32)
-            rows, shares = (pa.ListArray.from_arrays(bounds, cells) for cells in (bags.rows, bags.shares))
-            yield chunk.select(["doc_id", "label"]).append_column("rows", rows).append_column("shares", shares)
-
-    schema = "doc_id bigint, label int, rows array<bigint>, shares array<double>"
-    described = materialize(sample.mapInArrow(describe, schema))
-    cells = described.agg(F.sum(F.size("rows"))).first()[0] or 1
-    fitting = described.where(F.pmod(F.xxhash64("doc_id", "label"), F.lit(cells)) < max_cells)
-    examples = fitting.toArrow().sort_by("doc_id")
-    rows, shares = examples["rows"].combine_chunks(), examples["shares"].combine_chunks()
-    columns = (pc.list_parent_indices(rows), rows.flatten(), shares.flatten())
-    return Bags(*(column.to_numpy() for column in columns)), examples["label"].to_numpy()
-
-
-def _train(model: ToxicityModel, bags: Bags, labels: np.ndarray, steps: int = 150) -> None:
-    """Minimize the cross-entropy of all examples at once, over the embeddings and the softmax layer."""
-    optimizer, targets = Adam(list(model[1:]), decay=0.05), np.eye(2)[labels]
-    transposed = Bags(bags.rows, bags.texts, bags.shares)
-    for step in range(steps):
-        error = (model.probabilities(bags, len(labels)) - targets) / len(labels)
-        row_error = transposed.averages(error, len(model.embeddings))
-        gradients = [row_error @ model.output_weights.T, model.embeddings.T @ row_error, error.sum(axis=0)]
-        optimizer.step(gradients, rate=0.05 * (1 - step / steps))
+    With equal weights, any rare word would explain a toxic text as cheaply as its insult does.
+    """
+    toxic, clean, z = bags.uses(labels == 1), bags.uses(labels == 0), _CONFIDENCE
+    total, usual = np.maximum(toxic + clean, 1), (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    surely = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / total + z**2 / 4)) / (total + z**2)
+    lean = np.maximum(surely - usual, 0)
+    return _LEAST_WEIGHT + (_MOST_WEIGHT - _LEAST_WEIGHT) * np.square(lean / (lean.max() or 1))
+
+
+def gradients(model: ToxicityModel, bags: Bags, labels: np.ndarray) -> list[np.ndarray]:
+    """The gradients of the summed cross-entropy and the `PENALTY`. A window takes blame by its share of the odds."""
+    texts, windows = model.log_odds(bags, model.bucket_log_odds())
+    error = sigmoid(texts) - labels
+    by_bucket = bags.spread(bags.per_window(error) * np.exp(windows - bags.per_window(texts)))
+    by_class = np.outer(model.bucket_weights * by_bucket, [-1, 1]).astype(model.embeddings.dtype)
+    return [
+        by_class @ model.output_weights.T + PENALTY * model.embeddings,
+        model.embeddings.T @ by_class + PENALTY * model.output_weights,
+        np.array([-1, 1]) * error.sum(),
+    ]

@@ -1,9 +1,14 @@
 """The classifiers on held-out labels, on unseen spellings and on odd rows."""
 
+from itertools import batched, pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from pagesift.llm import queries
+from pagesift.llm import network, quality, queries, toxicity
+from pagesift.llm.batches import Words
 from pagesift.llm.folding import FAN_IN, fold
 from pagesift.llm.network import best_temperature, fit_network
 from pagesift.llm.quality import context_vectors, fit_quality, score_quality
@@ -26,12 +31,79 @@ def test_both_classes_are_recognized_on_held_out_documents(spark, medium_dir, qu
     assert false_alarms < 0.05 and found > 0.9
 
 
+def test_five_thousand_clean_words_neither_hide_nor_fake_toxicity(spark, medium_dir):
+    docs = queries.read(spark, medium_dir, "documents")
+    model = fit_toxicity(docs, queries.training_labels(spark, medium_dir, "toxic"))
+    held_out = docs.join(queries.read(spark, medium_dir, "labels").where(queries.held_out()), "doc_id")
+    clean = " ".join(row.text for row in held_out.where("toxic = 0").orderBy("doc_id").take(50)).split()[:5_000]
+    scores = score_toxicity(held_out.withColumn("text", F.concat_ws(" ", "text", F.lit(" ".join(clean)))), model)
+    flagged = scores.join(held_out, "doc_id").groupBy("toxic").agg(F.expr("avg(int(score >= 0.5))"))
+    (_, false_alarms), (_, found) = rows_of(flagged)
+    assert len(clean) == 5_000 and false_alarms < 0.02 and found >= 0.9
+
+
+def assert_slopes_match(parameters, gradients, loss):
+    """Each gradient's largest entries equal the slope of the loss."""
+    for parameter, gradient in zip(parameters, gradients):
+        for place in np.argsort(-np.abs(gradient), axis=None)[:3]:
+            before = loss()
+            parameter.flat[place] += 1e-6
+            assert (loss() - before) / 1e-6 == pytest.approx(gradient.flat[place], rel=1e-2)
+            parameter.flat[place] -= 1e-6
+
+
+def test_toxicity_scores_and_gradients_equal_a_word_by_word_computation():
+    random, buckets = np.random.default_rng(1), 1 << toxicity.BUCKET_BITS
+    shapes = [buckets, (buckets, toxicity.DIMENSIONS), (toxicity.DIMENSIONS, 2), 2]
+    model = toxicity.ToxicityModel(*(random.normal(0, 0.5, shape) for shape in shapes))
+    texts, labels = ["", "é", "(Bala) bala! ... kimü", prose(1, 11), prose(2, 8)], np.array([0, 1, 0, 1, 0])
+
+    def word_vector(word):
+        word = word.lower().strip("().!")
+        own = np.concatenate([found for _, found in toxicity.ngram_buckets(pa.array([word]))])
+        assert len(own) == sum(max(len(word) + 3 - length, 0) for length in toxicity.NGRAM_LENGTHS)
+        return model.bucket_weights[own] @ model.embeddings[own]
+
+    def odds(text):
+        windows = list(batched(map(word_vector, text.split()), toxicity.WINDOW_WORDS)) or [[0 * model.embeddings[0]]]
+        logits = (sum(window) / toxicity.WINDOW_WORDS @ model.output_weights + model.output_bias for window in windows)
+        return sum(np.exp(toxic - clean) for clean, toxic in logits)
+
+    def loss():
+        penalty = toxicity.PENALTY / 2 * (np.square(model.embeddings).sum() + np.square(model.output_weights).sum())
+        return penalty + sum(np.log1p(odds(text) ** (1 - 2 * label)) for text, label in zip(texts, labels))
+
+    bags = toxicity.Bags(pa.array(texts))
+    np.testing.assert_allclose(np.exp(model.log_odds(bags, model.bucket_log_odds())[0]), list(map(odds, texts)))
+    assert_slopes_match(model[1:], toxicity.gradients(model, bags, labels), loss)
+
+
+def test_quality_pooling_and_gradients_equal_a_word_by_word_computation():
+    random, texts = np.random.default_rng(1), ["a a B2 é!", prose(1, 50), "one"]
+    vectors, labels = random.normal(size=(quality._ROWS, quality.DIMENSIONS)), np.array([0, 1, 1])
+
+    def pooled(words):
+        rows = np.hstack([quality._rows(Words.of(pa.array([word]))) for word in words])
+        means, size = vectors[rows].mean(axis=1), np.log1p(len(words))
+        stutter = sum(first == second for first, second in pairwise(words)) / len(words)
+        return [*means.ravel(), *np.linalg.norm(means, axis=1), size, size - np.log1p(len(set(rows[0]))), stutter]
+
+    features = quality._pooled(pa.array(texts), vectors)
+    np.testing.assert_allclose(features, [pooled(text.split()) for text in texts], atol=1e-5)
+
+    def loss():
+        return -np.log(np.abs(1 - labels - fitted.probabilities(features))).mean()
+
+    fitted = fit_network(features, labels, steps=3)
+    assert_slopes_match(fitted[2:6], network._gradients(fitted, features, labels), loss)
+
+
 def test_unseen_misspellings_are_caught_also_in_long_texts(spark):
     # "Snarfwizzle" is an insult made up for the test, and the spellings below are corrupted on purpose.
     rows = [(doc_id, prose(doc_id, 40) + " snarfwizzle" * (doc_id % 5 == 0)) for doc_id in range(300)]
     model = fit_toxicity(documents(spark, rows), labels_of(spark, [(own, int(own % 5 == 0)) for own, _ in rows]))
     endings = [" SNARFWIZZEL!", " snarffwizzle", " sn4rfwizzle", ""]
-    unseen = [*(prose(900, 40) + ending for ending in endings), prose(901, 300) + " snarfwizzle"]
+    unseen = [*(prose(900, 40) + ending for ending in endings), prose(901, 20_000) + " snarfwizzle"]
     scores = rows_of(score_toxicity(documents(spark, list(enumerate(unseen))), model))
     assert [score >= 0.5 for _, score in scores] == [True, True, True, False, True]
 
@@ -75,8 +147,8 @@ def test_folding_merges_more_partitions_than_one_task_takes(spark):
 def test_the_network_learns_what_no_linear_model_can():
     points = np.random.default_rng(0).normal(size=(2_000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)
-    network = fit_network(points[:1_500], labels[:1_500])
-    assert np.mean((network.probabilities(points[1_500:]) > 0.5) == labels[1_500:]) > 0.95
+    fitted = fit_network(points[:1_500], labels[:1_500])
+    assert np.mean((fitted.probabilities(points[1_500:]) > 0.5) == labels[1_500:]) > 0.95
 
 
 def test_the_temperature_undoes_overconfidence():
