@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, through histograms of the scores.
 
-Queries and candidates are cut into blocks, and each pair of blocks is a tile that one task scores by
-a matrix product. Scores never leave their tile. Each pass sums the tiles' histograms and narrows every
-query's range to the bin that holds its kth score, until that score is known. A last pass keeps what
-reaches it.
+Candidates are cut into blocks and placed once. Blocks of queries stream past each, and every such pair is
+a tile that is scored by a matrix product. Scores never leave their tile. Each pass sums the tiles'
+histograms and narrows every query's range to the bin that holds its kth score, until that score is known.
+A last pass keeps what reaches it.
 """
 
 import math
@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.llm.documents import unique_rows
-from pagesift.sources.scratch import materialize, release, row_count
+from pagesift.operators.lanes import stream_past
+from pagesift.operators.partitioning import task_count
+from pagesift.sources.scratch import materialize, materialize_in_buckets, release, row_count
 
 _MAX_SCORE = 2**62 - 1
 _EXACT_IN_DOUBLES = 2.0**52
@@ -42,7 +44,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, bins: int = 1024, b
 
     Both inputs are `(vec_id, vector)` as `quantize` returns them. A query never finds the candidate
     with its own id, and ties go to the smaller id. Short vectors count as padded with zeros. Without
-    queries or candidates the result is empty. A score beyond 62 bits raises an error.
+    queries or candidates the result is empty. Other columns are ignored. A score beyond 62 bits raises an error.
     """
     candidates = materialize(candidates.select("vec_id", "vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
@@ -65,39 +67,34 @@ class _Tiles:
     """The grid of query blocks by candidate blocks."""
 
     def __init__(self, candidates: DataFrame, query_count: int, block_rows: int):
-        cores = candidates.sparkSession.sparkContext.defaultParallelism
+        spark = candidates.sparkSession
         self._height = max(1, math.ceil(query_count / block_rows))
-        self._width = max(math.ceil(row_count(candidates) / block_rows), math.ceil(cores / self._height))
-        self._candidates = candidates.withColumns(
-            {"row": self._each(self._height), "column": self._one("vec_id", self._width)}
-        )
+        self._width = max(math.ceil(row_count(candidates) / block_rows), spark.sparkContext.defaultParallelism)
+        self._buckets = min(self._width, task_count(spark))
+        in_blocks = candidates.withColumn("column", self._one("vec_id", self._width))
+        self._candidates = materialize_in_buckets(in_blocks, "column", self._buckets)
 
     @staticmethod
     def _one(key: str, blocks: int) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
-    @staticmethod
-    def _each(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
     def apply(self, queries: DataFrame, reduce_scores: Callable, columns: tuple[str, ...]) -> DataFrame:
         """Score every tile, and return the bigint columns that `reduce_scores` makes of its score matrices."""
 
-        def score_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            parts = [[np.zeros(0, np.int64)] * len(columns)]
-            parts += (reduce_scores(*scored) for scored in _scores(asked, offered))
-            return pa.table([np.concatenate(column) for column in zip(*parts)], names=columns)
+        def score_tiles(offered: pa.Table, lanes: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+            for asked in lanes:
+                parts = [reduce_scores(*scored) for scored in _scores(asked, offered)]
+                yield pa.record_batch([np.concatenate(column) for column in zip(*parts)], names=columns)
 
-        placed = queries.withColumns({"row": self._one("query_id", self._height), "column": self._each(self._width)})
-        paired = placed.groupBy("row", "column").cogroup(self._candidates.groupBy("row", "column"))
-        return paired.applyInArrow(score_tile, ", ".join(f"{name} bigint" for name in columns))
+        every_column = F.explode(F.sequence(F.lit(0), F.lit(self._width - 1)))
+        moving = queries.withColumns({"lane": self._one("query_id", self._height), "column": every_column})
+        schema = ", ".join(f"{name} bigint" for name in columns)
+        return stream_past(self._candidates, "column", self._buckets, moving, score_tiles, schema)
 
 
 def _scores(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """For a few queries at a time: their state, the candidates' ids in ascending order, and the scores."""
-    if not queries.num_rows or not candidates.num_rows:
-        return
-    candidates = candidates.sort_by("vec_id")
+    candidates = candidates.select(["vec_id", "vector"]).sort_by("vec_id")
     width = min(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (queries, candidates))
     vec_ids, right = candidates["vec_id"].to_numpy(), _matrix(candidates, width).T
     right_doubles, step = right.astype(np.float64), max(1, _SCORES_AT_ONCE // max(len(vec_ids), 1024))

@@ -9,6 +9,7 @@ from pagesift.llm import queries, queries_sql
 from pagesift.llm.vector_search import quantize, top_k
 from tests.comparing import assert_equals_sql, rows_of
 from tests.llm.corpora import table, with_clashing_columns
+from tests.scans import executed_steps
 
 
 def vectors_of(spark, rows):
@@ -27,6 +28,14 @@ def test_sample_equals_its_statement(spark, small_dir):
     assert_equals_sql(queries.nearest_vectors(spark, small_dir), queries_sql.NEAREST_VECTORS, small_dir)
 
 
+def test_no_pass_shuffles_the_candidates(spark):
+    vectors = spark.range(200).selectExpr("id AS vec_id", "array(id % 7, id % 11) AS vector")
+    found = top_k(vectors.where("vec_id % 50 = 0"), vectors, k=2, block_rows=16)
+    shuffled = [str(step.output()) for step in executed_steps(found) if step.nodeName() == "Exchange"]
+    assert any("vector" in columns for columns in shuffled)
+    assert not any("vector" in columns and "vec_id" in columns for columns in shuffled)
+
+
 def test_many_tiles_ties_and_odd_vectors(spark):
     usable = list(enumerate(np.random.default_rng(1).normal(size=(40, 3)).tolist(), -10))
     usable += [*((vec_id, [0.5, -0.25, 1.0]) for vec_id in range(30, 55)), (60, [0.0] * 3), (61, []), (62, [1.0] * 5)]
