@@ -3,7 +3,8 @@
 Two suffixes can share a prefix of `window` bytes only if their segments share an anchor (see
 `windows`). So the corpus's suffix order is never needed in one piece: the distinct segments are dealt
 by anchor into collections of bounded size, and each task builds the transform and common prefixes of
-one collection. Copies of a segment are counted beforehand and enter once.
+one collection. Copies of a segment are counted beforehand and enter once. An anchor with too many
+segments for a collection is lengthened until they fit.
 """
 
 import math
@@ -19,7 +20,7 @@ from pagesift.llm.collection_bwt import build_transform, longest_repeats
 from pagesift.llm.documents import unique_texts
 from pagesift.llm.windows import shared_segments, with_content
 from pagesift.sources.files import Folder
-from pagesift.sources.scratch import materialize, row_count, scratch_path, scratch_step
+from pagesift.sources.scratch import materialize, scratch_path, scratch_step
 
 # In a collection an anchor is abbreviated to this byte, which UTF-8 never uses, and three more that number it.
 _ANCHOR_MARK = 0xFE
@@ -33,6 +34,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, **limits: int) -> DataFra
     document or another. No copy is spared, overlapping occurrences count, and matches never cross
     documents. `kept` is binary, because a run may end inside a character. Null and short texts lose
     nothing. Rows without an id are left out, and of those that share one the greatest text counts.
+    Texts of any length are searched whole, other columns are ignored, and no rows give no rows.
     `limits` go to `repeated_spans`.
     """
     texts = unique_texts(docs)
@@ -48,31 +50,68 @@ def repeated_spans(
     """Stored, possibly overlapping `(doc_id, start, end)` that cover exactly the repeated windows of unique texts.
 
     A task takes about `collection_strings` segments. An anchor with over `anchor_strings` distinct ones
-    is split into its single windows, which are counted instead. Neither limit affects the result.
+    is replaced by longer anchors. Neither limit affects the result.
     """
-    anchor = (window + 1) // 2
+    anchor = reach = (window + 1) // 2
     with scratch_step(texts.sparkSession) as keep:
-        shared = shared_segments(texts, byte_view, window, anchor)
-        variants = materialize(with_content(_variants(shared), texts, F.col("text").cast("binary"), F.substring))
-        unique = variants.where("copies = 1").select("doc_id", "start")
-        copied = shared.join(unique, ["doc_id", "start"], "left_anti")
-        copied = copied.selectExpr("doc_id", "start", "start + length AS end")
-        crowded = F.col("variants") > anchor_strings
-        collections = math.ceil(row_count(variants) / collection_strings)
-        indexed = _repeats_by_transform(variants.where(~crowded), collections, window, anchor)
-        return keep(copied.union(indexed).union(_repeats_by_count(variants.where(crowded), window)))
-
-
-def _variants(shared: DataFrame) -> DataFrame:
+        shared = shared_segments(texts, byte_view, window, anchor, sealed=True)
+        places = _variants(shared.where("mixed").withColumn("copies", F.lit(1)))
+        variants = materialize(with_content(places, texts, F.col("text").cast("binary"), F.substring))
+        copied, crowded = _copied(shared, variants), F.col("variants") > anchor_strings
+        variants = variants.withColumn("long_lead", F.col("lead"))
+        fitting = variants.limit(0)
+        while reach < window and not variants.where(crowded).isEmpty():
+            fitting, growth = fitting.unionByName(variants.where(~crowded)), (window - reach + 1) // 2
+            halves = _halves(variants.where(crowded), window, reach, growth)
+            variants, reach = materialize(_variants(halves, "long_lead", "content")), reach + growth
+            copied = copied.union(_copied(halves, variants))
+        indexed = _repeats_by_transform(fitting.unionByName(variants), collection_strings, window, anchor)
+        return keep(copied.union(indexed))
+
+
+def _variants(segments: DataFrame, *kept: str) -> DataFrame:
     """One place for each distinct segment of the anchors that still hold an undecided one: a segment without a copy."""
-    place = F.min(F.struct("doc_id", "start", "length", "lead")).alias("place")
-    distinct = materialize(shared.where("mixed").groupBy("anchor", "digest").agg(F.count("*").alias("copies"), place))
+    place = F.min(F.struct("doc_id", "start", "length", "lead", *kept)).alias("place")
+    distinct = materialize(segments.groupBy("anchor", "digest", "seal").agg(F.sum("copies").alias("copies"), place))
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
     undecided = materialize(anchors.where("fewest = 1"))
     return distinct.join(undecided, "anchor").select("anchor", "variants", "copies", "place.*")
 
 
-def _repeats_by_transform(variants: DataFrame, collections: int, window: int, anchor: int) -> DataFrame:
+def _copied(segments: DataFrame, variants: DataFrame) -> DataFrame:
+    """The spans of the segments that have a copy."""
+    unique = variants.where("copies = 1").select("doc_id", "start")
+    repeated = segments.join(unique, ["doc_id", "start"], "left_anti")
+    return repeated.selectExpr("doc_id", "start", "start + length AS end")
+
+
+def _halves(variants: DataFrame, window: int, reach: int, growth: int) -> DataFrame:
+    """Split segments whose anchor has `reach` bytes at `long_lead` into two with anchors that are `growth` longer.
+
+    A window has that many bytes before its anchor, or else after it. Equal windows choose the same side.
+    """
+    last = f"length - {window}"
+    sides = f"""inline(array(
+        named_struct('first', 0, 'last', least(long_lead - {growth}, {last}), 'begin', long_lead - {growth}),
+        named_struct('first', greatest(long_lead - {growth} + 1, 0), 'last', {last}, 'begin', long_lead)))"""
+    halves = (
+        variants.selectExpr("*", sides)
+        .where("first <= last")
+        .selectExpr(
+            f"xxhash64(substring(content, begin + 1, {reach + growth})) AS anchor",
+            f"substring(content, first + 1, last - first + {window}) AS content",
+            "copies",
+            "doc_id",
+            "start + first AS start",
+            f"last - first + {window} AS length",
+            "lead - first AS lead",
+            "begin - first AS long_lead",
+        )
+    )
+    return halves.withColumns({"digest": F.xxhash64("content"), "seal": F.sha2("content", 256)})
+
+
+def _repeats_by_transform(variants: DataFrame, collection_strings: int, window: int, anchor: int) -> DataFrame:
     spark = variants.sparkSession
     folder_uri = Folder(spark, scratch_path(spark, "transforms")).task_uri()
 
@@ -88,8 +127,9 @@ def _repeats_by_transform(variants: DataFrame, collections: int, window: int, an
             {"doc_id": segments["doc_id"].take(owners), "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
         )
 
-    count = max(collections, spark.sparkContext.defaultParallelism)
-    dealt = variants.withColumn("collection", F.pmod(F.xxhash64("anchor"), F.lit(count)))
+    count = max(math.ceil(variants.count() / collection_strings), spark.sparkContext.defaultParallelism)
+    collection = F.pmod(F.xxhash64("anchor"), F.lit(count)).cast("int")
+    dealt = variants.withColumn("collection", collection).repartitionById(count, "collection")
     return dealt.groupBy("collection").applyInArrow(search, "doc_id bigint, start int, end int")
 
 
@@ -104,15 +144,6 @@ def _abbreviated(segments: list[bytes], leads: list[int], anchor: int) -> tuple[
     return np.frombuffer(b"".join(strings), np.uint8), offsets_of([len(string) for string in strings])
 
 
-def _repeats_by_count(variants: DataFrame, window: int) -> DataFrame:
-    shifted = variants.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
-    digest = f"unhex(md5(substring(content, shift + 1, {window}))) AS digest"
-    windows = shifted.selectExpr("doc_id", "start + shift AS start", "copies", digest)
-    counted = windows.groupBy("digest").agg(F.sum("copies").alias("uses"))
-    repeated = materialize(counted.where("uses > 1").select("digest"))
-    return windows.join(repeated, "digest").selectExpr("doc_id", "start", f"start + {window} AS end")
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
     for chunk in chunks(batches):

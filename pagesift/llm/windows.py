@@ -6,6 +6,7 @@ so a window can only repeat in a segment whose anchor belongs to another segment
 """
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +22,27 @@ type Symbolizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _TILE = 1 << 15
 
 
-def shared_segments(texts: DataFrame, symbols_of: Symbolizer, window: int, anchor: int) -> DataFrame:
+def shared_segments(
+    texts: DataFrame, symbols_of: Symbolizer, window: int, anchor: int, sealed: bool = False
+) -> DataFrame:
     """The stored segments whose anchor occurs again: `(anchor, doc_id, start, length, lead, digest, mixed)`.
 
     `symbols_of` gives the concatenated symbols of some texts and the bounds of each. `lead` counts the
     symbols before the anchor, and `digest` hashes the segment. Unless `mixed`, all segments of the
-    anchor are equal, so that each of their windows repeats.
+    anchor are equal, so that each of their windows repeats. Crafted text can make digests collide. With `sealed`,
+    segments also get a cryptographic `seal`, and are equal only if both hashes are.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(window, anchor)
+        segmenter = Segmenter(window, anchor, sealed)
         for chunk in chunks(batches):
             if tiles := list(segmenter.segments(*symbols_of(chunk["text"]), chunk["doc_id"].to_numpy())):
                 yield pa.concat_batches(tiles)
 
-    schema = "doc_id bigint, start int, length int, lead int, anchor bigint, digest bigint"
+    schema = "doc_id bigint, start int, length int, lead int, anchor bigint, digest bigint" + ", seal bigint" * sealed
     with scratch_step(texts.sparkSession) as keep:
         segments = materialize(over_all_cores(texts).mapInArrow(find, schema))
-        mixed = F.expr("min(digest) < max(digest) AS mixed")
+        mixed = F.expr("min(digest) < max(digest)" + " OR min(seal) < max(seal)" * sealed).alias("mixed")
         anchors = segments.groupBy("anchor").agg(F.count("*").alias("uses"), mixed)
         # Stored, so that the join has a plain shuffle on both sides and Spark can split its hot anchors.
         repeated = materialize(anchors.where("uses > 1").drop("uses"))
@@ -60,8 +64,8 @@ def with_content(places: DataFrame, texts: DataFrame, whole: Column, part: Calla
 class Segmenter:
     """Cuts symbols into segments, a tile at a time. Prefix sums give the polynomial hash of any stretch."""
 
-    def __init__(self, window: int, anchor: int):
-        self._window, self._anchor = window, anchor
+    def __init__(self, window: int, anchor: int, sealed: bool = False):
+        self._window, self._anchor, self._sealed = window, anchor, sealed
         size = _TILE + window
         self._positions = np.arange(size, dtype=np.uint64)
         self._position_mask = np.uint64((1 << size.bit_length()) - 1)
@@ -96,6 +100,7 @@ class Segmenter:
                     "anchor": stretches[anchors].view(np.int64),
                     "digest": ((sums[ends] - sums[starts]) * self._inverses[starts]).view(np.int64),
                 }
+                | ({"seal": _seals(tile, starts, ends)} if self._sealed else {})
             )
 
     def _lowest_in_each_window(self, stretches: np.ndarray) -> np.ndarray:
@@ -106,3 +111,9 @@ class Segmenter:
             step = min(reach, span - reach)
             lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
         return lowest
+
+
+def _seals(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    data, bounds = symbols.data, zip(starts.tolist(), ends.tolist())
+    seals = [blake2b(data[start:end], digest_size=8).digest() for start, end in bounds]
+    return np.frombuffer(b"".join(seals), np.int64)
