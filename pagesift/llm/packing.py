@@ -57,7 +57,8 @@ def pack_documents(
     counts the document's ids before the piece, and `offset` the sequence's. `token_ids` holds
     little-endian unsigned 32-bit integers. Sequence ids rise with `doc_id`, with a gap after each
     shard. Every row is packed: null ids first, and rows that share an id in the order of their texts.
-    The result does not depend on how the input is partitioned.
+    The result does not depend on how the input is partitioned. Texts of any length are packed whole,
+    other columns are ignored, and no rows give no rows.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     tokenizer = share_tokenizer(spark, tokenizer_path)

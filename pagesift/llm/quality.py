@@ -74,8 +74,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000)
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`(doc_id, score)` for every row: the probability that its whole text is good.
 
-    Only the text counts. Null, empty and blank texts get the score of the zero vector. Rows with a null or
-    repeated id are scored like any other.
+    Other columns are ignored. Null, empty and blank texts get the score of the zero vector. Rows with a null or
+    repeated id are scored like any other. Texts of any length are pooled whole, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.vectors)
     network = model.network

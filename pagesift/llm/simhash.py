@@ -33,7 +33,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
 
     Fingerprints link if they differ in at most `max_distance` bits. Null, empty and blank texts have
     fingerprint 0 and link like any other. Rows without an id are left out, and of those that share one
-    the greatest text counts. Documents with equal fingerprints are searched as one.
+    the greatest text counts. Documents with equal fingerprints are searched as one. Texts of any length
+    are read whole, other columns are ignored, and no rows give no rows.
     """
     with scratch_step(docs.sparkSession) as keep:
         printed = keep(fingerprints(unique_texts(docs), shingle_words))

@@ -30,6 +30,7 @@ def cut_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules(), passa
     cut stays exactly as it was, a null too; one that loses all its words becomes empty. Other columns
     pass through, unless they bear the name of a new one. Rows without an id are left out, and of those
     that share one the greatest stays. With `passage_words=None`, only paragraphs are cut.
+    Texts of any length are searched whole, and no rows give no rows.
     """
     docs = unique_rows(docs.drop("removed_words", "removed_paragraphs"))
     texts = texts_of(docs)

@@ -56,6 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, table: Leng
     """`(doc_id, n_bytes, n_tokens)` for every row, as the tokenizer counts without adding special tokens.
 
     A null or empty text has no tokens. Rows with a null or repeated id are counted like any other.
+    Texts of any length are counted whole, other columns are ignored, and no rows give no rows.
     `table` affects only the speed: pass one from `frequent_lengths` for the same tokenizer to save a scan.
     """
     spark = docs.sparkSession

@@ -1,6 +1,9 @@
 """Each stage of the corpus pipeline acts on what the one before kept."""
 
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -9,7 +12,7 @@ from pagesift.llm.pretokens import default_tokenizer_path
 from pagesift.llm.queries import read
 from pagesift.sources.scratch import materialize
 from tests.comparing import rows_of
-from tests.llm.corpora import odd_rows, table, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, table, with_clashing_columns
 
 
 def test_each_stage_removes_its_own_cases_and_packing_returns_the_rest(spark, tiny_dir):
@@ -42,6 +45,25 @@ def test_each_stage_removes_its_own_cases_and_packing_returns_the_rest(spark, ti
     assert Tokenizer.from_file(default_tokenizer_path()).decode(ids[:-1]) == cleaned.text
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_takes_odd_rows(spark, tiny_dir, name, stage):
+    rows = odd_rows(2000)
+    docs = documents(spark, rows)
+    result = stage(spark, docs, tiny_dir)
+    expected = dict(rows[:6])
+    if name == "packing":
+        tokenizer = Tokenizer.from_file(default_tokenizer_path())
+        lengths = Counter()
+        for doc_id, text in rows:
+            lengths[doc_id] += len(tokenizer.encode(text or "").ids) + 1
+        assert dict(rows_of(result.groupBy("doc_id").sum("length"))) == lengths
+        return
+    if name == "simhash_near_dedup":
+        # Texts without words are all alike.
+        del expected[2001], expected[2002]
+    assert result.dtypes == docs.dtypes and rows_of(result, "doc_id", "text") == list(expected.items())
+
+
 def test_no_documents_give_no_sequences(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read(spark, tiny_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
