@@ -26,9 +26,6 @@ from pagesift.llm.html_articles import Block, TemplateRules, article_blocks, tem
 from pagesift.llm.html_blocks import FURNITURE, LINKS, BlockReader
 from pagesift.operators.joins import lookup_side
 
-_OPENING_TOKENS = 5
-_ANYWHERE = 1 << 62
-
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PARSED = (
     "host bigint, page_id bigint, url string, texts binary, kinds array<int>, flags array<tinyint>, depths array<int>"
@@ -88,7 +85,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 {name: some[name] for name in ("host", "page_id", "url")}
                 | {
-                    "texts": [zlib.compress("\n".join(blocks.texts).encode(), 1) for blocks in parsed],
+                    "texts": [zlib.compress("\n".join(blocks.texts).encode()) for blocks in parsed],
                     "kinds": pa.array([blocks.kinds for blocks in parsed], pa.list_(pa.int32())),
                     "flags": pa.array([blocks.flags for blocks in parsed], pa.list_(pa.int8())),
                     "depths": pa.array([blocks.shared_depths for blocks in parsed], pa.list_(pa.int32())),
@@ -126,16 +123,20 @@ class _Stream:
         counts[at_edges[(at_edges >= 0) & (at_edges < len(hashes))]] = True
         return hashes, counts & (self.page_of[: len(hashes)] == self.page_of[window - 1 :])
 
-    def places(self) -> tuple[np.ndarray, np.ndarray]:
-        """The blocks that may be text, and hashes of each one's opening: alone, and with its place from either end."""
+    def places(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The blocks that may be text, a hash of each one's opening, and two of that with its place from either end.
+
+        The opening of a block that fills a window is its first substring.
+        """
         may_be_text = self.flags & (FURNITURE | LINKS) == 0
         blocks, before = np.flatnonzero(may_be_text), offsets_of(may_be_text)
         first, last = self.block_tokens[blocks], self.block_tokens[blocks + 1] - 1
+        openings = np.zeros(len(blocks), np.uint64)
+        for step in range(window):
+            openings = (openings + self._hashes[np.minimum(first + step, last)]) * MULTIPLIER
         ends = self.page_blocks[self.page_of[first] + np.array([[0], [1]])]
-        hashes = np.vstack([np.full(len(blocks), _ANYWHERE), before[blocks] - before[ends]]).view(np.uint64)
-        for step in range(_OPENING_TOKENS):
-            hashes = hashes * MULTIPLIER + self._hashes[np.minimum(first + step, last)]
-        return blocks, hashes.view(np.int64) ^ self._host
+        placed = (openings + (before[blocks] - before[ends]).view(np.uint64)) * MULTIPLIER
+        return blocks, openings.view(np.int64) ^ self._host, placed.view(np.int64) ^ self._host
 
 
 def _page_counts(shard: pa.Table, rules: TemplateRules) -> pa.Table:
@@ -146,12 +147,15 @@ def _page_counts(shard: pa.Table, rules: TemplateRules) -> pa.Table:
     suffixes, ranks = suffixes[counted[suffixes]], ranks[counted[suffixes]]
     opens_interval = np.diff(ranks, prepend=-1) != 0
     another_page = opens_interval | (np.diff(stream.page_of[suffixes], prepend=-1) != 0)
-    places, place_pages = np.unique(stream.places()[1], return_counts=True)
+    blocks, openings, placed = stream.places(rules.window)
+    short_openings = openings[np.diff(stream.block_tokens)[blocks] < rules.window]
+    places, place_pages = np.unique(np.append(short_openings, placed), return_counts=True)
 
     keys = np.concatenate([substrings[suffixes[opens_interval]], places])
     pages = np.concatenate([np.bincount(np.cumsum(opens_interval)[another_page] - 1), place_pages]).astype(np.int32)
-    told = (pages > 1) | shard["shards"][0].is_valid
-    return pa.table({"shard": pa.repeat(shard["shard"][0], told.sum()), "substring": keys[told], "pages": pages[told]})
+    told = np.flatnonzero((pages > 1) | shard["shards"][0].is_valid)
+    told = told[np.argsort(keys[told])]
+    return pa.table({"shard": pa.repeat(shard["shard"][0], len(told)), "substring": keys[told], "pages": pages[told]})
 
 
 def _block_spread(stream: _Stream, template: pa.Table, rules: TemplateRules) -> tuple[np.ndarray, np.ndarray]:
@@ -172,8 +176,8 @@ def _block_spread(stream: _Stream, template: pa.Table, rules: TemplateRules) ->
     ascending = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 40 | spread) & (1 << 40) - 1
     block_pages = ascending[stream.block_tokens[1:] - np.ceil(rules.block_coverage * sizes).astype(np.int64)]
 
-    in_place, (blocks, places) = np.zeros(len(sizes)), stream.places()
-    in_place[blocks] = pages_with(places[1:]).max(axis=0) / np.maximum(pages_with(places[0]), block_pages[blocks])
+    in_place, (blocks, openings, placed) = np.zeros(len(sizes)), stream.places(rules.window)
+    in_place[blocks] = pages_with(placed).max(axis=0) / np.maximum(pages_with(openings), block_pages[blocks])
     return block_pages, in_place
 
 

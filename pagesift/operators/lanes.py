@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagesift.operators.partitioning import is_hash_partitioned
+
 _PLACED = -1
-_KEEP_BUCKETS = ("spark.sql.sources.bucketing.enabled", "spark.sql.unionOutputPartitioning")
 
 Meeting = Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.RecordBatch]]
 
@@ -38,7 +39,8 @@ def stream_past(
     # alias has taken the table's name off the key.
     staying = placed.withColumns({key: F.col(key).alias(key), "lane": F.lit(_PLACED)})
     both = staying.unionByName(moving.repartition(buckets, key), allowMissingColumns=True)
-    if not all(both.sparkSession.conf.get(setting).lower() == "true" for setting in _KEEP_BUCKETS):
+    # Where it does not, the shuffle has to come before the sort, or it would undo the order.
+    if not is_hash_partitioned(both):
         both = both.repartition(buckets, key)
     return both.sortWithinPartitions(key, "lane").groupBy(key).applyInArrow(run, schema)
 

@@ -19,6 +19,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_hash_partitioned(frame: DataFrame) -> bool:
+    """Whether the planner knows a DataFrame's rows to be dealt out by a hash."""
+    return frame._jdf.queryExecution().sparkPlan().outputPartitioning().toString().startswith("hashpartitioning")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step gets that must not be coalesced: the session's shuffle partitions, or its cores."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
