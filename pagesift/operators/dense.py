@@ -36,6 +36,13 @@ def squared_length(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
 
 
+def cosine(vector: Column | str, other: Column | str) -> Column:
+    """The cosine between two vectors; null if one is all zeros."""
+    products = F.zip_with(vector, other, lambda left, right: left * right)
+    dot = F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
+    return F.try_divide(dot, F.sqrt(squared_length(vector) * squared_length(other)))
+
+
 def vector_of(element: str, places: Iterable[int]) -> Column:
     """An array of one SQL expression for each place, which `{0}` stands for."""
     return F.expr("array(" + ", ".join(element.format(place) for place in places) + ")")

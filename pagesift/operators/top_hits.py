@@ -44,6 +44,18 @@ def counted_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, sc
     return best.join(counts, "query_id")
 
 
+def hits_reaching(weights: DataFrame, vectors: DataFrame, floors: DataFrame, scorer: Scorer = COSINE) -> DataFrame:
+    """`(query_id, doc_id, score)` of all hits that reach their query's `floor`, or of all if it has none."""
+    floors = materialize(floors)
+    if matching_multiplies(weights, vectors):
+        postings, probes = _asked_postings(weights, vectors, scorer)
+        scores = _score_candidates(_able_to_reach(postings, probes, floors, _COMMON_PAGES_PER_PLACE), postings, probes)
+    else:
+        scores = score_hits(weights, vectors, scorer)
+    reaches = F.col("floor").isNull() | (F.col("score") >= F.col("floor") - _TIE_MARGIN)
+    return balanced_join(scores, floors, "query_id", "left", costly=True).where(reaches).drop("floor")
+
+
 def strongest_postings(weights: DataFrame, depth: int, scorer: Scorer = COSINE) -> DataFrame:
     """Each term's `depth` cells of greatest impact, also known as its champion list."""
     return top_rows(weights, ["term"], [F.expr(scorer.impact).desc(), F.asc("doc_id")], depth).drop("rank")
@@ -56,25 +68,37 @@ def champion_top_hits(
 
     A page that is fair for several words but a champion of none is missed.
     """
-    return _best_candidates(match_terms(champions, vectors), weights, vectors, limit, scorer)
+    return best_of(_score_candidates(match_terms(champions, vectors), weights, vectors, scorer), limit)
 
 
 def pruned_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, scorer: Scorer = COSINE) -> DataFrame:
     """Exactly the best hits, without matching every query to every page of its common words.
 
-    The champions alone give a floor under each query's last listed score. A page that has none of
-    the query's rare words can reach that floor only if one of its `c` common words adds at least
-    `floor / c`. So a common word needs only its postings above that cut, and these are found by an
-    equi-join on the term and the impact's order of magnitude.
+    The champions alone give a floor under each query's last listed score.
     """
+    postings, probes = _asked_postings(weights, vectors, scorer)
+    partial = score_hits(materialize(strongest_postings(postings, limit, _PRECOMPUTED)), probes, _PRECOMPUTED)
+    floors = best_of(partial, limit).where(F.col("rank") == limit).select("query_id", F.col("score").alias("floor"))
+    candidates = _able_to_reach(postings, probes, floors, limit * _COMMON_PAGES_PER_PLACE)
+    return best_of(_score_candidates(candidates, postings, probes), limit)
+
+
+def _asked_postings(weights: DataFrame, vectors: DataFrame, scorer: Scorer) -> tuple[DataFrame, DataFrame]:
+    """The stored `impact` of each cell of a query word, and the stored `factor` of each such word."""
     probes = materialize(vectors.select("query_id", "term", F.expr(scorer.factor).alias("factor")))
     asked = balanced_join(weights, probes.select("term").distinct(), "term", "left_semi")
-    postings = materialize(asked.select("term", "doc_id", F.expr(scorer.impact).alias("impact")))
+    return materialize(asked.select("term", "doc_id", F.expr(scorer.impact).alias("impact"))), probes
 
-    partial = score_hits(materialize(strongest_postings(postings, limit, _PRECOMPUTED)), probes, _PRECOMPUTED)
-    floors = best_of(partial, limit).where(F.col("rank") == limit).select("query_id", F.col("score").alias("floor"))
+
+def _able_to_reach(postings: DataFrame, probes: DataFrame, floors: DataFrame, rare_pages: int) -> DataFrame:
+    """At least the pages whose score reaches their query's floor. A word on over `rare_pages` is common.
+
+    A page that has none of the query's rare words can reach the floor only if one of its `c` common words
+    adds at least `floor / c`. So a common word needs only its postings above that cut, and these are found
+    by an equi-join on the term and the impact's order of magnitude.
+    """
     lists = postings.groupBy("term").agg(
-        (F.count("*") > limit * _COMMON_PAGES_PER_PLACE).alias("common"),
+        (F.count("*") > rare_pages).alias("common"),
         F.min("impact").alias("weakest"),
         F.max("impact").alias("strongest"),
     )
@@ -89,13 +113,14 @@ def pruned_top_hits(weights: DataFrame, vectors: DataFrame, limit: int = 10, sco
         .select("query_id", "term", "cut", F.explode(F.sequence(_level("cut"), _level("strongest"))).alias("level"))
     )
     candidates = balanced_join(postings.withColumn("level", _level("impact")), ranges, ["term", "level"])
-    return _best_candidates(candidates.where("impact >= cut"), postings, probes, limit, _PRECOMPUTED)
+    return candidates.where("impact >= cut")
 
 
-def _best_candidates(found: DataFrame, weights: DataFrame, vectors: DataFrame, limit: int, scorer: Scorer) -> DataFrame:
-    """Score the pages that were found for each query over all its words, and keep the best."""
-    matches = match_pairs(found.select("query_id", "doc_id").distinct(), weights, vectors)
-    return best_of(sum_scores(matches, scorer), limit)
+def _score_candidates(
+    found: DataFrame, weights: DataFrame, vectors: DataFrame, scorer: Scorer = _PRECOMPUTED
+) -> DataFrame:
+    """Score the pages that were found for each query over all its words."""
+    return sum_scores(match_pairs(found.select("query_id", "doc_id").distinct(), weights, vectors), scorer)
 
 
 def _level(impact: str) -> Column:

@@ -175,6 +175,8 @@ def test_semantic_search_finds_graded_pages_that_share_no_word(spark, medium_dir
     relevant = set(sql_rows(statement(BATCH_RANKING, GAINS, select=select), medium_dir))
     found = relevant.intersection(rows_of(learning.semantic_search(spark, medium_dir), "query_id", "doc_id"))
     assert len(found) >= 0.2 * len(relevant)
+    held_out = {pair for pair in relevant if pair[0] % 5 == 0}
+    assert len(found & held_out) >= 0.2 * len(held_out)
 
 
 def test_models_raise_instead_of_stopping_short(spark, planted_dir, monkeypatch):
@@ -210,7 +212,9 @@ def test_nearest_vectors_against_all_pairs_with_a_third_of_them_equal(spark, siz
     cosines = points @ points.T
     np.fill_diagonal(cosines, -1)
     third_best = np.sort(cosines, axis=1)[:, -3]
-    found = nearest_vectors(frame, 8, 3).collect()
+    near = nearest_vectors(frame, 8, 3)
+    found = near.partners.collect()
     assert len(found) == 3 * len(points)
     assert all(row.similarity == pytest.approx(cosines[row.key, row.partner_key]) for row in found)
-    assert np.mean([row.similarity >= third_best[row.key] - 1e-9 for row in found]) >= 0.95
+    recall = np.mean([row.similarity >= third_best[row.key] - 1e-9 for row in found])
+    assert recall >= 0.95 and near.recall.first().recall == pytest.approx(recall, abs=0.03)
