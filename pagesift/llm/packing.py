@@ -1,11 +1,12 @@
 """Packing documents into training sequences without changing their order.
 
 Documents are laid end to end by id. Dynamic programming chooses where the sequences end, so that the
-padding plus the penalties for cutting inside documents is least. The corpus is divided into shards of
-consecutive ids that are packed independently, which costs about half a sequence of padding each.
+padding plus the penalties for cutting inside documents is least. A sequence is padded to the capacity,
+unless its length is a power of two. The corpus is divided into shards of consecutive ids that are packed
+independently, which costs less than one sequence of padding each.
 """
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -43,7 +44,7 @@ class PackingOptions:
     mid_sentence_penalty: int = 32
     """For a cut inside a sentence."""
     mid_sentence_stride: int = 16
-    """A sentence of over three strides may be cut after each stride; a shorter one that fits stays whole."""
+    """A sentence that fits no sequence may be cut after each stride. All others stay whole."""
     shard_bytes: int = 2 << 20
     """About how much text a shard holds. Shards grow instead once there would be over `MAX_SHARDS`."""
 
@@ -86,27 +87,41 @@ def pack_documents(
 def cheapest_cuts(points: list[int], penalties: list[int], capacity: int) -> list[int]:
     """The points, the first and last among them, whose penalties plus the padding between them sum to the least.
 
-    The padding of all sequences is `capacity` for each, less a constant. So the best way to reach a
-    point extends the cheapest point within `capacity` before it, which a monotone queue keeps at its
-    front. Of equally cheap points the latest wins.
+    The padding of all sequences is the room that they take, less a constant. A padded one takes `capacity`, so
+    it best extends the cheapest point within `capacity` before its end, which a monotone queue keeps at its
+    front. Of equally cheap points the latest wins. The few sequences that need no padding are tried one by one.
     """
-    previous = [0] * len(points)
-    queue = deque([(0, points[0], 0)])
+    costs, previous = [0] * len(points), [0] * len(points)
+    queue, unpadded = deque([0]), _unpadded_starts(np.array(points), capacity)
     for index in range(1, len(points)):
         point = points[index]
-        while queue[0][1] < point - capacity:
+        while points[queue[0]] < point - capacity:
             queue.popleft()
-        cost, _, previous[index] = queue[0]
-        cost += capacity + penalties[index]
-        while queue[-1][0] >= cost:
+        cost, previous[index] = costs[queue[0]] + capacity, queue[0]
+        for start in unpadded.get(index, ()):
+            if (exact := costs[start] + point - points[start]) < cost:
+                cost, previous[index] = exact, start
+        costs[index] = cost = cost + penalties[index]
+        while queue and costs[queue[-1]] >= cost:
             queue.pop()
-        queue.append((cost, point, index))
+        queue.append(index)
     chosen = [len(points) - 1]
     while chosen[-1]:
         chosen.append(previous[chosen[-1]])
     return [points[index] for index in reversed(chosen)]
 
 
+def _unpadded_starts(points: np.ndarray, capacity: int) -> dict[int, list[int]]:
+    """For the index of a point, those of the points that lie a power of two below `capacity` before it."""
+    starts = defaultdict(list)
+    for exponent in reversed(range((capacity - 1).bit_length())):
+        earlier = np.searchsorted(points, points - (1 << exponent))
+        ends = np.flatnonzero(points - points[earlier] == 1 << exponent)
+        for end, start in zip(ends.tolist(), earlier[ends].tolist()):
+            starts[end].append(start)
+    return starts
+
+
 def _cut_points(doc_bounds: np.ndarray, sentence_ends: np.ndarray, options: PackingOptions) -> tuple[list, list]:
     """Every position at which a sequence may end, and the penalty for ending there."""
     penalties = np.full(doc_bounds[-1] + 1, -1, np.int32)
@@ -114,7 +129,7 @@ def _cut_points(doc_bounds: np.ndarray, sentence_ends: np.ndarray, options: Pack
     penalties[doc_bounds] = 0
     bounds = np.flatnonzero(penalties >= 0)
     lengths, stride = np.diff(bounds), min(options.mid_sentence_stride, options.capacity)
-    inner = np.where(lengths > min(3 * stride, options.capacity), (lengths - 1) // stride, 0)
+    inner = np.where(lengths > options.capacity, (lengths - 1) // stride, 0)
     steps = np.arange(inner.sum()) - np.repeat(offsets_of(inner)[:-1], inner) + 1
     penalties[np.repeat(bounds[:-1], inner) + stride * steps] = options.mid_sentence_penalty
     points = np.flatnonzero(penalties >= 0)

@@ -82,13 +82,17 @@ def test_counts_of_the_sample(spark, tiny_dir, ids_of):
     assert "hashpartitioning" not in plan_of(counted)
 
 
+def padding(length: int, capacity: int) -> int:
+    return 0 if length.bit_count() == 1 else capacity - length
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=9))
 def test_cuts_are_the_cheapest_possible(steps):
     points, penalties = [0, *np.cumsum([gap for gap, _ in steps]).tolist()], [0, *(penalty for _, penalty in steps)]
 
     def cost(cuts):
-        costs = (10 - (end - start) + penalties[points.index(end)] for start, end in pairwise(cuts))
+        costs = (padding(end - start, 10) + penalties[points.index(end)] for start, end in pairwise(cuts))
         return sum(costs) if max(np.diff(cuts)) <= 10 else np.inf
 
     choices = ([0, *inner, points[-1]] for size in range(len(points)) for inner in combinations(points[1:-1], size))
@@ -117,6 +121,22 @@ def test_a_little_padding_is_preferred_to_a_cut(spark):
     assert pieces == [(1, 0, 7, 0), (2, 0, 7, 1), (3, 0, 5, 1), (3, 5, 8, 2)]
 
 
+def test_only_sentences_that_fit_no_sequence_are_cut(spark):
+    docs = documents(spark, [(1, " a" * 59 + "." + " b" * 59 + "." + " c" * 58), (2, " d" * 109)])
+    pieces = rows_of(pack_documents(docs, PackingOptions(capacity=100)), "doc_id", "start")
+    assert [start for doc_id, start in pieces if doc_id == 1] == [0, 60, 120]
+    assert [doc_id for doc_id, _ in pieces].count(2) > 1
+
+
+def test_texts_longer_than_a_run_are_packed_whole(spark):
+    sentences = 400_000
+    docs = documents(spark, [(1, " a b c d e." * sentences), (1, "a b"), (2, "a b")])
+    pieces = pack_documents(docs).drop("token_ids").orderBy("sequence_id", "offset").collect()
+    assert sum(piece.length for piece in pieces) == 6 * sentences + 1 + 3 + 3
+    assert [piece.doc_tokens for piece in pieces if piece.start == 0] == [6 * sentences + 1, 3, 3]
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+
+
 def test_packing_of_the_sample(spark, tiny_dir, ids_of):
     ids = {row.doc_id: [*ids_of(row.text), 0] for row in queries.read(spark, tiny_dir, "documents").collect()}
     pieces = queries.packed_sequences(spark, tiny_dir).collect()
@@ -124,7 +144,8 @@ def test_packing_of_the_sample(spark, tiny_dir, ids_of):
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own), len(ids[piece.doc_id]))
     total = sum(piece.length for piece in pieces)
-    assert total == sum(map(len, ids.values())) > 0.98 * 1024 * len({piece.sequence_id for piece in pieces})
+    lengths = dict(sorted((piece.sequence_id, piece.offset + piece.length) for piece in pieces)).values()
+    assert total == sum(map(len, ids.values())) > 0.98 * sum(length + padding(length, 1024) for length in lengths)
 
 
 def test_no_documents(spark):
