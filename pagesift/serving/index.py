@@ -42,7 +42,7 @@ class ScannedIndex(NamedTuple):
         return IndexFiles(materialize(narrowed(self.files.weights, wanted, "term")), self.files.norms).joined()
 
     def packed_pages(self, wanted: DataFrame) -> DataFrame:
-        """The packed vectors for at least each `doc_id` of `wanted`."""
+        """The stored, packed vectors of at least each `doc_id` of `wanted`."""
         return pack_hits(wanted, self.files.weights)
 
 
@@ -57,8 +57,8 @@ class PartitionedIndex(NamedTuple):
         return self.by_term.covering(wanted)
 
     def packed_pages(self, wanted: DataFrame) -> DataFrame:
-        """The packed vectors for at least each `doc_id` of `wanted`."""
-        return self.by_page.covering(wanted)
+        """The stored, packed vectors of each `doc_id` of `wanted`, so that clustering reads no range twice."""
+        return materialize(self.by_page.look_up(wanted))
 
 
 StoredIndex = ScannedIndex | PartitionedIndex
