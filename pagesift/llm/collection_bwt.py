@@ -1,8 +1,9 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
 
-After Bauer, Cox, Rosone and Sciortino (2012). Pass j inserts every string's suffix of length j among
-the sorted shorter ones. The table so far lies in a file, which each pass reads and writes once from
-front to back; in between, memory holds only a few numbers for each string.
+After Bauer, Cox, Rosone and Sciortino (2012). Each pass inserts every string's next longer suffix among
+the sorted ones so far. That table lies in a file, which a pass reads and writes once from front to back; in
+between, memory holds only a few numbers for each string. Shorter strings join late, so that all end in the
+last pass and the table stays small for as long as it can.
 """
 
 import uuid
@@ -31,6 +32,15 @@ class _Changes:
     prefixes: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Newest:
+    """The ascending rows of the suffixes that a pass extends, with the string of each and the symbol before it."""
+
+    rows: np.ndarray
+    strings: np.ndarray
+    symbols: np.ndarray
+
+
 def build_transform(data: np.ndarray, offsets: np.ndarray, folder_uri: str) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix in sorted order, the symbol before it and its common prefix with the one above.
 
@@ -41,22 +51,25 @@ def build_transform(data: np.ndarray, offsets: np.ndarray, folder_uri: str) -> t
     files, parent = fs.FileSystem.from_uri(folder_uri)
     folder = f"{parent}/{uuid.uuid4().hex}"
     files.create_dir(folder)
-    lengths, strings = np.diff(offsets), np.arange(len(offsets) - 1)
+    lengths = np.diff(offsets)
     record = np.dtype([("symbol", np.uint8), ("prefix", np.min_scalar_type(lengths.max()))])
-    changes, size = _Changes(strings, strings, strings, np.zeros(len(strings), np.int64)), 0
+    changes, size = _Changes(*np.zeros((4, 0), np.int64)), len(lengths)
     try:
-        files.open_output_stream(f"{folder}/0").close()
-        for column in range(lengths.max() + 1):
+        # Until a string joins, its empty suffix waits with a 0 before it, which leads to no other row.
+        with files.open_output_stream(f"{folder}/0") as sink:
+            sink.write(bytes(size * record.itemsize))
+        for column, remaining in enumerate(range(lengths.max(), -1, -1)):
             size += len(changes.rows)
-            preceded = lengths[changes.strings] > column
-            symbols = np.full(len(changes.rows), _START, np.uint8)
-            symbols[preceded] = data[offsets[changes.strings[preceded] + 1] - column - 1]
-            extender = _Extender(len(strings))
+            joining = np.flatnonzero(lengths == remaining)
+            strings = np.concatenate([joining, changes.strings])
+            symbols = data[offsets[strings] + remaining - 1] if remaining else np.full(len(strings), _START, np.uint8)
+            newest = _Newest(np.concatenate([joining, changes.rows]), strings, symbols)
+            extender = _Extender(len(lengths))
             old, new = f"{folder}/{column}", f"{folder}/{column + 1}"
             with files.open_input_stream(old) as source, files.open_output_stream(new) as sink:
-                for block, inserted, owners in _merged_blocks(source, record, size, changes, symbols):
+                for block, is_newest, owners in _merged_blocks(source, record, size, changes, newest):
                     sink.write(block.view(np.uint8))
-                    extender.scan(block["symbol"].copy(), block["prefix"].copy(), inserted, owners)
+                    extender.scan(block["symbol"].copy(), block["prefix"].copy(), is_newest, owners)
             files.delete_file(old)
             changes = extender.changes()
         with files.open_input_stream(new) as source:
@@ -80,20 +93,22 @@ def longest_repeats(symbols: np.ndarray, prefixes: np.ndarray, offsets: np.ndarr
     return repeats
 
 
-def _merged_blocks(source, record: np.dtype, size: int, changes: _Changes, symbols: np.ndarray) -> Iterator[tuple]:
-    """The new table in blocks, each with a mask of its inserted rows and the strings that those belong to."""
+def _merged_blocks(source, record: np.dtype, size: int, changes: _Changes, newest: _Newest) -> Iterator[tuple]:
+    """The new table in blocks, each with a mask of its newest suffixes and the strings that those belong to."""
     opaque = np.dtype(np.uint16) if record.itemsize == 2 else np.dtype((np.void, record.itemsize))
     for first in range(0, size, BLOCK_ROWS):
         block = np.zeros(min(BLOCK_ROWS, size - first), record)
         limits = [first, first + len(block)]
-        new, reset = (slice(*np.searchsorted(rows, limits)) for rows in (changes.rows, changes.prefix_rows))
-        inserted = np.zeros(len(block), bool)
-        inserted[changes.rows[new] - first] = True
+        touched = (changes.rows, changes.prefix_rows, newest.rows)
+        new, reset, extended = (slice(*np.searchsorted(rows, limits)) for rows in touched)
+        marked = np.zeros(len(block), bool)
+        marked[changes.rows[new] - first] = True
         old_rows = len(block) - (new.stop - new.start)
-        block.view(opaque)[~inserted] = np.frombuffer(source.read(old_rows * record.itemsize), opaque)
-        block["symbol"][changes.rows[new] - first] = symbols[new]
+        block.view(opaque)[~marked] = np.frombuffer(source.read(old_rows * record.itemsize), opaque)
+        block["symbol"][newest.rows[extended] - first] = newest.symbols[extended]
         block["prefix"][changes.prefix_rows[reset] - first] = changes.prefixes[reset]
-        yield block, inserted, changes.strings[new]
+        marked[newest.rows[extended] - first] = True
+        yield block, marked, newest.strings[extended]
 
 
 class _Extender:
@@ -111,16 +126,16 @@ class _Extender:
         self._moves: list[tuple[np.ndarray, ...]] = []
         self._resets: list[tuple[np.ndarray, ...]] = []
 
-    def scan(self, symbols: np.ndarray, prefixes: np.ndarray, inserted: np.ndarray, owners: np.ndarray) -> None:
+    def scan(self, symbols: np.ndarray, prefixes: np.ndarray, is_newest: np.ndarray, owners: np.ndarray) -> None:
         """Take in the next block."""
         order = np.argsort(symbols, kind="stable")
         ends = np.searchsorted(symbols, np.arange(_SYMBOLS, dtype=np.uint8), "right", order)
         firsts = np.concatenate([[0], ends[:-1]])
         present, rank_shift = ends > firsts, self._seen - firsts
 
-        slots = np.flatnonzero(inserted.take(order))
+        slots = np.flatnonzero(is_newest.take(order))
         moved = symbols[order[slots]]
-        self._moves.append((moved, slots + rank_shift[moved], owners[np.argsort(symbols[inserted], kind="stable")]))
+        self._moves.append((moved, slots + rank_shift[moved], owners[np.argsort(symbols[is_newest], kind="stable")]))
 
         # A new suffix changes its own prefix and that of its successor, which may open a later block.
         affected = np.zeros(len(order) + 1, bool)
