@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.batches import offsets_of
+from pagesift.llm.hot_keys import with_totals
 from pagesift.operators.partitioning import task_count
 from pagesift.sources.scratch import materialize, row_count
 
 TILE_SIDE = 2_048
 
+# Tiles shrink to a task's share of the members, but no further than this, since each copies its members' sets.
+_MIN_TILE_SIDE = 128
 # Keeps a similarity that equals the threshold from failing by a rounding error.
 _SLACK = 1e-9
 _STRIP_SHINGLES = 1_024
@@ -79,12 +82,11 @@ def _seats(members: DataFrame) -> DataFrame:
     sides = askers.selectExpr("xxhash64(place, strong) AS meeting", "node", "true AS asks").union(
         members.selectExpr("xxhash64(place, strong)", "node", "false")
     )
-    grids = sides.groupBy("meeting").agg(
-        F.ceil(F.count_if("asks") / TILE_SIDE).alias("rows"),
-        F.ceil(F.count_if(~F.col("asks")) / TILE_SIDE).alias("columns"),
-    )
+    side = min(TILE_SIDE, max(_MIN_TILE_SIDE, row_count(members) // task_count(members.sparkSession)))
     return (
-        sides.join(materialize(grids.where("rows > 0 AND columns > 0")), "meeting")
+        with_totals(sides, "meeting", askers=F.count_if("asks"), offers=F.count_if(~F.col("asks")))
+        .where("askers > 0 AND offers > 0")
+        .withColumns({"rows": F.ceil(F.col("askers") / side), "columns": F.ceil(F.col("offers") / side)})
         .withColumn("own", F.expr("pmod(xxhash64(node), if(asks, rows, columns))"))
         .withColumn("across", F.expr("explode(sequence(0L, if(asks, columns, rows) - 1))"))
         .selectExpr("xxhash64(meeting, if(asks, own, across), if(asks, across, own)) AS tile", "node", "asks")

@@ -1,143 +1,53 @@
-"""Links between paragraphs whose word shingles are alike, by MinHash banding and an exact check.
+"""Links between paragraphs that share a MinHash band and pass an exact check of their shingles.
 
 Every pair that shares a band and reaches the similarity ends up connected, but a crowded bucket is
 never joined to itself. Its members are checked against one central member, and `crowds` finds the
 links that this leaves out.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.llm.batches import MULTIPLIER, Words, byte_view, chunks, window_hashes
 from pagesift.llm.crowds import is_giant, needed_overlap, remaining_links
-from pagesift.llm.documents import over_all_cores
-from pagesift.llm.windows import with_content
-from pagesift.sources.scratch import materialize, scratch_step
+from pagesift.llm.hot_keys import with_partners, with_totals
+from pagesift.llm.minhash import ParagraphRules
+from pagesift.sources.scratch import columns_of, materialize, scratch_step
 
 _LINK = ("node", "other")
 
 
-@dataclass(frozen=True)
-class ParagraphRules:
-    """When two paragraphs, that is lines, count as duplicates."""
-
-    min_words: int = 20
-    """Shorter lines, such as headings and greetings, repeat by chance and are left alone."""
-    shingle_words: int = 5
-    similarity: float = 0.8
-    """The least Jaccard similarity of the shingle sets."""
-    recall: float = 0.99
-    """The least chance that a pair right at the similarity shares a band. Closer pairs fare better."""
-    max_hashes: int = 40
-    max_bucket: int = 24
-    """Larger buckets take the way for crowded ones."""
-
-    def banding(self) -> tuple[int, int]:
-        """`(bands, rows)`: the longest bands, and so the fewest false candidates, that reach the recall."""
-        for rows in range(self.max_hashes, 0, -1):
-            miss = 1 - self.similarity**rows
-            bands = math.ceil(math.log1p(-self.recall) / math.log(min(miss, 1 - 1e-9))) if miss else 1
-            if bands * rows <= self.max_hashes:
-                return bands, rows
-        raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}.")
+def colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
+    """Stored `(bucket, node, size)` for the buckets with several nodes, given each `node` once with its `bands`."""
+    banded = paragraphs.select("node", F.explode("bands").alias("bucket"))
+    return materialize(with_totals(banded, "bucket", size=F.count("*")).where("size > 1"))
 
 
-def paragraphs_of(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
-    """`(doc_id, start, length, node, bands)` for each long enough line; `start` and `length` count words.
+def similar_paragraphs(members: DataFrame, sets: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """Stored `(node, other)` links that connect the verified duplicates among the `colliding_paragraphs`.
 
-    `node` is a 64-bit hash of its shingles, so that copies are one node.
+    `sets` is the stored `(node, shingles)` of those paragraphs.
     """
-    bands, rows = rules.banding()
-    factors = np.random.default_rng(0).integers(0, 1 << 31, (bands, rows), np.uint32) * 2 + 1
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = Words.of(chunk["text"])
-            line_ends = np.searchsorted(words.starts, np.flatnonzero(byte_view(chunk["text"])[0] == 10))
-            bounds = np.union1d(words.offsets, line_ends)
-            long_enough = np.diff(bounds) >= max(rules.min_words, rules.shingle_words)
-            starts, ends = bounds[:-1][long_enough], bounds[1:][long_enough]
-            shingles = np.append(window_hashes(words.hashes(), rules.shingle_words), np.uint64(0))
-            shingles = (shingles ^ shingles >> 32) * MULTIPLIER
-            ranges = np.column_stack([starts, ends - rules.shingle_words + 1]).ravel()
-            short = (shingles >> 32).astype(np.uint32)
-            keys = np.tile(np.arange(bands, dtype=np.uint64) << 32, (len(starts), 1))
-            for (band, _), factor in np.ndenumerate(factors):
-                keys[:, band] = (keys[:, band] + np.minimum.reduceat(short * factor, ranges)[::2]) * MULTIPLIER
-            owners = np.searchsorted(words.offsets, starts, "right") - 1
-            key_bounds = bands * np.arange(len(starts) + 1, dtype=np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(owners),
-                    "start": (starts - words.offsets[owners]).astype(np.int32),
-                    "length": (ends - starts).astype(np.int32),
-                    "node": np.add.reduceat(shingles, ranges)[::2].view(np.int64),
-                    "bands": pa.ListArray.from_arrays(key_bounds, keys.ravel().view(np.int64)),
-                }
-            )
-
-    schema = "doc_id bigint, start int, length int, node bigint, bands array<bigint>"
-    return over_all_cores(texts).mapInArrow(sign, schema)
-
-
-def with_words(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add `content` to `(doc_id, start, length, ...)`: a hash of each of those words."""
-
-    def hashed_slice(words: Column, start: Column, length: Column) -> Column:
-        return F.transform(F.slice(words, start, length), lambda word: F.xxhash64(word))
-
-    return with_content(places, texts, F.array_remove(F.split("text", r"\s+"), ""), hashed_slice)
-
-
-def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:
-    """Stored `(node, other)` links that connect the verified duplicates among the stored `paragraphs_of` texts."""
-    with scratch_step(texts.sparkSession) as keep:
-        members = _colliding(paragraphs)
-        sets = materialize(_shingle_sets(paragraphs.join(members, "node", "left_semi"), texts, rules))
+    others = columns_of(sets, other="node", other_shingles="shingles")
+    with scratch_step(sets.sparkSession) as keep:
         small, crowded = (members.where(f"size {test} {rules.max_bucket}") for test in ("<=", ">"))
         pairs = small.join(small.selectExpr("bucket", "node AS other"), "bucket").where("node > other")
-        links = _compared(pairs.select(*_LINK).distinct(), sets, rules).where("similar").select(*_LINK)
+        compared = pairs.select(*_LINK).distinct().join(sets, "node").join(others, "other")
+        links = compared.where(_similar(rules)).select(*_LINK)
         if crowded.isEmpty():
             return keep(links)
-        spokes = materialize(_compared(_spokes(crowded), sets, rules))
+        spokes = with_partners(_spokes(crowded).join(sets, "node"), others, "other")
+        spokes = materialize(spokes.withColumn("similar", _similar(rules)))
         to_hubs = spokes.where("similar").select(*_LINK)
         return keep(links.union(to_hubs).union(remaining_links(spokes, sets, rules.similarity)))
 
 
-def _colliding(paragraphs: DataFrame) -> DataFrame:
-    """Stored `(bucket, node, size)` for the buckets with several nodes."""
-    banded = paragraphs.select("node", F.explode("bands").alias("bucket"))
-    with scratch_step(paragraphs.sparkSession) as keep:
-        buckets = banded.groupBy("bucket").agg(F.expr("min(node) < max(node) AS shared"))
-        members = materialize(banded.join(materialize(buckets.where("shared").select("bucket")), "bucket").distinct())
-        return keep(members.join(materialize(members.groupBy("bucket").agg(F.count("*").alias("size"))), "bucket"))
-
-
-def _shingle_sets(paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:
-    places = paragraphs.groupBy("node").agg(F.min(F.struct("doc_id", "start", "length")).alias("place"))
-    width = rules.shingle_words
-    shingles = f"transform(sequence(1, length - {width - 1}), first -> xxhash64(slice(content, first, {width})))"
-    worded = with_words(places.select("node", "place.*"), texts)
-    return worded.selectExpr("node", f"array_distinct({shingles}) AS shingles")
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, rules: ParagraphRules) -> DataFrame:
-    """Add the sets of both ends, and whether they are `similar`."""
-    others = sets.selectExpr("node AS other", "shingles AS other_shingles")
+def _similar(rules: ParagraphRules) -> Column:
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
-    needed = needed_overlap(F.size("shingles"), F.size("other_shingles"), rules.similarity)
-    return pairs.join(sets, "node").join(others, "other").withColumn("similar", shared >= needed)
+    return shared >= needed_overlap(F.size("shingles"), F.size("other_shingles"), rules.similarity)
 
 
 def _spokes(crowded: DataFrame) -> DataFrame:
     """Each member of a bucket with its hub: the member whose buckets are the fullest, most likely the original."""
-    centrality = crowded.groupBy("node").agg(F.sum("size").alias("centrality"))
-    hubs = crowded.join(centrality, "node").groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS other"))
-    spokes = crowded.join(materialize(hubs), "bucket").where("node != other")
-    return spokes.select(*_LINK, is_giant(F.col("size")).alias("giant")).distinct()
+    weighted = materialize(crowded.withColumn("centrality", F.sum("size").over(Window.partitionBy("node"))))
+    spokes = with_totals(weighted, "bucket", hub=F.max(F.struct("centrality", "node"))).where("node != hub.node")
+    return spokes.select("node", F.col("hub.node").alias("other"), is_giant(F.col("size")).alias("giant")).distinct()

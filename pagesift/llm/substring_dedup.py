@@ -1,25 +1,27 @@
 """Cutting repeated paragraphs and passages out of documents, so that one copy of each remains.
 
-Paragraphs that are linked as duplicates (see `paragraph_links`) form components, and only the first of
-each stays. A passage that was pasted into the middle of a paragraph leaves that paragraph too unlike
-any other, so long runs of words that an earlier document has word for word are cut as well.
+Paragraphs are banded by MinHash, those that collide are verified by their exact Jaccard similarity (see
+`paragraph_links`), and of each component only the first stays. A passage that was pasted into the middle of a
+paragraph leaves that paragraph too unlike any other, so overlapping word blocks are banded as well (see `minhash`).
+Blocks that collide are verified at edit distance zero: one that was merely similar would take its own words along.
 """
 
 import re
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.batches import Words, merged_spans
+from pagesift.llm.batches import merged_spans
 from pagesift.llm.documents import texts_of, unique_rows, whole_text
-from pagesift.llm.paragraph_links import ParagraphRules, paragraphs_of, similar_paragraphs, with_words
-from pagesift.llm.windows import shared_segments
+from pagesift.llm.hot_keys import with_totals
+from pagesift.llm.minhash import ParagraphRules, Signer
+from pagesift.llm.paragraph_links import colliding_paragraphs, similar_paragraphs
 from pagesift.operators.components import component_roots
-from pagesift.sources.scratch import materialize, scratch_step
+from pagesift.sources.scratch import materialize, release, scratch_step
 
+_SPAN = ("doc_id", "start", "length")
 _WORD = re.compile(r"(\S+)", re.ASCII)
 
 
@@ -33,13 +35,11 @@ def cut_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules(), passa
     Texts of any length are searched whole, and no rows give no rows.
     """
     docs = unique_rows(docs.drop("removed_words", "removed_paragraphs"))
-    texts = texts_of(docs)
-    found = [duplicate_paragraphs(texts, rules).withColumn("paragraphs", F.lit(1))]
-    if passage_words:
-        found.append(repeated_passages(texts, passage_words).withColumn("paragraphs", F.lit(0)))
-    cuts = reduce(DataFrame.unionByName, found).groupBy("doc_id")
-    cuts = cuts.agg(F.collect_list(F.struct("start", "length")).alias("spans"), F.sum("paragraphs").alias("paragraphs"))
-
+    cuts = (
+        repeated_spans(texts_of(docs), Signer(rules, passage_words))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "length")).alias("spans"), F.count_if("paragraph").alias("paragraphs"))
+    )
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
     # Marked so that a later filter is not pushed below the cutting, which would then run twice.
     cut = F.arrow_udf(_cut_texts, "text string, words bigint").asNondeterministic()
@@ -52,45 +52,69 @@ def cut_repeats(docs: DataFrame, rules: ParagraphRules = ParagraphRules(), passa
     ).select("row.*", "removed_words", "removed_paragraphs")
 
 
-def duplicate_paragraphs(texts: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
-    """Stored `(doc_id, start, length)`, in words, of all paragraphs but the first of each component."""
+def repeated_spans(texts: DataFrame, signer: Signer) -> DataFrame:
+    """Stored `(doc_id, start, length, paragraph)`, in words, of all that goes. The spans may overlap.
+
+    Copies of a unit go by their `node`. Only the first is verified, and texts are opened once for both kinds.
+    """
     with scratch_step(texts.sparkSession) as keep:
-        paragraphs = materialize(paragraphs_of(texts, rules))
-        roots = component_roots(similar_paragraphs(paragraphs, texts, rules))
-        rooted = paragraphs.join(roots, "node", "left")
-        members = materialize(rooted.selectExpr("coalesce(root, node) AS root", "doc_id", "start", "length"))
-        place = F.struct("doc_id", "start")
-        components = members.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-        later = members.join(materialize(components.where("size > 1")), "root").where(place > F.col("first"))
-        return keep(later.select("doc_id", "start", "length"))
+        units = materialize(signer.sign(texts))
+        paragraphs = materialize(_mark_later_places(units.where("paragraph"), "node"))
+        runs = _colliding_runs(units.where("NOT paragraph"))
+        release(units)
+
+        distinct = paragraphs.where("NOT later")
+        members = colliding_paragraphs(distinct)
+        candidates = distinct.join(members, "node", "left_semi").selectExpr(*_SPAN, "paragraph", "node AS key")
+        candidates = candidates.union(runs.where("NOT later").selectExpr(*_SPAN, "false", "bucket"))
+        opened = materialize(signer.with_hashes(candidates, texts))
+
+        def later(marked: DataFrame, paragraph: bool) -> DataFrame:
+            return marked.where("later").select(*_SPAN, F.lit(paragraph).alias("paragraph"))
+
+        similar = _verified_paragraphs(opened.where("paragraph"), members, signer.rules)
+        blocks = _verified_blocks(opened.where("NOT paragraph"), signer.block_words)
+        copies = later(paragraphs, True).union(later(runs, False))
+        return keep(copies.union(later(similar, True)).union(later(blocks, False)))
+
+
+def _colliding_runs(runs: DataFrame) -> DataFrame:
+    """The stored runs that are `later` copies, and the first copies of unequal runs that share a `bucket`."""
+    banded = runs.select(*_SPAN, "node", F.explode("bands").alias("bucket"))
+    totals = {"first": F.min("doc_id"), "last": F.max("doc_id"), "lowest": F.min("node"), "highest": F.max("node")}
+    with scratch_step(runs.sparkSession) as keep:
+        shared = materialize(
+            with_totals(banded, "bucket", **totals)
+            .withColumn("mixed", F.expr("lowest < highest"))
+            .where("doc_id > first OR mixed AND first < last")
+            .select(*banded.columns, "mixed")
+        )
+        unequal = _mark_later_documents(shared.where("mixed"), "bucket", "node").select(*_SPAN, "bucket", "later")
+        return keep(unequal.union(shared.where("NOT mixed").selectExpr(*_SPAN, "null", "true")))
 
 
-def repeated_passages(texts: DataFrame, window: int = 50) -> DataFrame:
-    """Stored `(doc_id, start, length)` that cover each run of `window` words which a document with a lower id has."""
+def _verified_paragraphs(opened: DataFrame, members: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """The colliding paragraphs, and whether each is `later` than another of its component."""
+    sets = materialize(opened.selectExpr("key AS node", "array_distinct(hashes) AS shingles"))
+    roots = component_roots(similar_paragraphs(members, sets, rules))
+    rooted = opened.selectExpr(*_SPAN, "key AS node").join(roots, "node", "left")
+    return _mark_later_places(materialize(rooted.selectExpr(*_SPAN, "coalesce(root, node) AS root")), "root")
 
-    def word_hashes(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(batch)
-        return words.hashes(), words.offsets
 
-    with scratch_step(texts.sparkSession) as keep:
-        shared = shared_segments(texts, word_hashes, window, anchor=(window + 1) // 2)
-        copies = materialize(_in_later_documents(shared))
-        # Copies of a segment go whole, so only its first document is searched window by window.
-        undecided = shared.where("mixed").join(copies, ["doc_id", "start"], "left_anti")
-        digest = f"xxhash64(slice(content, shift + 1, {window})) AS digest"
-        windows = materialize(
-            with_words(undecided.select("anchor", "doc_id", "start", "length"), texts)
-            .selectExpr("*", f"explode(sequence(0, length - {window})) AS shift")
-            .selectExpr("anchor", digest, "doc_id", "start + shift AS start", f"{window} AS length")
-        )
-        return keep(copies.union(_in_later_documents(windows)))
+def _verified_blocks(opened: DataFrame, block_words: int) -> DataFrame:
+    """The blocks of the colliding runs, and whether each is in a `later` document than an equal one."""
+    blocks = opened.selectExpr("doc_id", "start", "key", "posexplode(hashes) AS (shift, block)")
+    blocks = blocks.selectExpr("doc_id", "start + shift AS start", "key", "block")
+    return _mark_later_documents(blocks, "key", "block").withColumn("length", F.lit(block_words))
+
+
+def _mark_later_places(units: DataFrame, key: str) -> DataFrame:
+    place = F.struct("doc_id", "start")
+    return with_totals(units, key, first=F.min(place)).withColumn("later", place > F.col("first")).drop("first")
 
 
-def _in_later_documents(runs: DataFrame) -> DataFrame:
-    """`(doc_id, start, length)` of the stored runs whose `anchor` and `digest` a document with a lower id has too."""
-    holders = runs.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = runs.join(materialize(holders.where("first < last")), ["anchor", "digest"]).where("doc_id > first")
-    return later.select("doc_id", "start", "length")
+def _mark_later_documents(units: DataFrame, *keys: str) -> DataFrame:
+    return with_totals(units, *keys, first=F.min("doc_id")).withColumn("later", F.expr("doc_id > first")).drop("first")
 
 
 def _cut_texts(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:

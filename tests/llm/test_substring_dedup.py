@@ -3,25 +3,29 @@
 import pytest
 
 from pagesift.llm import queries
-from pagesift.llm.paragraph_links import ParagraphRules
+from pagesift.llm.minhash import ParagraphRules
 from pagesift.llm.substring_dedup import cut_repeats, without_words
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, made_up_words, odd_rows, one_text_per_id, prose
 from tests.llm.linking import lowest_linked
 
 
-def kept_words(texts: dict[int, str], window: int | None) -> dict[int, list[str]]:
+def mostly_shared(first: set, second: set) -> bool:
+    return 9 * len(first & second) >= 4 * (len(first) + len(second))
+
+
+def kept_words(texts: dict[int, str], window: int | None, min_words=20, similar=mostly_shared) -> dict[int, list[str]]:
     lines, gone, first_holder = {}, set(), {}
     for doc_id, text in sorted(texts.items()):
         start, words = 0, text.split()
         for line in map(str.split, text.split("\n")):
-            if len(line) >= 20:
+            if len(line) >= min_words:
                 lines[doc_id, start, len(line)] = set(zip(*(line[shift:] for shift in range(5))))
             start += len(line)
         for start in range(len(words) - window + 1 if window else 0):
             if first_holder.setdefault(tuple(words[start : start + window]), doc_id) < doc_id:
                 gone.update((doc_id, place) for place in range(start, start + window))
-    roots = lowest_linked(lines, lambda first, second: 9 * len(first & second) >= 4 * (len(first) + len(second)))
+    roots = lowest_linked(lines, similar)
     for (doc_id, start, length), root in roots.items():
         if root != (doc_id, start, length):
             gone.update((doc_id, place) for place in range(start, start + length))
@@ -70,6 +74,21 @@ def test_crowded_buckets_lose_no_link(spark, split_everything, monkeypatch, tile
     assert {row.doc_id: row.text.split() for row in cut.collect()} == kept_words(dict(rows), None)
 
 
+def test_common_passages_periodic_texts_and_short_lines(spark, split_everything):
+    """Copies of a passage begin and end at different words, so each matches another earlier one the longest."""
+    passage, notice = made_up_words(1, 120), prose(2, 6)
+
+    def pasted(doc_id: int) -> str:
+        return f"{prose(doc_id, 30)} {' '.join(passage[doc_id % 37 : 120 - doc_id % 41])} {prose(-doc_id - 999, 30)}"
+
+    rows = [(doc_id, f"{pasted(doc_id)}\n{notice}") for doc_id in range(10, 410)]
+    rows += [(500, "a b " * 40), (501, "b a " * 90), (502, "c " * 200), (503, "c\n" * 50), (504, "c\n" * 49)]
+    rows += [(505, f"{prose(3, 60)} {prose(4, 200)} {prose(3, 60)}")]
+    cut = cut_repeats(documents(spark, rows), ParagraphRules(min_words=5, similarity=1.0))
+    expected = kept_words(dict(rows), 50, min_words=5, similar=set.__eq__)
+    assert {row.doc_id: row.text.split() for row in cut.collect()} == expected
+
+
 def test_texts_of_the_sample(spark, tiny_dir):
     expected = kept_words(dict(rows_of(queries.read(spark, tiny_dir, "documents"), "doc_id", "text")), 50)
     assert {row.doc_id: row.text.split() for row in queries.deduplicated_texts(spark, tiny_dir).collect()} == expected
