@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from pagesift.operators.sieve import sieved
 from pagesift.settings import rows_per_task
 from pagesift.sources.scratch import columns_of, is_small, materialize, row_count
 
@@ -47,23 +48,31 @@ def lookup_side(frame: DataFrame) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose `key` is not in `wanted`, but only if that needs no shuffle.
+    """Drop the rows whose integer or string `key` is not in `wanted`, as far as that needs no shuffle.
 
-    It spares work ahead of a join that would drop them anyway.
+    It spares work ahead of a join that would drop them anyway. Keys that are too many to be broadcast travel as
+    a Bloom filter, which lets a few other keys through, each with all its rows.
     """
     keys = distinct_keys(wanted, key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else rows
+    return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else sieved(rows, keys, key)
 
 
-def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer or string `key` occurs in `wanted`.
+def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner `balanced_join` in which most rows find no partner. Those are dropped before any shuffle."""
+    wanted = materialize(wanted)
+    return balanced_join(rows if is_small(wanted) else narrowed(rows, wanted, key), wanted, key)
 
-    A few keys become a filter on the scan, which skips the other files and pages of a sorted table.
-    """
+
+def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer or string `key` occurs in `wanted`. Most others are dropped before any shuffle."""
+    keys = distinct_keys(wanted, key)
+    return balanced_join(rows if is_small(keys) else sieved(rows, keys, key), keys, key, "left_semi")
+
+
+def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like `among`, but a few keys become a filter on the scan, which skips the other parts of a sorted table."""
     few = few_keys(wanted, key)
-    if few is None:
-        return balanced_join(rows, distinct_keys(wanted, key), key, "left_semi")
-    return rows.where(one_of(key, few))
+    return among(rows, wanted, key) if few is None else rows.where(one_of(key, few))
 
 
 def distinct_keys(wanted: DataFrame, key: str) -> DataFrame:

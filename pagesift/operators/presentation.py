@@ -7,7 +7,7 @@ from pagesift.functions.fields import date_parts, or_empty, site
 from pagesift.functions.snippets import DEFAULT_STYLE, SnippetStyle, context_radius, context_window, excerpt
 from pagesift.functions.text import distinct_words, words
 from pagesift.operators.indexing import tokens
-from pagesift.operators.joins import balanced_join
+from pagesift.operators.joins import balanced_join, selective_join
 from pagesift.operators.partitioning import spread
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.retrieval import find_hits
@@ -16,8 +16,8 @@ from pagesift.sources.scratch import columns_of
 
 
 def fetch_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the page's own columns to each hit. Few hits are sent to the pages, so bodies stay in place."""
-    return balanced_join(pages, hits, "doc_id")
+    """Add the page's own columns to each hit. Few hits are sent to the pages; many draw just their own pages."""
+    return selective_join(pages, hits, "doc_id")
 
 
 def with_keywords(hits: DataFrame, queries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.ordering import best_hit_first
-from pagesift.operators.joins import balanced_join, narrowed
+from pagesift.operators.joins import balanced_join, narrowed, selective_join
 from pagesift.operators.ranks import rank_rows
 
 
@@ -42,7 +42,7 @@ def bm25(page_count: int, mean_words: float, k1: float = 1.2, b: float = 0.75) -
 
 def match_terms(cells: DataFrame, vectors: DataFrame) -> DataFrame:
     """One row per query, page and query word that the page holds, with the columns of both sides."""
-    return balanced_join(cells, vectors, "term")
+    return selective_join(cells, vectors, "term")
 
 
 def match_pairs(pairs: DataFrame, cells: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def check_corpus(corpus: Corpus, directory: Directory | None, require_unchanged:
 def fetch_records(corpus: Corpus, wanted: DataFrame, directory: Directory | None = None) -> DataFrame:
     """One row for each distinct `doc_id` of `wanted`: whether it is `in_corpus`, and its current fields or nulls.
 
-    Without a directory the whole corpus is scanned. Either way only the wanted records are shuffled.
+    Without a directory the whole corpus is scanned. Either way other records are sifted out ahead of the shuffle.
     """
     ids, records = materialize(wanted.select("doc_id").distinct()), corpus.records()
     if directory:

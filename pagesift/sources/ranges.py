@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pagesift.functions.arrays import constant_array
-from pagesift.operators.joins import balanced_join, distinct_keys, few_keys, one_of
+from pagesift.operators.joins import among, few_keys, one_of
 from pagesift.settings import rows_per_range
 from pagesift.sources.files import Folder
 from pagesift.sources.scratch import row_count
@@ -78,7 +78,7 @@ class RangeTable:
         """Exactly the rows whose key occurs in `wanted`, each once."""
         few = few_keys(wanted, self.key)
         rows = self._read(wanted, few)
-        return balanced_join(rows, distinct_keys(wanted, self.key), self.key, "left_semi") if few is None else rows
+        return among(rows, wanted, self.key) if few is None else rows
 
     def _read(self, wanted: DataFrame, few: list[Key] | None) -> DataFrame:
         if few is None:

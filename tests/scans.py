@@ -46,6 +46,13 @@ def scans_of(frame: DataFrame, under: str = "") -> list[Scan]:
     return [scan for scan in scans if under in scan.folders]
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Compute a DataFrame, and return how many rows with this column it shuffled."""
+    shuffles = (step for step in executed_steps(frame) if step.nodeName() == "Exchange")
+    carrying = (step for step in shuffles if f"{column}#" in str(step.output()))
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
+
+
 @contextmanager
 def stored_frames() -> Iterator[list[DataFrame]]:
     """Gather every DataFrame that is stored as an intermediate table within the block."""

@@ -12,12 +12,12 @@ from pagesift.maintenance.page_store import PageStore
 from pagesift.serving.corpus import open_corpus
 from pagesift.serving.directory import CorpusChangedError, Directory, fetch_records, write_directory
 from pagesift.serving.index import PartitionedIndex, ScannedIndex, open_index
-from pagesift.settings import ROWS_PER_RANGE
+from pagesift.settings import BROADCAST_BYTES, ROWS_PER_RANGE
 from pagesift.sources.journal import Journal, published_path
 from pagesift.sources.tables import read_pages, read_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.conditions import session_settings
-from tests.scans import scans_of, stored_frames
+from tests.scans import scans_of, shuffled_rows, stored_frames
 
 
 def line(doc_id, title=None, body=None):
@@ -84,6 +84,16 @@ def test_a_batch_of_thousands_of_terms_and_hits_skips_files_and_equals_the_plain
     assert_same_rows(search_corpus(spark, *plain, queries).toArrow(), found)
 
 
+def test_scattered_hits_beyond_the_broadcast_limit_shuffle_little_more_than_their_own_records(spark, site):
+    words = "array_join(transform(sequence(20 * id, 20 * id + 16, 4), page -> concat('own', page)), ' ')"
+    queries = spark.range(600).selectExpr("id AS query_id", f"{words} AS query_text")
+    with session_settings(spark, {BROADCAST_BYTES: "6k"}), stored_frames() as frames:
+        found = search_corpus(spark, *site, queries).toArrow()
+        (records,) = (frame for frame in frames if {"in_corpus", "body"} <= set(frame.columns))
+        assert found.num_rows == 3_000 <= shuffled_rows(records, "body") < 3_300
+    assert_same_rows(found, search_corpus(spark, *site, queries).toArrow())
+
+
 def test_a_one_word_search_reads_one_file_of_each_kind_and_filters_inside_them(spark, site):
     with stored_frames() as frames:
         found = search_corpus(spark, *site, "own7007")
