@@ -50,6 +50,12 @@ def test_fewer_candidates_than_k_and_scores_beyond_doubles(spark):
     assert rows_of(top_k(vectors, vectors, 5, bins=1 << 16)) == list(by_sorting(rows, 5))
 
 
+def test_a_score_beyond_62_bits_raises_instead_of_wrapping_around(spark):
+    vectors = vectors_of(spark, [(1, [1e7]), (2, [1e7])])
+    with pytest.raises(Exception, match="exceeds 62 bits"):
+        top_k(vectors, vectors, 1).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [0.01])]], ids=["none", "one"])
 def test_nothing_to_find(spark, rows):
     assert top_k(vectors_of(spark, rows), vectors_of(spark, rows), 5).collect() == []
