@@ -54,7 +54,7 @@ def repeated_spans(
     """
     anchor = reach = (window + 1) // 2
     with scratch_step(texts.sparkSession) as keep:
-        shared = shared_segments(texts, byte_view, window, anchor, sealed=True)
+        shared = shared_segments(texts, window, anchor)
         places = _variants(shared.where("mixed").withColumn("copies", F.lit(1)))
         variants = materialize(with_content(places, texts, F.col("text").cast("binary"), F.substring))
         copied, crowded = _copied(shared, variants), F.col("variants") > anchor_strings

@@ -1,6 +1,6 @@
-"""Narrowing down where a corpus can repeat a window of symbols, without listing every window.
+"""Narrowing down where a corpus can repeat a window of bytes, without listing every window.
 
-A window's anchor is its stretch of `anchor` symbols with the lowest hash (a minimizer; Schleimer et
+A window's anchor is its stretch of `anchor` bytes with the lowest hash (a minimizer; Schleimer et
 al., 2003). Equal windows have equal anchors. Consecutive windows with the same anchor form a segment,
 so a window can only repeat in a segment whose anchor belongs to another segment too.
 """
@@ -13,36 +13,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.batches import MULTIPLIER, chunks
+from pagesift.llm.batches import MULTIPLIER, byte_view, chunks
 from pagesift.llm.documents import over_all_cores
 from pagesift.sources.scratch import materialize, scratch_step
 
-type Symbolizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 _TILE = 1 << 15
 
 
-def shared_segments(
-    texts: DataFrame, symbols_of: Symbolizer, window: int, anchor: int, sealed: bool = False
-) -> DataFrame:
-    """The stored segments whose anchor occurs again: `(anchor, doc_id, start, length, lead, digest, mixed)`.
+def shared_segments(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+    """The stored segments whose anchor occurs again: `(anchor, doc_id, start, length, lead, digest, seal, mixed)`.
 
-    `symbols_of` gives the concatenated symbols of some texts and the bounds of each. `lead` counts the
-    symbols before the anchor, and `digest` hashes the segment. Unless `mixed`, all segments of the
-    anchor are equal, so that each of their windows repeats. Crafted text can make digests collide. With `sealed`,
-    segments also get a cryptographic `seal`, and are equal only if both hashes are.
+    `lead` counts the bytes before the anchor, and `digest` hashes the segment. Unless `mixed`, all segments of the
+    anchor are equal, so that each of their windows repeats. Crafted text can make digests collide, so segments
+    also get a cryptographic `seal`, and are equal only if both hashes are.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(window, anchor, sealed)
+        segmenter = Segmenter(window, anchor)
         for chunk in chunks(batches):
-            if tiles := list(segmenter.segments(*symbols_of(chunk["text"]), chunk["doc_id"].to_numpy())):
+            if tiles := list(segmenter.segments(*byte_view(chunk["text"]), chunk["doc_id"].to_numpy())):
                 yield pa.concat_batches(tiles)
 
-    schema = "doc_id bigint, start int, length int, lead int, anchor bigint, digest bigint" + ", seal bigint" * sealed
+    schema = "doc_id bigint, start int, length int, lead int, anchor bigint, digest bigint, seal bigint"
     with scratch_step(texts.sparkSession) as keep:
         segments = materialize(over_all_cores(texts).mapInArrow(find, schema))
-        mixed = F.expr("min(digest) < max(digest)" + " OR min(seal) < max(seal)" * sealed).alias("mixed")
+        mixed = F.expr("min(digest) < max(digest) OR min(seal) < max(seal)").alias("mixed")
         anchors = segments.groupBy("anchor").agg(F.count("*").alias("uses"), mixed)
         # Stored, so that the join has a plain shuffle on both sides and Spark can split its hot anchors.
         repeated = materialize(anchors.where("uses > 1").drop("uses"))
@@ -64,8 +59,8 @@ def with_content(places: DataFrame, texts: DataFrame, whole: Column, part: Calla
 class Segmenter:
     """Cuts symbols into segments, a tile at a time. Prefix sums give the polynomial hash of any stretch."""
 
-    def __init__(self, window: int, anchor: int, sealed: bool = False):
-        self._window, self._anchor, self._sealed = window, anchor, sealed
+    def __init__(self, window: int, anchor: int):
+        self._window, self._anchor = window, anchor
         size = _TILE + window
         self._positions = np.arange(size, dtype=np.uint64)
         self._position_mask = np.uint64((1 << size.bit_length()) - 1)
@@ -99,8 +94,8 @@ class Segmenter:
                     "lead": (anchors - starts).astype(np.int32),
                     "anchor": stretches[anchors].view(np.int64),
                     "digest": ((sums[ends] - sums[starts]) * self._inverses[starts]).view(np.int64),
+                    "seal": _seals(tile, starts, ends),
                 }
-                | ({"seal": _seals(tile, starts, ends)} if self._sealed else {})
             )
 
     def _lowest_in_each_window(self, stretches: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagesift.llm import collection_bwt, queries
-from pagesift.llm.batches import byte_view, offsets_of
+from pagesift.llm.batches import offsets_of
 from pagesift.llm.documents import texts_of
 from pagesift.llm.suffix_dedup import remove_repeats
 from pagesift.llm.windows import shared_segments
@@ -76,7 +76,7 @@ def test_exactly_the_repeated_windows_go(spark, window, limits):
 def test_texts_crafted_to_collide_are_told_apart(spark):
     # A Thue-Morse string and its complement have the same polynomial hash modulo 2^64, whatever the multiplier.
     rows = [(flip, "".join("ab"[(place.bit_count() + flip) % 2] for place in range(2_048))) for flip in (0, 1)]
-    first, second = shared_segments(texts_of(documents(spark, rows)), byte_view, 2_048, 2_048, sealed=True).collect()
+    first, second = shared_segments(texts_of(documents(spark, rows)), 2_048, 2_048).collect()
     assert first.digest == second.digest and first.seal != second.seal and first.mixed
 
 
