@@ -51,9 +51,10 @@ def remaining_links(spokes: DataFrame, sets: DataFrame, similarity: float) -> Da
         return pa.table({"node": nodes[nodes != roots], "other": roots[nodes != roots]})
 
     # Most tiles are tiny, so a task takes them in bundles.
-    bundles = max(task_count(sets.sparkSession), row_count(seats) // TILE_SIDE)
-    seated = seats.join(sets, "node").withColumn("bundle", F.pmod("tile", F.lit(bundles)))
-    return seated.groupBy("bundle").applyInArrow(link, "node bigint, other bigint")
+    tasks = task_count(sets.sparkSession)
+    bundles = max(tasks, row_count(seats) // TILE_SIDE)
+    seated = seats.join(sets, "node").withColumn("bundle", F.pmod("tile", F.lit(bundles)).cast("int"))
+    return seated.repartitionById(tasks, "bundle").groupBy("bundle").applyInArrow(link, "node bigint, other bigint")
 
 
 def is_giant(bucket_size: Column) -> Column:
@@ -76,7 +77,10 @@ def _meeting_places(spokes: DataFrame, similarity: float) -> DataFrame:
 
 
 def _seats(members: DataFrame) -> DataFrame:
-    """`(tile, node, asks)` such that two members of a place meet if one is strong and one is an outsider."""
+    """`(tile, node, asks)` such that two members of a place meet if one is strong and one is an outsider.
+
+    The tiles of a meeting have consecutive numbers, which deals them out to different tasks.
+    """
     sought = F.array_distinct(F.array(F.lit(True), ~F.col("strong")))
     askers = members.where("NOT similar").withColumn("strong", F.explode(sought))
     sides = askers.selectExpr("xxhash64(place, strong) AS meeting", "node", "true AS asks").union(
@@ -89,7 +93,8 @@ def _seats(members: DataFrame) -> DataFrame:
         .withColumns({"rows": F.ceil(F.col("askers") / side), "columns": F.ceil(F.col("offers") / side)})
         .withColumn("own", F.expr("pmod(xxhash64(node), if(asks, rows, columns))"))
         .withColumn("across", F.expr("explode(sequence(0L, if(asks, columns, rows) - 1))"))
-        .selectExpr("xxhash64(meeting, if(asks, own, across), if(asks, across, own)) AS tile", "node", "asks")
+        .withColumn("number", F.expr("if(asks, own, across) * columns + if(asks, across, own)"))
+        .selectExpr("shiftright(meeting, 1) + number AS tile", "node", "asks")
     )
 
 
