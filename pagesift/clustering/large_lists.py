@@ -19,7 +19,7 @@ from pagesift.clustering.inverted import Centres, nearest_centres, shared_distan
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.functions.text import is_meaningful
-from pagesift.operators.blocks import BlockMatrix, Columns, LaneTask, pack_blocks
+from pagesift.operators.blocks import Columns, GroupedBlocks, LaneTask, pack_blocks
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.sparse import SparseRows
 from pagesift.settings import rows_per_task
@@ -64,7 +64,7 @@ class HitBlocks:
         count = self._sizes.agg(F.sum("blocks")).first()[0] or 0
         sized_hits = balanced_join(hits.select(*HIT_KEY), columns_of(self._sizes, "query_id", "blocks"), "query_id")
         blocks = pack_blocks(balanced_join(pages, sized_hits, "doc_id"), F.col("blocks"), ("query_id",))
-        self.matrix = BlockMatrix.placed(blocks, count, ("query_id",))
+        self.matrix = GroupedBlocks.placed(blocks, count, ("query_id",))
 
     def step(self, centres: DataFrame) -> Step:
         """Assign every hit to the nearest centre of its query, and sum the members of each."""
