@@ -76,13 +76,15 @@ def improve(matrix: BlockMatrix, sums: CentreSums, leave_out: bool = True) -> Ce
     """One iteration: every page chooses a centre, and the centres are summed anew."""
     lengths, k = sums.lengths, len(sums.lengths)
 
-    def regroup(rows: SparseRows, entries: pa.Table) -> Columns:
+    def regroup(rows: SparseRows, entries: pa.Table) -> np.ndarray:
         unit = rows.at_unit_length()
-        owners = _choose_centres(unit, dense.term_matrix(rows, entries, k), lengths, leave_out)
-        totals = np.bincount(rows.columns * k + rows.per_cell(owners), unit.values, len(rows.terms) * k)
-        return {"term": rows.terms, "vector": dense.to_vectors(totals.reshape(-1, k))}
+        return _sums_by_owner(unit, _choose_centres(unit, dense.term_matrix(rows, entries, k), lengths, leave_out), k)
 
-    return CentreSums.of(matrix.apply(sums.by_term, regroup, dense.TERM_VECTORS), k)
+    return CentreSums.of(matrix.partial_sums(sums.by_term, regroup, k), k)
+
+
+def _sums_by_owner(rows: SparseRows, owners: np.ndarray, k: int) -> np.ndarray:
+    return np.bincount(rows.columns * k + rows.per_cell(owners), rows.values, len(rows.terms) * k).reshape(-1, k)
 
 
 def fit_topic_clusters(index: Index, k: int = 24, settled_share: float = 0.94, seed: int = 42) -> TopicClusters:

@@ -19,7 +19,7 @@ from pagesift.operators.blocks import BlockMatrix, Columns
 from pagesift.operators.indexing import Index
 from pagesift.operators.ranks import top_rows
 from pagesift.operators.sparse import SparseRows
-from pagesift.sources.scratch import materialize, release, scratch_step
+from pagesift.sources.scratch import materialize, release, row_count, scratch_step
 
 BACKGROUND_SHARE = 0.6
 # Iterations of k-means that give the first topics, and of EM on each page's mixture within one pass.
@@ -61,7 +61,7 @@ def fit_topic_model(
     word_count = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
     background = vocabulary.select("term", (F.col("occurrences") / word_count).alias("background"))
     occurrences = index.weights.where("idf > 0").withColumn("weight", F.col("tf").cast("double"))
-    counts = BlockMatrix.of_cells(occurrences, index.vocabulary.cell_count)
+    counts = BlockMatrix.of_cells(occurrences, index.vocabulary.cell_count, row_count(index.vocabulary.terms))
     expected, totals = _maximize_likelihood(counts, sums.by_term, background, k, tolerance)
     topics = (
         expected.select("term", F.posexplode(F.slice("vector", 1, k)).alias("topic_id", "expected"))
@@ -111,10 +111,11 @@ def _explain(rows: SparseRows, entries: pa.Table, totals: np.ndarray) -> tuple[n
 
 
 def _expected_counts(counts: BlockMatrix, model: DataFrame, totals: np.ndarray) -> DataFrame:
-    def count(rows: SparseRows, entries: pa.Table) -> Columns:
-        return {"term": rows.terms, "vector": dense.to_vectors(_explain(rows, entries, totals)[1])}
+    def count(rows: SparseRows, entries: pa.Table) -> np.ndarray:
+        return _explain(rows, entries, totals)[1]
 
-    return dense.sum_by_term(counts.apply(model, count, dense.TERM_VECTORS), len(totals) + 1)
+    width = len(totals) + 1
+    return dense.sum_by_term(counts.partial_sums(model, count, width, coarse=True), width)
 
 
 def _mixtures(counts: BlockMatrix, model: DataFrame, totals: np.ndarray) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pagesift.models import latent
+from pagesift.models.topic_clusters import improve, seed_sums
 from pagesift.operators import blocks, dense
 from pagesift.operators.indexing import index_pages
 from pagesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
@@ -77,3 +78,9 @@ def test_sums_in_single_precision_give_the_same_orthonormal_directions(matrix, m
     coarse = directions()
     np.testing.assert_allclose(coarse.T @ coarse, np.eye(3), atol=1e-12)
     np.testing.assert_allclose(np.abs(coarse.T @ exact), np.eye(3), atol=1e-4)
+
+
+def test_a_topic_iteration_moves_a_term_once_to_each_shelf_and_back(matrix, shelves, no_broadcasts):
+    with stored_frames() as frames:
+        improve(matrix, seed_sums(matrix, 4, 42))
+    assert shuffled_rows(frames[-1], "vector") <= WORDS * (2 * shelves + 1)
