@@ -1,12 +1,15 @@
 """Cluster and label the hits of many queries."""
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
 from pagesift.clustering.large_lists import CENTRES_PER_LANE, HitBlocks, Step, cluster_large_lists, measure_lists
 from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
-from pagesift.clustering.small_lists import cluster_small_lists
+from pagesift.clustering.small_lists import SmallLists, cluster_small_lists
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.operators.indexing import Index
 from pagesift.operators.joins import balanced_join, narrowed
@@ -14,6 +17,7 @@ from pagesift.operators.queries import once_per_word_bag, query_vectors
 from pagesift.operators.retrieval import hits_in
 from pagesift.operators.scoring import rank_hits, score_hits
 from pagesift.operators.sparse import pack_pages, unpack_pages
+from pagesift.settings import rows_per_task
 from pagesift.sources.scratch import is_small, materialize
 
 
@@ -92,6 +96,85 @@ def rank_and_cluster_queries(weights: DataFrame, queries: DataFrame) -> DataFram
     return once_per_word_bag(queries, answer)
 
 
+class Iteration:
+    """One iteration from given centres, for hit lists of any length.
+
+    A list that fits a task meets its centres there, so its cells are neither stored nor summed across tasks.
+    Only the others are cut into blocks.
+    """
+
+    def __init__(self, hits: DataFrame, weights: DataFrame, centres: DataFrame):
+        hits, centres, self._weights = materialize(hits), materialize(centres), weights
+        lengths = materialize(narrowed(weights, hits, "doc_id").groupBy("doc_id").agg(F.count("*").alias("cells")))
+        few = (F.count_distinct("cluster_id") <= CENTRES_PER_LANE) & (F.count("*") <= rows_per_task(hits.sparkSession))
+        given = centres.groupBy("query_id").agg(few.alias("few"))
+        sizes = measure_lists(hits, lengths, DEFAULT_OPTIONS).join(given, "query_id")
+        sizes = materialize(sizes.selectExpr("query_id", "few AND blocks = 1 AS small"))
+
+        def lists_that_are(condition: str) -> list[DataFrame]:
+            sides = (hits.select(*HIT_KEY), centres)
+            return [balanced_join(side, sizes, "query_id").where(condition).drop("small") for side in sides]
+
+        small_hits, small_centres = lists_that_are("small")
+        small_hits = materialize(small_hits)
+        pages = pack_pages(narrowed(weights, small_hits, "doc_id"))
+        self._small = SmallLists(balanced_join(pages, small_hits, "doc_id"), small_centres)
+        self._all_small = sizes.where("NOT small").isEmpty()
+        if not self._all_small:
+            self._large_hits, self._large_centres = map(materialize, lists_that_are("NOT small"))
+            self._blocks = block_hits(self._large_hits, weights, self._large_centres)
+
+    def distances(self) -> DataFrame:
+        """`shared_terms` and `distance` of every hit and centre that share a term."""
+        return self._both(self._small.distances(), lambda: self._blocks.distances(self._large_centres))
+
+    def assignment(self) -> DataFrame:
+        """The `cluster_id` of every hit that shares a term with a centre, and its `distance`."""
+        return self._both(self._small.assignment(), lambda: self._step.assignment())
+
+    def members(self) -> DataFrame:
+        """The vectors of the assigned hits, tagged with their `cluster_id`."""
+
+        def large() -> DataFrame:
+            vectors = steps.vectors_of_hits(self._large_hits, self._weights)
+            return steps.vectors_of_members(vectors, self._step.assignment())
+
+        return self._both(self._small.members(), large)
+
+    def totals(self) -> DataFrame:
+        """Per cluster and term, the `members_with_term` and their `total_weight`."""
+        return self._both(self._small.totals(), lambda: self._step.totals())
+
+    def centres(self) -> DataFrame:
+        """The next centres."""
+        return steps.means_of(self.totals())
+
+    def labelled(self) -> DataFrame:
+        """Each assigned hit with its cluster's heaviest term as `label`, and that term's `label_weight`."""
+
+        def large() -> DataFrame:
+            return steps.label_clusters(self._step.assignment(), self._step.totals())
+
+        return self._both(self._small.labelled(), large)
+
+    def moves(self) -> DataFrame:
+        """Each `weight` of the next centres beside the `earlier_weight` of that term, if any."""
+
+        def large() -> DataFrame:
+            key = [*CLUSTER_KEY, "term"]
+            earlier = self._large_centres.selectExpr(*key, "weight AS earlier_weight")
+            return self._step.centres().select(*key, "weight").join(earlier, key, "left")
+
+        return self._both(self._small.moves(), large)
+
+    @cached_property
+    def _step(self) -> Step:
+        return self._blocks.step(self._large_centres)
+
+    def _both(self, small: DataFrame, large: Callable[[], DataFrame]) -> DataFrame:
+        return small if self._all_small else small.unionByName(large())
+
+
 def distances_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> DataFrame:
     """`shared_terms` and `distance` of every hit and each centre of its query that it shares a term with."""
     centres = materialize(centres)
@@ -100,10 +183,9 @@ def distances_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame
     return block_hits(hits, weights, centres).distances(centres)
 
 
-def step_from_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> Step:
+def step_from_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> Iteration:
     """One iteration: the nearest centre of every hit that shares a term with one, and the centres that follow."""
-    centres = materialize(centres)
-    return block_hits(hits, weights, centres).step(centres)
+    return Iteration(hits, weights, centres)
 
 
 def _few_centres(centres: DataFrame) -> bool:

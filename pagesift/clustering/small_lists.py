@@ -1,11 +1,24 @@
 """Short hit lists: one shuffle by query brings each list together, and all its iterations run there."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pagesift.clustering.inverted import Centres, first_minima, mean_centres, nearest_centres, sum_members
+from pagesift.clustering.inverted import (
+    Centres,
+    first_minima,
+    mean_centres,
+    nearest_centres,
+    shared_distances,
+    sum_members,
+)
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import draw_order
 from pagesift.functions.ordering import SCORE_DECIMALS, rounded
@@ -59,6 +72,96 @@ def _cluster_list(hits: pa.Table, options: KMeansOptions) -> pa.Table:
     )
 
 
+class SmallLists(NamedTuple):
+    """Packed `pages` that carry their `query_id`, and given `centres`. Each query fits a task on both sides.
+
+    Every method is one shuffle by query, after which its rows are final.
+    """
+
+    pages: DataFrame
+    centres: DataFrame
+
+    def distances(self) -> DataFrame:
+        """`shared_terms` and `distance` of every page and centre that share a term."""
+        return self._meet(_distances, "doc_id bigint, cluster_id bigint, shared_terms bigint, distance double")
+
+    def assignment(self) -> DataFrame:
+        """The `cluster_id` of every hit that shares a term with a centre, and its `distance`."""
+        return self._meet(_assignment, "doc_id bigint, cluster_id bigint, distance double")
+
+    def members(self) -> DataFrame:
+        """The vectors of the assigned hits, tagged with their `cluster_id`."""
+        return self._meet(_members, "doc_id bigint, cluster_id bigint, term string, weight double")
+
+    def totals(self) -> DataFrame:
+        """Per cluster and term, the `members_with_term` and their `total_weight`."""
+        return self._meet(_totals, "cluster_id bigint, term string, members_with_term bigint, total_weight double")
+
+    def labelled(self) -> DataFrame:
+        """Each assigned hit with its cluster's heaviest term as `label`, and that term's `label_weight`."""
+        return self._meet(_labelled, "doc_id bigint, cluster_id bigint, label string, label_weight double")
+
+    def moves(self) -> DataFrame:
+        """Each `weight` of the next centres beside the `earlier_weight` of that term, if any."""
+        return self._meet(_moves, "cluster_id bigint, term string, weight double, earlier_weight double")
+
+    def _meet(self, task: Callable[[SparseRows, Centres], list], columns: str) -> DataFrame:
+        schema = StructType.fromDDL(f"query_id bigint, {columns}")
+        layout = to_arrow_schema(schema)
+
+        def meet(hits: pa.Table, entries: pa.Table) -> pa.Table:
+            if not (hits.num_rows and entries.num_rows):
+                return layout.empty_table()
+            rows = SparseRows.from_pages(hits)
+            places = pc.index_in(entries["term"], rows.terms).cast(pa.int64())
+            shared = entries.append_column("column", places).filter(places.is_valid())
+            if not shared.num_rows:
+                return layout.empty_table()
+            found = task(rows, Centres.of(*(shared[name].to_numpy() for name in ("column", "cluster_id", "weight"))))
+            return pa.table([pa.repeat(hits["query_id"][0], len(found[0])), *found], schema=layout)
+
+        lists, centres = (side.withColumn("query_id", F.col("query_id").cast("long")) for side in self)
+        return lists.groupBy("query_id").cogroup(centres.groupBy("query_id")).applyInArrow(meet, schema)
+
+
+def _distances(rows: SparseRows, centres: Centres) -> list:
+    pages, *measures = map(np.concatenate, zip(*shared_distances(rows, centres)))
+    return [rows.row_ids[pages], *measures]
+
+
+def _assignment(rows: SparseRows, centres: Centres) -> list:
+    pages, cluster_ids, _, distances = nearest_centres(rows, [centres])
+    return [rows.row_ids[pages], cluster_ids, distances]
+
+
+def _members(rows: SparseRows, centres: Centres) -> list:
+    pages, cluster_ids, _, _ = nearest_centres(rows, [centres])
+    cells = rows.per_cell(np.bincount(pages, minlength=len(rows.row_ids)) > 0)
+    owners = (np.repeat(ids, rows.sizes[pages]) for ids in (rows.row_ids[pages], cluster_ids))
+    return [*owners, rows.terms.take(rows.columns[cells]), rows.values[cells]]
+
+
+def _totals(rows: SparseRows, centres: Centres) -> list:
+    totals, members = sum_members(rows, *nearest_centres(rows, [centres])[:2])
+    return [totals.ids[totals.numbers], rows.terms.take(totals.columns), members, totals.weights]
+
+
+def _labelled(rows: SparseRows, centres: Centres) -> list:
+    pages, cluster_ids, _, _ = nearest_centres(rows, [centres])
+    labels = _heaviest(sum_members(rows, pages, cluster_ids)[0])
+    own = np.searchsorted(labels.ids, cluster_ids)
+    return [rows.row_ids[pages], cluster_ids, rows.terms.take(labels.columns[own]), labels.weights[own]]
+
+
+def _moves(rows: SparseRows, centres: Centres) -> list:
+    def entries(of: Centres, weight: str) -> pa.Table:
+        return pa.table({"cluster_id": of.ids[of.numbers], "column": of.columns, weight: of.weights})
+
+    moved = mean_centres(rows, *nearest_centres(rows, [centres])[:2])
+    both = entries(moved, "now").join(entries(centres, "before"), ["cluster_id", "column"], use_threads=False)
+    return [both["cluster_id"], rows.terms.take(both["column"]), both["now"], both["before"]]
+
+
 def _heaviest(totals: Centres) -> Centres:
     """One entry for each cluster, in the order of their ids: its heaviest term, and of equals the lowest."""
     order = np.argsort(totals.numbers, kind="stable")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.clustering import steps
-from pagesift.clustering.hits import distances_to_centres, step_from_centres
-from pagesift.clustering.large_lists import Step
+from pagesift.clustering.hits import Iteration, distances_to_centres, step_from_centres
 from pagesift.clustering.options import DEFAULT_OPTIONS
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.operators.hit_counts import count_hits
@@ -33,13 +32,9 @@ class _FirstIteration:
         return materialize(steps.first_centres(steps.draw_seeds(self.hits), self.weights))
 
     @cached_property
-    def step(self) -> Step:
+    def step(self) -> Iteration:
         return step_from_centres(self.hits, self.weights, self.centres)
 
-    @cached_property
-    def members(self) -> DataFrame:
-        return steps.vectors_of_members(self.vectors, self.step.assignment())
-
 
 def cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every query's number of hits, and the number of clusters chosen for it."""
@@ -80,7 +75,7 @@ def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's vector, tagged with the cluster that it joins first."""
-    return _FirstIteration(spark, data_dir).members.select(*HIT_KEY, "cluster_id", "term", "weight")
+    return _FirstIteration(spark, data_dir).step.members().select(*HIT_KEY, "cluster_id", "term", "weight")
 
 
 def cluster_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
