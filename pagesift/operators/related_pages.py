@@ -7,6 +7,7 @@ recall. Which links are found is the approximation; their similarities are exact
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.ordering import highest
+from pagesift.operators.blocks import block_count
+from pagesift.operators.indexing import Vocabulary
 from pagesift.operators.joins import balanced_join
 from pagesift.operators.neighbours import TILE_SIDE, best_in_tiles, best_partners, exact_for_sample
 from pagesift.operators.ranks import rank_rows, top_rows
-from pagesift.sources.scratch import materialize, release, row_count, scratch_step
+from pagesift.sources.scratch import materialize, materialize_in_buckets, release, row_count, scratch_step
 
 # A term is heavy in a page if it has this weight in the page's unit vector, or is one of its very heaviest.
 # Each pass lowers the weight by a factor and admits one more of the heaviest.
@@ -38,7 +41,7 @@ def related_pages(
 
     Pages with equal vectors are searched as one. If the measured `recall` cannot be reached, this raises.
     """
-    pages = materialize(_packed_vectors(weights))
+    pages, scales = _packed_vectors(weights)
     originals = materialize(pages.groupBy("content").agg(F.min("id").alias("id")))
     contents = pages.selectExpr("content", "id AS doc_id")
     members = materialize(balanced_join(contents, originals, "content").drop("content"))
@@ -46,7 +49,8 @@ def related_pages(
     kept = max(limit, WORKING_LINKS)
 
     def compare(seats: DataFrame) -> DataFrame:
-        return best_in_tiles(seats, vectors, _sparse_products, kept, floor)
+        travelling = vectors.select("id", "numbers", "shares", "length")
+        return best_in_tiles(seats, travelling, partial(_sparse_products, scales), kept, floor)
 
     truth = exact_for_sample(originals, originals, compare, limit)
     links = truth.limit(0)
@@ -60,18 +64,36 @@ def related_pages(
     raise RuntimeError(f"The links had not reached a recall of {recall} after {MAX_PASSES} passes.")
 
 
-def _packed_vectors(weights: DataFrame) -> DataFrame:
-    """One row per page: its hashed `terms`, heaviest first, their `weights`, its `length`, and a hash of all that."""
-    cell = F.struct("weight", F.xxhash64("term").alias("term"))
-    return (
-        weights.where("weight > 0")
-        .groupBy(F.col("doc_id").alias("id"))
+def _packed_vectors(weights: DataFrame) -> tuple[DataFrame, pa.Table]:
+    """One row per page: its hashed `terms`, heaviest first, their `weights`, its `length`, and a hash of all that.
+
+    The rows are stored in buckets, so that no join by `id` moves them. A page goes to its tiles in a shorter form:
+    the `numbers` of its terms, and as `shares` its weights over their `idf`, which mostly repeat and compress well.
+    Terms are numbered in the order of their `idf`, so the second table needs only the `first` number of each value.
+    """
+    scale = F.when(F.col("idf") > 0, F.col("idf")).otherwise(1.0) if "idf" in weights.columns else F.lit(1.0)
+    cells = weights.where("weight > 0").select(F.col("doc_id").alias("id"), "term", "weight", scale.alias("idf"))
+    terms = cells.groupBy("term").agg(F.count("*").alias("df"), F.max("idf").alias("idf"))
+    numbered = Vocabulary(materialize(rank_rows(terms, [], [F.asc("idf"), F.asc("term")])))
+    scales = numbered.terms.groupBy("idf").agg(F.min("rank").alias("first")).toArrow().sort_by("first")
+
+    buckets = block_count(weights.sparkSession, numbered.cell_count // 4)
+    cell = F.struct("weight", F.xxhash64("term").alias("term"), "rank", "share")
+    pages = (
+        numbered.attach(cells.drop("idf"))
+        .selectExpr("id", "term", "weight", "rank", "weight / idf AS share")
+        .repartition(buckets, "id")
+        .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(cell), asc=False).alias("cells"),
             F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
         )
-        .selectExpr("id", "cells.term AS terms", "cells.weight AS weights", "length", "xxhash64(cells) AS content")
+        .selectExpr(
+            *("id", "cells.term AS terms", "cells.weight AS weights", "length", "xxhash64(cells) AS content"),
+            *("cells.rank AS numbers", "cells.share AS shares"),
+        )
     )
+    return materialize_in_buckets(pages, "id", buckets, dealt=True), scales
 
 
 def _seats_by_term(vectors: DataFrame, turn: int, tile_side: int) -> DataFrame:
@@ -112,12 +134,13 @@ def _links_of_members(links: DataFrame, members: DataFrame, limit: int) -> DataF
     return top_rows(others, ["doc_id"], best_first, limit)
 
 
-def _sparse_products(table: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    lists = table["terms"].combine_chunks()
+def _sparse_products(scales: pa.Table, table: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    lists = table["numbers"].combine_chunks()
     sizes = lists.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
     terms = lists.flatten().to_numpy()
-    values = table["weights"].combine_chunks().flatten().to_numpy() / np.repeat(table["length"].to_numpy(), sizes)
+    idf = scales["idf"].to_numpy()[np.searchsorted(scales["first"].to_numpy(), terms, side="right") - 1]
+    values = table["shares"].combine_chunks().flatten().to_numpy() * idf / np.repeat(table["length"].to_numpy(), sizes)
 
     def multiply(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Lay the tile's pages out densely over the terms that two or more have, a strip of terms at a time."""

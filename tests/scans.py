@@ -6,7 +6,7 @@ from typing import NamedTuple
 from unittest.mock import patch
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from pagesift.sources import scratch
 
@@ -53,6 +53,21 @@ def shuffled_rows(frame: DataFrame, column: str) -> int:
     return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
 
 
+@contextmanager
+def planned_shuffles() -> Iterator[list[set[str]]]:
+    """Gather the columns of every shuffle that is planned for a DataFrame written within the block."""
+    shuffles, construct = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, frame: DataFrame) -> None:
+        for step in _steps_of(frame._jdf.queryExecution().executedPlan()):
+            if step.nodeName() == "Exchange":
+                shuffles.append(set(step.schema().fieldNames()))
+        construct(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", noting):
+        yield shuffles
+
+
 @contextmanager
 def stored_frames() -> Iterator[list[DataFrame]]:
     """Gather every DataFrame that is stored as an intermediate table within the block."""
