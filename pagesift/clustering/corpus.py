@@ -17,7 +17,7 @@ from pagesift.operators.indexing import Index, Vocabulary, page_cells
 from pagesift.operators.ranks import first_rows
 from pagesift.operators.sparse import SparseRows
 from pagesift.sources.journal import Journal, publish_table
-from pagesift.sources.scratch import materialize
+from pagesift.sources.scratch import materialize, row_count
 
 
 def _as_one_list(frame: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def fit_corpus_clusters(index: Index, path: str, k: int = 10, iterations: int =
     spark = index.cells.sparkSession
     checksum = F.bit_xor(F.xxhash64("doc_id", "term", "tf", F.lit([index.page_count, k, seed])))
     cell_count, fingerprint = index.cells.agg(F.count("*"), F.hex(F.coalesce(checksum, F.lit(0)))).first()
-    matrix = BlockMatrix.of_cells(index.weights, cell_count)
+    matrix = BlockMatrix.of_cells(index.weights, cell_count, row_count(index.vocabulary.terms))
     cluster_ids = sorted(row.doc_id for row in index.norms.orderBy(steps.draw_order(seed), "doc_id").take(k))
 
     progress = Journal(spark, f"{path}/iterations")
@@ -104,14 +104,21 @@ def _assign(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
     return matrix.apply(centres, assign, "doc_id bigint, cluster bigint")
 
 
-def _next_centres(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
-    """Every block sees all the centres, so it can assign its pages and sum them in the same pass."""
+def _member_sums(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
+    """Partial sums per term: its weight in each of the `k` clusters, and then the members that have it in each.
+
+    Every block sees all the centres, so it can assign its pages and sum them in the same pass.
+    """
 
-    def assign_and_sum(rows: SparseRows, entries: pa.Table) -> Columns:
+    def assign_and_sum(rows: SparseRows, entries: pa.Table) -> np.ndarray:
         sums = np.zeros((2 * k, len(rows.terms)))
         for cluster, totals, members in term_totals(rows, _owners(rows, entries, k)):
             sums[cluster], sums[k + cluster] = np.nan_to_num(totals), members
-        return {"term": rows.terms, "vector": dense.to_vectors(sums.T)}
+        return sums.T
 
+    return matrix.partial_sums(centres, assign_and_sum, 2 * k)
+
+
+def _next_centres(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
     means = _per_cluster(lambda cluster: f"try_divide(sum(vector[{cluster}]), sum(vector[{k + cluster}]))", k)
-    return matrix.apply(centres, assign_and_sum, dense.TERM_VECTORS).groupBy("term").agg(means)
+    return _member_sums(matrix, centres, k).groupBy("term").agg(means)

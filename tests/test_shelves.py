@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pagesift.clustering import corpus
 from pagesift.models import latent
 from pagesift.models.topic_clusters import improve, seed_sums
 from pagesift.operators import blocks, dense
@@ -84,3 +85,7 @@ def test_a_topic_iteration_moves_a_term_once_to_each_shelf_and_back(matrix, shel
     with stored_frames() as frames:
         improve(matrix, seed_sums(matrix, 4, 42))
     assert shuffled_rows(frames[-1], "vector") <= WORDS * (2 * shelves + 1)
+
+
+def test_the_centres_of_a_corpus_move_once_to_each_shelf(matrix, model, shelves, no_broadcasts):
+    assert shuffled_rows(corpus._next_centres(matrix, model, 2), "vector") <= WORDS * (shelves + 1)
