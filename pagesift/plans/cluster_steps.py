@@ -91,9 +91,7 @@ def document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centre_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the first iteration moves each centre: every term's new `weight` beside its `seed_weight`, if any."""
-    first = _FirstIteration(spark, data_dir)
-    moved = first.step.centres().select(*CLUSTER_KEY, "term", "weight")
-    return moved.join(first.centres.withColumnRenamed("weight", "seed_weight"), [*CLUSTER_KEY, "term"], "left")
+    return _FirstIteration(spark, data_dir).step.moves().withColumnRenamed("earlier_weight", "seed_weight")
 
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from pagesift.clustering import steps
 from pagesift.clustering.hits import step_from_centres
-from pagesift.clustering.steps import HIT_KEY
+from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
 from pagesift.settings import ROWS_PER_TASK
 from pagesift.sources.scratch import materialize
 from tests.comparing import assert_same_rows
@@ -49,3 +49,10 @@ def lists(spark):
 
 def test_members(lists):
     lists.check(lambda step: step.members(), lists.members.select(*HIT_KEY, "cluster_id", "term", "weight"))
+
+
+def test_moves(lists):
+    key = [*CLUSTER_KEY, "term"]
+    moved = steps.means_of(lists.totals).select(*key, "weight")
+    earlier = lists.centres.withColumnRenamed("weight", "earlier_weight")
+    lists.check(lambda step: step.moves(), moved.join(earlier, key, "left"))
