@@ -56,3 +56,7 @@ def test_moves(lists):
     moved = steps.means_of(lists.totals).select(*key, "weight")
     earlier = lists.centres.withColumnRenamed("weight", "earlier_weight")
     lists.check(lambda step: step.moves(), moved.join(earlier, key, "left"))
+
+
+def test_centres(lists):
+    lists.check(lambda step: step.centres(), steps.means_of(lists.totals))
