@@ -65,10 +65,11 @@ def fit_corpus_clusters(index: Index, path: str, k: int = 10, iterations: int =
     for _ in range(len(saved), iterations):
         centres = publish_table(_next_centres(matrix, centres, len(cluster_ids)), progress.path, fingerprint)
 
-    centres = centres.where(is_meaningful("term"))
+    centres = materialize(centres.where(is_meaningful("term")))
     ids = F.lit(cluster_ids).cast("array<bigint>")
     assignment = _assign(matrix, centres, len(cluster_ids)).withColumn("cluster_id", ids[F.col("cluster")])
-    labelled = steps.label_members(_as_one_list(index.weights), _as_one_list(assignment))
+    totals = _cluster_totals(matrix, centres, len(cluster_ids)).withColumn("cluster_id", ids[F.col("cluster")])
+    labelled = steps.label_clusters(_as_one_list(assignment), _as_one_list(totals))
     entries = F.arrays_zip(ids.alias("cluster_id"), F.col("vector").alias("centre_weight"))
     by_term = centres.select("term", F.filter(entries, lambda entry: ~F.isnan(entry.centre_weight)).alias("centres"))
     model = Journal(spark, f"{path}/model")
@@ -119,6 +120,13 @@ def _member_sums(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
     return matrix.partial_sums(centres, assign_and_sum, 2 * k)
 
 
+def _cluster_totals(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
+    """The `total_weight` of every term that a member of a `cluster` has. No cell leaves its block."""
+    weights = F.posexplode(F.slice("vector", 1, k)).alias("cluster", "weight")
+    partials = _member_sums(matrix, centres, k).select("*", weights).where(f"vector[{k} + cluster] > 0")
+    return partials.groupBy("cluster", "term").agg(F.sum("weight").alias("total_weight"))
+
+
 def _next_centres(matrix: BlockMatrix, centres: DataFrame, k: int) -> DataFrame:
     means = _per_cluster(lambda cluster: f"try_divide(sum(vector[{cluster}]), sum(vector[{k + cluster}]))", k)
     return _member_sums(matrix, centres, k).groupBy("term").agg(means)

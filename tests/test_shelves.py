@@ -13,8 +13,9 @@ from pagesift.operators import blocks, dense
 from pagesift.operators.indexing import index_pages
 from pagesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from pagesift.sources.scratch import materialize
+from tests.comparing import rows_of
 from tests.conditions import session_settings
-from tests.scans import shuffled_rows, stored_frames
+from tests.scans import planned_shuffles, shuffled_rows, stored_frames
 
 WORDS = 20
 
@@ -89,3 +90,17 @@ def test_a_topic_iteration_moves_a_term_once_to_each_shelf_and_back(matrix, shel
 
 def test_the_centres_of_a_corpus_move_once_to_each_shelf(matrix, model, shelves, no_broadcasts):
     assert shuffled_rows(corpus._next_centres(matrix, model, 2), "vector") <= WORDS * (shelves + 1)
+
+
+def assert_labelled_in_place(cluster, index):
+    with planned_shuffles() as shuffles:
+        labelled = cluster()
+    assert not any({"doc_id", "term", "weight"} <= columns for columns in shuffles)
+    totals = index.weights.join(labelled, "doc_id").groupBy("cluster_id", "term").sum("weight").collect()
+    heaviest_last = sorted(totals, key=lambda row: (-round(row[2], 9), row.term), reverse=True)
+    expected = {row.cluster_id: row.term for row in heaviest_last}
+    assert set(rows_of(labelled, "cluster_id", "label")) == set(expected.items())
+
+
+def test_corpus_clusters_are_labelled_without_shuffling_the_cells(index, tmp_path, no_broadcasts):
+    assert_labelled_in_place(lambda: corpus.fit_corpus_clusters(index, str(tmp_path), k=3, iterations=1), index)
