@@ -60,3 +60,7 @@ def test_moves(lists):
 
 def test_centres(lists):
     lists.check(lambda step: step.centres(), steps.means_of(lists.totals))
+
+
+def test_totals(lists):
+    lists.check(lambda step: step.totals(), lists.totals)
