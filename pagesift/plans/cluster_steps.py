@@ -85,8 +85,7 @@ def cluster_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that each hit would get from the first assignment, before any centre has moved."""
-    step = _FirstIteration(spark, data_dir).step
-    return steps.label_clusters(step.assignment(), step.totals())
+    return _FirstIteration(spark, data_dir).step.labelled()
 
 
 def centre_update(spark: SparkSession, data_dir: str) -> DataFrame:

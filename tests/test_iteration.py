@@ -64,3 +64,7 @@ def test_centres(lists):
 
 def test_totals(lists):
     lists.check(lambda step: step.totals(), lists.totals)
+
+
+def test_labels(lists):
+    lists.check(lambda step: step.labelled(), steps.label_members(lists.members.drop("cluster_id"), lists.assignment))
