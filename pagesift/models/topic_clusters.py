@@ -90,8 +90,8 @@ def _sums_by_owner(rows: SparseRows, owners: np.ndarray, k: int) -> np.ndarray:
 def fit_topic_clusters(index: Index, k: int = 24, settled_share: float = 0.94, seed: int = 42) -> TopicClusters:
     """Cluster the pages that have a positive weight, until `settled_share` of them would not move."""
     matrix = BlockMatrix.of_index(index)
-    sums, members = _settle(matrix, seed_sums(matrix, k, seed), settled_share)
-    labels = materialize(_labels(members, index.weights))
+    sums, members, totals = _settle(matrix, seed_sums(matrix, k, seed), settled_share)
+    labels = materialize(_labels(members, totals, index, k))
     centres = (
         sums.by_term.select("term", F.posexplode("vector").alias("cluster_id", "total"))
         .where("total > 0")
@@ -101,7 +101,8 @@ def fit_topic_clusters(index: Index, k: int = 24, settled_share: float = 0.94, s
     return TopicClusters(members.drop("settled"), centres, labels)
 
 
-def _settle(matrix: BlockMatrix, sums: CentreSums, settled_share: float) -> tuple[CentreSums, DataFrame]:
+def _settle(matrix: BlockMatrix, sums: CentreSums, settled_share: float) -> tuple[CentreSums, DataFrame, DataFrame]:
+    """The final centres, their members, and per term the members' summed weights in each cluster."""
     for iteration in range(MAX_ITERATIONS):
         leave_out = iteration < LEAVE_OUT_ITERATIONS
         previous, sums = sums, improve(matrix, sums, leave_out)
@@ -110,7 +111,7 @@ def _settle(matrix: BlockMatrix, sums: CentreSums, settled_share: float) -> tupl
                 members = keep(_members(matrix, previous, sums, leave_out))
             settled, page_count = members.agg(F.count_if("settled"), F.count("*")).first()
             if settled >= settled_share * page_count:
-                return sums, members
+                return sums, members, _member_totals(matrix, previous, leave_out)
             release(members)
         release(previous.by_term)
     raise RuntimeError(f"Under {settled_share:.0%} of the pages had settled after {MAX_ITERATIONS} iterations.")
@@ -152,12 +153,22 @@ def _members(matrix: BlockMatrix, previous: CentreSums, sums: CentreSums, leave_
     return matrix.apply(both, place, "doc_id bigint, cluster_id int, similarity double, settled boolean")
 
 
-def _labels(members: DataFrame, weights: DataFrame) -> DataFrame:
-    totals = (
-        weights.where(is_meaningful("term"))
-        .join(lookup_side(members), "doc_id")
-        .groupBy("cluster_id", F.col("term").alias("label"))
-        .agg(F.sum("weight").alias("total"))
-    )
+def _member_totals(matrix: BlockMatrix, previous: CentreSums, leave_out: bool) -> DataFrame:
+    """Per term, the summed unscaled weights in the grouping that `previous` gives. No cell leaves its block."""
+    lengths, k = previous.lengths, len(previous.lengths)
+
+    def add_up(rows: SparseRows, entries: pa.Table) -> np.ndarray:
+        owners = _choose_centres(rows.at_unit_length(), dense.term_matrix(rows, entries, k), lengths, leave_out)
+        return _sums_by_owner(rows, owners, k)
+
+    return dense.sum_by_term(matrix.partial_sums(previous.by_term, add_up, k), k)
+
+
+def _labels(members: DataFrame, by_term: DataFrame, index: Index, k: int) -> DataFrame:
+    weighted = by_term.select("term", F.posexplode("vector").alias("cluster_id", "total")).where("total > 0")
+    # A term of every page has no weight and is not in the matrix, but names a cluster that has nothing better.
+    nothing = F.posexplode(F.array_repeat(F.lit(0.0), k))
+    weightless = index.vocabulary.terms.where("idf = 0").select("term", nothing)
+    totals = weighted.union(weightless).where(is_meaningful("term")).withColumnRenamed("term", "label")
     heaviest = first_rows(totals, ["cluster_id"], highest("total", "label", TOTAL_DECIMALS)).drop("total")
     return members.groupBy("cluster_id").agg(F.count("*").alias("member_count")).join(heaviest, "cluster_id", "left")

@@ -8,7 +8,7 @@ import pytest
 
 from pagesift.clustering import corpus
 from pagesift.models import latent
-from pagesift.models.topic_clusters import improve, seed_sums
+from pagesift.models.topic_clusters import fit_topic_clusters, improve, seed_sums
 from pagesift.operators import blocks, dense
 from pagesift.operators.indexing import index_pages
 from pagesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
@@ -104,3 +104,16 @@ def assert_labelled_in_place(cluster, index):
 
 def test_corpus_clusters_are_labelled_without_shuffling_the_cells(index, tmp_path, no_broadcasts):
     assert_labelled_in_place(lambda: corpus.fit_corpus_clusters(index, str(tmp_path), k=3, iterations=1), index)
+
+
+def test_topic_clusters_are_labelled_without_shuffling_the_cells(index, no_broadcasts):
+    def cluster():
+        clusters = fit_topic_clusters(index, k=3, settled_share=0.5)
+        return clusters.pages.join(clusters.labels, "cluster_id")
+
+    assert_labelled_in_place(cluster, index)
+
+
+def test_a_term_of_every_page_labels_a_topic_that_has_only_noise_besides(spark):
+    pages = spark.range(4).selectExpr("id AS doc_id", "'everywhere ' || id % 2 AS body")
+    assert rows_of(fit_topic_clusters(index_pages(pages), k=2).labels, "label") == [("everywhere",)] * 2
