@@ -68,3 +68,7 @@ def test_totals(lists):
 
 def test_labels(lists):
     lists.check(lambda step: step.labelled(), steps.label_members(lists.members.drop("cluster_id"), lists.assignment))
+
+
+def test_assignment(lists):
+    lists.check(lambda step: step.assignment(), lists.assignment.select(*HIT_KEY, "cluster_id", "distance"))
