@@ -180,7 +180,7 @@ def distances_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame
     centres = materialize(centres)
     if _few_centres(centres):
         return steps.measure_distances(steps.vectors_of_hits(hits, weights), centres)
-    return block_hits(hits, weights, centres).distances(centres)
+    return Iteration(hits, weights, centres).distances()
 
 
 def step_from_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> Iteration:

@@ -3,9 +3,9 @@
 import pytest
 
 from pagesift.clustering import steps
-from pagesift.clustering.hits import step_from_centres
+from pagesift.clustering.hits import distances_to_centres, step_from_centres
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
-from pagesift.settings import ROWS_PER_TASK
+from pagesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from pagesift.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.conditions import session_settings
@@ -72,3 +72,9 @@ def test_labels(lists):
 
 def test_assignment(lists):
     lists.check(lambda step: step.assignment(), lists.assignment.select(*HIT_KEY, "cluster_id", "distance"))
+
+
+def test_distances(spark, lists):
+    assert_same_rows(lists.mixed.distances().toArrow(), lists.distances.toArrow())
+    with session_settings(spark, {BROADCAST_BYTES: "-1"}):
+        assert_final_after_one_meeting(distances_to_centres(lists.short_hits, lists.weights, lists.centres))
