@@ -16,7 +16,7 @@ from pagesift.operators.joins import balanced_join
 from pagesift.operators.ranks import top_rows
 from pagesift.operators.scoring import COSINE, Scorer, match_pairs, match_terms, score_hits, sum_scores
 from pagesift.operators.tiled_scores import page_parts, scores_in_tiles
-from pagesift.sources.scratch import materialize, row_count
+from pagesift.sources.scratch import is_small, materialize, row_count
 
 # A word is common if it has more than this many pages for each place in the list.
 _COMMON_PAGES_PER_PLACE = 8
@@ -24,6 +24,8 @@ _LEVELS_PER_DOUBLING = 2
 _LOWEST_IMPACT = 1e-18
 # With more words than this in the average query, each needs so little of a floor that no posting can be cut.
 _MAX_PRUNED_WORDS = 8
+# The longest posting lists are thinned before they are sorted. The others are sorted whole.
+_THINNED_LISTS = 100_000
 _PRECOMPUTED = Scorer(factor="factor", impact="impact")
 
 
@@ -75,7 +77,24 @@ def hits_reaching(
 
 def strongest_postings(weights: DataFrame, depth: int, scorer: Scorer = COSINE) -> DataFrame:
     """Each term's `depth` cells of greatest impact, also known as its champion list."""
-    return top_rows(weights, ["term"], [F.expr(scorer.impact).desc(), F.asc("doc_id")], depth).drop("rank")
+    impact = F.expr(scorer.impact)
+    contenders = weights if is_small(weights) else _contenders(weights, depth, impact)
+    return top_rows(contenders, ["term"], [impact.desc(), F.asc("doc_id")], depth).drop("rank")
+
+
+def _contenders(weights: DataFrame, depth: int, impact: Column) -> DataFrame:
+    """At least each term's `depth` strongest cells, so that a task need not hold and sort all the cells that it reads.
+
+    Cells are counted by term and order of magnitude. One that has `depth` others on higher levels is no champion.
+    """
+    by_term = Window.partitionBy("term")
+    kept = F.sum("count").over(by_term.orderBy(F.desc("_cut")))
+    levels = weights.groupBy("term", _level(impact).alias("_cut")).count()
+    levels = levels.withColumns({"kept": kept, "dropped": F.sum("count").over(by_term) - kept})
+    cuts = levels.where(f"kept >= {depth} AND kept - count < {depth} AND dropped > 0")
+    cuts = materialize(cuts.orderBy(F.desc("dropped"), "term").limit(_THINNED_LISTS).select("term", "_cut"))
+    marked = weights.join(F.broadcast(cuts), "term", "left")
+    return marked.where(F.col("_cut").isNull() | (_level(impact) >= F.col("_cut"))).select(*weights.columns)
 
 
 def champion_top_hits(
@@ -152,5 +171,5 @@ def _score_candidates(
     return sum_scores(match_pairs(found.select("query_id", "doc_id").distinct(), weights, vectors), scorer)
 
 
-def _level(impact: str) -> Column:
+def _level(impact: Column | str) -> Column:
     return F.floor(F.log2(F.greatest(impact, F.lit(_LOWEST_IMPACT))) * _LEVELS_PER_DOUBLING)
