@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _SPLIT_BYTES = 64 * 1024 * 1024
+# Spark gives a file of this size a split of its own, unless there are more of them than cores.
+_FILE_BYTES = 4 * 1024 * 1024
 
 
 def spread(frame: DataFrame, key: str = "doc_id") -> DataFrame:
     """Deal an input out to all cores by a unique `key`, if it has too few file splits to keep them busy.
 
-    A large input is returned as it is, so text is never shuffled just to be read.
+    A large input, or one with a fair-sized file for each core, is returned as it is,
+    so text is never shuffled just to be read.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if estimated_bytes(frame) < cores * _SPLIT_BYTES else frame
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    enough = size >= cores * _SPLIT_BYTES or (size >= cores * _FILE_BYTES and len(frame.inputFiles()) >= cores)
+    return frame if enough else frame.repartition(cores, key)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
