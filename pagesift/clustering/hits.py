@@ -11,8 +11,10 @@ from pagesift.clustering.large_lists import CENTRES_PER_LANE, HitBlocks, Step, c
 from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.clustering.small_lists import SmallLists, cluster_small_lists
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
+from pagesift.operators.blocks import block_count
+from pagesift.operators.coded_pages import CELLS_PER_ROW, CodedPages, Weights
 from pagesift.operators.indexing import Index
-from pagesift.operators.joins import balanced_join, narrowed
+from pagesift.operators.joins import among, balanced_join, narrowed
 from pagesift.operators.queries import once_per_word_bag, query_vectors
 from pagesift.operators.retrieval import hits_in
 from pagesift.operators.scoring import rank_hits, score_hits
@@ -103,26 +105,30 @@ class Iteration:
     Only the others are cut into blocks.
     """
 
-    def __init__(self, hits: DataFrame, weights: DataFrame, centres: DataFrame):
-        hits, centres, self._weights = materialize(hits), materialize(centres), weights
-        lengths = materialize(narrowed(weights, hits, "doc_id").groupBy("doc_id").agg(F.count("*").alias("cells")))
-        few = (F.count_distinct("cluster_id") <= CENTRES_PER_LANE) & (F.count("*") <= rows_per_task(hits.sparkSession))
-        given = centres.groupBy("query_id").agg(few.alias("few"))
-        sizes = measure_lists(hits, lengths, DEFAULT_OPTIONS).join(given, "query_id")
-        sizes = materialize(sizes.selectExpr("query_id", "few AND blocks = 1 AS small"))
-
-        def lists_that_are(condition: str) -> list[DataFrame]:
-            sides = (hits.select(*HIT_KEY), centres)
-            return [balanced_join(side, sizes, "query_id").where(condition).drop("small") for side in sides]
-
-        small_hits, small_centres = lists_that_are("small")
-        small_hits = materialize(small_hits)
-        pages = pack_pages(narrowed(weights, small_hits, "doc_id"))
-        self._small = SmallLists(balanced_join(pages, small_hits, "doc_id"), small_centres)
-        self._all_small = sizes.where("NOT small").isEmpty()
+    def __init__(self, hits: DataFrame, weights: Weights, centres: DataFrame):
+        spark, hits, centres = hits.sparkSession, materialize(hits), materialize(centres)
+        coded = weights if isinstance(weights, CodedPages) else CodedPages(narrowed(weights, hits, "doc_id"))
+        few = (F.count_distinct("cluster_id") <= CENTRES_PER_LANE) & (F.count("*") <= rows_per_task(spark))
+        given = centres.groupBy("query_id").agg(few.alias("few"), F.count("*").alias("entries"))
+        sizes = measure_lists(hits, coded.pages, DEFAULT_OPTIONS).join(given, "query_id", "full")
+        sizes = materialize(sizes.fillna({"cells": 0, "entries": 0, "blocks": 1, "few": True}))
+        small = F.expr("few AND blocks = 1")
+        load = sizes.where(small).agg(F.sum(F.col("cells") / CELLS_PER_ROW + F.col("entries"))).first()[0]
+
+        # Few queries exceed a task, so the lists are told apart by naming those, and the centres need not move for it.
+        oversized, sides = materialize(sizes.where(~small)), (hits.select(*HIT_KEY), centres)
+        small_hits, small_centres = (
+            balanced_join(side.where("query_id IS NOT NULL"), oversized, "query_id", "left_anti") for side in sides
+        )
+        pages = balanced_join(coded.pages, small_hits, "doc_id")
+        self._small = SmallLists(pages, small_centres, coded.book, block_count(spark, int(load or 0)))
+        large = oversized.where("cells > 0 AND entries > 0")
+        self._all_small = large.isEmpty()
         if not self._all_small:
-            self._large_hits, self._large_centres = map(materialize, lists_that_are("NOT small"))
-            self._blocks = block_hits(self._large_hits, weights, self._large_centres)
+            large = materialize(large.select("query_id"))
+            self._large_hits, self._large_centres = (materialize(among(side, large, "query_id")) for side in sides)
+            self._weights = coded.vectors(self._large_hits.select("doc_id").distinct())
+            self._blocks = block_hits(self._large_hits, self._weights, self._large_centres)
 
     def distances(self) -> DataFrame:
         """`shared_terms` and `distance` of every hit and centre that share a term."""
@@ -183,7 +189,7 @@ def distances_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame
     return Iteration(hits, weights, centres).distances()
 
 
-def step_from_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> Iteration:
+def step_from_centres(hits: DataFrame, weights: Weights, centres: DataFrame) -> Iteration:
     """One iteration: the nearest centre of every hit that shares a term with one, and the centres that follow."""
     return Iteration(hits, weights, centres)
 

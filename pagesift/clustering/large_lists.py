@@ -29,12 +29,12 @@ CENTRES_PER_LANE = 256
 
 
 def measure_lists(hits: DataFrame, pages: DataFrame, options: KMeansOptions) -> DataFrame:
-    """Per query, its `k`, and enough `blocks` to bound the cells of each and to share out the arithmetic."""
+    """Per query, its `k` and `cells`, and enough `blocks` to bound the cells of each and share out the arithmetic."""
     hit_count = F.count_distinct("doc_id")
     k = F.least(options.cluster_count(hit_count), hit_count)
     blocks = F.ceil(F.greatest(F.sum("cells") / rows_per_task(hits.sparkSession), k / CENTRES_PER_LANE))
     sizes = balanced_join(pages.select("doc_id", "cells"), hits, "doc_id").groupBy("query_id")
-    return materialize(sizes.agg(k.alias("k"), blocks.alias("blocks")))
+    return materialize(sizes.agg(k.alias("k"), F.sum("cells").alias("cells"), blocks.alias("blocks")))
 
 
 class Step(NamedTuple):

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,7 @@ from pagesift.clustering.inverted import (
 from pagesift.clustering.options import KMeansOptions
 from pagesift.clustering.steps import draw_order
 from pagesift.functions.ordering import SCORE_DECIMALS, rounded
+from pagesift.operators.coded_pages import decode
 from pagesift.operators.sparse import SparseRows
 
 _SCHEMA = (
@@ -73,13 +75,15 @@ def _cluster_list(hits: pa.Table, options: KMeansOptions) -> pa.Table:
 
 
 class SmallLists(NamedTuple):
-    """Packed `pages` that carry their `query_id`, and given `centres`. Each query fits a task on both sides.
+    """Coded `pages` that carry their `query_id`, and given `centres`. Each query fits a task on both sides.
 
-    Every method is one shuffle by query, after which its rows are final.
+    Every method is one shuffle by query into so many `tasks`, after which its rows are final.
     """
 
     pages: DataFrame
     centres: DataFrame
+    book: Broadcast
+    tasks: int
 
     def distances(self) -> DataFrame:
         """`shared_terms` and `distance` of every page and centre that share a term."""
@@ -107,12 +111,12 @@ class SmallLists(NamedTuple):
 
     def _meet(self, task: Callable[[SparseRows, Centres], list], columns: str) -> DataFrame:
         schema = StructType.fromDDL(f"query_id bigint, {columns}")
-        layout = to_arrow_schema(schema)
+        layout, book = to_arrow_schema(schema), self.book
 
         def meet(hits: pa.Table, entries: pa.Table) -> pa.Table:
             if not (hits.num_rows and entries.num_rows):
                 return layout.empty_table()
-            rows = SparseRows.from_pages(hits)
+            rows = decode(hits, book.value)
             places = pc.index_in(entries["term"], rows.terms).cast(pa.int64())
             shared = entries.append_column("column", places).filter(places.is_valid())
             if not shared.num_rows:
@@ -120,8 +124,9 @@ class SmallLists(NamedTuple):
             found = task(rows, Centres.of(*(shared[name].to_numpy() for name in ("column", "cluster_id", "weight"))))
             return pa.table([pa.repeat(hits["query_id"][0], len(found[0])), *found], schema=layout)
 
-        lists, centres = (side.withColumn("query_id", F.col("query_id").cast("long")) for side in self)
-        return lists.groupBy("query_id").cogroup(centres.groupBy("query_id")).applyInArrow(meet, schema)
+        sides = (side.withColumn("query_id", F.col("query_id").cast("long")) for side in (self.pages, self.centres))
+        lists, centres = (side.repartition(self.tasks, "query_id").groupBy("query_id") for side in sides)
+        return lists.cogroup(centres).applyInArrow(meet, schema)
 
 
 def _distances(rows: SparseRows, centres: Centres) -> list:

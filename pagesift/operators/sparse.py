@@ -29,8 +29,8 @@ def pack_pages(weights: DataFrame) -> DataFrame:
                     "doc_id": doc_ids[bounds[:-1]],
                     "cells": np.diff(bounds).astype(np.int64),
                     "terms": pc.binary_join(pa.ListArray.from_arrays(bounds, batch["term"]), "\n"),
-                    "weights": _as_bytes(np.asarray(batch["weight"]), bounds),
-                    "meaningful": _as_bytes(np.asarray(batch["meaningful"]), bounds),
+                    "weights": as_bytes(np.asarray(batch["weight"]), bounds),
+                    "meaningful": as_bytes(np.asarray(batch["meaningful"]), bounds),
                 }
             )
 
@@ -52,7 +52,8 @@ def unpack_pages(pages: DataFrame, *keep: str) -> DataFrame:
     return packed.mapInArrow(unpack, packed.schema[:-2].add("term", "string").add("weight", "double"))
 
 
-def _as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the `values` between each two of the int32 `bounds`."""
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
@@ -71,17 +72,32 @@ class SparseRows:
     @classmethod
     def from_pages(cls, pages: pa.Table) -> "SparseRows":
         """Unfold rows of `pack_pages`. The result does not depend on their order."""
-        encoded = pc.split_pattern(pages["terms"].combine_chunks(), "\n").flatten().dictionary_encode()
-        columns = (pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1)[encoded.indices.to_numpy()]
-        meaningful = np.zeros(len(encoded.dictionary), bool)
-        meaningful[columns] = np.frombuffer(b"".join(pages["meaningful"].to_pylist()), bool)
+        terms = pc.split_pattern(pages["terms"].combine_chunks(), "\n").flatten()
+        meaningful = np.frombuffer(b"".join(pages["meaningful"].to_pylist()), bool)
         values = np.frombuffer(b"".join(pages["weights"].to_pylist()))
+        owners = np.repeat(np.arange(pages.num_rows), pages["cells"].to_numpy())
+        return cls.from_cells(pages["doc_id"].to_numpy(), owners, terms, values, meaningful)
+
+    @classmethod
+    def from_cells(
+        cls,
+        doc_ids: np.ndarray,
+        owners: np.ndarray,
+        terms: pa.Array,
+        values: np.ndarray,
+        meaningful: np.ndarray | bool = True,
+    ) -> "SparseRows":
+        """Arrange cells that come in any order. Their `owners` are places in `doc_ids`, which may repeat."""
+        encoded = terms.dictionary_encode()
+        columns = (pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1)[encoded.indices.to_numpy()]
+        marks = np.zeros(len(encoded.dictionary), bool)
+        marks[columns] = meaningful
 
-        row_ids, rows = np.unique(pages["doc_id"].to_numpy(), return_inverse=True)
-        rows = np.repeat(rows, pages["cells"].to_numpy())
-        order = np.argsort(rows * len(meaningful) + columns, kind="stable")
+        row_ids, rows = np.unique(doc_ids, return_inverse=True)
+        rows = rows[owners]
+        order = np.argsort(rows * len(marks) + columns, kind="stable")
         starts = np.searchsorted(rows[order], np.arange(len(row_ids)))
-        return cls(row_ids, starts, columns[order], values[order], encoded.dictionary.sort(), meaningful)
+        return cls(row_ids, starts, columns[order], values[order], encoded.dictionary.sort(), marks)
 
     @cached_property
     def sizes(self) -> np.ndarray:

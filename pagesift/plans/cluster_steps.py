@@ -9,6 +9,7 @@ from pagesift.clustering import steps
 from pagesift.clustering.hits import Iteration, distances_to_centres, step_from_centres
 from pagesift.clustering.options import DEFAULT_OPTIONS
 from pagesift.clustering.steps import CLUSTER_KEY, HIT_KEY
+from pagesift.operators.coded_pages import CodedPages
 from pagesift.operators.hit_counts import count_hits
 from pagesift.operators.indexing import index_pages, page_terms
 from pagesift.operators.joins import narrowed
@@ -23,17 +24,21 @@ class _FirstIteration:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         index = index_pages(read_pages(spark, data_dir))
-        self.weights = index.weights
+        self.weights, self.vocabulary = index.weights, index.vocabulary
         self.hits = materialize(hits_in(index.cells, read_queries(spark, data_dir)))
         self.vectors = steps.vectors_of_hits(self.hits, self.weights)
 
+    @cached_property
+    def pages(self) -> CodedPages:
+        return CodedPages(narrowed(self.weights, self.hits, "doc_id"), self.vocabulary)
+
     @cached_property
     def centres(self) -> DataFrame:
         return materialize(steps.first_centres(steps.draw_seeds(self.hits), self.weights))
 
     @cached_property
     def step(self) -> Iteration:
-        return step_from_centres(self.hits, self.weights, self.centres)
+        return step_from_centres(self.hits, self.pages, self.centres)
 
 
 def cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
