@@ -181,7 +181,7 @@ class Iteration:
         return small if self._all_small else small.unionByName(large())
 
 
-def distances_to_centres(hits: DataFrame, weights: DataFrame, centres: DataFrame) -> DataFrame:
+def distances_to_centres(hits: DataFrame, weights: Weights, centres: DataFrame) -> DataFrame:
     """`shared_terms` and `distance` of every hit and each centre of its query that it shares a term with."""
     centres = materialize(centres)
     if _few_centres(centres):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pagesift.clustering.options import DEFAULT_OPTIONS, KMeansOptions
 from pagesift.functions.ordering import highest, nearest_centre_first
 from pagesift.functions.text import is_meaningful
-from pagesift.operators.joins import balanced_join, lookup_side
+from pagesift.operators.coded_pages import CodedPages, Weights
+from pagesift.operators.joins import balanced_join, lookup_side, selective_join
 from pagesift.operators.ranks import rank_rows, top_rows
 from pagesift.sources.scratch import materialize
 
@@ -19,9 +20,11 @@ HIT_KEY = ["query_id", "doc_id"]
 CLUSTER_KEY = ["query_id", "cluster_id"]
 
 
-def vectors_of_hits(hits: DataFrame, weights: DataFrame) -> DataFrame:
+def vectors_of_hits(hits: DataFrame, weights: Weights) -> DataFrame:
     """Each hit with all the terms of its page, not only those of the query."""
-    return balanced_join(weights.select("doc_id", "term", "weight"), hits, "doc_id")
+    if isinstance(weights, CodedPages):
+        return weights.vectors(hits)
+    return selective_join(weights.select("doc_id", "term", "weight"), hits, "doc_id")
 
 
 def count_clusters(hits: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -47,7 +50,7 @@ def draw_seeds(hits: DataFrame, options: KMeansOptions = DEFAULT_OPTIONS) -> Dat
     return drawn.select(*HIT_KEY, F.col("rank").alias("seed_order"))
 
 
-def first_centres(seeds: DataFrame, weights: DataFrame) -> DataFrame:
+def first_centres(seeds: DataFrame, weights: Weights) -> DataFrame:
     """The vectors of the seed pages as centres. Any table of `(query_id, doc_id)` may serve as seeds."""
     vectors = vectors_of_hits(seeds.select(*HIT_KEY), weights)
     return vectors.select("query_id", F.col("doc_id").alias("cluster_id"), "term", "weight")

@@ -34,7 +34,7 @@ class _FirstIteration:
 
     @cached_property
     def centres(self) -> DataFrame:
-        return materialize(steps.first_centres(steps.draw_seeds(self.hits), self.weights))
+        return materialize(steps.first_centres(steps.draw_seeds(self.hits), self.pages))
 
     @cached_property
     def step(self) -> Iteration:
@@ -68,7 +68,7 @@ def seed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from every hit to each first centre that it shares a term with, the nearest marked."""
     first = _FirstIteration(spark, data_dir)
-    marked = steps.mark_nearest(distances_to_centres(first.hits, first.weights, first.centres))
+    marked = steps.mark_nearest(distances_to_centres(first.hits, first.pages, first.centres))
     return marked.select(*HIT_KEY, "cluster_id", "shared_terms", steps.reported_distance(), "is_nearest")
 
 

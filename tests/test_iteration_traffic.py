@@ -12,10 +12,11 @@ from pagesift.operators.coded_pages import CodedPages
 from pagesift.operators.indexing import index_pages
 from pagesift.plans import cluster_steps, cluster_steps_sql
 from pagesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from pagesift.sources.tables import table_path
+from pagesift.sources.scratch import materialize
+from pagesift.sources.tables import read_pages, table_path
 from tests.comparing import assert_equals_sql, rows_of
 from tests.conditions import session_settings
-from tests.scans import executed_steps, shuffled_rows
+from tests.scans import executed_steps, planned_shuffles, shuffled_rows
 
 PAGES, QUERIES, COMMON_WORDS = 120, 6, 60
 NO_BROADCAST = {BROADCAST_BYTES: "-1"}
@@ -68,3 +69,18 @@ def test_tasks_follow_the_load_and_no_long_list_reaches_one(spark):
     assert min(shuffle.numPartitions() for shuffle in shuffles_by_query(step.assignment())) >= 60
     assert shuffled_rows(step.assignment(), "doc_id") == 200
     assert rows_of(step.assignment()) == [(page, page, page, 0.0) for page in range(200)]
+
+
+def test_no_cell_is_shuffled_to_meet_the_seeds(spark, data_dir):
+    with session_settings(spark, NO_BROADCAST):
+        with planned_shuffles() as shuffles:
+            totals = cluster_steps.cluster_term_weights(spark, data_dir)
+        assert not [columns for columns in shuffles if {"doc_id", "term", "weight"} <= columns]
+        assert_equals_sql(totals, cluster_steps_sql.CLUSTER_TERM_WEIGHTS, data_dir)
+
+
+def test_plain_weights_are_narrowed_before_they_meet_many_seeds(spark, data_dir):
+    weights = materialize(index_pages(read_pages(spark, data_dir)).weights)
+    seeds = spark.range(3_000).selectExpr("id AS query_id", "id % 2 AS doc_id")
+    with session_settings(spark, {BROADCAST_BYTES: "8k"}):
+        assert shuffled_rows(steps.first_centres(seeds, weights), "term") == 2 * (COMMON_WORDS + 2)
