@@ -114,6 +114,11 @@ class BlockMatrix:
         needs = blocks.select("slot", F.explode("terms").alias("term")).distinct()
         return cls(blocks, materialize(needs.groupBy("term").agg(F.collect_list("slot").alias("slots"))))
 
+    @cached_property
+    def count(self) -> int:
+        """The number of blocks."""
+        return self.blocks.count()
+
     def each(self, task: Callable[[SparseRows], Columns], schema: str) -> DataFrame:
         """Run `task` on each block. It returns the columns of `schema`."""
 

@@ -26,7 +26,10 @@ class _FirstIteration:
         index = index_pages(read_pages(spark, data_dir))
         self.weights, self.vocabulary = index.weights, index.vocabulary
         self.hits = materialize(hits_in(index.cells, read_queries(spark, data_dir)))
-        self.vectors = steps.vectors_of_hits(self.hits, self.weights)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        return steps.vectors_of_hits(self.hits, self.weights)
 
     @cached_property
     def pages(self) -> CodedPages:

@@ -84,3 +84,12 @@ def test_plain_weights_are_narrowed_before_they_meet_many_seeds(spark, data_dir)
     seeds = spark.range(3_000).selectExpr("id AS query_id", "id % 2 AS doc_id")
     with session_settings(spark, {BROADCAST_BYTES: "8k"}):
         assert shuffled_rows(steps.first_centres(seeds, weights), "term") == 2 * (COMMON_WORDS + 2)
+
+
+def test_cells_meet_the_vocabulary_once(spark, data_dir):
+    with session_settings(spark, NO_BROADCAST):
+        with planned_shuffles() as shuffles:
+            nearest = cluster_steps.nearest_centre(spark, data_dir)
+        # One shuffle of the cells finds the hits, and the other weighs them.
+        assert sum({"doc_id", "term"} <= columns for columns in shuffles) == 2
+        assert_equals_sql(nearest, cluster_steps_sql.NEAREST_CENTRE, data_dir)
