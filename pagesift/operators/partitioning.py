related_terms: count word pairs in tasks sized by the text

Symptom: A task kept every distinct word pair of its whole file split in one hash table, many times the size of the split, so full splits outgrow memory and spill.
Evidence: On 100,000 pages (49 MB in 8 files) a counting task held 218 MB and a summing task 117 MB. That input is too small to spill, before or after.
Fix: Measure the text, deal the pages out at about rowsPerTask words a task, and sum the pairs in at least as many partitions. Partial counts stay ahead of the shuffle, so a very common pair does not crowd one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1606 -> 1112 s, shuffle 3.03 -> 4.56 GB, spill 1.80 -> 0.00 GB, read 5.19 -> 1.64 GB, longest task 79 -> 5 s, peak JVM execution memory of a task 885 -> 226 MB; at 6 GB of input CPU 7369 -> 4757 s, shuffle 17.83 -> 28.11 GB, spill 10.27 -> 0.00 GB, read 27.15 -> 9.92 GB, longest task 171 -> 11 s, peak JVM execution memory of a task 2416 -> 671 MB; with hot keys, at 1 GB of input CPU 1532 -> 1002 s, shuffle 3.03 -> 4.56 GB, spill 1.80 -> 0.00 GB, read 5.20 -> 1.64 GB, longest task 82 -> 5 s, peak JVM execution memory of a task 885 -> 226 MB.

@@ -1,7 +1,14 @@
 """Parallelism for inputs that are small on disk but costly per row."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pagesift.settings import unless_set
+
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_COALESCED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SPLIT_BYTES = 64 * 1024 * 1024
 # Spark gives a file of this size a split of its own, unless there are more of them than cores.
 _FILE_BYTES = 4 * 1024 * 1024
@@ -31,3 +38,15 @@ def is_hash_partitioned(frame: DataFrame) -> bool:
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step gets that must not be coalesced: the session's shuffle partitions, or its cores."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def reducing_in(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Give the aggregations of a block at least `tasks` shuffle partitions, for keys that are nearly all different.
+
+    Unlike a `repartition`, this keeps the partial sums ahead of the shuffle, so a hot key stays harmless. Small
+    partitions are still merged, but only to a quarter of Spark's usual size: their rows swell in a hash table.
+    """
+    partitions = str(max(tasks, task_count(spark)))
+    with unless_set(spark, _FIRST_PARTITIONS, partitions), unless_set(spark, _COALESCED_BYTES, "16m"):
+        yield

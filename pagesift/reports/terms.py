@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from pagesift.functions.fields import date_parts, or_empty
 from pagesift.functions.ordering import TOTAL_DECIMALS, highest
 from pagesift.functions.text import is_meaningful, words
+from pagesift.operators.blocks import block_count
 from pagesift.operators.indexing import Vocabulary, page_cells, page_terms, with_idf
 from pagesift.operators.joins import balanced_join
-from pagesift.operators.partitioning import spread
+from pagesift.operators.partitioning import reducing_in, spread
 from pagesift.operators.ranks import top_rows
 from pagesift.sources.scratch import materialize
 
+# Five letters and a space. It only serves to size tasks without splitting the text into words.
+_BYTES_PER_WORD = 6
+
 
 def keywords_per_page(weights: DataFrame, limit: int = 5) -> DataFrame:
     """Each page's heaviest meaningful terms: `(doc_id, term, weight, rank)`."""
@@ -66,20 +70,28 @@ def _vocabulary_of(group_counts: DataFrame, page_count: int) -> Vocabulary:
 def neighbour_counts(pages: DataFrame, reach: int = 3) -> DataFrame:
     """How often two different meaningful terms stand at most `reach` apart: `(term, related_term, pair_count)`.
 
-    Each pair is counted once, in term order, and then listed in both directions.
+    Each pair is counted once, in term order, and then listed in both directions. Most pairs are rare, so the table
+    in which a task counts them is many times larger than its text. The number of tasks therefore follows the text.
     """
+    spark, text_bytes = pages.sparkSession, pages.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    tasks = block_count(spark, text_bytes // _BYTES_PER_WORD)
+    shares = spread(pages)
+    if tasks > spark.sparkContext.defaultParallelism:
+        shares = shares.repartition(tasks, "doc_id", "body")
+
     masked = F.transform(words("body"), lambda word: F.when(is_meaningful(word), word))
     followers = [f"after_{gap}" for gap in range(1, reach + 1)]
     shifted = [F.slice("term", gap + 1, F.size("term")).alias(name) for gap, name in enumerate(followers, start=1)]
-    pairs = materialize(
-        spread(pages)
-        .select(masked.alias("term"))
+    counts = (
+        shares.select(masked.alias("term"))
         .select(F.inline(F.arrays_zip("term", *shifted)))
         .select("term", F.explode(F.array(*followers)).alias("other"))
         .where("term != other")
         .groupBy(F.least("term", "other").alias("term"), F.greatest("term", "other").alias("related_term"))
         .agg(F.count("*").alias("pair_count"))
     )
+    with reducing_in(spark, tasks):
+        pairs = materialize(counts)
     return pairs.unionByName(pairs.selectExpr("related_term AS term", "term AS related_term", "pair_count"))
 
 

@@ -1,12 +1,13 @@
 """What Spark really read and shuffled, taken from the plans that it ran."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from unittest.mock import patch
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pagesift.sources import scratch
 
@@ -74,3 +75,18 @@ def stored_frames() -> Iterator[list[DataFrame]]:
     frames, store = [], scratch.store
     with patch.object(scratch, "store", lambda frame, path: frames.append(frame) or store(frame, path)):
         yield frames
+
+
+@contextmanager
+def stage_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """Gather the number of tasks of each stage that runs within the block, in order. The list is filled at its end."""
+    tasks, context, tag = [], spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield tasks
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, jobs = context.statusTracker(), context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = map(tracker.getStageInfo, sorted({stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}))
+    tasks.extend(stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks)
