@@ -14,23 +14,32 @@ from pagesift.sources.scratch import columns_of, is_small, materialize, row_coun
 MAX_SALTED_KEYS = 10_000
 MAX_LANES = 4_096
 MAX_PUSHED_KEYS = 2_000
+# The column in which a table of counts gives the number of rows that have each key.
+KEY_ROWS = "key_rows"
 
 
 def balanced_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, costly: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    costly: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `other`; `how` is inner, left, left_semi or left_anti.
 
     `other` is stored and measured. If it is small it is broadcast, and `rows` does not move.
     Otherwise each hot key is dealt out over several lanes on its larger side and copied to all of
     them on its smaller side. `rows` is then read twice; if it is `costly`, it is stored first.
+    It is read only once if the caller has `counts`, the `KEY_ROWS` of every key that may be hot.
     """
     keys = [on] if isinstance(on, str) else list(on)
     other = materialize(other)
     if is_small(other):
         return rows.join(F.broadcast(other), keys, how)
     rows = materialize(rows) if costly else rows
-    hot = materialize(_hot_keys(rows, other, keys, how))
+    hot = materialize(_hot_keys(rows, other, keys, how, counts))
     if not row_count(hot):
         return rows.join(lookup_side(other), keys, how)
     deal_rows = F.col("_deal_rows")
@@ -63,10 +72,13 @@ def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return balanced_join(rows if is_small(wanted) else narrowed(rows, wanted, key), wanted, key)
 
 
-def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer or string `key` occurs in `wanted`. Most others are dropped before any shuffle."""
+def among(rows: DataFrame, wanted: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
+    """The rows whose integer or string `key` occurs in `wanted`. Most others are dropped before any shuffle.
+
+    Known `counts` spare a pass over the rows, as in `balanced_join`.
+    """
     keys = distinct_keys(wanted, key)
-    return balanced_join(rows if is_small(keys) else sieved(rows, keys, key), keys, key, "left_semi")
+    return balanced_join(rows if is_small(keys) else sieved(rows, keys, key), keys, key, "left_semi", counts=counts)
 
 
 def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -93,10 +105,13 @@ def one_of(key: str, values: Collection[int | str]) -> str:
     return f"{key} IN ({', '.join(literals)})" if values else "false"
 
 
-def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str], how: str, counts: DataFrame | None) -> DataFrame:
     """The hashes of the keys that are too much for one task, with their number of lanes."""
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    left = rows.groupBy(key_hash).agg(F.count("*").alias("left_rows"))
+    if counts is None:
+        left = rows.groupBy(key_hash).agg(F.count("*").alias("left_rows"))
+    else:
+        left = counts.groupBy(key_hash).agg(F.sum(KEY_ROWS).alias("left_rows"))
     right = other.groupBy(key_hash).agg(F.count("*").alias("right_rows"))
     tasks = F.col("left_rows") / rows_per_task(rows.sparkSession) * F.col("right_rows")
     # Only an inner join may copy its left rows: the others would return each copy.

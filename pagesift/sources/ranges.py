@@ -2,6 +2,7 @@
 
     <folder>/key_range=17/part-...parquet    the rows of one range, sorted
     <folder>/_ranges.json                    the key, the schema, and the cuts between the ranges
+    <folder>/_keys/counts/                   optionally, the number of rows of each key
 
 The cuts follow the data: ranges hold about equally many rows however the keys are spread. A key that
 fills a range by itself gets one of its own, so looking up rare keys never reads the rows of common ones.
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pagesift.functions.arrays import constant_array
-from pagesift.operators.joins import among, few_keys, one_of
-from pagesift.settings import rows_per_range
+from pagesift.operators.joins import KEY_ROWS, among, few_keys, one_of
+from pagesift.settings import rows_per_range, rows_per_task
 from pagesift.sources.files import Folder
 from pagesift.sources.scratch import row_count
 
@@ -30,6 +31,7 @@ RANGE = "key_range"
 MAX_RANGES = 65_536
 
 _MANIFEST = "_ranges.json"
+_KEY_COUNTS = "_keys/counts"
 _SAMPLES_PER_RANGE = 16
 _MAX_CUT_CHARS = 256
 _MAX_BIGINT = 2**63 - 1
@@ -78,7 +80,15 @@ class RangeTable:
         """Exactly the rows whose key occurs in `wanted`, each once."""
         few = few_keys(wanted, self.key)
         rows = self._read(wanted, few)
-        return among(rows, wanted, self.key) if few is None else rows
+        return among(rows, wanted, self.key, self._crowded_keys()) if few is None else rows
+
+    def _crowded_keys(self) -> DataFrame | None:
+        """The counts of the keys that have more rows than a task takes, or None if no counts were stored."""
+        path = f"{self._folder}/{_KEY_COUNTS}"
+        if not Folder(self._spark, path).exists():
+            return None
+        schema = StructType([self._schema[self.key]]).add(KEY_ROWS, "long")
+        return self._spark.read.schema(schema).parquet(path).where(F.col(KEY_ROWS) > rows_per_task(self._spark))
 
     def _read(self, wanted: DataFrame, few: list[Key] | None) -> DataFrame:
         if few is None:
@@ -118,6 +128,11 @@ def write_ranges(rows: DataFrame, folder: str, counts: KeyCounts, *then_by: str)
     written.write(_MANIFEST, json.dumps(manifest))
 
 
+def write_key_counts(folder: str, counts: KeyCounts) -> None:
+    """Keep counts that name each key once with the table in `folder`, so that lookups need not scan it for hot keys."""
+    counts.counts.select(counts.key, counts.rows.cast("long").alias(KEY_ROWS)).write.parquet(f"{folder}/{_KEY_COUNTS}")
+
+
 def _sample(counts: KeyCounts) -> list[tuple[Key, int]]:
     """Ascending keys with the times that they were drawn, which is in proportion to their rows."""
     spark, key = counts.counts.sparkSession, F.col(counts.key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagesift.operators.indexing import Index
 from pagesift.sources.journal import Journal, published_path
-from pagesift.sources.ranges import KeyCounts, RangeTable, write_ranges
+from pagesift.sources.ranges import KeyCounts, RangeTable, write_key_counts, write_ranges
 
 CELL_COLUMNS = ("term", "doc_id", "weight", "norm_sq")
 
@@ -15,6 +15,7 @@ def write_search_index(index: Index, path: str) -> None:
     counts = KeyCounts(index.vocabulary.terms, "term", F.col("df"), index.vocabulary.cell_count)
     with Journal(index.cells.sparkSession, path).entry() as folder:
         write_ranges(index.weights.select(*CELL_COLUMNS), folder, counts, "doc_id")
+        write_key_counts(folder, counts)
 
 
 def read_search_index(spark: SparkSession, path: str) -> RangeTable:

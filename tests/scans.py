@@ -69,6 +69,21 @@ def planned_shuffles() -> Iterator[list[set[str]]]:
         yield shuffles
 
 
+@contextmanager
+def planned_scans() -> Iterator[list[str]]:
+    """Gather the folders of every file scan that is planned for a DataFrame written within the block."""
+    folders, construct = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, frame: DataFrame) -> None:
+        for step in _steps_of(frame._jdf.queryExecution().executedPlan()):
+            if step.getClass().getSimpleName() == "FileSourceScanExec":
+                folders.append(step.relation().location().rootPaths().mkString(" "))
+        construct(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", noting):
+        yield folders
+
+
 @contextmanager
 def stored_frames() -> Iterator[list[DataFrame]]:
     """Gather every DataFrame that is stored as an intermediate table within the block."""

@@ -26,7 +26,7 @@ def stored(rows, folder, rows_per_range):
 
 
 def file_count(folder):
-    return len(list(Path(folder).rglob("*.parquet")))
+    return len(list(Path(folder).rglob("key_range=*/*.parquet")))
 
 
 @pytest.fixture(scope="module")
