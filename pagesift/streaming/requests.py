@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import distinct_words, word_bag
-from pagesift.operators.joins import balanced_join, lookup_side
+from pagesift.operators.joins import KEY_ROWS, balanced_join, lookup_side
 from pagesift.operators.queries import query_vectors
 from pagesift.operators.ranks import top_rows
 from pagesift.operators.top_hits import counted_top_hits
+from pagesift.settings import rows_per_task
 from pagesift.sources.ranges import RangeTable
 from pagesift.sources.scratch import materialize
 from pagesift.streaming.sink import EventSink
@@ -31,14 +32,19 @@ class RequestAnswers(EventSink):
 
     def derive(self, events: DataFrame) -> dict[str, DataFrame]:
         requests = events.select("request_id", word_bag("query_text").alias("query_text"))
-        asked = materialize(requests.groupBy("query_text").agg(F.min("request_id").alias("query_id")))
+        asked = materialize(
+            requests.groupBy("query_text").agg(F.min("request_id").alias("query_id"), F.count("*").alias(KEY_ROWS))
+        )
         if self.journal.history():
             known = self.table("known_answers").join(lookup_side(asked), "query_text", "left_semi")
-            new = self._search(asked.join(known, "query_text", "left_anti"))
-            answers = new.unionByName(known)
+            recalled = materialize(asked.join(known.hint("merge"), "query_text", "left"))
+            new = self._search(recalled.where("hit_count IS NULL").select(asked.columns))
+            answers = new.unionByName(recalled.where("hit_count IS NOT NULL").select(new.columns))
         else:
             answers = new = self._search(asked)
-        return {"known_answers": new, "answers": balanced_join(requests, answers, "query_text").drop("query_text")}
+        crowded = asked.where(F.col(KEY_ROWS) > rows_per_task(events.sparkSession))
+        answered = balanced_join(requests, answers, "query_text", counts=crowded)
+        return {"known_answers": new, "answers": answered.drop("query_text")}
 
     def _search(self, queries: DataFrame) -> DataFrame:
         vectors = query_vectors(queries)

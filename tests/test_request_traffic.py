@@ -12,7 +12,7 @@ from pagesift.sources.tables import SCHEMAS
 from pagesift.streaming.requests import RequestAnswers
 from tests.comparing import plan_of, rows_of
 from tests.made_up_tables import START
-from tests.scans import planned_scans
+from tests.scans import planned_scans, planned_shuffles
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +61,27 @@ def test_a_lookup_deals_a_common_word_out_to_lanes(spark, pages, tmp_path, monke
     found = read_search_index(spark, str(tmp_path)).look_up(wanted)
     assert "_lane" in plan_of(found)
     assert rows_of(found) == rows_of(index.weights.where("term IN ('common', 'own3')"), *found.columns)
+
+
+def test_a_later_batch_works_nothing_out_twice(spark, index_path, tmp_path, many_words):
+    sink = RequestAnswers(spark, str(tmp_path), read_search_index(spark, index_path))
+    sink.consume(requests(spark, (1, "own3 other"), (2, None), (3, "nowhere")), "first")
+    later = requests(spark, (3, "nowhere"), (4, " other\town3"), (5, " "), (6, "nowhere"), (7, "own4"), (7, "own4"))
+    with planned_scans() as scans, planned_shuffles() as shuffles:
+        sink.consume(later, "second")
+    assert sum(folders.endswith("/known_answers") for folders in scans) == 1
+    # One scan of the new requests finds their queries, and the other hands out the answers.
+    assert sum(".second." in folders and folders.endswith("/events") for folders in scans) == 2
+    assert {"query_id", "doc_id"} not in shuffles
+
+    answers = {key: answer for key, *answer in rows_of(sink.table("answers"))}
+    assert sink.table("answers").count() == 7 and sink.table("known_answers").count() == 4
+    assert answers[2] == answers[3] == answers[5] == answers[6] == [0, [], None]
+    assert answers[4] == answers[1] and answers[1][:2] == [2, [3, 4]] and answers[7][:2] == [1, [4]]
+
+
+def test_a_query_that_floods_a_batch_is_dealt_out_to_lanes(spark, index_path, tmp_path, many_words):
+    sink = RequestAnswers(spark, str(tmp_path), read_search_index(spark, index_path))
+    answers = sink.derive(requests(spark, *((key, "own5") for key in range(100))))["answers"]
+    assert "_lane" in plan_of(answers)
+    assert rows_of(answers, "request_id", "top_doc_ids") == [(key, [5]) for key in range(100)]
