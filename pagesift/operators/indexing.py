@@ -7,7 +7,7 @@ Everything that depends on one page alone is computed inside its row, with no sh
 with each of its cells. Only the document frequencies need an aggregation.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import or_
 
@@ -26,6 +26,8 @@ MAX_SCANNED_TERMS = 16
 # A posting segment covers this many consecutive ids, which bounds its length.
 SEGMENT_BITS = 20
 
+_COUNTED_COLUMNS = ("doc_id", "word_count", "norm_sq", "counts")
+
 
 def tokens(pages: DataFrame) -> DataFrame:
     """One row per word occurrence: `(doc_id, word_count, position, term)`."""
@@ -57,9 +59,12 @@ def cells_of(counted: DataFrame, *keep: str) -> DataFrame:
     return counted.select("doc_id", "word_count", "norm_sq", *keep, F.inline_outer("counts")).where("term IS NOT NULL")
 
 
-def page_cells(pages: DataFrame, *keep: str) -> DataFrame:
-    """The matrix cells of raw pages, carrying along the page columns named in `keep`."""
-    return cells_of(count_words(spread(pages)), *keep)
+def page_cells(pages: DataFrame, *keep: str, counted: DataFrame | None = None) -> DataFrame:
+    """The matrix cells of raw pages, carrying along the page columns named in `keep`.
+
+    Their words are counted unless the `counted` pages are given.
+    """
+    return cells_of(count_words(spread(pages)) if counted is None else counted, *keep)
 
 
 def page_norms(pages: DataFrame) -> DataFrame:
@@ -124,11 +129,15 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Index:
-    """The raw counts of a corpus and its number of pages, wordless ones included."""
+    """The raw counts of a corpus and its number of pages, wordless ones included.
+
+    If it is stored by page, its cells unfold from the `counted` pages.
+    """
 
     cells: DataFrame
     vocabulary: Vocabulary
     page_count: int
+    counted: DataFrame | None = None
 
     @classmethod
     def of(cls, cells: DataFrame, page_count: int, frequencies: DataFrame | None = None) -> "Index":
@@ -141,6 +150,13 @@ class Index:
         """Every cell with its term statistics and its `weight`."""
         return self.vocabulary.weigh(self.cells)
 
+    def weights_of(self, wanted: DataFrame) -> DataFrame:
+        """The `weights` of at least the pages in `wanted`. Stored by page, the others are never unfolded or weighed."""
+        if self.counted is None:
+            return narrowed(self.weights, wanted, "doc_id")
+        keep = self.counted.drop(*_COUNTED_COLUMNS).columns
+        return self.vocabulary.weigh(cells_of(narrowed(self.counted, wanted, "doc_id"), *keep))
+
     @cached_property
     def norms(self) -> DataFrame:
         """`(doc_id, norm_sq)` of every page that has words."""
@@ -157,12 +173,18 @@ class Index:
         return weights.join(self._lengths, "doc_id").select("doc_id", "term", scaled)
 
 
-def index_pages(pages: DataFrame, *keep: str, only: DataFrame | None = None) -> Index:
+def index_pages(pages: DataFrame, *keep: str, only: DataFrame | None = None, by_page: bool = False) -> Index:
     """Index the bodies of `pages`, carrying along the page columns named in `keep`.
 
     If only some terms will be looked up, pass a table with their `term` as `only`. Other cells are
     then dropped as the pages are read, provided that the table can be broadcast.
+
+    A whole index may instead be stored `by_page`, one row each, which suits jobs that read all terms of a page.
+    The pages are then read once, and `Index.weights_of` tests each page instead of each of its cells.
     """
+    if only is None and by_page:
+        counted = materialize(count_words(spread(pages)).select(*_COUNTED_COLUMNS, *keep))
+        return replace(Index.of(page_cells(pages, *keep, counted=counted), row_count(counted)), counted=counted)
     if only is None:
         return Index.of(materialize(page_cells(pages, *keep)), pages.count())
     only = materialize(only)

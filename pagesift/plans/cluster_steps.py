@@ -23,7 +23,7 @@ class _FirstIteration:
     """The intermediate tables of one iteration for the `search_queries`, each built when first asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        index = index_pages(read_pages(spark, data_dir))
+        self.index = index = index_pages(read_pages(spark, data_dir), by_page=True)
         self.weights, self.vocabulary = index.weights, index.vocabulary
         self.hits = materialize(hits_in(index.cells, read_queries(spark, data_dir)))
 
@@ -33,7 +33,7 @@ class _FirstIteration:
 
     @cached_property
     def pages(self) -> CodedPages:
-        return CodedPages(narrowed(self.weights, self.hits, "doc_id"), self.vocabulary)
+        return CodedPages(self.index.weights_of(self.hits), self.vocabulary)
 
     @cached_property
     def centres(self) -> DataFrame:

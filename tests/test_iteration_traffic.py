@@ -16,7 +16,7 @@ from pagesift.sources.scratch import materialize
 from pagesift.sources.tables import read_pages, table_path
 from tests.comparing import assert_equals_sql, rows_of
 from tests.conditions import session_settings
-from tests.scans import executed_steps, planned_shuffles, shuffled_rows
+from tests.scans import executed_steps, planned_shuffles, shuffled_rows, stored_frames
 
 PAGES, QUERIES, COMMON_WORDS = 120, 6, 60
 NO_BROADCAST = {BROADCAST_BYTES: "-1"}
@@ -93,3 +93,37 @@ def test_cells_meet_the_vocabulary_once(spark, data_dir):
         # One shuffle of the cells finds the hits, and the other weighs them.
         assert sum({"doc_id", "term"} <= columns for columns in shuffles) == 2
         assert_equals_sql(nearest, cluster_steps_sql.NEAREST_CENTRE, data_dir)
+
+
+def rows_from(frame, node):
+    found = (step for step in executed_steps(frame) if step.nodeName().startswith(node))
+    return [step.metrics().apply("numOutputRows").value() for step in found]
+
+
+def test_no_step_reads_the_corpus_as_a_row_per_cell(spark, data_dir):
+    with session_settings(spark, NO_BROADCAST):
+        with stored_frames() as frames:
+            cluster_steps.kmeans_step(spark, data_dir)
+        assert max(rows for frame in frames for rows in rows_from(frame, "Scan")) < PAGES * COMMON_WORDS / 2
+
+
+@pytest.mark.parametrize("limit", ["8k", "10m"], ids=["by a Bloom filter", "by a broadcast"])
+def test_unwanted_pages_are_dropped_before_their_cells_unfold(spark, data_dir, limit):
+    wanted = spark.range(3_000).selectExpr("1 - id AS doc_id")
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        weights = index_pages(read_pages(spark, data_dir), by_page=True).weights_of(wanted)
+        assert set(rows_from(weights, "Generate")) == {2 * (COMMON_WORDS + 2)}
+
+
+@pytest.mark.parametrize("count", [0, 3, 9], ids=["no pages", "no words", "odd pages"])
+def test_an_index_stored_by_page_is_the_same_index(spark, count):
+    wordless = [(1, None), (2, " \t"), (None, None)]
+    bodies = [*wordless, (3, "a b a"), (3, "a b a"), (3, "b é"), (None, "a 語"), (4, "c"), (-5, "a")]
+    pages = spark.createDataFrame(bodies[:count], "doc_id long, body string")
+    by_page, by_cell = index_pages(pages, "body", by_page=True), index_pages(pages, "body")
+    assert by_page.page_count == by_cell.page_count == count
+    assert by_page.weights.schema == by_cell.weights.schema and rows_of(by_page.weights) == rows_of(by_cell.weights)
+    wanted = spark.sql("SELECT explode(array(1L, 3L, 3L, -5L, 99L, NULL)) AS doc_id")
+    assert rows_of(by_page.weights_of(wanted), *by_cell.weights.columns) == rows_of(
+        by_cell.weights_of(wanted), *by_cell.weights.columns
+    )
