related_terms: total each term while its pairs are counted

Symptom: Every rare word pair was written to disk and read back six times, only so that each term's total could be summed from it.
Evidence: On 100,000 pages, 11,284,043 pairs were stored and 70,930,262 rows read, and the totals took a shuffle of 51 MB of their own.
Fix: Count the terms' totals in the same aggregation as the pairs, under one short key, and store only the totals and the frequent pairs. Rare pairs still count in every total.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1606 -> 1112 s, shuffle 3.03 -> 4.56 GB, spill 1.80 -> 0.00 GB, read 5.19 -> 1.64 GB, longest task 79 -> 5 s, peak JVM execution memory of a task 885 -> 226 MB; at 6 GB of input CPU 7369 -> 4757 s, shuffle 17.83 -> 28.11 GB, spill 10.27 -> 0.00 GB, read 27.15 -> 9.92 GB, longest task 171 -> 11 s, peak JVM execution memory of a task 2416 -> 671 MB; with hot keys, at 1 GB of input CPU 1532 -> 1002 s, shuffle 3.03 -> 4.56 GB, spill 1.80 -> 0.00 GB, read 5.20 -> 1.64 GB, longest task 82 -> 5 s, peak JVM execution memory of a task 885 -> 226 MB.

@@ -67,11 +67,14 @@ def _vocabulary_of(group_counts: DataFrame, page_count: int) -> Vocabulary:
     return Vocabulary(materialize(with_idf(frequencies, page_count)))
 
 
-def neighbour_counts(pages: DataFrame, reach: int = 3) -> DataFrame:
+def neighbour_counts(pages: DataFrame, reach: int = 3, min_count: int = 1, totals: bool = False) -> DataFrame:
     """How often two different meaningful terms stand at most `reach` apart: `(term, related_term, pair_count)`.
 
     Each pair is counted once, in term order, and then listed in both directions. Most pairs are rare, so the table
     in which a task counts them is many times larger than its text. The number of tasks therefore follows the text.
+
+    Pairs seen fewer than `min_count` times are left out. With `totals`, each term also gets a row without a
+    `related_term` that sums all its pairs, those too.
     """
     spark, text_bytes = pages.sparkSession, pages.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     tasks = block_count(spark, text_bytes // _BYTES_PER_WORD)
@@ -82,22 +85,35 @@ def neighbour_counts(pages: DataFrame, reach: int = 3) -> DataFrame:
     masked = F.transform(words("body"), lambda word: F.when(is_meaningful(word), word))
     followers = [f"after_{gap}" for gap in range(1, reach + 1)]
     shifted = [F.slice("term", gap + 1, F.size("term")).alias(name) for gap, name in enumerate(followers, start=1)]
+    # No word holds a space, so one short key can stand for a pair or for a single term.
+    pair = F.concat_ws(" ", F.least("term", "other"), F.greatest("term", "other"))
+    key = F.explode(F.array(pair, "term", "other")) if totals else pair
     counts = (
         shares.select(masked.alias("term"))
         .select(F.inline(F.arrays_zip("term", *shifted)))
         .select("term", F.explode(F.array(*followers)).alias("other"))
         .where("term != other")
-        .groupBy(F.least("term", "other").alias("term"), F.greatest("term", "other").alias("related_term"))
+        .select(key.alias("key"))
+        .groupBy("key")
         .agg(F.count("*").alias("pair_count"))
+        .where((F.col("pair_count") >= min_count) | ~F.col("key").contains(" "))
+        .select(F.split("key", " ").alias("terms"), "pair_count")
+        .selectExpr("terms[0] AS term", "get(terms, 1) AS related_term", "pair_count")
     )
     with reducing_in(spark, tasks):
         pairs = materialize(counts)
-    return pairs.unionByName(pairs.selectExpr("related_term AS term", "term AS related_term", "pair_count"))
+    mirrored = pairs.selectExpr("related_term AS term", "term AS related_term", "pair_count")
+    return pairs.unionByName(mirrored.where("term IS NOT NULL"))
+
 
+def associations(counts: DataFrame, min_count: int, totals: DataFrame | None = None) -> DataFrame:
+    """The pairs seen at least `min_count` times and more often than by chance, with their base-10 `pmi`.
 
-def associations(counts: DataFrame, min_count: int) -> DataFrame:
-    """The pairs seen at least `min_count` times and more often than by chance, with their base-10 `pmi`."""
-    masses = materialize(counts.groupBy("term").agg(F.sum("pair_count").cast("double").alias("mass")))
+    Each term's `pair_count` is summed over all its partners, unless these `totals` are given.
+    """
+    if totals is None:
+        totals = counts.groupBy("term").agg(F.sum("pair_count").alias("pair_count"))
+    masses = materialize(totals.select("term", F.col("pair_count").cast("double").alias("mass")))
     total = masses.agg(F.sum("mass")).first()[0] or 0.0
     frequent = balanced_join(counts.where(F.col("pair_count") >= min_count), masses, "term")
     # Pairs are symmetric, so swapping the two names lets the same table supply the second mass.
@@ -109,5 +125,6 @@ def associations(counts: DataFrame, min_count: int) -> DataFrame:
 
 def typical_neighbours(pages: DataFrame, limit: int = 5, min_count: int = 5) -> DataFrame:
     """The terms that stand most typically near each term, by pointwise mutual information."""
-    related = associations(neighbour_counts(pages), min_count)
+    counts, is_total = neighbour_counts(pages, min_count=min_count, totals=True), F.col("related_term").isNull()
+    related = associations(counts.where(~is_total), min_count, counts.where(is_total))
     return top_rows(related, ["term"], highest("pmi", "related_term", TOTAL_DECIMALS), limit)

@@ -4,11 +4,11 @@ from collections import Counter
 
 import pytest
 
-from pagesift.reports.terms import neighbour_counts
+from pagesift.reports.terms import associations, neighbour_counts, typical_neighbours
 from pagesift.settings import ROWS_PER_TASK
 from tests.comparing import rows_of
 from tests.conditions import session_settings
-from tests.scans import stage_tasks
+from tests.scans import stage_tasks, stored_frames
 
 UNMERGED = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
@@ -44,6 +44,16 @@ def test_odd_pages_count_the_same_however_they_are_dealt(spark, rows_per_task):
         assert neighbour_counts(pages.where("body IS NULL")).isEmpty() and neighbour_counts(pages.limit(0)).isEmpty()
 
 
+def test_rare_pairs_weigh_on_the_pmi_without_being_stored(spark):
+    # Made-up pages. Each sets the same pair beside other words, and every two of those meet once.
+    bodies = [(a, f"aa bb 1 2 w{a} 1 2 w{b}") for a in range(30) for b in range(a)]
+    pages = spark.createDataFrame([*bodies, (None, "aa aa 語é"), (1, None)], "doc_id long, body string")
+    with stored_frames() as frames:
+        related = typical_neighbours(pages, limit=100)
+    assert max(frame.count() for frame in frames) < len(bodies) / 4
+    assert rows_of(related.drop("rank")) == rows_of(associations(neighbour_counts(pages), 5)) != []
+
+
 def test_the_session_keeps_its_settings(spark):
     before = spark.conf.getAll
     neighbour_counts(spark.createDataFrame([(1, "aa bb")], "doc_id long, body string"))
