@@ -53,7 +53,7 @@ def stream_cluster_assignment(spark: SparkSession, data_dir: str, work_dir: str
 def stream_search_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the index, then answer every logged request from it, once."""
     work_dir = work_dir or scratch_path(spark, "requests")
-    write_search_index(index_pages(read_pages(spark, data_dir)), f"{work_dir}/index")
+    write_search_index(index_pages(read_pages(spark, data_dir), by_page=True), f"{work_dir}/index")
     sink = RequestAnswers(spark, f"{work_dir}/answers", read_search_index(spark, f"{work_dir}/index"))
     replay_events(read_table(spark, data_dir, "query_log"), sink.key, sink.consume, sink.path)
     return sink.table("answers")

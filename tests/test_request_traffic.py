@@ -6,11 +6,12 @@ import pytest
 
 from pagesift.operators.indexing import index_pages
 from pagesift.operators.retrieval import rank_for_text
+from pagesift.plans import streams, streams_sql
 from pagesift.sources.journal import published_path
 from pagesift.sources.search_index import read_search_index, write_search_index
-from pagesift.sources.tables import SCHEMAS
+from pagesift.sources.tables import SCHEMAS, read_pages
 from pagesift.streaming.requests import RequestAnswers
-from tests.comparing import plan_of, rows_of
+from tests.comparing import assert_equals_sql, plan_of, rows_of
 from tests.made_up_tables import START
 from tests.scans import planned_scans, planned_shuffles
 
@@ -85,3 +86,17 @@ def test_a_query_that_floods_a_batch_is_dealt_out_to_lanes(spark, index_path, tm
     answers = sink.derive(requests(spark, *((key, "own5") for key in range(100))))["answers"]
     assert "_lane" in plan_of(answers)
     assert rows_of(answers, "request_id", "top_doc_ids") == [(key, [5]) for key in range(100)]
+
+
+def test_the_job_reads_each_page_once(spark, awkward_dir, monkeypatch):
+    pages, read = read_pages(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(streams, "read_pages", lambda *_: pages.mapInArrow(counting, pages.schema))
+    answers = streams.stream_search_requests(spark, awkward_dir)
+    assert read.value == pages.count()
+    assert_equals_sql(answers, streams_sql.STREAM_SEARCH_REQUESTS, awkward_dir)
